@@ -1,0 +1,115 @@
+"""Mini-batch steps on the rows that one task holds.
+
+The optimiser is Adam (Kingma and Ba, 2014) with decoupled weight decay (Loshchilov and Hutter, 2017)
+under a one-cycle learning rate (Smith and Topin, 2017).
+"""
+
+import math
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+from faremill.model.network import EMBEDDINGS, FARE_ROW, ForwardPass, Layout, Network, smooth_l1
+
+# One-cycle shape: share of the steps spent rising, and the first and last rate relative to the peak.
+WARM_UP = 0.25
+FIRST_RATE = 1 / 25
+LAST_RATE = 1 / 100_000
+
+# How much of their past the running averages keep at each step.
+GRADIENT_MEMORY = 0.9
+SQUARE_MEMORY = 0.99
+NORM_MEMORY = 0.9
+ADAM_EPSILON = 1e-5
+DECAYED_TENSORS = (*EMBEDDINGS, "weight", "out_weight")
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How large the steps of a fit are."""
+
+    peak_rate: float
+    weight_decay: float
+    batch_size: int
+
+    def rate(self, progress: float) -> float:
+        """The learning rate once this share of all steps is done."""
+        if progress < WARM_UP:
+            start, end, share = FIRST_RATE, 1.0, progress / WARM_UP
+        else:
+            start, end, share = 1.0, LAST_RATE, (progress - WARM_UP) / (1 - WARM_UP)
+        return self.peak_rate * (start + (end - start) * (1 - math.cos(math.pi * share)) / 2)
+
+
+def initial_numbers(layout: Layout, mean_fare: float, seed: int) -> np.ndarray:
+    """Random starting weights for a network that begins by predicting about the mean fare."""
+    random = np.random.default_rng(seed)
+    numbers = np.zeros(layout.size)
+    for (name, _), tensor in layout.views(numbers).items():
+        if name in ("gamma", "running_var"):
+            tensor[:] = 1
+        elif name in EMBEDDINGS:
+            tensor[:] = random.normal(0, 0.1, tensor.shape)
+        elif name == "weight":
+            tensor[:] = random.uniform(-1, 1, tensor.shape) / math.sqrt(tensor.shape[1])
+        elif name == "out_weight":
+            tensor[:] = random.normal(0, 2, tensor.shape) / math.sqrt(len(tensor))
+        elif name == "out_bias":
+            tensor[:] = mean_fare
+    return numbers
+
+
+class Descent:
+    """A network under training. Its whole state is one vector, so states can be averaged and stored."""
+
+    def __init__(self, start: Network, state: np.ndarray | None = None):
+        size, trainable = start.layout.size, start.layout.trainable_size
+        fresh = np.concatenate([start.numbers, np.zeros(2 * trainable + 1)])
+        self.state = (fresh if state is None else state).astype(np.float32)
+        numbers, self._gradient_mean, self._square_mean, self._steps = np.split(
+            self.state, [size, size + trainable, size + 2 * trainable]
+        )
+        self._network = replace(start, numbers=numbers)
+        self._weights = numbers[:trainable]
+        self._decayed = np.zeros(trainable, np.float32)
+        for (name, _), tensor in start.layout.views(self._decayed).items():
+            tensor[:] = name in DECAYED_TENSORS
+
+    def network(self) -> Network:
+        """The network as trained so far, in double precision."""
+        return replace(self._network, numbers=self._network.numbers.astype(np.float64))
+
+    def sweep(self, trips: np.ndarray, pace: Pace, span: tuple[float, float], random: np.random.Generator) -> float:
+        """Step once through standardised trips in random order and return the sum of their losses.
+
+        `span` is the part of the whole fit, within 0..1, that this sweep covers. A remainder too
+        short to give useful batch statistics joins the batch before it.
+        """
+        order = random.permutation(trips.shape[1])
+        shortest = max(2, pace.batch_size // 4)
+        batches = np.split(order, range(pace.batch_size, len(order) - shortest + 1, pace.batch_size))
+        progress = np.linspace(*span, len(batches), endpoint=False).tolist()
+        return sum(
+            self._step(trips.take(batch, axis=1), pace.rate(done), pace.weight_decay, random)
+            for batch, done in zip(batches, progress)
+        )
+
+    def _step(self, batch: np.ndarray, rate: float, weight_decay: float, random: np.random.Generator) -> float:
+        trips, dropout = batch.shape[1], self._network.dropout
+        forward = ForwardPass(self._network, batch, True, lambda shape: random.random(shape, np.float32) >= dropout)
+        losses, slopes = smooth_l1(forward.fares - batch[FARE_ROW])
+        gradient = forward.gradient(slopes / trips)
+
+        self._steps += 1
+        self._gradient_mean += (1 - GRADIENT_MEMORY) * (gradient - self._gradient_mean)
+        self._square_mean += (1 - SQUARE_MEMORY) * (gradient * gradient - self._square_mean)
+        direction = self._gradient_mean / (1 - GRADIENT_MEMORY**self._steps)
+        spread = np.sqrt(self._square_mean / (1 - SQUARE_MEMORY**self._steps)) + ADAM_EPSILON
+        self._weights -= rate * (direction / spread + weight_decay * self._decayed * self._weights)
+
+        if trips > 1:
+            tensors = self._network.tensors()
+            for layer, (mean, variance) in enumerate(forward.statistics):
+                for name, seen in (("running_mean", mean), ("running_var", variance * trips / (trips - 1))):
+                    tensors[name, layer] += (1 - NORM_MEMORY) * (seen - tensors[name, layer])
+        return float(losses.sum())
