@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from faremill.functions.losses import error_metrics
 from faremill.operators.baselines import fleet_lines, monthly_backtest, ridge_fare
-from faremill.operators.cleaning import plausible
 from faremill.operators.scaling import TrainProfile, feature_stats
-from faremill.plans.preparation import keyed_split
+from faremill.plans.inputs import keyed_split, plausible_trips
 from faremill.sources.storage import materialize
-from faremill.sources.tables import read_table, small_table
+from faremill.sources.tables import small_table
 from faremill.spec import TARGET
 
 
@@ -27,9 +26,9 @@ def linear_fare_baseline(spark: SparkSession, data_dir: str, penalty: float = 0.
 
 def smooth_l1_fleet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each fleet's base fare and rate per kilometre under the outlier-resistant training loss."""
-    return fleet_lines(plausible(read_table(spark, data_dir, "trips")))
+    return fleet_lines(plausible_trips(spark, data_dir))
 
 
 def rolling_month_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the time-ordered split month by month: fit a fare line on all earlier trips and test it on the month."""
-    return monthly_backtest(plausible(read_table(spark, data_dir, "trips")))
+    return monthly_backtest(plausible_trips(spark, data_dir))

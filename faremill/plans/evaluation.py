@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faremill.operators.cleaning import plausible
 from faremill.operators.evaluation import (
     calibration,
     compare_by_month,
@@ -12,8 +11,7 @@ from faremill.operators.evaluation import (
     worst_per_fleet,
 )
 from faremill.operators.scoring import score_models, with_errors
-from faremill.plans.preparation import keyed_split
-from faremill.plans.scoring import trips_and_newest_model
+from faremill.plans.inputs import keyed_split, plausible_trips, trips_and_newest_model
 from faremill.sources.models import model_shelves, newest_models
 from faremill.sources.tables import read_table
 
@@ -29,7 +27,7 @@ def validate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_newest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the newest model with the one before it, trip by trip, for each month."""
     new, old = newest_models(read_table(spark, data_dir, "fare_models"), 2)
-    return compare_by_month(plausible(read_table(spark, data_dir, "trips")), new.network, old.network)
+    return compare_by_month(plausible_trips(spark, data_dir), new.network, old.network)
 
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

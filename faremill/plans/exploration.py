@@ -5,28 +5,29 @@ from pyspark.sql import DataFrame, SparkSession
 from faremill.operators.cleaning import plausible
 from faremill.operators.profiling import correlations, drift_by_month, fares_by_calendar, side_differences
 from faremill.operators.splitting import chronological_side, keyed_side
+from faremill.plans.inputs import plausible_trips
 from faremill.sources.tables import read_table
 from faremill.spec import CONTINUOUS, MODEL_COLUMNS, TARGET
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much train and valid rows differ, column by column, under the keyed and the time-ordered split."""
-    trips = plausible(read_table(spark, data_dir, "trips"))
+    trips = plausible_trips(spark, data_dir)
     methods = {"keyed": keyed_side(), "chronological": chronological_side(trips)}
     return side_differences(trips, methods, [TARGET, *CONTINUOUS])
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the fare and the nine features move together."""
-    return correlations(plausible(read_table(spark, data_dir, "trips")), MODEL_COLUMNS)
+    return correlations(plausible_trips(spark, data_dir), MODEL_COLUMNS)
 
 
 def fare_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise fares by weekday and hour, with subtotals, to see what the categorical features carry."""
-    return fares_by_calendar(plausible(read_table(spark, data_dir, "trips")))
+    return fares_by_calendar(plausible_trips(spark, data_dir))
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each month how far the requests being scored have drifted from the trips that models learn from."""
     requests = plausible(read_table(spark, data_dir, "fare_requests"), priced=False).dropDuplicates(["request_id"])
-    return drift_by_month(plausible(read_table(spark, data_dir, "trips")), requests)
+    return drift_by_month(plausible_trips(spark, data_dir), requests)

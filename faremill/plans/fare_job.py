@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faremill.operators.training import Fit
 from faremill.plans import stages
-from faremill.plans.ingestion import exported_folder
+from faremill.plans.inputs import exported_folder
 from faremill.sources.trip_csv import ORIGIN
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import EPOCHS, MAX_EVALS, TRAIN_FRACTION, UTILISATION, WORKER_MEMORY

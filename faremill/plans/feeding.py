@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.operators.batching import deal_batches, load_plans, row_memory, shuffle_epochs
-from faremill.operators.cleaning import plausible
 from faremill.operators.ordering import with_row_key
 from faremill.operators.splitting import holdout_split
-from faremill.plans.preparation import keyed_split
+from faremill.plans.inputs import keyed_split, plausible_trips
 from faremill.sources.storage import materialize
 from faremill.sources.tables import read_table
 from faremill.spec import BATCH_SIZE, EPOCHS, MODEL_COLUMNS, TARGET, TUNING_BATCH_SIZE
@@ -23,21 +22,21 @@ def measure_row_memory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_plan_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out how today's plausible trips would be loaded and sampled under each past run's memory budget."""
-    n_rows = plausible(read_table(spark, data_dir, "trips")).count()
+    n_rows = plausible_trips(spark, data_dir).count()
     return load_plans(read_table(spark, data_dir, "tuning_runs"), n_rows)
 
 
 def minibatch_feed(spark: SparkSession, data_dir: str, load_rows: int = LOAD_ROWS) -> DataFrame:
     """Give each plausible trip a row id, a memory-sized load and a training batch within that load."""
-    return deal_batches(plausible(read_table(spark, data_dir, "trips")).select("trip_id"), load_rows, BATCH_SIZE)
+    return deal_batches(plausible_trips(spark, data_dir).select("trip_id"), load_rows, BATCH_SIZE)
 
 
 def epoch_shuffle(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> DataFrame:
     """Give the plausible trips a fresh but repeatable random order, and batch numbers, for each epoch."""
-    return shuffle_epochs(plausible(read_table(spark, data_dir, "trips")).select("trip_id"), epochs, TUNING_BATCH_SIZE)
+    return shuffle_epochs(plausible_trips(spark, data_dir).select("trip_id"), epochs, TUNING_BATCH_SIZE)
 
 
 def tuning_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the plausible trips repeatably and mark exactly 80 percent for fitting and the rest as holdout."""
-    trips = plausible(read_table(spark, data_dir, "trips")).select("trip_id", TARGET)
+    trips = plausible_trips(spark, data_dir).select("trip_id", TARGET)
     return holdout_split(materialize(with_row_key(trips))).select("position", "split", "trip_id", TARGET)

@@ -2,19 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faremill.sources.storage import scratch_folder
+from faremill.plans.inputs import exported_folder
 from faremill.sources.tables import read_table
-from faremill.sources.trip_csv import infer_column_types, ingest_lines, ingested_lines, read_lines, write_exports
+from faremill.sources.trip_csv import infer_column_types, ingest_lines, ingested_lines, read_lines
 from faremill.sources.warehouse import Warehouse
 
 
-def exported_folder(spark: SparkSession, data_dir: str) -> str:
-    """Restore the exports kept in the table trip_lines as CSV files, and return their folder."""
-    folder = f"{scratch_folder(spark, 'exports')}/csv"
-    write_exports(read_table(spark, data_dir, "trip_lines"), folder)
-    return folder
-
-
 def ingest_trip_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the exports into `typed_trips`, set bad lines aside in `malformed_lines`, and list every line's fate."""
     warehouse = Warehouse(spark, out_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faremill.operators.adaptation import mean_loss_gradient
 from faremill.operators.inspection import dependence_on_hour, dropout_spread, feature_importance
-from faremill.plans.scoring import trips_and_newest_model
+from faremill.plans.inputs import trips_and_newest_model
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

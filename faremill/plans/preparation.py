@@ -14,7 +14,7 @@ from faremill.operators.scaling import (
 )
 from faremill.operators.splitting import time_cuts
 from faremill.plans import stages
-from faremill.plans.ingestion import exported_folder
+from faremill.plans.inputs import exported_folder, keyed_split, prepared_run
 from faremill.sources.tables import read_table, small_table
 from faremill.sources.trip_csv import ORIGIN
 from faremill.sources.warehouse import Warehouse
@@ -53,18 +53,9 @@ def _prepare_exports(spark: SparkSession, data_dir: str, out_dir: str | None, ki
     return stages.prepared_rows(warehouse)
 
 
-def prepared_warehouse(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, kind: stages.SplitKind = "keyed"
-) -> Warehouse:
-    """Begin a run by publishing the typed trips as `train` and `valid`."""
-    warehouse = Warehouse(spark, out_dir)
-    stages.prepare(warehouse, read_table(spark, data_dir, "trips"), kind)
-    return warehouse
-
-
 def prepare_keyed_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish `train` and `valid` from the typed trips, split by trip id, so that every run gives the same rows."""
-    return stages.prepared_rows(prepared_warehouse(spark, data_dir, out_dir)).select("trip_id", "split", *MODEL_COLUMNS)
+    return stages.prepared_rows(prepared_run(spark, data_dir, out_dir)).select("trip_id", "split", *MODEL_COLUMNS)
 
 
 def chronological_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +65,6 @@ def chronological_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "train_percent int, cut_time timestamp_ntz, train_rows bigint, valid_rows bigint")
 
 
-def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of `prepare_keyed_split` without publishing them, for jobs that need only a pass or two."""
-    return stages.split_trips(read_table(spark, data_dir, "trips"))
-
-
 def train_feature_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish, as `stats`, the mean and sample deviation of each continuous feature over the train rows."""
     stats = feature_stats(keyed_split(spark, data_dir).where("split = 'train'"))
@@ -105,4 +91,4 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuning_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish, as `sample`, a repeatable random sample of the train rows that is small enough for tuning."""
-    return stages.draw_sample(prepared_warehouse(spark, data_dir, out_dir)).select("trip_id", *MODEL_COLUMNS)
+    return stages.draw_sample(prepared_run(spark, data_dir, out_dir)).select("trip_id", *MODEL_COLUMNS)

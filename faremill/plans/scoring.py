@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.operators.cleaning import plausible
 from faremill.operators.scoring import QUOTE_COLUMNS, input_vector, predicted_fare, quote_requests, score_models
-from faremill.sources.models import Model, ModelStore, model_shelves, newest_model
+from faremill.plans.inputs import plausible_trips, trips_and_newest_model
+from faremill.sources.models import ModelStore, model_shelves
 from faremill.sources.storage import materialize
 from faremill.sources.tables import read_table
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import TARGET
 
 
-def trips_and_newest_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
-    """The plausible trips with their features, and the most recently saved model."""
-    return plausible(read_table(spark, data_dir, "trips")), newest_model(read_table(spark, data_dir, "fare_models"))
-
-
 def score_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the fare of every plausible trip with the newest model, and publish them as `predictions`."""
     trips, model = trips_and_newest_model(spark, data_dir)
@@ -47,6 +42,6 @@ def save_and_reload_models(spark: SparkSession, data_dir: str, out_dir: str | No
     store.save_table(models.join(last_ids, "model_id", "left_semi"))
 
     loaded = materialize(store.current())
-    scores = score_models(plausible(read_table(spark, data_dir, "trips")), model_shelves(loaded))
+    scores = score_models(plausible_trips(spark, data_dir), model_shelves(loaded))
     widths = "transform(hidden_layers, layer -> size(layer.bias)) AS widths"
     return loaded.join(scores, "model_id").selectExpr("model_name", "model_id", widths, "scored_rows", "mean_prediction")

@@ -23,7 +23,16 @@ from faremill.operators.trial_logs import best_trials, finished_loss
 from faremill.sources.models import Model, ModelStore
 from faremill.sources.trip_csv import ORIGIN, has_export_header, ingest_lines, read_by_header, read_lines
 from faremill.sources.warehouse import Warehouse
-from faremill.spec import EPOCHS, MAX_EVALS, MODEL_COLUMNS, PICKUP_TIME, TARGET, TRAIN_FRACTION, UTILISATION, WORKER_MEMORY
+from faremill.spec import (
+    EPOCHS,
+    MAX_EVALS,
+    MODEL_COLUMNS,
+    PICKUP_TIME,
+    TARGET,
+    TRAIN_FRACTION,
+    UTILISATION,
+    WORKER_MEMORY,
+)
 
 SplitKind = Literal["random", "chronological", "keyed"]
 MODEL_NAME = "fare_model"

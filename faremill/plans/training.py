@@ -11,8 +11,7 @@ from faremill.operators.scaling import TrainProfile, feature_stats
 from faremill.operators.scoring import can_score, predicted_fare
 from faremill.operators.training import FitPlan, fit, fit_history, fitted, new_network
 from faremill.plans import stages
-from faremill.plans.preparation import prepared_warehouse
-from faremill.plans.scoring import trips_and_newest_model
+from faremill.plans.inputs import prepared_run, trainable_run, trips_and_newest_model
 from faremill.sources.models import Model, ModelStore, newest_model
 from faremill.sources.tables import read_table, small_table
 from faremill.sources.warehouse import Warehouse
@@ -25,33 +24,26 @@ RETRAIN_DECAY = 0.001
 
 def train_fare_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a network on all train rows with the best logged settings, save it, and predict the valid rows."""
-    warehouse = _ready_to_train(spark, data_dir, out_dir, "keyed")
+    warehouse = trainable_run(spark, data_dir, out_dir, "keyed")
     return stages.valid_predictions(warehouse, stages.MODEL_NAME, stages.train(warehouse), ["trip_id"])
 
 
 def train_chronological_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a network on the earlier trips, save it, and predict the latest five percent, as it would be used."""
-    warehouse, name = _ready_to_train(spark, data_dir, out_dir, "chronological"), f"{stages.MODEL_NAME}_chronological"
+    warehouse, name = trainable_run(spark, data_dir, out_dir, "chronological"), f"{stages.MODEL_NAME}_chronological"
     return stages.valid_predictions(warehouse, name, stages.train(warehouse, name), ["trip_id"])
 
 
 def training_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = EPOCHS) -> DataFrame:
     """Train as `train_fare_model` does and list each epoch's rows, losses and RMSE, to judge the number of epochs."""
-    warehouse = _ready_to_train(spark, data_dir, out_dir, "keyed")
+    warehouse = trainable_run(spark, data_dir, out_dir, "keyed")
     stages.train(warehouse, epochs=epochs)
     return fit_history(warehouse)
 
 
-def _ready_to_train(spark: SparkSession, data_dir: str, out_dir: str | None, kind: stages.SplitKind) -> Warehouse:
-    warehouse = prepared_warehouse(spark, data_dir, out_dir, kind)
-    stages.describe(warehouse)
-    stages.adopt_best_trial(warehouse, read_table(spark, data_dir, "tuning_trials"))
-    return warehouse
-
-
 def learning_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train networks on growing shares of the train rows, to see what more data gains over a tuning-sized sample."""
-    warehouse = prepared_warehouse(spark, data_dir, out_dir)
+    warehouse = prepared_run(spark, data_dir, out_dir)
     stages.adopt_best_trial(warehouse, read_table(spark, data_dir, "tuning_trials"))
     settings, outcomes = stages.best_settings(warehouse), []
     for percent in CURVE_PERCENTS:
@@ -78,7 +70,7 @@ def learning_curve(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def warm_start_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go on training the newest model on today's train rows, save it beside the old one, and predict with both."""
-    warehouse, old = prepared_warehouse(spark, data_dir, out_dir), newest_model(read_table(spark, data_dir, "fare_models"))
+    warehouse, old = prepared_run(spark, data_dir, out_dir), newest_model(read_table(spark, data_dir, "fare_models"))
     train, valid = (warehouse.table(side).where(can_score(old.network)) for side in ("train", "valid"))
     network = old.network
     if rows := train.count():

@@ -72,11 +72,10 @@ def number_lines(text: DataFrame) -> DataFrame:
     splits = text.groupBy("path", "split_start").agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
     earlier_lines = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start")) - F.col("lines")
     file_name, skipped = _export_of(F.col("path"))
-    shifts = splits.select(
-        "path", "split_start", file_name.alias("file_name"), (skipped + earlier_lines - F.col("first")).alias("shift")
-    )
+    shifts = splits.withColumns({"file_name": file_name, "skipped": skipped, "shift": earlier_lines - F.col("first")})
     numbered = join_lookup(text, shifts, ["path", "split_start"], spread_by="serial", row_bytes=256)
-    return numbered.selectExpr("file_name", "serial + shift + 1 AS line_no", "line_text")
+    without_piece_headers = numbered.where("skipped = 0 OR serial + shift > 0")
+    return without_piece_headers.selectExpr("file_name", "skipped + serial + shift + 1 AS line_no", "line_text")
 
 
 def _export_of(path: Column) -> tuple[Column, Column]:

@@ -144,7 +144,8 @@ def match_outcomes(requests: DataFrame, trips: DataFrame, models: DataFrame, war
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        quoted = quote_requests(batch, models).where("status = 'ok'")
+        # The join commits its state only if the batch is computed, which a filter could let Spark skip.
+        quoted = quote_requests(materialize(batch), models).where("status = 'ok'")
         wait = "(began - asked) div 1000000 AS wait_seconds"
         outcomes = quoted.selectExpr("request_id", "trip_id", "predicted_fare AS quoted_fare", TARGET, wait)
         warehouse.append("quote_outcomes", outcomes, batch_id=batch_id)
