@@ -23,7 +23,8 @@ def in_slabs(rows: DataFrame, *order: Column | str) -> DataFrame:
     Rows that tie in the order share a slab, so count ties together beforehand. The cuts come
     from a sample, so they are fixed in a checkpoint that all later steps read.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("slab", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(shuffle_partitions(rows), *order)
+    return materialize(ranges.withColumn("slab", F.spark_partition_id()))
 
 
 def running(

@@ -152,7 +152,7 @@ def fit_epochs(train: DataFrame, plan: FitPlan, done: Epoch) -> Iterator[Epoch]:
     spark, network, state = train.sparkSession, done.descent.network(), done.descent.state
     if done.number >= plan.epochs:
         return
-    loads = _store_loads(train, network, plan)
+    loads = stored_loads(train, network, plan)
     for epoch in range(done.number, plan.epochs):
         rows = loss = 0.0
         for wave in range(plan.waves):
@@ -164,7 +164,7 @@ def fit_epochs(train: DataFrame, plan: FitPlan, done: Epoch) -> Iterator[Epoch]:
         yield Epoch(epoch + 1, Descent(network, state), int(rows), float(loss / rows) if rows else None)
 
 
-def _store_loads(train: DataFrame, network: Network, plan: FitPlan) -> DataFrame:
+def stored_loads(train: DataFrame, network: Network, plan: FitPlan) -> DataFrame:
     """One row, in a file of its own, per load. Waves then read just their loads, with no further shuffle."""
 
     def packed(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:

@@ -103,6 +103,8 @@ class Warehouse:
         return folder
 
     def _add(self, name: str, written: str, schema: StructType, batch_id: int | None) -> None:
+        if (self.record(name) or {}).get("carried") is not None:
+            raise ValueError(f"The table '{name}' is published by replacement, so nothing can be appended to it.")
         if batch_id is None:
             self._commit(name, written, self.next_version(name), schema, carried=None)
         elif not self._files.exists(f"{self.root}/{name}/{_version_folder(batch_id)}"):

@@ -51,11 +51,16 @@ class Flow:
     store: Callable[[DataFrame, int], object]
     mode: str = "append"
 
+    @property
+    def checkpoint(self) -> str:
+        """The folder in which the stream keeps its progress and state."""
+        return f"{self.warehouse.root}/streams/{self.name}"
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or go on from the last checkpoint, with a trigger such as `processingTime="1 minute"`."""
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self.store).trigger(**trigger)
         with overriding(self.rows.sparkSession, _STATE_SETTINGS):
-            return writer.start(checkpointLocation=f"{self.warehouse.root}/streams/{self.name}")
+            return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> None:
         """Process all that has arrived so far, then stop."""

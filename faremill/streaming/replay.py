@@ -65,6 +65,8 @@ def replay(flow: Flow, *feeds: Feed) -> None:
     A stream's number of state partitions is fixed at its first start, so it is sized by the feeds here.
     """
     spark = flow.warehouse.spark
+    if Files(spark, flow.checkpoint).exists(flow.checkpoint):
+        raise FileExistsError(f"The stream at {flow.checkpoint} has run before and would count these rows again.")
     partitions = max(spark.sparkContext.defaultParallelism, *(feed.files_per_batch for feed in feeds))
     for deliveries in (range(DELIVERIES - 1), range(DELIVERIES - 1, DELIVERIES)):
         for feed in feeds:

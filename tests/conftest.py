@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from faremill.session import build_session
+from faremill.session import build_session, overriding
 from faremill.sources.warehouse import Warehouse
 from tests import made_up
 
@@ -56,3 +56,10 @@ def awkward_dir(data_dir_of):
 @pytest.fixture(scope="session")
 def empty_dir(data_dir_of):
     return data_dir_of()
+
+
+@pytest.fixture
+def unmerged_shuffles(spark):
+    """Keeps Spark from merging small shuffle partitions, so that a test can see how rows are spread."""
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield
