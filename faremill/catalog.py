@@ -1,26 +1,65 @@
 """Finding the jobs by name."""
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from faremill import plans
+from faremill.plans import (
+    baselines,
+    evaluation,
+    exploration,
+    fare_job,
+    feeding,
+    ingestion,
+    inspection,
+    preparation,
+    quality,
+    recovery,
+    scoring,
+    training,
+    trial_logs,
+    tuning,
+    upkeep,
+)
+from faremill.streaming import jobs as streams
 
-_NOT_JOBS = ("inputs", "stages")
+Job = Callable[..., DataFrame]
 
+# The modules that hold jobs, in the order in which data passes through them.
+JOB_MODULES = (
+    fare_job,
+    ingestion,
+    quality,
+    preparation,
+    exploration,
+    upkeep,
+    feeding,
+    tuning,
+    trial_logs,
+    training,
+    baselines,
+    recovery,
+    scoring,
+    evaluation,
+    inspection,
+    streams,
+)
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of (spark, data_dir) in the job modules of `plans` and in `streaming.jobs`."""
-    names = [f"plans.{module.name}" for module in pkgutil.iter_modules(plans.__path__) if module.name not in _NOT_JOBS]
-    modules = [importlib.import_module(f"faremill.{name}") for name in (*names, "streaming.jobs")]
+
+def jobs() -> dict[str, Job]:
+    """The public functions of (spark, data_dir) that the job modules define."""
     return {
         name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
+        for module in JOB_MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def summary(job: Job) -> str:
+    """The first line of a job's description."""
+    return inspect.getdoc(job).splitlines()[0]

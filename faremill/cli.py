@@ -1,18 +1,23 @@
-"""The command line: the whole run from CSV files to a saved model, or any single job."""
+"""Prepare cab trips, then tune, train, score and monitor fare models on Apache Spark."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 from typing import get_args
 
-from faremill.catalog import jobs
+from faremill.catalog import jobs, summary
+from faremill.operators.scoring import with_prediction
+from faremill.operators.splitting import SplitKind
 from faremill.operators.training import fit_history
 from faremill.plans.fare_job import JobOptions, run_fare_job
-from faremill.plans.stages import SplitKind
+from faremill.plans.stages import MODEL_NAME
 from faremill.session import build_session
+from faremill.sources.models import ModelStore
+from faremill.sources.trip_csv import read_by_header
 from faremill.sources.warehouse import Warehouse
+from faremill.spec import TARGET, TRIP_VALUES
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -33,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("path", help="a CSV file of trips, or a folder of them")
     train.add_argument("warehouse", help="the folder for the run's tables and the model")
     train.add_argument("--run-id", help="names the run; give it again to resume a stopped run")
+    train.add_argument("--attempt", type=int, default=1, help="recorded with every table that this start completes")
     train.add_argument("--train-fraction", type=float, help="share of the clean trips to train on")
     train.add_argument("--split", choices=get_args(SplitKind), help="how trips are held out")
     train.add_argument("--max-evals", type=int, help="number of tuning trials")
@@ -41,7 +47,14 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--utilisation", type=float, help="share of a worker's memory for one load of train rows")
     train.add_argument("--worker-memory", type=int, help="bytes of memory of one worker")
     train.add_argument("--model-name", help="the name to save the model under")
-    train.set_defaults(command=_train, **vars(JobOptions()))
+    train.set_defaults(command=_train, **asdict(JobOptions()))
+
+    predict = commands.add_parser("predict", help="add a saved model's fare to every row of CSV files")
+    predict.add_argument("path", help="a CSV file of rides, or a folder of them; no fares are needed")
+    predict.add_argument("warehouse", help="the folder that holds the model")
+    predict.add_argument("output", help="a new folder for the rows and their predicted_fare, as Parquet")
+    predict.add_argument("--model-name", default=MODEL_NAME, help="the name that the model was saved under")
+    predict.set_defaults(command=_predict)
 
     job = commands.add_parser("job", help="run one job on the input tables")
     job.add_argument("name", choices=jobs(), metavar="name", help="one of the names that 'list' prints")
@@ -55,20 +68,28 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _train(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse, options.run_id)
-    print(f"Run {warehouse.run_id}")
     chosen = JobOptions(**{field.name: getattr(options, field.name) for field in fields(JobOptions)})
+    warehouse = Warehouse(build_session(), options.warehouse, options.run_id, options.attempt)
+    print(f"Run {warehouse.run_id}")
     result = run_fare_job(warehouse, options.path, chosen)
     fit_history(warehouse).orderBy("epoch").show(chosen.epochs)
     print(f"Validation RMSE: {result.rmse}")
 
 
+def _predict(options: argparse.Namespace) -> None:
+    spark = build_session()
+    model = ModelStore(Warehouse(spark, options.warehouse)).load(options.model_name)
+    rides = read_by_header(spark, options.path, required=[name for name in TRIP_VALUES if name != TARGET])
+    with_prediction(rides, model.network).write.parquet(options.output)
+
+
 def _job(options: argparse.Namespace) -> None:
     job = jobs()[options.name]
     publishes = "out_dir" in inspect.signature(job).parameters
     if options.warehouse and not publishes:
         raise SystemExit(f"The job {options.name} publishes no tables; use --save to keep its result.")
-    result = job(build_session(), options.data_dir, **({"out_dir": options.warehouse} if publishes else {}))
+    destination = {"out_dir": options.warehouse} if publishes else {}
+    result = job(build_session(), options.data_dir, **destination)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -77,4 +98,4 @@ def _job(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     for name, job in jobs().items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:30}{summary(job)}")

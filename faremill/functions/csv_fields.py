@@ -5,6 +5,9 @@ trimmed and backslashes are ordinary. Spark's own CSV reader is more forgiving (
 or a stray quote), so lines are matched against the format before any value is cast.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,15 +23,10 @@ VALUE_PATTERNS = {
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def fits_types(line: Column, types: list[str]) -> Column:
+def fits_types(line: Column, types: Sequence[str]) -> Column:
     """Whether the line has one field per type, each empty or written like a value of its type."""
-    values = [VALUE_PATTERNS.get(kind) for kind in types]
-    return _matches(line, ",".join(f'(?:{value}|"(?:{value})?")?' if value else _ANY_FIELD for value in values))
-
-
-def written_as(text: Column, kind: str) -> Column:
-    """Whether unquoted text is written like a value of this type."""
-    return _matches(text, VALUE_PATTERNS[kind])
+    patterns = [VALUE_PATTERNS.get(kind) for kind in types]
+    return _matches(line, ",".join(f'(?:{value}|"(?:{value})?")?' if value else _ANY_FIELD for value in patterns))
 
 
 def split_fields(line: Column) -> Column:
@@ -40,16 +38,26 @@ def split_fields(line: Column) -> Column:
 
 def unquoted(field: str) -> Column:
     """The text of a well-quoted field; null if it is empty."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {inner} ELSE {field} END""")
+    return F.expr(f"""
+        CASE
+            WHEN {field} IN ('', '""') THEN NULL
+            WHEN {field} LIKE '"%' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+            ELSE {field}
+        END
+    """)
+
+
+def written_as(text: str, kind: str) -> Column:
+    """Whether unquoted text is written like a value of this type."""
+    return _matches(F.col(text), VALUE_PATTERNS[kind])
 
 
-def typed(text: Column, kind: str) -> Column:
+def typed(text: str, kind: str) -> Column:
     """The value of well-written text; null for a number that overflows or a time that does not exist."""
     if kind == "timestamp_ntz":
         return F.substring(text, 1, len("yyyy-MM-dd HH:mm:ss")).try_cast(kind)
-    value = text.try_cast(kind)
-    return F.when(F.abs(value) < float("inf"), value) if kind == "double" else value
+    value = F.col(text).try_cast(kind)
+    return F.when(F.abs(value) < math.inf, value) if kind == "double" else value
 
 
 def _matches(text: Column, pattern: str) -> Column:

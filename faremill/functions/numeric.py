@@ -1,12 +1,18 @@
 """Number helpers that pin down how nulls, NaN, constants and ranks behave."""
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_number(value: float | int) -> str:
+    """A Python number as Spark SQL text for exactly that double or bigint."""
+    return f"{value}L" if isinstance(value, int) else f"double('{float(value)!r}')"
+
+
 def is_finite(*columns: str) -> Column:
     """True where no column is NaN or infinite; null or false where one is missing."""
     return F.expr(" AND ".join(f"abs({column}) < double('inf')" for column in columns))
@@ -18,10 +24,10 @@ def sample_stddev(column: str) -> Column:
 
 
 def rank_of(share: float, rows: int) -> int:
-    """The rank ceil(share * rows), from 1, with the share read as the decimal it is written as."""
+    """The rank ceil(share * rows), from 1, with the share read as the decimal that it is written as."""
     return max(1, math.ceil(Fraction(str(share)) * rows))
 
 
-def edges_below(column: str, edges: list[float]) -> Column:
+def edges_below(column: str, edges: Sequence[float]) -> Column:
     """How many of the edges lie strictly below the value: the number of its bin."""
-    return F.expr(" + ".join([f"int({column} > {edge!r}D)" for edge in edges] or ["0"]))
+    return F.expr(" + ".join(f"int({column} > {sql_number(edge)})" for edge in edges) or "0")

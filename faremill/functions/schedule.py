@@ -5,15 +5,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from faremill.model.descent import FIRST_RATE, LAST_RATE, WARM_UP
+from faremill.spec import FIRST_RATE_SHARE, LAST_RATE_SHARE, WARM_UP_SHARE
 
 
 def one_cycle_rate(peak: Column, progress: Column) -> Column:
     """The rate that training uses once this share of its steps is done."""
+    rising = _cosine_arc(FIRST_RATE_SHARE, 1.0, progress / WARM_UP_SHARE)
+    falling = _cosine_arc(1.0, LAST_RATE_SHARE, (progress - WARM_UP_SHARE) / (1 - WARM_UP_SHARE))
+    return peak * F.when(progress < WARM_UP_SHARE, rising).otherwise(falling)
 
-    def eased(start: float, end: float, share: Column) -> Column:
-        return start + (end - start) * (1 - F.cos(share * math.pi)) / 2
 
-    rising = eased(FIRST_RATE, 1.0, progress / WARM_UP)
-    falling = eased(1.0, LAST_RATE, (progress - WARM_UP) / (1 - WARM_UP))
-    return peak * F.when(progress < WARM_UP, rising).otherwise(falling)
+def _cosine_arc(start: float, end: float, along: Column) -> Column:
+    return start + (end - start) * (1 - F.cos(along * math.pi)) / 2

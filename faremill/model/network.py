@@ -1,11 +1,11 @@
-"""The fare network: category embeddings and normalised features feeding a few dense layers.
+"""The fare network: category embeddings and normalised features that feed a few dense layers.
 
 A batch is a matrix with one column per trip. Its rows are the features in the order of
 `spec.FEATURES`, followed by the fare where one is known.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,9 +20,7 @@ NORM_EPSILON = 1e-5
 BLOCK_TRIPS = 1024
 
 # A tensor's name and layer. Hidden layers count from 1; all other tensors belong to layer 0.
-Slot = tuple[str, int]
-# Given the shape of a layer's output, says which of its numbers survive dropout.
-Survivors = Callable[[tuple[int, int]], np.ndarray]
+TensorKey = tuple[str, int]
 
 
 def embedding_width(categories: int) -> int:
@@ -30,75 +28,88 @@ def embedding_width(categories: int) -> int:
     return min(MAX_EMBEDDING_WIDTH, math.ceil(categories / 2))
 
 
-def smooth_l1(error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def smooth_l1(errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The training loss of each error (square below 1, linear above) and its slope."""
-    slope = np.clip(error, -1, 1)
-    return slope * (error - slope / 2), slope
+    slopes = np.clip(errors, -1, 1)
+    return slopes * (errors - slopes / 2), slopes
+
+
+def blocks(batch: np.ndarray) -> Iterator[np.ndarray]:
+    """The batch in runs of trips that are short enough to stay in the processor's cache."""
+    for start in range(0, batch.shape[-1], BLOCK_TRIPS):
+        yield batch[..., start : start + BLOCK_TRIPS]
 
 
 class Layout:
-    """Where each tensor lies in one flat vector: trainable numbers first, running statistics last."""
+    """Where each tensor lies in one flat vector: trainable parameters first, running statistics last.
+
+    With a network in a single vector, Spark can add up, average and store networks like any array.
+    """
 
     def __init__(self, embeddings: Sequence[tuple[int, int]], widths: Sequence[int]):
         self.embeddings, self.widths = tuple(embeddings), tuple(widths)
         self.norm_widths = (len(CONTINUOUS), *widths)
-        inputs = (sum(width for _, width in embeddings) + len(CONTINUOUS), *widths)
 
         trainable = {(name, 0): shape for name, shape in zip(EMBEDDINGS, embeddings)}
         running = {}
+        inputs = sum(width for _, width in embeddings) + len(CONTINUOUS)
         for layer, units in enumerate(self.norm_widths):
-            if layer:
-                trainable |= {("weight", layer): (units, inputs[layer - 1]), ("bias", layer): (units, 1)}
+            if layer > 0:
+                trainable |= {("weight", layer): (units, inputs), ("bias", layer): (units, 1)}
+                inputs = units
             trainable |= {("gamma", layer): (units, 1), ("beta", layer): (units, 1)}
             running |= {("running_mean", layer): (units, 1), ("running_var", layer): (units, 1)}
-        trainable |= {("out_weight", 0): (inputs[-1], 1), ("out_bias", 0): (1, 1)}
+        trainable |= {("out_weight", 0): (inputs, 1), ("out_bias", 0): (1, 1)}
 
-        self.trainable: dict[Slot, tuple[int, int]] = trainable
-        self.trainable_size = sum(map(math.prod, trainable.values()))
-        self.size = 0
-        self._places = {}
-        for slot, shape in (trainable | running).items():
-            self._places[slot] = slice(self.size, self.size + math.prod(shape)), shape
-            self.size += math.prod(shape)
+        self.trainable: dict[TensorKey, tuple[int, int]] = trainable
+        self._shapes = trainable | running
+        self.trainable_size = sum(math.prod(shape) for shape in trainable.values())
+        self.size = sum(math.prod(shape) for shape in self._shapes.values())
 
-    def views(self, vector: np.ndarray) -> dict[Slot, np.ndarray]:
+    def views(self, vector: np.ndarray) -> dict[TensorKey, np.ndarray]:
         """Writable matrices into the vector, for every tensor that it is long enough to hold."""
-        places = self._places.items()
-        return {slot: vector[part].reshape(shape) for slot, (part, shape) in places if part.stop <= len(vector)}
+        views, start = {}, 0
+        for key, shape in self._shapes.items():
+            stop = start + math.prod(shape)
+            if stop > len(vector):
+                break
+            views[key], start = vector[start:stop].reshape(shape), stop
+        return views
 
 
 @dataclass(frozen=True, eq=False)
 class Network:
-    """A network's numbers with the feature scaling and dropout that it is trained with."""
+    """A network's parameters, with the feature scaling and the dropout that it is trained with."""
 
     layout: Layout
-    numbers: np.ndarray
+    parameters: np.ndarray
     feature_mean: tuple[float, ...]
     feature_stddev: tuple[float, ...]
     dropout: float
 
-    def tensors(self) -> dict[Slot, np.ndarray]:
-        """The numbers by tensor. Writing to them changes this network."""
-        return self.layout.views(self.numbers)
+    def tensors(self) -> dict[TensorKey, np.ndarray]:
+        """The parameters by tensor. Writing to them changes this network."""
+        return self.layout.views(self.parameters)
 
     def copy(self) -> "Network":
-        """An equal network whose numbers can be changed freely."""
-        return replace(self, numbers=self.numbers.copy())
+        """An equal network whose parameters can be changed freely."""
+        return replace(self, parameters=self.parameters.copy())
 
     def covering_all_categories(self) -> "Network":
         """This network, with the average vector for every category value that has none."""
         shapes = [(CATEGORY_COUNTS[name], width) for name, (_, width) in zip(CATEGORICAL, self.layout.embeddings)]
         layout = Layout(shapes, self.layout.widths)
-        wider = replace(self, layout=layout, numbers=np.zeros(layout.size))
+        wider = replace(self, layout=layout, parameters=np.zeros(layout.size))
         for known, tensor in zip(self.tensors().values(), wider.tensors().values()):
-            tensor[: len(known)], tensor[len(known) :] = known, known.mean(axis=0)
+            tensor[: len(known)] = known
+            tensor[len(known) :] = known.mean(axis=0)
         return wider
 
     def standardize(self, batch: np.ndarray) -> np.ndarray:
         """A batch of raw trips with its continuous features scaled as this network expects."""
-        mean, divisor = np.array(self.feature_mean), np.maximum(self.feature_stddev, MIN_STDDEV)
         scaled = batch.copy()
-        scaled[CONTINUOUS_ROWS] = (batch[CONTINUOUS_ROWS] - mean[:, None]) / divisor[:, None]
+        scaled[CONTINUOUS_ROWS] -= np.array(self.feature_mean)[:, None]
+        scaled[CONTINUOUS_ROWS] /= np.maximum(self.feature_stddev, MIN_STDDEV)[:, None]
         return scaled
 
     def scorable(self, batch: np.ndarray) -> np.ndarray:
@@ -107,99 +118,38 @@ class Network:
         return np.isfinite(batch[:FARE_ROW]).all(axis=0) & (batch[CATEGORY_ROWS] < counts).all(axis=0)
 
     def predict(self, batch: np.ndarray) -> np.ndarray:
-        """Fares of raw trips; NaN for a trip that is not scorable."""
-        scaled = self.standardize(batch)
+        """Fares of raw trips, without dropout; NaN for a trip that is not scorable."""
+        tensors, scaled = self.tensors(), self.standardize(batch)
+        *hidden_layers, (out_weight, out_bias) = self._dense_layers()
         fares = np.full(batch.shape[1], np.nan)
         for trips in blocks(np.flatnonzero(self.scorable(batch))):
             # Blocks of one size make a fare independent, to the last bit, of the trips around it.
-            padded = scaled.take(np.resize(trips, BLOCK_TRIPS), axis=1)
-            fares[trips] = ForwardPass(self, padded).fares[: len(trips)]
+            block = scaled.take(np.resize(trips, BLOCK_TRIPS), axis=1)
+            values = np.vstack([*embeddings_of(block, tensors), block[CONTINUOUS_ROWS]])
+            for weight, bias in hidden_layers:
+                values = weight @ values
+                values += bias
+                np.maximum(values, 0, out=values)
+            values *= out_weight.T
+            fares[trips] = values.sum(axis=0)[: len(trips)] + out_bias.item()
         return fares
 
-
-def blocks(batch: np.ndarray) -> Iterator[np.ndarray]:
-    """The batch in runs of trips that are short enough to stay in the processor's cache."""
-    return (batch[..., start : start + BLOCK_TRIPS] for start in range(0, batch.shape[-1], BLOCK_TRIPS))
-
-
-class ForwardPass:
-    """The fares of a standardised batch, with every layer's values kept for inspection and gradients.
-
-    By default layers normalise with their stored statistics and nothing is dropped. Training asks
-    for `batch_statistics` and supplies the `survivors` of dropout.
-    """
-
-    def __init__(
-        self, network: Network, batch: np.ndarray, batch_statistics: bool = False, survivors: Survivors | None = None
-    ):
-        self._network, self._tensors = network, network.tensors()
-        self._batch_statistics, self._survivors = batch_statistics, survivors
-        self._categories = batch[CATEGORY_ROWS].astype(np.intp)
-        self._centred, self._kept = [], []
-        self.norm_inputs: list[np.ndarray] = []
-        self.statistics: list[tuple[np.ndarray, np.ndarray]] = []
-
-        vectors = [self._tensors[name, 0].T.take(ids, axis=1) for name, ids in zip(EMBEDDINGS, self._categories)]
-        self.outputs = [np.vstack([self._drop(np.vstack(vectors)), self._normalise(0, batch[CONTINUOUS_ROWS])])]
-        for layer in range(1, len(network.layout.norm_widths)):
-            linear = self._tensors["weight", layer] @ self.outputs[-1]
-            linear += self._tensors["bias", layer]
-            self.outputs.append(self._drop(self._normalise(layer, np.maximum(linear, 0, out=linear))))
-        self.fares = (self._tensors["out_weight", 0] * self.outputs[-1]).sum(axis=0) + self._tensors["out_bias", 0][0]
-
-    def _normalise(self, layer: int, values: np.ndarray) -> np.ndarray:
-        own = self._batch_statistics
-        mean = values.mean(axis=1, keepdims=True) if own else self._tensors["running_mean", layer]
-        centred = values - mean
-        variance = _row_dots(centred, centred) / values.shape[1] if own else self._tensors["running_var", layer]
-        self.norm_inputs.append(values)
-        self.statistics.append((mean, variance))
-        self._centred.append(centred)
-        normalised = centred * (self._tensors["gamma", layer] / np.sqrt(variance + NORM_EPSILON))
-        normalised += self._tensors["beta", layer]
-        return normalised
-
-    def _drop(self, values: np.ndarray) -> np.ndarray:
-        if self._survivors:
-            self._kept.append(self._survivors(values.shape) * values.dtype.type(1 / (1 - self._network.dropout)))
-            values *= self._kept[-1]
-        return values
-
-    def gradient(self, slopes: np.ndarray) -> np.ndarray:
-        """Derivative of a loss by every trainable number, given its derivative by each trip's fare."""
-        layout = self._network.layout
-        vector = np.zeros(layout.trainable_size, slopes.dtype)
-        parts = layout.views(vector)
-        parts["out_weight", 0][:, 0], parts["out_bias", 0][:] = self.outputs[-1] @ slopes, slopes.sum()
-
-        flow = self._tensors["out_weight", 0] * slopes
-        for layer in range(len(layout.widths), 0, -1):
-            flow = self._back_through_norm(layer, self._back_through_dropout(layer, flow), parts)
-            flow *= self.norm_inputs[layer] > 0
-            parts["weight", layer][:] = flow @ self.outputs[layer - 1].T
-            parts["bias", layer][:] = flow.sum(axis=1, keepdims=True)
-            flow = self._tensors["weight", layer].T @ flow
-
-        self._back_through_norm(0, flow[-len(CONTINUOUS) :], parts)
-        flow = self._back_through_dropout(0, flow[: -len(CONTINUOUS)])
-        for name, ids, (count, width) in zip(EMBEDDINGS, self._categories, layout.embeddings):
-            parts[name, 0][:] = (np.arange(count)[:, None] == ids).astype(flow.dtype) @ flow[:width].T
-            flow = flow[width:]
-        return vector
-
-    def _back_through_dropout(self, layer: int, flow: np.ndarray) -> np.ndarray:
-        return flow * self._kept[layer] if self._kept else flow
-
-    def _back_through_norm(self, layer: int, flow: np.ndarray, parts: dict[Slot, np.ndarray]) -> np.ndarray:
-        centred, deviation = self._centred[layer], np.sqrt(self.statistics[layer][1] + NORM_EPSILON)
-        by_gamma, by_beta = _row_dots(flow, centred) / deviation, flow.sum(axis=1, keepdims=True)
-        parts["gamma", layer][:], parts["beta", layer][:] = by_gamma, by_beta
-        if self._batch_statistics:
-            # Every trip also moves the batch's mean and variance.
-            trips = flow.shape[1]
-            flow = flow - by_beta / trips - centred * (by_gamma / (deviation * trips))
-        return flow * (self._tensors["gamma", layer] / deviation)
-
-
-def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", left, right)[:, None]
+    def _dense_layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Weight and bias of the hidden layers and the output, each with the normalisation before it folded in."""
+        tensors = self.tensors()
+        layers = [(tensors["weight", no], tensors["bias", no]) for no in range(1, len(self.layout.norm_widths))]
+        layers.append((tensors["out_weight", 0].T, tensors["out_bias", 0]))
+        folded = []
+        for norm, (weight, bias) in enumerate(layers):
+            scale = tensors["gamma", norm] / np.sqrt(tensors["running_var", norm] + NORM_EPSILON)
+            shift = tensors["beta", norm] - tensors["running_mean", norm] * scale
+            # The embeddings, which come first in the first layer's input, are not normalised.
+            plain, normalised = np.hsplit(weight, [weight.shape[1] - len(scale)])
+            folded.append((np.hstack([plain, normalised * scale.T]), bias + normalised @ shift))
+        return folded
+
+
+def embeddings_of(batch: np.ndarray, tensors: dict[TensorKey, np.ndarray]) -> list[np.ndarray]:
+    """For each categorical feature, the vectors of the batch's trips as columns."""
+    categories = batch[CATEGORY_ROWS].astype(np.intp)
+    return [tensors[name, 0].T.take(values, axis=1) for name, values in zip(EMBEDDINGS, categories)]

@@ -1,4 +1,7 @@
-"""Straight lines under the smooth-L1 loss, found from sums that can be added up over any split of the points."""
+"""Straight lines under the smooth-L1 loss, found from sums that can be added up over any split of the points.
+
+A point is *near* a line if its error is below 1, where the loss is square, and *far* otherwise.
+"""
 
 from collections.abc import Callable
 
@@ -12,6 +15,10 @@ DAMPINGS = np.array([1, 1 / 4, 1 / 32, 1 / 1024, 1e-9])
 MAX_PASSES = 200
 TOLERANCE = 1e-12
 
+# The parts of `line_sums`. A curvature is three sums, over 1, x and x * x, that fill a symmetric matrix.
+_LOSS, _GRADIENT, _NEAR_CURVATURE, _FAR_CURVATURE = 0, slice(1, 3), slice(3, 6), slice(6, 9)
+_AS_MATRIX = [[0, 1], [1, 2]]
+
 
 def line_sums(x: np.ndarray, y: np.ndarray, lines: np.ndarray) -> np.ndarray:
     """For each line (intercept, slope): the loss, its gradient, and the curvature of near and of far points."""
@@ -27,18 +34,19 @@ def best_lines(sums_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -
     """For several groups of points, the line of least loss and that loss, starting from one line per group.
 
     `sums_at` is one pass over the points: it maps lines [group, candidate] to their `line_sums`.
+    Every pass tries one step per damping and keeps the best, until no group gains any more.
     """
     lines, sums = start.copy(), sums_at(start[:, None])[:, 0]
     groups = np.arange(len(lines))
     for _ in range(MAX_PASSES):
-        curvature = sums[:, None, 3:6] + DAMPINGS[:, None] * sums[:, None, 6:9]
-        steps = np.linalg.pinv(curvature[..., [[0, 1], [1, 2]]], hermitian=True) @ sums[:, None, 1:3, None]
+        curvature = sums[:, None, _NEAR_CURVATURE] + DAMPINGS[:, None] * sums[:, None, _FAR_CURVATURE]
+        steps = np.linalg.pinv(curvature[..., _AS_MATRIX], hermitian=True) @ sums[:, None, _GRADIENT, None]
         candidates = lines[:, None] - steps[..., 0]
         tried = sums_at(candidates)
-        best = tried[..., 0].argmin(axis=1)
-        gain = sums[:, 0] - tried[groups, best, 0]
+        best = tried[..., _LOSS].argmin(axis=1)
+        gain = sums[:, _LOSS] - tried[groups, best, _LOSS]
         better = gain > 0
         lines[better], sums[better] = candidates[groups, best][better], tried[groups, best][better]
-        if (gain <= TOLERANCE * (1 + sums[:, 0])).all():
+        if (gain <= TOLERANCE * (1 + sums[:, _LOSS])).all():
             break
-    return lines, sums[:, 0]
+    return lines, sums[:, _LOSS]

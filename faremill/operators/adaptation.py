@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faremill.model.network import FARE_ROW, ForwardPass, Network, blocks, smooth_l1
+from faremill.model.forward import ForwardPass
+from faremill.model.network import FARE_ROW, Network, blocks, smooth_l1
 from faremill.operators.scoring import can_score
 from faremill.operators.vectors import StoredMatrices, to_matrix
 from faremill.spec import FEATURES, TARGET
@@ -23,7 +24,7 @@ def _scorable(trips: DataFrame, network: Network) -> DataFrame:
 
 
 def mean_loss_gradient(trips: DataFrame, network: Network) -> DataFrame:
-    """The derivative of the mean smooth-L1 loss by every trainable number (tensor, layer_no, i, j)."""
+    """The derivative of the mean smooth-L1 loss by every trainable parameter (tensor, layer_no, i, j)."""
 
     def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, rows = np.zeros(network.layout.trainable_size), 0
@@ -33,13 +34,15 @@ def mean_loss_gradient(trips: DataFrame, network: Network) -> DataFrame:
                 forward = ForwardPass(network, block)
                 total += forward.gradient(smooth_l1(forward.fares - block[FARE_ROW])[1])
         if rows:
-            places = [(*slot, *index) for slot, shape in network.layout.trainable.items() for index in np.ndindex(shape)]
-            labels = dict(zip(("tensor", "layer_no", "i", "j"), zip(*places)))
-            yield pa.record_batch({**labels, "total": total, "n": np.full(len(total), rows)})
+            for (tensor, layer_no), sums in network.layout.views(total).items():
+                labels = {"tensor": tensor, "layer_no": layer_no, "n": rows}
+                yield pa.RecordBatch.from_pylist(
+                    [{**labels, "i": i, "j": j, "total": value} for (i, j), value in np.ndenumerate(sums)]
+                )
 
     return (
         _scorable(trips, network)
-        .mapInArrow(task_gradient, "tensor string, layer_no bigint, i bigint, j bigint, total double, n bigint")
+        .mapInArrow(task_gradient, "tensor string, layer_no bigint, n bigint, i bigint, j bigint, total double")
         .groupBy("tensor", *(F.col(name).cast("int").alias(name) for name in ("layer_no", "i", "j")))
         .agg(F.expr("sum(total) / sum(n) AS gradient"))
     )
@@ -53,18 +56,18 @@ def recalibrated(trips: DataFrame, network: Network) -> Network | None:
     no variance and keeps a large mean from swamping a small one.
     """
     scorable = _scorable(trips, network)
-    examples = scorable.take(2)
-    if len(examples) < 2:
+    first_trips = scorable.take(2)
+    if len(first_trips) < 2:
         return None
-    example = network.standardize(np.array(examples[:1], float).T)
+    example = network.standardize(np.array(first_trips[:1], float).T)
     stored = StoredMatrices(scorable, lambda batch: network.standardize(to_matrix(batch.columns)))
 
     adjusted = network.copy()
+    tensors = adjusted.tensors()
     for layer, units in enumerate(network.layout.norm_widths):
         origin = ForwardPass(adjusted, example).norm_inputs[layer]
         sums = stored.sum(partial(_shifted_moments, adjusted, layer, origin))
         rows, (total, squares) = sums[0], sums[1:].reshape(2, units, 1)
-        tensors = adjusted.tensors()
         tensors["running_mean", layer][:] = origin + total / rows
         tensors["running_var", layer][:] = np.maximum(squares - total**2 / rows, 0) / (rows - 1)
     return adjusted
@@ -89,23 +92,23 @@ def tune_output_layer(trips: DataFrame, network: Network, steps: int, rate: floa
     """Whole-table gradient steps on the output layer; the list starts with the unchanged network.
 
     The hidden layers stay as they are, so their outputs are computed once and every step reads those.
-    Without a scorable trip the list is empty.
+    Without a scorable trip, the list is empty.
     """
 
-    def hidden_outputs(batch: pa.RecordBatch) -> np.ndarray:
+    def hidden_outputs_and_fares(batch: pa.RecordBatch) -> np.ndarray:
         scaled = network.standardize(to_matrix(batch.columns))
         outputs = np.hstack([ForwardPass(network, block).outputs[-1] for block in blocks(scaled)])
         return np.vstack([outputs, scaled[FARE_ROW]])
 
-    stored = StoredMatrices(_scorable(trips, network), hidden_outputs)
+    stored = StoredMatrices(_scorable(trips, network), hidden_outputs_and_fares)
     history, current = [], network.copy()
     weight, bias = current.tensors()["out_weight", 0][:, 0], current.tensors()["out_bias", 0][0]
     for _ in range(steps + 1):
         sums = stored.sum(partial(_output_sums, weight, bias))
         if sums is None:
             break
-        loss, square, by_bias, *by_weight = sums[1:] / sums[0]
-        history.append(OutputStep(current.copy(), float(loss), float(np.sqrt(square))))
+        loss, square_error, by_bias, *by_weight = sums[1:] / sums[0]
+        history.append(OutputStep(current.copy(), float(loss), float(np.sqrt(square_error))))
         weight[:] = (1 - rate * decay) * weight - rate * np.array(by_weight)
         bias -= rate * by_bias
     return history

@@ -1,27 +1,22 @@
-"""Simple fare models that a network has to beat. All of them are fitted from sums over the trips."""
+"""Least-squares fare models that a network has to beat. They are fitted from one pass of sums over the trips."""
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import batched, combinations_with_replacement
+from collections.abc import Iterable
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from faremill.functions.clock import month_of
-from faremill.model.robust_line import best_lines, line_sums
-from faremill.operators.joins import join_sized
 from faremill.operators.scaling import TrainProfile, standardized
-from faremill.operators.vectors import pack, to_matrix, unpack
-from faremill.sources.storage import materialize
 from faremill.spec import CATEGORY_COUNTS, CONTINUOUS, PICKUP_TIME, TARGET
 
 MIN_HISTORY_ROWS = 100
-MIN_FLEET_ROWS = 30
-# The most trips of one fleet that a task holds at a time, and how many larger fleets share their passes.
-FLEET_BLOCK_ROWS = 250_000
-LARGE_FLEETS_AT_ONCE = 20_000
+
+_HOURS, _WEEKDAYS = CATEGORY_COUNTS["hour"], CATEGORY_COUNTS["weekday"]
+# The ridge model's unknowns are ordered hours, weekdays, intercept, features. The fare comes after them.
+_INTERCEPT = _HOURS + _WEEKDAYS
+_NUMERIC = ("1D", *CONTINUOUS, TARGET)
 
 
 def ridge_fare(train: DataFrame, profile: TrainProfile, penalty: float) -> Column:
@@ -31,26 +26,32 @@ def ridge_fare(train: DataFrame, profile: TrainProfile, penalty: float) -> Colum
     One pass sums the products of the numeric columns per hour and weekday; those 168 rows at most
     hold the whole system of normal equations.
     """
-    hours, weekdays = CATEGORY_COUNTS["hour"], CATEGORY_COUNTS["weekday"]
-    numeric = ("1D", *CONTINUOUS, TARGET)
-    products = ", ".join(f"sum({left} * {right})" for left, right in combinations_with_replacement(numeric, 2))
     scaled = standardized(profile.means, profile.stddevs)
+    products = ", ".join(f"sum({left} * {right})" for left, right in combinations_with_replacement(_NUMERIC, 2))
     cells = train.withColumns(scaled).groupBy("hour", "weekday").agg(F.expr(f"array({products})")).collect()
 
-    # Unknowns are ordered hours, weekdays, intercept, features; the fare takes the last row and column.
-    moments = np.zeros((hours + weekdays + len(numeric),) * 2)
-    for hour, weekday, sums in cells:
-        upper = np.zeros((len(numeric),) * 2)
-        upper[np.triu_indices(len(numeric))] = sums
-        design = np.eye(len(moments), len(numeric), -hours - weekdays)
-        design[[hour, hours + weekday], 0] = 1
-        moments += design @ (upper + np.triu(upper, 1).T) @ design.T / profile.rows
-    penalties = np.where(np.arange(len(moments) - 1) == hours + weekdays, 0, penalty)
+    moments = _product_sums(cells) / profile.rows
+    penalties = np.full(len(moments) - 1, penalty)
+    penalties[_INTERCEPT] = 0
     weights = np.linalg.solve(moments[:-1, :-1] + np.diag(penalties), moments[:-1, -1]).tolist()
 
-    by_hour, by_weekday, (intercept, *slopes) = weights[:hours], weights[hours : hours + weekdays], weights[hours + weekdays :]
-    calendar = F.get(F.lit(by_hour), F.col("hour")) + F.get(F.lit(by_weekday), F.col("weekday"))
-    return calendar + sum((slope * feature for slope, feature in zip(slopes, scaled.values())), intercept)
+    by_hour = F.get(F.lit(weights[:_HOURS]), F.col("hour"))
+    by_weekday = F.get(F.lit(weights[_HOURS:_INTERCEPT]), F.col("weekday"))
+    by_features = sum(slope * feature for slope, feature in zip(weights[_INTERCEPT + 1 :], scaled.values()))
+    return weights[_INTERCEPT] + by_hour + by_weekday + by_features
+
+
+def _product_sums(cells: Iterable[Row]) -> np.ndarray:
+    """The sums of products of all model columns. Within a cell, its hour's and weekday's columns equal the ones."""
+    size = _INTERCEPT + len(_NUMERIC)
+    total = np.zeros((size, size))
+    for hour, weekday, sums in cells:
+        upper = np.zeros((len(_NUMERIC), len(_NUMERIC)))
+        upper[np.triu_indices(len(_NUMERIC))] = sums
+        from_numeric = np.eye(size, len(_NUMERIC), -_INTERCEPT)
+        from_numeric[[hour, _HOURS + weekday], 0] = 1
+        total += from_numeric @ (upper + np.triu(upper, 1).T) @ from_numeric.T
+    return total
 
 
 def monthly_backtest(trips: DataFrame) -> DataFrame:
@@ -59,114 +60,48 @@ def monthly_backtest(trips: DataFrame) -> DataFrame:
     One pass reduces each month to its means and spreads. Every history, and every test error,
     follows from those, so the running sums work on one row per calendar month.
     """
-    monthly = {
-        "n": "count(*)",
-        "mean_x": "avg(x)",
-        "mean_y": "avg(y)",
-        "xx": "var_pop(x)",
-        "xy": "covar_pop(x, y)",
-        "yy": "var_pop(y)",
-        "low": "min(x)",
-        "high": "max(x)",
-    }
-    points = trips.select(month_of(PICKUP_TIME).alias("test_month"), F.col("distance_km").alias("x"), F.col(TARGET).alias("y"))
-    months = points.groupBy("test_month").agg(*(F.expr(f"{value} AS {name}") for name, value in monthly.items()))
+    points = trips.selectExpr(PICKUP_TIME, "distance_km AS x", f"{TARGET} AS y")
+    months = points.groupBy(month_of(PICKUP_TIME).alias("test_month")).agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(x) AS mean_x"),
+        F.expr("avg(y) AS mean_y"),
+        F.expr("var_pop(x) AS var_x"),
+        F.expr("var_pop(y) AS var_y"),
+        F.expr("covar_pop(x, y) AS covar"),
+        F.expr("min(x) AS low"),
+        F.expr("max(x) AS high"),
+    )
 
     before = "OVER (ORDER BY test_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+    def past_mean(value: str) -> str:
+        return f"sum(n * ({value})) {before} / sum(n) {before}"
+
     # Distances are measured from the first month's mean, so that nearly equal ones keep their spread.
-    averages = {"past_x": "dx", "past_y": "mean_y", "past_xx": "xx + dx * dx", "past_xy": "xy + dx * mean_y"}
-    histories = months.selectExpr("*", "mean_x - first(mean_x) OVER (ORDER BY test_month) AS dx").selectExpr(
+    shifted = months.selectExpr("*", "first(mean_x) OVER (ORDER BY test_month) AS origin")
+    histories = shifted.selectExpr("*", "mean_x - origin AS dx").selectExpr(
         "*",
         f"sum(n) {before} AS train_rows",
         f"min(low) {before} < max(high) {before} AS varied",
-        *(f"sum(n * ({value})) {before} / sum(n) {before} AS {name}" for name, value in averages.items()),
+        f"{past_mean('dx')} AS past_x",
+        f"{past_mean('mean_y')} AS past_y",
+        f"{past_mean('var_x + dx * dx')} AS past_xx",
+        f"{past_mean('covar + dx * mean_y')} AS past_xy",
     )
     return (
         histories.where(f"train_rows >= {MIN_HISTORY_ROWS} AND varied")
-        .selectExpr("*", "try_divide(past_xy - past_x * past_y, past_xx - past_x * past_x) AS rate")
-        .selectExpr("*", "past_y + rate * (dx - past_x) - mean_y AS bias")
+        .selectExpr(
+            "*",
+            "try_divide(past_xy - past_x * past_y, past_xx - past_x * past_x) AS rate",
+            "past_y + rate * (dx - past_x) - mean_y AS bias",
+        )
         .selectExpr(
             "test_month",
             "train_rows",
             "n AS test_rows",
-            "past_y - rate * (past_x + mean_x - dx) AS base_fare",
+            "past_y - rate * (origin + past_x) AS base_fare",
             "rate AS rate_per_km",
-            "sqrt(greatest(bias * bias + rate * rate * xx - 2 * rate * xy + yy, 0)) AS rmse",
-            "sqrt(pow(past_y - mean_y, 2) + yy) AS baseline_rmse",
-        )
-    )
-
-
-def fleet_lines(trips: DataFrame, block_rows: int = FLEET_BLOCK_ROWS) -> DataFrame:
-    """Per fleet with enough trips, the base fare and rate per kilometre of least smooth-L1 loss.
-
-    A fleet of up to `block_rows` trips is solved inside one task. A larger one is cut into blocks,
-    and the same solver makes its passes over them as Spark jobs. It sees each fleet's distances
-    standardised, and starts from the least-squares line.
-    """
-    points = materialize(
-        trips.where("fleet_id IS NOT NULL").select("fleet_id", "distance_km", TARGET, F.monotonically_increasing_id().alias("serial"))
-    )
-    fleets = materialize(
-        points.groupBy("fleet_id")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("avg(distance_km) AS centre"),
-            F.expr("max(distance_km) - min(distance_km) AS span"),
-            F.expr(f"avg({TARGET}) AS level"),
-            F.expr(f"coalesce(try_divide(covar_pop(distance_km, {TARGET}), var_pop(distance_km)), 0) AS rate"),
+            "sqrt(greatest(bias * bias + rate * rate * var_x - 2 * rate * covar + var_y, 0)) AS rmse",
+            "sqrt(pow(past_y - mean_y, 2) + var_y) AS baseline_rmse",
         )
-        .where(f"n_rows >= {MIN_FLEET_ROWS} AND span > 0")
-        .selectExpr("*", "rate * span AS slope")
     )
-    count, large_count = fleets.selectExpr("count(*)", f"count_if(n_rows > {block_rows})").first()
-    placed = join_sized(points, fleets, count * 64, ["fleet_id"], spread_by="serial").selectExpr(
-        "fleet_id", "n_rows", "serial", "level", "slope", "(distance_km - centre) / span AS x", f"{TARGET} AS y"
-    )
-
-    small = placed.where(f"n_rows <= {block_rows}").select("fleet_id", "x", "y")
-    lines = small.groupBy("fleet_id").applyInArrow(_solve_small, "fleet_id bigint, a double, b double, loss double")
-    if large_count:
-        large = placed.where(f"n_rows > {block_rows}").selectExpr(
-            "fleet_id", f"pmod(xxhash64(serial), n_rows div {block_rows} + 1) AS block_no", "x", "y"
-        )
-        blocks = materialize(large.groupBy("fleet_id", "block_no").applyInArrow(_pack_block, "fleet_id bigint, points binary"))
-        for portion in batched(fleets.where(f"n_rows > {block_rows}").toLocalIterator(), LARGE_FLEETS_AT_ONCE):
-            lines = lines.unionByName(materialize(_solve_large(blocks, portion)))
-    return fleets.join(lines, "fleet_id").selectExpr(
-        "fleet_id", "n_rows", "a - b * centre / span AS base_fare", "b / span AS rate_per_km", "loss / n_rows AS smooth_l1"
-    )
-
-
-def _solve_small(key: tuple[pa.Scalar], points: pa.Table) -> pa.Table:
-    x, y = to_matrix([points["x"], points["y"]])
-    start = np.array([[y.mean(), x @ (y - y.mean()) / (x @ x)]])
-    return _line_table([key[0].as_py()], *best_lines(lambda lines: line_sums(x, y, lines[0])[None], start))
-
-
-def _pack_block(key: tuple[pa.Scalar, pa.Scalar], points: pa.Table) -> pa.Table:
-    return pa.table({"fleet_id": [key[0].as_py()], "points": pack(to_matrix([points["x"], points["y"]]))})
-
-
-def _solve_large(blocks: DataFrame, fleets: Sequence[Row]) -> DataFrame:
-    places = {fleet.fleet_id: place for place, fleet in enumerate(fleets)}
-
-    def sums_at(lines: np.ndarray) -> np.ndarray:
-        parts = blocks.mapInArrow(partial(_block_sums, places, lines), "place bigint, total double")
-        sums = parts.groupBy("place").agg(F.sum("total").alias("total")).toArrow().sort_by("place")
-        return sums["total"].to_numpy().reshape(*lines.shape[:2], -1).copy()
-
-    start = np.array([[fleet.level, fleet.slope] for fleet in fleets])
-    return blocks.sparkSession.createDataFrame(_line_table(list(places), *best_lines(sums_at, start)))
-
-
-def _block_sums(places: dict[int, int], lines: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for fleet_id, points in zip(batch["fleet_id"].to_pylist(), batch["points"]):
-            if fleet_id in places:
-                sums = line_sums(*unpack(points, 2, np.float64), lines[places[fleet_id]]).ravel()
-                yield pa.record_batch({"place": places[fleet_id] * len(sums) + np.arange(len(sums)), "total": sums})
-
-
-def _line_table(fleet_ids: list[int], lines: np.ndarray, losses: np.ndarray) -> pa.Table:
-    return pa.table({"fleet_id": fleet_ids, "a": lines[:, 0], "b": lines[:, 1], "loss": losses})

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faremill.functions.numeric import is_finite
+from faremill.functions.numeric import is_finite, sql_number
 from faremill.operators.ordering import with_dense_id, with_random_position, with_row_key
 from faremill.sources.storage import materialize
 from faremill.spec import MAX_TUNING_ROWS, ROW_BYTES, SEED, TUNING_UTILISATION, UTILISATION, WORKER_MEMORY
@@ -29,25 +29,26 @@ def row_memory(rows: DataFrame, memory: int = WORKER_MEMORY, utilisation: float
         for frame in frames:
             yield pd.DataFrame({"n": [len(frame)], "bytes": [frame.memory_usage(index=False, deep=True).sum()]})
 
-    return (
-        rows.mapInPandas(measure, "n bigint, bytes bigint")
-        .selectExpr("coalesce(sum(n), 0) AS n_rows", "coalesce(sum(bytes), 0) AS total_bytes")
-        .selectExpr("*", "try_divide(total_bytes, n_rows) AS bytes_per_row", f"{utilisation * memory!r}D AS budget_bytes")
-        .selectExpr("*", "floor(budget_bytes / bytes_per_row) AS max_rows")
-        .selectExpr("*", "ceil(try_divide(n_rows, max_rows)) AS n_loads")
+    measured = rows.mapInPandas(measure, "n bigint, bytes bigint")
+    return measured.selectExpr("coalesce(sum(n), 0) AS n_rows", "coalesce(sum(bytes), 0) AS total_bytes").selectExpr(
+        "*",
+        "try_divide(total_bytes, n_rows) AS bytes_per_row",
+        f"{sql_number(float(utilisation * memory))} AS budget_bytes",
+        "floor(budget_bytes / bytes_per_row) AS max_rows",
+        "ceil(try_divide(n_rows, max_rows)) AS n_loads",
     )
 
 
 def load_plans(runs: DataFrame, n_rows: int) -> DataFrame:
     """Per run, the loads and the tuning sample that `n_rows` rows need; null where its budget is unusable."""
     usable = is_finite("share") & F.expr("share > 0 AND available_memory > 0")
-    sample_rows = f"least({MAX_TUNING_ROWS}, {TUNING_UTILISATION}D * memory / {ROW_BYTES})"
+    sample_rows = f"least({MAX_TUNING_ROWS}, {sql_number(TUNING_UTILISATION)} * memory / {ROW_BYTES})"
     return (
         runs.withColumn("share", F.coalesce("utilisation", F.lit(UTILISATION)))
         .withColumn("memory", F.when(usable, F.col("available_memory")))
         .selectExpr(
             "run_id",
-            f"{n_rows}L AS n_rows",
+            f"{sql_number(n_rows)} AS n_rows",
             f"share * memory / {ROW_BYTES} AS max_rows",
             "ceil(try_divide(n_rows, max_rows)) AS n_loads",
             f"IF(memory IS NULL, NULL, {sample_rows}) AS tuning_rows",
@@ -66,11 +67,11 @@ def deal_batches(rows: DataFrame, load_rows: int, batch_size: int) -> DataFrame:
         "*",
         f"(n_rows + {load_rows - 1}) div {load_rows} AS loads",
         "int(row_id % loads) AS load_no",
+        "(n_rows - load_no + loads - 1) div loads AS load_size",
         f"int(row_id div loads div {batch_size}) AS batch_no",
-        f"(n_rows - load_no + loads - 1) div loads - batch_no * {batch_size}L AS rows_left",
+        f"int(least(load_size - batch_no * {sql_number(batch_size)}, {batch_size})) AS batch_rows",
     )
-    batch_rows = f"int(least(rows_left, {batch_size})) AS batch_rows"
-    return dealt.selectExpr(*rows.columns, "row_id", "load_no", "batch_no", batch_rows)
+    return dealt.select(*rows.columns, "row_id", "load_no", "batch_no", "batch_rows")
 
 
 def shuffle_epochs(rows: DataFrame, epochs: int, batch_size: int, seed: int = SEED) -> DataFrame:

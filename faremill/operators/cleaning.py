@@ -1,4 +1,4 @@
-"""Deriving features from raw trips and dropping the trips that cannot be right.
+"""Deriving features from raw trips, and dropping the trips that cannot be right.
 
 A trip is *plausible* if it has a pickup time, its values lie within `spec.BOUNDS` and it went at
 least ten metres. It is *clean* if it is also no longer than the 0.99 quantile of all raw distances.
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from faremill.functions.clock import calendar_columns, month_of, shifted_time
 from faremill.functions.geo import haversine_km
-from faremill.operators.quantiles import Quantile, exact_quantiles
+from faremill.functions.numeric import sql_number
+from faremill.operators.quantiles import exact_quantiles
 from faremill.spec import BOUNDS, COORDINATES, DISTANCE_LIMIT_SHARE, MIN_DISTANCE_KM, PICKUP_TIME, TARGET
 
+# Where the search for an exact distance quantile begins. It affects speed only.
 USUAL_DISTANCES_KM = (0.0, 64.0)
 
 
@@ -31,7 +33,7 @@ def with_calendar(trips: DataFrame) -> DataFrame:
 
 def cleaning_rules(max_distance_km: float = math.inf) -> dict[str, Column]:
     """The rules in order, named after their columns. Each is true if met, and false or null if not."""
-    ranges = {**BOUNDS, "distance_km": (MIN_DISTANCE_KM, f"double('{max_distance_km!r}')")}
+    ranges = {**BOUNDS, "distance_km": (MIN_DISTANCE_KM, sql_number(max_distance_km))}
     rules = {name: F.expr(f"{name} >= {low} AND {name} <= {high}") for name, (low, high) in ranges.items()}
     return {**rules, PICKUP_TIME: F.col(PICKUP_TIME).isNotNull()}
 
@@ -46,19 +48,17 @@ def plausible(trips: DataFrame, max_distance_km: float = math.inf, priced: bool
     return with_calendar(with_distance(trips).where(is_plausible(max_distance_km, priced)))
 
 
-def distance_quantile(trips: DataFrame) -> Quantile | None:
-    """The exact quantile of all raw distances that caps clean trips; None without any distance."""
-    found = exact_quantiles(with_distance(trips), {"distance_km": USUAL_DISTANCES_KM}, [DISTANCE_LIMIT_SHARE])
-    return found["distance_km"][0] if found else None
-
-
 def distance_limit(trips: DataFrame, rank_error: float = 0.0) -> float:
-    """The greatest distance of a clean trip: exact, or estimated in a single pass within a rank error."""
+    """The greatest distance of a clean trip: exact, or estimated in a single pass within a rank error.
+
+    Without any distance there is no limit, which is returned as infinity.
+    """
+    distances = with_distance(trips)
     if rank_error:
-        estimates = with_distance(trips).approxQuantile("distance_km", [DISTANCE_LIMIT_SHARE], rank_error)
+        estimates = distances.approxQuantile("distance_km", [DISTANCE_LIMIT_SHARE], rank_error)
         return estimates[0] if estimates else math.inf
-    quantile = distance_quantile(trips)
-    return quantile.value if quantile else math.inf
+    found = exact_quantiles(distances, {"distance_km": USUAL_DISTANCES_KM}, [DISTANCE_LIMIT_SHARE])
+    return found["distance_km"][0].value if found else math.inf
 
 
 def clean(trips: DataFrame, rank_error: float = 0.0) -> DataFrame:
@@ -81,18 +81,18 @@ def funnel_by_month(trips: DataFrame, max_distance_km: float) -> DataFrame:
     rules = cleaning_rules(max_distance_km)
     broken = sum(F.when(rule, 0).otherwise(1 << place) for place, rule in enumerate(rules.values()))
     masks = with_distance(trips).groupBy(month_of("received_at").alias("received_month"), broken.alias("broken"))
-    tests = {
-        "failing_rows": "broken & bit != 0",
-        "only_failing_rows": "broken = bit",
-        "dropped_rows": "broken & (2 * bit - 1) = bit",
-        "remaining_rows": "broken & (2 * bit - 1) = 0",
-    }
-    listed = ", ".join(f"{place + 1}, '{name}', {1 << place}" for place, name in enumerate(rules))
+    numbered_rules = ", ".join(f"{place + 1}, '{name}', {1 << place}" for place, name in enumerate(rules))
     return (
         masks.count()
-        .selectExpr("*", f"stack({len(rules)}, {listed}) AS (rule_no, rule_name, bit)")
+        .selectExpr("*", f"stack({len(rules)}, {numbered_rules}) AS (rule_no, rule_name, bit)")
+        .selectExpr("*", "broken & (2 * bit - 1) AS broken_so_far")
         .groupBy("received_month", "rule_no", "rule_name")
-        .agg(*(F.expr(f"sum(IF({test}, count, 0)) AS {name}") for name, test in tests.items()))
+        .agg(
+            F.expr("sum(IF(broken & bit != 0, count, 0)) AS failing_rows"),
+            F.expr("sum(IF(broken = bit, count, 0)) AS only_failing_rows"),
+            F.expr("sum(IF(broken_so_far = bit, count, 0)) AS dropped_rows"),
+            F.expr("sum(IF(broken_so_far = 0, count, 0)) AS remaining_rows"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from faremill.functions.geo import grid_cell
 from faremill.functions.losses import error_metrics, error_sums, pooled_error_metrics
 from faremill.functions.numeric import edges_below
 from faremill.model.network import Network
-from faremill.operators.ordering import in_slabs, running
+from faremill.operators.ordering import with_ranges, with_running_totals
 from faremill.operators.quantiles import approximate_quantiles, exact_quantiles, grouped_quantiles
 from faremill.operators.scoring import can_score, predicted_fare
 from faremill.sources.storage import materialize
@@ -20,12 +20,17 @@ WINNING_GAIN = 0.01
 
 
 def errors_by_segment(errors: DataFrame) -> DataFrame:
-    """Error metrics for every value of hour, am_pm, weekday, passengers and whole kilometres, and overall."""
+    """Error metrics for every value of hour, am_pm, weekday, passengers and whole kilometres, and overall.
+
+    The trips are summed once per combination of these values, and each dimension pools those sums.
+    """
     kilometres = F.expr(f"int(least(distance_km, {LONGEST_SEGMENT_KM})) AS distance_km")
-    finest = errors.groupBy(*CATEGORICAL, "passenger_count", kilometres).agg(*error_sums()).withColumn("all", F.lit(0))
+    finest = errors.groupBy(*CATEGORICAL, "passenger_count", kilometres).agg(*error_sums())
     dimensions = [*CATEGORICAL, "passenger_count", "distance_km", "all"]
+    sums = [name for name in finest.columns if name not in dimensions]
     return (
-        finest.unpivot([name for name in finest.columns if name not in dimensions], dimensions, "dimension", "segment")
+        finest.withColumn("all", F.lit(0))
+        .unpivot(sums, dimensions, "dimension", "segment")
         .groupBy("dimension", "segment")
         .agg(*pooled_error_metrics("n_rows", "bias", "mae", "rmse", "smooth_l1"))
     )
@@ -33,24 +38,31 @@ def errors_by_segment(errors: DataFrame) -> DataFrame:
 
 def errors_by_cell(errors: DataFrame) -> DataFrame:
     """Bias, RMSE and the exact median and 0.9 quantile of the absolute error for each pickup cell."""
-    cell = ["cell_lat", "cell_lon"]
-    located = materialize(errors.select(grid_cell("pickup_latitude"), grid_cell("pickup_longitude"), "error").toDF(*cell, "error"))
-    quantiles = grouped_quantiles(located, cell, "abs(error)", {"median_abs_error": 0.5, "p90_abs_error": 0.9})
-    return located.groupBy(*cell).agg(*error_metrics("n_rows", "bias", "rmse")).join(quantiles, cell)
+    cells = {"cell_lat": grid_cell("pickup_latitude"), "cell_lon": grid_cell("pickup_longitude")}
+    located = materialize(errors.withColumns(cells).select(*cells, "error"))
+    metrics = located.groupBy(*cells).agg(*error_metrics("n_rows", "bias", "rmse"))
+    quantiles = grouped_quantiles(located, list(cells), "abs(error)", {"median_abs_error": 0.5, "p90_abs_error": 0.9})
+    return metrics.join(quantiles, list(cells))
 
 
 def worst_per_fleet(errors: DataFrame, count: int) -> DataFrame:
-    """Each fleet's trips with the largest absolute error; the rows must be distinct trips.
+    """Each fleet's distinct trips with the largest absolute error.
 
-    Spark keeps each task's leaders per fleet before the shuffle, so a large fleet sends few rows.
+    Every input partition first picks its own leaders, which Spark does before the shuffle. Copies of
+    a trip tie there and are merged afterwards, so neither a large fleet nor a flood of copies meets
+    in one task, and the table is never shuffled as a whole.
     """
-    worst_first = Window.partitionBy("fleet_id").orderBy(F.desc("abs_error"), "trip_id")
-    return (
-        errors.withColumn("abs_error", F.abs("error"))
-        .withColumn("error_rank", F.row_number().over(worst_first))
-        .where(f"error_rank <= {count}")
-        .select("fleet_id", "error_rank", "trip_id", TARGET, "predicted_fare", "abs_error")
+    columns = ["trip_id", TARGET, "predicted_fare", "abs_error"]
+    worst_first = [F.desc("abs_error"), "trip_id"]
+    leaders = (
+        errors.withColumns({"abs_error": F.abs("error"), "part": F.spark_partition_id()})
+        .withColumn("place", F.dense_rank().over(Window.partitionBy("fleet_id", "part").orderBy(*worst_first)))
+        .where(F.col("place") <= count)
+        .select("fleet_id", *columns)
+        .distinct()
     )
+    ranked = leaders.withColumn("error_rank", F.row_number().over(Window.partitionBy("fleet_id").orderBy(*worst_first)))
+    return ranked.where(F.col("error_rank") <= count).select("fleet_id", "error_rank", *columns)
 
 
 def error_bands(errors: DataFrame, rank_error: float) -> DataFrame:
@@ -61,41 +73,46 @@ def error_bands(errors: DataFrame, rank_error: float) -> DataFrame:
 def calibration(errors: DataFrame, bins: int = 10) -> DataFrame:
     """Predicted against paid fares in equally large bins of the order by prediction, then trip_id.
 
-    The rows are not sorted. Exact quantiles give the predictions at which bins end, and all rows
-    between two of them collapse into one run. Rows on such an edge form one run per trip; only the
-    copies of a trip can then straddle two bins, which share that run in proportion.
+    The rows are not sorted. They collapse into a few *runs* of neighbours in that order, and a run
+    that straddles two bins, which only the copies of one trip can, is shared in proportion.
     """
-    scored = materialize(errors.select("trip_id", TARGET, "predicted_fare"))
-    shares = [place / bins for place in range(1, bins)]
-    found = exact_quantiles(scored, {"predicted_fare": BOUNDS[TARGET]}, shares)
-    edges = [quantile.value for quantile in found.get("predicted_fare", [])]
+    runs = _prediction_runs(materialize(errors.select("trip_id", TARGET, "predicted_fare")), bins)
+    order = ["edges_below", F.asc_nulls_first("tied_trip")]
+    placed = with_running_totals(with_ranges(runs, *order), [], order, sums={"run_end": F.col("size")})
+    # Of n rows, the one at place i belongs to bin i * bins div n.
+    parts = (
+        placed.selectExpr("*", "run_end - size AS run_start", "run_end_overall AS n")
+        .selectExpr("*", f"explode(sequence(run_start * {bins} div n, (run_end - 1) * {bins} div n)) AS bin")
+        .selectExpr(
+            "*",
+            f"(bin * n + {bins - 1}) div {bins} AS bin_start",
+            f"((bin + 1) * n + {bins - 1}) div {bins} AS bin_end",
+            "least(run_end, bin_end) - greatest(run_start, bin_start) AS part",
+        )
+        .where("part > 0")
+    )
+    return parts.groupBy(F.expr("int(bin + 1) AS bin_no")).agg(
+        F.expr("sum(part) AS n_rows"),
+        F.expr("min(low) AS min_prediction"),
+        F.expr("max(high) AS max_prediction"),
+        F.expr("sum(part * prediction) / sum(part) AS mean_prediction"),
+        F.expr("sum(part * fare) / sum(part) AS mean_fare"),
+        F.expr("sqrt(sum(part * square_error) / sum(part)) AS rmse"),
+    )
 
+
+def _prediction_runs(scored: DataFrame, bins: int) -> DataFrame:
+    """One run for all rows between two exact quantiles of the prediction, and one per trip on such an edge."""
+    found = exact_quantiles(scored, {"predicted_fare": BOUNDS[TARGET]}, [edge / bins for edge in range(1, bins)])
+    edges = [quantile.value for quantile in found.get("predicted_fare", [])]
     tied_trip = F.when(F.col("predicted_fare").isin(edges), F.col("trip_id"))
-    runs = scored.groupBy(edges_below("predicted_fare", edges).alias("zone"), tied_trip.alias("tied_trip")).agg(
+    return scored.groupBy(edges_below("predicted_fare", edges).alias("edges_below"), tied_trip.alias("tied_trip")).agg(
         F.expr("count(*) AS size"),
         F.expr("min(predicted_fare) AS low"),
         F.expr("max(predicted_fare) AS high"),
         F.expr("avg(predicted_fare) AS prediction"),
         F.expr(f"avg({TARGET}) AS fare"),
-        F.expr(f"avg(pow(predicted_fare - {TARGET}, 2)) AS square"),
-    )
-    order = ["zone", F.asc_nulls_first("tied_trip")]
-    placed = running(in_slabs(runs, *order), [], order, sums={"reach": F.col("size")})
-    first_bin, last_bin = (f"({place}) * {bins} div reach_overall" for place in ("reach - size", "reach - 1"))
-    bin_start, bin_end = (f"({number} * reach_overall + {bins - 1}) div {bins}" for number in ("bin", "(bin + 1)"))
-    return (
-        placed.selectExpr("*", f"explode(sequence({first_bin}, {last_bin})) AS bin")
-        .selectExpr("*", f"least(reach, {bin_end}) - greatest(reach - size, {bin_start}) AS part")
-        .where("part > 0")
-        .groupBy(F.expr("int(bin + 1) AS bin_no"))
-        .agg(
-            F.expr("sum(part) AS n_rows"),
-            F.expr("min(low) AS min_prediction"),
-            F.expr("max(high) AS max_prediction"),
-            F.expr("sum(part * prediction) / sum(part) AS mean_prediction"),
-            F.expr("sum(part * fare) / sum(part) AS mean_fare"),
-            F.expr("sqrt(sum(part * square) / sum(part)) AS rmse"),
-        )
+        F.expr(f"avg(pow(predicted_fare - {TARGET}, 2)) AS square_error"),
     )
 
 

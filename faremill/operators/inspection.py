@@ -12,41 +12,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faremill.model.network import FARE_ROW, ForwardPass, Network, Survivors, blocks
+from faremill.functions.draws import random_bits
+from faremill.model.forward import DropoutMask, ForwardPass
+from faremill.model.network import FARE_ROW, Network, blocks
 from faremill.operators.ordering import with_row_key
 from faremill.operators.scoring import can_score
 from faremill.operators.vectors import to_matrix
+from faremill.session import shuffle_partitions
 from faremill.spec import CATEGORY_COUNTS, FEATURES, SEED, TARGET
 
 # Values are permuted within random groups of about this many trips.
 PERMUTATION_GROUP_ROWS = 8192
 
+# The step and the two multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+_SPLITMIX_STEP = 0x9E3779B97F4A7C15
+_SPLITMIX_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
 
 def feature_importance(trips: DataFrame, network: Network, seed: int = SEED) -> DataFrame:
     """Per feature, how much the RMSE grows when its values are randomly permuted over the scorable trips.
 
     Trips are dealt into random groups and permuted within them. Each value is used once and is as
-    likely to reach any trip as any other, at the price of one shuffle for all nine features.
+    likely to reach any trip as any other, and one deal serves all nine features.
     """
     scorable = trips.where(can_score(network)).select(*FEATURES, TARGET)
     groups = max(1, math.ceil(scorable.count() / PERMUTATION_GROUP_ROWS))
 
-    def square_sums(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+    def square_sum(batch: np.ndarray) -> float:
+        return np.square(network.predict(batch) - batch[FARE_ROW]).sum()
+
+    def group_sums(group_no: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         batch = to_matrix(group.sort_by("row_key").select([*FEATURES, TARGET]).columns)
-        random = np.random.default_rng([seed, key[0].as_py()])
-        permuted = []
-        for row in range(len(FEATURES)):
+        random = np.random.default_rng([seed, group_no[0].as_py()])
+        base, sums = square_sum(batch), []
+        for row, feature in enumerate(FEATURES):
             changed = batch.copy()
             random.shuffle(changed[row])
-            permuted.append(np.square(network.predict(changed) - batch[FARE_ROW]).sum())
-        shared = {"n": group.num_rows, "base": np.square(network.predict(batch) - batch[FARE_ROW]).sum()}
-        return pa.Table.from_pylist([{"feature": f, **shared, "permuted": p} for f, p in zip(FEATURES, permuted)])
+            sums.append({"feature": feature, "n": group.num_rows, "base": base, "permuted": square_sum(changed)})
+        return pa.Table.from_pylist(sums)
 
     return (
         with_row_key(scorable)
         .withColumn("group_no", F.pmod("row_key", F.lit(groups)))
+        .repartition(shuffle_partitions(trips.sparkSession), "group_no")
         .groupBy("group_no")
-        .applyInArrow(square_sums, "feature string, n bigint, base double, permuted double")
+        .applyInArrow(group_sums, "feature string, n bigint, base double, permuted double")
         .groupBy("feature")
         .agg(
             F.expr("sum(n) AS n_rows"),
@@ -63,19 +73,21 @@ def dependence_on_hour(trips: DataFrame, network: Network) -> DataFrame:
 
     def hourly_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            moved, sums = to_matrix(batch.columns), []
+            moved = to_matrix(batch.columns)
             for hour in range(hours):
-                moved[FEATURES.index("hour")], moved[FEATURES.index("am_pm")] = hour, hour >= 12
+                moved[FEATURES.index("hour")] = hour
+                moved[FEATURES.index("am_pm")] = hour >= 12
                 fares = network.predict(moved)
-                if len(fares := fares[~np.isnan(fares)]):
-                    sums.append({"id": hour, "n": len(fares), "total": fares.sum(), "low": fares.min(), "high": fares.max()})
-            if sums:
-                yield pa.RecordBatch.from_pylist(sums)
+                fares = fares[~np.isnan(fares)]
+                if len(fares):
+                    sums = {"id": hour, "n": len(fares), "total": fares.sum(), "low": fares.min(), "high": fares.max()}
+                    yield pa.RecordBatch.from_pylist([sums])
 
+    every_hour = trips.sparkSession.range(0, hours, numPartitions=1)
     return (
         trips.select(*FEATURES)
         .mapInArrow(hourly_sums, "id bigint, n bigint, total double, low double, high double")
-        .unionByName(trips.sparkSession.range(0, hours, numPartitions=1), allowMissingColumns=True)
+        .unionByName(every_hour, allowMissingColumns=True)
         .groupBy(F.expr("int(id) AS hour"))
         .agg(
             F.expr("coalesce(sum(n), 0) AS n_rows"),
@@ -89,14 +101,14 @@ def dependence_on_hour(trips: DataFrame, network: Network) -> DataFrame:
 def dropout_spread(trips: DataFrame, network: Network, passes: int, seed: int = SEED) -> DataFrame:
     """Per scorable trip, its prediction and the mean and deviation of more passes with dropout on."""
 
+    def block_fares(block: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        dropout_mask = _keyed_mask(keys, network.dropout)
+        return np.array([ForwardPass(network, block, dropout_mask=dropout_mask).fares for _ in range(passes)])
+
     def spreads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = to_matrix(batch.select(FEATURES).columns)
-            fares = []
-            for block, keys in zip(blocks(network.standardize(raw)), blocks(batch["key"].to_numpy())):
-                survivors = _keyed_survivors(keys, network.dropout)
-                fares.append([ForwardPass(network, block, survivors=survivors).fares for _ in range(passes)])
-            fares = np.hstack(fares)
+            fares = np.hstack(list(map(block_fares, blocks(network.standardize(raw)), blocks(batch["key"].to_numpy()))))
             yield pa.record_batch(
                 {
                     "trip_id": batch["trip_id"],
@@ -106,18 +118,22 @@ def dropout_spread(trips: DataFrame, network: Network, passes: int, seed: int =
                 }
             )
 
-    keyed = trips.where(can_score(network)).select("trip_id", F.xxhash64(F.lit(seed), "trip_id").alias("key"), *FEATURES)
+    keyed = trips.where(can_score(network)).select("trip_id", random_bits(seed, "trip_id").alias("key"), *FEATURES)
     return keyed.mapInArrow(spreads, "trip_id bigint, predicted_fare double, mean_fare double, stddev_fare double")
 
 
-def _keyed_survivors(keys: np.ndarray, dropout: float) -> Survivors:
-    """Dropout in which each trip draws from its own SplitMix64 sequence, so its batch does not matter."""
+def _keyed_mask(keys: np.ndarray, dropout: float) -> DropoutMask:
+    """Dropout in which each trip draws from a random sequence of its own, so that its batch does not matter."""
     draw_numbers = count(1)
 
-    def survivors(shape: tuple[int, int]) -> np.ndarray:
-        bits = keys.view(np.uint64) + np.fromiter(draw_numbers, np.uint64, shape[0])[:, None] * 0x9E3779B97F4A7C15
-        bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
-        bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
-        return bits >= int(dropout * 2**64)
-
-    return survivors
+    def mask(shape: tuple[int, int]) -> np.ndarray:
+        units = shape[0]
+        draws = math.ceil(units / 4)
+        bits = keys.view(np.uint64)[:, None] + np.fromiter(draw_numbers, np.uint64, draws) * _SPLITMIX_STEP
+        bits = (bits ^ bits >> 30) * _SPLITMIX_MULTIPLIERS[0]
+        bits = (bits ^ bits >> 27) * _SPLITMIX_MULTIPLIERS[1]
+        bits ^= bits >> 31
+        # Each draw decides on four units, with sixteen bits for each.
+        return np.ascontiguousarray(bits.view(np.uint16)[:, :units].T) >= int(dropout * 2**16)
+
+    return mask

@@ -1,47 +1,60 @@
-"""Joining many rows with a few rows per key, when one key may hold a large share of them."""
+"""Joining many rows with a lookup of few rows per key, when one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.sources.storage import materialize
 
 BROADCAST_BYTES = 128 * 2**20
-# A salted key gets one lane per this many rows. Only the largest keys are salted; with this many
-# of them, any other key holds under a ten-thousandth of the rows.
-LANE_ROWS = 250_000
-SALTED_KEYS = 10_000
+# A hot key gets one salt value per this many rows.
+ROWS_PER_SALT = 250_000
+# Only the hottest keys are salted. Any key beyond these holds under a ten-thousandth of the rows.
+MAX_SALTED_KEYS = 10_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", row_bytes: int = 128
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_by: Column | str,
+    row_bytes: Column | int,
+    how: str = "inner",
 ) -> DataFrame:
     """Inner or left join with a lookup whose rows take at most `row_bytes` each.
 
-    The lookup is counted first. It is broadcast if it is small enough, and joined with salt otherwise.
+    The lookup is measured first. It is broadcast if it is small enough, and joined with salt otherwise.
+    `salt_by` is a value of the rows that varies within a key.
     """
     lookup = materialize(lookup)
-    return join_sized(rows, lookup, lookup.count() * row_bytes, keys, spread_by, how)
+    ((lookup_bytes,),) = lookup.agg(F.sum(F.lit(row_bytes))).collect()
+    return join_measured(rows, lookup, lookup_bytes or 0, keys, salt_by, how)
 
 
-def join_sized(
-    rows: DataFrame, lookup: DataFrame, lookup_bytes: int, keys: Sequence[str], spread_by: str, how: str = "inner"
+def join_measured(
+    rows: DataFrame,
+    lookup: DataFrame,
+    lookup_bytes: int,
+    keys: Sequence[str],
+    salt_by: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
     """`join_lookup` for a caller that has measured the lookup already."""
     if lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, spread_by, how)
+    return _salted_join(rows, lookup, list(keys), salt_by, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
-    """Shuffle join that deals a large key's rows into lanes by the column `spread_by`.
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: Column | str, how: str) -> DataFrame:
+    """Shuffle join that spreads a hot key's rows over several salts and repeats its lookup rows once per salt."""
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    hot_keys = F.broadcast(materialize(sizes.where("salts > 1").orderBy(F.desc("salts")).limit(MAX_SALTED_KEYS)))
 
-    Only the lookup rows of large keys are repeated, once per lane.
-    """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / LANE_ROWS).alias("lanes")).where("lanes > 1")
-    large = F.broadcast(materialize(sizes.orderBy(F.desc("lanes")).limit(SALTED_KEYS)))
-    lanes = F.coalesce("lanes", F.lit(1))
-    dealt = rows.join(large, list(keys), "left").withColumn("lane", F.pmod(F.xxhash64(spread_by), lanes))
-    repeated = lookup.join(large, list(keys), "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.drop("lanes").join(repeated.drop("lanes").hint("merge"), [*keys, "lane"], how).drop("lane")
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, keys, "left").withColumn("salt", salt).drop("salts")
+
+    salts = F.coalesce("salts", F.lit(1))
+    spread = salted(rows, F.pmod(F.xxhash64(salt_by), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")

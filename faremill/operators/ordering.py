@@ -1,7 +1,7 @@
-"""Exact positions and running totals without sorting a table, or a large group, in one task.
+"""Exact positions and running totals, without sorting a table or a large group in one task.
 
-The order is cut into slabs. Every slab is scanned on its own, and what the earlier slabs add up
-to is carried in from a summary with one row per slab.
+The order is cut into ranges. A window scans every range on its own, and what the earlier ranges
+add up to is carried in from a summary with one row per group and range.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,24 +11,27 @@ from pyspark.sql import functions as F
 
 from faremill.functions.draws import random_bits, uniform
 from faremill.operators.joins import join_lookup
+from faremill.session import shuffle_partitions
 from faremill.sources.storage import materialize
 
 # The most rows that one task generates from a single input row.
 EXPANSION_CHUNK = 65_536
+# Hashing deals ranges to tasks unevenly, which several ranges per task even out.
+RANDOM_RANGES_PER_TASK = 8
 
 
-def in_slabs(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add a column `slab` that cuts the order, groups first, into pieces of about equal size.
+def with_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add `range_no`, which cuts the order (groups first) into ranges of about equal size.
 
-    Rows that tie in the order share a slab, so count ties together beforehand. The cuts come
+    Rows that tie in the order share a range, so count ties together beforehand. The cuts come
     from a sample, so they are fixed in a checkpoint that all later steps read.
     """
-    ranges = rows.repartitionByRange(shuffle_partitions(rows), *order)
-    return materialize(ranges.withColumn("slab", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    return materialize(ranged.withColumn("range_no", F.spark_partition_id()))
 
 
-def running(
-    slabbed: DataFrame,
+def with_running_totals(
+    ranged: DataFrame,
     groups: Sequence[str],
     order: Sequence[Column | str],
     sums: Mapping[str, Column] | None = None,
@@ -36,61 +39,58 @@ def running(
 ) -> DataFrame:
     """Add running sums and minima over each group's rows, up to and including the row itself.
 
-    Each one also comes as `<name>_overall`, over the whole group. The column `slab` must rise with
-    the order within a group, and group keys must not be null.
+    Each one also comes as `<name>_overall`, over the whole group. The column `range_no` must rise
+    with the order within a group, and group keys must not be null.
     """
-    measures = [(name, value, F.sum, _plus) for name, value in (sums or {}).items()]
-    measures += [(name, value, F.min, F.least) for name, value in (minima or {}).items()]
-    keys = [*groups, "slab"]
-
-    slabs = Window.partitionBy(*groups).orderBy("slab")
-    earlier = slabs.rowsBetween(Window.unboundedPreceding, -1)
-    every = slabs.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summary = slabbed.groupBy(*keys).agg(*(fold(value).alias(name) for name, value, fold, _ in measures))
+    sums, minima = sums or {}, minima or {}
+    values = {**sums, **minima}
+    folds = {name: F.sum if name in sums else F.min for name in values}
+    keys = [*groups, "range_no"]
+
+    ranges = Window.partitionBy(*groups).orderBy("range_no")
+    earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summary = ranged.groupBy(*keys).agg(*(fold(values[name]).alias(name) for name, fold in folds.items()))
     carried = summary.select(
         *keys,
-        *(fold(name).over(earlier).alias(f"{name}_carried") for name, _, fold, _ in measures),
-        *(fold(name).over(every).alias(f"{name}_overall") for name, _, fold, _ in measures),
+        *(fold(name).over(earlier_ranges).alias(f"{name}_carried") for name, fold in folds.items()),
+        *(fold(name).over(all_ranges).alias(f"{name}_overall") for name, fold in folds.items()),
     )
 
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = slabbed.withColumns({f"{name}_inside": fold(value).over(so_far) for name, value, fold, _ in measures})
-    return (
-        scanned.join(carried, keys)
-        .withColumns({name: join(f"{name}_carried", f"{name}_inside") for name, _, _, join in measures})
-        .drop(*(f"{name}_{part}" for name, *_ in measures for part in ("carried", "inside")))
-    )
-
+    scanned = ranged.withColumns({name: fold(values[name]).over(so_far) for name, fold in folds.items()})
+    totals = {name: F.expr(f"{name} + coalesce({name}_carried, 0)") for name in sums}
+    totals |= {name: F.least(name, f"{name}_carried") for name in minima}
+    return scanned.join(carried, keys).withColumns(totals).drop(*(f"{name}_carried" for name in values))
 
-def _plus(carried: str, inside: str) -> Column:
-    return F.expr(f"coalesce({carried}, 0) + {inside}")
 
-
-def ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's place in its group, from 1, under an order without ties."""
-    slabbed = in_slabs(rows, *groups, *order)
-    return running(slabbed, groups, order, sums={name: F.lit(1)}).drop("slab", f"{name}_overall")
+    ranked = with_running_totals(with_ranges(rows, *groups, *order), groups, order, sums={name: F.lit(1)})
+    return ranked.drop("range_no", f"{name}_overall")
 
 
 def expand(rows: DataFrame, count: str, index: str) -> DataFrame:
-    """Repeat each row `count` times, with `index` running from 0; a count below 1 gives no rows.
+    """Repeat each row as often as its column `count` says, with `index` running from 0.
 
-    A row with a large count is first cut into chunks, which are spread over the cluster.
+    A count below 1 gives no rows. A row with a large count is first cut into chunks, which are
+    spread over the cluster.
     """
-    few = rows.where(f"{count} BETWEEN 1 AND {EXPANSION_CHUNK}").withColumn("chunk", F.lit(0).cast("bigint"))
-    many = rows.where(f"{count} > {EXPANSION_CHUNK}").selectExpr(
-        "*", f"explode(sequence(0L, {count} - 1, {EXPANSION_CHUNK})) AS chunk"
+    few = rows.where(f"{count} >= 1 AND {count} <= {EXPANSION_CHUNK}").selectExpr("*", "0L AS chunk_start")
+    many = (
+        rows.where(f"{count} > {EXPANSION_CHUNK}")
+        .selectExpr("*", f"explode(sequence(0L, {count} - 1, {EXPANSION_CHUNK})) AS chunk_start")
+        .repartition(shuffle_partitions(rows.sparkSession), count, "chunk_start")
     )
-    chunks = few.unionByName(many.repartition(shuffle_partitions(rows), count, "chunk"))
-    last = f"least(chunk + {EXPANSION_CHUNK}, {count}) - 1"
-    return chunks.selectExpr("*", f"explode(sequence(chunk, {last})) AS {index}").drop("chunk")
+    indexes = f"sequence(chunk_start, least(chunk_start + {EXPANSION_CHUNK}, {count}) - 1)"
+    return few.unionByName(many).selectExpr("*", f"explode({indexes}) AS {index}").drop("chunk_start")
 
 
-def with_row_key(rows: DataFrame, unique_by: Sequence[str] = ()) -> DataFrame:
-    """Add `row_key`: random bits that differ even between copies and ignore row order and file layout.
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Add `row_key`: random bits that differ even between copies, and ignore row order and file layout.
 
     Copies are counted before the shuffle and written out again after it, so a large group of them
-    loads no single task. Rows that come with a key keep it, which saves that shuffle.
+    burdens no single task. Rows that come with a key keep it, which saves that shuffle.
     """
     if "row_key" in rows.columns:
         return rows
@@ -102,27 +102,26 @@ def with_row_key(rows: DataFrame, unique_by: Sequence[str] = ()) -> DataFrame:
 def with_random_position(keyed: DataFrame, seed: int, groups: Sequence[str] = ()) -> DataFrame:
     """Add `position`, 0..n-1 in a seeded random order of each group, and n as `group_rows`.
 
-    The rows need a `row_key`. Random numbers are spread evenly, so slabs need no sampling here.
+    The rows need a `row_key`. Random numbers are spread evenly, so their ranges need no sampling.
     """
-    slabs = 8 * shuffle_partitions(keyed)
+    ranges = RANDOM_RANGES_PER_TASK * shuffle_partitions(keyed.sparkSession)
     drawn = keyed.withColumn("draw", uniform(random_bits(seed, *groups, "row_key")))
-    slabbed = drawn.withColumn("slab", F.floor(F.col("draw") * slabs))
-    placed = running(slabbed, groups, ["draw", *keyed.columns], sums={"place": F.lit(1)})
+    ranged = drawn.withColumn("range_no", F.floor(F.col("draw") * ranges))
+    placed = with_running_totals(ranged, groups, ["draw", *keyed.columns], sums={"place": F.lit(1)})
     return placed.selectExpr(*keyed.columns, "place - 1 AS position", "place_overall AS group_rows")
 
 
 def with_dense_id(rows: DataFrame, name: str) -> DataFrame:
-    """Add ids 0..n-1, in no particular order, and n as `n_rows`, without shuffling the rows."""
-    marks = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    marked = materialize(rows.withColumns(marks))
-    parts = marked.groupBy("part").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    shifts = parts.selectExpr(
-        "part", "sum(size) OVER (ORDER BY part) - size - first AS shift", "sum(size) OVER () AS n_rows"
-    )
-    shifted = join_lookup(marked, shifts, ["part"], spread_by="serial", row_bytes=48)
-    return shifted.selectExpr(*rows.columns, f"serial + shift AS {name}", "n_rows")
+    """Add ids 0..n-1, in no particular order, and n as `n_rows`, without shuffling the rows.
 
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    Spark's own ids are consecutive within a partition; one offset per partition closes the gaps.
+    """
+    marked = materialize(rows.withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    parts = marked.groupBy("part").agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
+    offsets = parts.selectExpr(
+        "part",
+        "sum(size) OVER (ORDER BY part) - size - first_serial AS id_offset",
+        "sum(size) OVER () AS n_rows",
+    )
+    joined = join_lookup(marked, offsets, ["part"], salt_by="serial", row_bytes=48)
+    return joined.selectExpr(*rows.columns, f"serial + id_offset AS {name}", "n_rows")

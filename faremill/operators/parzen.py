@@ -1,12 +1,12 @@
 """Tree-structured Parzen estimator (Bergstra et al., 2011) for all searches of a log at once.
 
 A search's few best trials are *good* and its other finished trials *bad*. Each group has a density
-per setting: a flat prior plus a bell around every member. Settings are promising where the good
-density is high and the bad one low.
+per setting: a flat prior plus a Gaussian kernel around every member. Settings are promising where
+the good density is high and the bad one low.
 
-Candidates are never paired with the trials of their search. In units of the bell's width,
+Candidates are never paired with the trials of their search. In units of the kernel's width,
 exp(-(x - v)^2 / 2) = exp(-x^2 / 2) * sum over k of x^k * exp(-v^2 / 2) * v^k / k!, so sums over the
-trials v of the first `TERMS` coefficients give the density at any x to full double precision.
+trials v of the first `SERIES_TERMS` coefficients give the density at any x to full double precision.
 """
 
 import math
@@ -15,47 +15,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.draws import random_bits, uniform
-from faremill.functions.search_space import INTERVALS, MAX_LAYERS, SETTINGS
+from faremill.functions.numeric import sql_number
+from faremill.functions.search_space import INTERVALS, MAX_LAYERS, SETTINGS, setting_at
 from faremill.operators.joins import join_lookup
-from faremill.operators.ordering import expand, ranked
+from faremill.operators.ordering import expand, with_rank
 from faremill.spec import SEED
 
 RANDOM_TRIALS = 20
 MAX_GOOD_TRIALS = 25
 CANDIDATES = 24
-BELL_WIDTH = 0.2
-# Enough for all |x|, |v| <= 0.5 / BELL_WIDTH, which is the whole search space.
-TERMS = 40
-_SUMMARY_BYTES = 5000
+KERNEL_WIDTH = 0.2
+# Enough for all |x|, |v| <= 0.5 / KERNEL_WIDTH, which is the whole search space.
+SERIES_TERMS = 40
+# A search's summary has a series per numeric setting, and its good trials with all their settings.
+_SUMMARY_BYTES = 8 * (len(INTERVALS) * (SERIES_TERMS + 4) + MAX_GOOD_TRIALS * (len(SETTINGS) + 8))
 
 
 def _point() -> Column:
-    """A trial's numeric settings, in bell widths from the middle of their ranges."""
+    """A trial's numeric settings, in kernel widths from the middle of their ranges."""
     units = F.array(*(interval.to_unit(F.col(name)) for name, interval in INTERVALS.items()))
-    return F.transform(units, lambda unit: (unit - 0.5) / BELL_WIDTH)
+    return F.transform(units, lambda unit: (unit - 0.5) / KERNEL_WIDTH)
 
 
 def search_summaries(trials: DataFrame, min_finished: int = RANDOM_TRIALS) -> DataFrame:
-    """One row of bounded size per run with enough finished trials: its good trials, and sums over all."""
-    finished = trials.where("loss IS NOT NULL").select("run_id", "trial_id", "loss", "n_layers", _point().alias("point"))
+    """One row of bounded size per run with enough finished trials.
 
-    coefficients = ", ".join(f"sum(bell * pow(v, {k})) / {math.factorial(k)}D" for k in reversed(range(TERMS)))
-    depths = ", ".join(f"count_if(n_layers = {depth + 1})" for depth in range(MAX_LAYERS))
+    It holds the number `finished`, the `good` trials, and sums over all finished trials: per numeric
+    setting a `series`, highest power first, and per number of layers a count in `depths`.
+    """
+    finished = trials.where("loss IS NOT NULL").withColumn("point", _point())
+
+    powers = reversed(range(SERIES_TERMS))
+    series = ", ".join(f"sum(height * pow(v, {k})) / {sql_number(float(math.factorial(k)))}" for k in powers)
+    depths = ", ".join(f"count_if(n_layers = {depth})" for depth in range(1, MAX_LAYERS + 1))
     sums = (
         finished.selectExpr("run_id", "n_layers", "posexplode(point) AS (axis, v)")
-        .selectExpr("*", "exp(-v * v / 2) AS bell")
+        .selectExpr("*", "exp(-v * v / 2) AS height")
         .groupBy("run_id", "axis")
-        .agg(F.expr(f"struct(axis, array({coefficients}) AS series, array({depths}) AS depths, count(*) AS n) AS sums"))
+        .agg(F.expr(f"struct(axis, array({series}) AS series, array({depths}) AS depths, count(*) AS n) AS sums"))
         .groupBy("run_id")
         .agg(F.expr("sort_array(collect_list(sums)) AS axes"))
         .selectExpr("run_id", "axes.series AS series", "axes[0].depths AS depths", "axes[0].n AS finished")
-        .where(f"finished >= {min_finished}")
+        .where(F.col("finished") >= min_finished)
     )
 
     best_first = Window.partitionBy("run_id").orderBy("loss", "trial_id")
     leaders = (
         finished.withColumn("place", F.row_number().over(best_first))
-        .where(f"place <= {MAX_GOOD_TRIALS}")
+        .where(F.col("place") <= MAX_GOOD_TRIALS)
         .groupBy("run_id")
         .agg(F.expr("sort_array(collect_list(struct(place, point, n_layers))) AS leaders"))
     )
@@ -65,33 +72,40 @@ def search_summaries(trials: DataFrame, min_finished: int = RANDOM_TRIALS) -> Da
 
 def _with_score(candidates: DataFrame) -> DataFrame:
     """Add the log ratio of good to bad density to settings that are joined with their search's summary."""
-    height = 1 / (BELL_WIDTH * math.sqrt(2 * math.pi))
-    bells = """
+    kernel_sums = """
         transform(point, (x, axis) -> struct(
             aggregate(good, 0D, (total, trial) -> total + exp(-pow(x - trial.point[axis], 2) / 2)) AS of_good,
             aggregate(series[axis], 0D, (total, coefficient) -> total * x + coefficient) * exp(-x * x / 2) AS of_all
         ))
     """
-    numeric = f"""
-        aggregate({bells}, 0D, (total, bells) -> total
-            + ln((1 + {height!r}D * bells.of_good) / (size(good) + 1))
-            - ln((1 + {height!r}D * (bells.of_all - bells.of_good)) / (finished - size(good) + 1)))
+    peak = sql_number(1 / (KERNEL_WIDTH * math.sqrt(2 * math.pi)))
+    numeric_score = f"""
+        aggregate({kernel_sums}, 0D, (total, kernels) -> total
+            + ln((1 + {peak} * kernels.of_good) / (size(good) + 1))
+            - ln((1 + {peak} * (kernels.of_all - kernels.of_good)) / (finished - size(good) + 1)))
     """
-    as_deep = "size(filter(good, trial -> trial.n_layers = n_layers))"
-    depth = f"""
-        ln((1 + {as_deep}) / (size(good) + {MAX_LAYERS}))
-        - ln((1 + depths[n_layers - 1] - {as_deep}) / (finished - size(good) + {MAX_LAYERS}))
+    good_as_deep = "size(filter(good, trial -> trial.n_layers = n_layers))"
+    depth_score = f"""
+        ln((1 + {good_as_deep}) / (size(good) + {MAX_LAYERS}))
+        - ln((1 + depths[n_layers - 1] - {good_as_deep}) / (finished - size(good) + {MAX_LAYERS}))
     """
-    return candidates.withColumn("point", _point()).selectExpr("*", f"{numeric} + {depth} AS score")
+    return candidates.withColumn("point", _point()).selectExpr("*", f"{numeric_score} + {depth_score} AS score")
 
 
 def rank_queue(trials: DataFrame) -> DataFrame:
     """The queued trials of every search past its random phase, scored and ranked from most promising down."""
     queued = trials.where("status = 'new'")
-    joined = join_lookup(queued, search_summaries(trials), ["run_id"], spread_by="trial_id", row_bytes=_SUMMARY_BYTES)
+    joined = join_lookup(queued, search_summaries(trials), ["run_id"], salt_by="trial_id", row_bytes=_SUMMARY_BYTES)
     scored = _with_score(joined).select("trial_id", "run_id", "score")
-    placed = ranked(scored, ["run_id"], [F.desc("score"), "trial_id"], "place")
-    return placed.selectExpr("trial_id", "run_id", "score", "int(place) AS queue_rank")
+    ranked = with_rank(scored, ["run_id"], [F.desc("score"), "trial_id"], "place")
+    return ranked.selectExpr("trial_id", "run_id", "score", "int(place) AS queue_rank")
+
+
+def next_slots(runs: DataFrame, trials: DataFrame) -> DataFrame:
+    """For each run, the numbers of its next trials: as many as it runs side by side."""
+    logged = trials.groupBy("run_id").agg(F.count("*").alias("logged"), F.count("loss").alias("n_finished"))
+    wanted = runs.selectExpr("run_id", "greatest(parallelism, 1) AS slots").join(logged, "run_id", "left").fillna(0)
+    return expand(wanted, "slots", "slot").selectExpr("run_id", "int(logged + slot + 1) AS trial_no", "n_finished")
 
 
 def propose(slots: DataFrame, trials: DataFrame, min_finished: int = RANDOM_TRIALS, seed: int = SEED) -> DataFrame:
@@ -101,27 +115,20 @@ def propose(slots: DataFrame, trials: DataFrame, min_finished: int = RANDOM_TRIA
     of a run with too few finished trials has no good trials, so its one draw is from the flat prior.
     """
     summaries = search_summaries(trials, min_finished)
+    drawn_units = F.transform(F.expr(f"sequence(0, {len(INTERVALS) - 1})"), lambda axis: _draw_unit(axis, seed))
     candidates = (
-        join_lookup(slots, summaries, ["run_id"], spread_by="trial_no", how="left", row_bytes=_SUMMARY_BYTES)
+        join_lookup(slots, summaries, ["run_id"], salt_by="trial_no", row_bytes=_SUMMARY_BYTES, how="left")
         .selectExpr("*", "good IS NOT NULL AS guided")
         .selectExpr("*", f"explode(sequence(1, IF(guided, {CANDIDATES}, 1))) AS candidate_no")
-        .withColumn("units", F.transform(F.expr(f"sequence(0, {len(INTERVALS) - 1})"), lambda axis: _draw_unit(axis, seed)))
-        .withColumns({name: span.from_unit(F.expr(f"units[{axis}]")) for axis, (name, span) in enumerate(INTERVALS.items())})
-        .withColumn("n_layers", _draw_depth(seed))
+        .withColumns({"units": drawn_units, "n_layers": _draw_depth(seed)})
+        .withColumns({name: setting_at(name, F.col("units")[axis]) for axis, name in enumerate(INTERVALS)})
     )
     best = F.max(F.struct("score", *SETTINGS)).alias("best")
     chosen = _with_score(candidates).groupBy(*slots.columns, "guided").agg(best)
-    return chosen.selectExpr(*slots.columns, "guided", *(f"best.{name}" for name in (*SETTINGS, "score")))
-
-
-def next_slots(runs: DataFrame, trials: DataFrame) -> DataFrame:
-    """For each run, the numbers of its next trials: as many as it runs side by side."""
-    logged = trials.groupBy("run_id").agg(F.count("*").alias("logged"), F.count("loss").alias("n_finished"))
-    wanted = runs.selectExpr("run_id", "greatest(parallelism, 1) AS slots").join(logged, "run_id", "left").fillna(0)
-    return expand(wanted, "slots", "slot").selectExpr("run_id", "int(logged + slot + 1) AS trial_no", "n_finished")
+    return chosen.select(*slots.columns, "guided", *(f"best.{name}" for name in (*SETTINGS, "score")))
 
 
-def _uniform(seed: int, purpose: str, *axis: Column) -> Column:
+def _draw(seed: int, purpose: str, *axis: Column) -> Column:
     return uniform(random_bits(f"{seed}:{purpose}", "run_id", "trial_no", "candidate_no", *axis))
 
 
@@ -131,13 +138,15 @@ def _good_trial_or_prior(draw: Column, prior_weight: int) -> Column:
 
 
 def _draw_unit(axis: Column, seed: int) -> Column:
-    centre = _good_trial_or_prior(_uniform(seed, "member", axis), 1)["point"][axis]
-    # Box-Muller turns two uniform draws into a normal one; acos(cos()) folds the bell back into the range.
-    normal = F.sqrt(-2 * F.log(_uniform(seed, "radius", axis))) * F.cos(_uniform(seed, "angle", axis) * math.tau)
-    near_member = F.acos(F.cos(((centre + normal) * BELL_WIDTH + 0.5) * math.pi)) / math.pi
-    return F.coalesce(near_member, _uniform(seed, "prior", axis))
+    """A place in a numeric setting's range, drawn from the good density."""
+    centre = _good_trial_or_prior(_draw(seed, "member", axis), prior_weight=1)["point"][axis]
+    # Box-Muller turns two uniform draws into a normal one; acos(cos()) folds the kernel back into the range.
+    normal = F.sqrt(-2 * F.log(_draw(seed, "radius", axis))) * F.cos(_draw(seed, "angle", axis) * math.tau)
+    near_member = F.acos(F.cos(((centre + normal) * KERNEL_WIDTH + 0.5) * math.pi)) / math.pi
+    return F.coalesce(near_member, _draw(seed, "prior", axis))
 
 
 def _draw_depth(seed: int) -> Column:
-    prior = (F.floor(_uniform(seed, "depth prior") * MAX_LAYERS) + 1).cast("int")
-    return F.coalesce(_good_trial_or_prior(_uniform(seed, "depth member"), MAX_LAYERS)["n_layers"], prior)
+    """A number of layers, drawn from the good density."""
+    member = _good_trial_or_prior(_draw(seed, "depth member"), prior_weight=MAX_LAYERS)
+    return F.coalesce(member["n_layers"], setting_at("n_layers", _draw(seed, "depth prior")))

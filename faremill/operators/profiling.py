@@ -1,30 +1,28 @@
-"""Descriptions of trips that help to choose cleaning bounds, features and splits."""
+"""Descriptions of trips that help to choose cleaning bounds and features."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations, combinations_with_replacement, pairwise
+from itertools import combinations, combinations_with_replacement
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.clock import calendar_columns, civil_time, month_of, shifted_time
-from faremill.functions.numeric import edges_below, is_finite, sample_stddev
-from faremill.operators.cleaning import USUAL_DISTANCES_KM, with_distance
-from faremill.operators.ordering import in_slabs, running
-from faremill.operators.quantiles import approximate_quantiles, exact_quantiles, grouped_quantiles
+from faremill.functions.numeric import is_finite, sample_stddev, sql_number
+from faremill.operators.cleaning import with_distance
+from faremill.operators.quantiles import approximate_quantiles, grouped_quantiles
 from faremill.sources.storage import materialize
-from faremill.spec import BOUNDS, CONTINUOUS, PICKUP_TIME, TARGET
-
-DRIFT_BINS = 10
+from faremill.sources.tables import small_table
+from faremill.spec import PICKUP_TIME, TARGET
 
 
 def column_profiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column, its nulls and non-finite values, and exact counts and moments of the rest."""
-    values = rows.select(*(F.col(name).cast("double") for name in columns)).unpivot([], None, "column_name", "raw")
+    raw = rows.select(*(F.col(name).cast("double") for name in columns)).unpivot([], None, "column_name", "raw")
     # Adding zero turns a negative zero into zero.
-    judged = values.select("column_name", F.isnull("raw").alias("missing"), F.when(is_finite("raw"), F.col("raw") + 0.0).alias("value"))
+    finite = F.when(is_finite("raw"), F.col("raw") + 0.0)
+    values = raw.select("column_name", F.isnull("raw").alias("missing"), finite.alias("value"))
     return (
-        _with_every_name(judged, columns)
+        with_every_column_name(values, columns)
         .groupBy("column_name")
         .agg(
             F.expr("count_if(missing) AS null_rows"),
@@ -40,27 +38,26 @@ def column_profiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_every_name(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_every_column_name(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows and a blank row per column_name, so that a report lists all columns even of an empty table."""
-    names = rows.sparkSession.createDataFrame(pa.table({"column_name": list(columns)})).coalesce(1)
-    return rows.unionByName(names, allowMissingColumns=True)
+    names = small_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
+    return rows.unionByName(names.coalesce(1), allowMissingColumns=True)
 
 
 def offset_errors_by_month(trips: DataFrame, zone: str) -> DataFrame:
     """Per pickup month, the trips whose calendar features differ between the fixed shift and civil time."""
-    fixed, civil = calendar_columns(shifted_time(PICKUP_TIME)), calendar_columns(civil_time(PICKUP_TIME, zone))
-    return (
-        trips.where(F.col(PICKUP_TIME).isNotNull())
-        .groupBy(month_of(PICKUP_TIME).alias("pickup_month"))
-        .agg(F.count("*").alias("n_rows"), *(F.count_if(fixed[name] != civil[name]).alias(f"{name}_differs") for name in fixed))
-    )
+    timed = trips.where(F.col(PICKUP_TIME).isNotNull()).withColumn("civil", civil_time(PICKUP_TIME, zone))
+    fixed, civil = calendar_columns(shifted_time(PICKUP_TIME)), calendar_columns(F.col("civil"))
+    differences = (F.count_if(fixed[name] != civil[name]).alias(f"{name}_differs") for name in fixed)
+    return timed.groupBy(month_of(PICKUP_TIME).alias("pickup_month")).agg(F.count("*").alias("n_rows"), *differences)
 
 
 def quantiles_by_month(trips: DataFrame, shares: Mapping[str, float], rank_error: float) -> DataFrame:
-    """Estimated quantiles of the raw fares and distances per pickup month and for 'all' months together."""
+    """Estimated quantiles of the raw fares and distances per pickup month, and for 'all' months together."""
     values = (
         with_distance(trips.where(F.col(PICKUP_TIME).isNotNull()))
-        .unpivot([month_of(PICKUP_TIME).alias("month")], [TARGET, "distance_km"], "measure", "value")
+        .withColumn("month", month_of(PICKUP_TIME))
+        .unpivot("month", [TARGET, "distance_km"], "measure", "value")
         .where(is_finite("value"))
         .selectExpr("explode(array(month, 'all')) AS pickup_month", "measure", "value")
     )
@@ -75,15 +72,23 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     conditioned, and makes them exactly zero for a constant column.
     """
     names = sorted(columns)
-    origin = rows.select(*names).first() or [0] * len(names)
-    sums = rows.selectExpr(*(f"{name} - {float(start)!r}D AS {name}" for name, start in zip(names, origin))).selectExpr(
-        "count(*) AS n_rows",
-        *(f"sum({a} * {b}) - sum({a}) * sum({b}) / greatest(count(*), 1) AS {a}_{b}" for a, b in combinations_with_replacement(names, 2)),
+    origin = rows.select(*names).first() or [0.0] * len(names)
+    shifted = rows.selectExpr(*(f"{name} - {sql_number(float(start))} AS {name}" for name, start in zip(names, origin)))
+    comoments = (
+        f"sum({a} * {b}) - sum({a}) * sum({b}) / greatest(count(*), 1) AS {a}_{b}"
+        for a, b in combinations_with_replacement(names, 2)
     )
     pairs = [f"'{a}', '{b}', {a}_{b}, {a}_{a} * {b}_{b}" for a, b in combinations(names, 2)]
-    stacked = sums.selectExpr("n_rows", f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_a, column_b, joint, spreads)")
-    correlation = "IF(spreads > 0, least(greatest(joint / sqrt(spreads), -1), 1), NULL) AS correlation"
-    return stacked.selectExpr("column_a", "column_b", "n_rows", correlation)
+    return (
+        shifted.selectExpr("count(*) AS n_rows", *comoments)
+        .selectExpr("n_rows", f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_a, column_b, comoment, spreads)")
+        .selectExpr(
+            "column_a",
+            "column_b",
+            "n_rows",
+            "IF(spreads > 0, least(greatest(comoment / sqrt(spreads), -1), 1), NULL) AS correlation",
+        )
+    )
 
 
 def fares_by_calendar(trips: DataFrame) -> DataFrame:
@@ -96,77 +101,15 @@ def fares_by_calendar(trips: DataFrame) -> DataFrame:
     levels = materialize(counts).selectExpr(
         TARGET, "n", "km", "stack(4, weekday, hour, weekday, -1, -1, hour, -1, -1) AS (weekday, hour)"
     )
-    sums = levels.groupBy(*keys).agg(F.expr("sum(n) AS n_rows"), F.expr(f"sum(n * {TARGET}) AS fares"), F.expr("sum(km) AS km"))
-    return sums.join(grouped_quantiles(levels, keys, TARGET, {"median_fare": 0.5}, weight="n"), keys).selectExpr(
-        *keys, "n_rows", "fares / n_rows AS mean_fare", "median_fare", "km / n_rows AS mean_distance_km", "fares / km AS fare_per_km"
+    sums = levels.groupBy(*keys).agg(
+        F.expr("sum(n) AS n_rows"), F.expr(f"sum(n * {TARGET}) AS fares"), F.expr("sum(km) AS km")
     )
-
-
-def _comparable(trips: DataFrame) -> DataFrame:
-    """All features as doubles, distances to the millimetre, so that equal trips tie whatever the platform."""
-    return trips.withColumns({"passenger_count": F.expr("double(passenger_count)"), "distance_km": F.expr("rint(distance_km * 1e6) / 1e6")})
-
-
-def side_differences(trips: DataFrame, methods: Mapping[str, Column], columns: Sequence[str]) -> DataFrame:
-    """Per split method and column, the sides' counts and means and their exact Kolmogorov-Smirnov distance.
-
-    Each method is a column of 'train' and 'valid'. All methods share one count per distinct value
-    and one running total over those counts.
-    """
-    sides = {f"{method}_train": (side == "train").cast("int") for method, side in methods.items()}
-    counts = (
-        _comparable(trips)
-        .withColumns(sides)
-        .unpivot(list(sides), list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in sides))
-    )
-    slabbed = in_slabs(counts, "column_name", "value")
-    totals = running(slabbed, ["column_name"], ["value"], sums={f"{name}_reach": F.col(name) for name in ("n", *sides)})
-
-    def figures(method: str) -> str:
-        train, reach, every = f"{method}_train", f"{method}_train_reach", f"{method}_train_reach_overall"
-        return f"""
-            struct(
-                '{method}' AS split_method,
-                column_name,
-                coalesce(sum({train}), 0) AS train_rows,
-                coalesce(sum(n - {train}), 0) AS valid_rows,
-                try_divide(sum(value * {train}), sum({train})) AS train_mean,
-                try_divide(sum(value * (n - {train})), sum(n - {train})) AS valid_mean,
-                max(abs(try_divide({reach}, {every}) - try_divide(n_reach - {reach}, n_reach_overall - {every}))) AS ks_distance
-            )
-        """
-
-    by_column = _with_every_name(totals, columns).groupBy("column_name")
-    return by_column.agg(F.expr(f"array({', '.join(map(figures, methods))}) AS methods")).select(F.inline("methods"))
-
-
-def drift_by_month(trips: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per request month and continuous feature, the population stability index of requests against trips.
-
-    Bins end at the trips' exact deciles. Finding those also counts the trips up to each edge, so
-    only the requests have to be binned. Every bin gets half a row extra, which keeps the index finite.
-    """
-    ranges = {name: BOUNDS.get(name, USUAL_DISTANCES_KM) for name in CONTINUOUS}
-    deciles = exact_quantiles(_comparable(trips), ranges, [edge / DRIFT_BINS for edge in range(1, DRIFT_BINS)])
-
-    bins, trip_shares = [], []
-    for name in CONTINUOUS:
-        edges = deciles.get(name, [])
-        total = edges[0].rows if edges else 0
-        reached = [0, *(edge.rows_below + edge.rows_equal for edge in edges), total]
-        shares = ", ".join(f"{(end - start + 0.5) / (total + DRIFT_BINS / 2)!r}D" for start, end in pairwise(reached))
-        trip_shares.append(f"WHEN '{name}' THEN array({shares})")
-        bins.append(edges_below(name, [edge.value for edge in edges]).alias(name))
-
-    request_shares = (f"(count_if(bin = {place}) + 0.5D) / (count(*) + {DRIFT_BINS / 2}D)" for place in range(DRIFT_BINS))
-    terms = f"zip_with(shares, CASE feature {' '.join(trip_shares)} END, (r, t) -> (r - t) * ln(r / t))"
-    return (
-        _comparable(requests if deciles else requests.limit(0))
-        .select(month_of("requested_at").alias("request_month"), *bins)
-        .unpivot("request_month", None, "feature", "bin")
-        .groupBy("request_month", "feature")
-        .agg(F.count("*").alias("n_requests"), F.expr(f"array({', '.join(request_shares)}) AS shares"))
-        .selectExpr("request_month", "feature", "n_requests", f"aggregate({terms}, 0D, (total, term) -> total + term) AS psi")
+    medians = grouped_quantiles(levels, keys, TARGET, {"median_fare": 0.5}, weight="n")
+    return sums.join(medians, keys).selectExpr(
+        *keys,
+        "n_rows",
+        "fares / n_rows AS mean_fare",
+        "median_fare",
+        "km / n_rows AS mean_distance_km",
+        "fares / km AS fare_per_km",
     )

@@ -1,27 +1,29 @@
 """Exact quantiles without sorting the values or holding them in one place.
 
-The q quantile of n values is the ceil(qn)-th smallest. It is found by narrowing: a pass counts
-the values of a bracket in `CELLS` cells, and the cell that holds the rank is the next bracket.
-Counts are combined before the shuffle, so ties and large groups cost nothing extra. Two passes
-settle millions of values and four settle trillions.
+The q quantile of n values is the ceil(qn)-th smallest. It is found by narrowing: a pass counts the
+values of a bracket in `CELLS` cells, and the cell that holds the rank is the next bracket. Counts are
+combined before the shuffle, so ties and large groups cost nothing extra. Two passes settle millions
+of values and four settle trillions.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faremill.functions.numeric import is_finite, rank_of
-from faremill.operators.joins import join_sized
+from faremill.functions.numeric import is_finite, rank_of, sql_number
+from faremill.operators.joins import join_measured
 from faremill.sources.storage import materialize
 
 CELLS = 4096
 # A group's bracket with no more values than this is settled in one pass, by counting each value.
 SETTLE_VALUES = 250_000
 
+_CELL_MEASURES = ("count(*) AS size", "min(value) AS low", "max(value) AS high")
+_BRACKET_BYTES = 128
+
 
 @dataclass(frozen=True)
 class Quantile:
@@ -35,6 +37,8 @@ class Quantile:
 
 @dataclass(frozen=True, order=True)
 class _Bracket:
+    """The `size` values of a column from `low` to `high`, which have `below` smaller ones before them."""
+
     column_no: int
     low: float | int
     high: float | int
@@ -45,30 +49,32 @@ class _Bracket:
 def exact_quantiles(
     rows: DataFrame, usual_ranges: Mapping[str, tuple[float, float]], shares: Sequence[float]
 ) -> dict[str, list[Quantile]]:
-    """The quantiles of whole columns, which must share one numeric type. Only finite values count.
+    """The quantiles of whole columns, which must be all double or all bigint. Only finite values count.
 
     `usual_ranges` names the columns and says where most of their values are expected; a wrong
     guess costs a pass, never accuracy. A column without values is left out of the result.
     """
     columns = list(usual_ranges)
     values = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (column_no, value)").where(is_finite("value"))
-    lows, highs = (", ".join(f"{float(end)!r}D" for end in ends) for ends in zip(*usual_ranges.values()))
-    first_cell = f"width_bucket(value, array({lows})[column_no], array({highs})[column_no], {CELLS})"
 
+    lows = ", ".join(sql_number(float(low)) for low, _ in usual_ranges.values())
+    highs = ", ".join(sql_number(float(high)) for _, high in usual_ranges.values())
+    usual_cell = f"width_bucket(value, array({lows})[column_no], array({highs})[column_no], {CELLS})"
     totals, brackets = {}, {}
-    for column_no, cells in _histograms(values, "column_no", first_cell).items():
+    for column_no, cells in _histograms(values, "column_no", usual_cell).items():
         totals[column_no] = int(cells["size"].sum())
         for share in shares:
             brackets[column_no, share] = _cell_with_rank(cells, column_no, 0, rank_of(share, totals[column_no]))
 
-    while wide := sorted({bracket for bracket in brackets.values() if bracket.low < bracket.high}):
-        values = _inside(values, wide)
-        if max(bracket.size for bracket in wide) > CELLS**2:
+    while unsettled := sorted({bracket for bracket in brackets.values() if bracket.low < bracket.high}):
+        values = _inside(values, unsettled)
+        if max(bracket.size for bracket in unsettled) > CELLS**2:
+            # More passes will follow, and they need only this small part of the table.
             values = materialize(values)
-        histograms = _histograms(values, "bracket_no", _cell(settled_up_to=CELLS))
+        histograms = _histograms(values, "bracket_no", _cell_in_bracket(settled_up_to=CELLS))
         for (column_no, share), bracket in brackets.items():
-            if bracket in wide:
-                cells, rank = histograms[wide.index(bracket)], rank_of(share, totals[column_no])
+            if bracket in unsettled:
+                cells, rank = histograms[unsettled.index(bracket)], rank_of(share, totals[column_no])
                 brackets[column_no, share] = _cell_with_rank(cells, column_no, bracket.below, rank)
 
     found = {columns[column_no]: [] for column_no in totals}
@@ -77,22 +83,26 @@ def exact_quantiles(
     return found
 
 
-def _cell(settled_up_to: int) -> str:
+def _cell_in_bracket(settled_up_to: int) -> str:
     return f"IF(size <= {settled_up_to}, value, width_bucket(value - low, 0, high - low, {CELLS}))"
 
 
-def _inside(values: DataFrame, brackets: list[_Bracket]) -> DataFrame:
-    """The values that lie in a bracket. There is at most one bracket per column and share."""
-    listed = zip(*((number, *astuple(bracket)) for number, bracket in enumerate(brackets)))
-    table = pa.table([*map(list, listed)], names=["bracket_no", "column_no", "low", "high", "below", "size"])
-    lookup = F.broadcast(values.sparkSession.createDataFrame(table))
-    return values.select("column_no", "value").join(lookup, "column_no").where("value >= low AND value <= high")
+def _inside(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
+    """The values that lie in one of the disjoint brackets, with its bracket_no, low, high and size."""
+    cases = []
+    for number, bracket in enumerate(brackets):
+        low, high = sql_number(bracket.low), sql_number(bracket.high)
+        cases.append(
+            f"WHEN column_no = {bracket.column_no} AND value >= {low} AND value <= {high} "
+            f"THEN struct({number} AS bracket_no, {low} AS low, {high} AS high, {bracket.size}L AS size)"
+        )
+    placed = values.selectExpr("column_no", "value", f"CASE {' '.join(cases)} END AS bracket")
+    return placed.where("bracket IS NOT NULL").select("column_no", "value", "bracket.*")
 
 
 def _histograms(values: DataFrame, key: str, cell: str) -> dict[int, pd.DataFrame]:
     """Per key, the size and the least and greatest value of its cells, about `CELLS` at most, in order."""
-    measures = [F.expr(text) for text in ("count(*) AS size", "min(value) AS low", "max(value) AS high")]
-    cells = values.groupBy(key, F.expr(f"{cell} AS cell")).agg(*measures).toArrow().to_pandas()
+    cells = values.groupBy(key, F.expr(f"{cell} AS cell")).agg(*map(F.expr, _CELL_MEASURES)).toArrow().to_pandas()
     return {int(number): group for number, group in cells.sort_values("low").groupby(key)}
 
 
@@ -106,33 +116,36 @@ def _cell_with_rank(cells: pd.DataFrame, column_no: int, below: int, rank: int)
 def grouped_quantiles(
     rows: DataFrame, groups: Sequence[str], column: str, shares: Mapping[str, float], weight: str = "1L"
 ) -> DataFrame:
-    """One row per group with a column for each named quantile of a finite column.
+    """One row per group, with a column for each named quantile of a finite column.
 
     A row counts `weight` times. Group keys must not be null. The rows are read once per pass, so
-    materialise them if they are costly. Unlike in `exact_quantiles`, the brackets stay in Spark.
+    materialise them if they are costly. Unlike in `exact_quantiles`, the brackets stay in Spark, as
+    there may be any number of groups.
     """
     values = rows.selectExpr(*groups, f"{column} AS value", f"{weight} AS weight")
-    measures = ("min(value) AS low", "max(value) AS high", "count(*) AS size", "sum(weight) AS weight")
-    whole = values.groupBy(*groups).agg(*map(F.expr, measures))
+    measures = [*map(F.expr, _CELL_MEASURES), F.sum("weight").alias("weight")]
     ranks = ", ".join(f"'{name}', greatest(bigint(ceil({share}BD * weight)), 1)" for name, share in shares.items())
+    whole = values.groupBy(*groups).agg(*measures)
     brackets = whole.selectExpr(*groups, "low", "high", "size", f"stack({len(shares)}, {ranks}) AS (share, rank)")
 
-    before = f"sum(weight) OVER (PARTITION BY {', '.join(groups)}, share ORDER BY low) - weight"
-    settled = False
-    while not settled:
+    # A bracket has at most `SETTLE_VALUES` cells, which bounds this window.
+    weight_before = f"sum(weight) OVER (PARTITION BY {', '.join(groups)}, share ORDER BY low) - weight"
+    needs_narrowing = f"low < high AND size > {SETTLE_VALUES}"
+    last_pass = False
+    while not last_pass:
         brackets = materialize(brackets)
-        count, wide = brackets.selectExpr("count(*)", f"count_if(low < high AND size > {SETTLE_VALUES})").first()
-        settled = wide == 0
+        ((count, last_pass),) = brackets.selectExpr("count(*)", f"count_if({needs_narrowing}) = 0").collect()
         brackets = (
-            join_sized(values, brackets, count * 128, groups, spread_by="value")
+            join_measured(values, brackets, count * _BRACKET_BYTES, groups, salt_by="value")
             .where("value >= low AND value <= high")
-            .groupBy(*groups, "share", "rank", F.expr(f"{_cell(settled_up_to=SETTLE_VALUES)} AS cell"))
-            .agg(*map(F.expr, measures))
-            .withColumn("rank", F.expr(f"rank - ({before})"))
+            .groupBy(*groups, "share", "rank", F.expr(f"{_cell_in_bracket(settled_up_to=SETTLE_VALUES)} AS cell"))
+            .agg(*measures)
+            .withColumn("rank", F.expr(f"rank - ({weight_before})"))
             .where("rank >= 1 AND rank <= weight")
             .drop("cell", "weight")
         )
-    return brackets.groupBy(*groups).agg(*(F.expr(f"max(IF(share = '{name}', low, NULL)) AS {name}") for name in shares))
+    by_share = (F.expr(f"max(IF(share = '{name}', low, NULL)) AS {name}") for name in shares)
+    return brackets.groupBy(*groups).agg(*by_share)
 
 
 def approximate_quantiles(
@@ -141,7 +154,7 @@ def approximate_quantiles(
     """One row per group with n_rows and the named quantiles, estimated in one pass within a rank error.
 
     Tasks summarise their values before the shuffle. Merging summaries can add to their error,
-    so they are built several times finer than asked for.
+    so they are built four times finer than asked for.
     """
     estimates = F.percentile_approx(column, list(shares.values()), int(4 / rank_error))
     return (

@@ -1,11 +1,12 @@
 """Statistics of the train rows, and the model-ready values that are scaled by them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremill.functions.numeric import sample_stddev
+from faremill.functions.numeric import sample_stddev, sql_number
 from faremill.spec import CATEGORICAL, CONTINUOUS, MAX_EMBEDDING_WIDTH, MIN_STDDEV, TARGET
 
 SCALING_COLUMNS = tuple(f"{name}_{measure}" for measure in ("mean", "stddev") for name in CONTINUOUS)
@@ -33,7 +34,7 @@ class TrainProfile:
     mean_fare: float | None
 
     @classmethod
-    def of(cls, stats: DataFrame) -> "TrainProfile":
+    def from_stats(cls, stats: DataFrame) -> "TrainProfile":
         """Fetch the row. A figure that too few rows leave undefined becomes 0."""
         (row,) = stats.collect()
         return cls(
@@ -45,20 +46,21 @@ class TrainProfile:
         )
 
 
-def standardized(means: tuple[float, ...], stddevs: tuple[float, ...]) -> dict[str, Column]:
+def standardized(means: Sequence[float], stddevs: Sequence[float]) -> dict[str, Column]:
     """The continuous features less their mean, over their deviation, which is floored to stay positive."""
     return {
-        name: F.expr(f"({name} - {mean!r}D) / {max(stddev, MIN_STDDEV)!r}D")
+        name: F.expr(f"({name} - {sql_number(mean)}) / {sql_number(max(stddev, MIN_STDDEV))}")
         for name, mean, stddev in zip(CONTINUOUS, means, stddevs)
     }
 
 
 def with_model_inputs(trips: DataFrame, profile: TrainProfile) -> DataFrame:
     """Add `cats` (64-bit integers), `conts` (standardised, then single precision) and the target `y`."""
+    continuous = standardized(profile.means, profile.stddevs).values()
     return trips.withColumns(
         {
-            "cats": F.array(*CATEGORICAL).cast("array<bigint>"),
-            "conts": F.array(*standardized(profile.means, profile.stddevs).values()).cast("array<float>"),
+            "cats": F.array(*(F.col(name).cast("bigint") for name in CATEGORICAL)),
+            "conts": F.array(*(feature.cast("float") for feature in continuous)),
             "y": F.col(TARGET).cast("float"),
         }
     )
@@ -75,13 +77,13 @@ def scaling_as_vectors(stats: DataFrame) -> DataFrame:
 
 def embedding_table_sizes(split_trips: DataFrame) -> DataFrame:
     """Per categorical feature, the embedding that the train rows call for and the valid rows beyond it."""
-    values = split_trips.groupBy("split", *CATEGORICAL).count().unpivot(["split", "count"], None, "feature", "value")
-    categories = F.expr("max(IF(split = 'train', value + 1, NULL)) OVER (PARTITION BY feature)")
-    width = F.expr(f"int(least(ceil(n_categories / 2), {MAX_EMBEDDING_WIDTH})) AS width")
+    counts = split_trips.groupBy("split", *CATEGORICAL).count()
+    values = counts.unpivot(["split", "count"], list(CATEGORICAL), "feature", "value")
     return (
-        values.withColumn("n_categories", categories)
+        values.selectExpr("*", "max(IF(split = 'train', value + 1, NULL)) OVER (PARTITION BY feature) AS n_categories")
         .where("n_categories IS NOT NULL")
-        .groupBy("feature", "n_categories", width)
+        .selectExpr("*", f"int(least(ceil(n_categories / 2), {MAX_EMBEDDING_WIDTH})) AS width")
+        .groupBy("feature", "n_categories", "width")
         .agg(F.expr("sum(IF(value >= n_categories, count, 0)) AS valid_rows_outside"))
     )
 
@@ -91,18 +93,19 @@ def feature_summaries(trips: DataFrame, *groups: str) -> DataFrame:
 
     The trips are aggregated in wide form, one row per group, which is also all that a stream must remember.
     """
-    summaries = (
-        F.struct(
+
+    def summary(name: str) -> Column:
+        return F.struct(
             F.lit(name).alias("feature"),
             F.expr("count(*) AS n_rows"),
+            # Held within the values' range, the mean of a constant feature is exactly that constant.
             F.expr(f"least(greatest(avg({name}), min({name})), max({name})) AS mean"),
             sample_stddev(name).alias("stddev"),
             F.expr(f"double(min({name})) AS min_value"),
             F.expr(f"double(max({name})) AS max_value"),
         )
-        for name in CONTINUOUS
-    )
-    wide = trips.groupBy(*groups).agg(F.array(*summaries).alias("features"))
+
+    wide = trips.groupBy(*groups).agg(F.array(*map(summary, CONTINUOUS)).alias("features"))
     return wide.select(*groups, F.inline("features")).where("n_rows > 0")
 
 
@@ -120,9 +123,13 @@ def cumulative_stats(summaries: DataFrame, period: str) -> DataFrame:
         f"sum(n_rows * (mean - origin)) {so_far} AS total",
         f"sum((n_rows - 1) * pow(coalesce(stddev, 0), 2) + n_rows * pow(mean - origin, 2)) {so_far} AS squares",
     )
-    stddev = "sqrt(try_divide(greatest(squares - total * total / n, 0), n - 1))"
-    stats = sums.selectExpr(period, "feature", "n AS n_rows", "origin + total / n AS mean", f"{stddev} AS stddev")
-    return stats.withColumn("divisor", _divisor("stddev"))
+    return sums.selectExpr(
+        period,
+        "feature",
+        "n AS n_rows",
+        "origin + total / n AS mean",
+        "sqrt(try_divide(greatest(squares - total * total / n, 0), n - 1)) AS stddev",
+    ).withColumn("divisor", _divisor("stddev"))
 
 
 def _divisor(stddev: str) -> Column:

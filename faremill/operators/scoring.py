@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.losses import pooled_error_metrics
-from faremill.model.network import FARE_ROW, ForwardPass, Network, smooth_l1
+from faremill.model.forward import ForwardPass
+from faremill.model.network import FARE_ROW, Network, smooth_l1
 from faremill.operators.cleaning import is_plausible, with_calendar, with_distance
 from faremill.operators.vectors import to_matrix
-from faremill.sources.models import SHELF_BYTES, model_shelves
+from faremill.sources.models import MODEL_BATCH_BYTES, model_batches, newest_first
 from faremill.sources.storage import materialize
+from faremill.sources.tables import small_table
 from faremill.spec import CATEGORICAL, FEATURES, TARGET
 
 QUOTE_COLUMNS = ("request_id", "used_model_id", "status", "predicted_fare")
@@ -45,6 +47,13 @@ def with_errors(trips: DataFrame, network: Network) -> DataFrame:
     return scored.selectExpr("*", f"predicted_fare - {TARGET} AS error")
 
 
+def with_prediction(rides: DataFrame, network: Network) -> DataFrame:
+    """Add `predicted_fare` to raw rides, which need no fare; null for a ride that is implausible or unscorable."""
+    features = with_calendar(with_distance(rides))
+    fare = F.when(is_plausible(priced=False), predicted_fare(network))
+    return features.withColumn("predicted_fare", fare).drop("distance_km", *CATEGORICAL)
+
+
 def input_vector(network: Network) -> Column:
     """What the first hidden layer sees of a row: its embeddings, then its normalised features; null if unscorable."""
 
@@ -59,56 +68,64 @@ def input_vector(network: Network) -> Column:
     return embed(*FEATURES)
 
 
-def quote_requests(requests: DataFrame, models: DataFrame, shelf_bytes: int = SHELF_BYTES) -> DataFrame:
+def quote_requests(requests: DataFrame, models: DataFrame, batch_bytes: int = MODEL_BATCH_BYTES) -> DataFrame:
     """Add used_model_id, status and predicted_fare: a quote by the model asked for, or the reason for none.
 
     A request that names no model gets the newest. Requests are checked before they reach a
     network and are never grouped by model, so a popular model is no bottleneck.
     """
-    newest = models.orderBy(F.desc("saved_at"), F.desc("model_id")).select("model_id").first()
+    newest = newest_first(models).select("model_id").first()
     quotes = with_calendar(with_distance(requests)).withColumns(
         {
-            "used_model_id": F.coalesce("model_id", F.lit(newest and newest.model_id)),
-            "sound": is_plausible(priced=False),
-            "known": F.lit(False),
+            "used_model_id": F.coalesce("model_id", F.lit(newest.model_id if newest else None)),
+            "valid_input": is_plausible(priced=False),
+            "known_model": F.lit(False),
             "predicted_fare": F.lit(None).cast("double"),
         }
     )
-    for number, shelf in enumerate(model_shelves(models, shelf_bytes)):
-        fare = _fare_by_model(shelf, F.expr("IF(sound, used_model_id, NULL)"))
-        known = F.expr(f"known OR used_model_id IN ({', '.join(map(str, shelf))})")
-        quotes = materialize(quotes) if number else quotes
-        quotes = quotes.withColumns({"known": known, "predicted_fare": F.coalesce("predicted_fare", fare)})
+    for batch_no, networks in enumerate(model_batches(models, batch_bytes)):
+        if batch_no > 0:
+            # This keeps the networks of earlier batches out of the plan.
+            quotes = materialize(quotes)
+        fare = _fare_by_model(networks, F.expr("IF(valid_input, used_model_id, NULL)"))
+        known = F.expr(f"known_model OR used_model_id IN ({', '.join(map(str, networks))})")
+        quotes = quotes.withColumns({"known_model": known, "predicted_fare": F.coalesce("predicted_fare", fare)})
     status = """
-        CASE WHEN known IS NOT TRUE THEN 'unknown_model' WHEN sound IS NOT TRUE THEN 'bad_input'
-        WHEN predicted_fare IS NULL THEN 'unseen_category' ELSE 'ok' END
+        CASE
+            WHEN known_model IS NOT TRUE THEN 'unknown_model'
+            WHEN valid_input IS NOT TRUE THEN 'bad_input'
+            WHEN predicted_fare IS NULL THEN 'unseen_category'
+            ELSE 'ok'
+        END
     """
     return quotes.selectExpr(*requests.columns, "used_model_id", f"{status} AS status", "predicted_fare")
 
 
-def _fare_by_model(shelf: Mapping[int, Network], model_id: Column) -> Column:
+def _fare_by_model(networks: Mapping[int, Network], model_id: Column) -> Column:
     @F.arrow_udf("double")
     def predict(model_ids: pa.Array, *features: pa.Array) -> pa.Array:
         batch, fares = to_matrix(features), np.full(len(model_ids), np.nan)
-        for asked_for in shelf.keys() & model_ids.unique().to_pylist():
+        for asked_for in networks.keys() & model_ids.unique().to_pylist():
             rows = pc.indices_nonzero(pc.equal(model_ids, asked_for)).to_numpy().astype(np.intp)
-            fares[rows] = shelf[asked_for].predict(batch.take(rows, axis=1))
+            fares[rows] = networks[asked_for].predict(batch.take(rows, axis=1))
         return pa.array(fares, from_pandas=True)
 
     return predict(model_id, *FEATURES)
 
 
-def score_models(trips: DataFrame, shelves: Iterable[Mapping[int, Network]]) -> DataFrame:
+def score_models(trips: DataFrame, batches: Iterable[Mapping[int, Network]]) -> DataFrame:
     """Per model_id: scored_rows, unscored_rows, mean_prediction, rmse, mae and smooth_l1 over the trips.
 
-    One pass serves a whole shelf of networks, and only a few sums per network and batch leave it.
+    One pass serves a whole batch of networks, and only a few sums per network and Arrow batch leave it.
     """
     spark = trips.sparkSession
-    sums = spark.createDataFrame([], _MODEL_SUMS).limit(0)
-    for number, shelf in enumerate(shelves):
-        sums = materialize(sums) if number else sums
-        every_model = spark.createDataFrame(pa.table({"model_id": list(shelf)}))
-        sums = sums.unionByName(_shelf_sums(trips, shelf)).unionByName(every_model, allowMissingColumns=True)
+    sums = small_table(spark, [], _MODEL_SUMS)
+    for batch_no, networks in enumerate(batches):
+        if batch_no > 0:
+            sums = materialize(sums)
+        # A blank row keeps a model in the result even if there are no trips.
+        blanks = small_table(spark, [(model_id,) for model_id in networks], _MODEL_SUMS).coalesce(1)
+        sums = sums.unionByName(blanks).unionByName(_model_sums(trips, networks))
     return sums.groupBy("model_id").agg(
         F.expr("coalesce(sum(n_rows), 0) AS scored_rows"),
         F.expr("coalesce(sum(unscored_rows), 0) AS unscored_rows"),
@@ -117,9 +134,9 @@ def score_models(trips: DataFrame, shelves: Iterable[Mapping[int, Network]]) ->
     )
 
 
-def _shelf_sums(trips: DataFrame, shelf: Mapping[int, Network]) -> DataFrame:
-    def model_sums(model_id: int, batch: np.ndarray) -> dict:
-        fares = shelf[model_id].predict(batch)
+def _model_sums(trips: DataFrame, networks: Mapping[int, Network]) -> DataFrame:
+    def sums_of(model_id: int, batch: np.ndarray) -> dict:
+        fares = networks[model_id].predict(batch)
         scored = ~np.isnan(fares)
         errors = (fares - batch[FARE_ROW])[scored]
         return {
@@ -136,6 +153,6 @@ def _shelf_sums(trips: DataFrame, shelf: Mapping[int, Network]) -> DataFrame:
     def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = to_matrix(batch.columns)
-            yield pa.RecordBatch.from_pylist([model_sums(model_id, matrix) for model_id in shelf])
+            yield pa.RecordBatch.from_pylist([sums_of(model_id, matrix) for model_id in networks])
 
     return trips.select(*FEATURES, TARGET).mapInArrow(batch_sums, _MODEL_SUMS)

@@ -1,5 +1,6 @@
 """Running tuning trials: each fits a new network to the tuning sample, as one task of a Spark job."""
 
+import logging
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict
@@ -8,26 +9,38 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from faremill.functions.search_space import SETTINGS, random_settings
-from faremill.model.descent import Descent, Pace
-from faremill.model.network import FARE_ROW, ForwardPass, blocks
+from faremill.model.forward import ForwardPass
+from faremill.model.network import FARE_ROW, blocks
+from faremill.model.optimizer import Optimizer, Schedule
 from faremill.operators.parzen import RANDOM_TRIALS, propose
 from faremill.operators.scaling import TrainProfile
-from faremill.operators.training import MIN_BATCH_SIZE, Settings, examples, new_network, pack_examples, unpack_examples
+from faremill.operators.training import (
+    EXAMPLE_COLUMNS,
+    MIN_BATCH_SIZE,
+    Settings,
+    examples,
+    new_network,
+    pack_examples,
+    unpack_examples,
+)
 from faremill.sources.storage import materialize
+from faremill.sources.tables import small_table
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import EPOCHS, MAX_TUNING_ROWS, SEED, TUNING_BATCH_SIZE, TUNING_FIT_SHARE
 
+log = logging.getLogger(__name__)
+
 # A random sample may come out a little above its target. At 40 bytes a row, this is under 5 MB.
 MAX_SAMPLE_ROWS = int(1.1 * MAX_TUNING_ROWS)
 # A smaller sample gets smaller batches, so that an epoch has as many steps as on a full sample.
 FULL_BATCH_SAMPLE_ROWS = 50_000
 
-_RESULT = pa.schema(
+_TRIAL_RESULT = pa.schema(
     {
         "trial_no": pa.int64(),
         **dict.fromkeys(("lr", "wd", "dp"), pa.float64()),
@@ -39,8 +52,12 @@ _RESULT = pa.schema(
 )
 
 
-class TrialBench:
-    """The tuning sample, packed once and checkpointed in one copy for each trial that runs at a time."""
+class TrialRunner:
+    """Runs trials side by side on a tuning sample of checked size.
+
+    The sample is packed once and checkpointed in one copy per *slot*, a trial that runs at a time.
+    It never passes through the process that leads the search, and running a wave shuffles nothing.
+    """
 
     def __init__(self, sample: DataFrame, profile: TrainProfile, parallelism: int):
         if parallelism < 1:
@@ -48,20 +65,23 @@ class TrialBench:
         if (rows := sample.count()) > MAX_SAMPLE_ROWS:
             raise ValueError(f"A trial holds its sample in memory; {rows} rows are more than {MAX_SAMPLE_ROWS}.")
 
-        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            batches = list(batches)
-            yield pa.record_batch({"trips": pack_examples(pa.Table.from_batches(batches)) if batches else [b""]})
-
-        sample_row = examples(sample, profile.means, profile.stddevs).repartition(1).mapInArrow(packed, "trips binary")
-        copies = sample_row.selectExpr("trips", f"explode(sequence(0, {parallelism - 1})) AS slot")
+        ordered = examples(sample, profile.means, profile.stddevs, key=F.xxhash64(*EXAMPLE_COLUMNS))
+        packed = ordered.repartition(1).mapInArrow(_pack_sample, "trips binary")
+        copies = packed.selectExpr("trips", f"explode(sequence(0, {parallelism - 1})) AS slot")
         self._copies = materialize(copies.repartitionById(parallelism, "slot"))
-        self._profile, self.parallelism = profile, parallelism
+        self._profile = profile
+        self.parallelism = parallelism
 
     def run(self, trials: Mapping[int, Settings]) -> DataFrame:
         """One row per numbered trial with its holdout RMSE, which is null if the trial failed or diverged."""
         listed = list(trials.items())
         by_slot = [listed[slot :: self.parallelism] for slot in range(self.parallelism)]
-        return self._copies.mapInArrow(partial(_run_slots, self._profile, by_slot), from_arrow_schema(_RESULT))
+        return self._copies.mapInArrow(partial(_run_slots, self._profile, by_slot), from_arrow_schema(_TRIAL_RESULT))
+
+
+def _pack_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    yield pa.record_batch({"trips": pack_examples(pa.Table.from_batches(batches)) if batches else [b""]})
 
 
 def _run_slots(
@@ -69,74 +89,85 @@ def _run_slots(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for slot, packed in zip(batch["slot"].to_pylist(), batch["trips"]):
-            sample = unpack_examples(packed)
-            order = np.random.default_rng(SEED).permutation(sample.shape[1])
-            sides = np.split(order, [math.floor(Fraction(str(TUNING_FIT_SHARE)) * len(order))])
-            fit, holdout = (sample.take(side, axis=1) for side in sides)
+            fit, holdout = _fit_and_holdout(unpack_examples(packed))
             results = [
-                {"trial_no": number, **asdict(settings), **_try_settings(profile, settings, fit, holdout)}
-                for number, settings in by_slot[slot]
+                {"trial_no": trial_no, **asdict(settings), **_run_trial(profile, settings, fit, holdout)}
+                for trial_no, settings in by_slot[slot]
             ]
-            yield pa.RecordBatch.from_pylist(results, _RESULT)
+            yield pa.RecordBatch.from_pylist(results, _TRIAL_RESULT)
+
+
+def _fit_and_holdout(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.random.default_rng(SEED).permutation(sample.shape[1])
+    fit_rows = math.floor(Fraction(str(TUNING_FIT_SHARE)) * len(order))
+    return sample.take(order[:fit_rows], axis=1), sample.take(order[fit_rows:], axis=1)
 
 
-def _try_settings(profile: TrainProfile, settings: Settings, fit: np.ndarray, holdout: np.ndarray) -> dict:
+def _run_trial(profile: TrainProfile, settings: Settings, fit: np.ndarray, holdout: np.ndarray) -> dict:
     result = {"fit_rows": fit.shape[1], "holdout_rows": holdout.shape[1]}
     if not fit.size:
         return {**result, "failure": "The sample has no rows to fit."}
     result["baseline_rmse"] = _rmse(fit[FARE_ROW].mean(dtype=np.float64), holdout)
 
-    rows = fit.shape[1] + holdout.shape[1]
-    scaled_down = max(TUNING_BATCH_SIZE * rows // MAX_TUNING_ROWS, MIN_BATCH_SIZE)
-    pace = Pace(settings.lr, settings.wd, TUNING_BATCH_SIZE if rows >= FULL_BATCH_SAMPLE_ROWS else scaled_down)
+    schedule = Schedule(settings.lr, settings.wd, _batch_size(fit.shape[1] + holdout.shape[1]))
     random = np.random.default_rng(SEED)
     try:
         with np.errstate(over="raise", invalid="raise"):
-            descent = Descent(new_network(profile, settings))
+            optimizer = Optimizer(new_network(profile, settings))
             for epoch in range(EPOCHS):
-                descent.sweep(fit, pace, (epoch / EPOCHS, (epoch + 1) / EPOCHS), random)
-            network = descent.network()
+                optimizer.train_on(fit, schedule, (epoch / EPOCHS, (epoch + 1) / EPOCHS), random)
+            network = optimizer.network()
             rmse = _rmse(np.concatenate([ForwardPass(network, block).fares for block in blocks(holdout)]), holdout)
-    except (ArithmeticError, ValueError) as error:
-        return {**result, "failure": repr(error)}
+    except ArithmeticError:
+        rmse = math.nan
     return {**result, "rmse": rmse} if math.isfinite(rmse) else {**result, "failure": "The fit diverged."}
 
 
+def _batch_size(sample_rows: int) -> int:
+    if sample_rows >= FULL_BATCH_SAMPLE_ROWS:
+        return TUNING_BATCH_SIZE
+    return max(TUNING_BATCH_SIZE * sample_rows // MAX_TUNING_ROWS, MIN_BATCH_SIZE)
+
+
 def _rmse(fares: np.ndarray, trips: np.ndarray) -> float:
     return float(np.sqrt(np.square(fares - trips[FARE_ROW]).mean()))
 
 
-def run_search(bench: TrialBench, warehouse: Warehouse, max_evals: int, seed: int = SEED) -> DataFrame:
+def run_search(runner: TrialRunner, warehouse: Warehouse, max_evals: int, seed: int = SEED) -> DataFrame:
     """Run the trials 1..max_evals that the run's log lacks, and return the log with `is_best`.
 
-    Trials run in waves as wide as the bench, and each wave is logged as it ends. The first twenty
+    Trials run in waves as wide as the runner, and each wave is logged as it ends. The first twenty
     have random settings; later ones are proposed by the Parzen estimator from the log so far.
     """
     if max_evals < 1:
         raise ValueError("A search needs at least one trial.")
-    log_name = warehouse.own("trials")
-    done = warehouse.table(log_name).count() if warehouse.finished(log_name) else 0
-    random_slots = _slots(warehouse, range(1, RANDOM_TRIALS + 1))
-    settings = _by_number(random_slots.withColumns(random_settings(seed, "run_id", "trial_no")))
+    spark, log_name = warehouse.spark, warehouse.run_table("trials")
+    done = warehouse.table(log_name).count() if warehouse.exists(log_name) else 0
+    drawn = _slots(spark, range(1, RANDOM_TRIALS + 1)).withColumns(random_settings(seed, "run_id", "trial_no"))
+    settings = _by_trial_no(drawn)
 
     while done < max_evals:
         guided = done >= RANDOM_TRIALS
-        wave = range(done + 1, min(done + bench.parallelism, max_evals, max_evals if guided else RANDOM_TRIALS) + 1)
+        phase_end = max_evals if guided else min(max_evals, RANDOM_TRIALS)
+        wave = range(done + 1, min(done + runner.parallelism, phase_end) + 1)
         if guided:
-            history = warehouse.table(log_name).selectExpr("0L AS run_id", "trial_no AS trial_id", "rmse AS loss", *SETTINGS)
-            settings = _by_number(propose(_slots(warehouse, wave), history, min_finished=1, seed=seed))
-        marks = {"trial_no": F.col("trial_no").cast("int"), "guided": F.lit(guided), "attempt": F.lit(warehouse.attempt)}
-        warehouse.append(log_name, bench.run({number: settings[number] for number in wave}).withColumns(marks))
+            history = warehouse.table(log_name).selectExpr("*", "0L AS run_id", "trial_no AS trial_id", "rmse AS loss")
+            settings = _by_trial_no(propose(_slots(spark, wave), history, min_finished=1, seed=seed))
+        results = runner.run({trial_no: settings[trial_no] for trial_no in wave}).withColumns(
+            {"trial_no": F.col("trial_no").cast("int"), "guided": F.lit(guided), "attempt": F.lit(warehouse.attempt)}
+        )
+        warehouse.append(log_name, results)
         done = wave[-1]
+        log.info("%d of %d trials are done.", done, max_evals)
 
-    log = warehouse.table(log_name)
-    best = log.where("rmse IS NOT NULL").orderBy("rmse", "trial_no").first()
-    return log.withColumn("is_best", F.col("trial_no").eqNullSafe(best and best.trial_no))
+    trials = warehouse.table(log_name)
+    best = trials.where("rmse IS NOT NULL").orderBy("rmse", "trial_no").first()
+    return trials.withColumn("is_best", F.col("trial_no").eqNullSafe(best.trial_no if best else None))
 
 
-def _slots(warehouse: Warehouse, numbers: range) -> DataFrame:
-    return warehouse.spark.createDataFrame(pa.table({"run_id": [0] * len(numbers), "trial_no": numbers}))
+def _slots(spark: SparkSession, trial_numbers: range) -> DataFrame:
+    return small_table(spark, [(0, trial_no) for trial_no in trial_numbers], "run_id bigint, trial_no bigint")
 
 
-def _by_number(trials: DataFrame) -> dict[int, Settings]:
-    return {row.trial_no: Settings.from_row(row) for row in trials.collect()}
+def _by_trial_no(trials: DataFrame) -> dict[int, Settings]:
+    return {row.trial_no: Settings.from_row(row) for row in trials.select("trial_no", *SETTINGS).collect()}

@@ -1,24 +1,44 @@
 """Dividing rows into train and valid sides, and drawing samples.
 
-Every function adds a column or a filter that depends only on the rows' own values. No row can land
-on both sides, and a task that is run again after a failure makes the same choices.
+Every choice depends only on the rows' own values. No row can land on both sides, and a task that is
+run again after a failure makes the same choices.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.clock import epoch_micros
 from faremill.functions.draws import key_share, random_bits, uniform
-from faremill.operators.ordering import with_random_position
+from faremill.operators.joins import join_lookup
+from faremill.operators.ordering import with_random_position, with_row_key
 from faremill.operators.quantiles import Quantile, exact_quantiles
 from faremill.spec import PICKUP_TIME, SEED, TRAIN_FRACTION, TUNING_FIT_SHARE
 
-# From 2005 to 2035, in microseconds since 1970.
+SplitKind = Literal["random", "chronological", "keyed"]
+
+# Where the search for an exact cut begins: 2005 to 2035, in microseconds since 1970. It affects speed only.
 _USUAL_TIMES = (1.1e15, 2.05e15)
 
 
+def with_split(
+    trips: DataFrame, kind: SplitKind = "keyed", train_fraction: float = TRAIN_FRACTION, rank_error: float = 0.0
+) -> DataFrame:
+    """Add each trip's side, 'train' or 'valid', as `split`. `rank_error` applies to the chronological cut."""
+    if not 0 < train_fraction <= 1:
+        raise ValueError(f"The train fraction must lie above 0 and up to 1, not at {train_fraction}.")
+    match kind:
+        case "keyed":
+            return trips.withColumn("split", keyed_side(train_fraction))
+        case "chronological":
+            return trips.withColumn("split", chronological_side(trips, train_fraction, rank_error))
+        case "random":
+            return with_row_key(trips).withColumn("split", random_side(train_fraction))
+    raise ValueError(f"Unknown kind of split: {kind!r}.")
+
+
 def keyed_side(train_fraction: float = TRAIN_FRACTION) -> Column:
     """The side by a hash of trip_id: the same for all copies, runs and engines. A trip without id is train."""
     return _side(key_share("trip_id") >= train_fraction)
@@ -32,7 +52,7 @@ def random_side(train_fraction: float = TRAIN_FRACTION, seed: int = SEED) -> Col
 def chronological_side(trips: DataFrame, train_fraction: float = TRAIN_FRACTION, rank_error: float = 0.0) -> Column:
     """The side by pickup time: valid from the `train_fraction` quantile of these trips on, ties included."""
     if rank_error:
-        cuts = trips.select(epoch_micros(PICKUP_TIME).alias("time")).approxQuantile("time", [train_fraction], rank_error)
+        cuts = _pickup_times(trips).approxQuantile("time", [train_fraction], rank_error)
     else:
         cuts = [cut.value for cut in time_cuts(trips, [train_fraction])]
     return _side(epoch_micros(PICKUP_TIME) >= F.lit(cuts[0] if cuts else None))
@@ -40,20 +60,34 @@ def chronological_side(trips: DataFrame, train_fraction: float = TRAIN_FRACTION,
 
 def time_cuts(trips: DataFrame, shares: Sequence[float]) -> list[Quantile]:
     """Exact quantiles of the pickup time, in microseconds since 1970; none without trips."""
-    times = trips.select(epoch_micros(PICKUP_TIME).alias("time"))
-    return exact_quantiles(times, {"time": _USUAL_TIMES}, shares).get("time", [])
+    return exact_quantiles(_pickup_times(trips), {"time": _USUAL_TIMES}, shares).get("time", [])
+
+
+def _pickup_times(trips: DataFrame) -> DataFrame:
+    return trips.select(epoch_micros(PICKUP_TIME).alias("time"))
 
 
 def _side(is_valid: Column) -> Column:
     return F.when(is_valid, "valid").otherwise("train")
 
 
-def sample_about(keyed: DataFrame, wanted_rows: float, total_rows: int, seed: int = SEED) -> DataFrame:
-    """About `wanted_rows` of the rows, which need a `row_key`, each kept independently of the others."""
-    return keyed.where(uniform(random_bits(f"{seed}:sample", "row_key")) < wanted_rows / max(total_rows, 1))
+def sample_about(trips: DataFrame, wanted_rows: float, total_rows: int, seed: int = SEED) -> DataFrame:
+    """About `wanted_rows` of the `total_rows` trips, each row kept independently of all others.
+
+    Rows with a `row_key` are simply filtered. Without one, copies of a trip can be told apart only by
+    counting them, so the draw is made on the trip ids alone and the few drawn trips are looked up.
+    """
+    if total_rows <= wanted_rows:
+        return trips
+    is_drawn = uniform(random_bits(f"{seed}:sample", "row_key")) < wanted_rows / total_rows
+    if "row_key" in trips.columns:
+        return trips.where(is_drawn)
+    drawn = with_row_key(trips.select("trip_id")).where(is_drawn).groupBy("trip_id").agg(F.count("*").alias("copies"))
+    found = join_lookup(trips, drawn, ["trip_id"], salt_by=F.monotonically_increasing_id(), row_bytes=32)
+    return found.dropDuplicates(["trip_id"]).selectExpr("*", "explode(sequence(1, copies))").select(*trips.columns)
 
 
 def holdout_split(keyed: DataFrame, fit_share: float = TUNING_FIT_SHARE, seed: int = SEED) -> DataFrame:
-    """Shuffle rows with a `row_key` and mark exactly the first floor(fit_share * n) 'fit', the rest 'holdout'."""
+    """Shuffle rows with a `row_key`, and mark exactly the first floor(fit_share * n) 'fit', the rest 'holdout'."""
     side = F.expr(f"IF(position < floor({fit_share}BD * group_rows), 'fit', 'holdout')")
     return with_random_position(keyed, seed).withColumn("split", side).drop("group_rows")

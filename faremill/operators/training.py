@@ -10,19 +10,19 @@ restarted job arrives at the same network.
 import json
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, fields
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from faremill.functions.draws import random_bits
 from faremill.functions.losses import error_metrics
-from faremill.model.descent import Descent, Pace, initial_numbers
 from faremill.model.network import Layout, Network, embedding_width
-from faremill.operators.ordering import with_row_key
+from faremill.model.optimizer import Optimizer, Schedule, initial_parameters
 from faremill.operators.scaling import TrainProfile, standardized
 from faremill.operators.scoring import with_errors
 from faremill.operators.vectors import pack, sum_vectors, to_matrix, unpack
@@ -41,20 +41,21 @@ HISTORY_COLUMNS = ("epoch", "train_rows", "train_loss", "valid_loss", "rmse")
 STEPS_PER_EPOCH = 64
 MAX_WAVE_LOADS = 8192
 MAX_LOAD_ROWS = 32 * BATCH_SIZE
+
 # Full batches would give a smaller input too few steps to learn. Its batches shrink instead, and
-# its peak rate is held within the range in which such short fits converge.
+# its loads per wave and its peak rate are held within ranges in which such short fits converge.
 FULL_BATCH_ROWS = 10_000_000
 SMALL_INPUT_LOADS = (2, 8)
 SMALL_INPUT_RATES = (0.03, 0.08)
 MIN_BATCH_SIZE = 32
 
-# A task reads one load at a time, however small the files are.
-_ONE_LOAD_AT_A_TIME = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1, "spark.sql.files.openCostInBytes": "1g"}
+# With files this costly to open, Spark gives each load a task of its own, however small it is.
+_ONE_TASK_PER_FILE = {"spark.sql.files.openCostInBytes": "1g"}
 
 
 @dataclass(frozen=True)
 class Settings:
-    """A point of the search space."""
+    """A point of the search space: learning rate, weight decay, dropout and the hidden layers."""
 
     lr: float
     wd: float
@@ -80,7 +81,8 @@ def new_network(profile: TrainProfile, settings: Settings, seed: int = SEED) ->
     if not profile.rows:
         raise ValueError("There are no train rows, so no network can be fitted.")
     layout = Layout([(count, embedding_width(count)) for count in profile.categories], settings.widths)
-    return Network(layout, initial_numbers(layout, profile.mean_fare, seed), profile.means, profile.stddevs, settings.dp)
+    parameters = initial_parameters(layout, profile.mean_fare, seed)
+    return Network(layout, parameters, profile.means, profile.stddevs, settings.dp)
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ class FitPlan:
     epochs: int
     waves: int
     loads: int
-    pace: Pace
+    schedule: Schedule
     seed: int = SEED
 
     @classmethod
@@ -99,47 +101,48 @@ class FitPlan:
         if epochs < 1 or budget_rows < 4 * MIN_BATCH_SIZE:
             raise ValueError(f"Training needs an epoch and memory for {4 * MIN_BATCH_SIZE} rows at the least.")
         if rows >= FULL_BATCH_ROWS:
-            loads, batch_size = min(math.ceil(rows / (STEPS_PER_EPOCH * BATCH_SIZE)), MAX_WAVE_LOADS), BATCH_SIZE
+            loads = min(math.ceil(rows / (STEPS_PER_EPOCH * BATCH_SIZE)), MAX_WAVE_LOADS)
+            batch_size = BATCH_SIZE
         else:
-            loads = _within(rows // (2 * STEPS_PER_EPOCH * MIN_BATCH_SIZE), SMALL_INPUT_LOADS)
+            loads = _clamp(rows // (2 * STEPS_PER_EPOCH * MIN_BATCH_SIZE), *SMALL_INPUT_LOADS)
             batch_size = max(rows // (STEPS_PER_EPOCH * loads), MIN_BATCH_SIZE)
         # Loads are dealt at random, so they are planned six standard deviations below the budget.
         load_rows = min(budget_rows - 6 * math.sqrt(budget_rows), MAX_LOAD_ROWS)
-        return cls(epochs, max(1, math.ceil(rows / (loads * load_rows))), loads, Pace(peak_rate, weight_decay, batch_size))
+        waves = max(1, math.ceil(rows / (loads * load_rows)))
+        return cls(epochs, waves, loads, Schedule(peak_rate, weight_decay, batch_size))
 
     @classmethod
     def for_settings(cls, rows: int, settings: Settings, epochs: int, budget_rows: float) -> "FitPlan":
         """The plan for tuned settings. Their rate grows by the ratio of training to tuning batches."""
         peak_rate = BATCH_SIZE_RATIO * settings.lr
         if rows < FULL_BATCH_ROWS:
-            peak_rate = _within(peak_rate, SMALL_INPUT_RATES)
+            peak_rate = _clamp(peak_rate, *SMALL_INPUT_RATES)
         return cls.for_rows(rows, peak_rate, settings.wd, epochs, budget_rows)
 
+    @classmethod
+    def from_json(cls, text: str) -> "FitPlan":
+        """The plan that `to_json` wrote."""
+        values = json.loads(text)
+        return cls(**{**values, "schedule": Schedule(**values["schedule"])})
 
-def _within[Number: (int, float)](value: Number, limits: tuple[Number, Number]) -> Number:
-    return min(max(value, limits[0]), limits[1])
+    def to_json(self) -> str:
+        """The plan as text, for a checkpoint."""
+        return json.dumps(asdict(self))
 
 
-@dataclass(frozen=True)
-class Epoch:
-    """A fit as it stands after an epoch, with the rows that the epoch used and their mean loss."""
-
-    number: int
-    descent: Descent
-    rows: int = 0
-    train_loss: float | None = None
+def _clamp[Number: (int, float)](value: Number, low: Number, high: Number) -> Number:
+    return min(max(value, low), high)
 
 
-def examples(trips: DataFrame, means: tuple[float, ...], stddevs: tuple[float, ...]) -> DataFrame:
-    """The trips as a training loop needs them: standardised, in single precision, with a `row_key`."""
-    keyed = with_row_key(trips.select(*(name for name in (*EXAMPLE_COLUMNS, "row_key") if name in trips.columns)))
-    narrowed = (f"float({name}) AS {name}" for name in EXAMPLE_COLUMNS)
-    return keyed.withColumns(standardized(means, stddevs)).selectExpr("row_key", *narrowed)
+def examples(trips: DataFrame, means: Sequence[float], stddevs: Sequence[float], key: Column) -> DataFrame:
+    """The trips as a training loop needs them: standardised, in single precision, with a `key` to order them by."""
+    scaled = trips.withColumns({"key": key, **standardized(means, stddevs)})
+    return scaled.selectExpr("key", *(f"float({name}) AS {name}" for name in EXAMPLE_COLUMNS))
 
 
 def pack_examples(rows: pa.Table) -> pa.Array:
     """Rows of `examples` as one binary value, in an order that does not depend on their arrival."""
-    return pack(to_matrix(rows.sort_by("row_key").select(EXAMPLE_COLUMNS).columns, np.float32))
+    return pack(to_matrix(rows.sort_by("key").select(EXAMPLE_COLUMNS).columns, np.float32))
 
 
 def unpack_examples(value: pa.BinaryScalar) -> np.ndarray:
@@ -147,32 +150,18 @@ def unpack_examples(value: pa.BinaryScalar) -> np.ndarray:
     return unpack(value, len(EXAMPLE_COLUMNS), np.float32)
 
 
-def fit_epochs(train: DataFrame, plan: FitPlan, done: Epoch) -> Iterator[Epoch]:
-    """Run the epochs of the plan that follow `done`, yielding the state after each."""
-    spark, network, state = train.sparkSession, done.descent.network(), done.descent.state
-    if done.number >= plan.epochs:
-        return
-    loads = stored_loads(train, network, plan)
-    for epoch in range(done.number, plan.epochs):
-        rows = loss = 0.0
-        for wave in range(plan.waves):
-            sweep = partial(_sweep_loads, network, state, plan, epoch * plan.waves + wave)
-            with overriding(spark, _ONE_LOAD_AT_A_TIME):
-                sums = sum_vectors(loads.where(f"wave = {wave}"), sweep, at_most=plan.loads)
-            if sums is not None:
-                rows, loss, state = rows + sums[0], loss + sums[1], (sums[2:] / sums[0]).astype(np.float32)
-        yield Epoch(epoch + 1, Descent(network, state), int(rows), float(loss / rows) if rows else None)
-
-
 def stored_loads(train: DataFrame, network: Network, plan: FitPlan) -> DataFrame:
-    """One row, in a file of its own, per load. Waves then read just their loads, with no further shuffle."""
+    """One row, in a file of its own, per load. Waves then read just their loads, with no further shuffle.
+
+    Rows are dealt by their distinct `monotonic_id`, so that even a flood of copies spreads evenly.
+    """
 
-    def packed(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        return pa.table({"load_no": [key[0].as_py()], "trips": pack_examples(rows)})
+    def packed(load_no: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        return pa.table({"load_no": [load_no[0].as_py()], "trips": pack_examples(rows)})
 
     loads = (
-        examples(train, network.feature_mean, network.feature_stddev)
-        .selectExpr("*", f"pmod(row_key, {plan.waves * plan.loads}) AS load_no")
+        examples(train, network.feature_mean, network.feature_stddev, random_bits(plan.seed, "monotonic_id"))
+        .withColumn("load_no", F.pmod("key", F.lit(plan.waves * plan.loads)))
         .groupBy("load_no")
         .applyInArrow(packed, "load_no bigint, trips binary")
         .selectExpr("*", f"load_no div {plan.loads} AS wave")
@@ -182,27 +171,55 @@ def stored_loads(train: DataFrame, network: Network, plan: FitPlan) -> DataFrame
     return train.sparkSession.read.schema(loads.schema).parquet(folder)
 
 
-def _sweep_loads(
+@dataclass(frozen=True)
+class Epoch:
+    """A fit as it stands after an epoch, with the rows that the epoch used and their mean loss."""
+
+    number: int
+    optimizer: Optimizer
+    rows: int = 0
+    train_loss: float | None = None
+
+
+def fit_epochs(train: DataFrame, plan: FitPlan, done: Epoch) -> Iterator[Epoch]:
+    """Run the epochs of the plan that follow `done`, yielding the state after each."""
+    if done.number >= plan.epochs:
+        return
+    network, state = done.optimizer.network(), done.optimizer.state
+    loads = stored_loads(train, network, plan)
+    for epoch in range(done.number, plan.epochs):
+        rows = loss = 0.0
+        for wave in range(plan.waves):
+            train_on_loads = partial(_train_on_loads, network, state, plan, epoch * plan.waves + wave)
+            with overriding(train.sparkSession, _ONE_TASK_PER_FILE):
+                sums = sum_vectors(loads.where(F.col("wave") == wave), train_on_loads, tasks=plan.loads)
+            if sums is not None:
+                wave_rows, wave_loss, weighted_states = sums[0], sums[1], sums[2:]
+                rows, loss, state = rows + wave_rows, loss + wave_loss, weighted_states / wave_rows
+        yield Epoch(epoch + 1, Optimizer(network, state), int(rows), float(loss / rows) if rows else None)
+
+
+def _train_on_loads(
     network: Network, state: np.ndarray, plan: FitPlan, waves_done: int, loads: pa.RecordBatch
 ) -> Iterator[np.ndarray]:
     """Per load: its rows, the sum of their losses, and the state after its steps times its rows."""
     all_waves = plan.epochs * plan.waves
+    span = waves_done / all_waves, (waves_done + 1) / all_waves
     for load_no, packed in zip(loads["load_no"].to_pylist(), loads["trips"]):
-        trips, descent = unpack_examples(packed), Descent(network, state)
-        random = np.random.default_rng([plan.seed, waves_done, load_no])
-        loss = descent.sweep(trips, plan.pace, (waves_done / all_waves, (waves_done + 1) / all_waves), random)
-        yield np.concatenate([[trips.shape[1], loss], trips.shape[1] * descent.state.astype(np.float64)])
+        trips, optimizer = unpack_examples(packed), Optimizer(network, state)
+        loss = optimizer.train_on(trips, plan.schedule, span, np.random.default_rng([plan.seed, waves_done, load_no]))
+        yield np.concatenate([[trips.shape[1], loss], trips.shape[1] * optimizer.state.astype(np.float64)])
 
 
 def fitted(train: DataFrame, start: Network, plan: FitPlan) -> Network:
     """The network after all epochs of the plan, without validation or checkpoints."""
-    *_, last = fit_epochs(train, plan, Epoch(0, Descent(start)))
-    return last.descent.network()
+    *_, last = fit_epochs(train, plan, Epoch(0, Optimizer(start)))
+    return last.optimizer.network()
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A finished fit, its RMSE on the valid rows and the number of epochs that it found already stored."""
+    """A finished fit, its RMSE on the valid rows, and the number of epochs that it found already stored."""
 
     network: Network
     rmse: float | None
@@ -214,32 +231,34 @@ def fit(train: DataFrame, valid: DataFrame, start: Network, plan: FitPlan, wareh
 
     A checkpoint holds the network, the optimiser's state and the plan. The valid rows are only reported on.
     """
-    done, rmse = Epoch(0, Descent(start)), None
-    if warehouse.finished(warehouse.own("epochs")):
-        stored = warehouse.table(warehouse.own("epochs")).orderBy(F.desc("epoch")).first()
-        planned = json.loads(stored.plan)
-        plan, rmse = FitPlan(**{**planned, "pace": Pace(**planned["pace"])}), stored.rmse
-        done = Epoch(stored.epoch, Descent(Model.from_row(stored).network, np.frombuffer(stored.state, np.float32)))
-
-    epoch = done
+    checkpoints, done, rmse = warehouse.run_table("epochs"), Epoch(0, Optimizer(start)), None
+    if warehouse.exists(checkpoints):
+        stored = warehouse.table(checkpoints).orderBy(F.desc("epoch")).first()
+        done = Epoch(stored.epoch, Optimizer(Model.from_row(stored).network, np.frombuffer(stored.state, np.float32)))
+        plan, rmse = FitPlan.from_json(stored.plan), stored.rmse
+        log.info("Resuming after epoch %d of %d.", done.number, plan.epochs)
+
+    network = done.optimizer.network()
     for epoch in fit_epochs(train, plan, done):
-        network = epoch.descent.network()
+        network = epoch.optimizer.network()
         errors = with_errors(valid, network.covering_all_categories())
         ((valid_loss, rmse),) = errors.agg(*error_metrics("smooth_l1", "rmse")).collect()
         log.info("Epoch %d: train loss %s, valid loss %s, RMSE %s", epoch.number, epoch.train_loss, valid_loss, rmse)
-        figures = {"train_loss": epoch.train_loss, "valid_loss": valid_loss, "rmse": rmse}
-        checkpoint = {
-            "epoch": F.lit(epoch.number),
-            "train_rows": F.lit(epoch.rows).cast("bigint"),
-            **{name: F.lit(value).cast("double") for name, value in figures.items()},
-            "state": F.lit(epoch.descent.state.tobytes()),
-            "plan": F.lit(json.dumps(asdict(plan))),
-        }
-        model = models_frame(warehouse.spark, Model(f"epoch {epoch.number}", network))
-        warehouse.append(warehouse.own("epochs"), model.withColumns(checkpoint))
-    return Fit(epoch.descent.network(), rmse, done.number)
+        checkpoint = models_frame(warehouse.spark, Model(f"epoch {epoch.number}", network)).withColumns(
+            {
+                "epoch": F.lit(epoch.number),
+                "train_rows": F.lit(epoch.rows).cast("bigint"),
+                "train_loss": F.lit(epoch.train_loss).cast("double"),
+                "valid_loss": F.lit(valid_loss).cast("double"),
+                "rmse": F.lit(rmse).cast("double"),
+                "state": F.lit(epoch.optimizer.state.tobytes()),
+                "plan": F.lit(plan.to_json()),
+            }
+        )
+        warehouse.append(checkpoints, checkpoint)
+    return Fit(network, rmse, done.number)
 
 
 def fit_history(warehouse: Warehouse) -> DataFrame:
     """One row per finished epoch of the run's fit, with its losses and validation RMSE."""
-    return warehouse.table(warehouse.own("epochs")).select(*HISTORY_COLUMNS)
+    return warehouse.table(warehouse.run_table("epochs")).select(*HISTORY_COLUMNS)

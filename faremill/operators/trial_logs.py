@@ -1,4 +1,4 @@
-"""Reading logs of past searches. Functions take `distinct_trials` unless said otherwise."""
+"""Reading logs of past searches. Functions take the rows of `distinct_trials` unless said otherwise."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +7,12 @@ from faremill.functions.numeric import is_finite
 from faremill.functions.schedule import one_cycle_rate
 from faremill.functions.search_space import MAX_LAYERS, layer_widths, parameter_count, random_settings
 from faremill.operators.joins import join_lookup
-from faremill.operators.ordering import expand, in_slabs, running
+from faremill.operators.ordering import expand, with_ranges, with_running_totals
 from faremill.operators.quantiles import grouped_quantiles
 from faremill.sources.storage import materialize
 from faremill.spec import BATCH_SIZE, BATCH_SIZE_RATIO, EPOCHS, MAX_EVALS, SEED
 
-# The bucket of each setting: half decades, tenths, and steps of eight for the layers in use.
+# The bucket of each setting, before rounding down: half decades, tenths, and steps of eight for the layers in use.
 _BUCKETS = {
     "lr": "2 * log10(lr)",
     "wd": "2 * log10(wd)",
@@ -28,7 +28,7 @@ def finished_loss() -> Column:
 
 
 def distinct_trials(log: DataFrame) -> DataFrame:
-    """Each logged trial once. Its loss is null unless it finished."""
+    """Each trial of a raw log once. Its loss is null unless it finished."""
     return log.drop("finished_at").withColumn("loss", finished_loss()).distinct()
 
 
@@ -50,12 +50,15 @@ def architectures(trials: DataFrame) -> DataFrame:
 
 def winners(runs: DataFrame, trials: DataFrame) -> DataFrame:
     """Per run, its trial counts and its winner's settings, with the rate adjusted for the final training."""
-    best = winner("lr", "wd", "dp", layer_widths().alias("widths"))
-    outcomes = trials.groupBy("run_id").agg(F.count("*").alias("n"), F.count("loss").alias("done"), best.alias("best"))
+    outcomes = trials.groupBy("run_id").agg(
+        F.count("*").alias("n_trials"),
+        F.count("loss").alias("n_finished"),
+        winner("lr", "wd", "dp", layer_widths().alias("widths")).alias("best"),
+    )
     return runs.join(outcomes, "run_id", "left").selectExpr(
         *runs.columns,
-        "coalesce(n, 0) AS n_trials",
-        "coalesce(done, 0) AS n_finished",
+        "coalesce(n_trials, 0) AS n_trials",
+        "coalesce(n_finished, 0) AS n_finished",
         "best.trial_id AS best_trial_id",
         *(f"best.{name}" for name in ("loss", "lr", "wd", "dp", "widths")),
         f"{BATCH_SIZE_RATIO} * best.lr AS adjusted_lr",
@@ -70,9 +73,12 @@ def rate_schedules(runs: DataFrame, trials: DataFrame) -> DataFrame:
         f"batches * coalesce(number_of_epochs, {EPOCHS}) AS steps",
     )
     planned = winners(lengths, trials).where("adjusted_lr IS NOT NULL").select(*lengths.columns, "adjusted_lr")
-    rate = one_cycle_rate(F.col("adjusted_lr"), F.expr("step / steps"))
-    epoch = F.expr("int(step div batches + 1) AS epoch")
-    return expand(planned, "steps", "step").select("run_id", "step", epoch, rate.alias("learning_rate"))
+    return expand(planned, "steps", "step").select(
+        "run_id",
+        "step",
+        F.expr("int(step div batches + 1) AS epoch"),
+        one_cycle_rate(F.col("adjusted_lr"), F.expr("step / steps")).alias("learning_rate"),
+    )
 
 
 def draw_trials(runs: DataFrame, seed: int = SEED) -> DataFrame:
@@ -84,10 +90,11 @@ def draw_trials(runs: DataFrame, seed: int = SEED) -> DataFrame:
 
 def progress(trials: DataFrame) -> DataFrame:
     """For each trial, its run's best loss so far, whether it improved on it, and the gap to the final best."""
-    slabbed = in_slabs(trials.select("trial_id", "run_id", "loss"), "run_id", "trial_id")
-    numbered = running(slabbed, ["run_id"], ["trial_id"], sums={"place": F.lit(1)})
-    entry = F.expr("IF(loss IS NULL, NULL, struct(loss, place))")
-    return running(numbered, ["run_id"], ["trial_id"], minima={"best": entry}).selectExpr(
+    ranged = with_ranges(trials.select("trial_id", "run_id", "loss"), "run_id", "trial_id")
+    numbered = with_running_totals(ranged, ["run_id"], ["trial_id"], sums={"place": F.lit(1)})
+    # The least of these structs is the lowest loss so far, with the place of the first trial to reach it.
+    result = F.expr("IF(loss IS NULL, NULL, struct(loss, place))")
+    return with_running_totals(numbered, ["run_id"], ["trial_id"], minima={"best": result}).selectExpr(
         "trial_id",
         "run_id",
         "int(place) AS trial_no",
@@ -104,12 +111,14 @@ def setting_effects(trials: DataFrame) -> DataFrame:
     lowest = finished.groupBy("run_id").agg(F.min("loss").alias("lowest"))
     buckets = ", ".join(f"'{name}', int(floor({bucket}))" for name, bucket in _BUCKETS.items())
     excesses = materialize(
-        join_lookup(finished, lowest, ["run_id"], spread_by="trial_id", row_bytes=32)
+        join_lookup(finished, lowest, ["run_id"], salt_by="trial_id", row_bytes=32)
         .selectExpr("loss - lowest AS excess", f"stack({len(_BUCKETS)}, {buckets}) AS (setting, bucket)")
         .where("bucket IS NOT NULL")
     )
     keys = ["setting", "bucket"]
     summary = excesses.groupBy(*keys).agg(
-        F.expr("count(*) AS n_trials"), F.expr("count_if(excess = 0) AS n_winners"), F.expr("avg(excess) AS mean_excess")
+        F.expr("count(*) AS n_trials"),
+        F.expr("count_if(excess = 0) AS n_winners"),
+        F.expr("avg(excess) AS mean_excess"),
     )
     return summary.join(grouped_quantiles(excesses, keys, "excess", {"median_excess": 0.5}), keys)

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from faremill.functions.clock import month_of
 from faremill.operators.cleaning import is_plausible, plausible, with_calendar, with_distance
+from faremill.operators.joins import join_lookup
 from faremill.operators.scaling import cumulative_stats, feature_summaries
 from faremill.sources.storage import materialize
 from faremill.sources.warehouse import Warehouse
-from faremill.spec import COORDINATES, MODEL_COLUMNS, PICKUP_TIME, TARGET
+from faremill.spec import MODEL_COLUMNS, PICKUP_TIME, TRIP_VALUES
 
-TRIP_VALUES = (TARGET, PICKUP_TIME, *COORDINATES, "passenger_count")
-# The partition that remembers the deciding correction of trips which left the feature table.
+# The partition that remembers the deciding correction of trips which have left the feature table.
 REMOVED = "removed"
-_CORRECTED_COLUMNS = ("trip_id", "correction_id", "corrected_at", PICKUP_TIME, *MODEL_COLUMNS, "pickup_month")
+_CORRECTABLE_COLUMNS = ("trip_id", "correction_id", "corrected_at", PICKUP_TIME, *MODEL_COLUMNS, "pickup_month")
 
 
 def partition_values(rows: DataFrame, value: Column | str) -> list:
@@ -23,13 +23,18 @@ def partition_values(rows: DataFrame, value: Column | str) -> list:
     return [row[0] for row in rows.select(value).distinct().collect() if row[0] is not None]
 
 
+def clustered(rows: DataFrame, partition: str) -> DataFrame:
+    """The rows gathered by partition, so that each gets few files; Spark spreads a large one over several tasks."""
+    return rows.hint("rebalance", partition)
+
+
 def upsert(warehouse: Warehouse, name: str, changes: DataFrame, key: str, partition: str, touched: Sequence) -> None:
     """Insert or replace rows by key, rewriting only the `touched` partitions: those that the keys leave or enter."""
-    if warehouse.record(name) is None:
-        warehouse.replace_partitions(name, changes.hint("rebalance", partition), partition)
+    if not warehouse.exists(name):
+        warehouse.publish(name, clustered(changes, partition), [partition])
     elif touched:
-        kept = warehouse.table(name).where(F.col(partition).isin(list(touched))).join(changes, key, "left_anti")
-        warehouse.replace_partitions(name, changes.unionByName(kept).hint("rebalance", partition), partition, touched)
+        unchanged = warehouse.table(name).where(F.col(partition).isin(list(touched))).join(changes, key, "left_anti")
+        warehouse.replace_partitions(name, clustered(changes.unionByName(unchanged), partition), partition, touched)
 
 
 def add_loads(warehouse: Warehouse, name: str, trips: DataFrame) -> None:
@@ -41,22 +46,25 @@ def add_loads(warehouse: Warehouse, name: str, trips: DataFrame) -> None:
     months = {"load_month": month_of("received_at"), "pickup_month": month_of(PICKUP_TIME)}
     columns = ["trip_id", "received_at", PICKUP_TIME, *MODEL_COLUMNS]
     new = plausible(trips).select(*columns).dropDuplicates(["trip_id"]).withColumns(months)
-    if warehouse.record(name) is not None:
+    if warehouse.exists(name):
         new = materialize(new)
-        present = new.agg(*(F.collect_set(column).alias(column) for column in months)).first()
-        stored = warehouse.table(name)
-        for column in months:
-            stored = stored.where(F.col(column).isin(present[column]))
-        new = new.join(stored, "trip_id", "left_anti")
-    warehouse.append(name, new.hint("rebalance", "pickup_month"), partition_by=["pickup_month"])
+        ((load_months, pickup_months),) = new.agg(*map(F.collect_set, months)).collect()
+        related = F.col("load_month").isin(load_months) & F.col("pickup_month").isin(pickup_months)
+        new = new.join(warehouse.table(name).where(related), "trip_id", "left_anti")
+    warehouse.append(name, clustered(new, "pickup_month"), partition_by=["pickup_month"])
 
 
 def store_correctable(warehouse: Warehouse, name: str, trips: DataFrame) -> None:
     """Start a feature table, divided by pickup month, with each plausible trip once."""
     rows = plausible(trips).select("trip_id", PICKUP_TIME, *MODEL_COLUMNS).dropDuplicates(["trip_id"])
-    uncorrected = {"correction_id": F.lit(None).cast("bigint"), "corrected_at": F.lit(None).cast("timestamp_ntz")}
-    rows = rows.withColumns({**uncorrected, "pickup_month": month_of(PICKUP_TIME)}).select(*_CORRECTED_COLUMNS)
-    warehouse.replace_partitions(name, rows.hint("rebalance", "pickup_month"), "pickup_month")
+    uncorrected = rows.withColumns(
+        {
+            "correction_id": F.lit(None).cast("bigint"),
+            "corrected_at": F.lit(None).cast("timestamp_ntz"),
+            "pickup_month": month_of(PICKUP_TIME),
+        }
+    )
+    warehouse.publish(name, clustered(uncorrected.select(*_CORRECTABLE_COLUMNS), "pickup_month"), ["pickup_month"])
 
 
 def merge_corrections(warehouse: Warehouse, name: str, corrections: DataFrame) -> None:
@@ -65,18 +73,28 @@ def merge_corrections(warehouse: Warehouse, name: str, corrections: DataFrame) -
     A withdrawn or no longer plausible trip moves to the partition `REMOVED`, where its correction
     keeps older ones from bringing it back. So corrections may come in any order and portions.
     """
-    latest = F.max_by(F.struct("correction_id", "corrected_at", "voided", *TRIP_VALUES), F.struct("corrected_at", "correction_id"))
-    deciding = corrections.groupBy("trip_id").agg(latest.alias("latest")).select("trip_id", "latest.*")
-    stays = ~F.col("voided") & is_plausible()
-    judged = with_calendar(with_distance(deciding)).withColumn("pickup_month", F.when(stays, month_of(PICKUP_TIME)).otherwise(REMOVED))
-
-    stored = warehouse.table(name).selectExpr("trip_id", "struct(corrected_at, correction_id) AS applied", "pickup_month AS old_month")
-    is_news = "applied.correction_id IS NULL OR struct(corrected_at, correction_id) > applied"
-    changes = materialize(judged.join(stored, "trip_id", "left").where(is_news).select(*_CORRECTED_COLUMNS, "old_month"))
+    deciding = materialize(_deciding_corrections(corrections))
+    stored = warehouse.table(name).selectExpr(
+        "trip_id", "struct(corrected_at, correction_id) AS applied", "pickup_month AS old_month"
+    )
+    # Picking the corrected trips out of the table first spares it a shuffle while they are few.
+    affected = join_lookup(stored, deciding.select("trip_id"), ["trip_id"], salt_by="trip_id", row_bytes=24)
+    is_new = "applied.correction_id IS NULL OR struct(corrected_at, correction_id) > applied"
+    changes = materialize(deciding.join(affected, "trip_id", "left").where(is_new).drop("applied"))
     touched = partition_values(changes, F.explode(F.array("pickup_month", "old_month")))
     upsert(warehouse, name, changes.drop("old_month"), "trip_id", "pickup_month", touched)
 
 
+def _deciding_corrections(corrections: DataFrame) -> DataFrame:
+    """Each trip's latest correction as a row of the feature table."""
+    values = F.struct("correction_id", "corrected_at", "voided", *TRIP_VALUES)
+    booking_order = F.struct("corrected_at", "correction_id")
+    latest = corrections.groupBy("trip_id").agg(F.max_by(values, booking_order).alias("last"))
+    month = F.when(~F.col("voided") & is_plausible(), month_of(PICKUP_TIME)).otherwise(REMOVED)
+    features = with_calendar(with_distance(latest.select("trip_id", "last.*")))
+    return features.withColumn("pickup_month", month).select(*_CORRECTABLE_COLUMNS)
+
+
 def corrected_trips(warehouse: Warehouse, name: str) -> DataFrame:
     """The trips now in a correctable table, with the correction that decided each, if any."""
     current = warehouse.table(name).where(F.col("pickup_month") != REMOVED)
@@ -89,12 +107,11 @@ def refresh_stats(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     Earlier loads enter only through their rows in `load_summaries`, and a load that comes again
     replaces its own. The statistics up to the latest load are published as `current_stats`.
     """
-    loads = plausible(trips).withColumn("load_month", month_of("received_at"))
-    summaries = feature_summaries(loads, "load_month")
-    if warehouse.record("load_summaries") is not None:
+    summaries = feature_summaries(plausible(trips).withColumn("load_month", month_of("received_at")), "load_month")
+    if warehouse.exists("load_summaries"):
         summaries = materialize(summaries)
         summaries = summaries.unionByName(warehouse.table("load_summaries").join(summaries, "load_month", "left_anti"))
     stats = cumulative_stats(warehouse.publish("load_summaries", summaries), "load_month")
-    latest = stats.withColumn("latest", F.expr("load_month = max(load_month) OVER (PARTITION BY feature)"))
-    warehouse.publish("current_stats", latest.where("latest").drop("latest"))
+    marked = stats.withColumn("is_latest", F.expr("load_month = max(load_month) OVER (PARTITION BY feature)"))
+    warehouse.publish("current_stats", marked.where("is_latest").drop("is_latest"))
     return stats

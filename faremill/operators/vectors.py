@@ -29,12 +29,12 @@ def unpack(value: pa.BinaryScalar, height: int, dtype: type) -> np.ndarray:
 
 
 def sum_vectors(
-    rows: DataFrame, vectors_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], at_most: int | None = None
+    rows: DataFrame, vectors_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], tasks: int | None = None
 ) -> np.ndarray | None:
     """The sum of the equally long vectors that `vectors_of` yields for all Arrow batches; None without any.
 
-    Each task adds up its own vectors and Spark adds up the tasks' sums place by place. A caller that
-    expects `at_most` a few vectors saves that shuffle.
+    Each task adds up its own vectors, and Spark adds up the tasks' sums place by place. A caller that
+    knows the rows to fill only a few `tasks` saves that shuffle.
     """
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,14 +43,14 @@ def sum_vectors(
             yield pa.record_batch({"place": np.arange(len(total), dtype=np.int32), "total": total})
 
     sums = rows.mapInArrow(task_sum, "place int, total double")
-    if at_most is None or at_most > DIRECT_TASKS:
+    if tasks is None or tasks > DIRECT_TASKS:
         sums = sums.groupBy("place").agg(F.sum("total").alias("total"))
     table = sums.toArrow()
     return np.bincount(table["place"].to_numpy(), table["total"].to_numpy()) if table.num_rows else None
 
 
 class StoredMatrices:
-    """One matrix per Arrow batch, checkpointed in packed form for methods that make many passes."""
+    """One matrix per Arrow batch, checkpointed in packed form, for methods that make many passes."""
 
     def __init__(self, rows: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndarray]):
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +63,8 @@ class StoredMatrices:
     def sum(self, vectors_of: Callable[[np.ndarray], Iterable[np.ndarray]]) -> np.ndarray | None:
         """One pass: the sum of the vectors that `vectors_of` yields for all matrices; None without any."""
 
-        def vectors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        def batch_vectors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             for height, matrix in zip(batch["height"].to_pylist(), batch["matrix"]):
                 yield from vectors_of(unpack(matrix, height, np.float64))
 
-        return sum_vectors(self._rows, vectors, at_most=self._tasks)
+        return sum_vectors(self._rows, batch_vectors, self._tasks)

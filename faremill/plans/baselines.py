@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.functions.losses import error_metrics
-from faremill.operators.baselines import fleet_lines, monthly_backtest, ridge_fare
+from faremill.operators.baselines import monthly_backtest, ridge_fare
+from faremill.operators.fleet_lines import fleet_lines
 from faremill.operators.scaling import TrainProfile, feature_stats
 from faremill.plans.inputs import keyed_split, plausible_trips
 from faremill.sources.storage import materialize
@@ -16,11 +17,12 @@ def linear_fare_baseline(spark: SparkSession, data_dir: str, penalty: float = 0.
     """Fit a ridge model on the network's features, and predict the valid rows: the RMSE that a network must beat."""
     rows = keyed_split(spark, data_dir)
     train, valid = rows.where("split = 'train'"), rows.where("split = 'valid'")
-    profile = TrainProfile.of(feature_stats(train))
+    profile = TrainProfile.from_stats(feature_stats(train))
     if profile.rows < 2:
         return small_table(spark, [], f"trip_id bigint, {TARGET} double, predicted_fare double, rmse double")
-    predictions = materialize(valid.select("trip_id", TARGET, ridge_fare(train, profile, penalty).alias("predicted_fare")))
-    (rmse,) = predictions.selectExpr(f"predicted_fare - {TARGET} AS error").agg(*error_metrics("rmse")).first()
+    fare = ridge_fare(train, profile, penalty)
+    predictions = materialize(valid.select("trip_id", TARGET, fare.alias("predicted_fare")))
+    ((rmse,),) = predictions.selectExpr(f"predicted_fare - {TARGET} AS error").agg(*error_metrics("rmse")).collect()
     return predictions.withColumn("rmse", F.lit(rmse).cast("double"))
 
 

@@ -11,15 +11,16 @@ from faremill.operators.evaluation import (
     worst_per_fleet,
 )
 from faremill.operators.scoring import score_models, with_errors
-from faremill.plans.inputs import keyed_split, plausible_trips, trips_and_newest_model
-from faremill.sources.models import model_shelves, newest_models
+from faremill.plans.inputs import keyed_split, newest_saved_model, plausible_trips
+from faremill.sources.models import model_batches, newest_models
 from faremill.sources.tables import read_table
 
 
 def validate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out trips with every saved model, and rank the models by RMSE."""
     valid = keyed_split(spark, data_dir).where("split = 'valid'")
-    scores = score_models(valid, model_shelves(read_table(spark, data_dir, "fare_models"))).drop("mean_prediction")
+    scores = score_models(valid, model_batches(read_table(spark, data_dir, "fare_models"))).drop("mean_prediction")
+    # This window holds one short row per model, however many trips there are.
     rank = "row_number() OVER (ORDER BY rmse NULLS LAST, model_id)"
     return scores.selectExpr("*", f"IF(rmse IS NULL, NULL, {rank}) AS rmse_rank")
 
@@ -41,10 +42,8 @@ def error_by_pickup_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_errors_per_fleet(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """List each fleet's trips whose fares lie farthest from the prediction: likely entry errors that passed cleaning."""
-    trips, model = trips_and_newest_model(spark, data_dir)
-    distinct = trips.where("fleet_id IS NOT NULL").dropDuplicates(["trip_id"])
-    return worst_per_fleet(with_errors(distinct, model.network), count)
+    """List each fleet's trips whose fares lie farthest from the prediction: entry errors that may have slipped by."""
+    return worst_per_fleet(_newest_errors(spark, data_dir).where("fleet_id IS NOT NULL"), count)
 
 
 def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +57,4 @@ def fleet_error_quantiles_approx(spark: SparkSession, data_dir: str, rank_error:
 
 
 def _newest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips, model = trips_and_newest_model(spark, data_dir)
-    return with_errors(trips, model.network)
+    return with_errors(plausible_trips(spark, data_dir), newest_saved_model(spark, data_dir).network)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faremill.operators.cleaning import plausible
-from faremill.operators.profiling import correlations, drift_by_month, fares_by_calendar, side_differences
+from faremill.operators.drift import drift_by_month, side_differences
+from faremill.operators.profiling import correlations, fares_by_calendar
 from faremill.operators.splitting import chronological_side, keyed_side
 from faremill.plans.inputs import plausible_trips
 from faremill.sources.tables import read_table

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faremill.operators.splitting import SplitKind
 from faremill.operators.training import Fit
 from faremill.plans import stages
 from faremill.plans.inputs import exported_folder
-from faremill.sources.trip_csv import ORIGIN
+from faremill.sources.text_lines import ORIGIN
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import EPOCHS, MAX_EVALS, TRAIN_FRACTION, UTILISATION, WORKER_MEMORY
 
@@ -20,7 +21,7 @@ class JobOptions:
     """The parameters of a run. `utilisation` is the share of `worker_memory` that a load of train rows may take."""
 
     train_fraction: float = TRAIN_FRACTION
-    split: stages.SplitKind = "random"
+    split: SplitKind = "random"
     max_evals: int = MAX_EVALS
     parallelism: int = 1
     epochs: int = EPOCHS
@@ -28,6 +29,15 @@ class JobOptions:
     worker_memory: int = WORKER_MEMORY
     model_name: str = stages.MODEL_NAME
 
+    def __post_init__(self):
+        """Refuse at once what a late stage would refuse only hours into the run."""
+        for name in ("train_fraction", "utilisation"):
+            if not 0 < getattr(self, name) <= 1:
+                raise ValueError(f"{name} must lie above 0 and up to 1, not at {getattr(self, name)}.")
+        for name in ("max_evals", "parallelism", "epochs", "worker_memory"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}.")
+
 
 def run_fare_job(warehouse: Warehouse, path: str, options: JobOptions = JobOptions()) -> Fit:
     """Read the CSV files at `path`, clean and split them, tune, train, validate and save the model.
@@ -36,8 +46,11 @@ def run_fare_job(warehouse: Warehouse, path: str, options: JobOptions = JobOptio
     """
     rank_error = 0.0 if options.split == "keyed" else stages.RANK_ERROR
     stages.prepare(warehouse, stages.ingest(warehouse, path), options.split, options.train_fraction, rank_error)
-    if not stages.describe(warehouse).first().train_rows:
+    train_rows = stages.describe(warehouse).first().train_rows
+    if not train_rows:
         raise ValueError(f"No trip in {path} is clean and on the train side, so there is nothing to train on.")
+    log.info("Prepared %d train rows.", train_rows)
+
     stages.tune(warehouse, options.max_evals, options.parallelism, options.worker_memory)
     result = stages.train(warehouse, options.model_name, options.epochs, options.utilisation, options.worker_memory)
     log.info("Saved the model '%s' in %s; its validation RMSE is %s.", options.model_name, warehouse.root, result.rmse)

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faremill.plans.inputs import exported_folder
 from faremill.sources.tables import read_table
-from faremill.sources.trip_csv import infer_column_types, ingest_lines, ingested_lines, read_lines
+from faremill.sources.trip_csv import infer_column_types, ingest_exports, ingested_lines
 from faremill.sources.warehouse import Warehouse
 
 
 def ingest_trip_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the exports into `typed_trips`, set bad lines aside in `malformed_lines`, and list every line's fate."""
+    """Read the exports into `typed_trips`, set bad lines aside in `malformed_lines`, and list every line's fate.
+
+    A line is ok if it has nine well-quoted fields and each is empty or fits its column's type. Repeated
+    lines and implausible values are ok too; dropping them is the business of preparation.
+    """
     warehouse = Warehouse(spark, out_dir)
-    ingest_lines(read_lines(spark, exported_folder(spark, data_dir)), warehouse)
+    ingest_exports(exported_folder(spark, data_dir), warehouse)
     return ingested_lines(warehouse)
 
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faremill.operators.cleaning import plausible
+from faremill.operators.splitting import SplitKind
 from faremill.plans import stages
 from faremill.sources.models import Model, newest_model
 from faremill.sources.storage import scratch_folder
 from faremill.sources.tables import read_table
-from faremill.sources.trip_csv import write_exports
+from faremill.sources.text_lines import write_lines
+from faremill.sources.trip_csv import EXPORT_HEADER
 from faremill.sources.warehouse import Warehouse
 
 
@@ -16,9 +18,9 @@ def plausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausible(read_table(spark, data_dir, "trips"))
 
 
-def trips_and_newest_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
-    """The plausible trips and the most recently saved model."""
-    return plausible_trips(spark, data_dir), newest_model(read_table(spark, data_dir, "fare_models"))
+def newest_saved_model(spark: SparkSession, data_dir: str) -> Model:
+    """The most recently saved model."""
+    return newest_model(read_table(spark, data_dir, "fare_models"))
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,20 +31,19 @@ def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def exported_folder(spark: SparkSession, data_dir: str) -> str:
     """Restore the exports kept in the table trip_lines as CSV files, and return their folder."""
     folder = f"{scratch_folder(spark, 'exports')}/csv"
-    write_exports(read_table(spark, data_dir, "trip_lines"), folder)
+    write_lines(read_table(spark, data_dir, "trip_lines"), folder, EXPORT_HEADER)
     return folder
 
 
-def prepared_run(spark: SparkSession, data_dir: str, out_dir: str | None, kind: stages.SplitKind = "keyed") -> Warehouse:
+def prepared_run(spark: SparkSession, data_dir: str, out_dir: str | None, kind: SplitKind = "keyed") -> Warehouse:
     """Begin a run by publishing the typed trips as `train` and `valid`."""
     warehouse = Warehouse(spark, out_dir)
     stages.prepare(warehouse, read_table(spark, data_dir, "trips"), kind)
     return warehouse
 
 
-def trainable_run(spark: SparkSession, data_dir: str, out_dir: str | None, kind: stages.SplitKind = "keyed") -> Warehouse:
-    """A `prepared_run` that also has its `stats`, and the best logged trial's settings as `best_settings`."""
+def trainable_run(spark: SparkSession, data_dir: str, out_dir: str | None, kind: SplitKind = "keyed") -> Warehouse:
+    """A `prepared_run` that also has the best logged trial's settings as `best_settings`."""
     warehouse = prepared_run(spark, data_dir, out_dir, kind)
-    stages.describe(warehouse)
     stages.adopt_best_trial(warehouse, read_table(spark, data_dir, "tuning_trials"))
     return warehouse

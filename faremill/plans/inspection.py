@@ -4,28 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faremill.operators.adaptation import mean_loss_gradient
 from faremill.operators.inspection import dependence_on_hour, dropout_spread, feature_importance
-from faremill.plans.inputs import trips_and_newest_model
+from faremill.plans.inputs import newest_saved_model, plausible_trips
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which features the newest model depends on, by shuffling each one across all trips."""
-    trips, model = trips_and_newest_model(spark, data_dir)
-    return feature_importance(trips, model.network)
+    return feature_importance(plausible_trips(spark, data_dir), newest_saved_model(spark, data_dir).network)
 
 
 def fare_dependence_on_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the newest model has learned about the time of day, by repricing every trip at each hour."""
-    trips, model = trips_and_newest_model(spark, data_dir)
-    return dependence_on_hour(trips, model.network)
+    return dependence_on_hour(plausible_trips(spark, data_dir), newest_saved_model(spark, data_dir).network)
 
 
 def dropout_fare_spread(spark: SparkSession, data_dir: str, passes: int = 20) -> DataFrame:
     """Show how unsure the newest model is about each trip's fare, by predicting repeatedly with dropout on."""
-    trips, model = trips_and_newest_model(spark, data_dir)
-    return dropout_spread(trips.dropDuplicates(["trip_id"]), model.network, passes)
+    trips = plausible_trips(spark, data_dir).dropDuplicates(["trip_id"])
+    return dropout_spread(trips, newest_saved_model(spark, data_dir).network, passes)
 
 
 def loss_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training loss's gradient for every weight of the newest model: how far it is from fitting today's trips."""
-    trips, model = trips_and_newest_model(spark, data_dir)
-    return mean_loss_gradient(trips, model.network)
+    return mean_loss_gradient(plausible_trips(spark, data_dir), newest_saved_model(spark, data_dir).network)

@@ -12,11 +12,11 @@ from faremill.operators.scaling import (
     scaling_as_vectors,
     with_model_inputs,
 )
-from faremill.operators.splitting import time_cuts
+from faremill.operators.splitting import SplitKind, time_cuts
 from faremill.plans import stages
 from faremill.plans.inputs import exported_folder, keyed_split, prepared_run
 from faremill.sources.tables import read_table, small_table
-from faremill.sources.trip_csv import ORIGIN
+from faremill.sources.text_lines import ORIGIN
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import CATEGORICAL, MODEL_COLUMNS, PICKUP_TIME
 
@@ -36,17 +36,24 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_csv_random_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The default preparation: read the exports, clean them and publish a random `train` and `valid` split."""
-    return _prepare_exports(spark, data_dir, out_dir, "random").select(*ORIGIN, "split", "monotonic_id", *MODEL_COLUMNS)
+    """The default preparation: read the exports, clean them and publish a random `train` and `valid` split.
+
+    Each line is drawn on its own, from its file name and line number, so a rerun makes the same split.
+    """
+    rows = _prepare_exports(spark, data_dir, out_dir, "random")
+    return rows.select(*ORIGIN, "split", "monotonic_id", *MODEL_COLUMNS)
 
 
 def prepare_chronological_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the exports, clean them and publish the latest five percent as `valid` and the rest as `train`."""
+    """Read the exports, clean them, and publish the latest five percent as `valid` and the rest as `train`.
+
+    Every train pickup precedes every valid one, so validation shows how a model copes with the future.
+    """
     rows = _prepare_exports(spark, data_dir, out_dir, "chronological")
     return rows.select(*ORIGIN, "split", "monotonic_id", PICKUP_TIME, *MODEL_COLUMNS)
 
 
-def _prepare_exports(spark: SparkSession, data_dir: str, out_dir: str | None, kind: stages.SplitKind) -> DataFrame:
+def _prepare_exports(spark: SparkSession, data_dir: str, out_dir: str | None, kind: SplitKind) -> DataFrame:
     warehouse = Warehouse(spark, out_dir)
     trips = stages.ingest(warehouse, exported_folder(spark, data_dir))
     stages.prepare(warehouse, trips, kind, rank_error=stages.RANK_ERROR)
@@ -54,14 +61,19 @@ def _prepare_exports(spark: SparkSession, data_dir: str, out_dir: str | None, ki
 
 
 def prepare_keyed_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish `train` and `valid` from the typed trips, split by trip id, so that every run gives the same rows."""
+    """Publish `train` and `valid` from the typed trips, split by trip id, so that every run gives the same rows.
+
+    The distance limit is exact, and all copies of a trip share a side, so none leaks into validation.
+    """
     return stages.prepared_rows(prepared_run(spark, data_dir, out_dir)).select("trip_id", "split", *MODEL_COLUMNS)
 
 
 def chronological_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For several train shares, the exact pickup time at which a time-ordered split cuts, and both sides' sizes."""
     cuts = time_cuts(clean(read_table(spark, data_dir, "trips")), [percent / 100 for percent in TRAIN_PERCENTS])
-    rows = [(percent, cut.value, cut.rows_below, cut.rows - cut.rows_below) for percent, cut in zip(TRAIN_PERCENTS, cuts)]
+    rows = [
+        (percent, cut.value, cut.rows_below, cut.rows - cut.rows_below) for percent, cut in zip(TRAIN_PERCENTS, cuts)
+    ]
     return small_table(spark, rows, "train_percent int, cut_time timestamp_ntz, train_rows bigint, valid_rows bigint")
 
 
@@ -84,11 +96,14 @@ def embedding_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and valid rows as category, feature and target values for a model, scaled by train statistics only."""
     rows = keyed_split(spark, data_dir)
-    profile = TrainProfile.of(feature_stats(rows.where("split = 'train'")))
+    profile = TrainProfile.from_stats(feature_stats(rows.where("split = 'train'")))
     inputs = with_model_inputs(rows if profile.rows else rows.limit(0), profile)
     return inputs.select("trip_id", "split", "cats", "conts", "y")
 
 
 def tuning_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish, as `sample`, a repeatable random sample of the train rows that is small enough for tuning."""
+    """Publish, as `sample`, a repeatable random sample of the train rows that is small enough for tuning.
+
+    It aims at 100,000 rows, or at what fits a tenth of a worker's memory if that is less.
+    """
     return stages.draw_sample(prepared_run(spark, data_dir, out_dir)).select("trip_id", *MODEL_COLUMNS)

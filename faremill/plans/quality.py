@@ -24,8 +24,9 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str, out_dir: str |
     trips = read_table(spark, data_dir, "trips")
     limit = distance_limit(trips)
     quarantine = Warehouse(spark, out_dir).publish("rejected_trips", rejected(trips, limit))
-    total, accepted = with_distance(trips).agg(F.count("*"), F.count_if(is_plausible(limit))).first()
-    if accepted + (quarantined := quarantine.count()) != total:
+    ((total, accepted),) = with_distance(trips).agg(F.count("*"), F.count_if(is_plausible(limit))).collect()
+    quarantined = quarantine.count()
+    if accepted + quarantined != total:
         raise RuntimeError(f"{accepted} accepted and {quarantined} quarantined trips do not add up to {total}.")
     return quarantine.select("trip_id", "fleet_id", "reasons")
 

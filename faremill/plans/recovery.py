@@ -15,7 +15,7 @@ from faremill.plans import stages
 from faremill.plans.inputs import prepared_run, trainable_run
 from faremill.sources.models import ModelStore
 from faremill.sources.tables import read_table
-from faremill.sources.warehouse import Warehouse
+from faremill.sources.warehouse import Commit, Warehouse
 from faremill.spec import TARGET
 
 
@@ -23,22 +23,17 @@ class _Stopped(Exception):
     """Ends an attempt where the loss of its process would."""
 
 
-class _StoppingWarehouse(Warehouse):
-    def __init__(self, run: Warehouse, table: str, completed_writes: int):
-        super().__init__(run.spark, run.root, run.run_id, run.attempt)
-        self._stop_at = table, completed_writes
-
-    def _commit(self, name: str, written: str, version: int, *details, **named) -> None:
-        if (name, version) == self._stop_at:
-            raise _Stopped
-        super()._commit(name, written, version, *details, **named)
-
-
 @contextmanager
 def stopping(run: Warehouse, table: str, completed_writes: int) -> Iterator[Warehouse]:
     """The run's warehouse, set to end the block in the midst of the table's next write after this many."""
+    last_write = table, run.next_version(table) + completed_writes
+
+    def stop(name: str, commit: Commit) -> None:
+        if (name, commit.version) == last_write:
+            raise _Stopped
+
     with suppress(_Stopped):
-        yield _StoppingWarehouse(run, table, run.next_version(table) + completed_writes)
+        yield Warehouse(run.spark, run.root, run.run_id, run.attempt, before_commit=stop)
 
 
 def restarted(run: Warehouse) -> Warehouse:
@@ -53,21 +48,26 @@ def resume_preparation(spark: SparkSession, data_dir: str, out_dir: str | None =
         stages.prepare(warehouse, read_table(spark, data_dir, "trips"))
         stages.describe(warehouse)
 
-    with stopping(Warehouse(spark, out_dir), "stats", completed_writes=0) as first:
+    run = Warehouse(spark, out_dir)
+    with stopping(run, "stats", completed_writes=0) as first:
         attempt(first)
-    attempt(second := restarted(first))
+    attempt(restarted(run))
 
-    def summary(name: str, distance: str) -> DataFrame:
-        figures = "count(*) AS n_rows", f"avg({distance}) AS mean_distance_km"
-        return second.table(name).selectExpr(f"'{name}' AS table_name", *figures, f"{second.record(name)['attempt']} AS attempt")
+    def summary(name: str, distance: str = "distance_km") -> DataFrame:
+        return run.table(name).select(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            F.avg(distance).alias("mean_distance_km"),
+            F.lit(run.last_commit(name).attempt).alias("attempt"),
+        )
 
-    return summary("train", "distance_km").union(summary("valid", "distance_km")).union(summary("stats", "distance_km_mean"))
+    return summary("train").union(summary("valid")).union(summary("stats", "distance_km_mean"))
 
 
 def resume_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop a search of six trials during the fourth, restart it, and list the log with each trial's attempt."""
     run = prepared_run(spark, data_dir, out_dir)
-    with stopping(run, run.own("trials"), completed_writes=3) as first:
+    with stopping(run, run.run_table("trials"), completed_writes=3) as first:
         stages.tune(first, max_evals=6)
     return stages.tune(restarted(run), max_evals=6).select("trial_no", "attempt", *SETTINGS, "rmse", "is_best")
 
@@ -75,7 +75,7 @@ def resume_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def resume_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop training after its first checkpoint, restart it, and set its predictions beside an unbroken run's."""
     run = trainable_run(spark, data_dir, out_dir)
-    with stopping(run, run.own("epochs"), completed_writes=1) as first:
+    with stopping(run, run.run_table("epochs"), completed_writes=1) as first:
         stages.train(first, "resumed")
     resumed = stages.train(restarted(run), "resumed")
     stages.train(Warehouse(spark, run.root), "unbroken")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.operators.scoring import QUOTE_COLUMNS, input_vector, predicted_fare, quote_requests, score_models
-from faremill.plans.inputs import plausible_trips, trips_and_newest_model
-from faremill.sources.models import ModelStore, model_shelves
+from faremill.plans.inputs import newest_saved_model, plausible_trips
+from faremill.sources.models import ModelStore, model_batches
 from faremill.sources.storage import materialize
 from faremill.sources.tables import read_table
 from faremill.sources.warehouse import Warehouse
@@ -14,14 +14,21 @@ from faremill.spec import TARGET
 
 def score_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the fare of every plausible trip with the newest model, and publish them as `predictions`."""
-    trips, model = trips_and_newest_model(spark, data_dir)
-    scores = {"model_id": F.lit(model.model_id).cast("bigint"), "predicted_fare": predicted_fare(model.network)}
-    predictions = trips.withColumns(scores).select("trip_id", "model_id", TARGET, "predicted_fare")
+    model = newest_saved_model(spark, data_dir)
+    predictions = plausible_trips(spark, data_dir).select(
+        "trip_id",
+        F.lit(model.model_id).cast("bigint").alias("model_id"),
+        TARGET,
+        predicted_fare(model.network).alias("predicted_fare"),
+    )
     return Warehouse(spark, out_dir).publish("predictions", predictions)
 
 
 def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quote each request once with the model it asks for, and publish quotes and refusals as `quotes`."""
+    """Quote each request once with the model it asks for, and publish quotes and refusals as `quotes`.
+
+    A refusal's status names the first reason that applies: unknown_model, bad_input or unseen_category.
+    """
     requests = read_table(spark, data_dir, "fare_requests").dropDuplicates(["request_id"])
     quotes = quote_requests(requests, read_table(spark, data_dir, "fare_models"))
     return Warehouse(spark, out_dir).publish("quotes", quotes.select(*QUOTE_COLUMNS))
@@ -29,19 +36,18 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def model_input_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish, as `input_vectors`, each trip's learned embeddings and normalised features for other models to use."""
-    trips, model = trips_and_newest_model(spark, data_dir)
-    vectors = trips.select("trip_id", input_vector(model.network).alias("input_vector"))
+    vector = input_vector(newest_saved_model(spark, data_dir).network)
+    vectors = plausible_trips(spark, data_dir).select("trip_id", vector.alias("input_vector"))
     return Warehouse(spark, out_dir).publish("input_vectors", vectors)
 
 
 def save_and_reload_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save all models under their names, later ones replacing earlier ones, and score the trips with what loads back."""
-    models, store = read_table(spark, data_dir, "fare_models"), ModelStore(Warehouse(spark, out_dir))
-    last_ids = models.groupBy("model_name").agg(F.expr("max_by(model_id, struct(saved_at, model_id)) AS model_id"))
-    store.save_table(models.join(last_ids, "model_id", "left_anti"))
-    store.save_table(models.join(last_ids, "model_id", "left_semi"))
+    """Save all models under their names, later ones replacing earlier ones, and score the trips with what loads."""
+    store = ModelStore(Warehouse(spark, out_dir))
+    store.save_table(read_table(spark, data_dir, "fare_models"))
 
     loaded = materialize(store.current())
-    scores = score_models(plausible_trips(spark, data_dir), model_shelves(loaded))
+    scores = score_models(plausible_trips(spark, data_dir), model_batches(loaded))
     widths = "transform(hidden_layers, layer -> size(layer.bias)) AS widths"
-    return loaded.join(scores, "model_id").selectExpr("model_name", "model_id", widths, "scored_rows", "mean_prediction")
+    shapes = loaded.selectExpr("model_name", "model_id", widths)
+    return shapes.join(scores, "model_id").select(*shapes.columns, "scored_rows", "mean_prediction")

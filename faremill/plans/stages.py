@@ -1,11 +1,10 @@
-"""The stages of a run. Each reads what earlier ones published in the run's warehouse and publishes its own.
+"""The stages of a run. Each reads what earlier ones published in the run's warehouse, and publishes its own.
 
 A stage whose tables the run has already finished does nothing, so a stopped run is resumed by
 starting it again with the same run id.
 """
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +12,15 @@ from pyspark.sql import functions as F
 from faremill.functions.search_space import SETTINGS
 from faremill.operators.batching import rows_within, tuning_rows
 from faremill.operators.cleaning import clean
-from faremill.operators.ordering import with_row_key
 from faremill.operators.scaling import TrainProfile, feature_stats
 from faremill.operators.scoring import predicted_fare
-from faremill.operators.search import TrialBench, run_search
-from faremill.operators.splitting import chronological_side, keyed_side, random_side, sample_about
+from faremill.operators.search import TrialRunner, run_search
+from faremill.operators.splitting import SplitKind, sample_about, with_split
 from faremill.operators.training import Fit, FitPlan, Settings, fit, new_network
 from faremill.operators.trial_logs import best_trials, finished_loss
 from faremill.sources.models import Model, ModelStore
-from faremill.sources.trip_csv import ORIGIN, has_export_header, ingest_lines, read_by_header, read_lines
+from faremill.sources.text_lines import ORIGIN
+from faremill.sources.trip_csv import EXPORT_SCHEMA, has_export_header, ingest_exports, read_by_header
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import (
     EPOCHS,
@@ -34,42 +33,38 @@ from faremill.spec import (
     WORKER_MEMORY,
 )
 
-SplitKind = Literal["random", "chronological", "keyed"]
 MODEL_NAME = "fare_model"
-# Rank error of the single-pass quantiles with which CSV input is prepared unless the split is keyed.
+# Rank error of the single-pass quantiles with which CSV input is prepared, unless the split is keyed.
 RANK_ERROR = 0.0001
 
 
 def ingest(warehouse: Warehouse, path: str) -> DataFrame:
-    """Read CSV files into the table `typed_trips` and return it.
+    """Read CSV files into the table `typed_trips`, and return it.
 
-    Trip exports are checked line by line and keep their origin. Any other layout is read by its header.
+    Trip exports are checked line by line and keep their origin. Any other layout is read by its
+    header, and its rows are told apart by a `row_key` instead.
     """
     if not warehouse.finished("typed_trips"):
         if has_export_header(warehouse.spark, path):
-            ingest_lines(read_lines(warehouse.spark, path), warehouse)
+            ingest_exports(path, warehouse)
         else:
-            warehouse.publish("typed_trips", read_by_header(warehouse.spark, path))
+            rows = read_by_header(warehouse.spark, path)
+            known = [name for name in EXPORT_SCHEMA if name in rows.columns]
+            warehouse.publish("typed_trips", rows.select(*known, F.monotonically_increasing_id().alias("row_key")))
     return warehouse.table("typed_trips")
 
 
 def split_trips(
     trips: DataFrame, kind: SplitKind = "keyed", train_fraction: float = TRAIN_FRACTION, rank_error: float = 0.0
 ) -> DataFrame:
-    """The clean trips with their features and their side, 'train' or 'valid', in the column `split`."""
-    if not 0 < train_fraction <= 1:
-        raise ValueError(f"The train fraction must lie above 0 and up to 1, not at {train_fraction}.")
-    identity = [name for name in (*ORIGIN, "trip_id") if name in trips.columns]
+    """The clean trips with what identifies them, their features, and their side in the column `split`."""
+    if kind == "keyed" and "trip_id" not in trips.columns:
+        raise ValueError("A keyed split needs the column trip_id.")
+    if set(ORIGIN) <= set(trips.columns):
+        trips = trips.withColumn("row_key", F.xxhash64(*ORIGIN))
+    identity = [name for name in (*ORIGIN, "trip_id", "row_key") if name in trips.columns]
     cleaned = clean(trips, rank_error).select(*identity, PICKUP_TIME, *MODEL_COLUMNS)
-    if set(ORIGIN) <= set(identity):
-        cleaned = cleaned.withColumn("row_key", F.xxhash64(*ORIGIN))
-    if kind == "keyed":
-        return cleaned.withColumn("split", keyed_side(train_fraction))
-    if kind == "chronological":
-        return cleaned.withColumn("split", chronological_side(cleaned, train_fraction, rank_error))
-    if kind == "random":
-        return with_row_key(cleaned).withColumn("split", random_side(train_fraction))
-    raise ValueError(f"Unknown kind of split: {kind!r}.")
+    return with_split(cleaned, kind, train_fraction, rank_error)
 
 
 def prepare(
@@ -95,30 +90,31 @@ def prepared_rows(warehouse: Warehouse) -> DataFrame:
 
 def describe(warehouse: Warehouse) -> DataFrame:
     """Publish the one-row statistics of the train rows as `stats`, and return them."""
-    if not warehouse.finished("stats"):
-        warehouse.publish("stats", feature_stats(warehouse.table("train")))
-    return warehouse.table("stats")
+    if warehouse.finished("stats"):
+        return warehouse.table("stats")
+    return warehouse.publish("stats", feature_stats(warehouse.table("train")))
 
 
 def draw_sample(warehouse: Warehouse, worker_memory: int = WORKER_MEMORY) -> DataFrame:
     """Publish a random sample of the train rows that is small enough for a trial as `sample`, and return it."""
-    if not warehouse.finished("sample"):
-        train = warehouse.table("train")
-        rows = with_row_key(train.drop("monotonic_id", PICKUP_TIME))
-        warehouse.publish("sample", sample_about(rows, tuning_rows(worker_memory), train.count()).hint("rebalance"))
-    return warehouse.table("sample")
+    if warehouse.finished("sample"):
+        return warehouse.table("sample")
+    train = warehouse.table("train").drop("monotonic_id", PICKUP_TIME)
+    sample = sample_about(train, tuning_rows(worker_memory), total_rows=train.count())
+    return warehouse.publish("sample", sample.hint("rebalance"))
 
 
-def trial_bench(warehouse: Warehouse, parallelism: int, worker_memory: int = WORKER_MEMORY) -> TrialBench:
-    """A bench for trials on the published sample, scaled by the published statistics."""
-    return TrialBench(draw_sample(warehouse, worker_memory), TrainProfile.of(describe(warehouse)), parallelism)
+def trial_runner(warehouse: Warehouse, parallelism: int, worker_memory: int = WORKER_MEMORY) -> TrialRunner:
+    """A runner for trials on the published sample, scaled by the published statistics."""
+    profile = TrainProfile.from_stats(describe(warehouse))
+    return TrialRunner(draw_sample(warehouse, worker_memory), profile, parallelism)
 
 
 def tune(
     warehouse: Warehouse, max_evals: int = MAX_EVALS, parallelism: int = 1, worker_memory: int = WORKER_MEMORY
 ) -> DataFrame:
     """Search for settings, publish the winner's as `best_settings`, and return the log of all trials."""
-    trials = run_search(trial_bench(warehouse, parallelism, worker_memory), warehouse, max_evals)
+    trials = run_search(trial_runner(warehouse, parallelism, worker_memory), warehouse, max_evals)
     warehouse.publish("best_settings", trials.where("is_best").select(*SETTINGS).coalesce(1))
     return trials
 
@@ -126,7 +122,8 @@ def tune(
 def adopt_best_trial(warehouse: Warehouse, trial_log: DataFrame) -> None:
     """Instead of a search, publish the settings of the best trial of past searches as `best_settings`."""
     if not warehouse.finished("best_settings"):
-        warehouse.publish("best_settings", best_trials(trial_log.withColumn("loss", finished_loss()), 1).select(*SETTINGS))
+        best = best_trials(trial_log.withColumn("loss", finished_loss()), count=1)
+        warehouse.publish("best_settings", best.select(*SETTINGS))
 
 
 def best_settings(warehouse: Warehouse) -> Settings:
@@ -148,7 +145,7 @@ def train(
 
     The saved network has the average vector for category values beyond those of the train rows.
     """
-    profile, settings = TrainProfile.of(warehouse.table("stats")), best_settings(warehouse)
+    profile, settings = TrainProfile.from_stats(describe(warehouse)), best_settings(warehouse)
     plan = FitPlan.for_settings(profile.rows, settings, epochs, rows_within(worker_memory, utilisation))
     result = fit(warehouse.table("train"), warehouse.table("valid"), new_network(profile, settings), plan, warehouse)
     ModelStore(warehouse).save(Model(model_name, result.network.covering_all_categories()))
@@ -157,5 +154,9 @@ def train(
 
 def valid_predictions(warehouse: Warehouse, model_name: str, result: Fit, identity: Sequence[str]) -> DataFrame:
     """The valid rows with the fare that the saved model predicts, and the fit's RMSE over all of them."""
-    fare = predicted_fare(ModelStore(warehouse).load(model_name).network).alias("predicted_fare")
-    return warehouse.table("valid").select(*identity, TARGET, fare, F.lit(result.rmse).cast("double").alias("rmse"))
+    return warehouse.table("valid").select(
+        *identity,
+        TARGET,
+        predicted_fare(ModelStore(warehouse).load(model_name).network).alias("predicted_fare"),
+        F.lit(result.rmse).cast("double").alias("rmse"),
+    )

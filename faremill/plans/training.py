@@ -8,22 +8,26 @@ from faremill.functions.losses import error_metrics
 from faremill.operators.adaptation import recalibrated, tune_output_layer
 from faremill.operators.batching import rows_within
 from faremill.operators.scaling import TrainProfile, feature_stats
-from faremill.operators.scoring import can_score, predicted_fare
-from faremill.operators.training import FitPlan, fit, fit_history, fitted, new_network
+from faremill.operators.scoring import can_score, predicted_fare, with_errors
+from faremill.operators.training import FitPlan, Settings, fit, fit_history, fitted, new_network
 from faremill.plans import stages
-from faremill.plans.inputs import prepared_run, trainable_run, trips_and_newest_model
-from faremill.sources.models import Model, ModelStore, newest_model
-from faremill.sources.tables import read_table, small_table
+from faremill.plans.inputs import newest_saved_model, plausible_trips, prepared_run, trainable_run
+from faremill.sources.models import Model, ModelStore
+from faremill.sources.tables import small_table
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import EPOCHS, TARGET, TRAIN_FRACTION
 
 CURVE_PERCENTS = (1, 10, 100)
+# A network that is trained already needs smaller steps than a new one.
 RETRAIN_RATE = 0.01
 RETRAIN_DECAY = 0.001
 
 
 def train_fare_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train a network on all train rows with the best logged settings, save it, and predict the valid rows."""
+    """Train a network on all train rows with the best logged settings, save it, and predict the valid rows.
+
+    Each epoch's train loss, valid loss and RMSE are logged, and stored with that epoch's checkpoint.
+    """
     warehouse = trainable_run(spark, data_dir, out_dir, "keyed")
     return stages.valid_predictions(warehouse, stages.MODEL_NAME, stages.train(warehouse), ["trip_id"])
 
@@ -35,57 +39,55 @@ def train_chronological_model(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def training_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = EPOCHS) -> DataFrame:
-    """Train as `train_fare_model` does and list each epoch's rows, losses and RMSE, to judge the number of epochs."""
+    """Train as `train_fare_model` does, and list each epoch's rows, losses and RMSE, to judge how many pay off."""
     warehouse = trainable_run(spark, data_dir, out_dir, "keyed")
     stages.train(warehouse, epochs=epochs)
     return fit_history(warehouse)
 
 
 def learning_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train networks on growing shares of the train rows, to see what more data gains over a tuning-sized sample."""
-    warehouse = prepared_run(spark, data_dir, out_dir)
-    stages.adopt_best_trial(warehouse, read_table(spark, data_dir, "tuning_trials"))
-    settings, outcomes = stages.best_settings(warehouse), []
+    """Train networks on growing shares of the train rows, to see what more data gains over a tuning-sized sample.
+
+    Each share holds the smaller ones. All networks are judged on all valid rows, beside the share's mean fare.
+    """
+    warehouse = trainable_run(spark, data_dir, out_dir)
+    train, valid, settings = warehouse.table("train"), warehouse.table("valid"), stages.best_settings(warehouse)
+    valid_rows, points = valid.count(), []
     for percent in CURVE_PERCENTS:
-        rows = warehouse.table("train").where(key_share("trip_id") < TRAIN_FRACTION * percent / 100)
-        profile = TrainProfile.of(feature_stats(rows))
-        fare = mean_fare = F.lit(None).cast("double")
-        if profile.rows >= 2:
-            plan = FitPlan.for_settings(profile.rows, settings, EPOCHS, rows_within())
-            network = fitted(rows, new_network(profile, settings), plan).covering_all_categories()
-            fare, mean_fare = predicted_fare(network), F.lit(profile.mean_fare)
-        outcomes.append((percent, profile.rows, fare, mean_fare))
-
-    guesses = F.array(*(F.struct(F.lit(percent), fare, mean_fare) for percent, _, fare, mean_fare in outcomes))
-    misses = (
-        warehouse.table("valid")
-        .select(TARGET, F.inline(guesses).alias("train_percent", "fare", "mean_fare"))
-        .selectExpr("train_percent", f"fare - {TARGET} AS error", f"abs(mean_fare - {TARGET}) AS baseline_miss")
-        .groupBy("train_percent")
-        .agg(F.count("*").alias("valid_rows"), *error_metrics("rmse", "mae"), F.avg("baseline_miss").alias("baseline_mae"))
-    )
-    sizes = small_table(spark, [outcome[:2] for outcome in outcomes], "train_percent int, fit_rows bigint")
-    return sizes.join(misses, "train_percent", "left").fillna({"valid_rows": 0})
+        share = train.where(key_share("trip_id") < TRAIN_FRACTION * percent / 100)
+        profile = TrainProfile.from_stats(feature_stats(share))
+        errors = _fit_and_judge(share, valid, profile, settings) if profile.rows >= 2 else (None, None, None)
+        points.append((percent, profile.rows, valid_rows, *errors))
+    columns = "train_percent int, fit_rows bigint, valid_rows bigint, rmse double, mae double, baseline_mae double"
+    return small_table(spark, points, columns)
+
+
+def _fit_and_judge(train: DataFrame, valid: DataFrame, profile: TrainProfile, settings: Settings) -> tuple:
+    """The RMSE and mean absolute error of a new network, and the mean absolute error of the mean fare."""
+    plan = FitPlan.for_settings(profile.rows, settings, EPOCHS, rows_within())
+    network = fitted(train, new_network(profile, settings), plan).covering_all_categories()
+    baseline_mae = F.avg(F.abs(F.col(TARGET) - profile.mean_fare))
+    return tuple(with_errors(valid, network).agg(*error_metrics("rmse", "mae"), baseline_mae).collect()[0])
 
 
 def warm_start_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go on training the newest model on today's train rows, save it beside the old one, and predict with both."""
-    warehouse, old = prepared_run(spark, data_dir, out_dir), newest_model(read_table(spark, data_dir, "fare_models"))
+    warehouse, old = prepared_run(spark, data_dir, out_dir), newest_saved_model(spark, data_dir)
     train, valid = (warehouse.table(side).where(can_score(old.network)) for side in ("train", "valid"))
     network = old.network
     if rows := train.count():
         plan = FitPlan.for_rows(rows, RETRAIN_RATE, RETRAIN_DECAY, EPOCHS, rows_within())
         network = fit(train, valid, old.network, plan, warehouse).network
         ModelStore(warehouse).save(old, Model(f"{old.name}_retrained", network))
-    fares = predicted_fare(old.network).alias("old_fare"), predicted_fare(network).alias("new_fare")
-    return valid.select("trip_id", TARGET, *fares)
+    return valid.select(
+        "trip_id", TARGET, predicted_fare(old.network).alias("old_fare"), predicted_fare(network).alias("new_fare")
+    )
 
 
 def recalibrate_batch_norm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give the newest model the normalisation statistics of today's trips, save it beside the old one, and list them."""
-    trips, old = trips_and_newest_model(spark, data_dir)
-    units = []
-    if network := recalibrated(trips, old.network):
+    """Give the newest model the normalisation statistics of today's trips, save it beside the old, and list them."""
+    old, units = newest_saved_model(spark, data_dir), []
+    if network := recalibrated(plausible_trips(spark, data_dir), old.network):
         ModelStore(Warehouse(spark, out_dir)).save(old, Model(f"{old.name}_recalibrated", network))
         tensors = network.tensors()
         units = [
@@ -97,15 +99,25 @@ def recalibrate_batch_norm(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def finetune_output_layer(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 10, rate: float = 0.05, decay: float = 0.01
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    steps: int = 10,
+    rate: float = 0.05,
+    decay: float = 0.01,
 ) -> DataFrame:
-    """Adapt the newest model's output layer to today's fares, save it beside the old one, and list every step."""
-    trips, old = trips_and_newest_model(spark, data_dir)
-    history = tune_output_layer(trips, old.network, steps, rate, decay)
+    """Adapt the newest model's output layer to today's fares, save it beside the old one, and list every step.
+
+    This is the cheap answer to a change of tariff: what the hidden layers know about trips still holds.
+    """
+    old = newest_saved_model(spark, data_dir)
+    history = tune_output_layer(plausible_trips(spark, data_dir), old.network, steps, rate, decay)
     if history:
         ModelStore(Warehouse(spark, out_dir)).save(old, Model(f"{old.name}_finetuned", history[-1].network))
     rows = []
     for number, step in enumerate(history):
         tensors = step.network.tensors()
-        rows.append((number, tensors["out_weight", 0].ravel(), tensors["out_bias", 0].item(), step.smooth_l1, step.rmse))
-    return small_table(spark, rows, "step int, out_weight array<double>, out_bias double, smooth_l1 double, rmse double")
+        weight, bias = tensors["out_weight", 0].ravel(), tensors["out_bias", 0].item()
+        rows.append((number, weight, bias, step.smooth_l1, step.rmse))
+    columns = "step int, out_weight array<double>, out_bias double, smooth_l1 double, rmse double"
+    return small_table(spark, rows, columns)

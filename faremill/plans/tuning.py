@@ -1,4 +1,7 @@
-"""Jobs that try network settings on a sample of today's train rows."""
+"""Jobs that try network settings on a sample of today's train rows.
+
+Every trial fits a new network to the same 80 percent of the sample and is scored on the rest.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +15,10 @@ from faremill.sources.tables import read_table, small_table
 from faremill.spec import MAX_EVALS
 
 
-def tune_random_search(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_evals: int = MAX_EVALS) -> DataFrame:
-    """The default search: try random settings in turn and publish those of the lowest holdout RMSE as `best_settings`."""
+def tune_random_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_evals: int = MAX_EVALS
+) -> DataFrame:
+    """The default search: try random settings in turn, and publish those of the lowest RMSE as `best_settings`."""
     trials = stages.tune(prepared_run(spark, data_dir, out_dir), max_evals)
     return trials.select("trial_no", *SETTINGS, "fit_rows", "holdout_rows", "rmse", "is_best")
 
@@ -30,8 +35,15 @@ def rerun_best_trials(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Try the best settings of past searches on today's trips, side by side, and publish them ranked as `reruns`."""
     warehouse = prepared_run(spark, data_dir, out_dir)
     chosen = best_trials(distinct_trials(read_table(spark, data_dir, "tuning_trials")), count).collect()
-    logged = small_table(spark, [(trial.trial_id, trial.loss) for trial in chosen], "trial_no bigint, logged_loss double")
-    results = stages.trial_bench(warehouse, count).run({trial.trial_id: Settings.from_row(trial) for trial in chosen})
-    rank = "row_number() OVER (ORDER BY rmse NULLS LAST, trial_no) AS new_rank"
-    reruns = results.join(F.broadcast(logged), "trial_no")
-    return warehouse.publish("reruns", reruns.selectExpr("trial_no AS trial_id", "logged_loss", "rmse", rank, "baseline_rmse"))
+    runner = stages.trial_runner(warehouse, parallelism=count)
+    results = runner.run({trial.trial_id: Settings.from_row(trial) for trial in chosen})
+    # Both sides have `count` rows at most.
+    logged = small_table(spark, [(trial.trial_id, trial.loss) for trial in chosen], "trial_no bigint, loss double")
+    reruns = results.join(F.broadcast(logged), "trial_no").selectExpr(
+        "trial_no AS trial_id",
+        "loss AS logged_loss",
+        "rmse",
+        "row_number() OVER (ORDER BY rmse NULLS LAST, trial_no) AS new_rank",
+        "baseline_rmse",
+    )
+    return warehouse.publish("reruns", reruns)

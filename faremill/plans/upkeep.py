@@ -49,6 +49,6 @@ def refresh_feature_stats(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def _earlier_and_latest_load(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The trips received before the last month with a plausible arrival, and those received since."""
-    last = plausible(trips).agg(F.max("received_at").alias("last")).select(month_of("last")).first()[0]
-    start = F.lit(last).cast("timestamp_ntz")
+    ((last_month,),) = plausible(trips).agg(month_of("max(received_at)")).collect()
+    start = F.lit(last_month).cast("timestamp_ntz")
     return trips.where(F.col("received_at") < start), trips.where(F.col("received_at") >= start)

@@ -34,3 +34,8 @@ def overriding(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

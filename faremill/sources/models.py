@@ -19,7 +19,8 @@ from faremill.spec import CONTINUOUS
 log = logging.getLogger(__name__)
 
 # The most bytes of networks that are sent to the executors at once.
-SHELF_BYTES = 64 * 2**20
+MODEL_BATCH_BYTES = 64 * 2**20
+
 _NORM_TENSORS = ("gamma", "beta", "running_mean", "running_var")
 _LAYER_TENSORS = ("weight", "bias", *_NORM_TENSORS)
 _MATRICES = (*EMBEDDINGS, "weight")
@@ -41,7 +42,10 @@ class Model:
         layout = Layout(embeddings, [len(layer.bias) for layer in row.hidden_layers])
         network = Network(layout, np.zeros(layout.size), tuple(row.feature_mean), tuple(row.feature_stddev), row.dp)
         for (name, layer), tensor in network.tensors().items():
-            holder = row.hidden_layers[layer - 1] if layer else row.input_norm if name in _NORM_TENSORS else row
+            if layer > 0:
+                holder = row.hidden_layers[layer - 1]
+            else:
+                holder = row.input_norm if name in _NORM_TENSORS else row
             tensor[:] = np.reshape(holder[name], tensor.shape)
         return cls(row.model_name, network, row.model_id, row.saved_at)
 
@@ -74,12 +78,18 @@ def models_frame(spark: SparkSession, *models: Model) -> DataFrame:
     return spark.createDataFrame(records, SCHEMAS["fare_models"]).coalesce(1)
 
 
+def newest_first(models: DataFrame) -> DataFrame:
+    """The models by falling time of saving, ties to the greater id."""
+    return models.orderBy(F.desc("saved_at"), F.desc("model_id"))
+
+
 def newest_models(models: DataFrame, count: int) -> list[Model]:
-    """The most recently saved models, newest first, ties to the greater id.
+    """The most recently saved models, newest first.
 
-    If there are too few, the rest are stand-ins without any category, which can score no trip.
+    If there are too few, the rest are stand-ins that know no category. They can score no trip, so
+    reports come out empty but with their columns.
     """
-    found = [Model.from_row(row) for row in models.orderBy(F.desc("saved_at"), F.desc("model_id")).take(count)]
+    found = [Model.from_row(row) for row in newest_first(models).take(count)]
     if len(found) < count:
         log.warning("Found %d saved models where %d are needed, so no trip can be scored.", len(found), count)
     layout, zeros = Layout([(0, 1)] * len(EMBEDDINGS), [1]), (0.0,) * len(CONTINUOUS)
@@ -92,21 +102,21 @@ def newest_model(models: DataFrame) -> Model:
     return newest_models(models, 1)[0]
 
 
-def model_shelves(models: DataFrame, max_bytes: int = SHELF_BYTES) -> Iterator[dict[int, Network]]:
-    """All networks by id, in shelves of at most `max_bytes` that can each be sent to the executors.
+def model_batches(models: DataFrame, max_bytes: int = MODEL_BATCH_BYTES) -> Iterator[dict[int, Network]]:
+    """All networks by id, in batches of at most `max_bytes` that can each be sent to the executors.
 
-    Thousands of ordinary networks fit one shelf. Beyond that, callers make one pass per shelf.
+    Thousands of ordinary networks fit one batch. Beyond that, callers make one pass per batch.
     """
-    shelf, used = {}, 0
+    batch, used = {}, 0
     for row in models.toLocalIterator():
         network = Model.from_row(row).network
-        if shelf and used + network.numbers.nbytes > max_bytes:
-            yield shelf
-            shelf, used = {}, 0
-        shelf[row.model_id] = network
-        used += network.numbers.nbytes
-    if shelf:
-        yield shelf
+        if batch and used + network.parameters.nbytes > max_bytes:
+            yield batch
+            batch, used = {}, 0
+        batch[row.model_id] = network
+        used += network.parameters.nbytes
+    if batch:
+        yield batch
 
 
 class ModelStore:
@@ -116,6 +126,9 @@ class ModelStore:
     Replaced models stay in the table as history.
     """
 
+    TABLE = "models"
+    _SAVE_ORDER = ("save_no", "saved_at", "model_id")
+
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
@@ -125,18 +138,19 @@ class ModelStore:
 
     def save_table(self, models: DataFrame) -> None:
         """Save all rows of a models table, as if one by one in order of saved_at and model_id."""
-        self._warehouse.append("models", models)
+        save_no = F.lit(self._warehouse.next_version(self.TABLE))
+        self._warehouse.append(self.TABLE, models.withColumn("save_no", save_no))
 
     def current(self) -> DataFrame:
         """A models table with the last model saved under each name."""
-        save = F.regexp_extract("_metadata.file_path", r"version=(\d+)/[^/]+$", 1).alias("save")
-        last_first = Window.partitionBy("model_name").orderBy(F.desc("save"), F.desc("saved_at"), F.desc("model_id"))
-        saves = self._warehouse.table("models").select("*", save).withColumn("age", F.row_number().over(last_first))
-        return saves.where("age = 1").drop("save", "age")
+        last_first = Window.partitionBy("model_name").orderBy(*map(F.desc, self._SAVE_ORDER))
+        saves = self._warehouse.table(self.TABLE).withColumn("age", F.row_number().over(last_first))
+        return saves.where("age = 1").drop("save_no", "age")
 
     def load(self, name: str) -> Model:
         """The last model saved under this name."""
-        rows = self.current().where(F.col("model_name") == name).collect()
-        if not rows:
+        saves = self._warehouse.table(self.TABLE).where(F.col("model_name") == name)
+        last = saves.orderBy(*map(F.desc, self._SAVE_ORDER)).first()
+        if last is None:
             raise LookupError(f"No model is saved under the name '{name}'.")
-        return Model.from_row(rows[0])
+        return Model.from_row(last)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -32,17 +32,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a reliable checkpoint, for steps that read them several times."""
+    """Compute the rows once, into a reliable checkpoint in the shared folder, for steps that read them again."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 class Files:
-    """The few file operations that DataFrames lack, on whichever file system holds `root`."""
+    """The few file operations that DataFrames lack, on whichever Hadoop file system holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        context = spark.sparkContext
+        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
         """Sorted names of the folder's entries that Spark would read; none if it does not exist."""

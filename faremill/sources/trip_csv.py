@@ -1,16 +1,17 @@
-"""Trip CSV files: reading them with the origin of every line, and writing stored lines out as files."""
+"""Trip CSV files: strict ingestion of trip exports, lenient reading of other layouts, and type inference."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.functions.csv_fields import fits_types, split_fields, typed, unquoted, written_as
-from faremill.operators.joins import join_lookup
-from faremill.sources.storage import materialize
+from faremill.sources.text_lines import ORIGIN, numbered_lines
 from faremill.sources.warehouse import Warehouse
-from faremill.spec import PICKUP_TIME
+from faremill.spec import PICKUP_TIME, TRIP_VALUES
 
-# The columns of a trip export, in file order.
-EXPORT_COLUMNS = {
+# The declared schema of a trip export, in file order.
+EXPORT_SCHEMA = {
     "trip_id": "bigint",
     "fare_amount": "double",
     "pickup_datetime": "timestamp_ntz",
@@ -21,185 +22,129 @@ EXPORT_COLUMNS = {
     "passenger_count": "int",
     "remark": "string",
 }
-OPTIONAL_COLUMNS = ("trip_id", "remark")
-ORIGIN = ("file_name", "line_no")
-
-# A long export is laid out in pieces, each in a folder `piece=<data lines before it>-<encoded name>`.
-PIECE_LINES = 500_000
-_PIECE_PATH = r"/piece=(\d+)-([^/]*)/[^/]+$"
-_LINE_END = "\r\n"
-
-
-def write_exports(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES, within: str | None = None) -> None:
-    """Lay stored lines (file_name, line_no, line_text) out as CSV files, in subfolders by `within` if given.
-
-    Every piece is a complete CSV file with a header, written by its own task, so no task holds a
-    whole export. A missing line number becomes an empty line, which keeps later lines in place.
-    """
-    skipped = F.expr(f"greatest(line_no - 2, 0) div {piece_lines} * {piece_lines}")
-    name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
-    folders = [within, "piece"] if within else ["piece"]
-
-    previous = F.lag("line_no").over(Window.partitionBy(*folders).orderBy("line_no"))
-    header = F.when(previous.isNull() & (F.col("line_no") > 1), ",".join(EXPORT_COLUMNS) + _LINE_END)
-    gap = F.repeat(F.lit(_LINE_END), (F.col("line_no") - F.coalesce(previous, skipped + 1) - 1).cast("int"))
-    (
-        lines.withColumn("piece", F.concat_ws("-", skipped.cast("string"), name))
-        .withColumn("text", F.concat_ws("", header, gap, "line_text"))
-        .sortWithinPartitions(*folders, "line_no")
-        .select(*folders, "text")
-        .write.partitionBy(*folders)
-        .text(folder, lineSep=_LINE_END)
-    )
-
-
-def text_with_origin(text: DataFrame) -> DataFrame:
-    """The rows of a text scan, batch or streaming, with the file and the split that they come from."""
-    return text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        r"IF(value LIKE '%\r', left(value, length(value) - 1), value) AS line_text",
-    )
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Turn rows of `text_with_origin` into (file_name, line_no, line_text).
-
-    Large files are read in parallel splits. A line's number is its place in its split plus the
-    lines of the file's earlier splits, so only one count per split is shuffled.
-    """
-    text = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
-    splits = text.groupBy("path", "split_start").agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
-    earlier_lines = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start")) - F.col("lines")
-    file_name, skipped = _export_of(F.col("path"))
-    shifts = splits.withColumns({"file_name": file_name, "skipped": skipped, "shift": earlier_lines - F.col("first")})
-    numbered = join_lookup(text, shifts, ["path", "split_start"], spread_by="serial", row_bytes=256)
-    without_piece_headers = numbered.where("skipped = 0 OR serial + shift > 0")
-    return without_piece_headers.selectExpr("file_name", "skipped + serial + shift + 1 AS line_no", "line_text")
-
-
-def _export_of(path: Column) -> tuple[Column, Column]:
-    """The name of the export that a file holds, and the number of its data lines in earlier pieces."""
-    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    skipped = F.regexp_extract(path, _PIECE_PATH, 1).try_cast("bigint")
-    # A piece's name is encoded once by `write_exports` and once more by Spark's folder naming.
-    piece_name = F.url_decode(F.url_decode(F.regexp_extract(path, _PIECE_PATH, 2)))
-    own_name = F.substring_index(path, "/", -1)
-    return F.when(skipped.isNull(), own_name).otherwise(piece_name), F.coalesce(skipped, F.lit(0))
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a CSV file, or of all files below a folder, as (file_name, line_no, line_text)."""
-    return number_lines(text_with_origin(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
+EXPORT_HEADER = ",".join(EXPORT_SCHEMA)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type the data lines of trip exports and judge each one 'ok' or 'malformed', on its own.
+    """Type the data lines of trip exports, and say in `ok` whether each one, on its own, fits the schema.
 
     Headers in line 1 and empty lines are skipped. A malformed line keeps its text and gets no values.
     """
     line = F.col("line_text")
     # Only the last column can hold a comma, so the first commas of a fitting line end its fields.
-    fields = F.when(fits_types(line, list(EXPORT_COLUMNS.values())), F.split(line, ",", len(EXPORT_COLUMNS)))
-    texts = [unquoted(f"fields[{place}]").alias(f"{name}_text") for place, name in enumerate(EXPORT_COLUMNS)]
-    converted = " AND ".join(f"({name}_text IS NULL OR {name} IS NOT NULL)" for name in EXPORT_COLUMNS)
+    fields = F.when(fits_types(line, list(EXPORT_SCHEMA.values())), F.split(line, ",", len(EXPORT_SCHEMA)))
+    texts = {f"{name}_text": unquoted(f"fields[{place}]") for place, name in enumerate(EXPORT_SCHEMA)}
+    values = {name: typed(f"{name}_text", kind) for name, kind in EXPORT_SCHEMA.items()}
+    all_converted = " AND ".join(f"({name}_text IS NULL OR {name} IS NOT NULL)" for name in EXPORT_SCHEMA)
     return (
         lines.where("line_no > 1 AND line_text != ''")
         .withColumn("fields", fields)
-        .select("*", *texts)
-        .withColumns({name: typed(F.col(f"{name}_text"), kind) for name, kind in EXPORT_COLUMNS.items()})
-        .withColumn("ok", F.expr(f"fields IS NOT NULL AND {converted}"))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("ok", F.expr(f"fields IS NOT NULL AND {all_converted}"))
         .selectExpr(
             *ORIGIN,
-            "IF(ok, 'ok', 'malformed') AS status",
-            *(f"IF(ok, {name}, NULL) AS {name}" for name in EXPORT_COLUMNS),
+            "ok",
+            *(f"IF(ok, {name}, NULL) AS {name}" for name in EXPORT_SCHEMA),
             "IF(ok, NULL, line_text) AS line_text",
         )
     )
 
 
 def ingest_lines(lines: DataFrame, warehouse: Warehouse, batch_id: int | None = None) -> None:
-    """Store the ok lines in the table `typed_trips` and the others, with their text, in `malformed_lines`."""
-    target = F.expr("IF(status = 'ok', 'typed_trips', 'malformed_lines')")
-    tables = {"typed_trips": (*ORIGIN, *EXPORT_COLUMNS), "malformed_lines": (*ORIGIN, "line_text")}
-    warehouse.route(parse_lines(lines).withColumn("target", target).drop("status"), "target", tables, batch_id)
+    """Store the ok lines in the table `typed_trips`, and the others, with their text, in `malformed_lines`."""
+    tables = {"typed_trips": (*ORIGIN, *EXPORT_SCHEMA), "malformed_lines": (*ORIGIN, "line_text")}
+    routed = parse_lines(lines).withColumn("target", F.expr("IF(ok, 'typed_trips', 'malformed_lines')"))
+    warehouse.route(routed.drop("ok"), "target", tables, batch_id)
+
+
+def ingest_exports(path: str, warehouse: Warehouse) -> None:
+    """`ingest_lines` for the trip export at a path, or for all exports below it."""
+    with numbered_lines(warehouse.spark, path) as lines:
+        ingest_lines(lines, warehouse)
 
 
 def ingested_lines(warehouse: Warehouse) -> DataFrame:
     """All lines that `ingest_lines` has stored, each with its status."""
-    ok = warehouse.table("typed_trips").selectExpr(*ORIGIN, "'ok' AS status", *EXPORT_COLUMNS)
+    ok = warehouse.table("typed_trips").selectExpr(*ORIGIN, "'ok' AS status", *EXPORT_SCHEMA)
     malformed = warehouse.table("malformed_lines").selectExpr(*ORIGIN, "'malformed' AS status")
     return ok.unionByName(malformed, allowMissingColumns=True)
 
 
+def has_export_header(spark: SparkSession, path: str) -> bool:
+    """Whether the CSV files at the path have exactly the columns of a trip export, judging by the first."""
+    first_line = spark.read.text(path, recursiveFileLookup=True).first()
+    return first_line is None or first_line.value.replace('"', "") == EXPORT_HEADER
+
+
+def read_by_header(
+    spark: SparkSession, path: str, required: Sequence[str] = TRIP_VALUES, infer_types: bool = False
+) -> DataFrame:
+    """CSV files of any layout whose header names the `required` columns, read by Spark's own CSV reader.
+
+    Columns of a trip export get its types, and others stay text. A value that cannot be read becomes
+    null, which makes cleaning drop its trip. A time without a zone is taken as UTC. `infer_types`
+    lets Spark guess the number types of all columns, at the price of a second pass over the files.
+    """
+    # No time matches this format, so times stay text and the session's zone never touches them.
+    options = {"timestampFormat": "'never'yyyy", "preferDate": False, "enforceSchema": False, "escape": '"'}
+    rows = spark.read.options(**options).csv(path, header=True, inferSchema=infer_types, recursiveFileLookup=True)
+    if missing := [name for name in required if name not in rows.columns]:
+        raise ValueError(f"The CSV header at {path} lacks the columns {', '.join(missing)}.")
+
+    values = {name: F.col(name).try_cast(kind) for name, kind in EXPORT_SCHEMA.items() if name in rows.columns}
+    return rows.withColumns({**values, PICKUP_TIME: _utc_time(F.col(PICKUP_TIME).cast("string"))})
+
+
+def _utc_time(text: Column) -> Column:
+    names_a_zone = text.rlike(r":[\d.]+ ?[A-Za-z+-]")
+    instant = F.when(names_a_zone, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column, the narrowest of bigint, double, timestamp and string that fits all its values.
 
     Lines count if they have as many fields as their header. They are summarised for every field
     count that occurs and matched with the header afterwards, so the lines themselves are never joined.
     """
-    fields = lines.withColumn("fields", split_fields(F.col("line_text"))).selectExpr(
-        "file_name", "line_no", "size(fields) AS width", "posexplode(fields) AS (place, field)"
+    values = (
+        lines.withColumn("fields", split_fields(F.col("line_text")))
+        .selectExpr("file_name", "line_no", "size(fields) AS width", "posexplode(fields) AS (place, field)")
+        .withColumn("text", unquoted("field"))
     )
-    values = fields.withColumn("text", unquoted("field"))
-    text, keys = F.col("text"), ["file_name", "width", "place"]
-    kind = (
-        F.when(written_as(text, "bigint") & typed(text, "bigint").isNotNull(), "bigint")
-        .when(written_as(text, "double"), "double")
-        .when(written_as(text, "timestamp_ntz") & typed(text, "timestamp_ntz").isNotNull(), "timestamp")
+    narrowest_type = (
+        F.when(written_as("text", "bigint") & typed("text", "bigint").isNotNull(), "bigint")
+        .when(written_as("text", "double"), "double")
+        .when(written_as("text", "timestamp_ntz") & typed("text", "timestamp_ntz").isNotNull(), "timestamp")
     )
-    kinds = ("bigint", "double", "timestamp")
+    keys = ["file_name", "width", "place"]
     counts = (
         values.where("line_no > 1")
-        .withColumn("kind", kind)
+        .withColumn("kind", narrowest_type)
         .groupBy(*keys)
         .agg(
-            F.count("text").alias("filled_values"),
-            F.count_if(text.isNull()).alias("empty_values"),
-            *(F.expr(f"count_if(kind = '{name}') AS {name}s") for name in kinds),
+            F.expr("count(text) AS filled_values"),
+            F.expr("count_if(text IS NULL) AS empty_values"),
+            F.expr("count_if(kind = 'bigint') AS bigints"),
+            F.expr("count_if(kind = 'double') AS doubles"),
+            F.expr("count_if(kind = 'timestamp') AS timestamps"),
         )
     )
-    inferred = """
-        CASE nullif(filled_values, 0) WHEN bigints THEN 'bigint' WHEN bigints + doubles THEN 'double'
-        WHEN timestamps THEN 'timestamp' ELSE 'string' END
+    inferred_type = """
+        CASE nullif(filled_values, 0)
+            WHEN bigints THEN 'bigint'
+            WHEN bigints + doubles THEN 'double'
+            WHEN timestamps THEN 'timestamp'
+            ELSE 'string'
+        END
     """
-    return (
-        values.where("line_no = 1")
-        .join(counts, keys, "left")
-        .selectExpr(
-            "file_name",
-            "place + 1 AS position",
-            "coalesce(text, '') AS column_name",
-            f"{inferred} AS inferred_type",
-            "coalesce(filled_values, 0) AS filled_values",
-            "coalesce(empty_values, 0) AS empty_values",
-        )
+    headers = values.where("line_no = 1")
+    return headers.join(counts, keys, "left").selectExpr(
+        "file_name",
+        "place + 1 AS position",
+        "coalesce(text, '') AS column_name",
+        f"{inferred_type} AS inferred_type",
+        "coalesce(filled_values, 0) AS filled_values",
+        "coalesce(empty_values, 0) AS empty_values",
     )
-
-
-def has_export_header(spark: SparkSession, path: str) -> bool:
-    """Whether the CSV files at the path have exactly the columns of a trip export, judging by the first."""
-    header = spark.read.text(path, recursiveFileLookup=True).first()
-    return header is None or header.value.replace('"', "").split(",") == list(EXPORT_COLUMNS)
-
-
-def read_by_header(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """Trips from CSV files of any layout whose header names the trip values; other columns are dropped.
-
-    A value that cannot be read becomes null, which makes cleaning drop its trip. A time without a
-    zone is taken as UTC. `infer_types` lets Spark guess the number types first, at the price of
-    a second pass over the files.
-    """
-    # No time matches this format, so times stay text and the session's zone never touches them.
-    options = {"timestampFormat": "'never'yyyy", "preferDate": False, "enforceSchema": False, "escape": '"'}
-    rows = spark.read.options(**options).csv(path, header=True, inferSchema=infer_types, recursiveFileLookup=True)
-    missing = [name for name in EXPORT_COLUMNS if name not in rows.columns and name not in OPTIONAL_COLUMNS]
-    if missing:
-        raise ValueError(f"The CSV header at {path} lacks the columns {', '.join(missing)}.")
-
-    values = {name: F.col(name) if name in rows.columns else F.lit(None) for name in EXPORT_COLUMNS}
-    time = values[PICKUP_TIME].cast("string")
-    instant = F.when(time.rlike(r":[\d.]+ ?[A-Za-z+-]"), time).otherwise(F.concat(time, F.lit("Z"))).try_cast("timestamp")
-    since_1970 = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
-    values[PICKUP_TIME] = F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970
-    return rows.select(*(values[name].try_cast(kind).alias(name) for name, kind in EXPORT_COLUMNS.items()))

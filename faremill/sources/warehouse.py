@@ -1,43 +1,80 @@
 """Parquet tables that jobs publish and later jobs read by name.
 
 Each write goes to a hidden folder, which is renamed to `<root>/<table>/version=<n>` once it is
-complete. A reader therefore never sees half a write, a job may rewrite the table it is reading,
+complete. A reader therefore never sees half a write, a job may rewrite the table that it is reading,
 and nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from faremill.sources.storage import Files, fresh_folder
 
-_RECORD = "_record.json"
+_COMMIT_FILE = "_commit.json"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """What a complete write records about itself.
+
+    An `appended` version adds to all earlier ones. Any other replaces them, but for the partition
+    folders that it lists as `kept`.
+    """
+
+    version: int
+    run_id: str
+    attempt: int
+    schema: dict
+    appended: bool = False
+    batch_id: int | None = None
+    kept: list[str] = field(default_factory=list)
+
+    @property
+    def folder(self) -> str:
+        """The version's folder within its table; these names sort in order of writing."""
+        return f"version={self.version:09d}"
 
 
 class Warehouse:
     """A folder of named tables; without a `root`, a new one in the cluster's shared folder.
 
-    Writes are stamped with `run_id` and `attempt`. A job that is started again with the same
-    `run_id` can thus tell which of its outputs it has already finished.
+    Writes are stamped with `run_id` and `attempt`, so a job that is started again with the same
+    `run_id` can tell which of its outputs it has finished. `before_commit` is called with a table's
+    name and its pending commit; by raising, it keeps a finished write from being published.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, run_id: str | None = None, attempt: int = 1):
-        self.spark, self.attempt = spark, attempt
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        run_id: str | None = None,
+        attempt: int = 1,
+        before_commit: Callable[[str, Commit], None] | None = None,
+    ):
+        self.spark = spark
         self.root = root.rstrip("/") if root else fresh_folder(spark, "tables")
         self.run_id = run_id or uuid.uuid4().hex
+        self.attempt = attempt
+        self._before_commit = before_commit
         self._files = Files(spark, self.root)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's content and return them as read back."""
-        self._commit(name, self._write(name, rows), self.next_version(name), rows.schema, carried=[])
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make the rows the table's content, and return them as read back."""
+        self._replace(name, self._write(name, rows, partition_by), rows.schema)
         return self.table(name)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None) -> None:
-        """Add the rows to an append-only table. A stream's `batch_id` takes effect only once."""
-        self._add(name, self._write(name, rows, partition_by), rows.schema, batch_id)
+        """Add the rows to an append-only table.
+
+        A stream's `batch_id` takes effect only once. A repeated batch is still computed, because the
+        stream saves its state only while that happens.
+        """
+        self._append(name, self._write(name, rows, partition_by), rows.schema, batch_id)
 
     def route(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]], batch_id: int | None = None) -> None:
         """In one pass, write each row to the table that its column `by` names, with that table's columns.
@@ -46,83 +83,92 @@ class Warehouse:
         """
         written = self._write(next(iter(tables)), rows, [by])
         for name, columns in tables.items():
-            folder, schema = f"{written}/{by}={name}", StructType([rows.schema[column] for column in columns])
+            schema = StructType([rows.schema[column] for column in columns])
             if batch_id is None:
-                self._commit(name, folder, self.next_version(name), schema, carried=[])
+                self._replace(name, f"{written}/{by}={name}", schema)
             else:
-                self._add(name, folder, schema, batch_id)
+                self._append(name, f"{written}/{by}={name}", schema, batch_id)
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable | None = None) -> None:
-        """Put the rows in place of the partitions with these values, by default in place of all."""
-        carried = []
-        if values is not None:
-            replaced = {f"{column}={value}" for value in values}
-            carried = [folder for folder in self._folders(name) if folder.split("/")[-1] not in replaced]
-        self._commit(name, self._write(name, rows, [column]), self.next_version(name), rows.schema, carried)
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable) -> None:
+        """Put the rows in place of the table's partitions with these values; the other files stay untouched."""
+        replaced = {f"{column}={value}" for value in values}
+        kept = [folder for folder in self._partition_folders(name) if folder.split("/")[-1] not in replaced]
+        self._replace(name, self._write(name, rows, [column]), rows.schema, kept)
 
     def table(self, name: str) -> DataFrame:
         """The table as of its last complete write."""
-        record = self.record(name)
-        if record is None:
+        commit = self.last_commit(name)
+        if commit is None:
             raise LookupError(f"No complete table '{name}' in {self.root}.")
-        base, schema = f"{self.root}/{name}", StructType.fromJson(record["schema"])
-        if record["carried"] is None:
+        base = f"{self.root}/{name}"
+        if commit.appended:
             paths = [base]
-        elif record["carried"]:
-            paths = [f"{base}/{folder}" for folder in self._folders(name)]
+        elif commit.kept:
+            paths = [f"{base}/{folder}" for folder in self._partition_folders(name)]
         else:
-            paths = [f"{base}/{record['folder']}"]
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).drop("version")
+            paths = [f"{base}/{commit.folder}"]
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema)).option("basePath", base)
+        return reader.parquet(*paths).drop("version")
 
     def register(self, *names: str) -> None:
         """Expose tables to Spark SQL as temporary views of the same names."""
         for name in names:
             self.table(name).createOrReplaceTempView(name)
 
-    def record(self, name: str) -> dict | None:
-        """What the table's last complete write recorded, such as its run_id and attempt."""
+    def last_commit(self, name: str) -> Commit | None:
+        """What the table's last complete write recorded; None if it has none."""
         versions = self._files.names(f"{self.root}/{name}")
-        return json.loads(self._files.read_text(f"{self.root}/{name}/{versions[-1]}/{_RECORD}")) if versions else None
+        if not versions:
+            return None
+        return Commit(**json.loads(self._files.read_text(f"{self.root}/{name}/{versions[-1]}/{_COMMIT_FILE}")))
 
-    def finished(self, *names: str) -> bool:
-        """Whether this run, in any attempt, has completed a write of each of these tables."""
-        return all((self.record(name) or {}).get("run_id") == self.run_id for name in names)
+    def exists(self, name: str) -> bool:
+        """Whether any run has completed a write of the table."""
+        return bool(self._files.names(f"{self.root}/{name}"))
 
-    def own(self, name: str) -> str:
-        """A table name that belongs to this run alone, for its logs and checkpoints."""
-        return f"runs/{self.run_id}/{name}"
+    def finished(self, *names: str) -> bool:
+        """Whether this run, in any attempt, made the last complete write of each of these tables."""
+        return all(commit and commit.run_id == self.run_id for commit in map(self.last_commit, names))
 
     def next_version(self, name: str) -> int:
         """The number that the table's next write will get."""
-        versions = self._files.names(f"{self.root}/{name}")
-        return int(versions[-1].split("=")[1]) + 1 if versions else 0
+        commit = self.last_commit(name)
+        return commit.version + 1 if commit else 0
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def run_table(self, name: str) -> str:
+        """A table name that belongs to this run alone, for its logs and checkpoints."""
+        return f"runs/{self.run_id}/{name}"
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"{self.root}/{name}/_pending-{uuid.uuid4().hex}"
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         return folder
 
-    def _add(self, name: str, written: str, schema: StructType, batch_id: int | None) -> None:
-        if (self.record(name) or {}).get("carried") is not None:
+    def _replace(self, name: str, written: str, schema: StructType, kept: Sequence[str] = ()) -> None:
+        commit = Commit(self.next_version(name), self.run_id, self.attempt, schema.jsonValue(), kept=list(kept))
+        self._commit(name, written, commit)
+
+    def _append(self, name: str, written: str, schema: StructType, batch_id: int | None) -> None:
+        last = self.last_commit(name)
+        if last and not last.appended:
             raise ValueError(f"The table '{name}' is published by replacement, so nothing can be appended to it.")
-        if batch_id is None:
-            self._commit(name, written, self.next_version(name), schema, carried=None)
-        elif not self._files.exists(f"{self.root}/{name}/{_version_folder(batch_id)}"):
-            self._commit(name, written, batch_id, schema, carried=None)
-
-    def _commit(self, name: str, written: str, version: int, schema: StructType, carried: list[str] | None) -> None:
-        """Complete a write. `carried` lists the earlier folders that stay in the table; None keeps all."""
-        folder = _version_folder(version)
-        record = {"run_id": self.run_id, "attempt": self.attempt, "folder": folder, "carried": carried}
-        self._files.write_text(f"{written}/{_RECORD}", json.dumps({**record, "schema": schema.jsonValue()}))
-        self._files.move(written, f"{self.root}/{name}/{folder}")
-
-    def _folders(self, name: str) -> list[str]:
-        """The partition folders of a partitioned table, relative to the table."""
-        record = self.record(name)
-        newest = record["folder"]
-        return record["carried"] + [f"{newest}/{part}" for part in self._files.names(f"{self.root}/{name}/{newest}")]
-
-
-def _version_folder(version: int) -> str:
-    return f"version={version:09d}"
+        if last and None not in (batch_id, last.batch_id) and batch_id <= last.batch_id:
+            # A stream only ever repeats its last batch, unless it has lost its checkpoint.
+            if batch_id < last.batch_id:
+                raise ValueError(f"The table '{name}' holds batch {last.batch_id}, but the stream is at {batch_id}.")
+            return
+        version = last.version + 1 if last else 0
+        commit = Commit(version, self.run_id, self.attempt, schema.jsonValue(), appended=True, batch_id=batch_id)
+        self._commit(name, written, commit)
+
+    def _commit(self, name: str, written: str, commit: Commit) -> None:
+        if self._before_commit:
+            self._before_commit(name, commit)
+        self._files.write_text(f"{written}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
+        self._files.move(written, f"{self.root}/{name}/{commit.folder}")
+
+    def _partition_folders(self, name: str) -> list[str]:
+        """The current partition folders of a partitioned table, relative to the table."""
+        commit = self.last_commit(name)
+        written = self._files.names(f"{self.root}/{name}/{commit.folder}")
+        return commit.kept + [f"{commit.folder}/{partition}" for partition in written]

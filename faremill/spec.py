@@ -7,6 +7,8 @@ COORDINATES = ("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropo
 CONTINUOUS = (*COORDINATES, "passenger_count", "distance_km")
 FEATURES = (*CATEGORICAL, *CONTINUOUS)
 MODEL_COLUMNS = (TARGET, *FEATURES)
+# What a meter records about a trip; all features are derived from these.
+TRIP_VALUES = (TARGET, PICKUP_TIME, *COORDINATES, "passenger_count")
 
 # Number of values that each categorical feature can take, counted from 0.
 CATEGORY_COUNTS = {"hour": 24, "am_pm": 2, "weekday": 7}
@@ -23,7 +25,7 @@ BOUNDS = {
 MIN_DISTANCE_KM = 0.01
 DISTANCE_LIMIT_SHARE = 0.99
 
-# Feature derivation: mean Earth radius, fixed shift from UTC to local time, smallest divisor.
+# Feature derivation: mean Earth radius, fixed shift from UTC to local time, smallest divisor, widest embedding.
 EARTH_RADIUS_KM = 6371.0
 UTC_SHIFT_HOURS = 4
 MIN_STDDEV = 1e-5
@@ -40,7 +42,12 @@ BATCH_SIZE_RATIO = BATCH_SIZE // TUNING_BATCH_SIZE
 TUNING_FIT_SHARE = 0.8
 MAX_TUNING_ROWS = 100_000
 
-# Memory: bytes of one worker, the shares of it for training and tuning, bytes of a prepared row.
+# One-cycle learning rate: share of the steps spent rising, and the first and last rate as shares of the peak.
+WARM_UP_SHARE = 0.25
+FIRST_RATE_SHARE = 1 / 25
+LAST_RATE_SHARE = 1 / 100_000
+
+# Memory: bytes of one worker, the shares of it for training and for tuning, bytes of a prepared row.
 WORKER_MEMORY = 8 * 2**30
 UTILISATION = 0.1
 TUNING_UTILISATION = 0.1

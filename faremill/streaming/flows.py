@@ -1,12 +1,12 @@
 """The streams. Each function takes streaming frames and returns a `Flow` that writes to a warehouse.
 
 Results do not depend on arrival order, batch borders or restarts. Rows count however late they come,
-so no stream has a watermark. What a stream must remember is kept small (one key per record, or one
-row per day or run) and lives in RocksDB, checkpointed in the warehouse.
+so no stream has a watermark. What a stream must remember is kept as small as that allows: one row per
+day or run, or the bare key of each record. Progress and state are checkpointed in the warehouse.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -14,30 +14,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faremill.functions.clock import epoch_micros
 from faremill.functions.losses import error_sums, pooled_error_metrics
 from faremill.model.network import Network
 from faremill.operators.cleaning import plausible
+from faremill.operators.matching import completed_matches, ledger_entries
 from faremill.operators.scaling import feature_summaries
 from faremill.operators.scoring import QUOTE_COLUMNS, quote_requests, with_errors
 from faremill.operators.splitting import keyed_side
 from faremill.operators.trial_logs import finished_loss, winner
-from faremill.operators.upkeep import partition_values, upsert
+from faremill.operators.upkeep import clustered, partition_values, upsert
 from faremill.session import overriding
 from faremill.sources.storage import materialize
-from faremill.sources.trip_csv import ingest_lines, number_lines, text_with_origin
+from faremill.sources.text_lines import number_lines, text_with_origin
+from faremill.sources.trip_csv import ingest_lines
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import MODEL_COLUMNS, PICKUP_TIME, TARGET
 
 WINDOW_DAYS = 7
-MAX_WAIT_MICROS = 3600 * 1_000_000
 # Runs with neighbouring ids tend to be active together, so they share a partition of the stored table.
 RUN_BUCKET = "int(pmod(run_id div 4096, 256))"
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+# A key for every record does not fit the executors' heaps, so such state lives on their disks.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
 }
 
 
@@ -48,8 +50,9 @@ class Flow:
     name: str
     warehouse: Warehouse
     rows: DataFrame
-    store: Callable[[DataFrame, int], object]
-    mode: str = "append"
+    store: Callable[[DataFrame, int], None]
+    output_mode: str = "append"
+    settings: Mapping[str, str | bool] = field(default_factory=dict)
 
     @property
     def checkpoint(self) -> str:
@@ -58,8 +61,8 @@ class Flow:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or go on from the last checkpoint, with a trigger such as `processingTime="1 minute"`."""
-        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self.store).trigger(**trigger)
-        with overriding(self.rows.sparkSession, _STATE_SETTINGS):
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.store).trigger(**trigger)
+        with overriding(self.rows.sparkSession, self.settings):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> None:
@@ -68,7 +71,7 @@ class Flow:
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Each record once, however late its copies come.
+    """Each record once, however late its copies come. A flow that uses this needs `STATE_ON_DISK`.
 
     Streaming deduplication sends all copies of a key to one task. Copies within an Arrow batch are
     therefore dropped before the shuffle, which thins a flood of one record some thousandfold.
@@ -76,7 +79,8 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+            _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
 
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
 
@@ -93,11 +97,12 @@ def ingest_exports(text: DataFrame, warehouse: Warehouse) -> Flow:
 def prepare_trips(trips: DataFrame, warehouse: Warehouse) -> Flow:
     """Append each plausible trip once, with its features, to `train` or `valid` by its id."""
     columns = ["trip_id", *MODEL_COLUMNS]
+    new_trips = first_deliveries(plausible(trips).select(*columns), "trip_id").withColumn("split", keyed_side())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.route(batch.withColumn("split", keyed_side()), "split", {"train": columns, "valid": columns}, batch_id)
+        warehouse.route(batch, "split", {"train": columns, "valid": columns}, batch_id)
 
-    return Flow("prepare_trips", warehouse, first_deliveries(plausible(trips).select(*columns), "trip_id"), store)
+    return Flow("prepare_trips", warehouse, new_trips, store, settings=STATE_ON_DISK)
 
 
 def track_feature_stats(trips: DataFrame, warehouse: Warehouse) -> Flow:
@@ -106,7 +111,7 @@ def track_feature_stats(trips: DataFrame, warehouse: Warehouse) -> Flow:
     def store(batch: DataFrame, _: int) -> None:
         warehouse.publish("feature_stats", batch)
 
-    return Flow("feature_stats", warehouse, feature_summaries(plausible(trips)), store, "complete")
+    return Flow("feature_stats", warehouse, feature_summaries(plausible(trips)), store, output_mode="complete")
 
 
 def quote_arrivals(requests: DataFrame, models: DataFrame, warehouse: Warehouse) -> Flow:
@@ -115,7 +120,7 @@ def quote_arrivals(requests: DataFrame, models: DataFrame, warehouse: Warehouse)
     def store(batch: DataFrame, batch_id: int) -> None:
         warehouse.append("quotes", quote_requests(batch, models).select(*QUOTE_COLUMNS), batch_id=batch_id)
 
-    return Flow("quotes", warehouse, first_deliveries(requests, "request_id"), store)
+    return Flow("quotes", warehouse, first_deliveries(requests, "request_id"), store, settings=STATE_ON_DISK)
 
 
 def track_errors(trips: DataFrame, network: Network, warehouse: Warehouse) -> Flow:
@@ -126,51 +131,53 @@ def track_errors(trips: DataFrame, network: Network, warehouse: Warehouse) -> Fl
     days = with_errors(plausible(trips), network).groupBy(F.expr(f"date({PICKUP_TIME}) AS day")).agg(*error_sums())
 
     def store(batch: DataFrame, _: int) -> None:
-        windows = batch.selectExpr("*", f"explode(sequence(0, {WINDOW_DAYS - 1})) AS age").groupBy(F.expr("day - age AS window_start"))
-        warehouse.publish("error_windows", windows.agg(*pooled_error_metrics("n_rows", "bias", "mae", "rmse")))
+        windows = (
+            batch.selectExpr("*", f"explode(sequence(0, {WINDOW_DAYS - 1})) AS days_before")
+            .groupBy(F.expr("day - days_before AS window_start"))
+            .agg(*pooled_error_metrics("n_rows", "bias", "mae", "rmse"))
+        )
+        warehouse.publish("error_windows", windows)
 
-    return Flow("error_windows", warehouse, days, store, "complete")
+    return Flow("error_windows", warehouse, days, store, output_mode="complete")
 
 
 def match_outcomes(requests: DataFrame, trips: DataFrame, models: DataFrame, warehouse: Warehouse) -> Flow:
     """Append to `quote_outcomes` each quoted request whose trip began within an hour, with the fare paid.
 
-    Either side waits in the join's state for the other. The join key includes the hour of the pickup,
-    so requests that share one trip id over a long time do not all meet in one task.
+    Either side may wait for the other without limit. A stream-stream join would hold every trip in
+    its state for good, and send all requests that share a trip to one task. The rows wait in the
+    table `quote_ledger` instead, where a batch looks only at the months and trips that it touches.
     """
-    rides = first_deliveries(plausible(trips).select("trip_id", TARGET, epoch_micros(PICKUP_TIME).alias("began")), "trip_id")
-    asked = plausible(requests.where("trip_id IS NOT NULL"), priced=False).select(*requests.columns)
-    matches = (
-        first_deliveries(asked, "request_id")
-        .withColumn("asked", epoch_micros("requested_at"))
-        .selectExpr("*", f"explode(sequence(asked div {MAX_WAIT_MICROS}, (asked + {MAX_WAIT_MICROS}) div {MAX_WAIT_MICROS})) AS slot")
-        .join(rides.selectExpr("*", f"began div {MAX_WAIT_MICROS} AS slot"), ["trip_id", "slot"])
-        .where(f"began - asked BETWEEN 0 AND {MAX_WAIT_MICROS}")
-    )
+    paid = plausible(trips).select("trip_id", PICKUP_TIME, TARGET)
+    arrivals = requests.where("trip_id IS NOT NULL").unionByName(paid, allowMissingColumns=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # The join commits its state only if the batch is computed, which a filter could let Spark skip.
-        quoted = quote_requests(materialize(batch), models).where("status = 'ok'")
-        wait = "(began - asked) div 1000000 AS wait_seconds"
-        outcomes = quoted.selectExpr("request_id", "trip_id", "predicted_fare AS quoted_fare", TARGET, wait)
-        warehouse.append("quote_outcomes", outcomes, batch_id=batch_id)
+        quotes = quote_requests(batch.where("request_id IS NOT NULL"), models).where("status = 'ok'")
+        entries = ledger_entries(quotes, batch.where("request_id IS NULL"), batch_id)
+        warehouse.append("quote_ledger", clustered(entries, "month"), ["month"], batch_id)
+        matches = completed_matches(warehouse.table("quote_ledger"), batch_id)
+        warehouse.append("quote_outcomes", matches, batch_id=batch_id)
 
-    return Flow("quote_outcomes", warehouse, matches, store)
+    return Flow("quote_outcomes", warehouse, arrivals, store)
 
 
 def track_best_trials(log: DataFrame, warehouse: Warehouse) -> Flow:
     """Keep each run's trial counts and best trial current in `best_trials`, upserting the runs that changed."""
     trials = first_deliveries(log.select("trial_id", "run_id", "status", finished_loss().alias("loss")), "trial_id")
-    runs = trials.groupBy("run_id").agg(
-        F.expr("count(loss) AS n_finished"),
-        F.expr("count_if(status = 'new') AS n_queued"),
-        F.expr("count_if(loss IS NULL AND status != 'new') AS n_failed"),
-        winner().alias("best"),
+    runs = (
+        trials.groupBy("run_id")
+        .agg(
+            F.expr("count(loss) AS n_finished"),
+            F.expr("count_if(status = 'new') AS n_queued"),
+            F.expr("count_if(loss IS NULL AND status != 'new') AS n_failed"),
+            winner().alias("best"),
+        )
+        .selectExpr("*", "best.trial_id AS best_trial_id", "best.loss AS best_loss", f"{RUN_BUCKET} AS bucket")
+        .drop("best")
     )
-    rows = runs.selectExpr("*", "best.trial_id AS best_trial_id", "best.loss AS best_loss", f"{RUN_BUCKET} AS bucket")
 
     def store(batch: DataFrame, _: int) -> None:
         changed = materialize(batch)
         upsert(warehouse, "best_trials", changed, "run_id", "bucket", partition_values(changed, "bucket"))
 
-    return Flow("best_trials", warehouse, rows.drop("best"), store, "update")
+    return Flow("best_trials", warehouse, runs, store, output_mode="update", settings=STATE_ON_DISK)

@@ -6,13 +6,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.operators.upkeep import TRIP_VALUES
 from faremill.plans.stages import prepared_rows
 from faremill.sources.models import newest_model
 from faremill.sources.tables import read_table
 from faremill.sources.trip_csv import ingested_lines
 from faremill.sources.warehouse import Warehouse
-from faremill.spec import MODEL_COLUMNS
+from faremill.spec import MODEL_COLUMNS, TRIP_VALUES
 from faremill.streaming import flows
 from faremill.streaming.replay import Feed, replay
 

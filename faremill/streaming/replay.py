@@ -1,4 +1,7 @@
-"""Feeding a stored table to a stream as files that land in a folder, to backfill it or to try it out."""
+"""Feeding a stored table to a stream as files that land in a folder, to backfill the stream or to try it out."""
+
+import math
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,53 +9,60 @@ from pyspark.sql.streaming import DataStreamReader
 
 from faremill.session import overriding
 from faremill.sources.storage import Files, scratch_folder
-from faremill.sources.trip_csv import write_exports
+from faremill.sources.text_lines import write_lines
+from faremill.sources.trip_csv import EXPORT_HEADER
 from faremill.streaming.flows import Flow
 
 DELIVERIES = 3
 
 
 class Feed:
-    """A watched folder, and deliveries of files that wait beside it until `land` moves them in."""
+    """A `stream` from a watched folder, and deliveries of files that wait beside it until `land` moves them in.
+
+    `write` lays the deliveries out in subfolders `delivery=<n>`, at least one file in all.
+    `read` opens the watched folder with a reader that takes about one delivery per batch.
+    """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(
+        self, spark: SparkSession, write: Callable[[str], None], read: Callable[[DataStreamReader, str], DataFrame]
+    ):
         root = scratch_folder(spark, "feed")
-        self._spark, self._files = spark, Files(spark, root)
-        self._waiting, self._inbox = f"{root}/waiting", f"{root}/inbox"
-        self.stream: DataFrame
-        self.files_per_batch: int
+        self._files, self._waiting, self._inbox = Files(spark, root), f"{root}/waiting", f"{root}/inbox"
+        write(self._waiting)
+        self._files.write_text(f"{self._inbox}/_watched", "")
+        waiting_files = spark.read.format("binaryFile").load(self._waiting, recursiveFileLookup=True).inputFiles()
+        self.files_per_batch = math.ceil(len(waiting_files) / DELIVERIES)
+        # Files keep the time at which they were written, so none may be passed over as too old.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
+        self.stream = read(spark.readStream.options(**options), self._inbox)
 
     @classmethod
     def of_rows(cls, rows: DataFrame) -> "Feed":
         """Rows dealt to the deliveries at random, so that times and copies come in no order."""
-        feed = cls(rows.sparkSession)
-        delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(DELIVERIES))
-        rows.withColumn("delivery", delivery).write.parquet(feed._waiting, partitionBy="delivery")
-        if not feed._files.names(feed._waiting):
-            rows.write.parquet(f"{feed._waiting}/delivery=0")
-        feed.stream = feed._reader().schema(rows.schema).parquet(feed._inbox)
-        return feed
+        spark = rows.sparkSession
+
+        def write(folder: str) -> None:
+            delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(DELIVERIES))
+            rows.withColumn("delivery", delivery).write.parquet(folder, partitionBy="delivery")
+            if not Files(spark, folder).names(folder):
+                rows.write.parquet(f"{folder}/delivery=0")
+
+        return cls(spark, write, lambda reader, folder: reader.schema(rows.schema).parquet(folder))
 
     @classmethod
     def of_exports(cls, lines: DataFrame) -> "Feed":
         """Stored CSV lines as a text stream in which each export arrives whole."""
-        feed = cls(lines.sparkSession)
-        delivery = F.pmod(F.xxhash64("file_name"), F.lit(DELIVERIES))
-        write_exports(lines.withColumn("delivery", delivery), feed._waiting, within="delivery")
-        if not feed._files.names(feed._waiting):
-            feed._files.write_text(f"{feed._waiting}/delivery=0/empty.csv", "\n")
-        feed.stream = feed._reader().text(feed._inbox, lineSep="\n")
-        return feed
-
-    def _reader(self) -> DataStreamReader:
-        self._files.write_text(f"{self._inbox}/_watched", "")
-        files = self._spark.read.format("binaryFile").load(self._waiting, recursiveFileLookup=True).inputFiles()
-        self.files_per_batch = -(-len(files) // DELIVERIES)
-        # Files keep the time at which they were written, so none may be passed over as too old.
-        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
-        return self._spark.readStream.options(**options)
+        spark = lines.sparkSession
+
+        def write(folder: str) -> None:
+            delivery = F.pmod(F.xxhash64("file_name"), F.lit(DELIVERIES))
+            write_lines(lines.withColumn("delivery", delivery), folder, EXPORT_HEADER, within="delivery")
+            if not Files(spark, folder).names(folder):
+                Files(spark, folder).write_text(f"{folder}/delivery=0/empty.csv", EXPORT_HEADER)
+
+        return cls(spark, write, lambda reader, folder: reader.text(folder, lineSep="\n"))
 
-    def land(self, deliveries: range) -> None:
+    def land(self, deliveries: Iterable[int]) -> None:
         """Move these deliveries into the watched folder."""
         for delivery in (f"delivery={number}" for number in deliveries):
             if self._files.exists(f"{self._waiting}/{delivery}"):
@@ -68,7 +78,7 @@ def replay(flow: Flow, *feeds: Feed) -> None:
     if Files(spark, flow.checkpoint).exists(flow.checkpoint):
         raise FileExistsError(f"The stream at {flow.checkpoint} has run before and would count these rows again.")
     partitions = max(spark.sparkContext.defaultParallelism, *(feed.files_per_batch for feed in feeds))
-    for deliveries in (range(DELIVERIES - 1), range(DELIVERIES - 1, DELIVERIES)):
+    for deliveries in (range(DELIVERIES - 1), [DELIVERIES - 1]):
         for feed in feeds:
             feed.land(deliveries)
         with overriding(spark, {"spark.sql.shuffle.partitions": partitions}):

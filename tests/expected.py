@@ -30,18 +30,24 @@ def frame(rows) -> pd.DataFrame:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any row order, with doubles equal up to rounding."""
-    assert [(field.name, field.type) for field in _plain(actual.schema)] == [(field.name, field.type) for field in _plain(expected.schema)]
+    assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    keys = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)]
+    keys = [(field.name, "ascending") for field in actual.schema if _is_exact(field.type)]
     actual, expected = (table.sort_by(keys) if keys else table for table in (actual, expected))
     for field in actual.schema:
         tolerance = 1e-6 if "float" in str(field.type) else 1e-9
         for row, (got, wanted) in enumerate(zip(actual[field.name].to_pylist(), expected[field.name].to_pylist())):
-            assert _close(got, wanted, tolerance), (field.name, actual.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist())
+            assert _close(got, wanted, tolerance), [table.slice(row, 1).to_pylist() for table in (actual, expected)]
 
 
-def _plain(schema: pa.Schema) -> list[pa.Field]:
-    return [field.with_type(pa.list_(field.type.value_type)) if pa.types.is_list(field.type) else field for field in schema]
+def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    """Names and types, whatever a list calls its elements and whether or not they may be null."""
+    types = (pa.list_(kind.value_type) if pa.types.is_list(kind) else kind for kind in table.schema.types)
+    return list(zip(table.column_names, types))
+
+
+def _is_exact(kind: pa.DataType) -> bool:
+    return not pa.types.is_floating(kind) and not pa.types.is_list(kind)
 
 
 def _close(got, wanted, tolerance: float) -> bool:
@@ -66,7 +72,8 @@ def layer_by_layer(model: dict, trips: pd.DataFrame, drop=lambda values: values)
         return (values - numbers["running_mean"]) * scale + numbers["beta"]
 
     embedded = np.hstack([np.array(model[f"{name}_embedding"])[trips[name]] for name in CATEGORICAL])
-    scaled = (trips[list(CONTINUOUS)].to_numpy(float) - model["feature_mean"]) / np.maximum(model["feature_stddev"], 1e-5)
+    centred = trips[list(CONTINUOUS)].to_numpy(float) - model["feature_mean"]
+    scaled = centred / np.maximum(model["feature_stddev"], 1e-5)
     values = np.hstack([drop(embedded), norm(scaled, model["input_norm"])])
     for layer in model["hidden_layers"]:
         values = drop(norm(np.maximum(values @ np.array(layer["weight"]).T + layer["bias"], 0), layer))

@@ -63,7 +63,11 @@ def model(model_id: int, name: str, day: int, widths: list[int], weekdays: int =
         return {tensor: draw.uniform(*ends, units).tolist() for tensor, ends in ranges.items()}
 
     layers = [
-        {"weight": draw.normal(0, 0.3, (units, inputs)).tolist(), "bias": draw.normal(0, 0.3, units).tolist(), **norm(units)}
+        {
+            "weight": draw.normal(0, 0.3, (units, inputs)).tolist(),
+            "bias": draw.normal(0, 0.3, units).tolist(),
+            **norm(units),
+        }
         for inputs, units in zip([23, *widths], widths)
     ]
     layers[0]["bias"][0] = -1e9
@@ -123,9 +127,10 @@ def awkward_tables() -> dict[str, list[dict]]:
 
 
 def _trips() -> list[dict]:
+    odd_numbers = math.nan, math.inf, -math.inf, -0.0, 0.0
     faults = [
         *({name: None} for name in list(trip(0))[1:8]),
-        *({name: value} for name in ("fare_amount", "pickup_latitude", "dropoff_longitude") for value in (math.nan, math.inf, -math.inf, -0.0, 0.0)),
+        *({name: value} for name in ("fare_amount", "pickup_latitude", "dropoff_longitude") for value in odd_numbers),
         *({"fare_amount": fare} for fare in (2.49, 2.5, 200.0, 200.01)),
         *({"passenger_count": count} for count in (-1, 0, 7)),
         *({"pickup_latitude": edge, "dropoff_latitude": edge} for edge in (39.999999, 40.0, 42.0, 42.000001)),
@@ -147,10 +152,13 @@ def _trips() -> list[dict]:
 
 
 def _lines() -> list[dict]:
-    numbers = ["", '""', '"7"', "-0", "007", "1e3", "1.5E-2", "1e999", " 5", "5 ", "+5", ".5", "5.", "NaN", "$5", "0x1", "٣", "3000000000"]
-    times = ["", "2024-02-29T23:59:59Z", '"2024-03-10 02:30:00 UTC"', "2023-02-29 00:00:00 UTC", "2024-01-01 24:00:00 UTC"]
-    times += ["2024-01-01 00:00:60 UTC", "2024-01-01 00:00:00", "2024-01-01T00:00:00 UTC", "0000-01-01 00:00:00 UTC"]
-    remarks = ['"a, ""b"" c"', '""""', " é 🧾 ", "back\\", '"back\\"', '"open', 'in"side', '"shut"x', "a,b", "a\rb\r", "a b"]
+    numbers = ["", '""', '"7"', "-0", "007", "1e3", "1.5E-2", "1e999", " 5", "5 ", "+5", ".5", "5.", "NaN", "$5"]
+    numbers += ["0x1", "٣", "3000000000"]
+    times = ["", "2024-02-29T23:59:59Z", '"2024-03-10 02:30:00 UTC"', "2023-02-29 00:00:00 UTC"]
+    times += ["2024-01-01 24:00:00 UTC", "2024-01-01 00:00:60 UTC", "2024-01-01 00:00:00", "2024-01-01T00:00:00 UTC"]
+    times += ["0000-01-01 00:00:00 UTC"]
+    remarks = ['"a, ""b"" c"', '""""', " é 🧾 ", "back\\", '"back\\"', '"open', 'in"side', '"shut"x']
+    remarks += ["a,b", "a\rb\r", "a b"]
     remarks += ['"' + 'word, ""quoted"" ' * 1500 + '"']
     damaged = [
         *(line(1, **{name: text}) for name in ("fare_amount", "passenger_count") for text in numbers),
@@ -166,7 +174,11 @@ def _lines() -> list[dict]:
         "header only.csv": {1: HEADER},
         "": {1: HEADER, 2: line(9, fare_amount="12")},
     }
-    rows = [{"file_name": name, "line_no": no, "line_text": text} for name, file in files.items() for no, text in file.items()]
+    rows = [
+        {"file_name": name, "line_no": line_no, "line_text": text}
+        for name, file in files.items()
+        for line_no, text in file.items()
+    ]
     return random.Random(0).sample(rows, len(rows))
 
 
@@ -196,12 +208,14 @@ def _requests() -> list[dict]:
     def request(number: int, trip_id: int, wait: float, **changes) -> dict:
         ride = trip(trip_id)
         asked = ride["pickup_datetime"] - timedelta(seconds=wait)
-        return ride | {"request_id": number, "requested_at": asked, "model_id": [None, 1, 2, -3, 77, 2**62 + 1, 2**62][number % 7], **changes}
+        model_id = [None, 1, 2, -3, 77, 2**62 + 1, 2**62][number % 7]
+        return ride | {"request_id": number, "requested_at": asked, "model_id": model_id, **changes}
 
+    borderline_waits = [-1e-6, 0, 0.999999, 3600, 3600.000001]
     rows = [
         *(request(number, number, 600) for number in range(150)),
         *(request(200 + number, 7, 50.5 * number) for number in range(90)),
-        *(request(300 + place, 20, wait, model_id=2) for place, wait in enumerate([-1e-6, 0, 0.999999, 3600, 3600.000001])),
+        *(request(300 + place, 20, wait, model_id=2) for place, wait in enumerate(borderline_waits)),
         request(400, 21, 5, model_id=2) | {"trip_id": None},
         request(401, 9000, 5, model_id=2),
         request(402, 22, 5, model_id=2, pickup_latitude=math.nan),
@@ -228,7 +242,8 @@ def _runs() -> list[dict]:
 
 
 def _trials() -> list[dict]:
-    unfinished = [{"status": "fail", "loss": None}, {"status": "fail", "loss": 0.1}, {"loss": math.nan}, {"loss": -math.inf}, {"loss": None}]
+    unfinished = [{"status": "fail", "loss": loss} for loss in (None, 0.1)]
+    unfinished += [{"loss": loss} for loss in (math.nan, -math.inf, None)]
     queued = {"status": "new", "loss": None, "finished_at": None}
     rows = [
         *(trial(number, 1, **fault) for number, fault in enumerate(unfinished)),

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from faremill.model.robust_line import best_lines, line_sums
-from faremill.operators import baselines as fits
+from faremill.operators import fleet_lines as fits
 from faremill.plans import baselines
 from faremill.plans.inputs import plausible_trips
 from faremill.spec import CONTINUOUS
@@ -36,7 +36,8 @@ def test_the_linear_baseline_is_the_ridge_solution(spark, request, tables):
     scaled = (features - features[train].mean()) / features[train].std()
     design = np.hstack([np.ones((len(trips), 1)), np.eye(24)[trips.hour], np.eye(7)[trips.weekday], scaled])
     penalty = np.sqrt(0.001 * train.sum()) * np.eye(38)[1:]
-    weights = np.linalg.lstsq(np.vstack([design[train], penalty]), np.append(trips.fare_amount[train], np.zeros(37)))[0]
+    wanted = np.append(trips.fare_amount[train], np.zeros(37))
+    weights = np.linalg.lstsq(np.vstack([design[train], penalty]), wanted)[0]
 
     found = frame(baselines.linear_fare_baseline(spark, data_dir)).sort_values("trip_id")
     assert found.predicted_fare.to_numpy() == pytest.approx(design[~train] @ weights, rel=1e-9)
@@ -49,7 +50,9 @@ def test_one_trip_fits_no_baseline(spark, data_dir_of):
     assert baselines.smooth_l1_fleet_lines(spark, data_dir).collect() == []
 
 
-@pytest.mark.parametrize(("tables", "block_rows"), [("small_dir", 10_000), ("awkward_dir", 10_000), ("awkward_dir", 125)])
+@pytest.mark.parametrize(
+    ("tables", "block_rows"), [("small_dir", 10_000), ("awkward_dir", 10_000), ("awkward_dir", 125)]
+)
 def test_fleet_lines_have_the_least_loss_in_one_block_or_many(spark, request, monkeypatch, tables, block_rows):
     monkeypatch.setattr(fits, "LARGE_FLEETS_AT_ONCE", 2)
     data_dir = request.getfixturevalue(tables)

@@ -63,22 +63,25 @@ def test_grouped_quantiles_of_weighted_rows(spark, skewed, monkeypatch, broadcas
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     found = quantiles.grouped_quantiles(spark.createDataFrame(skewed), ["key"], "value", {"a": 0.1, "b": 0.5}, "weight")
     repeated = {key: np.sort(np.repeat(group.value, group.weight)) for key, group in skewed.groupby("key")}
-    expected = [(key, *(values[rank_of(share, len(values)) - 1] for share in (0.1, 0.5))) for key, values in repeated.items()]
+    expected = [
+        (key, *(values[rank_of(share, len(values)) - 1] for share in (0.1, 0.5))) for key, values in repeated.items()
+    ]
     assert sorted(found.collect()) == expected
 
 
-def test_running_totals_carry_across_the_slabs_of_a_large_group(spark, skewed):
-    slabbed = ordering.in_slabs(spark.createDataFrame(skewed), "key", "id")
-    totals = ordering.running(slabbed, ["key"], ["id"], sums={"total": F.col("weight")}, minima={"least": F.col("value")})
+def test_running_totals_carry_across_the_ranges_of_a_large_group(spark, skewed):
+    ranged = ordering.with_ranges(spark.createDataFrame(skewed), "key", "id")
+    sums, minima = {"total": F.col("weight")}, {"least": F.col("value")}
+    totals = ordering.with_running_totals(ranged, ["key"], ["id"], sums, minima)
     found, groups = frame(totals).sort_values("id", ignore_index=True), skewed.groupby("key")
-    assert found[found.key == 0].slab.nunique() >= 4
+    assert found[found.key == 0].range_no.nunique() >= 4
     assert found.total.tolist() == groups.weight.cumsum().tolist()
     assert found.least.tolist() == groups.value.cummin().tolist()
     assert found.total_overall.tolist() == groups.weight.transform("sum").tolist()
 
 
 def test_ranks_follow_a_falling_order(spark, skewed):
-    found = frame(ordering.ranked(spark.createDataFrame(skewed), ["key"], [F.desc("value"), "id"], "place"))
+    found = frame(ordering.with_rank(spark.createDataFrame(skewed), ["key"], [F.desc("value"), "id"], "place"))
     assert found.sort_values("id").place.tolist() == skewed.groupby("key").value.rank("first", ascending=False).tolist()
 
 
@@ -95,7 +98,8 @@ def test_random_positions_scatter_copies_and_ignore_the_layout(spark, monkeypatc
     rows = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id) AS x")
 
     def placed(layout):
-        return frame(ordering.with_random_position(ordering.with_row_key(layout), 1)).sort_values("position", ignore_index=True)
+        positioned = ordering.with_random_position(ordering.with_row_key(layout), seed=1)
+        return frame(positioned).sort_values("position", ignore_index=True)
 
     first = placed(rows)
     assert first.position.tolist() == list(range(3000))
@@ -114,19 +118,19 @@ def test_dense_ids_have_no_gaps_when_partitions_are_uneven_or_empty(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(spark, skewed, monkeypatch, unmerged_shuffles, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
-    monkeypatch.setattr(joins, "LANE_ROWS", 40)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 40)
     lookup = pd.DataFrame({"key": np.arange(30), "label": np.arange(30) * 2.0})
-    joined = joins.join_lookup(spark.createDataFrame(skewed), spark.createDataFrame(lookup), ["key"], "id", how)
+    joined = joins.join_lookup(spark.createDataFrame(skewed), spark.createDataFrame(lookup), ["key"], "id", 16, how)
     expected = skewed.merge(lookup, how=how).sort_values("id", ignore_index=True)
     assert frame(joined).sort_values("id", ignore_index=True)[expected.columns].equals(expected)
     assert largest_task_share(joined) < 0.3
 
 
-@pytest.mark.parametrize("at_most", [None, 5])
-def test_vectors_add_up_with_or_without_a_shuffle(spark, at_most):
+@pytest.mark.parametrize("tasks", [None, 5])
+def test_vectors_add_up_with_or_without_a_shuffle(spark, tasks):
     def sums(batch: pa.RecordBatch):
         yield np.array([batch.num_rows, batch["id"].to_numpy().sum()])
 
     rows = spark.range(0, 100, numPartitions=5)
-    assert vectors.sum_vectors(rows.where("id < 50"), sums, at_most).tolist() == [50, 1225]
-    assert vectors.sum_vectors(rows.where("id < 0"), sums, at_most) is None
+    assert vectors.sum_vectors(rows.where("id < 50"), sums, tasks).tolist() == [50, 1225]
+    assert vectors.sum_vectors(rows.where("id < 0"), sums, tasks) is None

@@ -1,10 +1,16 @@
 """The command line, run inside the tests' session."""
 
+import math
+
+import pandas as pd
 import pytest
 
 from faremill import cli
 from faremill.sources.models import ModelStore
+from faremill.sources.tables import read_table
+from faremill.spec import COORDINATES
 from tests import made_up
+from tests.expected import sql_frame
 
 
 @pytest.fixture(autouse=True)
@@ -15,7 +21,8 @@ def same_session(spark, monkeypatch):
 def test_train_takes_a_csv_of_another_layout_and_resumes_by_run_id(warehouse, tmp_path, capsys):
     # Made-up trips under a text key instead of a trip id, and without remarks.
     header = made_up.HEADER.replace("trip_id", "key").removesuffix(",remark")
-    (tmp_path / "trips.csv").write_text("\n".join([header, *(f"k{made_up.line(number)[:-1]}" for number in range(2000))]))
+    lines = (f"k{made_up.line(number)[:-1]}" for number in range(2000))
+    (tmp_path / "trips.csv").write_text("\n".join([header, *lines]))
     command = ["train", str(tmp_path / "trips.csv"), warehouse.root, "--run-id", "first", "--model-name", "cabs/2024"]
     command += ["--train-fraction", "0.8", "--max-evals", "4", "--parallelism", "2", "--epochs", "4"]
 
@@ -29,6 +36,19 @@ def test_train_takes_a_csv_of_another_layout_and_resumes_by_run_id(warehouse, tm
     assert ModelStore(warehouse).load("cabs/2024").network.layout.embeddings == ((24, 12), (2, 1), (7, 4))
 
 
+def test_predict_prices_rides_without_fares_and_keeps_their_other_columns(spark, awkward_dir, warehouse, tmp_path):
+    ModelStore(warehouse).save_table(read_table(spark, awkward_dir, "fare_models"))
+    trips = sql_frame(awkward_dir, "FROM scored_trips WHERE trip_id BETWEEN 20 AND 40 ORDER BY trip_id")
+    rides = trips[[*COORDINATES, "passenger_count", "pickup_datetime"]].assign(key=trips.index)
+    rides.loc[0, "passenger_count"] = 0
+    rides.to_csv(tmp_path / "rides.csv", index=False)
+
+    cli.main(["predict", str(tmp_path / "rides.csv"), warehouse.root, str(tmp_path / "fares"), "--model-name", "net"])
+    found = pd.read_parquet(tmp_path / "fares").astype({"key": int}).sort_values("key")
+    assert list(found.columns) == [*rides.columns, "predicted_fare"]
+    assert found.predicted_fare.tolist() == pytest.approx([math.nan, *trips.predicted_fare[1:]], nan_ok=True)
+
+
 def test_a_job_publishes_to_the_warehouse_and_saves_its_result(spark, small_dir, warehouse, tmp_path):
     cli.main(["job", "score_requests", small_dir, "--warehouse", warehouse.root, "--save", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == warehouse.table("quotes").count() > 0

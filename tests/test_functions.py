@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from faremill.functions.clock import calendar_columns, epoch_micros, epoch_seconds, month_of, shifted_time
 from faremill.functions.geo import grid_cell, haversine_km
 from faremill.functions.losses import error_metrics
-from faremill.functions.numeric import rank_of, sample_stddev
+from faremill.functions.numeric import rank_of, sample_stddev, sql_number
 from faremill.functions.schedule import one_cycle_rate
 from faremill.functions.search_space import INTERVALS, parameter_count
-from faremill.model.descent import Pace
 from faremill.model.network import Layout
+from faremill.model.optimizer import Schedule
 from faremill.sources.tables import small_table
 
 
@@ -55,6 +55,11 @@ def test_grid_cells_round_towards_minus_infinity(spark):
     assert values(small_table(spark, [(40.759,), (-73.981,)], "x double"), grid_cell("x")) == [4075, -7399]
 
 
+@pytest.mark.parametrize("number", [0.1 + 0.2, -5e-324, 1.7976931348623157e308, math.inf, 2**63 - 1, -(2**63)])
+def test_numbers_reach_sql_unchanged(spark, number):
+    assert values(spark.range(1), F.expr(sql_number(number))) == [number]
+
+
 def test_ranks_have_no_rounding_error():
     assert math.ceil(0.07 * 100) == 8
     assert [rank_of(0.07, 100), rank_of(0.99, 100), rank_of(0.99, 101), rank_of(0.0, 5)] == [7, 99, 100, 1]
@@ -74,13 +79,14 @@ def test_error_metrics(spark):
 
 def test_the_planned_rate_is_the_rate_that_training_uses(spark):
     planned = values(spark.range(0, 40, numPartitions=1), one_cycle_rate(F.lit(0.08), F.col("id") / 40))
-    assert planned == pytest.approx([Pace(0.08, 0, 1).rate(step / 40) for step in range(40)])
+    assert planned == pytest.approx([Schedule(0.08, 0, 1).rate(step / 40) for step in range(40)])
     assert (planned[0], planned[10]) == pytest.approx((0.08 / 25, 0.08))
 
 
 def test_the_parameter_count_is_that_of_the_network(spark):
     shapes = [[8], [64, 9], [10, 20, 30]]
-    counted = values(small_table(spark, [(widths,) for widths in shapes], "widths array<int>"), parameter_count("widths"))
+    rows = small_table(spark, [(widths,) for widths in shapes], "widths array<int>")
+    counted = values(rows, parameter_count("widths"))
     assert counted == [Layout([(24, 12), (2, 1), (7, 4)], widths).trainable_size for widths in shapes]
 
 

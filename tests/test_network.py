@@ -3,14 +3,15 @@
 import numpy as np
 import pytest
 
-from faremill.model.descent import Descent, Pace, initial_numbers
-from faremill.model.network import FARE_ROW, ForwardPass, Layout, Network, embedding_width, smooth_l1
+from faremill.model.forward import ForwardPass
+from faremill.model.network import FARE_ROW, Layout, Network, embedding_width, smooth_l1
+from faremill.model.optimizer import Optimizer, Schedule, initial_parameters
 
 
 def random_network(embeddings=((24, 12), (2, 1), (7, 4)), widths=(9, 8)) -> Network:
     layout = Layout(embeddings, widths)
-    numbers = initial_numbers(layout, 10.0, seed=1) + np.random.default_rng(2).uniform(0, 0.3, layout.size)
-    return Network(layout, numbers, (0.0,) * 6, (1.0,) * 6, dropout=0.25)
+    parameters = initial_parameters(layout, 10.0, seed=1) + np.random.default_rng(2).uniform(0, 0.3, layout.size)
+    return Network(layout, parameters, (0.0,) * 6, (1.0,) * 6, dropout=0.25)
 
 
 def random_batch(trips: int) -> np.ndarray:
@@ -32,16 +33,22 @@ def test_the_gradient_matches_finite_differences(training):
         return ForwardPass(network, batch, training, (lambda shape: random.random(shape) > 0.25) if training else None)
 
     def loss_at(place: int, value: float) -> float:
-        network.numbers[place] = value
+        network.parameters[place] = value
         return smooth_l1(forward().fares - batch[FARE_ROW])[0].sum()
 
     gradient = forward().gradient(smooth_l1(forward().fares - batch[FARE_ROW])[1])
-    for place, value in enumerate(network.numbers[: network.layout.trainable_size].tolist()):
+    for place, value in enumerate(network.parameters[: network.layout.trainable_size].tolist()):
         slope = (loss_at(place, value + 1e-6) - loss_at(place, value - 1e-6)) / 2e-6
-        network.numbers[place] = value
+        network.parameters[place] = value
         assert gradient[place] == pytest.approx(slope, abs=1e-6)
 
 
+@pytest.mark.parametrize("widths", [(8,), (9, 8), (30, 64, 11)])
+def test_predicting_with_folded_layers_equals_the_pass_layer_by_layer(widths):
+    network, batch = random_network(widths=widths), random_batch(1500)
+    assert network.predict(batch) == pytest.approx(ForwardPass(network, batch).fares, rel=1e-12)
+
+
 def test_a_fare_does_not_depend_on_the_other_trips_even_in_the_last_bit():
     network, batch = random_network(widths=(37, 13)), random_batch(2500)
     fares, order = network.predict(batch), np.random.default_rng(5).permutation(2500)
@@ -59,26 +66,27 @@ def test_unscorable_trips_get_nan_until_the_network_covers_their_category():
 
 
 def test_training_goes_on_from_a_stored_state_as_if_unbroken():
-    network, batch, pace = random_network(), random_batch(130).astype(np.float32), Pace(0.01, 0.1, 32)
-    unbroken = Descent(network)
-    unbroken.sweep(batch, pace, (0, 0.5), np.random.default_rng(1))
-    resumed = Descent(network, unbroken.state)
-    for descent in (unbroken, resumed):
-        descent.sweep(batch, pace, (0.5, 1), np.random.default_rng(2))
+    network, batch, schedule = random_network(), random_batch(130).astype(np.float32), Schedule(0.01, 0.1, 32)
+    unbroken = Optimizer(network)
+    unbroken.train_on(batch, schedule, (0, 0.5), np.random.default_rng(1))
+    resumed = Optimizer(network, unbroken.state)
+    for optimizer in (unbroken, resumed):
+        optimizer.train_on(batch, schedule, (0.5, 1), np.random.default_rng(2))
     assert (resumed.state == unbroken.state).all()
 
 
 def test_weight_decay_shrinks_weights_but_spares_biases_and_normalisation():
     network, batch = random_network(), random_batch(32).astype(np.float32)
-    plain, decayed = Descent(network), Descent(network)
-    for descent, decay in ((plain, 0.0), (decayed, 0.5)):
-        descent.sweep(batch, Pace(0.1, decay, 32), (0.25, 0.5), np.random.default_rng(1))
-    for slot, start in network.tensors().items():
-        expected = -0.05 * start if slot[0].endswith(("weight", "embedding")) else 0 * start
-        assert decayed.network().tensors()[slot] - plain.network().tensors()[slot] == pytest.approx(expected, abs=1e-6)
+    plain, decayed = Optimizer(network), Optimizer(network)
+    for optimizer, decay in ((plain, 0.0), (decayed, 0.5)):
+        optimizer.train_on(batch, Schedule(0.1, decay, 32), (0.25, 0.5), np.random.default_rng(1))
+    for key, start in network.tensors().items():
+        expected = -0.05 * start if key[0].endswith(("weight", "embedding")) else 0 * start
+        change = decayed.network().tensors()[key] - plain.network().tensors()[key]
+        assert change == pytest.approx(expected, abs=1e-6)
 
 
 def test_a_single_row_leaves_the_state_finite():
-    descent = Descent(random_network())
-    descent.sweep(random_batch(1).astype(np.float32), Pace(0.1, 0.1, 32), (0, 1), np.random.default_rng(1))
-    assert np.isfinite(descent.state).all()
+    optimizer = Optimizer(random_network())
+    optimizer.train_on(random_batch(1).astype(np.float32), Schedule(0.1, 0.1, 32), (0, 1), np.random.default_rng(1))
+    assert np.isfinite(optimizer.state).all()

@@ -38,7 +38,8 @@ def assert_prepared(found: pd.DataFrame, raw: pd.DataFrame) -> None:
     assert 0.98 <= (raw.distance_km.dropna() <= limit).mean() < 1
     expected = raw[raw.sound_route & raw.sound_fare & (raw.distance_km <= limit)]
     columns = ["file_name", "line_no", *MODEL_COLUMNS]
-    pd.testing.assert_frame_equal(found[columns], expected[columns].sort_values(columns[:2], ignore_index=True), check_dtype=False)
+    expected = expected[columns].sort_values(columns[:2], ignore_index=True)
+    pd.testing.assert_frame_equal(found[columns], expected, check_dtype=False)
     train = found.split == "train"
     assert found.monotonic_id[train].is_unique and (found.monotonic_id[train] >= 0).all()
     assert found.monotonic_id[~train].isna().all()
@@ -64,7 +65,8 @@ def test_the_chronological_split_of_the_exports(spark, medium_dir, exported_trip
 @pytest.mark.parametrize("kind", ["random", "chronological", "keyed"])
 def test_a_split_ignores_the_layout_of_its_input(spark, awkward_dir, kind):
     trips = read_table(spark, awkward_dir, "trips")
-    first, second = (stages.split_trips(rows, kind, 0.7).select("trip_id", "split") for rows in (trips, trips.repartition(5)))
+    layouts = trips, trips.repartition(5)
+    first, second = (stages.split_trips(rows, kind, 0.7).select("trip_id", "split") for rows in layouts)
     assert sorted(first.collect()) == sorted(second.collect())
 
 
@@ -135,13 +137,16 @@ def test_distance_limits_keep_their_rank_errors(spark, medium_dir):
     distances = frame(preparation.trip_distances(spark, medium_dir)).distance_km.dropna()
     limits = {row.accuracy: row for row in quality.distance_limit_approx(spark, medium_dir).collect()}
     for accuracy, rank_error in {"default": 0.01, "tight": 0.0001, "exact": 0}.items():
-        assert_within_rank_error(limits[accuracy].limit_km, distances, 0.99, rank_error)
-        assert (limits[accuracy].n_rows, limits[accuracy].rows_above) == (len(distances), sum(distances > limits[accuracy].limit_km))
-    assert limits["exact"].limit_km == pytest.approx(sql_frame(medium_dir, "FROM distance_limit").limit_km[0], rel=1e-12)
+        row = limits[accuracy]
+        assert_within_rank_error(row.limit_km, distances, 0.99, rank_error)
+        assert (row.n_rows, row.rows_above) == (len(distances), sum(distances > row.limit_km))
+    exact = sql_frame(medium_dir, "FROM distance_limit").limit_km[0]
+    assert limits["exact"].limit_km == pytest.approx(exact, rel=1e-12)
 
 
 def test_monthly_quantiles_keep_their_rank_error(spark, large_dir):
-    trips = sql_frame(large_dir, "SELECT pickup_month, fare_amount, distance_km FROM raw_trips WHERE pickup_month IS NOT NULL")
+    trips = sql_frame(large_dir, "SELECT pickup_month, fare_amount, distance_km FROM raw_trips")
+    trips = trips.dropna(subset="pickup_month")
     months = {"all": trips, **dict(iter(trips.groupby("pickup_month")))}
     found = quality.monthly_quantiles_approx(spark, large_dir).collect()
     assert len(found) == 2 * len(months)

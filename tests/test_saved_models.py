@@ -8,8 +8,8 @@ import pytest
 from faremill.operators import inspection as probes
 from faremill.operators.scoring import quote_requests, score_models
 from faremill.plans import inspection, training
-from faremill.plans.inputs import plausible_trips, trips_and_newest_model
-from faremill.sources.models import ModelStore, model_shelves
+from faremill.plans.inputs import newest_saved_model, plausible_trips
+from faremill.sources.models import ModelStore, model_batches
 from faremill.sources.tables import read_table
 from faremill.spec import FEATURES
 from tests import made_up
@@ -36,7 +36,7 @@ def test_the_loss_gradient_matches_finite_differences(spark, case):
         return mean_smooth_l1(layer_by_layer(changed, trips)[0] - trips.fare_amount)
 
     found = frame(inspection.loss_gradient(spark, data_dir)).sort_values(["tensor", "layer_no", "i", "j"])
-    assert len(found) == trips_and_newest_model(spark, data_dir)[1].network.layout.trainable_size
+    assert len(found) == newest_saved_model(spark, data_dir).network.layout.trainable_size
     for row in found.groupby(["tensor", "layer_no"]).sample(4, replace=True, random_state=1).itertuples():
         assert row.gradient == pytest.approx((loss(row, 1e-7) - loss(row, -1e-7)) / 2e-7, abs=1e-6)
 
@@ -47,7 +47,8 @@ def test_recalibration_goes_layer_by_layer(spark, case, warehouse):
     for layer, numbers in enumerate([model["input_norm"], *model["hidden_layers"]]):
         entering = layer_by_layer(model, trips)[1][layer]
         numbers["running_mean"], numbers["running_var"] = entering.mean(axis=0), entering.var(axis=0, ddof=1)
-        expected += [(layer, unit, *stats) for unit, stats in enumerate(zip(numbers["running_mean"], numbers["running_var"]))]
+        units = zip(numbers["running_mean"], numbers["running_var"])
+        expected += [(layer, unit, mean, variance) for unit, (mean, variance) in enumerate(units)]
 
     found = np.array(sorted(training.recalibrate_batch_norm(spark, data_dir, warehouse.root).collect()))
     assert found == pytest.approx(np.array(expected), rel=1e-9, abs=0)
@@ -64,7 +65,8 @@ def test_finetuning_steps_on_the_output_layer_alone(spark, case, warehouse):
     assert [row.step for row in found] == list(range(11))
     for row in found:
         errors = outputs @ weight + bias - trips.fare_amount.to_numpy()
-        assert [*row.out_weight, *row[2:]] == pytest.approx([*weight, bias, mean_smooth_l1(errors), rmse(errors)], rel=1e-9)
+        expected = [*weight, bias, mean_smooth_l1(errors), rmse(errors)]
+        assert [*row.out_weight, *row[2:]] == pytest.approx(expected, rel=1e-9)
         slopes = np.clip(errors, -1, 1) / len(errors)
         weight, bias = 0.9995 * weight - 0.05 * slopes @ outputs, bias - 0.05 * slopes.sum()
     saved = ModelStore(warehouse).load(f"{model['model_name']}_finetuned").to_record()
@@ -101,20 +103,23 @@ def test_the_dropout_spread_estimates_the_true_one(spark, case):
 
 
 def test_random_probes_ignore_the_layout_of_their_input(spark, awkward_dir):
-    trips, model = trips_and_newest_model(spark, awkward_dir)
+    trips, network = plausible_trips(spark, awkward_dir), newest_saved_model(spark, awkward_dir).network
     for probe in (probes.feature_importance, lambda *inputs: probes.dropout_spread(*inputs, passes=3)):
-        assert_same_rows(probe(trips, model.network).toArrow(), probe(trips.repartition(5), model.network).toArrow())
+        assert_same_rows(probe(trips, network).toArrow(), probe(trips.repartition(5), network).toArrow())
 
 
-def test_many_shelves_of_models_give_the_same_results_as_one(spark, awkward_dir):
+def test_many_batches_of_models_give_the_same_results_as_one(spark, awkward_dir):
     models, requests = (read_table(spark, awkward_dir, name) for name in ("fare_models", "fare_requests"))
-    quotes = (quote_requests(requests, models, size).select("request_id", "status", "predicted_fare") for size in (12_000, 2**20))
+    sizes = 12_000, 2**20
+    quotes = (quote_requests(requests, models, size).select("request_id", "status", "predicted_fare") for size in sizes)
     assert_same_rows(*(rows.toArrow() for rows in quotes))
-    scores = (score_models(plausible_trips(spark, awkward_dir), model_shelves(models, size)) for size in (12_000, 2**20))
+    scores = (score_models(plausible_trips(spark, awkward_dir), model_batches(models, size)) for size in sizes)
     assert_same_rows(*(rows.toArrow() for rows in scores))
 
 
-@pytest.mark.parametrize("tables", [{"fare_models": [made_up.model(1, "net", 1, [8])]}, {"trips": [made_up.trip(1)] * 3}])
+@pytest.mark.parametrize(
+    "tables", [{"fare_models": [made_up.model(1, "net", 1, [8])]}, {"trips": [made_up.trip(1)] * 3}]
+)
 @pytest.mark.parametrize(
     "job",
     [
@@ -134,11 +139,13 @@ def test_every_trip_is_repriced_at_each_hour(spark, case):
     data_dir, model, trips = case
     repriced = [layer_by_layer(model, trips.assign(hour=hour, am_pm=hour // 12))[0] for hour in range(24)]
     expected = [(hour, len(fares), fares.mean(), fares.min(), fares.max()) for hour, fares in enumerate(repriced)]
-    assert np.array(sorted(inspection.fare_dependence_on_hour(spark, data_dir).collect())) == pytest.approx(np.array(expected))
+    found = sorted(inspection.fare_dependence_on_hour(spark, data_dir).collect())
+    assert np.array(found) == pytest.approx(np.array(expected))
 
 
 def test_an_hour_without_a_vector_has_no_predictions(spark, data_dir_of):
     model = made_up.model(1, "mornings", 1, [8], am_pm_embedding=[[0.5]])
-    found = sorted(inspection.fare_dependence_on_hour(spark, data_dir_of(fare_models=[model], trips=[made_up.trip(1)])).collect())
+    data_dir = data_dir_of(fare_models=[model], trips=[made_up.trip(1)])
+    found = sorted(inspection.fare_dependence_on_hour(spark, data_dir).collect())
     assert [row.n_rows for row in found] == [1] * 12 + [0] * 12
     assert found[-1] == (23, 0, None, None, None)

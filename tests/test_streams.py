@@ -1,7 +1,7 @@
 """Streams that are stopped at awkward moments."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from faremill.result_sql import result_sql
 from faremill.sources.tables import read_table
 from faremill.streaming import flows, jobs
-from faremill.streaming.replay import Feed
+from faremill.streaming.replay import DELIVERIES, Feed
 from tests import made_up
 from tests.expected import assert_same_rows, sql_table
 
@@ -26,21 +26,26 @@ def inbox(spark, tmp_path, data_dir_of):
     return deliver
 
 
-@pytest.mark.parametrize("job", ["stream_score_requests", "stream_best_trials"])
+@pytest.mark.parametrize("job", ["stream_score_requests", "stream_quote_outcomes", "stream_best_trials"])
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, awkward_dir, warehouse, job):
+    def stream(name: str):
+        feed = Feed.of_rows(read_table(spark, awkward_dir, name))
+        feed.land(range(DELIVERIES))
+        return feed.stream
+
+    models = read_table(spark, awkward_dir, "fare_models")
     if job == "stream_score_requests":
-        feed = Feed.of_rows(read_table(spark, awkward_dir, "fare_requests"))
-        flow = flows.quote_arrivals(feed.stream, read_table(spark, awkward_dir, "fare_models"), warehouse)
+        flow = flows.quote_arrivals(stream("fare_requests"), models, warehouse)
+    elif job == "stream_quote_outcomes":
+        flow = flows.match_outcomes(stream("fare_requests"), stream("trips"), models, warehouse)
     else:
-        feed = Feed.of_rows(read_table(spark, awkward_dir, "tuning_trials"))
-        flow = flows.track_best_trials(feed.stream, warehouse)
+        flow = flows.track_best_trials(stream("tuning_trials"), warehouse)
 
     def store_then_fail(batch, batch_id: int) -> None:
         flow.store(batch, batch_id)
         if batch_id == 1:
             raise ConnectionError("made-up failure")
 
-    feed.land(range(3))
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         replace(flow, store=store_then_fail).catch_up()
     flow.catch_up()
@@ -48,16 +53,20 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, awkward
 
 
 def test_either_side_of_a_match_waits_across_a_restart(spark, awkward_dir, warehouse, inbox):
+    def trip(number: int) -> dict:
+        # Both trips begin in the month after the one in which they were requested.
+        return made_up.trip(number, pickup_datetime=datetime(2024, 2, 1))
+
     def request(number: int) -> dict:
-        ride = made_up.trip(number)
-        return ride | {"request_id": number, "requested_at": ride["pickup_datetime"] - timedelta(minutes=number), "model_id": 2}
+        requested_at = datetime(2024, 2, 1) - timedelta(minutes=number)
+        return trip(number) | {"request_id": number, "requested_at": requested_at, "model_id": 2}
 
     models, stored = read_table(spark, awkward_dir, "fare_models"), []
-    for requested, ridden in (([1], [2]), ([1, 2], [1, 2])):
-        requests, trips = inbox("fare_requests", *map(request, requested)), inbox("trips", *map(made_up.trip, ridden))
+    for requested, ridden in (([1], [2]), ([1, 2], [1, 2]), ([1, 2], [1, 2])):
+        requests, trips = inbox("fare_requests", *map(request, requested)), inbox("trips", *map(trip, ridden))
         flows.match_outcomes(requests, trips, models, warehouse).catch_up()
         stored.append(sorted(warehouse.table("quote_outcomes").select("request_id", "wait_seconds").collect()))
-    assert stored == [[], [(1, 60), (2, 120)]]
+    assert stored == [[], [(1, 60), (2, 120)], [(1, 60), (2, 120)]]
 
 
 def test_statistics_are_published_after_every_batch(spark, small_dir, warehouse):

@@ -10,7 +10,7 @@ from faremill.operators import vectors
 from faremill.operators.scaling import TrainProfile, feature_stats
 from faremill.operators.training import FitPlan, Settings, fit_history, fitted, new_network, stored_loads
 from faremill.plans import fare_job, recovery, training
-from faremill.plans.inputs import plausible_trips
+from faremill.plans.inputs import prepared_run
 from faremill.sources.models import ModelStore
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import CONTINUOUS
@@ -59,7 +59,8 @@ def test_valid_fares_never_reach_the_fit_and_unseen_categories_get_a_fare(spark,
     def predictions(late_fare: float) -> pd.DataFrame:
         monday_morning, saturday_night = made_up.START.replace(hour=9), made_up.START.replace(day=7, hour=3)
         early = [made_up.trip(number, pickup_datetime=monday_morning) for number in range(90)]
-        late = [made_up.trip(number, pickup_datetime=saturday_night, fare_amount=late_fare) for number in range(90, 100)]
+        late_values = {"pickup_datetime": saturday_night, "fare_amount": late_fare}
+        late = [made_up.trip(number, **late_values) for number in range(90, 100)]
         data_dir = data_dir_of(trips=early + late, tuning_trials=[made_up.trial(1, 1)])
         return frame(training.train_chronological_model(spark, data_dir)).sort_values("trip_id", ignore_index=True)
 
@@ -92,7 +93,8 @@ def test_a_warm_start_improves_on_the_saved_model(spark, large_dir, warehouse):
 
 
 def test_more_rows_give_a_better_network(spark, medium_dir, sides):
-    shares = sql_frame(medium_dir, "SELECT fare_amount, ('0x' || md5(trip_id::VARCHAR)[:8])::BIGINT / 2 ** 32 AS u FROM clean_trips")
+    key_share = "('0x' || md5(trip_id::VARCHAR)[:8])::BIGINT / 2 ** 32"
+    shares = sql_frame(medium_dir, f"SELECT fare_amount, {key_share} AS u FROM clean_trips")
     found = sorted(training.learning_curve(spark, medium_dir).collect())
     for row, percent, limit in zip(found, (1, 10, 100), (0.0095, 0.095, 0.95), strict=True):
         fares = shares.fare_amount[shares.u < limit]
@@ -105,25 +107,27 @@ def test_more_rows_give_a_better_network(spark, medium_dir, sides):
 def test_too_few_rows_leave_the_learning_curve_blank(spark, data_dir_of):
     data_dir = data_dir_of(trips=[made_up.trip(1)], tuning_trials=[made_up.trial(1, 1)])
     blank = (0, None, None, None)
-    assert sorted(training.learning_curve(spark, data_dir).collect()) == [(1, 0, *blank), (10, 0, *blank), (100, 1, *blank)]
+    found = sorted(training.learning_curve(spark, data_dir).collect())
+    assert found == [(1, 0, *blank), (10, 0, *blank), (100, 1, *blank)]
 
 
 def test_loads_keep_the_budget_and_the_fit_ignores_layout_even_with_a_flood_of_copies(spark, awkward_dir, monkeypatch):
-    trips = plausible_trips(spark, awkward_dir)
-    profile = TrainProfile.of(feature_stats(trips))
-    start, plan = new_network(profile, SETTINGS), FitPlan.for_settings(profile.rows, SETTINGS, epochs=1, budget_rows=400)
+    trips = prepared_run(spark, awkward_dir, None).table("train")
+    profile = TrainProfile.from_stats(feature_stats(trips))
+    start = new_network(profile, SETTINGS)
+    plan = FitPlan.for_settings(profile.rows, SETTINGS, epochs=1, budget_rows=400)
     sizes = frame(stored_loads(trips, start, plan).selectExpr("length(trips) / 40 AS n")).n
     assert plan.waves > 1 and sizes.max() <= 400 and sizes.sum() == profile.rows
 
     first = fitted(trips, start, plan)
     monkeypatch.setattr(vectors, "DIRECT_TASKS", 0)
-    assert (fitted(trips.repartition(5), start, plan).numbers == first.numbers).all()
+    assert (fitted(trips.repartition(5), start, plan).parameters == first.parameters).all()
 
 
 @pytest.mark.parametrize("rows", [10**7, 55 * 10**6, 2 * 10**12])
 def test_large_inputs_use_full_batches_and_eight_times_the_tuned_rate(rows):
     plan = FitPlan.for_settings(rows, replace(SETTINGS, lr=0.1), epochs=3, budget_rows=500_000)
-    assert (plan.pace.batch_size, plan.pace.peak_rate) == (32768, 0.8)
+    assert (plan.schedule.batch_size, plan.schedule.peak_rate) == (32768, 0.8)
     assert 1 < plan.loads <= 8192 and 200_000 < rows / (plan.loads * plan.waves) < 500_000
 
 
@@ -134,11 +138,17 @@ def test_the_whole_job_goes_from_exports_to_a_model_that_beats_the_mean(spark, m
     assert warehouse.table("train").where("trip_id IS NULL").count() > 0
     assert warehouse.table("valid").where("trip_id IS NULL").count() == 0
     assert warehouse.table("sample").join(warehouse.table("valid"), ["file_name", "line_no"]).count() == 0
-    assert fit_history(Warehouse(spark, warehouse.root, warehouse.record("models")["run_id"])).count() == 3
+    assert fit_history(Warehouse(spark, warehouse.root, warehouse.last_commit("models").run_id)).count() == 3
+
+
+@pytest.mark.parametrize("option", [{"train_fraction": 0}, {"utilisation": 1.5}, {"epochs": 0}, {"parallelism": -1}])
+def test_unusable_options_are_refused_before_any_work(option):
+    with pytest.raises(ValueError, match=next(iter(option))):
+        fare_job.JobOptions(**option)
 
 
 def test_the_whole_job_refuses_to_train_on_nothing(spark, warehouse, tmp_path):
     (tmp_path / "trips.csv").write_text(f"{made_up.HEADER}\n{made_up.line(1, fare_amount='0')}\n")
     with pytest.raises(ValueError, match="nothing to train on"):
         fare_job.run_fare_job(warehouse, str(tmp_path / "trips.csv"))
-    assert warehouse.record("models") is None
+    assert not warehouse.exists("models")

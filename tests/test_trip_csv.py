@@ -7,36 +7,47 @@ import pytest
 
 from faremill.session import overriding
 from faremill.sources.tables import read_table
-from faremill.sources.trip_csv import has_export_header, ingest_lines, read_by_header, read_lines, write_exports
+from faremill.sources.text_lines import number_lines, numbered_lines, text_with_origin, write_lines
+from faremill.sources.trip_csv import has_export_header, ingest_exports, read_by_header
 from tests.made_up import HEADER, line
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}
+
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     lines = [HEADER, *(line(number) if number % 9 else "" for number in range(400))]
     (tmp_path / "unix file+1.csv").write_text("\n".join(lines))
     (tmp_path / "windows.csv").write_bytes(("﻿" + "\r\n".join(lines) + "\r\n").encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    with overriding(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}):
-        found = read_lines(spark, str(tmp_path)).collect()
+    with overriding(spark, SMALL_SPLITS), numbered_lines(spark, str(tmp_path)) as numbered:
+        found = numbered.collect()
     names = sorted(path.name for path in tmp_path.iterdir())
     assert sorted(found) == [(name, number, text) for name in names for number, text in enumerate(lines, 1)]
 
 
+def test_lines_are_refused_rather_than_misnumbered_if_the_splits_change(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text("\n".join(map(line, range(400))))
+    with overriding(spark, SMALL_SPLITS):
+        numbered = number_lines(text_with_origin(spark.read.text(str(tmp_path))))
+    with pytest.raises(Exception, match="split differently"):
+        numbered.collect()
+
+
 def test_exports_laid_out_in_pieces_read_back_line_for_line(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "trip_lines")
-    write_exports(lines, str(tmp_path / "csv"), piece_lines=40)
-    found = read_lines(spark, str(tmp_path / "csv"))
-    assert sorted(found.where("line_text != ''").collect()) == sorted(lines.where("line_text != ''").collect())
+    write_lines(lines, str(tmp_path / "csv"), HEADER, piece_lines=40)
+    with numbered_lines(spark, str(tmp_path / "csv")) as found:
+        assert sorted(found.where("line_text != ''").collect()) == sorted(lines.where("line_text != ''").collect())
 
     pieces = [path.read_bytes().split(b"\r\n") for path in (tmp_path / "csv").glob("*/part-*")]
     assert len(pieces) > 10
     assert all(piece[0].decode() == HEADER and len(piece) <= 42 for piece in pieces)
 
 
-def test_malformed_lines_are_quarantined_with_their_text_and_origin(spark, warehouse, tmp_path):
+def test_malformed_lines_are_quarantined_with_their_text_and_origin(warehouse, tmp_path):
     unclosed = line(2, remark='"never closed')
     (tmp_path / "trips.csv").write_text("\n".join([HEADER, line(1), unclosed, line(3)]))
-    ingest_lines(read_lines(spark, str(tmp_path / "trips.csv")), warehouse)
+    ingest_exports(str(tmp_path / "trips.csv"), warehouse)
     assert warehouse.table("malformed_lines").collect() == [("trips.csv", 3, unclosed)]
     assert sorted(warehouse.table("typed_trips").select("line_no", "trip_id").collect()) == [(2, 1), (4, 3)]
 
@@ -44,12 +55,13 @@ def test_malformed_lines_are_quarantined_with_their_text_and_origin(spark, wareh
 @pytest.mark.parametrize("infer_types", [False, True])
 @pytest.mark.parametrize("time", ["2024-03-10 02:30:00 UTC", "2024-03-10 02:30:00", "2024-03-09T22:30:00-04:00"])
 def test_other_layouts_are_read_by_their_header(spark, tmp_path, infer_types, time):
-    header = "key,passenger_count,pickup_datetime,fare_amount,pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude"
+    header = "key,passenger_count,pickup_datetime,fare_amount"
+    header += ",pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude"
     (tmp_path / "trips.csv").write_text(f'{header}\n"a,1",2,{time},4.5,-73.8,40.7,-73.9,40.6\nb,two,,7,,,,\n')
     assert not has_export_header(spark, str(tmp_path))
-    good, damaged = read_by_header(spark, str(tmp_path), infer_types).toArrow().to_pylist()
-    assert list(good.values()) == [None, 4.5, datetime(2024, 3, 10, 2, 30), -73.8, 40.7, -73.9, 40.6, 2, None]
-    assert [value for value in damaged.values() if value is not None] == [7.0]
+    good, damaged = read_by_header(spark, str(tmp_path), infer_types=infer_types).toArrow().to_pylist()
+    assert list(good.values()) == ["a,1", 2, datetime(2024, 3, 10, 2, 30), 4.5, -73.8, 40.7, -73.9, 40.6]
+    assert [value for value in damaged.values() if value is not None] == ["b", 7.0]
 
 
 def test_a_header_without_the_trip_values_is_refused(spark, tmp_path):

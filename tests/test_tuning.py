@@ -41,8 +41,8 @@ def test_random_search_hands_over_its_winner(spark, small_dir, warehouse):
 
 
 def test_a_resumed_search_equals_an_unbroken_one_and_repeats_no_stored_trial(spark, small_dir, monkeypatch):
-    started, run = [], search.TrialBench.run
-    monkeypatch.setattr(search.TrialBench, "run", lambda bench, trials: started.extend(trials) or run(bench, trials))
+    started, run = [], search.TrialRunner.run
+    monkeypatch.setattr(search.TrialRunner, "run", lambda runner, trials: started.extend(trials) or run(runner, trials))
     resumed = assert_search(frame(recovery.resume_tuning(spark, small_dir)), 6)
     assert started == [1, 2, 3, 4, 4, 5, 6]
     assert resumed.attempt.tolist() == [1, 1, 1, 2, 2, 2]
@@ -67,9 +67,9 @@ def test_the_best_logged_trials_are_ranked_anew(spark, medium_dir):
 
 
 def test_trials_run_in_tasks_of_their_own_and_a_diverging_one_stops_nothing(spark, awkward_dir):
-    bench = stages.trial_bench(prepared_run(spark, awkward_dir, None), parallelism=3)
+    runner = stages.trial_runner(prepared_run(spark, awkward_dir, None), parallelism=3)
     trials = {number: Settings(rate, 0.1, 0.1, 2, 8, 8, 8) for number, rate in enumerate((0.01, 1e30, 0.02))}
-    found = frame(bench.run(trials).withColumn("task", F.spark_partition_id())).sort_values("trial_no")
+    found = frame(runner.run(trials).withColumn("task", F.spark_partition_id())).sort_values("trial_no")
     assert found.task.is_unique
     assert found.rmse.isna().tolist() == found.failure.notna().tolist() == [False, True, False]
 
@@ -90,7 +90,8 @@ def test_a_search_without_rows_has_no_winner(spark, empty_dir, warehouse):
 def test_random_draws_follow_the_search_space_and_are_independent(spark, large_dir):
     draws = frame(trial_logs.draw_trial_settings(spark, large_dir))
     wanted = sql_frame(large_dir, "SELECT run_id, coalesce(max_evals, 3) AS n FROM tuning_runs")
-    assert draws.groupby("run_id").trial_no.agg(sorted).to_dict() == {r: list(range(1, n + 1)) for r, n in wanted.values}
+    numbers = draws.groupby("run_id").trial_no.agg(sorted).to_dict()
+    assert numbers == {run_id: list(range(1, trials + 1)) for run_id, trials in wanted.values}
     assert_distinct_and_in_space(draws)
 
     error = 1 / math.sqrt(len(draws))
@@ -113,9 +114,10 @@ def test_raising_max_evals_keeps_earlier_draws(spark, awkward_dir):
 
 
 def test_proposals_are_guided_towards_good_trials_once_twenty_have_finished(spark, data_dir_of):
-    runs = [{"run_id": run_id, "started_at": made_up.START, "parallelism": width} for run_id, width in ((1, 60), (2, 60), (3, None))]
+    widths = {1: 60, 2: 60, 3: None}
+    runs = [{"run_id": run_id, "started_at": made_up.START, "parallelism": width} for run_id, width in widths.items()]
     # The made-up losses are lowest at a learning rate of 0.01.
-    log = [made_up.trial(number, 1) for number in range(600)] + [made_up.trial(number, 2) for number in range(600, 619)]
+    log = [made_up.trial(number, run_id=1 if number < 600 else 2) for number in range(619)]
     found = frame(trial_logs.propose_guided_trials(spark, data_dir_of(tuning_runs=runs, tuning_trials=log + log[::2])))
     assert_distinct_and_in_space(found)
 

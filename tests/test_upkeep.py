@@ -33,7 +33,8 @@ def test_a_merge_rewrites_only_the_months_it_touches_and_a_repeat_none(spark, aw
         files.append(set(warehouse.table("features").inputFiles()))
 
     old_month = sql_frame(awkward_dir, "FROM raw_trips WHERE trip_id = 15").pickup_month[0]
-    assert {Path(path).parent.name for path in files[0] ^ files[1]} == {f"pickup_month={old_month}", "pickup_month=2021-06"}
+    changed_folders = {Path(path).parent.name for path in files[0] ^ files[1]}
+    assert changed_folders == {f"pickup_month={old_month}", "pickup_month=2021-06"}
     assert files[2] == files[1]
 
 

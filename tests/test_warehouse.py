@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faremill.session import overriding
-from faremill.sources.models import Model, ModelStore, model_shelves, newest_models
+from faremill.sources.models import Model, ModelStore, model_batches, newest_models
 from faremill.sources.storage import Files, shared_folder
 from faremill.sources.tables import read_table
 from faremill.sources.warehouse import Warehouse
@@ -52,6 +52,23 @@ def test_a_batch_that_comes_again_is_stored_once(spark, warehouse):
     assert [ids(warehouse.table(name)) for name in ("plain", "a", "b")] == [[0, 1], [0, 1], []]
 
 
+def test_a_stream_that_has_lost_its_checkpoint_is_refused(spark, warehouse):
+    for batch_id in (0, 1):
+        warehouse.append("numbers", spark.range(1), batch_id=batch_id)
+    with pytest.raises(ValueError, match="holds batch 1"):
+        warehouse.append("numbers", spark.range(1), batch_id=0)
+
+
+def test_a_check_before_the_commit_can_hold_a_write_back(spark, warehouse):
+    def refuse(name, commit):
+        raise PermissionError(f"{name} {commit.version}")
+
+    warehouse.publish("numbers", spark.range(1))
+    with pytest.raises(PermissionError, match="numbers 1"):
+        Warehouse(spark, warehouse.root, before_commit=refuse).publish("numbers", spark.range(5))
+    assert ids(warehouse.table("numbers")) == [0]
+
+
 def test_replaced_versions_cannot_come_back_through_an_append(spark, warehouse):
     warehouse.publish("numbers", spark.range(1))
     with pytest.raises(ValueError, match="append"):
@@ -60,7 +77,7 @@ def test_replaced_versions_cannot_come_back_through_an_append(spark, warehouse):
 
 def test_replacing_partitions_keeps_the_others_and_can_empty_one(spark, warehouse):
     rows = spark.range(6).withColumn("part", F.col("id") % 3)
-    warehouse.replace_partitions("numbers", rows, "part")
+    warehouse.publish("numbers", rows, partition_by=["part"])
     warehouse.replace_partitions("numbers", rows.where("id = 1"), "part", [1, 2])
     assert ids(warehouse.table("numbers")) == [0, 1, 3]
     warehouse.replace_partitions("numbers", rows.limit(0), "part", [0, 1])
@@ -87,10 +104,10 @@ def test_a_new_model_becomes_the_newest(spark, warehouse, awkward_dir):
     assert [model.name for model in newest_models(store.current(), 2)] == ["fresh", old.name]
 
 
-def test_shelves_hold_every_model_within_their_size(spark, awkward_dir):
-    shelves = list(model_shelves(read_table(spark, awkward_dir, "fare_models"), max_bytes=12_000))
-    assert sum(map(len, shelves)) == 5 > len(shelves) > 1
-    assert all(sum(network.numbers.nbytes for network in shelf.values()) <= 12_000 for shelf in shelves)
+def test_batches_hold_every_model_within_their_size(spark, awkward_dir):
+    batches = list(model_batches(read_table(spark, awkward_dir, "fare_models"), max_bytes=12_000))
+    assert sum(map(len, batches)) == 5 > len(batches) > 1
+    assert all(sum(network.parameters.nbytes for network in batch.values()) <= 12_000 for batch in batches)
 
 
 def test_a_cluster_must_name_its_shared_folder():
