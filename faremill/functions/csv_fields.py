@@ -53,10 +53,10 @@ def written_as(text: str, kind: str) -> Column:
 
 
 def typed(text: str, kind: str) -> Column:
-    """The value of well-written text; null for a number that overflows or a time that does not exist."""
+    """The value of well-written text; null for empty text, a number that overflows or a time that does not exist."""
     if kind == "timestamp_ntz":
-        return F.substring(text, 1, len("yyyy-MM-dd HH:mm:ss")).try_cast(kind)
-    value = F.col(text).try_cast(kind)
+        return F.expr(f"try_cast(left({text}, {len('yyyy-MM-dd HH:mm:ss')}) AS timestamp_ntz)")
+    value = F.expr(f"try_cast({text} AS {kind})")
     return F.when(F.abs(value) < math.inf, value) if kind == "double" else value
 
 

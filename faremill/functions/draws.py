@@ -1,12 +1,21 @@
 """Repeatable random numbers, derived from a row's values rather than from its place in a file."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ABOVE_ANY_DIGEST = "g"
+
+
+def key_share_below(key: str, share: float) -> Column:
+    """Whether the first 32 bits of the key's MD5, as a number in [0, 1), lie below the share.
 
-def key_share(key: str) -> Column:
-    """A number in [0, 1) that any engine can reproduce: the first 32 bits of the key's MD5."""
-    return F.expr(f"bigint(conv(substr(md5(string({key})), 1, 8), 16, 10)) / {2**32}")
+    Any engine can reproduce this draw. Hex digits sort as the numbers that they spell, so the
+    digest is compared as text.
+    """
+    bound = math.ceil(share * 2**32)
+    return F.md5(F.col(key).cast("string")) < (f"{bound:08x}" if bound < 2**32 else _ABOVE_ANY_DIGEST)
 
 
 def random_bits(seed: int | str, *columns: Column | str) -> Column:

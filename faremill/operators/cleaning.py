@@ -45,7 +45,9 @@ def is_plausible(max_distance_km: float = math.inf, priced: bool = True) -> Colu
 
 def plausible(trips: DataFrame, max_distance_km: float = math.inf, priced: bool = True) -> DataFrame:
     """The plausible trips with their features. Needs no pass over the data, so it also suits streams."""
-    return with_calendar(with_distance(trips).where(is_plausible(max_distance_km, priced)))
+    # Spark would inline a plain column into both of its bounds, and so compute each distance three times.
+    measured = trips.withColumn("distance_km", F.explode(F.array(haversine_km(*COORDINATES))))
+    return with_calendar(measured.where(is_plausible(max_distance_km, priced)))
 
 
 def distance_limit(trips: DataFrame, rank_error: float = 0.0) -> float:

@@ -1,4 +1,4 @@
-"""How far two sets of rides differ in their features: train from valid rows, and requests from trips."""
+"""How two sets of rides differ or overlap: train and valid rows, and requests and trips."""
 
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
@@ -61,6 +61,27 @@ def _side_figures(method: str) -> Column:
     )
 
 
+def shared_trips(trips: DataFrame, methods: Mapping[str, Column]) -> DataFrame:
+    """Per split method, the sides' sizes, and the valid rows and trips of which the train side holds a copy.
+
+    Each method is a column of 'train' and 'valid'. One count per trip serves all of them.
+    """
+    in_train = (F.count_if(side == "train").alias(method) for method, side in methods.items())
+    copies = trips.groupBy("trip_id").agg(F.count("*").alias("copies"), *in_train)
+    return (
+        copies.unpivot("copies", list(methods), "split_method", "in_train")
+        .selectExpr("*", "copies - in_train AS in_valid", "in_train > 0 AND in_train < copies AS on_both_sides")
+        .groupBy("split_method")
+        .agg(
+            F.expr("sum(in_train) AS train_rows"),
+            F.expr("sum(in_valid) AS valid_rows"),
+            F.expr("count_if(on_both_sides) AS leaked_trips"),
+            F.expr("sum(IF(on_both_sides, in_valid, 0)) AS leaked_rows"),
+        )
+        .selectExpr("*", "try_divide(leaked_rows, valid_rows) AS leaked_share")
+    )
+
+
 def drift_by_month(trips: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request month and continuous feature, the population stability index of requests against trips.
 

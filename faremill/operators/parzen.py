@@ -19,6 +19,7 @@ from faremill.functions.numeric import sql_number
 from faremill.functions.search_space import INTERVALS, MAX_LAYERS, SETTINGS, setting_at
 from faremill.operators.joins import join_lookup
 from faremill.operators.ordering import expand, with_rank
+from faremill.session import shuffle_partitions
 from faremill.spec import SEED
 
 RANDOM_TRIALS = 20
@@ -116,6 +117,8 @@ def propose(slots: DataFrame, trials: DataFrame, min_finished: int = RANDOM_TRIA
     """
     summaries = search_summaries(trials, min_finished)
     drawn_units = F.transform(F.expr(f"sequence(0, {len(INTERVALS) - 1})"), lambda axis: _draw_unit(axis, seed))
+    # Slots are few bytes but much work, so they are spread by hand.
+    slots = slots.repartition(shuffle_partitions(slots.sparkSession), "run_id", "trial_no")
     candidates = (
         join_lookup(slots, summaries, ["run_id"], salt_by="trial_no", row_bytes=_SUMMARY_BYTES, how="left")
         .selectExpr("*", "good IS NOT NULL AS guided")

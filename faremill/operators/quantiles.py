@@ -3,7 +3,7 @@
 The q quantile of n values is the ceil(qn)-th smallest. It is found by narrowing: a pass counts the
 values of a bracket in `CELLS` cells, and the cell that holds the rank is the next bracket. Counts are
 combined before the shuffle, so ties and large groups cost nothing extra. Two passes settle millions
-of values and four settle trillions.
+of values and four settle trillions; only the first two read the whole table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,7 +21,7 @@ CELLS = 4096
 # A group's bracket with no more values than this is settled in one pass, by counting each value.
 SETTLE_VALUES = 250_000
 
-_CELL_MEASURES = ("count(*) AS size", "min(value) AS low", "max(value) AS high")
+_CELL_MEASURES = ("count(*) AS size", "sum(weight) AS weight", "min(value) AS low", "max(value) AS high")
 _BRACKET_BYTES = 128
 
 
@@ -55,22 +55,23 @@ def exact_quantiles(
     guess costs a pass, never accuracy. A column without values is left out of the result.
     """
     columns = list(usual_ranges)
-    values = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (column_no, value)").where(is_finite("value"))
+    values = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (column_no, value)", "1L AS weight")
+    values = values.where(is_finite("value"))
 
     lows = ", ".join(sql_number(float(low)) for low, _ in usual_ranges.values())
     highs = ", ".join(sql_number(float(high)) for _, high in usual_ranges.values())
     usual_cell = f"width_bucket(value, array({lows})[column_no], array({highs})[column_no], {CELLS})"
     totals, brackets = {}, {}
     for column_no, cells in _histograms(values, "column_no", usual_cell).items():
-        totals[column_no] = int(cells["size"].sum())
+        totals[column_no] = int(cells["weight"].sum())
         for share in shares:
             brackets[column_no, share] = _cell_with_rank(cells, column_no, 0, rank_of(share, totals[column_no]))
 
     while unsettled := sorted({bracket for bracket in brackets.values() if bracket.low < bracket.high}):
         values = _inside(values, unsettled)
-        if max(bracket.size for bracket in unsettled) > CELLS**2:
-            # More passes will follow, and they need only this small part of the table.
-            values = materialize(values)
+        if max(bracket.size for bracket in unsettled) > CELLS:
+            # More passes may follow. They read only these few values, each once with its count.
+            values = materialize(values.groupBy(*values.drop("weight").columns).agg(F.sum("weight").alias("weight")))
         histograms = _histograms(values, "bracket_no", _cell_in_bracket(settled_up_to=CELLS))
         for (column_no, share), bracket in brackets.items():
             if bracket in unsettled:
@@ -96,20 +97,20 @@ def _inside(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
             f"WHEN column_no = {bracket.column_no} AND value >= {low} AND value <= {high} "
             f"THEN struct({number} AS bracket_no, {low} AS low, {high} AS high, {bracket.size}L AS size)"
         )
-    placed = values.selectExpr("column_no", "value", f"CASE {' '.join(cases)} END AS bracket")
-    return placed.where("bracket IS NOT NULL").select("column_no", "value", "bracket.*")
+    placed = values.withColumn("bracket", F.expr(f"CASE {' '.join(cases)} END"))
+    return placed.where("bracket IS NOT NULL").select("column_no", "value", "weight", "bracket.*")
 
 
 def _histograms(values: DataFrame, key: str, cell: str) -> dict[int, pd.DataFrame]:
-    """Per key, the size and the least and greatest value of its cells, about `CELLS` at most, in order."""
+    """Per key, the weight and the least and greatest value of its cells, about `CELLS` at most, in order."""
     cells = values.groupBy(key, F.expr(f"{cell} AS cell")).agg(*map(F.expr, _CELL_MEASURES)).toArrow().to_pandas()
     return {int(number): group for number, group in cells.sort_values("low").groupby(key)}
 
 
 def _cell_with_rank(cells: pd.DataFrame, column_no: int, below: int, rank: int) -> _Bracket:
-    reached = below + cells["size"].to_numpy().cumsum()
+    reached = below + cells["weight"].to_numpy().cumsum()
     place = reached.searchsorted(rank)
-    low, high, size = (cells[name].iloc[place].item() for name in ("low", "high", "size"))
+    low, high, size = (cells[name].iloc[place].item() for name in ("low", "high", "weight"))
     return _Bracket(column_no, low, high, int(reached[place]) - size, size)
 
 
@@ -123,7 +124,7 @@ def grouped_quantiles(
     there may be any number of groups.
     """
     values = rows.selectExpr(*groups, f"{column} AS value", f"{weight} AS weight")
-    measures = [*map(F.expr, _CELL_MEASURES), F.sum("weight").alias("weight")]
+    measures = [F.expr(measure) for measure in _CELL_MEASURES]
     ranks = ", ".join(f"'{name}', greatest(bigint(ceil({share}BD * weight)), 1)" for name, share in shares.items())
     whole = values.groupBy(*groups).agg(*measures)
     brackets = whole.selectExpr(*groups, "low", "high", "size", f"stack({len(shares)}, {ranks}) AS (share, rank)")

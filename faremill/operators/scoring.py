@@ -110,7 +110,8 @@ def _fare_by_model(networks: Mapping[int, Network], model_id: Column) -> Column:
             fares[rows] = networks[asked_for].predict(batch.take(rows, axis=1))
         return pa.array(fares, from_pandas=True)
 
-    return predict(model_id, *FEATURES)
+    # Spark would otherwise copy the call into every later filter on a quote's status.
+    return predict.asNondeterministic()(model_id, *FEATURES)
 
 
 def score_models(trips: DataFrame, batches: Iterable[Mapping[int, Network]]) -> DataFrame:

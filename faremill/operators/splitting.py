@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.clock import epoch_micros
-from faremill.functions.draws import key_share, random_bits, uniform
+from faremill.functions.draws import key_share_below, random_bits, uniform
 from faremill.operators.joins import join_lookup
 from faremill.operators.ordering import with_random_position, with_row_key
 from faremill.operators.quantiles import Quantile, exact_quantiles
@@ -41,7 +41,7 @@ def with_split(
 
 def keyed_side(train_fraction: float = TRAIN_FRACTION) -> Column:
     """The side by a hash of trip_id: the same for all copies, runs and engines. A trip without id is train."""
-    return _side(key_share("trip_id") >= train_fraction)
+    return _side(~key_share_below("trip_id", train_fraction))
 
 
 def random_side(train_fraction: float = TRAIN_FRACTION, seed: int = SEED) -> Column:

@@ -26,7 +26,7 @@ from faremill.model.optimizer import Optimizer, Schedule, initial_parameters
 from faremill.operators.scaling import TrainProfile, standardized
 from faremill.operators.scoring import with_errors
 from faremill.operators.vectors import pack, sum_vectors, to_matrix, unpack
-from faremill.session import overriding
+from faremill.session import overriding, shuffle_partitions
 from faremill.sources.models import Model, models_frame
 from faremill.sources.storage import scratch_folder
 from faremill.sources.warehouse import Warehouse
@@ -159,9 +159,11 @@ def stored_loads(train: DataFrame, network: Network, plan: FitPlan) -> DataFrame
     def packed(load_no: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         return pa.table({"load_no": [load_no[0].as_py()], "trips": pack_examples(rows)})
 
+    all_loads = plan.waves * plan.loads
     loads = (
         examples(train, network.feature_mean, network.feature_stddev, random_bits(plan.seed, "monotonic_id"))
-        .withColumn("load_no", F.pmod("key", F.lit(plan.waves * plan.loads)))
+        .withColumn("load_no", F.pmod("key", F.lit(all_loads)).cast("int"))
+        .repartitionById(min(all_loads, max(plan.loads, shuffle_partitions(train.sparkSession))), "load_no")
         .groupBy("load_no")
         .applyInArrow(packed, "load_no bigint, trips binary")
         .selectExpr("*", f"load_no div {plan.loads} AS wave")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faremill.operators.cleaning import plausible
-from faremill.operators.drift import drift_by_month, side_differences
+from faremill.operators.drift import drift_by_month, shared_trips, side_differences
+from faremill.operators.ordering import with_row_key
 from faremill.operators.profiling import correlations, fares_by_calendar
-from faremill.operators.splitting import chronological_side, keyed_side
+from faremill.operators.splitting import chronological_side, keyed_side, random_side
 from faremill.plans.inputs import plausible_trips
 from faremill.sources.tables import read_table
-from faremill.spec import CONTINUOUS, MODEL_COLUMNS, TARGET
+from faremill.spec import CONTINUOUS, MODEL_COLUMNS, PICKUP_TIME, TARGET
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,17 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_differences(trips, methods, [TARGET, *CONTINUOUS])
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each kind of split, the valid rows that a model has already seen as a copy among the train rows.
+
+    Records are delivered more than once, and a random split draws each delivery on its own. Its
+    validation RMSE is then partly a training RMSE; the other two kinds keep copies together.
+    """
+    trips = plausible_trips(spark, data_dir).select("trip_id", PICKUP_TIME)
+    methods = {"random": random_side(), "keyed": keyed_side(), "chronological": chronological_side(trips)}
+    return shared_trips(with_row_key(trips), methods)
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the fare and the nine features move together."""
     return correlations(plausible_trips(spark, data_dir), MODEL_COLUMNS)

@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.operators.scoring import QUOTE_COLUMNS, input_vector, predicted_fare, quote_requests, score_models
-from faremill.plans.inputs import newest_saved_model, plausible_trips
+from faremill.operators.scoring import (
+    QUOTE_COLUMNS,
+    input_vector,
+    predicted_fare,
+    quote_requests,
+    score_models,
+    with_prediction,
+)
+from faremill.plans.inputs import exported_folder, newest_saved_model, plausible_trips
 from faremill.sources.models import ModelStore, model_batches
 from faremill.sources.storage import materialize
 from faremill.sources.tables import read_table
+from faremill.sources.trip_csv import read_by_header
 from faremill.sources.warehouse import Warehouse
-from faremill.spec import TARGET
+from faremill.spec import PICKUP_TIME, TARGET
 
 
 def score_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,6 +32,18 @@ def score_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return Warehouse(spark, out_dir).publish("predictions", predictions)
 
 
+def score_trip_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Price every row of the CSV exports as it is, with the newest model, and publish them as `csv_predictions`.
+
+    This is the `predict` command on the exports. Nothing is ingested first and no row is dropped: one
+    whose ride is unreadable or implausible gets no fare.
+    """
+    rides = read_by_header(spark, exported_folder(spark, data_dir))
+    priced = with_prediction(rides, newest_saved_model(spark, data_dir).network)
+    predictions = priced.select("trip_id", PICKUP_TIME, TARGET, "predicted_fare")
+    return Warehouse(spark, out_dir).publish("csv_predictions", predictions)
+
+
 def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quote each request once with the model it asks for, and publish quotes and refusals as `quotes`.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.functions.draws import key_share
+from faremill.functions.draws import key_share_below
 from faremill.functions.losses import error_metrics
 from faremill.operators.adaptation import recalibrated, tune_output_layer
 from faremill.operators.batching import rows_within
@@ -54,7 +54,7 @@ def learning_curve(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     train, valid, settings = warehouse.table("train"), warehouse.table("valid"), stages.best_settings(warehouse)
     valid_rows, points = valid.count(), []
     for percent in CURVE_PERCENTS:
-        share = train.where(key_share("trip_id") < TRAIN_FRACTION * percent / 100)
+        share = train.where(key_share_below("trip_id", TRAIN_FRACTION * percent / 100))
         profile = TrainProfile.from_stats(feature_stats(share))
         errors = _fit_and_judge(share, valid, profile, settings) if profile.rows >= 2 else (None, None, None)
         points.append((percent, profile.rows, valid_rows, *errors))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from faremill.operators.joins import join_lookup
 from faremill.session import overriding
+from faremill.sources.storage import Files
 
 ORIGIN = ("file_name", "line_no")
 
@@ -27,7 +28,7 @@ def write_lines(
     """Lay lines out as files whose line 1 is a header, in subfolders by the column `within` if given.
 
     Every piece is a complete file that starts with a header. A missing line number becomes an empty
-    line, which keeps later lines in place.
+    line, which keeps later lines in place. Without any lines, there is one file with the header alone.
     """
     lines_before = F.expr(f"greatest(line_no - 2, 0) div {piece_lines} * {piece_lines}")
     encoded_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
@@ -45,6 +46,9 @@ def write_lines(
         .write.partitionBy(*folders)
         .text(folder, lineSep=_LINE_END)
     )
+    files = Files(lines.sparkSession, folder)
+    if not files.names(folder):
+        files.write_text(f"{folder}/{within}=0/empty.csv" if within else f"{folder}/empty.csv", header)
 
 
 @contextmanager
@@ -79,26 +83,24 @@ def number_lines(text: DataFrame) -> DataFrame:
         F.count("*").alias("split_lines"), F.min("serial").alias("first_serial")
     )
     file_name, earlier_pieces = _piece_of(F.col("path"))
+    earlier_splits = F.expr("sum(split_lines) OVER (PARTITION BY path ORDER BY split_start) - split_lines")
     offsets = splits.select(
         "split_id",
         "split_lines",
         "first_serial",
         file_name.alias("file_name"),
-        earlier_pieces.alias("earlier_pieces"),
-        F.expr("sum(split_lines) OVER (PARTITION BY path ORDER BY split_start) - split_lines AS earlier_splits"),
+        (earlier_pieces + earlier_splits + 1).alias("first_line_no"),
+        ((earlier_pieces > 0) & (earlier_splits == 0)).alias("repeats_header"),
     )
 
     offset_bytes = 64 + F.octet_length("file_name")
     joined = join_lookup(marked, offsets, ["split_id"], salt_by="serial", row_bytes=offset_bytes, how="left")
-    place_in_piece = """
-        IF(serial >= first_serial AND serial < first_serial + split_lines, earlier_splits + serial - first_serial,
+    line_no = """
+        IF(serial >= first_serial AND serial < first_serial + split_lines, first_line_no + serial - first_serial,
             raise_error('The files changed, or were split differently, between two scans.'))
     """
-    return (
-        joined.withColumn("place", F.expr(place_in_piece))
-        .where("place > 0 OR earlier_pieces = 0")
-        .selectExpr("file_name", "earlier_pieces + place + 1 AS line_no", "line_text")
-    )
+    own_lines = joined.where("(repeats_header AND serial = first_serial) IS NOT TRUE")
+    return own_lines.selectExpr("file_name", f"{line_no} AS line_no", "line_text")
 
 
 def _piece_of(path: Column) -> tuple[Column, Column]:

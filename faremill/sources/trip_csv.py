@@ -30,18 +30,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Headers in line 1 and empty lines are skipped. A malformed line keeps its text and gets no values.
     """
+    *value_columns, text_column = EXPORT_SCHEMA
     line = F.col("line_text")
-    # Only the last column can hold a comma, so the first commas of a fitting line end its fields.
-    fields = F.when(fits_types(line, list(EXPORT_SCHEMA.values())), F.split(line, ",", len(EXPORT_SCHEMA)))
-    texts = {f"{name}_text": unquoted(f"fields[{place}]") for place, name in enumerate(EXPORT_SCHEMA)}
-    values = {name: typed(f"{name}_text", kind) for name, kind in EXPORT_SCHEMA.items()}
-    all_converted = " AND ".join(f"({name}_text IS NULL OR {name} IS NOT NULL)" for name in EXPORT_SCHEMA)
+    # In a line that fits, only the last field can hold a comma or a quote of its own.
+    head = F.when(fits_types(line, list(EXPORT_SCHEMA.values())), F.substring_index(line, ",", len(value_columns)))
+    fields = F.split(F.replace("head", F.lit('"')), ",")
+    values = {name: typed(f"fields[{place}]", EXPORT_SCHEMA[name]) for place, name in enumerate(value_columns)}
+    all_converted = (f"({name} IS NOT NULL OR fields[{place}] = '')" for place, name in enumerate(value_columns))
     return (
         lines.where("line_no > 1 AND line_text != ''")
-        .withColumn("fields", fields)
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("ok", F.expr(f"fields IS NOT NULL AND {all_converted}"))
+        .withColumn("head", head)
+        .withColumns({"fields": fields, "last_field": F.expr("substr(line_text, octet_length(head) + 2)")})
+        .withColumns({**values, text_column: unquoted("last_field")})
+        .withColumn("ok", F.expr(" AND ".join(["fields IS NOT NULL", *all_converted])))
         .selectExpr(
             *ORIGIN,
             "ok",

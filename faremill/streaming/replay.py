@@ -52,15 +52,12 @@ class Feed:
     @classmethod
     def of_exports(cls, lines: DataFrame) -> "Feed":
         """Stored CSV lines as a text stream in which each export arrives whole."""
-        spark = lines.sparkSession
 
         def write(folder: str) -> None:
             delivery = F.pmod(F.xxhash64("file_name"), F.lit(DELIVERIES))
             write_lines(lines.withColumn("delivery", delivery), folder, EXPORT_HEADER, within="delivery")
-            if not Files(spark, folder).names(folder):
-                Files(spark, folder).write_text(f"{folder}/delivery=0/empty.csv", EXPORT_HEADER)
 
-        return cls(spark, write, lambda reader, folder: reader.text(folder, lineSep="\n"))
+        return cls(lines.sparkSession, write, lambda reader, folder: reader.text(folder, lineSep="\n"))
 
     def land(self, deliveries: Iterable[int]) -> None:
         """Move these deliveries into the watched folder."""

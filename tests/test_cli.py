@@ -1,11 +1,14 @@
 """The command line, run inside the tests' session."""
 
 import math
+import re
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from faremill import cli
+from faremill.catalog import jobs, summary
 from faremill.sources.models import ModelStore
 from faremill.sources.tables import read_table
 from faremill.spec import COORDINATES
@@ -62,3 +65,9 @@ def test_a_report_takes_no_warehouse(small_dir):
 def test_the_list_describes_each_job(capsys):
     cli.main(["list"])
     assert "cleaning_funnel               Count, for each month" in capsys.readouterr().out
+
+
+def test_the_documentation_describes_each_job_as_the_list_does():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", page, re.MULTILINE))
+    assert documented == {name: summary(job) for name, job in jobs().items()}

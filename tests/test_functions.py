@@ -1,5 +1,6 @@
 """Column expressions, on values worked out by hand."""
 
+import hashlib
 import math
 from datetime import datetime
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faremill.functions.clock import calendar_columns, epoch_micros, epoch_seconds, month_of, shifted_time
+from faremill.functions.draws import key_share_below
 from faremill.functions.geo import grid_cell, haversine_km
 from faremill.functions.losses import error_metrics
 from faremill.functions.numeric import rank_of, sample_stddev, sql_number
@@ -51,6 +53,13 @@ def test_times_before_1970_round_down(spark):
     assert values(rows, month_of("utc")) == ["1969-12", "9999-12"]
 
 
+def test_a_key_lies_below_a_share_exactly_when_its_digest_does(spark):
+    draws = [int(hashlib.md5(str(key).encode()).hexdigest()[:8], 16) / 2**32 for key in range(-50, 50)]
+    keys = spark.range(-50, 50, numPartitions=1)
+    for share in (0, 0.0095, 0.95, draws[0], math.nextafter(draws[0], 1), math.nextafter(1, 0), 1):
+        assert values(keys, key_share_below("id", share)) == [draw < share for draw in draws]
+
+
 def test_grid_cells_round_towards_minus_infinity(spark):
     assert values(small_table(spark, [(40.759,), (-73.981,)], "x double"), grid_cell("x")) == [4075, -7399]
 

@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 
 from faremill.operators.batching import deal_batches
-from faremill.plans import evaluation, feeding, preparation, quality, stages
+from faremill.operators.splitting import with_split
+from faremill.plans import evaluation, exploration, feeding, preparation, quality, scoring, stages
+from faremill.plans.inputs import plausible_trips
 from faremill.sources.tables import read_table
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import MODEL_COLUMNS, ROW_BYTES
@@ -70,6 +72,20 @@ def test_a_split_ignores_the_layout_of_its_input(spark, awkward_dir, kind):
     assert sorted(first.collect()) == sorted(second.collect())
 
 
+def test_only_the_random_split_puts_copies_of_a_trip_on_both_sides(spark, awkward_dir):
+    found = {row.split_method: row for row in exploration.split_leakage(spark, awkward_dir).collect()}
+    trips = sql_frame(awkward_dir, "FROM plausible_trips")
+    cut = trips.pickup_datetime.sort_values().iloc[(95 * len(trips) + 99) // 100 - 1]
+    for method, is_valid in {"keyed": trips.split == "valid", "chronological": trips.pickup_datetime >= cut}.items():
+        assert found[method][1:] == (sum(~is_valid), sum(is_valid), 0, 0, 0)
+
+    drawn = frame(with_split(plausible_trips(spark, awkward_dir).select("trip_id", "pickup_datetime"), "random"))
+    train, valid = (drawn.trip_id[drawn.split == side] for side in ("train", "valid"))
+    leaked = valid[valid.isin(train)]
+    assert found["random"][1:] == (len(train), len(valid), leaked.nunique(), len(leaked), len(leaked) / len(valid))
+    assert 7 in set(leaked)
+
+
 def test_a_small_train_table_is_sampled_whole(spark, awkward_dir):
     train = sql_frame(awkward_dir, "SELECT trip_id FROM clean_trips WHERE split = 'train'")
     assert sorted(frame(preparation.tuning_sample(spark, awkward_dir)).trip_id) == sorted(train.trip_id)
@@ -181,6 +197,8 @@ def test_one_train_row_is_scaled_by_the_smallest_divisor(spark, data_dir_of):
         preparation.prepare_csv_random_split,
         preparation.prepare_chronological_split,
         preparation.tuning_sample,
+        exploration.split_leakage,
+        scoring.score_trip_csv,
         feeding.minibatch_feed,
         feeding.epoch_shuffle,
         feeding.tuning_holdout_split,

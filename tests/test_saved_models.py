@@ -7,7 +7,7 @@ import pytest
 
 from faremill.operators import inspection as probes
 from faremill.operators.scoring import quote_requests, score_models
-from faremill.plans import inspection, training
+from faremill.plans import inspection, scoring, training
 from faremill.plans.inputs import newest_saved_model, plausible_trips
 from faremill.sources.models import ModelStore, model_batches
 from faremill.sources.tables import read_table
@@ -108,6 +108,21 @@ def test_random_probes_ignore_the_layout_of_their_input(spark, awkward_dir):
         assert_same_rows(probe(trips, network).toArrow(), probe(trips.repartition(5), network).toArrow())
 
 
+def test_csv_rows_get_the_fares_of_the_same_trips_in_a_table(spark, data_dir_of):
+    # Made-up lines: three good ones, then a word for a passenger count, a cut line and a second header.
+    texts = [*map(made_up.line, (1, 2, 3)), made_up.line(4, passenger_count="two"), "5,9.5", made_up.HEADER]
+    numbered = enumerate([made_up.HEADER, *texts], 1)
+    lines = [{"file_name": "trips.csv", "line_no": line_no, "line_text": text} for line_no, text in numbered]
+    trips, models = [made_up.trip(number) for number in (1, 2, 3)], [made_up.model(1, "net", 1, [8])]
+    data_dir = data_dir_of(trip_lines=lines, trips=trips, fare_models=models)
+
+    found = frame(scoring.score_trip_csv(spark, data_dir)).sort_values("trip_id")
+    expected = sql_frame(data_dir, "FROM scored_trips ORDER BY trip_id").predicted_fare
+    assert found.trip_id.dropna().tolist() == [1, 2, 3, 4, 5]
+    assert found.predicted_fare.tolist()[:3] == pytest.approx(expected.tolist())
+    assert found.predicted_fare.iloc[3:].isna().all()
+
+
 def test_many_batches_of_models_give_the_same_results_as_one(spark, awkward_dir):
     models, requests = (read_table(spark, awkward_dir, name) for name in ("fare_models", "fare_requests"))
     sizes = 12_000, 2**20

@@ -8,7 +8,7 @@ import pytest
 from faremill.session import overriding
 from faremill.sources.tables import read_table
 from faremill.sources.text_lines import number_lines, numbered_lines, text_with_origin, write_lines
-from faremill.sources.trip_csv import has_export_header, ingest_exports, read_by_header
+from faremill.sources.trip_csv import has_export_header, ingest_exports, ingest_lines, read_by_header
 from tests.made_up import HEADER, line
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}
@@ -25,12 +25,13 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     assert sorted(found) == [(name, number, text) for name in names for number, text in enumerate(lines, 1)]
 
 
-def test_lines_are_refused_rather_than_misnumbered_if_the_splits_change(spark, tmp_path):
+@pytest.mark.parametrize("first_scan, second_scan", [(SMALL_SPLITS, {}), ({}, SMALL_SPLITS)])
+def test_lines_are_refused_rather_than_lost_if_the_splits_change(spark, warehouse, tmp_path, first_scan, second_scan):
     (tmp_path / "trips.csv").write_text("\n".join(map(line, range(400))))
-    with overriding(spark, SMALL_SPLITS):
-        numbered = number_lines(text_with_origin(spark.read.text(str(tmp_path))))
-    with pytest.raises(Exception, match="split differently"):
-        numbered.collect()
+    with overriding(spark, first_scan):
+        numbered = number_lines(text_with_origin(spark.read.text(str(tmp_path / "trips.csv"))))
+    with overriding(spark, second_scan), pytest.raises(Exception, match="split differently"):
+        ingest_lines(numbered, warehouse)
 
 
 def test_exports_laid_out_in_pieces_read_back_line_for_line(spark, awkward_dir, tmp_path):
