@@ -22,7 +22,7 @@ def join_lookup(
     row_bytes: Column | int,
     how: str = "inner",
 ) -> DataFrame:
-    """Inner or left join with a lookup whose rows take at most `row_bytes` each.
+    """Inner, left, semi or anti join with a lookup whose rows take at most `row_bytes` each.
 
     The lookup is measured first. It is broadcast if it is small enough, and joined with salt otherwise.
     `salt_by` is a value of the rows that varies within a key.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from faremill.functions.numeric import is_finite, rank_of, sql_number
 from faremill.operators.joins import join_measured
+from faremill.session import shuffle_partitions
 from faremill.sources.storage import materialize
 
 CELLS = 4096
@@ -154,12 +155,16 @@ def approximate_quantiles(
 ) -> DataFrame:
     """One row per group with n_rows and the named quantiles, estimated in one pass within a rank error.
 
-    Tasks summarise their values before the shuffle. Merging summaries can add to their error,
-    so they are built four times finer than asked for.
+    Tasks summarise their values before the shuffle. One task merges all summaries of a group, so there
+    are no more of them than the cluster has use for. Merging can add to their error, so they are built
+    four times finer than asked for.
     """
+    spark = rows.sparkSession
+    summaries_per_group = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     estimates = F.percentile_approx(column, list(shares.values()), int(4 / rank_error))
     return (
-        rows.groupBy(*groups)
+        rows.coalesce(summaries_per_group)
+        .groupBy(*groups)
         .agg(F.count("*").alias("n_rows"), estimates.alias("estimates"))
         .selectExpr(*groups, "n_rows", *(f"estimates[{place}] AS {name}" for place, name in enumerate(shares)))
     )

@@ -51,7 +51,8 @@ def with_prediction(rides: DataFrame, network: Network) -> DataFrame:
     """Add `predicted_fare` to raw rides, which need no fare; null for a ride that is implausible or unscorable."""
     features = with_calendar(with_distance(rides))
     fare = F.when(is_plausible(priced=False), predicted_fare(network))
-    return features.withColumn("predicted_fare", fare).drop("distance_km", *CATEGORICAL)
+    derived = (name for name in FEATURES if name not in rides.columns)
+    return features.withColumn("predicted_fare", fare).drop(*derived)
 
 
 def input_vector(network: Network) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faremill.functions.clock import month_of
 from faremill.operators.cleaning import is_plausible, plausible, with_calendar, with_distance
-from faremill.operators.joins import join_lookup
+from faremill.operators.joins import join_measured
 from faremill.operators.scaling import cumulative_stats, feature_summaries
 from faremill.sources.storage import materialize
 from faremill.sources.warehouse import Warehouse
@@ -15,6 +15,7 @@ from faremill.spec import MODEL_COLUMNS, PICKUP_TIME, TRIP_VALUES
 
 # The partition that remembers the deciding correction of trips which have left the feature table.
 REMOVED = "removed"
+_KEY_BYTES = 24
 _CORRECTABLE_COLUMNS = ("trip_id", "correction_id", "corrected_at", PICKUP_TIME, *MODEL_COLUMNS, "pickup_month")
 
 
@@ -29,14 +30,23 @@ def clustered(rows: DataFrame, partition: str) -> DataFrame:
 
 
 def upsert(warehouse: Warehouse, name: str, changes: DataFrame, key: str, partition: str, touched: Sequence) -> None:
-    """Insert or replace rows by key, rewriting only the `touched` partitions: those that the keys leave or enter."""
+    """Insert or replace rows by key, rewriting only the `touched` partitions: those that the keys leave or enter.
+
+    The changes are read several times, so materialise them first.
+    """
     if not warehouse.exists(name):
         warehouse.publish(name, clustered(changes, partition), [partition])
     elif touched:
-        unchanged = warehouse.table(name).where(F.col(partition).isin(list(touched))).join(changes, key, "left_anti")
+        stored = warehouse.table(name).where(F.col(partition).isin(list(touched)))
+        unchanged = _by_keys(stored, changes, key, how="left_anti")
         warehouse.replace_partitions(name, clustered(changes.unionByName(unchanged), partition), partition, touched)
 
 
+def _by_keys(stored: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:
+    """The stored rows with or without a change. While changes are few, this spares the table a shuffle."""
+    return join_measured(stored, changes.select(key), changes.count() * _KEY_BYTES, [key], salt_by=key, how=how)
+
+
 def add_loads(warehouse: Warehouse, name: str, trips: DataFrame) -> None:
     """Append the plausible trips that the table lacks, each once, to the partitions of their pickup months.
 
@@ -77,8 +87,7 @@ def merge_corrections(warehouse: Warehouse, name: str, corrections: DataFrame) -
     stored = warehouse.table(name).selectExpr(
         "trip_id", "struct(corrected_at, correction_id) AS applied", "pickup_month AS old_month"
     )
-    # Picking the corrected trips out of the table first spares it a shuffle while they are few.
-    affected = join_lookup(stored, deciding.select("trip_id"), ["trip_id"], salt_by="trip_id", row_bytes=24)
+    affected = _by_keys(stored, deciding, "trip_id", how="left_semi")
     is_new = "applied.correction_id IS NULL OR struct(corrected_at, correction_id) > applied"
     changes = materialize(deciding.join(affected, "trip_id", "left").where(is_new).drop("applied"))
     touched = partition_values(changes, F.explode(F.array("pickup_month", "old_month")))

@@ -52,6 +52,11 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in the folder that matches a glob pattern, without fetching the other names."""
+        sorted_entries = self._system.globStatus(self._path(f"{folder}/{pattern}"))
+        return sorted_entries[-1].getPath().getName() if sorted_entries else None
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))

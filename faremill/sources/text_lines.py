@@ -17,19 +17,21 @@ from faremill.sources.storage import Files
 ORIGIN = ("file_name", "line_no")
 
 # A long file is laid out in pieces, each in a folder `piece=<data lines before it>-<encoded name>`.
-PIECE_LINES = 500_000
+MIN_PIECE_LINES = 10_000
+MAX_PIECE_LINES = 1_000_000
 _PIECE_PATH = r"/piece=(\d+)-([^/]*)/[^/]+$"
 _LINE_END = "\r\n"
 
 
-def write_lines(
-    lines: DataFrame, folder: str, header: str, piece_lines: int = PIECE_LINES, within: str | None = None
-) -> None:
+def write_lines(lines: DataFrame, folder: str, header: str, within: str | None = None) -> None:
     """Lay lines out as files whose line 1 is a header, in subfolders by the column `within` if given.
 
     Every piece is a complete file that starts with a header. A missing line number becomes an empty
     line, which keeps later lines in place. Without any lines, there is one file with the header alone.
     """
+    # No piece is more than half a core's share of the work, within limits that keep files of a useful size.
+    share = lines.count() // (2 * lines.sparkSession.sparkContext.defaultParallelism)
+    piece_lines = min(max(share, MIN_PIECE_LINES), MAX_PIECE_LINES)
     lines_before = F.expr(f"greatest(line_no - 2, 0) div {piece_lines} * {piece_lines}")
     encoded_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
     folders = [within, "piece"] if within else ["piece"]

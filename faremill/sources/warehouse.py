@@ -117,14 +117,14 @@ class Warehouse:
 
     def last_commit(self, name: str) -> Commit | None:
         """What the table's last complete write recorded; None if it has none."""
-        versions = self._files.names(f"{self.root}/{name}")
-        if not versions:
+        folder = self._files.last_name(f"{self.root}/{name}", "version=*")
+        if folder is None:
             return None
-        return Commit(**json.loads(self._files.read_text(f"{self.root}/{name}/{versions[-1]}/{_COMMIT_FILE}")))
+        return Commit(**json.loads(self._files.read_text(f"{self.root}/{name}/{folder}/{_COMMIT_FILE}")))
 
     def exists(self, name: str) -> bool:
         """Whether any run has completed a write of the table."""
-        return bool(self._files.names(f"{self.root}/{name}"))
+        return self.last_commit(name) is not None
 
     def finished(self, *names: str) -> bool:
         """Whether this run, in any attempt, made the last complete write of each of these tables."""

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from faremill.session import overriding
+from faremill.sources import text_lines
 from faremill.sources.tables import read_table
 from faremill.sources.text_lines import number_lines, numbered_lines, text_with_origin, write_lines
 from faremill.sources.trip_csv import has_export_header, ingest_exports, ingest_lines, read_by_header
@@ -34,9 +35,10 @@ def test_lines_are_refused_rather_than_lost_if_the_splits_change(spark, warehous
         ingest_lines(numbered, warehouse)
 
 
-def test_exports_laid_out_in_pieces_read_back_line_for_line(spark, awkward_dir, tmp_path):
+def test_exports_laid_out_in_pieces_read_back_line_for_line(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_lines, "MAX_PIECE_LINES", 40)
     lines = read_table(spark, awkward_dir, "trip_lines")
-    write_lines(lines, str(tmp_path / "csv"), HEADER, piece_lines=40)
+    write_lines(lines, str(tmp_path / "csv"), HEADER)
     with numbered_lines(spark, str(tmp_path / "csv")) as found:
         assert sorted(found.where("line_text != ''").collect()) == sorted(lines.where("line_text != ''").collect())
 

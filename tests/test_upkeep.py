@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from faremill.operators import joins
 from faremill.operators.upkeep import add_loads, corrected_trips, merge_corrections, refresh_stats, store_correctable
 from faremill.result_sql import result_sql
 from faremill.sources.tables import read_table
@@ -15,7 +16,11 @@ def trips(spark, awkward_dir):
     return read_table(spark, awkward_dir, "trips")
 
 
-def test_corrections_merge_alike_when_the_latest_come_first(spark, awkward_dir, trips, warehouse):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_corrections_merge_alike_when_the_latest_come_first(
+    spark, awkward_dir, trips, warehouse, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     corrections = read_table(spark, awkward_dir, "trip_corrections")
     store_correctable(warehouse, "features", trips)
     for portion in ("day(corrected_at) > 2", "correction_id % 2 = 1", "day(corrected_at) <= 2"):
