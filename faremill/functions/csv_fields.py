@@ -5,7 +5,6 @@ trimmed and backslashes are ordinary. Spark's own CSV reader is more forgiving (
 or a stray quote), so lines are matched against the format before any value is cast.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -56,8 +55,8 @@ def typed(text: str, kind: str) -> Column:
     """The value of well-written text; null for empty text, a number that overflows or a time that does not exist."""
     if kind == "timestamp_ntz":
         return F.expr(f"try_cast(left({text}, {len('yyyy-MM-dd HH:mm:ss')}) AS timestamp_ntz)")
-    value = F.expr(f"try_cast({text} AS {kind})")
-    return F.when(F.abs(value) < math.inf, value) if kind == "double" else value
+    value = f"try_cast({text} AS {kind})"
+    return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))" if kind == "double" else value)
 
 
 def _matches(text: Column, pattern: str) -> Column:

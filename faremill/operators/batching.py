@@ -1,6 +1,7 @@
 """Memory budgets, and dealing rows into the loads and batches that a training loop consumes."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -76,6 +77,12 @@ def deal_batches(rows: DataFrame, load_rows: int, batch_size: int) -> DataFrame:
 
 def shuffle_epochs(rows: DataFrame, epochs: int, batch_size: int, seed: int = SEED) -> DataFrame:
     """Every row once per epoch, with its position and batch_no in that epoch's own random order."""
-    keyed = materialize(with_row_key(rows)).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    placed = with_random_position(keyed, seed, groups=["epoch"])
-    return placed.selectExpr("epoch", "position", f"position div {batch_size} AS batch_no", *rows.columns)
+    if epochs < 1:
+        raise ValueError("There must be at least one epoch.")
+    keyed = materialize(with_row_key(rows))
+
+    def order_of(epoch: int) -> DataFrame:
+        placed = with_random_position(keyed, f"{seed}:epoch {epoch}").withColumn("epoch", F.lit(epoch))
+        return placed.selectExpr("epoch", "position", f"position div {batch_size} AS batch_no", *rows.columns)
+
+    return reduce(DataFrame.union, map(order_of, range(1, epochs + 1)))

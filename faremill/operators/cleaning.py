@@ -15,7 +15,7 @@ from faremill.functions.clock import calendar_columns, month_of, shifted_time
 from faremill.functions.geo import haversine_km
 from faremill.functions.numeric import sql_number
 from faremill.operators.quantiles import exact_quantiles
-from faremill.spec import BOUNDS, COORDINATES, DISTANCE_LIMIT_SHARE, MIN_DISTANCE_KM, PICKUP_TIME, TARGET
+from faremill.spec import BOUNDS, COORDINATES, DISTANCE_LIMIT_SHARE, MIN_DISTANCE_KM, PICKUP_TIME, TARGET, TRIP_VALUES
 
 # Where the search for an exact distance quantile begins. It affects speed only.
 USUAL_DISTANCES_KM = (0.0, 64.0)
@@ -50,6 +50,14 @@ def plausible(trips: DataFrame, max_distance_km: float = math.inf, priced: bool
     return with_calendar(measured.where(is_plausible(max_distance_km, priced)))
 
 
+def plausible_once(trips: DataFrame, *kept: str) -> DataFrame:
+    """Each plausible trip once, with its trip_id, values, features and the `kept` columns.
+
+    Copies are merged before the features are derived, which keeps those out of the shuffle.
+    """
+    return plausible(trips.select("trip_id", *kept, *TRIP_VALUES).distinct())
+
+
 def distance_limit(trips: DataFrame, rank_error: float = 0.0) -> float:
     """The greatest distance of a clean trip: exact, or estimated in a single pass within a rank error.
 

@@ -10,7 +10,6 @@ from faremill.functions.clock import month_of
 from faremill.functions.numeric import edges_below, sql_number
 from faremill.operators.cleaning import USUAL_DISTANCES_KM
 from faremill.operators.ordering import with_ranges, with_running_totals
-from faremill.operators.profiling import with_every_column_name
 from faremill.operators.quantiles import Quantile, exact_quantiles
 from faremill.spec import BOUNDS, CONTINUOUS
 
@@ -36,23 +35,30 @@ def side_differences(trips: DataFrame, methods: Mapping[str, Column], columns: S
     counts = (
         _comparable(trips)
         .withColumns(in_train)
-        .unpivot(list(in_train), list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
+        .select(*in_train, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+        .groupBy("column_no", "value")
         .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in in_train))
     )
     so_far = {f"{name}_so_far": F.col(name) for name in ("n", *in_train)}
-    totals = with_running_totals(with_ranges(counts, "column_name", "value"), ["column_name"], ["value"], sums=so_far)
-    by_column = with_every_column_name(totals, columns).groupBy("column_name")
-    return by_column.agg(F.array(*map(_side_figures, methods)).alias("methods")).select(F.inline("methods"))
+    totals = with_running_totals(with_ranges(counts, "column_no", "value"), ["column_no"], ["value"], sums=so_far)
+    # A blank row keeps a column in the result even if there are no trips.
+    blanks = trips.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("int(id) AS column_no")
+    column_name = F.get(F.lit(list(columns)), F.col("column_no"))
+    return (
+        totals.unionByName(blanks, allowMissingColumns=True)
+        .groupBy("column_no")
+        .agg(F.array(*(_side_figures(method, column_name) for method in methods)).alias("methods"))
+        .select(F.inline("methods"))
+    )
 
 
-def _side_figures(method: str) -> Column:
+def _side_figures(method: str, column_name: Column) -> Column:
     train = f"{method}_train"
     train_share = f"try_divide({train}_so_far, {train}_so_far_overall)"
     valid_share = f"try_divide(n_so_far - {train}_so_far, n_so_far_overall - {train}_so_far_overall)"
     return F.struct(
         F.lit(method).alias("split_method"),
-        "column_name",
+        column_name.alias("column_name"),
         F.expr(f"coalesce(sum({train}), 0) AS train_rows"),
         F.expr(f"coalesce(sum(n - {train}), 0) AS valid_rows"),
         F.expr(f"try_divide(sum(value * {train}), sum({train})) AS train_mean"),

@@ -50,10 +50,17 @@ def completed_matches(ledger: DataFrame, batch_id: int) -> DataFrame:
         salt_by="serial",
         row_bytes=24,
     )
+    # Most trips had no quote. Leaving them out here keeps the second lookup small.
     trips = (
-        same_trips.where("request_id IS NULL")
-        .groupBy("trip_id", "month", F.col("time").alias("pickup_time"), F.col("fare").alias(TARGET))
-        .agg(F.min("batch_id").alias("trip_batch_id"))
+        same_trips.groupBy("trip_id", "month")
+        .agg(
+            F.expr("min(time) FILTER (WHERE request_id IS NULL) AS pickup_time"),
+            F.expr(f"min(fare) FILTER (WHERE request_id IS NULL) AS {TARGET}"),
+            F.expr("min(batch_id) FILTER (WHERE request_id IS NULL) AS trip_batch_id"),
+            F.expr("count(request_id) AS quotes"),
+        )
+        .where("pickup_time IS NOT NULL AND quotes > 0")
+        .drop("quotes")
     )
     quotes = same_trips.where("request_id IS NOT NULL")
     return (

@@ -1,6 +1,6 @@
 """Exact positions and running totals, without sorting a table or a large group in one task.
 
-The order is cut into ranges. A window scans every range on its own, and what the earlier ranges
+The order is cut into ranges. Each task scans one range on its own, and what the earlier ranges
 add up to is carried in from a summary with one row per group and range.
 """
 
@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.draws import random_bits, uniform
-from faremill.operators.joins import join_lookup
+from faremill.operators.joins import join_measured
 from faremill.session import shuffle_partitions
 from faremill.sources.storage import materialize
 
 # The most rows that one task generates from a single input row.
 EXPANSION_CHUNK = 65_536
-# Hashing deals ranges to tasks unevenly, which several ranges per task even out.
-RANDOM_RANGES_PER_TASK = 8
+# Spark's increasing ids hold a row's place within its partition in their lower 33 bits.
+_PLACE_IN_PARTITION = f"monotonically_increasing_id() % {2**33}"
+_START_BYTES = 48
 
 
 def with_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -58,10 +59,16 @@ def with_running_totals(
     )
 
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = ranged.withColumns({name: fold(values[name]).over(so_far) for name, fold in folds.items()})
+    within_range = {name: fold(values[name]).over(so_far) for name, fold in folds.items()}
+    scanned = _one_range_per_task(ranged).withColumns(within_range).join(_one_range_per_task(carried), keys)
     totals = {name: F.expr(f"{name} + coalesce({name}_carried, 0)") for name in sums}
     totals |= {name: F.least(name, f"{name}_carried") for name in minima}
-    return scanned.join(carried, keys).withColumns(totals).drop(*(f"{name}_carried" for name in values))
+    return scanned.withColumns(totals).drop(*(f"{name}_carried" for name in values))
+
+
+def _one_range_per_task(ranged: DataFrame) -> DataFrame:
+    """Hashing the range numbers instead would give some tasks several ranges and a third of them none."""
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), "range_no")
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -99,29 +106,34 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     return numbered.select(*rows.columns, F.xxhash64(*rows.columns, "copy_no").alias("row_key"))
 
 
-def with_random_position(keyed: DataFrame, seed: int, groups: Sequence[str] = ()) -> DataFrame:
-    """Add `position`, 0..n-1 in a seeded random order of each group, and n as `group_rows`.
+def with_random_position(keyed: DataFrame, seed: int | str) -> DataFrame:
+    """Add `position`, 0..n-1 in a seeded random order, and n as `n_rows`.
 
-    The rows need a `row_key`. Random numbers are spread evenly, so their ranges need no sampling.
+    The rows need a `row_key`, and are read twice. Random numbers are spread evenly, so their ranges
+    need no sampling.
     """
-    ranges = RANDOM_RANGES_PER_TASK * shuffle_partitions(keyed.sparkSession)
-    drawn = keyed.withColumn("draw", uniform(random_bits(seed, *groups, "row_key")))
-    ranged = drawn.withColumn("range_no", F.floor(F.col("draw") * ranges))
-    placed = with_running_totals(ranged, groups, ["draw", *keyed.columns], sums={"place": F.lit(1)})
-    return placed.selectExpr(*keyed.columns, "place - 1 AS position", "place_overall AS group_rows")
+    ranges = shuffle_partitions(keyed.sparkSession)
+    drawn = keyed.withColumn("draw", uniform(random_bits(seed, "row_key")))
+    ranged = drawn.selectExpr("*", f"int(draw * {ranges}) AS range_no")
+    ordered = _one_range_per_task(ranged).sortWithinPartitions("draw", *keyed.columns)
+    placed = _with_range_start(ordered.selectExpr("*", f"{_PLACE_IN_PARTITION} AS place"), ranged, ranges)
+    return placed.selectExpr(*keyed.columns, "range_start + place AS position", "n_rows")
 
 
 def with_dense_id(rows: DataFrame, name: str) -> DataFrame:
     """Add ids 0..n-1, in no particular order, and n as `n_rows`, without shuffling the rows.
 
-    Spark's own ids are consecutive within a partition; one offset per partition closes the gaps.
+    Each partition is a range of ids. A checkpoint keeps the partitions as they were when they were counted.
     """
-    marked = materialize(rows.withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
-    parts = marked.groupBy("part").agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
-    offsets = parts.selectExpr(
-        "part",
-        "sum(size) OVER (ORDER BY part) - size - first_serial AS id_offset",
-        "sum(size) OVER () AS n_rows",
+    ranged = materialize(rows.selectExpr("*", "spark_partition_id() AS range_no", f"{_PLACE_IN_PARTITION} AS place"))
+    placed = _with_range_start(ranged, ranged, ranged.rdd.getNumPartitions())
+    return placed.selectExpr(*rows.columns, f"range_start + place AS {name}", "n_rows")
+
+
+def _with_range_start(placed: DataFrame, ranged: DataFrame, ranges: int) -> DataFrame:
+    """Add to rows with a `place` how many `ranged` rows lie in earlier ranges, `range_start`, and in all, `n_rows`."""
+    sizes = ranged.groupBy("range_no").count()
+    starts = sizes.selectExpr(
+        "range_no", "sum(count) OVER (ORDER BY range_no) - count AS range_start", "sum(count) OVER () AS n_rows"
     )
-    joined = join_lookup(marked, offsets, ["part"], salt_by="serial", row_bytes=48)
-    return joined.selectExpr(*rows.columns, f"serial + id_offset AS {name}", "n_rows")
+    return join_measured(placed, starts, ranges * _START_BYTES, ["range_no"], salt_by="place")

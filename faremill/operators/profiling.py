@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.clock import calendar_columns, civil_time, month_of, shifted_time
@@ -11,37 +11,41 @@ from faremill.functions.numeric import is_finite, sample_stddev, sql_number
 from faremill.operators.cleaning import with_distance
 from faremill.operators.quantiles import approximate_quantiles, grouped_quantiles
 from faremill.sources.storage import materialize
-from faremill.sources.tables import small_table
 from faremill.spec import PICKUP_TIME, TARGET
 
 
 def column_profiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric column, its nulls and non-finite values, and exact counts and moments of the rest."""
-    raw = rows.select(*(F.col(name).cast("double") for name in columns)).unpivot([], None, "column_name", "raw")
+    """Per numeric column, its nulls and non-finite values, and exact counts and moments of the rest.
+
+    Distinct values are counted in a scan of their own. Beside the other figures, each one would
+    carry all of their partial sums through the shuffle.
+    """
     # Adding zero turns a negative zero into zero.
-    finite = F.when(is_finite("raw"), F.col("raw") + 0.0)
-    values = raw.select("column_name", F.isnull("raw").alias("missing"), finite.alias("value"))
-    return (
-        with_every_column_name(values, columns)
-        .groupBy("column_name")
-        .agg(
-            F.expr("count_if(missing) AS null_rows"),
-            F.expr("count_if(NOT missing AND value IS NULL) AS nonfinite_rows"),
-            F.expr("count(value) AS finite_rows"),
-            F.expr("count_if(value = 0) AS zero_rows"),
-            F.expr("count(DISTINCT value) AS distinct_values"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            F.expr("avg(value) AS mean"),
-            sample_stddev("value").alias("stddev"),
+    finite = {f"{name}_finite": F.when(is_finite(f"double({name})"), F.col(name) + 0.0) for name in columns}
+    values = rows.withColumns(finite)
+
+    def profile(name: str, value: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.expr(f"count(*) - count({name}) AS null_rows"),
+            F.expr(f"count({name}) - count({value}) AS nonfinite_rows"),
+            F.expr(f"count({value}) AS finite_rows"),
+            F.expr(f"count_if({value} = 0) AS zero_rows"),
+            F.lit(0).alias("distinct_values"),
+            F.expr(f"min({value}) AS min_value"),
+            F.expr(f"max({value}) AS max_value"),
+            F.expr(f"avg({value}) AS mean"),
+            sample_stddev(value).alias("stddev"),
         )
-    )
 
-
-def with_every_column_name(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows and a blank row per column_name, so that a report lists all columns even of an empty table."""
-    names = small_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
-    return rows.unionByName(names.coalesce(1), allowMissingColumns=True)
+    profiles = values.agg(F.array(*map(profile, columns, finite)).alias("profiles"))
+    distinct = values.select(F.posexplode(F.array(*finite))).distinct().groupBy("pos").agg(F.count("col").alias("n"))
+    return (
+        profiles.selectExpr("posexplode(profiles) AS (pos, profile)")
+        .join(distinct, "pos", "left")
+        .select(F.col("profile").withField("distinct_values", F.zeroifnull("n")).alias("profile"))
+        .select("profile.*")
+    )
 
 
 def offset_errors_by_month(trips: DataFrame, zone: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact quantiles without sorting the values or holding them in one place.
+"""Exact quantiles without sorting a table or a large group, or holding its values in one place.
 
 The q quantile of n values is the ceil(qn)-th smallest. It is found by narrowing: a pass counts the
 values of a bracket in `CELLS` cells, and the cell that holds the rank is the next bracket. Counts are
@@ -19,7 +19,7 @@ from faremill.session import shuffle_partitions
 from faremill.sources.storage import materialize
 
 CELLS = 4096
-# A group's bracket with no more values than this is settled in one pass, by counting each value.
+# A group's bracket with no more values than this is settled by sorting them.
 SETTLE_VALUES = 250_000
 
 _CELL_MEASURES = ("count(*) AS size", "sum(weight) AS weight", "min(value) AS low", "max(value) AS high")
@@ -73,7 +73,7 @@ def exact_quantiles(
         if max(bracket.size for bracket in unsettled) > CELLS:
             # More passes may follow. They read only these few values, each once with its count.
             values = materialize(values.groupBy(*values.drop("weight").columns).agg(F.sum("weight").alias("weight")))
-        histograms = _histograms(values, "bracket_no", _cell_in_bracket(settled_up_to=CELLS))
+        histograms = _histograms(values, "bracket_no", _cell_in_bracket())
         for (column_no, share), bracket in brackets.items():
             if bracket in unsettled:
                 cells, rank = histograms[unsettled.index(bracket)], rank_of(share, totals[column_no])
@@ -85,8 +85,9 @@ def exact_quantiles(
     return found
 
 
-def _cell_in_bracket(settled_up_to: int) -> str:
-    return f"IF(size <= {settled_up_to}, value, width_bucket(value - low, 0, high - low, {CELLS}))"
+def _cell_in_bracket() -> str:
+    """SQL for a value's cell. In a bracket of few values, each has a cell of its own."""
+    return f"IF(size <= {CELLS}, value, width_bucket(value - low, 0, high - low, {CELLS}))"
 
 
 def _inside(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
@@ -121,33 +122,60 @@ def grouped_quantiles(
     """One row per group, with a column for each named quantile of a finite column.
 
     A row counts `weight` times. Group keys must not be null. The rows are read once per pass, so
-    materialise them if they are costly. Unlike in `exact_quantiles`, the brackets stay in Spark, as
-    there may be any number of groups.
+    materialise them first. Unlike in `exact_quantiles`, the brackets stay in Spark, as there may be
+    any number of groups.
     """
     values = rows.selectExpr(*groups, f"{column} AS value", f"{weight} AS weight")
-    measures = [F.expr(measure) for measure in _CELL_MEASURES]
     ranks = ", ".join(f"'{name}', greatest(bigint(ceil({share}BD * weight)), 1)" for name, share in shares.items())
-    whole = values.groupBy(*groups).agg(*measures)
+    whole = values.groupBy(*groups).agg(*map(F.expr, _CELL_MEASURES))
     brackets = whole.selectExpr(*groups, "low", "high", "size", f"stack({len(shares)}, {ranks}) AS (share, rank)")
 
-    # A bracket has at most `SETTLE_VALUES` cells, which bounds this window.
-    weight_before = f"sum(weight) OVER (PARTITION BY {', '.join(groups)}, share ORDER BY low) - weight"
-    needs_narrowing = f"low < high AND size > {SETTLE_VALUES}"
-    last_pass = False
-    while not last_pass:
+    too_wide = F.expr(f"low < high AND size > {SETTLE_VALUES}")
+    while True:
         brackets = materialize(brackets)
-        ((count, last_pass),) = brackets.selectExpr("count(*)", f"count_if({needs_narrowing}) = 0").collect()
-        brackets = (
-            join_measured(values, brackets, count * _BRACKET_BYTES, groups, salt_by="value")
-            .where("value >= low AND value <= high")
-            .groupBy(*groups, "share", "rank", F.expr(f"{_cell_in_bracket(settled_up_to=SETTLE_VALUES)} AS cell"))
-            .agg(*measures)
-            .withColumn("rank", F.expr(f"rank - ({weight_before})"))
-            .where("rank >= 1 AND rank <= weight")
-            .drop("cell", "weight")
-        )
-    by_share = (F.expr(f"max(IF(share = '{name}', low, NULL)) AS {name}") for name in shares)
-    return brackets.groupBy(*groups).agg(*by_share)
+        ((count, wide_count),) = brackets.agg(F.count("*"), F.count_if(too_wide)).collect()
+        if not wide_count:
+            return _settled(values, brackets, count, groups, list(shares))
+        narrowed = _narrowed(values, brackets.where(too_wide), wide_count, groups)
+        brackets = brackets.where(~too_wide).unionByName(narrowed)
+
+
+def _within(values: DataFrame, brackets: DataFrame, count: int, groups: Sequence[str]) -> DataFrame:
+    """Each value with the brackets of its group that hold it. There are `count` brackets at most."""
+    # One value may make up most of a group, so it would not do as the salt.
+    joined = join_measured(values, brackets, count * _BRACKET_BYTES, groups, salt_by=F.monotonically_increasing_id())
+    return joined.where("value >= low AND value <= high")
+
+
+def _narrowed(values: DataFrame, brackets: DataFrame, count: int, groups: Sequence[str]) -> DataFrame:
+    """For each bracket, the one of its `CELLS` cells that holds its rank, with the rank within that cell."""
+    weight_before = f"sum(weight) OVER (PARTITION BY {', '.join(groups)}, share ORDER BY low) - weight"
+    return (
+        _within(values, brackets, count, groups)
+        .groupBy(*groups, "share", "rank", F.expr(f"{_cell_in_bracket()} AS cell"))
+        .agg(*map(F.expr, _CELL_MEASURES))
+        .withColumn("rank", F.expr(f"rank - ({weight_before})"))
+        .where("rank >= 1 AND rank <= weight")
+        .drop("cell", "weight")
+    )
+
+
+def _settled(
+    values: DataFrame, brackets: DataFrame, count: int, groups: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """Per group, the value at each bracket's rank. Quantiles that share a bracket share the sort of its values."""
+    known = brackets.where("low = high").selectExpr(
+        *groups, *(f"IF(share = '{name}', low, NULL) AS {name}" for name in names)
+    )
+    ranks = (F.expr(f"max(IF(share = '{name}', rank, NULL)) AS {name}_rank") for name in names)
+    unknown = brackets.where("low < high").groupBy(*groups, "low", "high").agg(*ranks)
+    reached = f"sum(weight) OVER (PARTITION BY {', '.join(groups)}, low ORDER BY value ROWS UNBOUNDED PRECEDING)"
+    from_rank_on = (
+        _within(values, unknown, count, groups)
+        .selectExpr("*", f"{reached} AS reached")
+        .selectExpr(*groups, *(f"IF(reached >= {name}_rank, value, NULL) AS {name}" for name in names))
+    )
+    return known.unionByName(from_rank_on).groupBy(*groups).agg(*(F.min(name).alias(name) for name in names))
 
 
 def approximate_quantiles(

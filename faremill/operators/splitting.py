@@ -89,5 +89,5 @@ def sample_about(trips: DataFrame, wanted_rows: float, total_rows: int, seed: in
 
 def holdout_split(keyed: DataFrame, fit_share: float = TUNING_FIT_SHARE, seed: int = SEED) -> DataFrame:
     """Shuffle rows with a `row_key`, and mark exactly the first floor(fit_share * n) 'fit', the rest 'holdout'."""
-    side = F.expr(f"IF(position < floor({fit_share}BD * group_rows), 'fit', 'holdout')")
-    return with_random_position(keyed, seed).withColumn("split", side).drop("group_rows")
+    side = F.expr(f"IF(position < floor({fit_share}BD * n_rows), 'fit', 'holdout')")
+    return with_random_position(keyed, seed).withColumn("split", side).drop("n_rows")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.clock import month_of
-from faremill.operators.cleaning import is_plausible, plausible, with_calendar, with_distance
+from faremill.operators.cleaning import is_plausible, plausible, plausible_once, with_calendar, with_distance
 from faremill.operators.joins import join_measured
 from faremill.operators.scaling import cumulative_stats, feature_summaries
 from faremill.sources.storage import materialize
@@ -32,14 +32,15 @@ def clustered(rows: DataFrame, partition: str) -> DataFrame:
 def upsert(warehouse: Warehouse, name: str, changes: DataFrame, key: str, partition: str, touched: Sequence) -> None:
     """Insert or replace rows by key, rewriting only the `touched` partitions: those that the keys leave or enter.
 
-    The changes are read several times, so materialise them first.
+    The stored rows lie by partition already and are not shuffled. The changes are read several
+    times, so materialise them first.
     """
     if not warehouse.exists(name):
         warehouse.publish(name, clustered(changes, partition), [partition])
     elif touched:
         stored = warehouse.table(name).where(F.col(partition).isin(list(touched)))
         unchanged = _by_keys(stored, changes, key, how="left_anti")
-        warehouse.replace_partitions(name, clustered(changes.unionByName(unchanged), partition), partition, touched)
+        warehouse.replace_partitions(name, clustered(changes, partition).unionByName(unchanged), partition, touched)
 
 
 def _by_keys(stored: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:
@@ -54,20 +55,20 @@ def add_loads(warehouse: Warehouse, name: str, trips: DataFrame) -> None:
     Only stored trips of the same months and loads are therefore compared.
     """
     months = {"load_month": month_of("received_at"), "pickup_month": month_of(PICKUP_TIME)}
-    columns = ["trip_id", "received_at", PICKUP_TIME, *MODEL_COLUMNS]
-    new = plausible(trips).select(*columns).dropDuplicates(["trip_id"]).withColumns(months)
+    new = plausible_once(trips, "received_at").withColumns(months)
     if warehouse.exists(name):
         new = materialize(new)
         ((load_months, pickup_months),) = new.agg(*map(F.collect_set, months)).collect()
         related = F.col("load_month").isin(load_months) & F.col("pickup_month").isin(pickup_months)
-        new = new.join(warehouse.table(name).where(related), "trip_id", "left_anti")
+        new = materialize(new.join(warehouse.table(name).where(related), "trip_id", "left_anti"))
+        if new.isEmpty():
+            return
     warehouse.append(name, clustered(new, "pickup_month"), partition_by=["pickup_month"])
 
 
 def store_correctable(warehouse: Warehouse, name: str, trips: DataFrame) -> None:
     """Start a feature table, divided by pickup month, with each plausible trip once."""
-    rows = plausible(trips).select("trip_id", PICKUP_TIME, *MODEL_COLUMNS).dropDuplicates(["trip_id"])
-    uncorrected = rows.withColumns(
+    uncorrected = plausible_once(trips).withColumns(
         {
             "correction_id": F.lit(None).cast("bigint"),
             "corrected_at": F.lit(None).cast("timestamp_ntz"),

@@ -11,14 +11,14 @@ from faremill.operators.evaluation import (
     worst_per_fleet,
 )
 from faremill.operators.scoring import score_models, with_errors
-from faremill.plans.inputs import keyed_split, newest_saved_model, plausible_trips
+from faremill.plans.inputs import keyed_rows, newest_saved_model, plausible_trips
 from faremill.sources.models import model_batches, newest_models
 from faremill.sources.tables import read_table
 
 
 def validate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out trips with every saved model, and rank the models by RMSE."""
-    valid = keyed_split(spark, data_dir).where("split = 'valid'")
+    valid = keyed_rows(spark, data_dir, "valid")
     scores = score_models(valid, model_batches(read_table(spark, data_dir, "fare_models"))).drop("mean_prediction")
     # This window holds one short row per model, however many trips there are.
     rank = "row_number() OVER (ORDER BY rmse NULLS LAST, model_id)"

@@ -1,5 +1,7 @@
 """The forms in which jobs take up the input tables."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faremill.operators.cleaning import plausible
@@ -28,6 +30,11 @@ def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.split_trips(read_table(spark, data_dir, "trips"))
 
 
+def keyed_rows(spark: SparkSession, data_dir: str, side: Literal["train", "valid"]) -> DataFrame:
+    """One side of the `keyed_split`."""
+    return keyed_split(spark, data_dir).where(f"split = '{side}'").drop("split")
+
+
 def exported_folder(spark: SparkSession, data_dir: str) -> str:
     """Restore the exports kept in the table trip_lines as CSV files, and return their folder."""
     folder = f"{scratch_folder(spark, 'exports')}/csv"
@@ -42,6 +49,13 @@ def prepared_run(spark: SparkSession, data_dir: str, out_dir: str | None, kind:
     return warehouse
 
 
+def sampled_run(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
+    """Begin a run that only tunes, by publishing `stats` and `sample`. The train rows themselves are not stored."""
+    warehouse = Warehouse(spark, out_dir)
+    stages.draw_sample(warehouse, train=keyed_rows(spark, data_dir, "train"))
+    return warehouse
+
+
 def trainable_run(spark: SparkSession, data_dir: str, out_dir: str | None, kind: SplitKind = "keyed") -> Warehouse:
     """A `prepared_run` that also has the best logged trial's settings as `best_settings`."""
     warehouse = prepared_run(spark, data_dir, out_dir, kind)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faremill.operators.adaptation import mean_loss_gradient
+from faremill.operators.cleaning import plausible_once
 from faremill.operators.inspection import dependence_on_hour, dropout_spread, feature_importance
 from faremill.plans.inputs import newest_saved_model, plausible_trips
+from faremill.sources.tables import read_table
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +21,7 @@ def fare_dependence_on_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropout_fare_spread(spark: SparkSession, data_dir: str, passes: int = 20) -> DataFrame:
     """Show how unsure the newest model is about each trip's fare, by predicting repeatedly with dropout on."""
-    trips = plausible_trips(spark, data_dir).dropDuplicates(["trip_id"])
+    trips = plausible_once(read_table(spark, data_dir, "trips"))
     return dropout_spread(trips, newest_saved_model(spark, data_dir).network, passes)
 
 

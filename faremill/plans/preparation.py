@@ -14,7 +14,7 @@ from faremill.operators.scaling import (
 )
 from faremill.operators.splitting import SplitKind, time_cuts
 from faremill.plans import stages
-from faremill.plans.inputs import exported_folder, keyed_split, prepared_run
+from faremill.plans.inputs import exported_folder, keyed_rows, keyed_split, prepared_run, sampled_run
 from faremill.sources.tables import read_table, small_table
 from faremill.sources.text_lines import ORIGIN
 from faremill.sources.warehouse import Warehouse
@@ -79,13 +79,13 @@ def chronological_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_feature_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish, as `stats`, the mean and sample deviation of each continuous feature over the train rows."""
-    stats = feature_stats(keyed_split(spark, data_dir).where("split = 'train'"))
+    stats = feature_stats(keyed_rows(spark, data_dir, "train"))
     return Warehouse(spark, out_dir).publish("stats", stats).select("train_rows", *SCALING_COLUMNS)
 
 
 def scaling_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train statistics as ordered vectors of means and divisors, for scaling rows outside Spark."""
-    return scaling_as_vectors(feature_stats(keyed_split(spark, data_dir).where("split = 'train'")))
+    return scaling_as_vectors(feature_stats(keyed_rows(spark, data_dir, "train")))
 
 
 def embedding_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +106,4 @@ def tuning_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     It aims at 100,000 rows, or at what fits a tenth of a worker's memory if that is less.
     """
-    return stages.draw_sample(prepared_run(spark, data_dir, out_dir)).select("trip_id", *MODEL_COLUMNS)
+    return sampled_run(spark, data_dir, out_dir).table("sample").select("trip_id", *MODEL_COLUMNS)

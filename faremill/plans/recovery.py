@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faremill.functions.search_space import SETTINGS
 from faremill.operators.scoring import predicted_fare
 from faremill.plans import stages
-from faremill.plans.inputs import prepared_run, trainable_run
+from faremill.plans.inputs import sampled_run, trainable_run
 from faremill.sources.models import ModelStore
 from faremill.sources.tables import read_table
 from faremill.sources.warehouse import Commit, Warehouse
@@ -66,7 +66,7 @@ def resume_preparation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def resume_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop a search of six trials during the fourth, restart it, and list the log with each trial's attempt."""
-    run = prepared_run(spark, data_dir, out_dir)
+    run = sampled_run(spark, data_dir, out_dir)
     with stopping(run, run.run_table("trials"), completed_writes=3) as first:
         stages.tune(first, max_evals=6)
     return stages.tune(restarted(run), max_evals=6).select("trial_no", "attempt", *SETTINGS, "rmse", "is_best")

@@ -88,19 +88,20 @@ def prepared_rows(warehouse: Warehouse) -> DataFrame:
     return train.unionByName(valid, allowMissingColumns=True)
 
 
-def describe(warehouse: Warehouse) -> DataFrame:
-    """Publish the one-row statistics of the train rows as `stats`, and return them."""
+def describe(warehouse: Warehouse, train: DataFrame | None = None) -> DataFrame:
+    """Publish the one-row statistics of the train rows, by default the table `train`, as `stats`, and return them."""
     if warehouse.finished("stats"):
         return warehouse.table("stats")
-    return warehouse.publish("stats", feature_stats(warehouse.table("train")))
+    return warehouse.publish("stats", feature_stats(warehouse.table("train") if train is None else train))
 
 
-def draw_sample(warehouse: Warehouse, worker_memory: int = WORKER_MEMORY) -> DataFrame:
+def draw_sample(warehouse: Warehouse, worker_memory: int = WORKER_MEMORY, train: DataFrame | None = None) -> DataFrame:
     """Publish a random sample of the train rows that is small enough for a trial as `sample`, and return it."""
     if warehouse.finished("sample"):
         return warehouse.table("sample")
-    train = warehouse.table("train").drop("monotonic_id", PICKUP_TIME)
-    sample = sample_about(train, tuning_rows(worker_memory), total_rows=train.count())
+    train = warehouse.table("train") if train is None else train
+    total_rows = describe(warehouse, train).first().train_rows
+    sample = sample_about(train.drop("monotonic_id", PICKUP_TIME), tuning_rows(worker_memory), total_rows)
     return warehouse.publish("sample", sample.hint("rebalance"))
 
 

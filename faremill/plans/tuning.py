@@ -10,7 +10,7 @@ from faremill.functions.search_space import SETTINGS
 from faremill.operators.training import Settings
 from faremill.operators.trial_logs import best_trials, distinct_trials
 from faremill.plans import stages
-from faremill.plans.inputs import prepared_run
+from faremill.plans.inputs import sampled_run
 from faremill.sources.tables import read_table, small_table
 from faremill.spec import MAX_EVALS
 
@@ -19,7 +19,7 @@ def tune_random_search(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_evals: int = MAX_EVALS
 ) -> DataFrame:
     """The default search: try random settings in turn, and publish those of the lowest RMSE as `best_settings`."""
-    trials = stages.tune(prepared_run(spark, data_dir, out_dir), max_evals)
+    trials = stages.tune(sampled_run(spark, data_dir, out_dir), max_evals)
     return trials.select("trial_no", *SETTINGS, "fit_rows", "holdout_rows", "rmse", "is_best")
 
 
@@ -27,13 +27,13 @@ def tune_guided_parallel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_evals: int = 32, parallelism: int = 4
 ) -> DataFrame:
     """Search with trials side by side, guided by earlier losses after the first twenty, and publish `best_settings`."""
-    trials = stages.tune(prepared_run(spark, data_dir, out_dir), max_evals, parallelism)
+    trials = stages.tune(sampled_run(spark, data_dir, out_dir), max_evals, parallelism)
     return trials.select("trial_no", "guided", *SETTINGS, "rmse", "baseline_rmse", "is_best")
 
 
 def rerun_best_trials(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 8) -> DataFrame:
     """Try the best settings of past searches on today's trips, side by side, and publish them ranked as `reruns`."""
-    warehouse = prepared_run(spark, data_dir, out_dir)
+    warehouse = sampled_run(spark, data_dir, out_dir)
     chosen = best_trials(distinct_trials(read_table(spark, data_dir, "tuning_trials")), count).collect()
     runner = stages.trial_runner(warehouse, parallelism=count)
     results = runner.run({trial.trial_id: Settings.from_row(trial) for trial in chosen})

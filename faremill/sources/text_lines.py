@@ -22,6 +22,10 @@ MAX_PIECE_LINES = 1_000_000
 _PIECE_PATH = r"/piece=(\d+)-([^/]*)/[^/]+$"
 _LINE_END = "\r\n"
 
+# Parsing text costs far more than opening its file. By Spark's usual estimate, many small files
+# would take up most tasks and leave the large ones to share the rest.
+SPLITS_BY_BYTES = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def write_lines(lines: DataFrame, folder: str, header: str, within: str | None = None) -> None:
     """Lay lines out as files whose line 1 is a header, in subfolders by the column `within` if given.
@@ -60,7 +64,8 @@ def numbered_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     Spark sizes splits by the cores that it has at the moment. The block holds that number still, so
     that both scans of `number_lines` see the same splits even if executors come and go.
     """
-    with overriding(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}):
+    cores = spark.sparkContext.defaultParallelism
+    with overriding(spark, {**SPLITS_BY_BYTES, "spark.sql.files.minPartitionNum": cores}):
         yield number_lines(text_with_origin(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
 
 

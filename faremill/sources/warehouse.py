@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from faremill.session import overriding
 from faremill.sources.storage import Files, fresh_folder
 
 _COMMIT_FILE = "_commit.json"
@@ -81,7 +82,9 @@ class Warehouse:
 
         The tables are replaced, or appended to if the rows are the batch `batch_id` of a stream.
         """
-        written = self._write(next(iter(tables)), rows, [by])
+        # With a file open for every table, a task need not sort its rows by table first.
+        with overriding(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": len(tables) + 1}):
+            written = self._write(next(iter(tables)), rows, [by])
         for name, columns in tables.items():
             schema = StructType([rows.schema[column] for column in columns])
             if batch_id is None:

@@ -25,7 +25,7 @@ from faremill.operators.trial_logs import finished_loss, winner
 from faremill.operators.upkeep import clustered, partition_values, upsert
 from faremill.session import overriding
 from faremill.sources.storage import materialize
-from faremill.sources.text_lines import number_lines, text_with_origin
+from faremill.sources.text_lines import SPLITS_BY_BYTES, number_lines, text_with_origin
 from faremill.sources.trip_csv import ingest_lines
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import MODEL_COLUMNS, PICKUP_TIME, TARGET
@@ -91,7 +91,7 @@ def ingest_exports(text: DataFrame, warehouse: Warehouse) -> Flow:
     def store(batch: DataFrame, batch_id: int) -> None:
         ingest_lines(number_lines(batch), warehouse, batch_id)
 
-    return Flow("ingest_exports", warehouse, text_with_origin(text), store)
+    return Flow("ingest_exports", warehouse, text_with_origin(text), store, settings=SPLITS_BY_BYTES)
 
 
 def prepare_trips(trips: DataFrame, warehouse: Warehouse) -> Flow:
