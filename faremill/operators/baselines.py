@@ -1,4 +1,4 @@
-"""Least-squares fare models that a network has to beat. They are fitted from one pass of sums over the trips."""
+"""Simple fare models that a network has to beat. They are fitted from one pass of sums over the trips."""
 
 from collections.abc import Iterable
 from itertools import combinations_with_replacement
@@ -8,10 +8,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from faremill.functions.clock import month_of
+from faremill.functions.geo import grid_cell
+from faremill.operators.joins import join_measured
 from faremill.operators.scaling import TrainProfile, standardized
-from faremill.spec import CATEGORY_COUNTS, CONTINUOUS, PICKUP_TIME, TARGET
+from faremill.sources.storage import materialize
+from faremill.spec import CATEGORY_COUNTS, CONTINUOUS, COORDINATES, PICKUP_TIME, TARGET
 
 MIN_HISTORY_ROWS = 100
+# A route's surcharge is averaged as if it had this many more trips without any, so a rare route gets little.
+ROUTE_PRIOR_ROWS = 5
+_ROUTE_BYTES = 64
 
 _HOURS, _WEEKDAYS = CATEGORY_COUNTS["hour"], CATEGORY_COUNTS["weekday"]
 # The ridge model's unknowns are ordered hours, weekdays, intercept, features. The fare comes after them.
@@ -54,6 +60,36 @@ def _product_sums(cells: Iterable[Row]) -> np.ndarray:
     return total
 
 
+def with_route_fare(rides: DataFrame, train: DataFrame) -> DataFrame:
+    """Add `predicted_fare`: the train rows' line of fare on distance, plus what the ride's route cost beyond it.
+
+    A route is a pair of grid cells, and `route_rows` counts its train rows. One pass sums the train rows
+    per route, and the line follows from those sums. Without train rows, no ride is returned.
+    """
+    route = {f"{name}_cell": grid_cell(name) for name in COORDINATES}
+    points = train.withColumns(route).selectExpr(*route, "distance_km AS x", f"{TARGET} AS y")
+    sums = ["count(*) AS n", "sum(x) AS x", "sum(y) AS y", "sum(x * x) AS xx", "sum(x * y) AS xy"]
+    routes = materialize(points.groupBy(*route).agg(*map(F.expr, [*sums, "min(x) AS low", "max(x) AS high"])))
+    slope = "try_divide(sum(n) * sum(xy) - sum(x) * sum(y), sum(n) * sum(xx) - sum(x) * sum(x))"
+    ((count, rate, mean_distance, mean_fare),) = routes.selectExpr(
+        "count(*)",
+        f"zeroifnull(IF(min(low) < max(high), {slope}, NULL))",
+        "zeroifnull(sum(x) / sum(n))",
+        "zeroifnull(sum(y) / sum(n))",
+    ).collect()
+    base_fare = mean_fare - rate * mean_distance
+
+    surcharge = (F.col("y") - base_fare * F.col("n") - rate * F.col("x")) / (F.col("n") + ROUTE_PRIOR_ROWS)
+    surcharges = routes.select(*route, F.col("n").alias("route_rows"), surcharge.alias("surcharge"))
+    routed = (rides if count else rides.limit(0)).withColumns(route)
+    salt = F.monotonically_increasing_id()
+    return join_measured(routed, surcharges, count * _ROUTE_BYTES, list(route), salt, how="left").select(
+        *rides.columns,
+        F.zeroifnull("route_rows").alias("route_rows"),
+        (base_fare + rate * F.col("distance_km") + F.zeroifnull("surcharge")).alias("predicted_fare"),
+    )
+
+
 def monthly_backtest(trips: DataFrame) -> DataFrame:
     """Per month, the least-squares line of fare on distance over all earlier trips, tested on that month.
 

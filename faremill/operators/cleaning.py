@@ -6,6 +6,7 @@ least ten metres. It is *clean* if it is also no longer than the 0.99 quantile o
 
 import math
 from functools import reduce
+from itertools import permutations
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -106,5 +107,35 @@ def funnel_by_month(trips: DataFrame, max_distance_km: float) -> DataFrame:
     )
 
 
+def faults_by_fleet(trips: DataFrame) -> DataFrame:
+    """Per fleet_id, null included: its implausible trips, two telltale kinds of them, and its most broken rule.
+
+    A trip is *unlocated* if a coordinate is zero, as a receiver without a fix reports it, and *swapped* if
+    both ends would lie within the bounds with latitude and longitude exchanged. Tied rules go by their order.
+    """
+    rules = cleaning_rules()
+    exchanged = {
+        f"{end}_{axis}": BOUNDS[f"{end}_{other}"]
+        for end in ("pickup", "dropoff")
+        for axis, other in permutations(("latitude", "longitude"))
+    }
+    is_swapped = reduce(and_, (F.col(name).between(*bounds) for name, bounds in exchanged.items()))
+    fleets = (
+        with_distance(trips)
+        .groupBy("fleet_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(_broken(is_plausible())).alias("implausible_rows"),
+            F.count_if(F.lit(0.0).isin(*map(F.abs, COORDINATES))).alias("unlocated_rows"),
+            F.count_if(is_swapped).alias("swapped_rows"),
+            F.array(*(F.count_if(_broken(rule)) for rule in rules.values())).alias("by_rule"),
+        )
+    )
+    worst_rule = F.get(F.lit(list(rules)), F.expr("int(array_position(by_rule, nullif(array_max(by_rule), 0))) - 1"))
+    return fleets.withColumns(
+        {"implausible_share": F.expr("implausible_rows / n_rows"), "most_broken_rule": worst_rule}
+    ).drop("by_rule")
+
+
 def _broken(rule: Column) -> Column:
     return ~rule.eqNullSafe(True)

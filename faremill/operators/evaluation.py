@@ -1,16 +1,19 @@
 """Reports on where a model errs. Unless said otherwise, they take the rows of `scoring.with_errors`."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.clock import month_of
+from faremill.functions.draws import key_share_below
 from faremill.functions.geo import grid_cell
 from faremill.functions.losses import error_metrics, error_sums, pooled_error_metrics
 from faremill.functions.numeric import edges_below
 from faremill.model.network import Network
 from faremill.operators.ordering import with_ranges, with_running_totals
 from faremill.operators.quantiles import approximate_quantiles, exact_quantiles, grouped_quantiles
-from faremill.operators.scoring import can_score, predicted_fare
+from faremill.operators.scoring import can_score, predicted_fare, with_errors
 from faremill.sources.storage import materialize
 from faremill.spec import BOUNDS, CATEGORICAL, PICKUP_TIME, TARGET
 
@@ -24,8 +27,7 @@ def errors_by_segment(errors: DataFrame) -> DataFrame:
 
     The trips are summed once per combination of these values, and each dimension pools those sums.
     """
-    kilometres = F.expr(f"int(least(distance_km, {LONGEST_SEGMENT_KM})) AS distance_km")
-    finest = errors.groupBy(*CATEGORICAL, "passenger_count", kilometres).agg(*error_sums())
+    finest = errors.groupBy(*CATEGORICAL, "passenger_count", _kilometres().alias("distance_km")).agg(*error_sums())
     dimensions = [*CATEGORICAL, "passenger_count", "distance_km", "all"]
     sums = [name for name in finest.columns if name not in dimensions]
     return (
@@ -36,6 +38,61 @@ def errors_by_segment(errors: DataFrame) -> DataFrame:
     )
 
 
+def _kilometres() -> Column:
+    return F.expr(f"int(least(distance_km, {LONGEST_SEGMENT_KM}))")
+
+
+def with_fare_range(quotes: DataFrame, errors: DataFrame, low_share: float, high_share: float) -> DataFrame:
+    """Add `low_fare` and `high_fare` to rows with a distance and a predicted_fare of the same model.
+
+    They are the prediction plus exact quantiles of what trips of as many whole kilometres cost beyond
+    theirs (Lei et al., 2018), and null if there are no such trips.
+    """
+    excesses = materialize(errors.select(_kilometres().alias("kilometres"), F.negate("error").alias("excess")))
+    margins = grouped_quantiles(excesses, ["kilometres"], "excess", {"below": low_share, "above": high_share})
+    # The margins have one row per whole kilometre up to the longest segment.
+    return (
+        quotes.withColumn("kilometres", _kilometres())
+        .join(F.broadcast(materialize(margins)), "kilometres", "left")
+        .selectExpr(*quotes.columns, "predicted_fare + below AS low_fare", "predicted_fare + above AS high_fare")
+    )
+
+
+def rmse_precision(trips: DataFrame, network: Network, percents: Sequence[int]) -> DataFrame:
+    """Per valid_percent of a keyed split of clean trips: the rows and trips held out, their RMSE and its stderr.
+
+    Copies of a trip are no new evidence, so the standard error treats trips, not rows, as independent.
+    Each holdout contains the smaller ones, and only the largest is scored.
+    """
+
+    def held_out(percent: int) -> Column:
+        return ~key_share_below("trip_id", (100 - percent) / 100)
+
+    errors = with_errors(trips.where(held_out(max(percents))), network)
+    per_trip = errors.groupBy("trip_id").agg(F.count("*").alias("n"), F.expr("avg(error * error) AS square"))
+    holdouts = F.array_compact(F.array(*(F.when(held_out(percent), percent) for percent in percents)))
+    sums = (
+        per_trip.withColumn("valid_percent", F.explode(holdouts))
+        .groupBy("valid_percent")
+        .agg(
+            F.expr("sum(n) AS valid_rows"),
+            F.expr("count(*) AS valid_trips"),
+            F.expr("sum(n * square) / sum(n) AS mse"),
+            *(F.expr(f"sum(pow(n, 2) * pow(square, {power})) AS moment_{power}") for power in range(3)),
+        )
+    )
+    # `spread` is the sum over trips of (n * (square - mse))^2; a root halves a relative error.
+    spread = "greatest(moment_2 - 2 * mse * moment_1 + mse * mse * moment_0, 0)"
+    mse_stderr = f"sqrt({spread} * try_divide(valid_trips, valid_trips - 1)) / valid_rows"
+    return sums.selectExpr(
+        "valid_percent",
+        "valid_rows",
+        "valid_trips",
+        "sqrt(mse) AS rmse",
+        f"try_divide({mse_stderr}, 2 * rmse) AS rmse_stderr",
+    )
+
+
 def errors_by_cell(errors: DataFrame) -> DataFrame:
     """Bias, RMSE and the exact median and 0.9 quantile of the absolute error for each pickup cell."""
     cells = {"cell_lat": grid_cell("pickup_latitude"), "cell_lon": grid_cell("pickup_longitude")}

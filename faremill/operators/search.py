@@ -2,9 +2,8 @@
 
 import logging
 import math
-from collections.abc import Iterator, Mapping
-from dataclasses import asdict
-from fractions import Fraction
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -39,6 +38,8 @@ log = logging.getLogger(__name__)
 MAX_SAMPLE_ROWS = int(1.1 * MAX_TUNING_ROWS)
 # A smaller sample gets smaller batches, so that an epoch has as many steps as on a full sample.
 FULL_BATCH_SAMPLE_ROWS = 50_000
+# The shuffled sample is cut into this many folds, of which a trial holds one out.
+FOLDS = round(1 / (1 - TUNING_FIT_SHARE))
 
 _TRIAL_RESULT = pa.schema(
     {
@@ -52,6 +53,13 @@ _TRIAL_RESULT = pa.schema(
 )
 
 
+@dataclass(frozen=True)
+class _Trial:
+    number: int
+    settings: Settings
+    held_out_fold: int = FOLDS
+
+
 class TrialRunner:
     """Runs trials side by side on a tuning sample of checked size.
 
@@ -74,8 +82,15 @@ class TrialRunner:
 
     def run(self, trials: Mapping[int, Settings]) -> DataFrame:
         """One row per numbered trial with its holdout RMSE, which is null if the trial failed or diverged."""
-        listed = list(trials.items())
-        by_slot = [listed[slot :: self.parallelism] for slot in range(self.parallelism)]
+        return self._run([_Trial(number, settings) for number, settings in trials.items()])
+
+    def cross_validate(self, settings: Settings) -> DataFrame:
+        """As `run`, with one trial per `fold` that it holds out. The last fold is the holdout of all other trials."""
+        folds = [_Trial(fold, settings, fold) for fold in range(1, FOLDS + 1)]
+        return self._run(folds).selectExpr("int(trial_no) AS fold", "* EXCEPT (trial_no)")
+
+    def _run(self, trials: Sequence[_Trial]) -> DataFrame:
+        by_slot = [trials[slot :: self.parallelism] for slot in range(self.parallelism)]
         return self._copies.mapInArrow(partial(_run_slots, self._profile, by_slot), from_arrow_schema(_TRIAL_RESULT))
 
 
@@ -85,28 +100,27 @@ def _pack_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _run_slots(
-    profile: TrainProfile, by_slot: list[list[tuple[int, Settings]]], batches: Iterator[pa.RecordBatch]
+    profile: TrainProfile, by_slot: Sequence[Sequence[_Trial]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for slot, packed in zip(batch["slot"].to_pylist(), batch["trips"]):
-            fit, holdout = _fit_and_holdout(unpack_examples(packed))
-            results = [
-                {"trial_no": trial_no, **asdict(settings), **_run_trial(profile, settings, fit, holdout)}
-                for trial_no, settings in by_slot[slot]
-            ]
-            yield pa.RecordBatch.from_pylist(results, _TRIAL_RESULT)
+            for trial in by_slot[slot]:
+                fit, holdout = _fit_and_holdout(unpack_examples(packed), trial.held_out_fold)
+                result = _run_trial(profile, trial.settings, fit, holdout)
+                row = {"trial_no": trial.number, **asdict(trial.settings), **result}
+                yield pa.RecordBatch.from_pylist([row], _TRIAL_RESULT)
 
 
-def _fit_and_holdout(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit_and_holdout(sample: np.ndarray, fold: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.random.default_rng(SEED).permutation(sample.shape[1])
-    fit_rows = math.floor(Fraction(str(TUNING_FIT_SHARE)) * len(order))
-    return sample.take(order[:fit_rows], axis=1), sample.take(order[fit_rows:], axis=1)
+    held_out = slice((fold - 1) * len(order) // FOLDS, fold * len(order) // FOLDS)
+    return sample.take(np.delete(order, held_out), axis=1), sample.take(order[held_out], axis=1)
 
 
 def _run_trial(profile: TrainProfile, settings: Settings, fit: np.ndarray, holdout: np.ndarray) -> dict:
     result = {"fit_rows": fit.shape[1], "holdout_rows": holdout.shape[1]}
-    if not fit.size:
-        return {**result, "failure": "The sample has no rows to fit."}
+    if not fit.size or not holdout.size:
+        return {**result, "failure": "The sample has too few rows."}
     result["baseline_rmse"] = _rmse(fit[FARE_ROW].mean(dtype=np.float64), holdout)
 
     schedule = Schedule(settings.lr, settings.wd, _batch_size(fit.shape[1] + holdout.shape[1]))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.functions.losses import error_metrics
-from faremill.operators.baselines import monthly_backtest, ridge_fare
+from faremill.operators.baselines import monthly_backtest, ridge_fare, with_route_fare
 from faremill.operators.fleet_lines import fleet_lines
 from faremill.operators.scaling import TrainProfile, feature_stats
 from faremill.plans.inputs import keyed_split, plausible_trips
@@ -21,9 +21,18 @@ def linear_fare_baseline(spark: SparkSession, data_dir: str, penalty: float = 0.
     if profile.rows < 2:
         return small_table(spark, [], f"trip_id bigint, {TARGET} double, predicted_fare double, rmse double")
     fare = ridge_fare(train, profile, penalty)
-    predictions = materialize(valid.select("trip_id", TARGET, fare.alias("predicted_fare")))
-    ((rmse,),) = predictions.selectExpr(f"predicted_fare - {TARGET} AS error").agg(*error_metrics("rmse")).collect()
-    return predictions.withColumn("rmse", F.lit(rmse).cast("double"))
+    return _with_rmse(valid.select("trip_id", TARGET, fare.alias("predicted_fare")))
+
+
+def route_fare_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the valid rows from their distance and their route's past fares: what a plain lookup table achieves.
+
+    Tolls and flat fares belong to routes, which a linear model cannot express. A network that does no
+    better than this table has not learned them from the coordinates.
+    """
+    rows = keyed_split(spark, data_dir)
+    predictions = with_route_fare(rows.where("split = 'valid'"), train=rows.where("split = 'train'"))
+    return _with_rmse(predictions.select("trip_id", TARGET, "route_rows", "predicted_fare"))
 
 
 def smooth_l1_fleet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +43,9 @@ def smooth_l1_fleet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_month_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the time-ordered split month by month: fit a fare line on all earlier trips and test it on the month."""
     return monthly_backtest(plausible_trips(spark, data_dir))
+
+
+def _with_rmse(predictions: DataFrame) -> DataFrame:
+    predictions = materialize(predictions)
+    ((rmse,),) = predictions.selectExpr(f"predicted_fare - {TARGET} AS error").agg(*error_metrics("rmse")).collect()
+    return predictions.withColumn("rmse", F.lit(rmse).cast("double"))

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faremill.operators.cleaning import clean
 from faremill.operators.evaluation import (
     calibration,
     compare_by_month,
     error_bands,
     errors_by_cell,
     errors_by_segment,
+    rmse_precision,
     worst_per_fleet,
 )
 from faremill.operators.scoring import score_models, with_errors
@@ -15,6 +17,8 @@ from faremill.plans.inputs import keyed_rows, newest_saved_model, plausible_trip
 from faremill.sources.models import model_batches, newest_models
 from faremill.sources.tables import read_table
 
+VALID_PERCENTS = (1, 2, 5, 10, 20)
+
 
 def validate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out trips with every saved model, and rank the models by RMSE."""
@@ -25,6 +29,12 @@ def validate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr("*", f"IF(rmse IS NULL, NULL, {rank}) AS rmse_rank")
 
 
+def holdout_size_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how precisely holdouts of 1 to 20 percent measure the newest model's RMSE, to choose the train fraction."""
+    trips = clean(read_table(spark, data_dir, "trips"))
+    return rmse_precision(trips, newest_saved_model(spark, data_dir).network, VALID_PERCENTS)
+
+
 def compare_newest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the newest model with the one before it, trip by trip, for each month."""
     new, old = newest_models(read_table(spark, data_dir, "fare_models"), 2)

@@ -1,7 +1,8 @@
 """The whole run, from trip CSV files to a saved fare model."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,12 +10,16 @@ from faremill.operators.splitting import SplitKind
 from faremill.operators.training import Fit
 from faremill.plans import stages
 from faremill.plans.inputs import exported_folder
+from faremill.sources.tables import small_table
 from faremill.sources.text_lines import ORIGIN
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import EPOCHS, MAX_EVALS, TRAIN_FRACTION, UTILISATION, WORKER_MEMORY
 
 log = logging.getLogger(__name__)
 
+# The options that may change when a stopped run is started again.
+FREE_OPTIONS = ("parallelism", "model_name")
+
 
 @dataclass(frozen=True)
 class JobOptions:
@@ -31,6 +36,8 @@ class JobOptions:
 
     def __post_init__(self):
         """Refuse at once what a late stage would refuse only hours into the run."""
+        if self.split not in get_args(SplitKind):
+            raise ValueError(f"split must be one of {', '.join(get_args(SplitKind))}, not {self.split!r}.")
         for name in ("train_fraction", "utilisation"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must lie above 0 and up to 1, not at {getattr(self, name)}.")
@@ -44,6 +51,7 @@ def run_fare_job(warehouse: Warehouse, path: str, options: JobOptions = JobOptio
 
     Every stage leaves its tables in the warehouse; with the same run id, a stopped run goes on from them.
     """
+    _hold_to_first_options(warehouse, path, options)
     rank_error = 0.0 if options.split == "keyed" else stages.RANK_ERROR
     stages.prepare(warehouse, stages.ingest(warehouse, path), options.split, options.train_fraction, rank_error)
     train_rows = stages.describe(warehouse).first().train_rows
@@ -57,6 +65,17 @@ def run_fare_job(warehouse: Warehouse, path: str, options: JobOptions = JobOptio
     return result
 
 
+def _hold_to_first_options(warehouse: Warehouse, path: str, options: JobOptions) -> None:
+    """Record what the run's tables depend on. A restart that asks for anything else would silently not get it."""
+    table = warehouse.run_table("options")
+    asked = {name: str(value) for name, value in {"path": path, **asdict(options)}.items() if name not in FREE_OPTIONS}
+    if not warehouse.exists(table):
+        rows = small_table(warehouse.spark, list(asked.items()), "name string, value string")
+        warehouse.publish(table, rows.coalesce(1))
+    elif changed := [f"{name}={value}" for name, value in warehouse.table(table).collect() if asked[name] != value]:
+        raise ValueError(f"The run {warehouse.run_id} began with {', '.join(changed)}. Keep that, or use a new run id.")
+
+
 def csv_to_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole job on the trip exports, split by trip id, and predict every valid line with the saved model."""
     warehouse, options = Warehouse(spark, out_dir), JobOptions(split="keyed")

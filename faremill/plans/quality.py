@@ -5,7 +5,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.operators.cleaning import distance_limit, funnel_by_month, is_plausible, rejected, with_distance
+from faremill.operators.cleaning import (
+    distance_limit,
+    faults_by_fleet,
+    funnel_by_month,
+    is_plausible,
+    rejected,
+    with_distance,
+)
 from faremill.operators.profiling import column_profiles, offset_errors_by_month, quantiles_by_month
 from faremill.sources.tables import read_table
 from faremill.sources.warehouse import Warehouse
@@ -37,6 +44,11 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_by_month(trips, distance_limit(trips))
 
 
+def fleet_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which fleets deliver implausible trips and of what kind, so that faults can be mended at their source."""
+    return faults_by_fleet(read_table(spark, data_dir, "trips"))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw numeric trip columns, as a basis for choosing cleaning bounds."""
     return column_profiles(read_table(spark, data_dir, "trips"), [TARGET, *COORDINATES, "passenger_count"])

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faremill.operators.cleaning import plausible
+from faremill.operators.evaluation import with_fare_range
 from faremill.operators.scoring import (
     QUOTE_COLUMNS,
+    can_score,
     input_vector,
     predicted_fare,
     quote_requests,
     score_models,
+    with_errors,
     with_prediction,
 )
 from faremill.plans.inputs import exported_folder, newest_saved_model, plausible_trips
@@ -54,6 +58,25 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return Warehouse(spark, out_dir).publish("quotes", quotes.select(*QUOTE_COLUMNS))
 
 
+def quote_fare_ranges(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, low_share: float = 0.05, high_share: float = 0.95
+) -> DataFrame:
+    """Give each quote the range in which nine of ten such fares ended, and publish them as `fare_ranges`.
+
+    It covers the requests that `score_requests` quotes with the newest model. That model's errors on
+    the paid trips set the margins, so the range also makes up for a change of tariff.
+    """
+    model = newest_saved_model(spark, data_dir)
+    for_this_model = F.isnull("model_id") | (F.col("model_id") == model.model_id)
+    requests = read_table(spark, data_dir, "fare_requests").where(for_this_model).dropDuplicates(["request_id"])
+    scorable = plausible(requests, priced=False).where(can_score(model.network))
+    quotes = scorable.withColumn("predicted_fare", predicted_fare(model.network))
+    errors = with_errors(plausible_trips(spark, data_dir), model.network)
+    ranges = with_fare_range(quotes, errors, low_share, high_share)
+    columns = ["request_id", "predicted_fare", "low_fare", "high_fare"]
+    return Warehouse(spark, out_dir).publish("fare_ranges", ranges.select(*columns))
+
+
 def model_input_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish, as `input_vectors`, each trip's learned embeddings and normalised features for other models to use."""
     vector = input_vector(newest_saved_model(spark, data_dir).network)

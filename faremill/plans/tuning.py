@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.functions.search_space import SETTINGS
+from faremill.operators.search import FOLDS
 from faremill.operators.training import Settings
 from faremill.operators.trial_logs import best_trials, distinct_trials
 from faremill.plans import stages
@@ -47,3 +48,15 @@ def rerun_best_trials(spark: SparkSession, data_dir: str, out_dir: str | None =
         "baseline_rmse",
     )
     return warehouse.publish("reruns", reruns)
+
+
+def cross_validate_best_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the best logged settings five times, each without another fifth of the sample, and publish them as `folds`.
+
+    The folds' RMSEs differ by chance alone. A trial that wins a search by much less than that has not
+    shown itself to be better, and a larger sample would pay more than further trials.
+    """
+    warehouse = sampled_run(spark, data_dir, out_dir)
+    stages.adopt_best_trial(warehouse, read_table(spark, data_dir, "tuning_trials"))
+    folds = stages.trial_runner(warehouse, parallelism=FOLDS).cross_validate(stages.best_settings(warehouse))
+    return warehouse.publish("folds", folds.select("fold", "fit_rows", "holdout_rows", "rmse", "baseline_rmse"))

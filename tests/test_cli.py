@@ -38,6 +38,9 @@ def test_train_takes_a_csv_of_another_layout_and_resumes_by_run_id(warehouse, tm
     assert [warehouse.next_version(name) for name in ("train", "runs/first/trials", "runs/first/epochs")] == [1, 2, 4]
     assert ModelStore(warehouse).load("cabs/2024").network.layout.embeddings == ((24, 12), (2, 1), (7, 4))
 
+    with pytest.raises(ValueError, match="began with train_fraction=0.8, epochs=4"):
+        cli.main([*command, "--train-fraction", "0.9", "--epochs", "5", "--parallelism", "1"])
+
 
 def test_predict_prices_rides_without_fares_and_keeps_their_other_columns(spark, awkward_dir, warehouse, tmp_path):
     ModelStore(warehouse).save_table(read_table(spark, awkward_dir, "fare_models"))

@@ -66,6 +66,21 @@ def test_the_best_logged_trials_are_ranked_anew(spark, medium_dir):
     assert found.rmse.min() <= 0.7 * found.baseline_rmse.min()
 
 
+def test_folds_hold_out_each_sampled_row_once_and_the_last_is_the_usual_holdout(spark, small_dir):
+    folds = frame(tuning.cross_validate_best_trial(spark, small_dir)).sort_values("fold")
+    rows = len(sql_frame(small_dir, "FROM clean_trips WHERE split = 'train'"))
+    assert folds.fold.tolist() == [1, 2, 3, 4, 5]
+    assert folds.holdout_rows.sum() == rows and set(folds.fit_rows + folds.holdout_rows) == {rows}
+    assert folds.rmse.is_unique and (folds.rmse < folds.baseline_rmse).all()
+    assert folds.rmse.iloc[-1] == tuning.rerun_best_trials(spark, small_dir, count=1).first().rmse
+
+
+def test_a_fold_without_rows_has_no_rmse(spark, data_dir_of):
+    data_dir = data_dir_of(trips=[made_up.trip(1)] * 3, tuning_trials=[made_up.trial(1, 1)])
+    folds = frame(tuning.cross_validate_best_trial(spark, data_dir))
+    assert (folds.rmse.isna() == (folds.holdout_rows == 0)).all() and folds.holdout_rows.sum() == 3
+
+
 def test_trials_run_in_tasks_of_their_own_and_a_diverging_one_stops_nothing(spark, awkward_dir):
     runner = stages.trial_runner(prepared_run(spark, awkward_dir, None), parallelism=3)
     trials = {number: Settings(rate, 0.1, 0.1, 2, 8, 8, 8) for number, rate in enumerate((0.01, 1e30, 0.02))}
