@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 from typing import get_args
 
@@ -13,11 +13,13 @@ from faremill.operators.splitting import SplitKind
 from faremill.operators.training import fit_history
 from faremill.plans.fare_job import JobOptions, run_fare_job
 from faremill.plans.stages import MODEL_NAME
+from faremill.plans.upkeep import KeptTable, apply_delivery
 from faremill.session import build_session
 from faremill.sources.models import ModelStore
 from faremill.sources.trip_csv import read_by_header
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import TARGET, TRIP_VALUES
+from faremill.streaming.live import FlowName, live_flow
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -32,9 +34,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="faremill", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    train = commands.add_parser(
-        "train", help="clean, split, tune, train and save", formatter_class=argparse.ArgumentDefaultsHelpFormatter
-    )
+    def command(run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        name, style = run.__name__.lstrip("_"), argparse.ArgumentDefaultsHelpFormatter
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, formatter_class=style)
+        added.set_defaults(command=run)
+        return added
+
+    train = command(_train)
     train.add_argument("path", help="a CSV file of trips, or a folder of them")
     train.add_argument("warehouse", help="the folder for the run's tables and the model")
     train.add_argument("--run-id", help="names the run; give it again to resume a stopped run")
@@ -47,27 +53,42 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--utilisation", type=float, help="share of a worker's memory for one load of train rows")
     train.add_argument("--worker-memory", type=int, help="bytes of memory of one worker")
     train.add_argument("--model-name", help="the name to save the model under")
-    train.set_defaults(command=_train, **asdict(JobOptions()))
+    train.set_defaults(**asdict(JobOptions()))
 
-    predict = commands.add_parser("predict", help="add a saved model's fare to every row of CSV files")
+    predict = command(_predict)
     predict.add_argument("path", help="a CSV file of rides, or a folder of them; no fares are needed")
     predict.add_argument("warehouse", help="the folder that holds the model")
     predict.add_argument("output", help="a new folder for the rows and their predicted_fare, as Parquet")
     predict.add_argument("--model-name", default=MODEL_NAME, help="the name that the model was saved under")
-    predict.set_defaults(command=_predict)
 
-    job = commands.add_parser("job", help="run one job on the input tables")
+    release = command(_release)
+    release.add_argument("warehouse", help="the folder that holds the model")
+    release.add_argument("data_dir", help="the folder of the input tables, in which fare_models is a folder or new")
+    release.add_argument("--model-name", default=MODEL_NAME, help="the name that the model was saved under")
+
+    update = command(_update)
+    update.add_argument("table", choices=get_args(KeptTable), help="the table to bring up to date")
+    update.add_argument("data_dir", help="the folder that holds the delivery as the table trips or trip_corrections")
+    update.add_argument("warehouse", help="the folder of the stored table")
+
+    stream = command(_stream)
+    stream.add_argument("name", choices=get_args(FlowName), help="the stream to run")
+    stream.add_argument("data_dir", help="the folder of the growing input tables, with CSV files below exports/")
+    stream.add_argument("warehouse", help="the folder for the stream's tables and its checkpoint")
+    stream.add_argument("--every", help="keep running and look for new files this often, such as '1 minute'")
+
+    job = command(_job)
     job.add_argument("name", choices=jobs(), metavar="name", help="one of the names that 'list' prints")
     job.add_argument("data_dir", help="the folder of the input tables")
     job.add_argument("--warehouse", help="the folder for the tables that the job publishes")
     job.add_argument("--save", help="write the result to this new folder as Parquet instead of showing its head")
-    job.set_defaults(command=_job)
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+    command(_list)
     return parser
 
 
 def _train(options: argparse.Namespace) -> None:
+    """Clean and split the trips in CSV files, then tune, train and save a model."""
     chosen = JobOptions(**{field.name: getattr(options, field.name) for field in fields(JobOptions)})
     warehouse = Warehouse(build_session(), options.warehouse, options.run_id, options.attempt)
     print(f"Run {warehouse.run_id}")
@@ -77,13 +98,35 @@ def _train(options: argparse.Namespace) -> None:
 
 
 def _predict(options: argparse.Namespace) -> None:
+    """Add a saved model's fare to every row of CSV files."""
     spark = build_session()
     model = ModelStore(Warehouse(spark, options.warehouse)).load(options.model_name)
     rides = read_by_header(spark, options.path, required=[name for name in TRIP_VALUES if name != TARGET])
     with_prediction(rides, model.network).write.parquet(options.output)
 
 
+def _release(options: argparse.Namespace) -> None:
+    """Add a saved model to the input table fare_models, where jobs and streams look for models."""
+    model = ModelStore(Warehouse(build_session(), options.warehouse)).release(options.model_name, options.data_dir)
+    print(f"Model {model.model_id}")
+
+
+def _update(options: argparse.Namespace) -> None:
+    """Apply one delivery of trips or corrections to a stored table. Applying it again changes nothing."""
+    apply_delivery(Warehouse(build_session(), options.warehouse), options.table, options.data_dir)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Run a stream on all files that have arrived since it last ran."""
+    flow = live_flow(options.name, options.data_dir, Warehouse(build_session(), options.warehouse))
+    if options.every:
+        flow.start(processingTime=options.every).awaitTermination()
+    else:
+        flow.catch_up()
+
+
 def _job(options: argparse.Namespace) -> None:
+    """Run one job on the input tables."""
     job = jobs()[options.name]
     publishes = "out_dir" in inspect.signature(job).parameters
     if options.warehouse and not publishes:
@@ -97,5 +140,6 @@ def _job(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
+    """List the jobs."""
     for name, job in jobs().items():
         print(f"{name:30}{summary(job)}")

@@ -16,10 +16,18 @@ def civil_time(utc: str, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
-def calendar_columns(local: Column) -> dict[str, Column]:
-    """Hour, half of day (1 from noon, and for an unknown time) and weekday (Sunday is 0)."""
-    hour = F.hour(local)
-    return {"hour": hour, "am_pm": F.when(hour < 12, 0).otherwise(1), "weekday": F.dayofweek(local) - 1}
+def calendar_columns(time: str, hours_back: int = 0) -> dict[str, Column]:
+    """Hour, half of day (1 from noon, and for an unknown time) and weekday (Sunday is 0), some hours before a time.
+
+    Counting back within the hours of a week costs far less than moving the timestamp.
+    """
+    hour = f"pmod(hour({time}) - {hours_back}, 24)"
+    hour_of_week = f"pmod((dayofweek({time}) - 1) * 24 + hour({time}) - {hours_back}, 7 * 24)"
+    return {
+        "hour": F.expr(hour),
+        "am_pm": F.expr(f"IF({hour} < 12, 0, 1)"),
+        "weekday": F.expr(f"int({hour_of_week} div 24)"),
+    }
 
 
 def epoch_seconds(time: str) -> Column:

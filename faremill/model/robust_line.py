@@ -19,34 +19,55 @@ TOLERANCE = 1e-12
 _LOSS, _GRADIENT, _NEAR_CURVATURE, _FAR_CURVATURE = 0, slice(1, 3), slice(3, 6), slice(6, 9)
 _AS_MATRIX = [[0, 1], [1, 2]]
 
+# One pass over the points: given the numbers of some groups and lines for each, their `line_sums`.
+SumsAt = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-def line_sums(x: np.ndarray, y: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    """For each line (intercept, slope): the loss, its gradient, and the curvature of near and of far points."""
-    powers = np.vander(x, 3, increasing=True)
-    errors = lines @ powers[:, :2].T - y
+
+def line_sums(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Per line [group, candidate] of intercept and slope: the loss, its gradient, and the near and far curvature.
+
+    The points lie group after group, and `sizes` says how many each has.
+    """
+    intercepts, rates = np.repeat(lines.T, sizes, axis=2)
+    errors = intercepts + rates * x - y
     losses, slopes = smooth_l1(errors)
-    near = np.abs(errors) < 1
-    far = ~near / np.maximum(np.abs(errors), 1)
-    return np.hstack([losses.sum(axis=1, keepdims=True), slopes @ powers[:, :2], near @ powers, far @ powers])
+    near = (np.abs(errors) < 1).astype(float)
+    far = (1 - near) / np.maximum(np.abs(errors), 1)
+    terms = losses, slopes, slopes * x, near, near * x, near * x**2, far, far * x, far * x**2
+    return np.array([np.add.reduceat(term, np.cumsum(sizes) - sizes, axis=1) for term in terms]).T
 
 
-def best_lines(sums_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def best_lines(sums_at: SumsAt, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For several groups of points, the line of least loss and that loss, starting from one line per group.
 
-    `sums_at` is one pass over the points: it maps lines [group, candidate] to their `line_sums`.
-    Every pass tries one step per damping and keeps the best, until no group gains any more.
+    Every pass tries one step per damping and keeps the best. A group that gains no more takes no further part.
     """
-    lines, sums = start.copy(), sums_at(start[:, None])[:, 0]
-    groups = np.arange(len(lines))
+    groups = np.arange(len(start))
+    lines, sums = start.copy(), sums_at(groups, start[:, None])[:, 0]
     for _ in range(MAX_PASSES):
-        curvature = sums[:, None, _NEAR_CURVATURE] + DAMPINGS[:, None] * sums[:, None, _FAR_CURVATURE]
-        steps = np.linalg.pinv(curvature[..., _AS_MATRIX], hermitian=True) @ sums[:, None, _GRADIENT, None]
-        candidates = lines[:, None] - steps[..., 0]
-        tried = sums_at(candidates)
-        best = tried[..., _LOSS].argmin(axis=1)
-        gain = sums[:, _LOSS] - tried[groups, best, _LOSS]
+        current = sums[groups, None]
+        curvature = current[..., _NEAR_CURVATURE] + DAMPINGS[:, None] * current[..., _FAR_CURVATURE]
+        steps = np.linalg.pinv(curvature[..., _AS_MATRIX], hermitian=True) @ current[..., _GRADIENT, None]
+        candidates = lines[groups, None] - steps[..., 0]
+        tried = sums_at(groups, candidates)
+        best = np.arange(len(groups)), tried[..., _LOSS].argmin(axis=1)
+        gain = current[:, 0, _LOSS] - tried[best][:, _LOSS]
         better = gain > 0
-        lines[better], sums[better] = candidates[groups, best][better], tried[groups, best][better]
-        if (gain <= TOLERANCE * (1 + sums[:, _LOSS])).all():
+        lines[groups[better]], sums[groups[better]] = candidates[best][better], tried[best][better]
+        groups = groups[gain > TOLERANCE * (1 + sums[groups, _LOSS])]
+        if not groups.size:
             break
     return lines, sums[:, _LOSS]
+
+
+def lines_through(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`best_lines` for points that are all at hand, starting from least squares. Each group's x should be centred."""
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+
+    def sums_at(groups: np.ndarray, lines: np.ndarray) -> np.ndarray:
+        theirs = np.isin(owners, groups)
+        return line_sums(x[theirs], y[theirs], sizes[groups], lines)
+
+    means = np.bincount(owners, y) / sizes
+    rates = np.bincount(owners, x * (y - means[owners])) / np.bincount(owners, x * x)
+    return best_lines(sums_at, np.column_stack([means, rates]))

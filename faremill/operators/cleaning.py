@@ -12,11 +12,20 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremill.functions.clock import calendar_columns, month_of, shifted_time
+from faremill.functions.clock import calendar_columns, month_of
 from faremill.functions.geo import haversine_km
 from faremill.functions.numeric import sql_number
 from faremill.operators.quantiles import exact_quantiles
-from faremill.spec import BOUNDS, COORDINATES, DISTANCE_LIMIT_SHARE, MIN_DISTANCE_KM, PICKUP_TIME, TARGET, TRIP_VALUES
+from faremill.spec import (
+    BOUNDS,
+    COORDINATES,
+    DISTANCE_LIMIT_SHARE,
+    MIN_DISTANCE_KM,
+    PICKUP_TIME,
+    TARGET,
+    TRIP_VALUES,
+    UTC_SHIFT_HOURS,
+)
 
 # Where the search for an exact distance quantile begins. It affects speed only.
 USUAL_DISTANCES_KM = (0.0, 64.0)
@@ -29,7 +38,7 @@ def with_distance(trips: DataFrame) -> DataFrame:
 
 def with_calendar(trips: DataFrame) -> DataFrame:
     """Add the categorical features hour, am_pm and weekday."""
-    return trips.withColumns(calendar_columns(shifted_time(PICKUP_TIME)))
+    return trips.withColumns(calendar_columns(PICKUP_TIME, UTC_SHIFT_HOURS))
 
 
 def cleaning_rules(max_distance_km: float = math.inf) -> dict[str, Column]:

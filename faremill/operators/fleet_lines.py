@@ -1,7 +1,7 @@
 """Each fleet's base fare and rate per kilometre, fitted under the outlier-resistant training loss.
 
-The solver in `model.robust_line` needs only sums over a fleet's trips. A fleet that fits one task is
-solved inside it. A larger fleet is cut into blocks, and the solver's passes over them are Spark jobs.
+The solver in `model.robust_line` needs only sums over a fleet's trips. Fleets that fit a task are solved
+inside it, many at once. A larger fleet is cut into blocks, and each pass over them is a Spark job.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from faremill.model.robust_line import best_lines, line_sums
+from faremill.model.robust_line import best_lines, line_sums, lines_through
 from faremill.operators.joins import join_measured
 from faremill.operators.vectors import pack, to_matrix, unpack
 from faremill.sources.storage import materialize
@@ -23,6 +23,8 @@ MIN_FLEET_ROWS = 30
 # The most trips of one fleet that a task holds at a time, and how many larger fleets share their passes.
 BLOCK_ROWS = 250_000
 LARGE_FLEETS_AT_ONCE = 20_000
+# The solver is fastest on about this many trips at a time, so smaller fleets are dealt into such bundles.
+BUNDLE_ROWS = 8192
 
 _FLEET_BYTES = 64
 _LINE_SCHEMA = "fleet_id bigint, intercept double, slope double, loss double"
@@ -37,13 +39,16 @@ def fleet_lines(trips: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     with_fleet = trips.where("fleet_id IS NOT NULL").select("fleet_id", "distance_km", TARGET)
     points = materialize(with_fleet.withColumn("serial", F.monotonically_increasing_id()))
     fleets = materialize(_fleet_summaries(points))
-    ((count, large_count),) = fleets.selectExpr("count(*)", f"count_if(n_rows > {block_rows})").collect()
+    ((count, large_count, small_rows),) = fleets.selectExpr(
+        "count(*)", f"count_if(n_rows > {block_rows})", f"zeroifnull(sum(IF(n_rows > {block_rows}, 0, n_rows)))"
+    ).collect()
     scaled = join_measured(points, fleets, count * _FLEET_BYTES, ["fleet_id"], salt_by="serial").selectExpr(
         "fleet_id", "n_rows", "serial", "(distance_km - centre) / span AS x", f"{TARGET} AS y"
     )
 
-    small = scaled.where(f"n_rows <= {block_rows}").select("fleet_id", "x", "y")
-    lines = small.groupBy("fleet_id").applyInArrow(_solve_in_task, _LINE_SCHEMA)
+    bundle_no = f"pmod(xxhash64(fleet_id), {small_rows // BUNDLE_ROWS + 1}) AS bundle_no"
+    small = scaled.where(f"n_rows <= {block_rows}").selectExpr(bundle_no, "fleet_id", "x", "y")
+    lines = small.groupBy("bundle_no").applyInArrow(_solve_in_task, _LINE_SCHEMA)
     if large_count:
         block_no = f"pmod(xxhash64(serial), n_rows div {block_rows} + 1) AS block_no"
         large = scaled.where(f"n_rows > {block_rows}").selectExpr("fleet_id", block_no, "x", "y")
@@ -71,10 +76,10 @@ def _fleet_summaries(points: DataFrame) -> DataFrame:
     return summaries.where(f"n_rows >= {MIN_FLEET_ROWS} AND span > 0")
 
 
-def _solve_in_task(fleet_id: tuple[pa.Scalar], points: pa.Table) -> pa.Table:
-    x, y = to_matrix([points["x"], points["y"]])
-    start = np.array([[y.mean(), x @ (y - y.mean()) / (x @ x)]])
-    return _line_table([fleet_id[0].as_py()], *best_lines(lambda lines: line_sums(x, y, lines[0])[None], start))
+def _solve_in_task(bundle: pa.Table) -> pa.Table:
+    points = bundle.sort_by("fleet_id")
+    fleet_ids, sizes = np.unique(points["fleet_id"].to_numpy(), return_counts=True)
+    return _line_table(fleet_ids, *lines_through(*to_matrix([points["x"], points["y"]]), sizes))
 
 
 def _pack_block(key: tuple[pa.Scalar, pa.Scalar], points: pa.Table) -> pa.Table:
@@ -82,15 +87,16 @@ def _pack_block(key: tuple[pa.Scalar, pa.Scalar], points: pa.Table) -> pa.Table:
 
 
 def _solve_over_blocks(blocks: DataFrame, fleets: Sequence[Row]) -> DataFrame:
-    places = {fleet.fleet_id: place for place, fleet in enumerate(fleets)}
+    fleet_ids = [fleet.fleet_id for fleet in fleets]
 
-    def sums_at(lines: np.ndarray) -> np.ndarray:
+    def sums_at(groups: np.ndarray, lines: np.ndarray) -> np.ndarray:
+        places = {fleet_ids[group]: place for place, group in enumerate(groups)}
         parts = blocks.mapInArrow(partial(_block_sums, places, lines), "place bigint, total double")
         sums = parts.groupBy("place").agg(F.sum("total").alias("total")).toArrow().sort_by("place")
         return sums["total"].to_numpy().reshape(*lines.shape[:2], -1).copy()
 
     start = np.array([[fleet.mean_fare, fleet.plain_rate * fleet.span] for fleet in fleets])
-    return blocks.sparkSession.createDataFrame(_line_table(list(places), *best_lines(sums_at, start)))
+    return blocks.sparkSession.createDataFrame(_line_table(fleet_ids, *best_lines(sums_at, start)))
 
 
 def _block_sums(
@@ -100,9 +106,11 @@ def _block_sums(
     for batch in batches:
         for fleet_id, points in zip(batch["fleet_id"].to_pylist(), batch["points"]):
             if fleet_id in places:
-                sums = line_sums(*unpack(points, 2, np.float64), lines[places[fleet_id]]).ravel()
-                yield pa.record_batch({"place": places[fleet_id] * len(sums) + np.arange(len(sums)), "total": sums})
+                place, matrix = places[fleet_id], unpack(points, 2, np.float64)
+                runs = np.array_split(matrix, matrix.shape[1] // BUNDLE_ROWS + 1, axis=1)
+                sums = sum(line_sums(x, y, np.array([len(x)]), lines[[place]]) for x, y in runs).ravel()
+                yield pa.record_batch({"place": place * len(sums) + np.arange(len(sums)), "total": sums})
 
 
-def _line_table(fleet_ids: list[int], lines: np.ndarray, losses: np.ndarray) -> pa.Table:
+def _line_table(fleet_ids: Sequence[int], lines: np.ndarray, losses: np.ndarray) -> pa.Table:
     return pa.table({"fleet_id": fleet_ids, "intercept": lines[:, 0], "slope": lines[:, 1], "loss": losses})

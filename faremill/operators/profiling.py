@@ -6,12 +6,12 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremill.functions.clock import calendar_columns, civil_time, month_of, shifted_time
+from faremill.functions.clock import calendar_columns, civil_time, month_of
 from faremill.functions.numeric import is_finite, sample_stddev, sql_number
 from faremill.operators.cleaning import with_distance
 from faremill.operators.quantiles import approximate_quantiles, grouped_quantiles
 from faremill.sources.storage import materialize
-from faremill.spec import PICKUP_TIME, TARGET
+from faremill.spec import PICKUP_TIME, TARGET, UTC_SHIFT_HOURS
 
 
 def column_profiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,7 +51,7 @@ def column_profiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def offset_errors_by_month(trips: DataFrame, zone: str) -> DataFrame:
     """Per pickup month, the trips whose calendar features differ between the fixed shift and civil time."""
     timed = trips.where(F.col(PICKUP_TIME).isNotNull()).withColumn("civil", civil_time(PICKUP_TIME, zone))
-    fixed, civil = calendar_columns(shifted_time(PICKUP_TIME)), calendar_columns(F.col("civil"))
+    fixed, civil = calendar_columns(PICKUP_TIME, UTC_SHIFT_HOURS), calendar_columns("civil")
     differences = (F.count_if(fixed[name] != civil[name]).alias(f"{name}_differs") for name in fixed)
     return timed.groupBy(month_of(PICKUP_TIME).alias("pickup_month")).agg(F.count("*").alias("n_rows"), *differences)
 

@@ -16,7 +16,7 @@ from faremill.operators.vectors import to_matrix
 from faremill.sources.models import MODEL_BATCH_BYTES, model_batches, newest_first
 from faremill.sources.storage import materialize
 from faremill.sources.tables import small_table
-from faremill.spec import CATEGORICAL, FEATURES, TARGET
+from faremill.spec import CATEGORICAL, CATEGORY_COUNTS, FEATURES, TARGET
 
 QUOTE_COLUMNS = ("request_id", "used_model_id", "status", "predicted_fare")
 _MODEL_SUMS = """
@@ -27,8 +27,9 @@ _MODEL_SUMS = """
 
 def can_score(network: Network) -> Column:
     """Whether the network has a vector for each category of a plausible trip."""
-    counts = (count for count, _ in network.layout.embeddings)
-    return F.expr(" AND ".join(f"{name} < {count}" for name, count in zip(CATEGORICAL, counts)))
+    counts = {name: count for name, (count, _) in zip(CATEGORICAL, network.layout.embeddings)}
+    limits = (f"{name} < {count}" for name, count in counts.items() if count < CATEGORY_COUNTS[name])
+    return F.expr(" AND ".join(limits) or "true")
 
 
 def predicted_fare(network: Network) -> Column:

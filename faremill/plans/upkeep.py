@@ -1,4 +1,10 @@
-"""Jobs that bring stored tables up to date. Each repeats its last step, as a retried job would, to no effect."""
+"""Jobs that bring stored tables up to date.
+
+`apply_delivery` is the step that a schedule runs for each delivery. The jobs take a table through
+several deliveries; one that comes again, as after a retry, has no effect.
+"""
+
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +15,34 @@ from faremill.operators.upkeep import add_loads, corrected_trips, merge_correcti
 from faremill.sources.tables import read_table
 from faremill.sources.warehouse import Warehouse
 
+KeptTable = Literal["corrected_trips", "monthly_trips", "current_stats"]
+
+
+def apply_delivery(warehouse: Warehouse, table: KeptTable, data_dir: str) -> None:
+    """Bring a table up to date with the trips in `data_dir`, which for `current_stats` must be whole monthly loads.
+
+    `corrected_trips` begins with the trips of its first delivery, and takes the corrections of each.
+    """
+    spark = warehouse.spark
+    match table:
+        case "corrected_trips":
+            if not warehouse.exists(table):
+                store_correctable(warehouse, table, read_table(spark, data_dir, "trips"))
+            merge_corrections(warehouse, table, read_table(spark, data_dir, "trip_corrections"))
+        case "monthly_trips":
+            add_loads(warehouse, table, read_table(spark, data_dir, "trips"))
+        case "current_stats":
+            refresh_stats(warehouse, read_table(spark, data_dir, "trips"))
+        case _:
+            raise ValueError(f"Unknown table: {table!r}.")
+
 
 def merge_trip_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the plausible trips as `corrected_trips`, then merge corrections, additions and withdrawals into it."""
-    warehouse, name = Warehouse(spark, out_dir), "corrected_trips"
-    store_correctable(warehouse, name, read_table(spark, data_dir, "trips"))
-    corrections = read_table(spark, data_dir, "trip_corrections")
-    for delivery in (corrections, corrections):
-        merge_corrections(warehouse, name, delivery)
-    return corrected_trips(warehouse, name)
+    warehouse = Warehouse(spark, out_dir)
+    for _ in range(2):
+        apply_delivery(warehouse, "corrected_trips", data_dir)
+    return corrected_trips(warehouse, "corrected_trips")
 
 
 def append_monthly_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faremill.model.network import EMBEDDINGS, Layout, Network
-from faremill.sources.tables import SCHEMAS
+from faremill.sources.storage import Files
+from faremill.sources.tables import SCHEMAS, read_table, table_path
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import CONTINUOUS
 
@@ -154,3 +155,11 @@ class ModelStore:
         if last is None:
             raise LookupError(f"No model is saved under the name '{name}'.")
         return Model.from_row(last)
+
+    def release(self, name: str, data_dir: str) -> Model:
+        """Append the model of this name to the input table fare_models, unless it is there already, and return it."""
+        spark, model, path = self._warehouse.spark, self.load(name), table_path(data_dir, "fare_models")
+        released = read_table(spark, data_dir, "fare_models") if Files(spark, path).exists(path) else None
+        if released is None or released.where(F.col("model_id") == model.model_id).isEmpty():
+            models_frame(spark, model).write.parquet(path, mode="append")
+        return model

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _RIDE = """
@@ -42,9 +43,24 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, so that no job is spent on inferring it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that is a folder, as a stream of the files that it holds and of those that land in it."""
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for all files below a folder. A moved file keeps its age, so none is passed over as too old."""
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as trips, requests and trial reports arrive.
 
-`flows` holds the streams themselves, for any streaming source. `replay` feeds a stored table to a
-stream in several deliveries, and `jobs` combines the two into runs that end with a result.
+`flows` holds the streams themselves, for any streaming source, and `live` attaches them to growing
+input tables. `replay` feeds a stored table to a stream in several deliveries, and `jobs` uses that
+for runs that end with a result.
 """

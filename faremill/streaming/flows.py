@@ -5,7 +5,7 @@ so no stream has a watermark. What a stream must remember is kept as small as th
 day or run, or the bare key of each record. Progress and state are checkpointed in the warehouse.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -77,12 +77,13 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     therefore dropped before the shuffle, which thins a flood of one record some thousandfold.
     """
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
+    @F.arrow_udf("boolean")
+    def first_in_batch(keys: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(keys), bool)
+        is_first[np.unique(keys.to_numpy(), return_index=True)[1]] = True
+        return pa.array(is_first)
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+    return stream.where(first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def ingest_exports(text: DataFrame, warehouse: Warehouse) -> Flow:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from faremill.session import overriding
 from faremill.sources.storage import Files, scratch_folder
+from faremill.sources.tables import file_stream
 from faremill.sources.text_lines import write_lines
 from faremill.sources.trip_csv import EXPORT_HEADER
 from faremill.streaming.flows import Flow
@@ -32,9 +33,7 @@ class Feed:
         self._files.write_text(f"{self._inbox}/_watched", "")
         waiting_files = spark.read.format("binaryFile").load(self._waiting, recursiveFileLookup=True).inputFiles()
         self.files_per_batch = math.ceil(len(waiting_files) / DELIVERIES)
-        # Files keep the time at which they were written, so none may be passed over as too old.
-        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
-        self.stream = read(spark.readStream.options(**options), self._inbox)
+        self.stream = read(file_stream(spark).option("maxFilesPerTrigger", self.files_per_batch), self._inbox)
 
     @classmethod
     def of_rows(cls, rows: DataFrame) -> "Feed":

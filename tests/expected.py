@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from faremill.result_sql import with_shared
+from faremill.result_sql import result_sql, with_shared
 from faremill.sources.tables import SCHEMAS
 from faremill.spec import CATEGORICAL, CONTINUOUS
 
@@ -19,6 +19,11 @@ def sql_table(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def stated(data_dir: str, job: str) -> pa.Table:
+    """What a job's own statement says that it returns."""
+    return sql_table(data_dir, result_sql()[job])
+
+
 def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
     """The result of a statement that may use the shared relations, such as plausible_trips."""
     return sql_table(data_dir, with_shared(statement)).to_pandas()

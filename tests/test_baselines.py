@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from faremill.model.robust_line import best_lines, line_sums
+from faremill.model.robust_line import best_lines, line_sums, lines_through
 from faremill.operators import fleet_lines as fits
 from faremill.plans import baselines
 from faremill.plans.inputs import plausible_trips
@@ -71,5 +71,15 @@ def test_the_line_is_found_when_hardly_any_point_lies_near_it(seed):
     random = np.random.default_rng(seed)
     x = random.choice([-0.5, 0.5], 31) if seed % 2 else random.uniform(-0.5, 0.5, 30)
     y = random.choice([2.5, 200.0], len(x)) if seed % 3 else random.uniform(2.5, 200, len(x))
-    _, losses = best_lines(lambda lines: line_sums(x, y, lines[0])[None], np.array([[y.mean(), 0.0]]))
+    _, losses = best_lines(lambda _, lines: line_sums(x, y, np.array([len(x)]), lines), np.array([[y.mean(), 0.0]]))
     assert losses[0] / len(x) == pytest.approx(least_smooth_l1(x, y), rel=1e-9)
+
+
+def test_groups_that_are_solved_together_get_the_lines_that_they_get_alone():
+    random = np.random.default_rng(1)
+    sizes = np.array([30, 500, 31, 90])
+    x = random.uniform(-0.5, 0.5, sizes.sum())
+    y = 10 + 20 * x + random.standard_cauchy(len(x)) * np.repeat([0, 1, 50, 3], sizes)
+    together, _ = lines_through(x, y, sizes)
+    for line, rows in zip(together, np.split(np.arange(len(x)), sizes.cumsum()[:-1]), strict=True):
+        assert line == pytest.approx(lines_through(x[rows], y[rows], np.array([len(rows)]))[0][0], rel=1e-12)

@@ -2,6 +2,7 @@
 
 import math
 import re
+import shutil
 from pathlib import Path
 
 import pandas as pd
@@ -9,11 +10,12 @@ import pytest
 
 from faremill import cli
 from faremill.catalog import jobs, summary
+from faremill.plans.stages import prepared_rows
 from faremill.sources.models import ModelStore
 from faremill.sources.tables import read_table
 from faremill.spec import COORDINATES
 from tests import made_up
-from tests.expected import sql_frame
+from tests.expected import assert_same_rows, frame, sql_frame, stated
 
 
 @pytest.fixture(autouse=True)
@@ -55,6 +57,59 @@ def test_predict_prices_rides_without_fares_and_keeps_their_other_columns(spark,
     assert found.predicted_fare.tolist() == pytest.approx([math.nan, *trips.predicted_fare[1:]], nan_ok=True)
 
 
+def test_a_released_model_is_added_once_and_then_prices_the_trips(spark, awkward_dir, warehouse, tmp_path):
+    ModelStore(warehouse).save_table(read_table(spark, awkward_dir, "fare_models"))
+    for name in ("Net", "net", "Net"):
+        cli.main(["release", warehouse.root, str(tmp_path), "--model-name", name])
+    assert sorted(pd.read_parquet(tmp_path / "fare_models.parquet").model_name) == ["Net", "net"]
+
+    shutil.copy(f"{awkward_dir}/trips.parquet", tmp_path)
+    assert_same_rows(jobs()["score_trips"](spark, str(tmp_path)).toArrow(), stated(awkward_dir, "score_trips"))
+
+
+def test_updates_add_each_delivery_once(warehouse, data_dir_of):
+    def delivery(month: int) -> str:
+        received_at = made_up.START.replace(month=month)
+        return data_dir_of(trips=[made_up.trip(10 * month + number, received_at=received_at) for number in range(3)])
+
+    for data_dir in map(delivery, (6, 7, 7)):
+        for table in ("monthly_trips", "current_stats"):
+            cli.main(["update", table, data_dir, warehouse.root])
+    assert (warehouse.table("monthly_trips").count(), warehouse.next_version("monthly_trips")) == (6, 2)
+    assert set(warehouse.table("current_stats").select("load_month", "n_rows").collect()) == {("2024-07", 6)}
+
+
+@pytest.mark.parametrize(
+    ("name", "job"),
+    [
+        ("feature_stats", "stream_feature_stats"),
+        ("quotes", "stream_score_requests"),
+        ("error_windows", "stream_error_windows"),
+        ("quote_outcomes", "stream_quote_outcomes"),
+        ("best_trials", "stream_best_trials"),
+    ],
+)
+def test_a_live_stream_gives_the_table_of_its_replay(awkward_dir, warehouse, tmp_path, name, job):
+    for table in Path(awkward_dir).iterdir():
+        (tmp_path / table.name).mkdir()
+        shutil.copy(table, tmp_path / table.name)
+    cli.main(["stream", name, str(tmp_path), warehouse.root])
+    assert_same_rows(warehouse.table(name).drop("bucket").toArrow(), stated(awkward_dir, job))
+
+
+def test_live_streams_go_on_with_the_files_that_are_new(warehouse, tmp_path, data_dir_of):
+    for folder in ("exports", "trips.parquet"):
+        (tmp_path / folder).mkdir()
+    for day, trip_ids in enumerate([(1, 2), (2, 3)]):
+        (tmp_path / "exports" / f"{day}.csv").write_text("\n".join([made_up.HEADER, *map(made_up.line, trip_ids)]))
+        delivery = data_dir_of(trips=list(map(made_up.trip, trip_ids)))
+        shutil.copy(f"{delivery}/trips.parquet", tmp_path / "trips.parquet" / f"{day}.parquet")
+        for name in ("ingest_exports", "prepare_trips"):
+            cli.main(["stream", name, str(tmp_path), warehouse.root])
+    assert sorted(frame(warehouse.table("typed_trips")).trip_id) == [1, 2, 2, 3]
+    assert sorted(frame(prepared_rows(warehouse)).trip_id) == [1, 2, 3]
+
+
 def test_a_job_publishes_to_the_warehouse_and_saves_its_result(spark, small_dir, warehouse, tmp_path):
     cli.main(["job", "score_requests", small_dir, "--warehouse", warehouse.root, "--save", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == warehouse.table("quotes").count() > 0

@@ -41,10 +41,17 @@ def test_a_distance_is_null_for_bad_coordinates_and_finite_for_huge_ones(spark):
 def test_calendar_features_follow_the_fixed_shift(spark):
     times = [datetime(2009, 6, 15, 17, 26, 21), datetime(2010, 1, 6, 2, 52), datetime(2024, 3, 10, 6, 30), None]
     rows = small_table(spark, [(time,) for time in times], "utc timestamp_ntz")
-    features = rows.withColumns(calendar_columns(shifted_time("utc"))).drop("utc").collect()
+    features = rows.withColumns(calendar_columns("utc", hours_back=4)).drop("utc").collect()
     assert features == [(13, 1, 1), (22, 1, 2), (2, 0, 0), (None, 1, None)]
 
 
+def test_counting_hours_back_equals_moving_the_time_across_days_and_weeks(spark):
+    times = spark.range(-400, 400).selectExpr("TIMESTAMP_NTZ '1970-01-01' + id * INTERVAL 30 MINUTES AS utc")
+    rows = times.withColumn("local", shifted_time("utc"))
+    counted, moved = (rows.withColumns(columns) for columns in (calendar_columns("utc", 4), calendar_columns("local")))
+    assert counted.collect() == moved.collect()
+
+
 def test_times_before_1970_round_down(spark):
     times = [(datetime(1969, 12, 31, 23, 59, 58, 500_000),), (datetime(9999, 12, 31, 23, 59, 59, 999_999),)]
     rows = small_table(spark, times, "utc timestamp_ntz")

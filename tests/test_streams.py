@@ -6,12 +6,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from faremill.result_sql import result_sql
 from faremill.sources.tables import read_table
 from faremill.streaming import flows, jobs
 from faremill.streaming.replay import DELIVERIES, Feed
 from tests import made_up
-from tests.expected import assert_same_rows, sql_table
+from tests.expected import assert_same_rows, stated
 
 
 @pytest.fixture
@@ -49,7 +48,7 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, awkward
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         replace(flow, store=store_then_fail).catch_up()
     flow.catch_up()
-    assert_same_rows(warehouse.table(flow.name).drop("bucket").toArrow(), sql_table(awkward_dir, result_sql()[job]))
+    assert_same_rows(warehouse.table(flow.name).drop("bucket").toArrow(), stated(awkward_dir, job))
 
 
 def test_either_side_of_a_match_waits_across_a_restart(spark, awkward_dir, warehouse, inbox):

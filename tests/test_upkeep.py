@@ -6,9 +6,8 @@ import pytest
 
 from faremill.operators import joins
 from faremill.operators.upkeep import add_loads, corrected_trips, merge_corrections, refresh_stats, store_correctable
-from faremill.result_sql import result_sql
 from faremill.sources.tables import read_table
-from tests.expected import assert_same_rows, frame, sql_frame, sql_table
+from tests.expected import assert_same_rows, frame, sql_frame, stated
 
 
 @pytest.fixture
@@ -25,7 +24,7 @@ def test_corrections_merge_alike_when_the_latest_come_first(
     store_correctable(warehouse, "features", trips)
     for portion in ("day(corrected_at) > 2", "correction_id % 2 = 1", "day(corrected_at) <= 2"):
         merge_corrections(warehouse, "features", corrections.where(portion))
-    expected = sql_table(awkward_dir, result_sql()["merge_trip_corrections"])
+    expected = stated(awkward_dir, "merge_trip_corrections")
     assert_same_rows(corrected_trips(warehouse, "features").toArrow(), expected)
 
 
@@ -56,6 +55,6 @@ def test_a_load_that_was_stored_in_part_is_completed_and_never_doubled(awkward_d
 def test_statistics_absorb_loads_in_any_order_and_publish_the_latest(awkward_dir, trips, warehouse):
     for months in ("= 2", "!= 2", "= 2"):
         stats = refresh_stats(warehouse, trips.where(f"month(received_at) {months}"))
-    assert_same_rows(stats.toArrow(), sql_table(awkward_dir, result_sql()["refresh_feature_stats"]))
+    assert_same_rows(stats.toArrow(), stated(awkward_dir, "refresh_feature_stats"))
     latest = stats.where(stats.load_month == frame(stats).load_month.max())
     assert_same_rows(warehouse.table("current_stats").toArrow(), latest.toArrow())
