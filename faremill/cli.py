@@ -11,7 +11,7 @@ from faremill.catalog import jobs, summary
 from faremill.operators.scoring import with_prediction
 from faremill.operators.splitting import SplitKind
 from faremill.operators.training import fit_history
-from faremill.plans.fare_job import JobOptions, run_fare_job
+from faremill.plans.fare_job import JobOptions, run_fare_job, run_report
 from faremill.plans.stages import MODEL_NAME
 from faremill.plans.upkeep import KeptTable, apply_delivery
 from faremill.session import build_session
@@ -93,6 +93,7 @@ def _train(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.warehouse, options.run_id, options.attempt)
     print(f"Run {warehouse.run_id}")
     result = run_fare_job(warehouse, options.path, chosen)
+    run_report(warehouse, result).show(vertical=True)
     fit_history(warehouse).orderBy("epoch").show(chosen.epochs)
     print(f"Validation RMSE: {result.rmse}")
 

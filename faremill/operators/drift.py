@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from faremill.functions.clock import month_of
 from faremill.functions.numeric import edges_below, sql_number
 from faremill.operators.cleaning import USUAL_DISTANCES_KM
-from faremill.operators.ordering import with_ranges, with_running_totals
+from faremill.operators.ordering import Ranges
 from faremill.operators.quantiles import Quantile, exact_quantiles
 from faremill.spec import BOUNDS, CONTINUOUS
 
@@ -40,7 +40,7 @@ def side_differences(trips: DataFrame, methods: Mapping[str, Column], columns: S
         .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in in_train))
     )
     so_far = {f"{name}_so_far": F.col(name) for name in ("n", *in_train)}
-    totals = with_running_totals(with_ranges(counts, "column_no", "value"), ["column_no"], ["value"], sums=so_far)
+    totals = Ranges.of(counts, ["column_no"], ["value"]).with_running_totals(sums=so_far).rows
     # A blank row keeps a column in the result even if there are no trips.
     blanks = trips.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("int(id) AS column_no")
     column_name = F.get(F.lit(list(columns)), F.col("column_no"))

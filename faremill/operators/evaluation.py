@@ -11,7 +11,7 @@ from faremill.functions.geo import grid_cell
 from faremill.functions.losses import error_metrics, error_sums, pooled_error_metrics
 from faremill.functions.numeric import edges_below
 from faremill.model.network import Network
-from faremill.operators.ordering import with_ranges, with_running_totals
+from faremill.operators.ordering import Ranges
 from faremill.operators.quantiles import approximate_quantiles, exact_quantiles, grouped_quantiles
 from faremill.operators.scoring import can_score, predicted_fare, with_errors
 from faremill.sources.storage import materialize
@@ -135,7 +135,7 @@ def calibration(errors: DataFrame, bins: int = 10) -> DataFrame:
     """
     runs = _prediction_runs(materialize(errors.select("trip_id", TARGET, "predicted_fare")), bins)
     order = ["edges_below", F.asc_nulls_first("tied_trip")]
-    placed = with_running_totals(with_ranges(runs, *order), [], order, sums={"run_end": F.col("size")})
+    placed = Ranges.of(runs, [], order).with_running_totals(sums={"run_end": F.col("size")}).rows
     # Of n rows, the one at place i belongs to bin i * bins div n.
     parts = (
         placed.selectExpr("*", "run_end - size AS run_start", "run_end_overall AS n")

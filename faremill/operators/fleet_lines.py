@@ -4,9 +4,9 @@ The solver in `model.robust_line` needs only sums over a fleet's trips. Fleets t
 inside it, many at once. A larger fleet is cut into blocks, and each pass over them is a Spark job.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from faremill.model.robust_line import best_lines, line_sums, lines_through
 from faremill.operators.joins import join_measured
-from faremill.operators.vectors import pack, to_matrix, unpack
+from faremill.operators.vectors import pack, store_blocks, to_matrix, unpack
 from faremill.sources.storage import materialize
 from faremill.spec import TARGET
 
 MIN_FLEET_ROWS = 30
-# The most trips of one fleet that a task holds at a time, and how many larger fleets share their passes.
+# The most trips of one fleet that a task holds at a time, and about how many larger fleets share their passes.
 BLOCK_ROWS = 250_000
 LARGE_FLEETS_AT_ONCE = 20_000
 # The solver is fastest on about this many trips at a time, so smaller fleets are dealt into such bundles.
@@ -50,12 +50,10 @@ def fleet_lines(trips: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     small = scaled.where(f"n_rows <= {block_rows}").selectExpr(bundle_no, "fleet_id", "x", "y")
     lines = small.groupBy("bundle_no").applyInArrow(_solve_in_task, _LINE_SCHEMA)
     if large_count:
-        block_no = f"pmod(xxhash64(serial), n_rows div {block_rows} + 1) AS block_no"
-        large = scaled.where(f"n_rows > {block_rows}").selectExpr("fleet_id", block_no, "x", "y")
-        blocks = large.groupBy("fleet_id", "block_no").applyInArrow(_pack_block, "fleet_id bigint, points binary")
-        blocks = materialize(blocks)
-        for portion in batched(fleets.where(f"n_rows > {block_rows}").toLocalIterator(), LARGE_FLEETS_AT_ONCE):
-            lines = lines.unionByName(materialize(_solve_over_blocks(blocks, portion)))
+        is_large = f"n_rows > {block_rows}"
+        portions = math.ceil(large_count / LARGE_FLEETS_AT_ONCE)
+        for solved in _large_fleet_lines(scaled.where(is_large), fleets.where(is_large), block_rows, portions):
+            lines = lines.unionByName(solved)
     return fleets.join(lines, "fleet_id").selectExpr(
         "fleet_id",
         "n_rows",
@@ -82,6 +80,18 @@ def _solve_in_task(bundle: pa.Table) -> pa.Table:
     return _line_table(fleet_ids, *lines_through(*to_matrix([points["x"], points["y"]]), sizes))
 
 
+def _large_fleet_lines(points: DataFrame, fleets: DataFrame, block_rows: int, portions: int) -> Iterator[DataFrame]:
+    """The lines of each portion of the fleets. A portion's passes read its own blocks only."""
+    portion = F.pmod(F.xxhash64("fleet_id"), F.lit(portions))
+    block_no = f"pmod(xxhash64(serial), n_rows div {block_rows} + 1) AS block_no"
+    by_block = points.selectExpr("fleet_id", block_no, "x", "y").groupBy("fleet_id", "block_no")
+    packed = by_block.applyInArrow(_pack_block, "fleet_id bigint, points binary").withColumn("portion", portion)
+    blocks = store_blocks(packed, by="portion")
+    for number in range(portions):
+        if members := fleets.where(portion == number).collect():
+            yield materialize(_solve_over_blocks(blocks.where(F.col("portion") == number), members))
+
+
 def _pack_block(key: tuple[pa.Scalar, pa.Scalar], points: pa.Table) -> pa.Table:
     return pa.table({"fleet_id": [key[0].as_py()], "points": pack(to_matrix([points["x"], points["y"]]))})
 

@@ -5,6 +5,7 @@ add up to is carried in from a summary with one row per group and range.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from faremill.functions.draws import random_bits, uniform
 from faremill.operators.joins import join_measured
 from faremill.session import shuffle_partitions
-from faremill.sources.storage import materialize
+from faremill.sources.storage import materialize, partition_count
 
 # The most rows that one task generates from a single input row.
 EXPANSION_CHUNK = 65_536
@@ -21,60 +22,65 @@ _PLACE_IN_PARTITION = f"monotonically_increasing_id() % {2**33}"
 _START_BYTES = 48
 
 
-def with_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add `range_no`, which cuts the order (groups first) into ranges of about equal size.
-
-    Rows that tie in the order share a range, so count ties together beforehand. The cuts come
-    from a sample, so they are fixed in a checkpoint that all later steps read.
-    """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranged.withColumn("range_no", F.spark_partition_id()))
-
-
-def with_running_totals(
-    ranged: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column | str],
-    sums: Mapping[str, Column] | None = None,
-    minima: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add running sums and minima over each group's rows, up to and including the row itself.
-
-    Each one also comes as `<name>_overall`, over the whole group. The column `range_no` must rise
-    with the order within a group, and group keys must not be null.
-    """
-    sums, minima = sums or {}, minima or {}
-    values = {**sums, **minima}
-    folds = {name: F.sum if name in sums else F.min for name in values}
-    keys = [*groups, "range_no"]
-
-    ranges = Window.partitionBy(*groups).orderBy("range_no")
-    earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
-    all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summary = ranged.groupBy(*keys).agg(*(fold(values[name]).alias(name) for name, fold in folds.items()))
-    carried = summary.select(
-        *keys,
-        *(fold(name).over(earlier_ranges).alias(f"{name}_carried") for name, fold in folds.items()),
-        *(fold(name).over(all_ranges).alias(f"{name}_overall") for name, fold in folds.items()),
-    )
-
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within_range = {name: fold(values[name]).over(so_far) for name, fold in folds.items()}
-    scanned = _one_range_per_task(ranged).withColumns(within_range).join(_one_range_per_task(carried), keys)
-    totals = {name: F.expr(f"{name} + coalesce({name}_carried, 0)") for name in sums}
-    totals |= {name: F.least(name, f"{name}_carried") for name in minima}
-    return scanned.withColumns(totals).drop(*(f"{name}_carried" for name in values))
-
-
-def _one_range_per_task(ranged: DataFrame) -> DataFrame:
-    """Hashing the range numbers instead would give some tasks several ranges and a third of them none."""
-    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), "range_no")
+@dataclass(frozen=True)
+class Ranges:
+    """Rows whose `range_no` cuts their order, groups first, into `count` ranges of about equal size."""
+
+    rows: DataFrame
+    groups: Sequence[str]
+    order: Sequence[Column | str]
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> "Ranges":
+        """Cut rows, whose group keys must not be null, into as many ranges as their size calls for.
+
+        Rows that tie in the order share a range, so count ties together beforehand. The cuts come
+        from a sample, so they are fixed in a checkpoint that all later steps read.
+        """
+        ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("range_no", F.spark_partition_id()))
+        return cls(ranged, groups, order, partition_count(ranged))
+
+    def with_running_totals(
+        self, sums: Mapping[str, Column] | None = None, minima: Mapping[str, Column] | None = None
+    ) -> "Ranges":
+        """Add running sums and minima over each group's rows, up to and including the row itself.
+
+        Each one also comes as `<name>_overall`, over the whole group.
+        """
+        sums, minima = sums or {}, minima or {}
+        values = {**sums, **minima}
+        folds = {name: F.sum if name in sums else F.min for name in values}
+        keys = [*self.groups, "range_no"]
+
+        ranges = Window.partitionBy(*self.groups).orderBy("range_no")
+        earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
+        all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        summary = self.rows.groupBy(*keys).agg(*(fold(values[name]).alias(name) for name, fold in folds.items()))
+        carried = summary.select(
+            *keys,
+            *(fold(name).over(earlier_ranges).alias(f"{name}_carried") for name, fold in folds.items()),
+            *(fold(name).over(all_ranges).alias(f"{name}_overall") for name, fold in folds.items()),
+        )
+
+        so_far = Window.partitionBy(*keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        totals = {name: F.expr(f"{name} + coalesce({name}_carried, 0)") for name in sums}
+        totals |= {name: F.least(name, f"{name}_carried") for name in minima}
+        # Hashing the range numbers instead would give some tasks several ranges and a third of them none.
+        rows = (
+            self.rows.repartitionById(self.count, "range_no")
+            .withColumns({name: fold(values[name]).over(so_far) for name, fold in folds.items()})
+            .join(carried.repartitionById(self.count, "range_no"), keys)
+            .withColumns(totals)
+            .drop(*(f"{name}_carried" for name in values))
+        )
+        return replace(self, rows=rows)
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's place in its group, from 1, under an order without ties."""
-    ranked = with_running_totals(with_ranges(rows, *groups, *order), groups, order, sums={name: F.lit(1)})
-    return ranked.drop("range_no", f"{name}_overall")
+    ranked = Ranges.of(rows, groups, order).with_running_totals(sums={name: F.lit(1)})
+    return ranked.rows.drop("range_no", f"{name}_overall")
 
 
 def expand(rows: DataFrame, count: str, index: str) -> DataFrame:
@@ -109,13 +115,13 @@ def with_row_key(rows: DataFrame) -> DataFrame:
 def with_random_position(keyed: DataFrame, seed: int | str) -> DataFrame:
     """Add `position`, 0..n-1 in a seeded random order, and n as `n_rows`.
 
-    The rows need a `row_key`, and are read twice. Random numbers are spread evenly, so their ranges
-    need no sampling.
+    The rows need a `row_key` and are read twice, so materialise them first. Random numbers are spread
+    evenly, so their ranges need no sampling.
     """
-    ranges = shuffle_partitions(keyed.sparkSession)
+    ranges = max(partition_count(keyed), keyed.sparkSession.sparkContext.defaultParallelism)
     drawn = keyed.withColumn("draw", uniform(random_bits(seed, "row_key")))
     ranged = drawn.selectExpr("*", f"int(draw * {ranges}) AS range_no")
-    ordered = _one_range_per_task(ranged).sortWithinPartitions("draw", *keyed.columns)
+    ordered = ranged.repartitionById(ranges, "range_no").sortWithinPartitions("draw", *keyed.columns)
     placed = _with_range_start(ordered.selectExpr("*", f"{_PLACE_IN_PARTITION} AS place"), ranged, ranges)
     return placed.selectExpr(*keyed.columns, "range_start + place AS position", "n_rows")
 

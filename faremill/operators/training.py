@@ -25,10 +25,9 @@ from faremill.model.network import Layout, Network, embedding_width
 from faremill.model.optimizer import Optimizer, Schedule, initial_parameters
 from faremill.operators.scaling import TrainProfile, standardized
 from faremill.operators.scoring import with_errors
-from faremill.operators.vectors import pack, sum_vectors, to_matrix, unpack
+from faremill.operators.vectors import pack, store_blocks, sum_vectors, to_matrix, unpack
 from faremill.session import overriding, shuffle_partitions
 from faremill.sources.models import Model, models_frame
-from faremill.sources.storage import scratch_folder
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import BATCH_SIZE, BATCH_SIZE_RATIO, FEATURES, SEED, TARGET
 
@@ -168,9 +167,7 @@ def stored_loads(train: DataFrame, network: Network, plan: FitPlan) -> DataFrame
         .applyInArrow(packed, "load_no bigint, trips binary")
         .selectExpr("*", f"load_no div {plan.loads} AS wave")
     )
-    folder = f"{scratch_folder(train.sparkSession, 'loads')}/loads"
-    loads.write.option("maxRecordsPerFile", 1).parquet(folder, partitionBy="wave")
-    return train.sparkSession.read.schema(loads.schema).parquet(folder)
+    return store_blocks(loads, by="wave")
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from faremill.functions.numeric import is_finite
 from faremill.functions.schedule import one_cycle_rate
 from faremill.functions.search_space import MAX_LAYERS, layer_widths, parameter_count, random_settings
 from faremill.operators.joins import join_lookup
-from faremill.operators.ordering import expand, with_ranges, with_running_totals
+from faremill.operators.ordering import Ranges, expand
 from faremill.operators.quantiles import grouped_quantiles
 from faremill.sources.storage import materialize
 from faremill.spec import BATCH_SIZE, BATCH_SIZE_RATIO, EPOCHS, MAX_EVALS, SEED
@@ -90,11 +90,11 @@ def draw_trials(runs: DataFrame, seed: int = SEED) -> DataFrame:
 
 def progress(trials: DataFrame) -> DataFrame:
     """For each trial, its run's best loss so far, whether it improved on it, and the gap to the final best."""
-    ranged = with_ranges(trials.select("trial_id", "run_id", "loss"), "run_id", "trial_id")
-    numbered = with_running_totals(ranged, ["run_id"], ["trial_id"], sums={"place": F.lit(1)})
+    ranges = Ranges.of(trials.select("trial_id", "run_id", "loss"), ["run_id"], ["trial_id"])
+    numbered = ranges.with_running_totals(sums={"place": F.lit(1)})
     # The least of these structs is the lowest loss so far, with the place of the first trial to reach it.
     result = F.expr("IF(loss IS NULL, NULL, struct(loss, place))")
-    return with_running_totals(numbered, ["run_id"], ["trial_id"], minima={"best": result}).selectExpr(
+    return numbered.with_running_totals(minima={"best": result}).rows.selectExpr(
         "trial_id",
         "run_id",
         "int(place) AS trial_no",

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faremill.sources.storage import materialize
+from faremill.sources.storage import materialize, partition_count, scratch_folder
 
 # Up to this many tasks hand in their vectors directly; more are added up by a shuffle first.
 DIRECT_TASKS = 32
@@ -28,6 +28,13 @@ def unpack(value: pa.BinaryScalar, height: int, dtype: type) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), dtype).reshape(height, -1)
 
 
+def store_blocks(packed: DataFrame, by: str) -> DataFrame:
+    """Rows of packed matrices as scratch files, one each, so that a filter on the column `by` reads no others."""
+    folder = f"{scratch_folder(packed.sparkSession, 'blocks')}/blocks"
+    packed.write.option("maxRecordsPerFile", 1).parquet(folder, partitionBy=by)
+    return packed.sparkSession.read.schema(packed.schema).parquet(folder)
+
+
 def sum_vectors(
     rows: DataFrame, vectors_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], tasks: int | None = None
 ) -> np.ndarray | None:
@@ -58,7 +65,7 @@ class StoredMatrices:
                 yield pa.record_batch({"height": [len(matrix)], "matrix": pack(matrix)})
 
         self._rows = materialize(rows.mapInArrow(packed, "height bigint, matrix binary"))
-        self._tasks = self._rows.rdd.getNumPartitions()
+        self._tasks = partition_count(self._rows)
 
     def sum(self, vectors_of: Callable[[np.ndarray], Iterable[np.ndarray]]) -> np.ndarray | None:
         """One pass: the sum of the vectors that `vectors_of` yields for all matrices; None without any."""

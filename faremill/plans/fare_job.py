@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faremill.operators.splitting import SplitKind
 from faremill.operators.training import Fit
@@ -13,7 +14,7 @@ from faremill.plans.inputs import exported_folder
 from faremill.sources.tables import small_table
 from faremill.sources.text_lines import ORIGIN
 from faremill.sources.warehouse import Warehouse
-from faremill.spec import EPOCHS, MAX_EVALS, TRAIN_FRACTION, UTILISATION, WORKER_MEMORY
+from faremill.spec import EPOCHS, MAX_EVALS, TARGET, TRAIN_FRACTION, UTILISATION, WORKER_MEMORY
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +66,19 @@ def run_fare_job(warehouse: Warehouse, path: str, options: JobOptions = JobOptio
     return result
 
 
+def run_report(warehouse: Warehouse, result: Fit) -> DataFrame:
+    """One row on a finished run: the rows of its tables, its settings, and its RMSE beside that of the mean fare."""
+    mean_fare = warehouse.table("stats").first().mean_fare
+    tables = {"read_rows": "typed_trips", "train_rows": "train", "sample_rows": "sample"}
+    return warehouse.table("valid").select(
+        *(F.lit(warehouse.table(table).count()).cast("bigint").alias(name) for name, table in tables.items()),
+        F.count("*").alias("valid_rows"),
+        *(F.lit(value).alias(name) for name, value in asdict(stages.best_settings(warehouse)).items()),
+        F.lit(result.rmse).cast("double").alias("rmse"),
+        F.sqrt(F.avg((F.col(TARGET) - mean_fare) ** 2)).alias("baseline_rmse"),
+    )
+
+
 def _hold_to_first_options(warehouse: Warehouse, path: str, options: JobOptions) -> None:
     """Record what the run's tables depend on. A restart that asks for anything else would silently not get it."""
     table = warehouse.run_table("options")

@@ -37,6 +37,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partition_count(materialized: DataFrame) -> int:
+    """The number of tasks, at least one, that read a checkpoint."""
+    return max(materialized.rdd.getNumPartitions(), 1)
+
+
 class Files:
     """The few file operations that DataFrames lack, on whichever Hadoop file system holds `root`."""
 

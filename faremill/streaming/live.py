@@ -17,7 +17,8 @@ FlowName = Literal[
 def live_flow(name: FlowName, data_dir: str, warehouse: Warehouse) -> flows.Flow:
     """The flow of this name, fed by the input tables in `data_dir`, or by the CSV files in its folder `exports`.
 
-    A flow uses the models that are saved when it starts. Each start goes on where the last one ended.
+    Each start goes on where the last one ended, with the models that are saved by then. Rows that an
+    earlier start has priced keep their prices, and their errors stay in the windows.
     """
     spark = warehouse.spark
 

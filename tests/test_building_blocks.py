@@ -69,10 +69,10 @@ def test_grouped_quantiles_of_weighted_rows(spark, skewed, monkeypatch, broadcas
     assert sorted(found.collect()) == expected
 
 
-def test_running_totals_carry_across_the_ranges_of_a_large_group(spark, skewed):
-    ranged = ordering.with_ranges(spark.createDataFrame(skewed), "key", "id")
+def test_running_totals_carry_across_the_ranges_of_a_large_group(spark, skewed, unmerged_shuffles):
+    ranges = ordering.Ranges.of(spark.createDataFrame(skewed), ["key"], ["id"])
     sums, minima = {"total": F.col("weight")}, {"least": F.col("value")}
-    totals = ordering.with_running_totals(ranged, ["key"], ["id"], sums, minima)
+    totals = ranges.with_running_totals(sums, minima).rows
     found, groups = frame(totals).sort_values("id", ignore_index=True), skewed.groupby("key")
     assert found[found.key == 0].range_no.nunique() >= 4
     assert found.total.tolist() == groups.weight.cumsum().tolist()
@@ -80,7 +80,7 @@ def test_running_totals_carry_across_the_ranges_of_a_large_group(spark, skewed):
     assert found.total_overall.tolist() == groups.weight.transform("sum").tolist()
 
 
-def test_ranks_follow_a_falling_order(spark, skewed):
+def test_ranks_follow_a_falling_order(spark, skewed, unmerged_shuffles):
     found = frame(ordering.with_rank(spark.createDataFrame(skewed), ["key"], [F.desc("value"), "id"], "place"))
     assert found.sort_values("id").place.tolist() == skewed.groupby("key").value.rank("first", ascending=False).tolist()
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.catalog import jobs
-from faremill.operators import joins, ordering
+from faremill.operators import joins, ordering, quantiles
 from faremill.operators.batching import deal_batches, shuffle_epochs
 from faremill.operators.cleaning import plausible
 from faremill.operators.evaluation import worst_per_fleet
@@ -18,9 +18,10 @@ from faremill.operators.matching import completed_matches
 from faremill.operators.scoring import quote_requests, with_errors
 from faremill.plans import stages
 from faremill.plans.inputs import newest_saved_model, plausible_trips
+from faremill.session import overriding
 from faremill.sources.tables import read_table
 from faremill.sources.warehouse import Warehouse
-from tests.expected import assert_same_rows
+from tests.expected import assert_same_rows, stated
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -65,6 +66,30 @@ def test_ordered_results_need_no_cross_join_and_no_global_sort(spark, small_dir,
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython|rangepartitioning", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "search_progress",
+        "rank_queued_trials",
+        "split_balance",
+        "calibration_deciles",
+        "hyperparameter_effects",
+        "error_by_pickup_cell",
+        "fare_by_calendar",
+        "route_fare_baseline",
+        "ingest_trip_csv",
+    ],
+)
+def test_results_hold_with_many_ranges_narrowed_quantiles_and_salted_joins(
+    spark, awkward_dir, monkeypatch, unmerged_shuffles, name
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 40)
+    monkeypatch.setattr(quantiles, "SETTLE_VALUES", 30)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(jobs()[name](spark, awkward_dir).toArrow(), stated(awkward_dir, name))
+
+
 def test_a_flood_of_copies_of_the_worst_trip_takes_one_place(spark):
     errors = spark.range(0, 3000, numPartitions=6).selectExpr(
         "1L AS fleet_id", "IF(id % 3 = 0, 9999L, id) AS trip_id", "double(trip_id) AS error"
@@ -118,6 +143,6 @@ def test_preparation_gives_the_same_tables_when_tasks_are_lost(spark, awkward_di
         lambda trips: ordering.with_rank(trips.distinct(), [], ["trip_id"], "place"),
     ],
 )
-def test_positions_are_the_same_when_tasks_are_lost(spark, awkward_dir, place):
+def test_positions_are_the_same_when_tasks_are_lost(spark, awkward_dir, unmerged_shuffles, place):
     trips = plausible(read_table(spark, awkward_dir, "trips")).select("trip_id")
     assert sorted(place(failing_once(trips)).collect()) == sorted(place(trips).collect())
