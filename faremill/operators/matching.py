@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from faremill.functions.clock import epoch_micros, month_of
 from faremill.operators.joins import join_lookup
-from faremill.operators.upkeep import partition_values
 from faremill.spec import PICKUP_TIME, TARGET
 
 MAX_WAIT_SECONDS = 3600
+# A batch up to this size broadcasts its trip ids, so that the other rows of its months are not shuffled.
+SMALL_BATCH_ROWS = 500_000
 _MICROS = 1_000_000
 
 
@@ -42,29 +43,25 @@ def ledger_entries(quotes: DataFrame, trips: DataFrame, batch_id: int) -> DataFr
 def completed_matches(ledger: DataFrame, batch_id: int) -> DataFrame:
     """The matches that this batch completes: request_id, trip_id, quoted_fare, fare_amount and wait_seconds."""
     arrived = ledger.where(F.col("batch_id") == batch_id)
-    same_months = ledger.where(F.col("month").isin(partition_values(arrived, "month")))
-    same_trips = join_lookup(
-        same_months.withColumn("serial", F.monotonically_increasing_id()),
-        arrived.select("trip_id").distinct(),
-        ["trip_id"],
-        salt_by="serial",
-        row_bytes=24,
-    )
-    # Most trips had no quote. Leaving them out here keeps the second lookup small.
-    trips = (
-        same_trips.groupBy("trip_id", "month")
+    ((arrived_rows, months),) = arrived.agg(F.count("*"), F.collect_set("month")).collect()
+    related = ledger.where(F.col("month").isin(months))
+    if arrived_rows <= SMALL_BATCH_ROWS:
+        related = related.join(F.broadcast(arrived.select("trip_id")), "trip_id", "left_semi")
+
+    quoted_trips = (
+        related.groupBy("trip_id", "month")
         .agg(
             F.expr("min(time) FILTER (WHERE request_id IS NULL) AS pickup_time"),
             F.expr(f"min(fare) FILTER (WHERE request_id IS NULL) AS {TARGET}"),
             F.expr("min(batch_id) FILTER (WHERE request_id IS NULL) AS trip_batch_id"),
-            F.expr("count(request_id) AS quotes"),
+            F.expr(f"count(request_id) > 0 AND any(batch_id = {batch_id}) AS may_match_now"),
         )
-        .where("pickup_time IS NOT NULL AND quotes > 0")
-        .drop("quotes")
+        .where("pickup_time IS NOT NULL AND may_match_now")
+        .drop("may_match_now")
     )
-    quotes = same_trips.where("request_id IS NOT NULL")
+    quotes = related.where("request_id IS NOT NULL")
     return (
-        join_lookup(quotes, trips, ["trip_id", "month"], salt_by="serial", row_bytes=80)
+        join_lookup(quotes, quoted_trips, ["trip_id", "month"], salt_by=F.monotonically_increasing_id(), row_bytes=80)
         .where(f"pickup_time - time BETWEEN 0 AND {MAX_WAIT_SECONDS * _MICROS}")
         .groupBy("request_id", "trip_id")
         .agg(

@@ -16,9 +16,11 @@ from faremill.operators.scoring import (
     with_prediction,
 )
 from faremill.plans.inputs import exported_folder, newest_saved_model, plausible_trips
+from faremill.session import overriding
 from faremill.sources.models import ModelStore, model_batches
 from faremill.sources.storage import materialize
 from faremill.sources.tables import read_table
+from faremill.sources.text_lines import SPLITS_BY_BYTES
 from faremill.sources.trip_csv import read_by_header
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import PICKUP_TIME, TARGET
@@ -45,7 +47,8 @@ def score_trip_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     rides = read_by_header(spark, exported_folder(spark, data_dir))
     priced = with_prediction(rides, newest_saved_model(spark, data_dir).network)
     predictions = priced.select("trip_id", PICKUP_TIME, TARGET, "predicted_fare")
-    return Warehouse(spark, out_dir).publish("csv_predictions", predictions)
+    with overriding(spark, SPLITS_BY_BYTES):
+        return Warehouse(spark, out_dir).publish("csv_predictions", predictions)
 
 
 def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

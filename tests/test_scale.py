@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.catalog import jobs
-from faremill.operators import joins, ordering, quantiles
+from faremill.operators import joins, matching, ordering, quantiles
 from faremill.operators.batching import deal_batches, shuffle_epochs
 from faremill.operators.cleaning import plausible
 from faremill.operators.evaluation import worst_per_fleet
-from faremill.operators.matching import completed_matches
 from faremill.operators.scoring import quote_requests, with_errors
 from faremill.plans import stages
 from faremill.plans.inputs import newest_saved_model, plausible_trips
@@ -102,6 +101,7 @@ def test_a_flood_of_copies_of_the_worst_trip_takes_one_place(spark):
 def test_requests_that_share_one_trip_are_matched_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(matching, "SMALL_BATCH_ROWS", 0)
     # Row 0 is the trip; all others are quotes for it, a second apart, of which the odd ones come a batch later.
     ledger = spark.range(0, 900, numPartitions=3).selectExpr(
         "nullif(id, 0) AS request_id",
@@ -111,7 +111,7 @@ def test_requests_that_share_one_trip_are_matched_without_a_broadcast(spark, mon
         "'1970-01' AS month",
         "id % 2 AS batch_id",
     )
-    found = completed_matches(ledger, batch_id=1).select("request_id", "wait_seconds")
+    found = matching.completed_matches(ledger, batch_id=1).select("request_id", "wait_seconds")
     assert sorted(found.collect()) == [(number, number) for number in range(1, 900, 2)]
 
 
