@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("data_dir", help="the folder of the growing input tables, with CSV files below exports/")
     stream.add_argument("warehouse", help="the folder for the stream's tables and its checkpoint")
     stream.add_argument("--every", help="keep running and look for new files this often, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this many files")
 
     job = command(_job)
     job.add_argument("name", choices=jobs(), metavar="name", help="one of the names that 'list' prints")
@@ -119,7 +120,8 @@ def _update(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Run a stream on all files that have arrived since it last ran."""
-    flow = live_flow(options.name, options.data_dir, Warehouse(build_session(), options.warehouse))
+    warehouse = Warehouse(build_session(), options.warehouse)
+    flow = live_flow(options.name, options.data_dir, warehouse, options.files_per_batch)
     if options.every:
         flow.start(processingTime=options.every).awaitTermination()
     else:

@@ -132,7 +132,7 @@ def with_dense_id(rows: DataFrame, name: str) -> DataFrame:
     Each partition is a range of ids. A checkpoint keeps the partitions as they were when they were counted.
     """
     ranged = materialize(rows.selectExpr("*", "spark_partition_id() AS range_no", f"{_PLACE_IN_PARTITION} AS place"))
-    placed = _with_range_start(ranged, ranged, ranged.rdd.getNumPartitions())
+    placed = _with_range_start(ranged, ranged, partition_count(ranged))
     return placed.selectExpr(*rows.columns, f"range_start + place AS {name}", "n_rows")
 
 

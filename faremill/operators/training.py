@@ -192,9 +192,12 @@ def fit_epochs(train: DataFrame, plan: FitPlan, done: Epoch) -> Iterator[Epoch]:
             train_on_loads = partial(_train_on_loads, network, state, plan, epoch * plan.waves + wave)
             with overriding(train.sparkSession, _ONE_TASK_PER_FILE):
                 sums = sum_vectors(loads.where(F.col("wave") == wave), train_on_loads, tasks=plan.loads)
-            if sums is not None:
-                wave_rows, wave_loss, weighted_states = sums[0], sums[1], sums[2:]
-                rows, loss, state = rows + wave_rows, loss + wave_loss, weighted_states / wave_rows
+            if sums is None:
+                continue
+            if not np.isfinite(sums).all():
+                raise ArithmeticError(f"The fit diverged in epoch {epoch + 1} under {plan.schedule}.")
+            wave_rows, wave_loss, weighted_states = sums[0], sums[1], sums[2:]
+            rows, loss, state = rows + wave_rows, loss + wave_loss, weighted_states / wave_rows
         yield Epoch(epoch + 1, Optimizer(network, state), int(rows), float(loss / rows) if rows else None)
 
 

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,6 +17,9 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The jobs give the same results in any other session."""
+    # A JVM started from here runs a task on every core, and Spark's default of 1 GB in all is too little for
+    # their Parquet buffers. Spark turns to this variable only if its configuration names no size.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{1 + (os.cpu_count() or 1)}g")
     builder = SparkSession.builder.appName("faremill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

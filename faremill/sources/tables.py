@@ -53,14 +53,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table that is a folder, as a stream of the files that it holds and of those that land in it."""
-    return file_stream(spark).schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for all files below a folder. A moved file keeps its age, so none is passed over as too old."""
-    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ FlowName = Literal[
 ]
 
 
-def live_flow(name: FlowName, data_dir: str, warehouse: Warehouse) -> flows.Flow:
+def live_flow(name: FlowName, data_dir: str, warehouse: Warehouse, files_per_batch: int | None = None) -> flows.Flow:
     """The flow of this name, fed by the input tables in `data_dir`, or by the CSV files in its folder `exports`.
 
     Each start goes on where the last one ended, with the models that are saved by then. Rows that an
@@ -23,14 +23,15 @@ def live_flow(name: FlowName, data_dir: str, warehouse: Warehouse) -> flows.Flow
     spark = warehouse.spark
 
     def arriving(table: str) -> DataFrame:
-        return stream_table(spark, data_dir, table)
+        return stream_table(spark, data_dir, table, files_per_batch)
 
     def models() -> DataFrame:
         return read_table(spark, data_dir, "fare_models")
 
     match name:
         case "ingest_exports":
-            return flows.ingest_exports(file_stream(spark).text(f"{data_dir}/exports", lineSep="\n"), warehouse)
+            text = file_stream(spark, files_per_batch).text(f"{data_dir}/exports", lineSep="\n")
+            return flows.ingest_exports(text, warehouse)
         case "prepare_trips":
             return flows.prepare_trips(arriving("trips"), warehouse)
         case "feature_stats":

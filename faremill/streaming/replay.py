@@ -33,7 +33,7 @@ class Feed:
         self._files.write_text(f"{self._inbox}/_watched", "")
         waiting_files = spark.read.format("binaryFile").load(self._waiting, recursiveFileLookup=True).inputFiles()
         self.files_per_batch = math.ceil(len(waiting_files) / DELIVERIES)
-        self.stream = read(file_stream(spark).option("maxFilesPerTrigger", self.files_per_batch), self._inbox)
+        self.stream = read(file_stream(spark, self.files_per_batch), self._inbox)
 
     @classmethod
     def of_rows(cls, rows: DataFrame) -> "Feed":

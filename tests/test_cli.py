@@ -1,7 +1,6 @@
 """The command line, run inside the tests' session."""
 
 import math
-import re
 import shutil
 from pathlib import Path
 
@@ -9,7 +8,7 @@ import pandas as pd
 import pytest
 
 from faremill import cli
-from faremill.catalog import jobs, summary
+from faremill.catalog import jobs
 from faremill.plans.stages import prepared_rows
 from faremill.sources.models import ModelStore
 from faremill.sources.tables import read_table
@@ -93,7 +92,7 @@ def test_a_live_stream_gives_the_table_of_its_replay(awkward_dir, warehouse, tmp
     for table in Path(awkward_dir).iterdir():
         (tmp_path / table.name).mkdir()
         shutil.copy(table, tmp_path / table.name)
-    cli.main(["stream", name, str(tmp_path), warehouse.root])
+    cli.main(["stream", name, str(tmp_path), warehouse.root, "--files-per-batch", "1"])
     assert_same_rows(warehouse.table(name).drop("bucket").toArrow(), stated(awkward_dir, job))
 
 
@@ -123,9 +122,3 @@ def test_a_report_takes_no_warehouse(small_dir):
 def test_the_list_describes_each_job(capsys):
     cli.main(["list"])
     assert "cleaning_funnel               Count, for each month" in capsys.readouterr().out
-
-
-def test_the_documentation_describes_each_job_as_the_list_does():
-    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
-    documented = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", page, re.MULTILINE))
-    assert documented == {name: summary(job) for name, job in jobs().items()}

@@ -8,7 +8,7 @@ import pytest
 
 from faremill.operators import vectors
 from faremill.operators.scaling import TrainProfile, feature_stats
-from faremill.operators.training import FitPlan, Settings, fit_history, fitted, new_network, stored_loads
+from faremill.operators.training import FitPlan, Settings, fit, fit_history, fitted, new_network, stored_loads
 from faremill.plans import fare_job, recovery, training
 from faremill.plans.inputs import prepared_run
 from faremill.sources.models import ModelStore
@@ -124,6 +124,15 @@ def test_loads_keep_the_budget_and_the_fit_ignores_layout_even_with_a_flood_of_c
     assert (fitted(trips.repartition(5), start, plan).parameters == first.parameters).all()
 
 
+def test_a_fit_that_diverges_leaves_no_checkpoint_to_resume_from(spark, awkward_dir):
+    run = prepared_run(spark, awkward_dir, None)
+    profile = TrainProfile.from_stats(feature_stats(run.table("train")))
+    plan = FitPlan.for_rows(profile.rows, peak_rate=1e30, weight_decay=0.1, epochs=2, budget_rows=10_000)
+    with pytest.raises(ArithmeticError, match="diverged in epoch 1"):
+        fit(run.table("train"), run.table("valid"), new_network(profile, SETTINGS), plan, run)
+    assert not run.exists(run.run_table("epochs"))
+
+
 @pytest.mark.parametrize("rows", [10**7, 55 * 10**6, 2 * 10**12])
 def test_large_inputs_use_full_batches_and_eight_times_the_tuned_rate(rows):
     plan = FitPlan.for_settings(rows, replace(SETTINGS, lr=0.1), epochs=3, budget_rows=500_000)
