@@ -62,6 +62,10 @@ class Files:
         sorted_entries = self._system.globStatus(self._path(f"{folder}/{pattern}"))
         return sorted_entries[-1].getPath().getName() if sorted_entries else None
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, as a library other than Spark needs it."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
