@@ -1,7 +1,7 @@
 """Column expressions that the operators on texts share."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +23,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def literal(value: list, data_type: str) -> Column:
     """A large constant. It reaches Spark as one string, which the optimiser folds into a literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+
+
+def measures_of_text(measure: Callable[[Column, Column], Mapping[str, Column]]) -> Column:
+    """Selects one column for each value that `measure` makes of the column `text` and its words.
+
+    The columns come out of a generator, which keeps Spark from copying their expressions into later filters.
+    """
+
+    def measured(words: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in measure(F.col("text"), words).items()))
+
+    return F.inline(F.transform(F.array(words_of("text")), measured))

@@ -11,8 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.llm import byte_bpe
+from faremill.llm.corpus import id_column, join_staged
+from faremill.llm.decontamination import find_contamination
+from faremill.llm.expressions import measures_of_text
+from faremill.llm.licenses import scan_licenses
+from faremill.llm.quality_rules import NgramRatios, judge_quality
+from faremill.llm.rule_ensemble import RuleEnsemble
+from faremill.llm.simhash import near_duplicate_groups
+from faremill.llm.substring_dedup import find_repeats
 from faremill.llm.token_counts import count_tokens
 from faremill.llm.token_files import read_token_files, write_token_files
+from faremill.llm.toxicity import ToxicityModel
 from faremill.sources.storage import scratch_folder
 from faremill.sources.tables import table_path
 
@@ -20,6 +29,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2048
 END_ID = 2
+QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,13 +52,30 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again, giving digests of the ids and of the bytes."""
-    vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return byte_bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    return encoded_with_digests(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of twenty words or more that occur earlier, giving counts, spans and a digest of the rest."""
+
+    def measure(_: Column, kept: Column) -> dict[str, Column]:
+        return {"n_kept": F.size(kept), "kept_sha256": F.sha2(F.array_join(kept, " "), 256)}
+
+    repeats = find_repeats(read_corpus_table(spark, data_dir, "documents"))
+    measured = repeats.select("doc_id", "n_removed", "spans", measures_of_text(measure))
+    return measured.selectExpr("doc_id", "n_kept + n_removed AS n_words", "n_removed", "kept_sha256", "spans")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the documents that hold a benchmark item, as it is or with other numbers, names or units."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep or reject each document by its form and by how like the documents of good quality its n-grams are."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return judge_quality(docs, NgramRatios.fit(docs, trusted_documents(spark, data_dir)))
 
 
 def token_files_round_trip(
@@ -58,3 +86,61 @@ def token_files_round_trip(
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_files(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), folder, END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality with a rule ensemble that never saw the labels of a held-out third."""
+    return _classified(spark, data_dir, RuleEnsemble, "quality", _in_fold(1, 3), QUALITY_THRESHOLD)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its SimHash fingerprint and its group of near duplicates."""
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity with an FTRL model that never saw the labels of a held-out quarter."""
+    return _classified(spark, data_dir, ToxicityModel, "toxic", _in_fold(2, 4), TOXICITY_THRESHOLD)
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses that each document quotes or names, with their coverage and spans."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents that are labelled as of good quality."""
+    docs = read_corpus_table(spark, data_dir, "documents").select(id_column(), "text")
+    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select(id_column())
+    return join_staged(docs, good, ["doc_id"], "text", "left_semi")
+
+
+def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each row's byte-level BPE `ids`, their number, and SHA-256 digests of them and of what they decode to."""
+    vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    return byte_bpe.encode(docs, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.ifnull(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def _classified(
+    spark: SparkSession,
+    data_dir: str,
+    model: type[RuleEnsemble | ToxicityModel],
+    label: str,
+    held_out: Column,
+    threshold: float,
+) -> DataFrame:
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(label).alias("label"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return model.fit(docs, labels).score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
