@@ -13,10 +13,11 @@ from faremill.operators.splitting import SplitKind
 from faremill.operators.training import fit_history
 from faremill.plans.fare_job import JobOptions, run_fare_job, run_report
 from faremill.plans.stages import MODEL_NAME
-from faremill.plans.upkeep import KeptTable, apply_delivery
+from faremill.plans.upkeep import KeptTable, apply_delivery, compact_table
 from faremill.session import build_session
 from faremill.sources.models import ModelStore
 from faremill.sources.trip_csv import read_by_header
+from faremill.sources.untyped_csv import MAX_COLUMNS, column_summaries, ingest_untyped
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import TARGET, TRIP_VALUES
 from faremill.streaming.live import FlowName, live_flow
@@ -53,8 +54,18 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--utilisation", type=float, help="share of a worker's memory for one load of train rows")
     train.add_argument("--worker-memory", type=int, help="bytes of memory of one worker")
     train.add_argument("--model-name", help="the name to save the model under")
+    train.add_argument("--seed", type=int, help="decides which settings the search draws")
+    train.add_argument("--tuning-batch-size", type=int, help="rows per step of a trial; None: up to 4096, by the rows")
+    train.add_argument("--batch-size", type=int, help="rows per step of the training; None: up to 32768, by the rows")
+    train.add_argument("--wave-width", type=int, help="loads that train side by side; None: by the number of batches")
+    train.add_argument("--local-steps", type=int, help="most steps that a load takes before states are averaged")
     train.set_defaults(**asdict(JobOptions()))
 
+    ingest = command(_ingest)
+    ingest.add_argument("path", help="a CSV file, or a folder tree of them with any headers")
+    ingest.add_argument("warehouse", help="the folder for the table and its broken lines")
+    ingest.add_argument("--table", default="rides", help="the name to publish the table under")
+
     predict = command(_predict)
     predict.add_argument("path", help="a CSV file of rides, or a folder of them; no fares are needed")
     predict.add_argument("warehouse", help="the folder that holds the model")
@@ -71,6 +82,10 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("data_dir", help="the folder that holds the delivery as the table trips or trip_corrections")
     update.add_argument("warehouse", help="the folder of the stored table")
 
+    compact = command(_compact)
+    compact.add_argument("table", help="a table that deliveries or a stream append to")
+    compact.add_argument("warehouse", help="the folder of the stored table")
+
     stream = command(_stream)
     stream.add_argument("name", choices=get_args(FlowName), help="the stream to run")
     stream.add_argument("data_dir", help="the folder of the growing input tables, with CSV files below exports/")
@@ -99,6 +114,13 @@ def _train(options: argparse.Namespace) -> None:
     print(f"Validation RMSE: {result.rmse}")
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    """Load CSV files without a declared schema into one table, inferring its columns and their types."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    ingest_untyped(options.path, warehouse, options.table)
+    column_summaries(warehouse, options.table).show(MAX_COLUMNS)
+
+
 def _predict(options: argparse.Namespace) -> None:
     """Add a saved model's fare to every row of CSV files."""
     spark = build_session()
@@ -118,6 +140,11 @@ def _update(options: argparse.Namespace) -> None:
     apply_delivery(Warehouse(build_session(), options.warehouse), options.table, options.data_dir)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite a growing table as one version, while nothing else writes to it."""
+    compact_table(Warehouse(build_session(), options.warehouse), options.table)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Run a stream on all files that have arrived since it last ran."""
     warehouse = Warehouse(build_session(), options.warehouse)

@@ -35,13 +35,44 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields)
 
 
-def unquoted(field: str) -> Column:
+def unquoted(field: Column) -> Column:
     """The text of a well-quoted field; null if it is empty."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
+def column_names(header: Column) -> Column:
+    """A header's names in lower case, with `_c<place>` for an empty one; null if its quoting is broken."""
+
+    def name(field: Column, place: Column) -> Column:
+        return F.coalesce(F.lower(unquoted(field)), F.concat(F.lit("_c"), place.cast("string")))
+
+    return F.transform(split_fields(header), name)
+
+
+def named_field(fields: Column, names: Column, name: str) -> Column:
+    """The field, quotes included, under a name of its line's header; null if the header lacks the name."""
+    return F.get(fields, (F.array_position(names, name) - 1).cast("int"))
+
+
+def narrowest_type(text: str) -> Column:
+    """The first of bigint, double, timestamp and string that unquoted text fits; null for null."""
+    return (
+        F.when(written_as(text, "bigint") & typed(text, "bigint").isNotNull(), "bigint")
+        .when(written_as(text, "double"), "double")
+        .when(written_as(text, "timestamp_ntz") & typed(text, "timestamp_ntz").isNotNull(), "timestamp")
+        .when(F.isnotnull(text), "string")
+    )
+
+
+def common_type(kind: str) -> Column:
+    """Aggregates a column of `narrowest_type`s into the first type that fits all values; string without any."""
     return F.expr(f"""
         CASE
-            WHEN {field} IN ('', '""') THEN NULL
-            WHEN {field} LIKE '"%' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-            ELSE {field}
+            WHEN every({kind} = 'bigint') THEN 'bigint'
+            WHEN every({kind} IN ('bigint', 'double')) THEN 'double'
+            WHEN every({kind} = 'timestamp') THEN 'timestamp'
+            ELSE 'string'
         END
     """)
 

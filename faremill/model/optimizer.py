@@ -82,28 +82,35 @@ class Optimizer:
         """The network as trained so far, in double precision."""
         return replace(self._network, parameters=self._network.parameters.astype(np.float64))
 
+    @property
+    def steps(self) -> int:
+        """The steps that led to this state, one after the other; of an averaged state, their mean."""
+        return round(self._steps.item())
+
     def train_on(
         self, trips: np.ndarray, schedule: Schedule, span: tuple[float, float], random: np.random.Generator
     ) -> float:
         """Step once through standardised trips in random order, and return the sum of their losses.
 
-        `span` is the part of the whole fit, within 0..1, that these steps cover. A remainder too
-        short to give useful batch statistics joins the batch before it.
+        `span` is the part of the whole fit, within 0..1, that these steps cover. The last batch may be
+        short and then weighs less. A single row has no batch statistics, so it joins the batch before it.
         """
         order = random.permutation(trips.shape[1])
-        shortest = max(2, schedule.batch_size // 4)
-        batches = np.split(order, range(schedule.batch_size, len(order) - shortest + 1, schedule.batch_size))
+        batches = np.split(order, range(schedule.batch_size, len(order) - 1, schedule.batch_size))
         dropout_mask = _random_mask(self._network.dropout, random)
         loss = 0.0
         for batch, progress in zip(batches, np.linspace(*span, len(batches), endpoint=False).tolist()):
-            loss += self._step(trips.take(batch, axis=1), schedule.rate(progress), schedule.weight_decay, dropout_mask)
+            share, rate = len(batch) / max(len(batches[0]), 1), schedule.rate(progress)
+            loss += self._step(trips.take(batch, axis=1), share, rate, schedule.weight_decay, dropout_mask)
         return loss
 
-    def _step(self, batch: np.ndarray, rate: float, weight_decay: float, dropout_mask: DropoutMask) -> float:
+    def _step(
+        self, batch: np.ndarray, share: float, rate: float, weight_decay: float, dropout_mask: DropoutMask
+    ) -> float:
         trips = batch.shape[1]
         forward = ForwardPass(self._network, batch, batch_statistics=True, dropout_mask=dropout_mask)
         losses, slopes = smooth_l1(forward.fares - batch[FARE_ROW])
-        gradient = forward.gradient(slopes / trips)
+        gradient = forward.gradient(slopes * (share / trips))
 
         self._steps += 1
         self._gradient_mean += (1 - GRADIENT_DECAY) * (gradient - self._gradient_mean)
@@ -116,7 +123,7 @@ class Optimizer:
             tensors = self._network.tensors()
             for layer, (mean, variance) in enumerate(forward.statistics):
                 for name, seen in (("running_mean", mean), ("running_var", variance * trips / (trips - 1))):
-                    tensors[name, layer] += (1 - NORM_DECAY) * (seen - tensors[name, layer])
+                    tensors[name, layer] += share * (1 - NORM_DECAY) * (seen - tensors[name, layer])
         return float(losses.sum())
 
 

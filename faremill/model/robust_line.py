@@ -56,8 +56,8 @@ def best_lines(sums_at: SumsAt, start: np.ndarray) -> tuple[np.ndarray, np.ndarr
         lines[groups[better]], sums[groups[better]] = candidates[best][better], tried[best][better]
         groups = groups[gain > TOLERANCE * (1 + sums[groups, _LOSS])]
         if not groups.size:
-            break
-    return lines, sums[:, _LOSS]
+            return lines, sums[:, _LOSS]
+    raise ArithmeticError(f"The lines of {groups.size} groups still gain after {MAX_PASSES} passes.")
 
 
 def lines_through(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

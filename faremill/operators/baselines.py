@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from faremill.functions.clock import month_of
 from faremill.functions.geo import grid_cell
 from faremill.operators.joins import join_measured
-from faremill.operators.scaling import TrainProfile, standardized
+from faremill.operators.scaling import standardized
 from faremill.sources.storage import materialize
-from faremill.spec import CATEGORY_COUNTS, CONTINUOUS, COORDINATES, PICKUP_TIME, TARGET
+from faremill.spec import CATEGORY_COUNTS, CONTINUOUS, COORDINATES, MIN_STDDEV, PICKUP_TIME, TARGET
 
 MIN_HISTORY_ROWS = 100
 # A route's surcharge is averaged as if it had this many more trips without any, so a rare route gets little.
@@ -25,18 +25,30 @@ _INTERCEPT = _HOURS + _WEEKDAYS
 _NUMERIC = ("1D", *CONTINUOUS, TARGET)
 
 
-def ridge_fare(train: DataFrame, profile: TrainProfile, penalty: float) -> Column:
+def ridge_fare(train: DataFrame, penalty: float) -> Column | None:
     """Fit a linear model on hour, weekday and the standardised features, and return its prediction.
 
     It minimises the mean squared error plus `penalty` times the squared weights, the intercept aside.
-    One pass sums the products of the numeric columns per hour and weekday; those 168 rows at most
-    hold the whole system of normal equations.
+    One pass sums the products of the numeric columns per hour and weekday; those 168 rows at most hold
+    the features' scaling and the whole system of normal equations. Under two rows, there is no model.
     """
-    scaled = standardized(profile.means, profile.stddevs)
+    anchor = train.select(*CONTINUOUS).first()
+    if anchor is None:
+        return None
+    # Measured from any one row, large coordinates do not swamp their spread.
+    shifted = train.withColumns(standardized(anchor, [1.0] * len(CONTINUOUS)))
     products = ", ".join(f"sum({left} * {right})" for left, right in combinations_with_replacement(_NUMERIC, 2))
-    cells = train.withColumns(scaled).groupBy("hour", "weekday").agg(F.expr(f"array({products})")).collect()
-
-    moments = _product_sums(cells) / profile.rows
+    sums = _product_sums(shifted.groupBy("hour", "weekday").agg(F.expr(f"array({products})")).collect())
+    rows, features = sums[_INTERCEPT, _INTERCEPT], np.arange(len(CONTINUOUS)) + _INTERCEPT + 1
+    if rows < 2:
+        return None
+
+    means = sums[_INTERCEPT, features] / rows
+    stddevs = np.sqrt(np.maximum((sums[features, features] - rows * means**2) / (rows - 1), MIN_STDDEV**2))
+    scaled = standardized((means + anchor).tolist(), stddevs.tolist())
+    scaling = np.eye(len(sums))
+    scaling[features, features], scaling[features, _INTERCEPT] = 1 / stddevs, -means / stddevs
+    moments = scaling @ sums @ scaling.T / rows
     penalties = np.full(len(moments) - 1, penalty)
     penalties[_INTERCEPT] = 0
     weights = np.linalg.solve(moments[:-1, :-1] + np.diag(penalties), moments[:-1, -1]).tolist()

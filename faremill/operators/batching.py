@@ -1,37 +1,44 @@
 """Memory budgets, and dealing rows into the loads and batches that a training loop consumes."""
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from faremill.functions.numeric import is_finite, sql_number
 from faremill.operators.ordering import with_dense_id, with_random_position, with_row_key
 from faremill.sources.storage import materialize
-from faremill.spec import MAX_TUNING_ROWS, ROW_BYTES, SEED, TUNING_UTILISATION, UTILISATION, WORKER_MEMORY
+from faremill.spec import (
+    MAX_TUNING_ROWS,
+    MODEL_COLUMNS,
+    ROW_BYTES,
+    SEED,
+    TUNING_UTILISATION,
+    UTILISATION,
+    WORKER_MEMORY,
+)
 
 
-def rows_within(memory: int = WORKER_MEMORY, utilisation: float = UTILISATION) -> float:
-    """How many prepared rows fit a share of a worker's memory."""
-    return utilisation * memory / ROW_BYTES
+def row_bytes(trips: DataFrame) -> int:
+    """The bytes that a trip's fare, features and row id take in a worker's Arrow or NumPy arrays."""
+    held = trips.select(*MODEL_COLUMNS, F.monotonically_increasing_id())
+    return sum(kind.byte_width for kind in to_arrow_schema(held.schema).types)
 
 
-def tuning_rows(memory: int = WORKER_MEMORY) -> float:
-    """The size that the tuning sample aims for."""
-    return min(MAX_TUNING_ROWS, rows_within(memory, TUNING_UTILISATION))
+def rows_within(trips: DataFrame, memory: int = WORKER_MEMORY, utilisation: float = UTILISATION) -> float:
+    """How many rows like these fit a share of a worker's memory."""
+    return utilisation * memory / row_bytes(trips)
 
 
-def row_memory(rows: DataFrame, memory: int = WORKER_MEMORY, utilisation: float = UTILISATION) -> DataFrame:
-    """One row: the bytes that the rows take as pandas frames in the workers, and how many fit the budget."""
+def tuning_rows(trips: DataFrame, memory: int = WORKER_MEMORY) -> float:
+    """The size that a tuning sample of these trips aims for."""
+    return min(MAX_TUNING_ROWS, rows_within(trips, memory, TUNING_UTILISATION))
 
-    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"n": [len(frame)], "bytes": [frame.memory_usage(index=False, deep=True).sum()]})
 
-    measured = rows.mapInPandas(measure, "n bigint, bytes bigint")
-    return measured.selectExpr("coalesce(sum(n), 0) AS n_rows", "coalesce(sum(bytes), 0) AS total_bytes").selectExpr(
+def row_memory(trips: DataFrame, memory: int = WORKER_MEMORY, utilisation: float = UTILISATION) -> DataFrame:
+    """One row: the bytes that the trips take in the workers, and how many of them fit the budget."""
+    return trips.selectExpr("count(*) AS n_rows", f"count(*) * {row_bytes(trips)} AS total_bytes").selectExpr(
         "*",
         "try_divide(total_bytes, n_rows) AS bytes_per_row",
         f"{sql_number(float(utilisation * memory))} AS budget_bytes",

@@ -5,6 +5,7 @@ least ten metres. It is *clean* if it is also no longer than the 0.99 quantile o
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from itertools import permutations
 from operator import and_
@@ -73,12 +74,19 @@ def distance_limit(trips: DataFrame, rank_error: float = 0.0) -> float:
 
     Without any distance there is no limit, which is returned as infinity.
     """
-    distances = with_distance(trips)
-    if rank_error:
-        estimates = distances.approxQuantile("distance_km", [DISTANCE_LIMIT_SHARE], rank_error)
-        return estimates[0] if estimates else math.inf
-    found = exact_quantiles(distances, {"distance_km": USUAL_DISTANCES_KM}, [DISTANCE_LIMIT_SHARE])
-    return found["distance_km"][0].value if found else math.inf
+    return distance_limits(trips, [rank_error])[0]
+
+
+def distance_limits(trips: DataFrame, rank_errors: Sequence[float]) -> list[float]:
+    """The `distance_limit` at each of several rank errors. All estimates share one pass."""
+    distances, limits = with_distance(trips), {}
+    if estimated := [error for error in rank_errors if error]:
+        sketches = (F.percentile_approx("distance_km", DISTANCE_LIMIT_SHARE, math.ceil(1 / e)) for e in estimated)
+        limits.update(zip(estimated, distances.agg(*sketches).first()))
+    if not all(rank_errors):
+        found = exact_quantiles(distances, {"distance_km": USUAL_DISTANCES_KM}, [DISTANCE_LIMIT_SHARE])
+        limits[0.0] = found["distance_km"][0].value if found else None
+    return [math.inf if limits[error] is None else limits[error] for error in rank_errors]
 
 
 def clean(trips: DataFrame, rank_error: float = 0.0) -> DataFrame:

@@ -46,15 +46,20 @@ def with_fare_range(quotes: DataFrame, errors: DataFrame, low_share: float, high
     """Add `low_fare` and `high_fare` to rows with a distance and a predicted_fare of the same model.
 
     They are the prediction plus exact quantiles of what trips of as many whole kilometres cost beyond
-    theirs (Lei et al., 2018), and null if there are no such trips.
+    theirs (Lei et al., 2018), held within the plausible fares, and null if there are no such trips.
     """
+    cheapest, dearest = BOUNDS[TARGET]
+    ends = (
+        f"IF({margin} IS NULL, NULL, least(greatest(predicted_fare + {margin}, {cheapest}D), {dearest}D)) AS {name}"
+        for margin, name in (("below", "low_fare"), ("above", "high_fare"))
+    )
     excesses = materialize(errors.select(_kilometres().alias("kilometres"), F.negate("error").alias("excess")))
     margins = grouped_quantiles(excesses, ["kilometres"], "excess", {"below": low_share, "above": high_share})
     # The margins have one row per whole kilometre up to the longest segment.
     return (
         quotes.withColumn("kilometres", _kilometres())
         .join(F.broadcast(materialize(margins)), "kilometres", "left")
-        .selectExpr(*quotes.columns, "predicted_fare + below AS low_fare", "predicted_fare + above AS high_fare")
+        .selectExpr(*quotes.columns, *ends)
     )
 
 

@@ -1,6 +1,8 @@
 """Joining many rows with a lookup of few rows per key, when one key may hold a large share of the rows."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,10 @@ BROADCAST_BYTES = 128 * 2**20
 ROWS_PER_SALT = 250_000
 # Only the hottest keys are salted. Any key beyond these holds under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
+KEY_BYTES = 32
+KEYS_PER_BROADCAST = BROADCAST_BYTES // KEY_BYTES
+# A table with at most so many rows for each key sought is cheaper to shuffle than to scan repeatedly.
+MAX_SHUFFLED_ROWS_PER_KEY = 8
 
 
 def join_lookup(
@@ -46,6 +52,23 @@ def join_measured(
     return _salted_join(rows, lookup, list(keys), salt_by, how)
 
 
+def rows_with_keys(rows: DataFrame, sought: DataFrame, key: str) -> DataFrame:
+    """The rows whose number `key` occurs in `sought`, which is read several times and so should be materialised.
+
+    What is shuffled follows the keys, however large the table. Their range is pushed down to the scan, and they
+    are broadcast, in as many portions of bounded size as it takes.
+    """
+    keys = sought.select(key).dropna()
+    ((count, low, high),) = keys.agg(F.count(key), F.min(key), F.max(key)).collect()
+    near, portions = rows.where(F.col(key).between(low, high)), math.ceil(count / KEYS_PER_BROADCAST)
+    if portions <= 1:
+        return near.join(F.broadcast(keys), key, "left_semi")
+    if near.count() <= MAX_SHUFFLED_ROWS_PER_KEY * count:
+        return _salted_join(near, keys.distinct(), [key], F.monotonically_increasing_id(), "left_semi")
+    parts = (F.broadcast(keys.where(F.pmod(F.xxhash64(key), portions) == part).distinct()) for part in range(portions))
+    return reduce(DataFrame.union, (materialize(near.join(part, key, "left_semi")) for part in parts))
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: Column | str, how: str) -> DataFrame:
     """Shuffle join that spreads a hot key's rows over several salts and repeats its lookup rows once per salt."""
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))

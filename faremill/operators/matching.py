@@ -3,25 +3,28 @@
 Both kinds of row are filed in one *ledger*, divided by month, with the id of the batch that brought
 them. A match is complete in the first batch by which both of its sides have come. Only that batch
 reports it, so rows that are delivered again, and batches that are run again, add no second match.
+A batch takes from the ledger just the rows that bear on it: a quote that was matched is never joined again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.clock import epoch_micros, month_of
-from faremill.operators.joins import join_lookup
+from faremill.operators.joins import join_measured, rows_with_keys
+from faremill.sources.storage import materialize
 from faremill.spec import PICKUP_TIME, TARGET
 
 MAX_WAIT_SECONDS = 3600
-# A batch up to this size broadcasts its trip ids, so that the other rows of its months are not shuffled.
-SMALL_BATCH_ROWS = 500_000
 _MICROS = 1_000_000
+_MAX_WAIT = MAX_WAIT_SECONDS * _MICROS
+_TRIP_BYTES = 80
 
 
 def ledger_entries(quotes: DataFrame, trips: DataFrame, batch_id: int) -> DataFrame:
     """A batch's quoted requests and paid trips as rows of the ledger. Trips have no request_id.
 
     A trip is filed under the month of its pickup, and a quote under each month in which its trip may begin.
+    Within a month's files, quotes and trips lie apart and in order of time, so that scans can skip other days.
     """
     latest_pickup = f"requested_at + INTERVAL {MAX_WAIT_SECONDS} SECONDS"
     asked = quotes.select(
@@ -37,32 +40,30 @@ def ledger_entries(quotes: DataFrame, trips: DataFrame, batch_id: int) -> DataFr
         F.col(TARGET).alias("fare"),
         month_of(PICKUP_TIME).alias("month"),
     )
-    return asked.unionByName(ridden, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    entries = asked.unionByName(ridden, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    return entries.hint("rebalance", "month").sortWithinPartitions("month", F.isnull("request_id"), "time")
 
 
 def completed_matches(ledger: DataFrame, batch_id: int) -> DataFrame:
     """The matches that this batch completes: request_id, trip_id, quoted_fare, fare_amount and wait_seconds."""
-    arrived = ledger.where(F.col("batch_id") == batch_id)
-    ((arrived_rows, months),) = arrived.agg(F.count("*"), F.collect_set("month")).collect()
-    related = ledger.where(F.col("month").isin(months))
-    if arrived_rows <= SMALL_BATCH_ROWS:
-        related = related.join(F.broadcast(arrived.select("trip_id")), "trip_id", "left_semi")
+    arrived, is_trip = ledger.where(F.col("batch_id") == batch_id), F.isnull("request_id")
+    reach = F.collect_set("month"), F.min("time") - _MAX_WAIT, F.max("time") + _MAX_WAIT
+    ((months, first, last),) = arrived.agg(*reach).collect()
+    in_reach = F.col("month").isin(months) & F.col("time").between(first, last)
+    earlier = ledger.where(in_reach & (F.col("batch_id") < batch_id))
 
-    quoted_trips = (
-        related.groupBy("trip_id", "month")
-        .agg(
-            F.expr("min(time) FILTER (WHERE request_id IS NULL) AS pickup_time"),
-            F.expr(f"min(fare) FILTER (WHERE request_id IS NULL) AS {TARGET}"),
-            F.expr("min(batch_id) FILTER (WHERE request_id IS NULL) AS trip_batch_id"),
-            F.expr(f"count(request_id) > 0 AND any(batch_id = {batch_id}) AS may_match_now"),
+    deliveries = arrived.where(is_trip).unionByName(rows_with_keys(earlier.where(is_trip), arrived, "trip_id"))
+    trips = materialize(
+        deliveries.groupBy("trip_id").agg(
+            F.min("time").alias("pickup_time"), F.min("fare").alias(TARGET), F.min("batch_id").alias("trip_batch_id")
         )
-        .where("pickup_time IS NOT NULL AND may_match_now")
-        .drop("may_match_now")
     )
-    quotes = related.where("request_id IS NOT NULL")
+    waiting = rows_with_keys(earlier.where(~is_trip), trips.where(F.col("trip_batch_id") == batch_id), "trip_id")
+    repeated = rows_with_keys(earlier.where(~is_trip), arrived, "request_id")
+    quotes = arrived.where(~is_trip).unionByName(waiting).unionByName(repeated)
     return (
-        join_lookup(quotes, quoted_trips, ["trip_id", "month"], salt_by=F.monotonically_increasing_id(), row_bytes=80)
-        .where(f"pickup_time - time BETWEEN 0 AND {MAX_WAIT_SECONDS * _MICROS}")
+        join_measured(quotes, trips, trips.count() * _TRIP_BYTES, ["trip_id"], F.monotonically_increasing_id())
+        .where(f"pickup_time - time BETWEEN 0 AND {_MAX_WAIT}")
         .groupBy("request_id", "trip_id")
         .agg(
             F.expr("min_by(fare, batch_id) AS quoted_fare"),

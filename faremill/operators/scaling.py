@@ -88,8 +88,8 @@ def embedding_table_sizes(split_trips: DataFrame) -> DataFrame:
     )
 
 
-def feature_summaries(trips: DataFrame, *groups: str) -> DataFrame:
-    """Per group and continuous feature: n_rows, mean, sample stddev, min_value and max_value.
+def feature_summaries(trips: DataFrame, *groups: str, beside: Sequence[Column] = ()) -> DataFrame:
+    """Per group and continuous feature: n_rows, mean, sample stddev, min_value, max_value and the aggregates `beside`.
 
     The trips are aggregated in wide form, one row per group, which is also all that a stream must remember.
     """
@@ -105,14 +105,15 @@ def feature_summaries(trips: DataFrame, *groups: str) -> DataFrame:
             F.expr(f"double(max({name})) AS max_value"),
         )
 
-    wide = trips.groupBy(*groups).agg(F.array(*map(summary, CONTINUOUS)).alias("features"))
-    return wide.select(*groups, F.inline("features")).where("n_rows > 0")
+    wide = trips.groupBy(*groups).agg(*beside, F.array(*map(summary, CONTINUOUS)).alias("features"))
+    return wide.select(*wide.columns[:-1], F.inline("features")).where("n_rows > 0")
 
 
 def cumulative_stats(summaries: DataFrame, period: str) -> DataFrame:
     """From `feature_summaries` by period, each feature's statistics over that period and all earlier ones.
 
-    Means are taken relative to the first period's, so that large coordinates do not swamp their spread.
+    A period may have several summaries. Means are taken relative to the first, so that large coordinates do not
+    swamp their spread.
     """
     so_far = f"OVER (PARTITION BY feature ORDER BY {period})"
     sums = summaries.selectExpr("*", f"first(mean) {so_far} AS origin").selectExpr(
@@ -123,7 +124,7 @@ def cumulative_stats(summaries: DataFrame, period: str) -> DataFrame:
         f"sum(n_rows * (mean - origin)) {so_far} AS total",
         f"sum((n_rows - 1) * pow(coalesce(stddev, 0), 2) + n_rows * pow(mean - origin, 2)) {so_far} AS squares",
     )
-    return sums.selectExpr(
+    return sums.distinct().selectExpr(
         period,
         "feature",
         "n AS n_rows",

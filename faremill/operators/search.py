@@ -20,11 +20,11 @@ from faremill.operators.parzen import RANDOM_TRIALS, propose
 from faremill.operators.scaling import TrainProfile
 from faremill.operators.training import (
     EXAMPLE_COLUMNS,
-    MIN_BATCH_SIZE,
     Settings,
     examples,
     new_network,
     pack_examples,
+    scaled_batch_size,
     unpack_examples,
 )
 from faremill.sources.storage import materialize
@@ -36,7 +36,7 @@ log = logging.getLogger(__name__)
 
 # A random sample may come out a little above its target. At 40 bytes a row, this is under 5 MB.
 MAX_SAMPLE_ROWS = int(1.1 * MAX_TUNING_ROWS)
-# A smaller sample gets smaller batches, so that an epoch has as many steps as on a full sample.
+# The sample rows at which batches reach their full size.
 FULL_BATCH_SAMPLE_ROWS = 50_000
 # The shuffled sample is cut into this many folds, of which a trial holds one out.
 FOLDS = round(1 / (1 - TUNING_FIT_SHARE))
@@ -65,9 +65,10 @@ class TrialRunner:
 
     The sample is packed once and checkpointed in one copy per *slot*, a trial that runs at a time.
     It never passes through the process that leads the search, and running a wave shuffles nothing.
+    Without a `batch_size`, trials use the `scaled_batch_size` of the sample.
     """
 
-    def __init__(self, sample: DataFrame, profile: TrainProfile, parallelism: int):
+    def __init__(self, sample: DataFrame, profile: TrainProfile, parallelism: int, batch_size: int | None = None):
         if parallelism < 1:
             raise ValueError("The parallelism must be at least 1.")
         if (rows := sample.count()) > MAX_SAMPLE_ROWS:
@@ -77,7 +78,8 @@ class TrialRunner:
         packed = ordered.repartition(1).mapInArrow(_pack_sample, "trips binary")
         copies = packed.selectExpr("trips", f"explode(sequence(0, {parallelism - 1})) AS slot")
         self._copies = materialize(copies.repartitionById(parallelism, "slot"))
-        self._profile = profile
+        batch_size = batch_size or scaled_batch_size(rows, TUNING_BATCH_SIZE, FULL_BATCH_SAMPLE_ROWS)
+        self._run_slots = partial(_run_slots, profile, batch_size)
         self.parallelism = parallelism
 
     def run(self, trials: Mapping[int, Settings]) -> DataFrame:
@@ -91,7 +93,7 @@ class TrialRunner:
 
     def _run(self, trials: Sequence[_Trial]) -> DataFrame:
         by_slot = [trials[slot :: self.parallelism] for slot in range(self.parallelism)]
-        return self._copies.mapInArrow(partial(_run_slots, self._profile, by_slot), from_arrow_schema(_TRIAL_RESULT))
+        return self._copies.mapInArrow(partial(self._run_slots, by_slot), from_arrow_schema(_TRIAL_RESULT))
 
 
 def _pack_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,13 +102,13 @@ def _pack_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _run_slots(
-    profile: TrainProfile, by_slot: Sequence[Sequence[_Trial]], batches: Iterator[pa.RecordBatch]
+    profile: TrainProfile, batch_size: int, by_slot: Sequence[Sequence[_Trial]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for slot, packed in zip(batch["slot"].to_pylist(), batch["trips"]):
             for trial in by_slot[slot]:
                 fit, holdout = _fit_and_holdout(unpack_examples(packed), trial.held_out_fold)
-                result = _run_trial(profile, trial.settings, fit, holdout)
+                result = _run_trial(profile, trial.settings, batch_size, fit, holdout)
                 row = {"trial_no": trial.number, **asdict(trial.settings), **result}
                 yield pa.RecordBatch.from_pylist([row], _TRIAL_RESULT)
 
@@ -117,13 +119,13 @@ def _fit_and_holdout(sample: np.ndarray, fold: int) -> tuple[np.ndarray, np.ndar
     return sample.take(np.delete(order, held_out), axis=1), sample.take(order[held_out], axis=1)
 
 
-def _run_trial(profile: TrainProfile, settings: Settings, fit: np.ndarray, holdout: np.ndarray) -> dict:
+def _run_trial(profile: TrainProfile, settings: Settings, batch_size: int, fit: np.ndarray, holdout: np.ndarray) -> dict:
     result = {"fit_rows": fit.shape[1], "holdout_rows": holdout.shape[1]}
     if not fit.size or not holdout.size:
         return {**result, "failure": "The sample has too few rows."}
     result["baseline_rmse"] = _rmse(fit[FARE_ROW].mean(dtype=np.float64), holdout)
 
-    schedule = Schedule(settings.lr, settings.wd, _batch_size(fit.shape[1] + holdout.shape[1]))
+    schedule = Schedule(settings.lr, settings.wd, batch_size)
     random = np.random.default_rng(SEED)
     try:
         with np.errstate(over="raise", invalid="raise"):
@@ -134,15 +136,11 @@ def _run_trial(profile: TrainProfile, settings: Settings, fit: np.ndarray, holdo
             rmse = _rmse(np.concatenate([ForwardPass(network, block).fares for block in blocks(holdout)]), holdout)
     except ArithmeticError:
         rmse = math.nan
+    except Exception as error:
+        return {**result, "failure": f"{type(error).__name__}: {error}"}
     return {**result, "rmse": rmse} if math.isfinite(rmse) else {**result, "failure": "The fit diverged."}
 
 
-def _batch_size(sample_rows: int) -> int:
-    if sample_rows >= FULL_BATCH_SAMPLE_ROWS:
-        return TUNING_BATCH_SIZE
-    return max(TUNING_BATCH_SIZE * sample_rows // MAX_TUNING_ROWS, MIN_BATCH_SIZE)
-
-
 def _rmse(fares: np.ndarray, trips: np.ndarray) -> float:
     return float(np.sqrt(np.square(fares - trips[FARE_ROW]).mean()))
 

@@ -4,6 +4,7 @@ Every choice depends only on the rows' own values. No row can land on both sides
 run again after a failure makes the same choices.
 """
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from faremill.functions.clock import epoch_micros
 from faremill.functions.draws import key_share_below, random_bits, uniform
 from faremill.operators.joins import join_lookup
-from faremill.operators.ordering import with_random_position, with_row_key
+from faremill.operators.ordering import expand, with_random_position, with_row_key
 from faremill.operators.quantiles import Quantile, exact_quantiles
 from faremill.spec import PICKUP_TIME, SEED, TRAIN_FRACTION, TUNING_FIT_SHARE
 
@@ -21,6 +22,9 @@ SplitKind = Literal["random", "chronological", "keyed"]
 
 # Where the search for an exact cut begins: 2005 to 2035, in microseconds since 1970. It affects speed only.
 _USUAL_TIMES = (1.1e15, 2.05e15)
+# How many copies of a drawn trip the first look of `sample_about` expects to see. It sees fewer than the two that
+# it needs for one in a hundred million trips with over this many copies, and never for any other.
+GLIMPSES = 22
 
 
 def with_split(
@@ -74,17 +78,24 @@ def _side(is_valid: Column) -> Column:
 def sample_about(trips: DataFrame, wanted_rows: float, total_rows: int, seed: int = SEED) -> DataFrame:
     """About `wanted_rows` of the `total_rows` trips, each row kept independently of all others.
 
-    Rows with a `row_key` are simply filtered. Without one, copies of a trip can be told apart only by
-    counting them, so the draw is made on the trip ids alone and the few drawn trips are looked up.
+    Rows with a `row_key` are simply filtered. Without one, the copies of a trip can be told apart only by counting
+    them, which for all trips would shuffle the table. So each trip_id draws the number of its first kept copy, and
+    only trips that may have so many copies are counted. A first look finds them: the greater that number, the
+    fewer of a trip's rows it needs. Its rows grow with the sample, and only by a logarithm with the table.
     """
     if total_rows <= wanted_rows:
         return trips
-    is_drawn = uniform(random_bits(f"{seed}:sample", "row_key")) < wanted_rows / total_rows
+    chance = wanted_rows / total_rows
     if "row_key" in trips.columns:
-        return trips.where(is_drawn)
-    drawn = with_row_key(trips.select("trip_id")).where(is_drawn).groupBy("trip_id").agg(F.count("*").alias("copies"))
-    found = join_lookup(trips, drawn, ["trip_id"], salt_by=F.monotonically_increasing_id(), row_bytes=32)
-    return found.dropDuplicates(["trip_id"]).selectExpr("*", "explode(sequence(1, copies))").select(*trips.columns)
+        return trips.where(uniform(random_bits(f"{seed}:sample", "row_key")) < chance)
+
+    first_kept = F.ceil(F.log(uniform(random_bits(f"{seed}:first copy", "trip_id"))) / math.log1p(-chance))
+    glimpsed = trips.select("trip_id").where(F.rand(seed) * first_kept < GLIMPSES).groupBy("trip_id").count()
+    candidates = glimpsed.where(F.col("count") >= F.least(first_kept, F.lit(2))).drop("count")
+    found = join_lookup(trips, candidates, ["trip_id"], salt_by=F.monotonically_increasing_id(), row_bytes=32)
+    counted = found.groupBy(*trips.columns).agg((F.count("*") - first_kept + 1).alias("draws"))
+    is_drawn = (F.col("draw_no") == 0) | (uniform(random_bits(f"{seed}:sample", "trip_id", "draw_no")) < chance)
+    return expand(counted, "draws", "draw_no").where(is_drawn).select(*trips.columns)
 
 
 def holdout_split(keyed: DataFrame, fit_share: float = TUNING_FIT_SHARE, seed: int = SEED) -> DataFrame:

@@ -3,8 +3,8 @@
 The train rows are standardised, dealt at random into *loads* that fit a worker's memory budget,
 and stored once. An epoch is one or more *waves*. In a wave, each task takes the current state, steps
 through one load in mini-batches, and Spark averages the resulting states by rows. Only states travel.
-Loads and random numbers follow from the rows and the seed, not from the cluster, so a lost task or a
-restarted job arrives at the same network.
+Loads and random numbers follow from the rows' values and the seed, not from the cluster or the files,
+so a lost task, a restarted job or another layout of the same rows arrives at the same network.
 """
 
 import json
@@ -23,6 +23,7 @@ from faremill.functions.draws import random_bits
 from faremill.functions.losses import error_metrics
 from faremill.model.network import Layout, Network, embedding_width
 from faremill.model.optimizer import Optimizer, Schedule, initial_parameters
+from faremill.operators.ordering import with_row_key
 from faremill.operators.scaling import TrainProfile, standardized
 from faremill.operators.scoring import with_errors
 from faremill.operators.vectors import pack, store_blocks, sum_vectors, to_matrix, unpack
@@ -34,19 +35,12 @@ from faremill.spec import BATCH_SIZE, BATCH_SIZE_RATIO, FEATURES, SEED, TARGET
 log = logging.getLogger(__name__)
 
 EXAMPLE_COLUMNS = (*FEATURES, TARGET)
-HISTORY_COLUMNS = ("epoch", "train_rows", "train_loss", "valid_loss", "rmse")
+HISTORY_COLUMNS = ("epoch", "train_rows", "steps", "train_loss", "valid_loss", "rmse")
 
-# A wave is as wide as it can be while an epoch still has this many steps in sequence.
-STEPS_PER_EPOCH = 64
-MAX_WAVE_LOADS = 8192
-MAX_LOAD_ROWS = 32 * BATCH_SIZE
-
-# Full batches would give a smaller input too few steps to learn. Its batches shrink instead, and
-# its loads per wave and its peak rate are held within ranges in which such short fits converge.
+# The train rows at which batches reach their full size.
 FULL_BATCH_ROWS = 10_000_000
-SMALL_INPUT_LOADS = (2, 8)
-SMALL_INPUT_RATES = (0.03, 0.08)
 MIN_BATCH_SIZE = 32
+LOCAL_STEPS = 64
 
 # With files this costly to open, Spark gives each load a task of its own, however small it is.
 _ONE_TASK_PER_FILE = {"spark.sql.files.openCostInBytes": "1g"}
@@ -84,6 +78,25 @@ def new_network(profile: TrainProfile, settings: Settings, seed: int = SEED) ->
     return Network(layout, parameters, profile.means, profile.stddevs, settings.dp)
 
 
+def scaled_batch_size(rows: int, full_size: int, full_rows: int) -> int:
+    """A batch that grows in proportion to the rows up to `full_size`, so that few rows still make enough steps."""
+    return max(min(full_size * rows // full_rows, full_size), MIN_BATCH_SIZE)
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a fit trades steps in sequence for work side by side. What is None follows from the number of rows.
+
+    `batch_size` defaults to the `scaled_batch_size`. `wave_width` is the number of loads that run side by side, by
+    default a quarter of the square root of an epoch's batches, so that more rows buy both more tasks and more
+    steps. A width of 1 takes every step in sequence. States are averaged after about `local_steps` steps at most.
+    """
+
+    batch_size: int | None = None
+    wave_width: int | None = None
+    local_steps: int = LOCAL_STEPS
+
+
 @dataclass(frozen=True)
 class FitPlan:
     """How a fit is spread out: each epoch has `waves` waves of `loads` loads that run side by side."""
@@ -95,28 +108,25 @@ class FitPlan:
     seed: int = SEED
 
     @classmethod
-    def for_rows(cls, rows: int, peak_rate: float, weight_decay: float, epochs: int, budget_rows: float) -> "FitPlan":
+    def for_rows(
+        cls, rows: int, peak_rate: float, weight_decay: float, epochs: int, budget_rows: float, pace: Pace = Pace()
+    ) -> "FitPlan":
         """The plan for this many rows, of which a worker may hold `budget_rows`."""
         if epochs < 1 or budget_rows < 4 * MIN_BATCH_SIZE:
             raise ValueError(f"Training needs an epoch and memory for {4 * MIN_BATCH_SIZE} rows at the least.")
-        if rows >= FULL_BATCH_ROWS:
-            loads = min(math.ceil(rows / (STEPS_PER_EPOCH * BATCH_SIZE)), MAX_WAVE_LOADS)
-            batch_size = BATCH_SIZE
-        else:
-            loads = _clamp(rows // (2 * STEPS_PER_EPOCH * MIN_BATCH_SIZE), *SMALL_INPUT_LOADS)
-            batch_size = max(rows // (STEPS_PER_EPOCH * loads), MIN_BATCH_SIZE)
+        batch_size = pace.batch_size or scaled_batch_size(rows, BATCH_SIZE, FULL_BATCH_ROWS)
+        loads = pace.wave_width or max(1, math.ceil(math.sqrt(rows / batch_size) / 4))
         # Loads are dealt at random, so they are planned six standard deviations below the budget.
-        load_rows = min(budget_rows - 6 * math.sqrt(budget_rows), MAX_LOAD_ROWS)
+        load_rows = min(budget_rows - 6 * math.sqrt(budget_rows), pace.local_steps * batch_size)
         waves = max(1, math.ceil(rows / (loads * load_rows)))
         return cls(epochs, waves, loads, Schedule(peak_rate, weight_decay, batch_size))
 
     @classmethod
-    def for_settings(cls, rows: int, settings: Settings, epochs: int, budget_rows: float) -> "FitPlan":
-        """The plan for tuned settings. Their rate grows by the ratio of training to tuning batches."""
-        peak_rate = BATCH_SIZE_RATIO * settings.lr
-        if rows < FULL_BATCH_ROWS:
-            peak_rate = _clamp(peak_rate, *SMALL_INPUT_RATES)
-        return cls.for_rows(rows, peak_rate, settings.wd, epochs, budget_rows)
+    def for_settings(
+        cls, rows: int, settings: Settings, epochs: int, budget_rows: float, pace: Pace = Pace()
+    ) -> "FitPlan":
+        """The plan for tuned settings. Their rate grows by the ratio of full training batches to full tuning ones."""
+        return cls.for_rows(rows, BATCH_SIZE_RATIO * settings.lr, settings.wd, epochs, budget_rows, pace)
 
     @classmethod
     def from_json(cls, text: str) -> "FitPlan":
@@ -129,10 +139,6 @@ class FitPlan:
         return json.dumps(asdict(self))
 
 
-def _clamp[Number: (int, float)](value: Number, low: Number, high: Number) -> Number:
-    return min(max(value, low), high)
-
-
 def examples(trips: DataFrame, means: Sequence[float], stddevs: Sequence[float], key: Column) -> DataFrame:
     """The trips as a training loop needs them: standardised, in single precision, with a `key` to order them by."""
     scaled = trips.withColumns({"key": key, **standardized(means, stddevs)})
@@ -152,15 +158,16 @@ def unpack_examples(value: pa.BinaryScalar) -> np.ndarray:
 def stored_loads(train: DataFrame, network: Network, plan: FitPlan) -> DataFrame:
     """One row, in a file of its own, per load. Waves then read just their loads, with no further shuffle.
 
-    Rows are dealt by their distinct `monotonic_id`, so that even a flood of copies spreads evenly.
+    Rows are dealt by their values and their number among their copies, so even a flood of copies spreads evenly.
     """
 
     def packed(load_no: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         return pa.table({"load_no": [load_no[0].as_py()], "trips": pack_examples(rows)})
 
     all_loads = plan.waves * plan.loads
+    keyed = with_row_key(train.select(*EXAMPLE_COLUMNS))
     loads = (
-        examples(train, network.feature_mean, network.feature_stddev, random_bits(plan.seed, "monotonic_id"))
+        examples(keyed, network.feature_mean, network.feature_stddev, random_bits(plan.seed, "row_key"))
         .withColumn("load_no", F.pmod("key", F.lit(all_loads)).cast("int"))
         .repartitionById(min(all_loads, max(plan.loads, shuffle_partitions(train.sparkSession))), "load_no")
         .groupBy("load_no")
@@ -250,6 +257,7 @@ def fit(train: DataFrame, valid: DataFrame, start: Network, plan: FitPlan, wareh
             {
                 "epoch": F.lit(epoch.number),
                 "train_rows": F.lit(epoch.rows).cast("bigint"),
+                "steps": F.lit(epoch.optimizer.steps).cast("bigint"),
                 "train_loss": F.lit(epoch.train_loss).cast("double"),
                 "valid_loss": F.lit(valid_loss).cast("double"),
                 "rmse": F.lit(rmse).cast("double"),
@@ -262,5 +270,5 @@ def fit(train: DataFrame, valid: DataFrame, start: Network, plan: FitPlan, wareh
 
 
 def fit_history(warehouse: Warehouse) -> DataFrame:
-    """One row per finished epoch of the run's fit, with its losses and validation RMSE."""
+    """One row per finished epoch of the run's fit, with the steps in sequence so far, its losses and its RMSE."""
     return warehouse.table(warehouse.run_table("epochs")).select(*HISTORY_COLUMNS)

@@ -6,17 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.clock import month_of
-from faremill.operators.cleaning import is_plausible, plausible, plausible_once, with_calendar, with_distance
-from faremill.operators.joins import join_measured
+from faremill.operators.cleaning import plausible, plausible_once
+from faremill.operators.joins import KEY_BYTES, join_measured
 from faremill.operators.scaling import cumulative_stats, feature_summaries
 from faremill.sources.storage import materialize
 from faremill.sources.warehouse import Warehouse
-from faremill.spec import MODEL_COLUMNS, PICKUP_TIME, TRIP_VALUES
-
-# The partition that remembers the deciding correction of trips which have left the feature table.
-REMOVED = "removed"
-_KEY_BYTES = 24
-_CORRECTABLE_COLUMNS = ("trip_id", "correction_id", "corrected_at", PICKUP_TIME, *MODEL_COLUMNS, "pickup_month")
+from faremill.spec import PICKUP_TIME
 
 
 def partition_values(rows: DataFrame, value: Column | str) -> list:
@@ -39,13 +34,13 @@ def upsert(warehouse: Warehouse, name: str, changes: DataFrame, key: str, partit
         warehouse.publish(name, clustered(changes, partition), [partition])
     elif touched:
         stored = warehouse.table(name).where(F.col(partition).isin(list(touched)))
-        unchanged = _by_keys(stored, changes, key, how="left_anti")
+        unchanged = without_keys(stored, changes, key)
         warehouse.replace_partitions(name, clustered(changes, partition).unionByName(unchanged), partition, touched)
 
 
-def _by_keys(stored: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:
-    """The stored rows with or without a change. While changes are few, this spares the table a shuffle."""
-    return join_measured(stored, changes.select(key), changes.count() * _KEY_BYTES, [key], salt_by=key, how=how)
+def without_keys(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The stored rows without a change. While changes are few, this spares the table a shuffle."""
+    return join_measured(stored, changes.select(key), changes.count() * KEY_BYTES, [key], key, "left_anti")
 
 
 def add_loads(warehouse: Warehouse, name: str, trips: DataFrame) -> None:
@@ -66,61 +61,19 @@ def add_loads(warehouse: Warehouse, name: str, trips: DataFrame) -> None:
     warehouse.append(name, clustered(new, "pickup_month"), partition_by=["pickup_month"])
 
 
-def store_correctable(warehouse: Warehouse, name: str, trips: DataFrame) -> None:
-    """Start a feature table, divided by pickup month, with each plausible trip once."""
-    uncorrected = plausible_once(trips).withColumns(
-        {
-            "correction_id": F.lit(None).cast("bigint"),
-            "corrected_at": F.lit(None).cast("timestamp_ntz"),
-            "pickup_month": month_of(PICKUP_TIME),
-        }
-    )
-    warehouse.publish(name, clustered(uncorrected.select(*_CORRECTABLE_COLUMNS), "pickup_month"), ["pickup_month"])
-
-
-def merge_corrections(warehouse: Warehouse, name: str, corrections: DataFrame) -> None:
-    """Apply each trip's latest correction to a table begun by `store_correctable`, unless a later one has been.
-
-    A withdrawn or no longer plausible trip moves to the partition `REMOVED`, where its correction
-    keeps older ones from bringing it back. So corrections may come in any order and portions.
-    """
-    deciding = materialize(_deciding_corrections(corrections))
-    stored = warehouse.table(name).selectExpr(
-        "trip_id", "struct(corrected_at, correction_id) AS applied", "pickup_month AS old_month"
-    )
-    affected = _by_keys(stored, deciding, "trip_id", how="left_semi")
-    is_new = "applied.correction_id IS NULL OR struct(corrected_at, correction_id) > applied"
-    changes = materialize(deciding.join(affected, "trip_id", "left").where(is_new).drop("applied"))
-    touched = partition_values(changes, F.explode(F.array("pickup_month", "old_month")))
-    upsert(warehouse, name, changes.drop("old_month"), "trip_id", "pickup_month", touched)
-
-
-def _deciding_corrections(corrections: DataFrame) -> DataFrame:
-    """Each trip's latest correction as a row of the feature table."""
-    values = F.struct("correction_id", "corrected_at", "voided", *TRIP_VALUES)
-    booking_order = F.struct("corrected_at", "correction_id")
-    latest = corrections.groupBy("trip_id").agg(F.max_by(values, booking_order).alias("last"))
-    month = F.when(~F.col("voided") & is_plausible(), month_of(PICKUP_TIME)).otherwise(REMOVED)
-    features = with_calendar(with_distance(latest.select("trip_id", "last.*")))
-    return features.withColumn("pickup_month", month).select(*_CORRECTABLE_COLUMNS)
-
-
-def corrected_trips(warehouse: Warehouse, name: str) -> DataFrame:
-    """The trips now in a correctable table, with the correction that decided each, if any."""
-    current = warehouse.table(name).where(F.col("pickup_month") != REMOVED)
-    return current.select("trip_id", "correction_id", PICKUP_TIME, *MODEL_COLUMNS)
-
-
 def refresh_stats(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
-    """Store a summary of each whole monthly load in `trips`, and return the running statistics of all loads.
+    """Store a summary of a delivery's part of each monthly load, and return the running statistics of all loads.
 
-    Earlier loads enter only through their rows in `load_summaries`, and a load that comes again
-    replaces its own. The statistics up to the latest load are published as `current_stats`.
+    Earlier deliveries enter only through their rows in `load_summaries`. A part is known by a checksum of its trips,
+    so a month may come in any number of parts, and one that comes again counts once. The statistics up to the latest
+    load are published as `current_stats`.
     """
-    summaries = feature_summaries(plausible(trips).withColumn("load_month", month_of("received_at")), "load_month")
+    checksum = F.sum(F.xxhash64("trip_id").cast("decimal(28)")).alias("part")
+    loads = plausible(trips).withColumn("load_month", month_of("received_at"))
+    summaries = feature_summaries(loads, "load_month", beside=[checksum])
     if warehouse.exists("load_summaries"):
-        summaries = materialize(summaries)
-        summaries = summaries.unionByName(warehouse.table("load_summaries").join(summaries, "load_month", "left_anti"))
+        stored = warehouse.table("load_summaries")
+        summaries = stored.unionByName(summaries.join(stored, ["load_month", "part"], "left_anti"))
     stats = cumulative_stats(warehouse.publish("load_summaries", summaries), "load_month")
     marked = stats.withColumn("is_latest", F.expr("load_month = max(load_month) OVER (PARTITION BY feature)"))
     warehouse.publish("current_stats", marked.where("is_latest").drop("is_latest"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from faremill.functions.losses import error_metrics
 from faremill.operators.baselines import monthly_backtest, ridge_fare, with_route_fare
 from faremill.operators.fleet_lines import fleet_lines
-from faremill.operators.scaling import TrainProfile, feature_stats
 from faremill.plans.inputs import keyed_split, plausible_trips
 from faremill.sources.storage import materialize
 from faremill.sources.tables import small_table
@@ -17,10 +16,9 @@ def linear_fare_baseline(spark: SparkSession, data_dir: str, penalty: float = 0.
     """Fit a ridge model on the network's features, and predict the valid rows: the RMSE that a network must beat."""
     rows = keyed_split(spark, data_dir)
     train, valid = rows.where("split = 'train'"), rows.where("split = 'valid'")
-    profile = TrainProfile.from_stats(feature_stats(train))
-    if profile.rows < 2:
+    fare = ridge_fare(train, penalty)
+    if fare is None:
         return small_table(spark, [], f"trip_id bigint, {TARGET} double, predicted_fare double, rmse double")
-    fare = ridge_fare(train, profile, penalty)
     return _with_rmse(valid.select("trip_id", TARGET, fare.alias("predicted_fare")))
 
 

@@ -8,23 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.operators.splitting import SplitKind
-from faremill.operators.training import Fit
+from faremill.operators.training import LOCAL_STEPS, Fit, Pace
 from faremill.plans import stages
 from faremill.plans.inputs import exported_folder
 from faremill.sources.tables import small_table
 from faremill.sources.text_lines import ORIGIN
 from faremill.sources.warehouse import Warehouse
-from faremill.spec import EPOCHS, MAX_EVALS, TARGET, TRAIN_FRACTION, UTILISATION, WORKER_MEMORY
+from faremill.spec import EPOCHS, MAX_EVALS, SEED, TARGET, TRAIN_FRACTION, UTILISATION, WORKER_MEMORY
 
 log = logging.getLogger(__name__)
 
 # The options that may change when a stopped run is started again.
 FREE_OPTIONS = ("parallelism", "model_name")
+_LEAST_VALUES = {
+    **dict.fromkeys(("max_evals", "parallelism", "epochs", "worker_memory", "wave_width", "local_steps"), 1),
+    **dict.fromkeys(("tuning_batch_size", "batch_size"), 2),
+}
 
 
 @dataclass(frozen=True)
 class JobOptions:
-    """The parameters of a run. `utilisation` is the share of `worker_memory` that a load of train rows may take."""
+    """The parameters of a run.
+
+    `utilisation` is the share of `worker_memory` that a load of train rows may take, and `seed` decides which
+    settings the search draws. `Pace` explains the three options of its names. None leaves a size to the data.
+    """
 
     train_fraction: float = TRAIN_FRACTION
     split: SplitKind = "random"
@@ -34,6 +42,11 @@ class JobOptions:
     utilisation: float = UTILISATION
     worker_memory: int = WORKER_MEMORY
     model_name: str = stages.MODEL_NAME
+    seed: int = SEED
+    tuning_batch_size: int | None = None
+    batch_size: int | None = None
+    wave_width: int | None = None
+    local_steps: int = LOCAL_STEPS
 
     def __post_init__(self):
         """Refuse at once what a late stage would refuse only hours into the run."""
@@ -42,9 +55,9 @@ class JobOptions:
         for name in ("train_fraction", "utilisation"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must lie above 0 and up to 1, not at {getattr(self, name)}.")
-        for name in ("max_evals", "parallelism", "epochs", "worker_memory"):
-            if getattr(self, name) < 1:
-                raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}.")
+        for name, least in _LEAST_VALUES.items():
+            if (value := getattr(self, name)) is not None and value < least:
+                raise ValueError(f"{name} must be at least {least}, not {value}.")
 
 
 def run_fare_job(warehouse: Warehouse, path: str, options: JobOptions = JobOptions()) -> Fit:
@@ -60,8 +73,9 @@ def run_fare_job(warehouse: Warehouse, path: str, options: JobOptions = JobOptio
         raise ValueError(f"No trip in {path} is clean and on the train side, so there is nothing to train on.")
     log.info("Prepared %d train rows.", train_rows)
 
-    stages.tune(warehouse, options.max_evals, options.parallelism, options.worker_memory)
-    result = stages.train(warehouse, options.model_name, options.epochs, options.utilisation, options.worker_memory)
+    memory, pace = options.worker_memory, Pace(options.batch_size, options.wave_width, options.local_steps)
+    stages.tune(warehouse, options.max_evals, options.parallelism, memory, options.seed, options.tuning_batch_size)
+    result = stages.train(warehouse, options.model_name, options.epochs, options.utilisation, memory, pace)
     log.info("Saved the model '%s' in %s; its validation RMSE is %s.", options.model_name, warehouse.root, result.rmse)
     return result
 

@@ -1,7 +1,6 @@
 """Jobs that size memory budgets and order the trips for a training loop."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faremill.operators.batching import deal_batches, load_plans, row_memory, shuffle_epochs
 from faremill.operators.ordering import with_row_key
@@ -9,15 +8,14 @@ from faremill.operators.splitting import holdout_split
 from faremill.plans.inputs import keyed_rows, plausible_trips
 from faremill.sources.storage import materialize
 from faremill.sources.tables import read_table
-from faremill.spec import BATCH_SIZE, EPOCHS, MODEL_COLUMNS, TARGET, TUNING_BATCH_SIZE
+from faremill.spec import BATCH_SIZE, EPOCHS, TARGET, TUNING_BATCH_SIZE
 
 LOAD_ROWS = 80_000
 
 
 def measure_row_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the bytes that a train row takes in a worker, and from that the rows and loads of the default budget."""
-    train = keyed_rows(spark, data_dir, "train")
-    return row_memory(train.select(*MODEL_COLUMNS, F.monotonically_increasing_id().alias("monotonic_id")))
+    return row_memory(keyed_rows(spark, data_dir, "train"))
 
 
 def load_plan_per_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Jobs that turn trip CSV exports into typed rows."""
+"""Jobs that turn CSV files into typed rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faremill.plans.inputs import exported_folder
+from faremill.plans.inputs import exported_folder, ride_folder
 from faremill.sources.tables import read_table
-from faremill.sources.trip_csv import infer_column_types, ingest_exports, ingested_lines
+from faremill.sources.trip_csv import infer_column_types, ingest_trip_files, ingested_lines
+from faremill.sources.untyped_csv import column_summaries, ingest_untyped
 from faremill.sources.warehouse import Warehouse
 
 
@@ -15,10 +16,17 @@ def ingest_trip_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     lines and implausible values are ok too; dropping them is the business of preparation.
     """
     warehouse = Warehouse(spark, out_dir)
-    ingest_exports(exported_folder(spark, data_dir), warehouse)
+    ingest_trip_files(exported_folder(spark, data_dir), warehouse)
     return ingested_lines(warehouse)
 
 
+def ingest_untyped_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load a tree of CSV files with differing headers into the table `rides`, and summarise its inferred columns."""
+    warehouse = Warehouse(spark, out_dir)
+    ingest_untyped(ride_folder(spark, data_dir), warehouse, "rides")
+    return column_summaries(warehouse, "rides")
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each export's column types from all its lines, to show where damaged values turn a column into text."""
     return infer_column_types(read_table(spark, data_dir, "trip_lines"))

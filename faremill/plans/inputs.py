@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faremill.operators.cleaning import plausible
 from faremill.operators.splitting import SplitKind
 from faremill.plans import stages
-from faremill.sources.models import Model, newest_model
+from faremill.sources.models import Model, newest_model, required_model
 from faremill.sources.storage import scratch_folder
 from faremill.sources.tables import read_table
 from faremill.sources.text_lines import write_lines
@@ -25,6 +25,11 @@ def newest_saved_model(spark: SparkSession, data_dir: str) -> Model:
     return newest_model(read_table(spark, data_dir, "fare_models"))
 
 
+def serving_model(spark: SparkSession, data_dir: str) -> Model:
+    """The `newest_saved_model` for a job that publishes its predictions, and therefore fails without one."""
+    return required_model(read_table(spark, data_dir, "fare_models"))
+
+
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips with their side by trip id, unpublished, for jobs that need only a pass or two."""
     return stages.split_trips(read_table(spark, data_dir, "trips"))
@@ -42,6 +47,13 @@ def exported_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def ride_folder(spark: SparkSession, data_dir: str) -> str:
+    """Restore the files kept in the table ride_lines, each under its own header, and return their folder."""
+    folder = f"{scratch_folder(spark, 'rides')}/csv"
+    write_lines(read_table(spark, data_dir, "ride_lines"), folder)
+    return folder
+
+
 def prepared_run(spark: SparkSession, data_dir: str, out_dir: str | None, kind: SplitKind = "keyed") -> Warehouse:
     """Begin a run by publishing the typed trips as `train` and `valid`."""
     warehouse = Warehouse(spark, out_dir)

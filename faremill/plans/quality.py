@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faremill.operators.cleaning import (
     distance_limit,
+    distance_limits,
     faults_by_fleet,
     funnel_by_month,
     is_plausible,
@@ -62,7 +63,7 @@ def fixed_offset_audit(spark: SparkSession, data_dir: str, zone: str = CIVIL_ZON
 def distance_limit_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the distance limit at three accuracies, and count exactly the trips that each one would cut."""
     trips = read_table(spark, data_dir, "trips")
-    limits = {accuracy: distance_limit(trips, rank_error) for accuracy, rank_error in LIMIT_RANK_ERRORS.items()}
+    limits = dict(zip(LIMIT_RANK_ERRORS, distance_limits(trips, list(LIMIT_RANK_ERRORS.values()))))
     outcomes = (
         F.struct(
             F.lit(accuracy).alias("accuracy"),

@@ -15,9 +15,9 @@ from faremill.operators.scoring import (
     with_errors,
     with_prediction,
 )
-from faremill.plans.inputs import exported_folder, newest_saved_model, plausible_trips
+from faremill.plans.inputs import exported_folder, plausible_trips, serving_model
 from faremill.session import overriding
-from faremill.sources.models import ModelStore, model_batches
+from faremill.sources.models import ModelStore, model_batches, models_asked_for
 from faremill.sources.storage import materialize
 from faremill.sources.tables import read_table
 from faremill.sources.text_lines import SPLITS_BY_BYTES
@@ -28,7 +28,7 @@ from faremill.spec import PICKUP_TIME, TARGET
 
 def score_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the fare of every plausible trip with the newest model, and publish them as `predictions`."""
-    model = newest_saved_model(spark, data_dir)
+    model = serving_model(spark, data_dir)
     predictions = plausible_trips(spark, data_dir).select(
         "trip_id",
         F.lit(model.model_id).cast("bigint").alias("model_id"),
@@ -45,7 +45,7 @@ def score_trip_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     whose ride is unreadable or implausible gets no fare.
     """
     rides = read_by_header(spark, exported_folder(spark, data_dir))
-    priced = with_prediction(rides, newest_saved_model(spark, data_dir).network)
+    priced = with_prediction(rides, serving_model(spark, data_dir).network)
     predictions = priced.select("trip_id", PICKUP_TIME, TARGET, "predicted_fare")
     with overriding(spark, SPLITS_BY_BYTES):
         return Warehouse(spark, out_dir).publish("csv_predictions", predictions)
@@ -56,8 +56,9 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     A refusal's status names the first reason that applies: unknown_model, bad_input or unseen_category.
     """
-    requests = read_table(spark, data_dir, "fare_requests").dropDuplicates(["request_id"])
-    quotes = quote_requests(requests, read_table(spark, data_dir, "fare_models"))
+    requests = read_table(spark, data_dir, "fare_requests")
+    models = models_asked_for(requests, read_table(spark, data_dir, "fare_models"))
+    quotes = quote_requests(requests.dropDuplicates(["request_id"]), models)
     return Warehouse(spark, out_dir).publish("quotes", quotes.select(*QUOTE_COLUMNS))
 
 
@@ -69,7 +70,7 @@ def quote_fare_ranges(
     It covers the requests that `score_requests` quotes with the newest model. That model's errors on
     the paid trips set the margins, so the range also makes up for a change of tariff.
     """
-    model = newest_saved_model(spark, data_dir)
+    model = serving_model(spark, data_dir)
     for_this_model = F.isnull("model_id") | (F.col("model_id") == model.model_id)
     requests = read_table(spark, data_dir, "fare_requests").where(for_this_model).dropDuplicates(["request_id"])
     scorable = plausible(requests, priced=False).where(can_score(model.network))
@@ -82,7 +83,7 @@ def quote_fare_ranges(
 
 def model_input_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish, as `input_vectors`, each trip's learned embeddings and normalised features for other models to use."""
-    vector = input_vector(newest_saved_model(spark, data_dir).network)
+    vector = input_vector(serving_model(spark, data_dir).network)
     vectors = plausible_trips(spark, data_dir).select("trip_id", vector.alias("input_vector"))
     return Warehouse(spark, out_dir).publish("input_vectors", vectors)
 

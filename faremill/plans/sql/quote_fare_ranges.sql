@@ -5,6 +5,8 @@ WITH margins AS (
     FROM scored_trips
     GROUP BY kilometres
 )
-SELECT request_id, predicted_fare, predicted_fare + below AS low_fare, predicted_fare + above AS high_fare
+SELECT request_id, predicted_fare,
+    CASE WHEN below IS NOT NULL THEN list_median([2.5, predicted_fare + below, 200]) END AS low_fare,
+    CASE WHEN above IS NOT NULL THEN list_median([2.5, predicted_fare + above, 200]) END AS high_fare
 FROM model_fares LEFT JOIN margins ON kilometres = least(floor(distance_km), 20)
 WHERE kind = 'request' AND age = 1 AND predicted_fare IS NOT NULL

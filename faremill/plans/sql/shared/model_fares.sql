@@ -1,4 +1,4 @@
--- Every model's fare for every plausible trip, and the fare of the model asked for by each sound request.
+-- Every model's fare for every plausible trip and correction, and that of the model asked for by each sound request.
 WITH inputs AS (
     SELECT ride.* EXCLUDE (model_id), model.model_id, age, hidden_layers AS layers, out_weight, out_bias,
         hour_embedding[hour + 1] || am_pm_embedding[am_pm + 1] || weekday_embedding[weekday + 1] || list_transform(
@@ -8,8 +8,8 @@ WITH inputs AS (
         ) AS input_vector
     FROM measured_rides AS ride
     JOIN (fare_models AS model JOIN model_ages USING (model_id))
-        ON kind = 'trip' OR coalesce(ride.model_id = model.model_id, age = 1)
-    WHERE sound_route AND (kind = 'request' OR kind = 'trip' AND sound_fare)
+        ON kind != 'request' OR coalesce(ride.model_id = model.model_id, age = 1)
+    WHERE sound_route AND (kind = 'request' OR sound_fare)
 ), first_layer AS (
     SELECT *, list_transform(layers[1].weight, lambda w, i:
         (greatest(0, list_dot_product(w, input_vector) + layers[1].bias[i]) - layers[1].running_mean[i])

@@ -16,17 +16,18 @@ from faremill.operators.scaling import TrainProfile, feature_stats
 from faremill.operators.scoring import predicted_fare
 from faremill.operators.search import TrialRunner, run_search
 from faremill.operators.splitting import SplitKind, sample_about, with_split
-from faremill.operators.training import Fit, FitPlan, Settings, fit, new_network
+from faremill.operators.training import Fit, FitPlan, Pace, Settings, fit, new_network
 from faremill.operators.trial_logs import best_trials, finished_loss
 from faremill.sources.models import Model, ModelStore
 from faremill.sources.text_lines import ORIGIN
-from faremill.sources.trip_csv import EXPORT_SCHEMA, has_export_header, ingest_exports, read_by_header
+from faremill.sources.trip_csv import ingest_trip_files
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import (
     EPOCHS,
     MAX_EVALS,
     MODEL_COLUMNS,
     PICKUP_TIME,
+    SEED,
     TARGET,
     TRAIN_FRACTION,
     UTILISATION,
@@ -39,18 +40,9 @@ RANK_ERROR = 0.0001
 
 
 def ingest(warehouse: Warehouse, path: str) -> DataFrame:
-    """Read CSV files into the table `typed_trips`, and return it.
-
-    Trip exports are checked line by line and keep their origin. Any other layout is read by its
-    header, and its rows are told apart by a `row_key` instead.
-    """
-    if not warehouse.finished("typed_trips"):
-        if has_export_header(warehouse.spark, path):
-            ingest_exports(path, warehouse)
-        else:
-            rows = read_by_header(warehouse.spark, path)
-            known = [name for name in EXPORT_SCHEMA if name in rows.columns]
-            warehouse.publish("typed_trips", rows.select(*known, F.monotonically_increasing_id().alias("row_key")))
+    """Read CSV files, each by its own header, into `typed_trips` and `malformed_lines`, and return the former."""
+    if not warehouse.finished("typed_trips", "malformed_lines"):
+        ingest_trip_files(path, warehouse)
     return warehouse.table("typed_trips")
 
 
@@ -101,21 +93,28 @@ def draw_sample(warehouse: Warehouse, worker_memory: int = WORKER_MEMORY, train:
         return warehouse.table("sample")
     train = warehouse.table("train") if train is None else train
     total_rows = describe(warehouse, train).first().train_rows
-    sample = sample_about(train.drop("monotonic_id", PICKUP_TIME), tuning_rows(worker_memory), total_rows)
+    sample = sample_about(train.drop("monotonic_id", PICKUP_TIME), tuning_rows(train, worker_memory), total_rows)
     return warehouse.publish("sample", sample.hint("rebalance"))
 
 
-def trial_runner(warehouse: Warehouse, parallelism: int, worker_memory: int = WORKER_MEMORY) -> TrialRunner:
+def trial_runner(
+    warehouse: Warehouse, parallelism: int, worker_memory: int = WORKER_MEMORY, batch_size: int | None = None
+) -> TrialRunner:
     """A runner for trials on the published sample, scaled by the published statistics."""
     profile = TrainProfile.from_stats(describe(warehouse))
-    return TrialRunner(draw_sample(warehouse, worker_memory), profile, parallelism)
+    return TrialRunner(draw_sample(warehouse, worker_memory), profile, parallelism, batch_size)
 
 
 def tune(
-    warehouse: Warehouse, max_evals: int = MAX_EVALS, parallelism: int = 1, worker_memory: int = WORKER_MEMORY
+    warehouse: Warehouse,
+    max_evals: int = MAX_EVALS,
+    parallelism: int = 1,
+    worker_memory: int = WORKER_MEMORY,
+    seed: int = SEED,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Search for settings, publish the winner's as `best_settings`, and return the log of all trials."""
-    trials = run_search(trial_runner(warehouse, parallelism, worker_memory), warehouse, max_evals)
+    trials = run_search(trial_runner(warehouse, parallelism, worker_memory, batch_size), warehouse, max_evals, seed)
     warehouse.publish("best_settings", trials.where("is_best").select(*SETTINGS).coalesce(1))
     return trials
 
@@ -141,14 +140,16 @@ def train(
     epochs: int = EPOCHS,
     utilisation: float = UTILISATION,
     worker_memory: int = WORKER_MEMORY,
+    pace: Pace = Pace(),
 ) -> Fit:
     """Fit a new network with the best settings to all train rows, validate it and save it under the name.
 
     The saved network has the average vector for category values beyond those of the train rows.
     """
     profile, settings = TrainProfile.from_stats(describe(warehouse)), best_settings(warehouse)
-    plan = FitPlan.for_settings(profile.rows, settings, epochs, rows_within(worker_memory, utilisation))
-    result = fit(warehouse.table("train"), warehouse.table("valid"), new_network(profile, settings), plan, warehouse)
+    rows = warehouse.table("train")
+    plan = FitPlan.for_settings(profile.rows, settings, epochs, rows_within(rows, worker_memory, utilisation), pace)
+    result = fit(rows, warehouse.table("valid"), new_network(profile, settings), plan, warehouse)
     ModelStore(warehouse).save(Model(model_name, result.network.covering_all_categories()))
     return result
 

@@ -39,7 +39,7 @@ def train_chronological_model(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def training_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = EPOCHS) -> DataFrame:
-    """Train as `train_fare_model` does, and list each epoch's rows, losses and RMSE, to judge how many pay off."""
+    """Train as `train_fare_model` does, and list each epoch's rows, steps and losses, to judge how many pay off."""
     warehouse = trainable_run(spark, data_dir, out_dir, "keyed")
     stages.train(warehouse, epochs=epochs)
     return fit_history(warehouse)
@@ -64,7 +64,7 @@ def learning_curve(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def _fit_and_judge(train: DataFrame, valid: DataFrame, profile: TrainProfile, settings: Settings) -> tuple:
     """The RMSE and mean absolute error of a new network, and the mean absolute error of the mean fare."""
-    plan = FitPlan.for_settings(profile.rows, settings, EPOCHS, rows_within())
+    plan = FitPlan.for_settings(profile.rows, settings, EPOCHS, rows_within(train))
     network = fitted(train, new_network(profile, settings), plan).covering_all_categories()
     baseline_mae = F.avg(F.abs(F.col(TARGET) - profile.mean_fare))
     return tuple(with_errors(valid, network).agg(*error_metrics("rmse", "mae"), baseline_mae).collect()[0])
@@ -76,7 +76,7 @@ def warm_start_retrain(spark: SparkSession, data_dir: str, out_dir: str | None =
     train, valid = (warehouse.table(side).where(can_score(old.network)) for side in ("train", "valid"))
     network = old.network
     if rows := train.count():
-        plan = FitPlan.for_rows(rows, RETRAIN_RATE, RETRAIN_DECAY, EPOCHS, rows_within())
+        plan = FitPlan.for_rows(rows, RETRAIN_RATE, RETRAIN_DECAY, EPOCHS, rows_within(train))
         network = fit(train, valid, old.network, plan, warehouse).network
         ModelStore(warehouse).save(old, Model(f"{old.name}_retrained", network))
     return valid.select(

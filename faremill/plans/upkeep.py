@@ -11,24 +11,26 @@ from pyspark.sql import functions as F
 
 from faremill.functions.clock import month_of
 from faremill.operators.cleaning import plausible
-from faremill.operators.upkeep import add_loads, corrected_trips, merge_corrections, refresh_stats, store_correctable
-from faremill.sources.tables import read_table
+from faremill.operators.corrections import compact_records, corrected_trips, is_record_table, merge_records
+from faremill.operators.upkeep import add_loads, refresh_stats
+from faremill.sources.storage import Files
+from faremill.sources.tables import read_table, table_path
 from faremill.sources.warehouse import Warehouse
 
 KeptTable = Literal["corrected_trips", "monthly_trips", "current_stats"]
 
 
 def apply_delivery(warehouse: Warehouse, table: KeptTable, data_dir: str) -> None:
-    """Bring a table up to date with the trips in `data_dir`, which for `current_stats` must be whole monthly loads.
-
-    `corrected_trips` begins with the trips of its first delivery, and takes the corrections of each.
-    """
+    """Bring a table up to date with the trips in `data_dir`. `corrected_trips` takes trips, corrections or both."""
     spark = warehouse.spark
     match table:
         case "corrected_trips":
-            if not warehouse.exists(table):
-                store_correctable(warehouse, table, read_table(spark, data_dir, "trips"))
-            merge_corrections(warehouse, table, read_table(spark, data_dir, "trip_corrections"))
+            files = Files(spark, data_dir)
+            delivered = [name for name in ("trips", "trip_corrections") if files.exists(table_path(data_dir, name))]
+            if not delivered:
+                raise FileNotFoundError(f"There are neither trips nor corrections in {data_dir}.")
+            for name in delivered:
+                merge_records(warehouse, table, read_table(spark, data_dir, name))
         case "monthly_trips":
             add_loads(warehouse, table, read_table(spark, data_dir, "trips"))
         case "current_stats":
@@ -37,11 +39,19 @@ def apply_delivery(warehouse: Warehouse, table: KeptTable, data_dir: str) -> Non
             raise ValueError(f"Unknown table: {table!r}.")
 
 
+def compact_table(warehouse: Warehouse, table: str) -> None:
+    """Gather the many versions of a growing table into one, settling its corrections if it has any."""
+    if is_record_table(warehouse, table):
+        compact_records(warehouse, table)
+    else:
+        warehouse.compact(table)
+
+
 def merge_trip_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the plausible trips as `corrected_trips`, then merge corrections, additions and withdrawals into it."""
     warehouse = Warehouse(spark, out_dir)
-    for _ in range(2):
-        apply_delivery(warehouse, "corrected_trips", data_dir)
+    for delivery in ("trips", "trip_corrections", "trip_corrections"):
+        merge_records(warehouse, "corrected_trips", read_table(spark, data_dir, delivery))
     return corrected_trips(warehouse, "corrected_trips")
 
 

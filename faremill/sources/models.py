@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faremill.model.network import EMBEDDINGS, Layout, Network
-from faremill.sources.storage import Files
+from faremill.sources.storage import Files, materialize
 from faremill.sources.tables import SCHEMAS, read_table, table_path
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import CONTINUOUS
@@ -103,6 +103,20 @@ def newest_model(models: DataFrame) -> Model:
     return newest_models(models, 1)[0]
 
 
+def required_model(models: DataFrame) -> Model:
+    """The newest model, for a job that stores predictions and must not replace them by a stand-in's."""
+    row = newest_first(models).first()
+    if row is None:
+        raise LookupError("There is no saved model to predict with.")
+    return Model.from_row(row)
+
+
+def models_asked_for(requests: DataFrame, models: DataFrame) -> DataFrame:
+    """The models that the requests name, and the newest, which serves those that name none."""
+    asked = requests.select("model_id").distinct().union(newest_first(models).select("model_id").limit(1))
+    return materialize(models.join(asked, "model_id", "left_semi"))
+
+
 def model_batches(models: DataFrame, max_bytes: int = MODEL_BATCH_BYTES) -> Iterator[dict[int, Network]]:
     """All networks by id, in batches of at most `max_bytes` that can each be sent to the executors.
 

@@ -1,7 +1,7 @@
 """The input tables. Each is Parquet, a file or a folder, at `<data_dir>/<name>.parquet`.
 
 Times are UTC and stored without a zone. Records may be delivered more than once; rows with
-the same value in a table's first column are then copies (in trip_lines, the first two columns).
+the same value in a table's first column are then copies (in the tables of lines, the first two columns).
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ _NORM = "gamma: array<double>, beta: array<double>, running_mean: array<double>,
 SCHEMAS = {
     "trips": f"trip_id bigint, fare_amount double, {_RIDE}, fleet_id bigint, received_at timestamp_ntz, remark string",
     "trip_lines": "file_name string, line_no bigint, line_text string",
+    "ride_lines": "file_name string, line_no bigint, line_text string",
     "trip_corrections": f"""
         correction_id bigint, trip_id bigint, corrected_at timestamp_ntz, voided boolean, fare_amount double, {_RIDE}
     """,

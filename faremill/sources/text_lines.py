@@ -4,15 +4,18 @@ Spark reads a large file in parallel splits and writes one in parts, and it numb
 functions keep every line's origin across both, without passing a whole file through one task.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faremill.operators.joins import join_lookup
 from faremill.session import overriding
-from faremill.sources.storage import Files
+from faremill.sources.storage import Files, materialize
 
 ORIGIN = ("file_name", "line_no")
 
@@ -25,13 +28,16 @@ _LINE_END = "\r\n"
 # Parsing text costs far more than opening its file. By Spark's usual estimate, many small files
 # would take up most tasks and leave the large ones to share the rest.
 SPLITS_BY_BYTES = {"spark.sql.files.openCostInBytes": "128k"}
+# Spark would sort the lines of a task that reads more than 128 splits, to find the first of each.
+_SPLITS_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 2**16}
 
 
-def write_lines(lines: DataFrame, folder: str, header: str, within: str | None = None) -> None:
+def write_lines(lines: DataFrame, folder: str, header: str | None = None, within: str | None = None) -> None:
     """Lay lines out as files whose line 1 is a header, in subfolders by the column `within` if given.
 
-    Every piece is a complete file that starts with a header. A missing line number becomes an empty
-    line, which keeps later lines in place. Without any lines, there is one file with the header alone.
+    Every piece is a complete file that starts with the `header` of all files, or else with that of its own.
+    A missing line number becomes an empty line, which keeps later lines in place. Without any lines,
+    there is one file with nothing but the given header.
     """
     # No piece is more than half a core's share of the work, within limits that keep files of a useful size.
     share = lines.count() // (2 * lines.sparkSession.sparkContext.defaultParallelism)
@@ -40,8 +46,15 @@ def write_lines(lines: DataFrame, folder: str, header: str, within: str | None =
     encoded_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
     folders = [within, "piece"] if within else ["piece"]
 
+    if header is None:
+        headers = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header")
+        header_bytes = 64 + F.octet_length("file_name") + F.octet_length("header")
+        lines = join_lookup(lines, headers, ["file_name"], salt_by="line_no", row_bytes=header_bytes, how="left")
+    else:
+        lines = lines.withColumn("header", F.lit(header))
+
     previous_no = F.lag("line_no").over(Window.partitionBy(*folders).orderBy("line_no"))
-    added_header = F.when(previous_no.isNull() & (F.col("line_no") > 1), header + _LINE_END)
+    added_header = F.when(previous_no.isNull() & (F.col("line_no") > 1), F.concat("header", F.lit(_LINE_END)))
     missing_lines = F.col("line_no") - F.coalesce(previous_no, lines_before + 1) - 1
     text = F.concat_ws("", added_header, F.repeat(F.lit(_LINE_END), missing_lines.cast("int")), "line_text")
     (
@@ -54,19 +67,7 @@ def write_lines(lines: DataFrame, folder: str, header: str, within: str | None =
     )
     files = Files(lines.sparkSession, folder)
     if not files.names(folder):
-        files.write_text(f"{folder}/{within}=0/empty.csv" if within else f"{folder}/empty.csv", header)
-
-
-@contextmanager
-def numbered_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
-    """Every line of a file, or of all files below a folder, for use inside the block.
-
-    Spark sizes splits by the cores that it has at the moment. The block holds that number still, so
-    that both scans of `number_lines` see the same splits even if executors come and go.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    with overriding(spark, {**SPLITS_BY_BYTES, "spark.sql.files.minPartitionNum": cores}):
-        yield number_lines(text_with_origin(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
+        files.write_text(f"{folder}/{within}=0/empty.csv" if within else f"{folder}/empty.csv", header or "")
 
 
 def text_with_origin(text: DataFrame) -> DataFrame:
@@ -78,43 +79,84 @@ def text_with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Turn rows of `text_with_origin` into (file_name, line_no, line_text).
+@dataclass(frozen=True)
+class TextFiles:
+    """Files whose lines can be numbered, each known by its path below a root as `file_name`.
 
-    A line's number is its place in its split plus the lines of the file's earlier splits. A first
-    scan counts those, so only one row per split is shuffled and the text is never copied.
+    A line's number is its place in its split plus the lines of the file's earlier splits. A first scan counts
+    those and picks up each file's header, so only one row per split is shuffled and the text is never copied.
     """
-    marks = {"serial": F.monotonically_increasing_id(), "split_id": F.xxhash64("path", "split_start")}
-    marked = text.withColumns(marks)
-    splits = marked.groupBy("path", "split_start", "split_id").agg(
-        F.count("*").alias("split_lines"), F.min("serial").alias("first_serial")
-    )
-    file_name, earlier_pieces = _piece_of(F.col("path"))
-    earlier_splits = F.expr("sum(split_lines) OVER (PARTITION BY path ORDER BY split_start) - split_lines")
-    offsets = splits.select(
-        "split_id",
-        "split_lines",
-        "first_serial",
-        file_name.alias("file_name"),
-        (earlier_pieces + earlier_splits + 1).alias("first_line_no"),
-        ((earlier_pieces > 0) & (earlier_splits == 0)).alias("repeats_header"),
-    )
 
-    offset_bytes = 64 + F.octet_length("file_name")
-    joined = join_lookup(marked, offsets, ["split_id"], salt_by="serial", row_bytes=offset_bytes, how="left")
-    line_no = """
-        IF(serial >= first_serial AND serial < first_serial + split_lines, first_line_no + serial - first_serial,
-            raise_error('The files changed, or were split differently, between two scans.'))
+    _text: DataFrame
+    _splits: DataFrame
+
+    @classmethod
+    def of(cls, text: DataFrame, root: str) -> "TextFiles":
+        """Make the first scan over rows of `text_with_origin`."""
+        marks = {"serial": F.monotonically_increasing_id(), "split_id": F.xxhash64("path", "split_start")}
+        marked = text.withColumns(marks)
+        # Only beside a collecting aggregate does Spark pick a string from each group without sorting the rows.
+        splits = marked.groupBy("path", "split_id").agg(
+            F.collect_set("split_start")[0].alias("split_start"),
+            F.min_by("line_text", "serial").alias("first_text"),
+            F.count("*").alias("split_lines"),
+            F.min("serial").alias("first_serial"),
+        )
+        file_name, earlier_pieces = _piece_of(F.col("path"), _depth(text.sparkSession, root))
+        so_far = Window.partitionBy("path").orderBy("split_start")
+        earlier_splits = F.sum("split_lines").over(so_far) - F.col("split_lines")
+        offsets = splits.select(
+            "split_id",
+            "split_lines",
+            "first_serial",
+            file_name.alias("file_name"),
+            F.first("first_text").over(so_far).alias("header"),
+            (earlier_pieces + earlier_splits + 1).alias("first_line_no"),
+            ((earlier_pieces > 0) & (earlier_splits == 0)).alias("repeats_header"),
+        )
+        with overriding(text.sparkSession, _SPLITS_IN_MEMORY):
+            return cls(marked, materialize(offsets))
+
+    def headers(self) -> DataFrame:
+        """The `file_name` and the `header`, line 1, of every file that is not empty."""
+        return self._splits.where("first_line_no = 1").select("file_name", "header")
+
+    def lines(self, **of_header: Column) -> DataFrame:
+        """Every line as (file_name, line_no, line_text), and further columns that are derived from its `header`."""
+        splits = self._splits.withColumns(of_header)
+        split_bytes = 64 + F.octet_length("file_name") + 8 * len(of_header) * F.octet_length("header")
+        joined = join_lookup(self._text, splits, ["split_id"], salt_by="serial", row_bytes=split_bytes, how="left")
+        line_no = """
+            IF(serial >= first_serial AND serial < first_serial + split_lines, first_line_no + serial - first_serial,
+                raise_error('The files changed, or were split differently, between two scans.'))
+        """
+        own_lines = joined.where("(repeats_header AND serial = first_serial) IS NOT TRUE")
+        return own_lines.selectExpr("file_name", f"{line_no} AS line_no", "line_text", *of_header)
+
+
+@contextmanager
+def text_files(spark: SparkSession, path: str) -> Iterator[TextFiles]:
+    """A file, or all files below a folder, for use inside the block.
+
+    Spark sizes splits by the cores that it has at the moment. The block holds that number still, so
+    that all scans see the same splits even if executors come and go.
     """
-    own_lines = joined.where("(repeats_header AND serial = first_serial) IS NOT TRUE")
-    return own_lines.selectExpr("file_name", f"{line_no} AS line_no", "line_text")
+    cores = spark.sparkContext.defaultParallelism
+    with overriding(spark, {**SPLITS_BY_BYTES, "spark.sql.files.minPartitionNum": cores}):
+        yield TextFiles.of(text_with_origin(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)), path)
+
+
+def _depth(spark: SparkSession, root: str) -> int:
+    """The number of names in the root's full path, up to the first that is a glob pattern."""
+    path = unquote(urlsplit(Files(spark, root).uri(root)).path).rstrip("/")
+    return re.split(r"[*?\[{]", f"{path}/")[0].count("/") - 1
 
 
-def _piece_of(path: Column) -> tuple[Column, Column]:
+def _piece_of(uri: Column, root_depth: int) -> tuple[Column, Column]:
     """The name of the file that a path holds all or a piece of, and the data lines in its earlier pieces."""
-    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
     lines_before = F.regexp_extract(path, _PIECE_PATH, 1).try_cast("bigint")
     # A piece's name is encoded once by `write_lines` and once more by Spark's folder naming.
     piece_name = F.url_decode(F.url_decode(F.regexp_extract(path, _PIECE_PATH, 2)))
-    own_name = F.substring_index(path, "/", -1)
+    own_name = F.regexp_replace(path, f"^/([^/]+/){{0,{root_depth}}}", "")
     return F.when(lines_before.isNull(), own_name).otherwise(piece_name), F.coalesce(lines_before, F.lit(0))

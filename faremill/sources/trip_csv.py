@@ -1,12 +1,23 @@
 """Trip CSV files: strict ingestion of trip exports, lenient reading of other layouts, and type inference."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.functions.csv_fields import fits_types, split_fields, typed, unquoted, written_as
-from faremill.sources.text_lines import ORIGIN, numbered_lines
+from faremill.functions.csv_fields import (
+    column_names,
+    common_type,
+    fits_types,
+    named_field,
+    narrowest_type,
+    split_fields,
+    typed,
+    unquoted,
+)
+from faremill.sources.text_lines import ORIGIN, TextFiles, text_files
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import PICKUP_TIME, TRIP_VALUES
 
@@ -25,10 +36,22 @@ EXPORT_SCHEMA = {
 EXPORT_HEADER = ",".join(EXPORT_SCHEMA)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def check_headers(files: TextFiles, required: Sequence[str] = ()) -> None:
+    """Refuse, by its name, the first file whose header is unreadable, repeats a name or lacks a required one."""
+    names = F.col("names")
+    named = files.headers().select("file_name", "header", column_names(F.col("header")).alias("names"))
+    complete = (F.array_contains(names, name) for name in required)
+    sound = reduce(and_, complete, F.size(F.array_distinct(names)) == F.size(names))
+    if unsound := named.where(names.isNull() | ~sound).orderBy("file_name").first():
+        missing = [name for name in required if name not in (unsound.names or required)]
+        fault = f"lacks the columns {', '.join(missing)}" if missing else "does not name distinct columns"
+        raise ValueError(f"The header of {unsound.file_name} {fault}: {unsound.header[:200]}")
+
+
+def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Type the data lines of trip exports, and say in `ok` whether each one, on its own, fits the schema.
 
-    Headers in line 1 and empty lines are skipped. A malformed line keeps its text and gets no values.
+    Headers in line 1 and empty lines are skipped. The values of a malformed line mean nothing.
     """
     *value_columns, text_column = EXPORT_SCHEMA
     line = F.col("line_text")
@@ -41,28 +64,57 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.where("line_no > 1 AND line_text != ''")
         .withColumn("head", head)
         .withColumns({"fields": fields, "last_field": F.expr("substr(line_text, octet_length(head) + 2)")})
-        .withColumns({**values, text_column: unquoted("last_field")})
+        .withColumns({**values, text_column: unquoted(F.col("last_field"))})
         .withColumn("ok", F.expr(" AND ".join(["fields IS NOT NULL", *all_converted])))
-        .selectExpr(
+    )
+
+
+def parse_named_lines(lines: DataFrame) -> DataFrame:
+    """As `parse_export_lines`, for lines in any layout that come with their `header` and its `names`.
+
+    Such a line is malformed if it repeats the header or its fields do not fit it. A value that cannot be read
+    becomes null, which makes cleaning drop its trip, and a time without a zone is taken as UTC.
+    """
+    fields = {name: named_field(F.col("fields"), F.col("names"), name) for name in EXPORT_SCHEMA}
+    texts = data_fields(lines).withColumns(fields).withColumns({name: unquoted(F.col(name)) for name in fields})
+    return _leniently_typed(texts)
+
+
+def data_fields(lines: DataFrame) -> DataFrame:
+    """The lines after the `header` that are not empty, with their `fields` and whether these are `ok` for `names`."""
+    fitting = "line_text != header AND fields IS NOT NULL AND size(fields) = size(names)"
+    data = lines.where("line_no > 1 AND line_text != ''")
+    return data.withColumn("fields", split_fields(F.col("line_text"))).withColumn("ok", F.expr(fitting))
+
+
+def ingest_lines(files: TextFiles, warehouse: Warehouse, batch_id: int | None = None) -> None:
+    """Store the ok lines in the table `typed_trips`, and the others, with their text, in `malformed_lines`.
+
+    Each file is read by its own header, which must name the trip values. Trip exports are checked strictly.
+    """
+    check_headers(files, TRIP_VALUES)
+    names = column_names(F.col("header"))
+    is_export = names == F.lit(list(EXPORT_SCHEMA))
+    layouts = {row[0] for row in files.headers().select(is_export).distinct().collect()} or {True}
+
+    def parsed(exports: bool) -> DataFrame:
+        lines = files.lines(header=F.col("header"), names=names, other_layout=is_export != exports)
+        parse = parse_export_lines if exports else parse_named_lines
+        return parse(lines.where("other_layout IS NOT TRUE")).selectExpr(
             *ORIGIN,
-            "ok",
             *(f"IF(ok, {name}, NULL) AS {name}" for name in EXPORT_SCHEMA),
             "IF(ok, NULL, line_text) AS line_text",
+            "IF(ok, 'typed_trips', 'malformed_lines') AS target",
         )
-    )
-
 
-def ingest_lines(lines: DataFrame, warehouse: Warehouse, batch_id: int | None = None) -> None:
-    """Store the ok lines in the table `typed_trips`, and the others, with their text, in `malformed_lines`."""
     tables = {"typed_trips": (*ORIGIN, *EXPORT_SCHEMA), "malformed_lines": (*ORIGIN, "line_text")}
-    routed = parse_lines(lines).withColumn("target", F.expr("IF(ok, 'typed_trips', 'malformed_lines')"))
-    warehouse.route(routed.drop("ok"), "target", tables, batch_id)
+    warehouse.route(reduce(DataFrame.union, map(parsed, layouts)), "target", tables, batch_id)
 
 
-def ingest_exports(path: str, warehouse: Warehouse) -> None:
-    """`ingest_lines` for the trip export at a path, or for all exports below it."""
-    with numbered_lines(warehouse.spark, path) as lines:
-        ingest_lines(lines, warehouse)
+def ingest_trip_files(path: str, warehouse: Warehouse) -> None:
+    """`ingest_lines` for the CSV file at a path, or for all files below it."""
+    with text_files(warehouse.spark, path) as files:
+        ingest_lines(files, warehouse)
 
 
 def ingested_lines(warehouse: Warehouse) -> DataFrame:
@@ -72,17 +124,12 @@ def ingested_lines(warehouse: Warehouse) -> DataFrame:
     return ok.unionByName(malformed, allowMissingColumns=True)
 
 
-def has_export_header(spark: SparkSession, path: str) -> bool:
-    """Whether the CSV files at the path have exactly the columns of a trip export, judging by the first."""
-    first_line = spark.read.text(path, recursiveFileLookup=True).first()
-    return first_line is None or first_line.value.replace('"', "") == EXPORT_HEADER
-
-
 def read_by_header(
     spark: SparkSession, path: str, required: Sequence[str] = TRIP_VALUES, infer_types: bool = False
 ) -> DataFrame:
-    """CSV files of any layout whose header names the `required` columns, read by Spark's own CSV reader.
+    """CSV files of any one layout whose header names the `required` columns, read by Spark's own CSV reader.
 
+    A file with another header than the first makes the read fail with its name.
     Columns of a trip export get its types, and others stay text. A value that cannot be read becomes
     null, which makes cleaning drop its trip. A time without a zone is taken as UTC. `infer_types`
     lets Spark guess the number types of all columns, at the price of a second pass over the files.
@@ -92,7 +139,10 @@ def read_by_header(
     rows = spark.read.options(**options).csv(path, header=True, inferSchema=infer_types, recursiveFileLookup=True)
     if missing := [name for name in required if name not in rows.columns]:
         raise ValueError(f"The CSV header at {path} lacks the columns {', '.join(missing)}.")
+    return _leniently_typed(rows)
+
 
+def _leniently_typed(rows: DataFrame) -> DataFrame:
     values = {name: F.col(name).try_cast(kind) for name, kind in EXPORT_SCHEMA.items() if name in rows.columns}
     return rows.withColumns({**values, PICKUP_TIME: _utc_time(F.col(PICKUP_TIME).cast("string"))})
 
@@ -112,40 +162,25 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     values = (
         lines.withColumn("fields", split_fields(F.col("line_text")))
         .selectExpr("file_name", "line_no", "size(fields) AS width", "posexplode(fields) AS (place, field)")
-        .withColumn("text", unquoted("field"))
-    )
-    narrowest_type = (
-        F.when(written_as("text", "bigint") & typed("text", "bigint").isNotNull(), "bigint")
-        .when(written_as("text", "double"), "double")
-        .when(written_as("text", "timestamp_ntz") & typed("text", "timestamp_ntz").isNotNull(), "timestamp")
+        .withColumn("text", unquoted(F.col("field")))
     )
     keys = ["file_name", "width", "place"]
     counts = (
         values.where("line_no > 1")
-        .withColumn("kind", narrowest_type)
+        .withColumn("kind", narrowest_type("text"))
         .groupBy(*keys)
         .agg(
             F.expr("count(text) AS filled_values"),
             F.expr("count_if(text IS NULL) AS empty_values"),
-            F.expr("count_if(kind = 'bigint') AS bigints"),
-            F.expr("count_if(kind = 'double') AS doubles"),
-            F.expr("count_if(kind = 'timestamp') AS timestamps"),
+            common_type("kind").alias("inferred_type"),
         )
     )
-    inferred_type = """
-        CASE nullif(filled_values, 0)
-            WHEN bigints THEN 'bigint'
-            WHEN bigints + doubles THEN 'double'
-            WHEN timestamps THEN 'timestamp'
-            ELSE 'string'
-        END
-    """
     headers = values.where("line_no = 1")
     return headers.join(counts, keys, "left").selectExpr(
         "file_name",
         "place + 1 AS position",
         "coalesce(text, '') AS column_name",
-        f"{inferred_type} AS inferred_type",
+        "coalesce(inferred_type, 'string') AS inferred_type",
         "coalesce(filled_values, 0) AS filled_values",
         "coalesce(empty_values, 0) AS empty_values",
     )

@@ -8,7 +8,7 @@ and nothing is ever overwritten or deleted. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,8 +23,8 @@ _COMMIT_FILE = "_commit.json"
 class Commit:
     """What a complete write records about itself.
 
-    An `appended` version adds to all earlier ones. Any other replaces them, but for the partition
-    folders that it lists as `kept`.
+    An `appended` version adds to the earlier ones from `since` on. Any other replaces them, but for the
+    partition folders that it lists as `kept`.
     """
 
     version: int
@@ -34,6 +34,8 @@ class Commit:
     appended: bool = False
     batch_id: int | None = None
     kept: list[str] = field(default_factory=list)
+    since: int = 0
+    partition_by: list[str] = field(default_factory=list)
 
     @property
     def folder(self) -> str:
@@ -75,7 +77,19 @@ class Warehouse:
         A stream's `batch_id` takes effect only once. A repeated batch is still computed, because the
         stream saves its state only while that happens.
         """
-        self._append(name, self._write(name, rows, partition_by), rows.schema, batch_id)
+        self._append(name, self._write(name, rows, partition_by), rows.schema, batch_id, partition_by)
+
+    def compact(self, name: str, rows: DataFrame | None = None) -> None:
+        """Rewrite an append-only table as one version, or as `rows` that mean the same. Appends go on from there.
+
+        The folders of earlier versions are no longer read, and may be removed once their readers are done.
+        """
+        stored, last = self.table(name), self.last_commit(name)
+        if not last.appended:
+            raise ValueError(f"The table '{name}' is published by replacement, so there is nothing to compact.")
+        content = stored.hint("rebalance", *last.partition_by) if rows is None else rows
+        written, version = self._write(name, content, last.partition_by), last.version + 1
+        self._commit(name, written, replace(last, version=version, since=version))
 
     def route(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]], batch_id: int | None = None) -> None:
         """In one pass, write each row to the table that its column `by` names, with that table's columns.
@@ -98,20 +112,20 @@ class Warehouse:
         kept = [folder for folder in self._partition_folders(name) if folder.split("/")[-1] not in replaced]
         self._replace(name, self._write(name, rows, [column]), rows.schema, kept)
 
-    def table(self, name: str) -> DataFrame:
-        """The table as of its last complete write."""
+    def table(self, name: str, since: int = 0) -> DataFrame:
+        """The table as of its last complete write; of an append-only one, what the versions from `since` on hold."""
         commit = self.last_commit(name)
         if commit is None:
             raise LookupError(f"No complete table '{name}' in {self.root}.")
         base = f"{self.root}/{name}"
+        schema = StructType.fromJson(commit.schema).add("version", "long")
+        reader = self.spark.read.schema(schema).option("basePath", base)
         if commit.appended:
-            paths = [base]
-        elif commit.kept:
-            paths = [f"{base}/{folder}" for folder in self._partition_folders(name)]
+            rows = reader.parquet(base).where(f"version BETWEEN {max(since, commit.since)} AND {commit.version}")
         else:
-            paths = [f"{base}/{commit.folder}"]
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema)).option("basePath", base)
-        return reader.parquet(*paths).drop("version")
+            folders = self._partition_folders(name) if commit.kept else [commit.folder]
+            rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        return rows.drop("version")
 
     def register(self, *names: str) -> None:
         """Expose tables to Spark SQL as temporary views of the same names."""
@@ -151,7 +165,9 @@ class Warehouse:
         commit = Commit(self.next_version(name), self.run_id, self.attempt, schema.jsonValue(), kept=list(kept))
         self._commit(name, written, commit)
 
-    def _append(self, name: str, written: str, schema: StructType, batch_id: int | None) -> None:
+    def _append(
+        self, name: str, written: str, schema: StructType, batch_id: int | None, partition_by: Sequence[str] = ()
+    ) -> None:
         last = self.last_commit(name)
         if last and not last.appended:
             raise ValueError(f"The table '{name}' is published by replacement, so nothing can be appended to it.")
@@ -160,9 +176,9 @@ class Warehouse:
             if batch_id < last.batch_id:
                 raise ValueError(f"The table '{name}' holds batch {last.batch_id}, but the stream is at {batch_id}.")
             return
-        version = last.version + 1 if last else 0
+        version, since = (last.version + 1, last.since) if last else (0, 0)
         commit = Commit(version, self.run_id, self.attempt, schema.jsonValue(), appended=True, batch_id=batch_id)
-        self._commit(name, written, commit)
+        self._commit(name, written, replace(commit, since=since, partition_by=list(partition_by)))
 
     def _commit(self, name: str, written: str, commit: Commit) -> None:
         if self._before_commit:

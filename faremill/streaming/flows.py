@@ -17,15 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 from faremill.functions.losses import error_sums, pooled_error_metrics
 from faremill.model.network import Network
 from faremill.operators.cleaning import plausible
+from faremill.operators.corrections import merge_records
 from faremill.operators.matching import completed_matches, ledger_entries
+from faremill.operators.monthly_stats import COUNTED_COLUMNS, follow_records
 from faremill.operators.scaling import feature_summaries
-from faremill.operators.scoring import QUOTE_COLUMNS, quote_requests, with_errors
+from faremill.operators.scoring import QUOTE_COLUMNS, predicted_fare, quote_requests, with_errors
 from faremill.operators.splitting import keyed_side
 from faremill.operators.trial_logs import finished_loss, winner
-from faremill.operators.upkeep import clustered, partition_values, upsert
+from faremill.operators.upkeep import partition_values, upsert
 from faremill.session import overriding
+from faremill.sources.models import models_asked_for
 from faremill.sources.storage import materialize
-from faremill.sources.text_lines import SPLITS_BY_BYTES, number_lines, text_with_origin
+from faremill.sources.text_lines import SPLITS_BY_BYTES, TextFiles, text_with_origin
 from faremill.sources.trip_csv import ingest_lines
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import MODEL_COLUMNS, PICKUP_TIME, TARGET
@@ -86,11 +89,11 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return stream.where(first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
-def ingest_exports(text: DataFrame, warehouse: Warehouse) -> Flow:
-    """From a text stream of trip exports, append ok lines to `typed_trips` and the rest to `malformed_lines`."""
+def ingest_exports(text: DataFrame, root: str, warehouse: Warehouse) -> Flow:
+    """From a text stream of CSV files below `root`, append ok lines to `typed_trips`, the rest to `malformed_lines`."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        ingest_lines(number_lines(batch), warehouse, batch_id)
+        ingest_lines(TextFiles.of(batch, root), warehouse, batch_id)
 
     return Flow("ingest_exports", warehouse, text_with_origin(text), store, settings=SPLITS_BY_BYTES)
 
@@ -119,7 +122,9 @@ def quote_arrivals(requests: DataFrame, models: DataFrame, warehouse: Warehouse)
     """Append one quote or refusal per request to `quotes`."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append("quotes", quote_requests(batch, models).select(*QUOTE_COLUMNS), batch_id=batch_id)
+        batch = materialize(batch)
+        quotes = quote_requests(batch, models_asked_for(batch, models))
+        warehouse.append("quotes", quotes.select(*QUOTE_COLUMNS), batch_id=batch_id)
 
     return Flow("quotes", warehouse, first_deliveries(requests, "request_id"), store, settings=STATE_ON_DISK)
 
@@ -153,15 +158,31 @@ def match_outcomes(requests: DataFrame, trips: DataFrame, models: DataFrame, war
     arrivals = requests.where("trip_id IS NOT NULL").unionByName(paid, allowMissingColumns=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        quotes = quote_requests(batch.where("request_id IS NOT NULL"), models).where("status = 'ok'")
+        asked = batch.where("request_id IS NOT NULL")
+        quotes = quote_requests(asked, models_asked_for(asked, models)).where("status = 'ok'")
         entries = ledger_entries(quotes, batch.where("request_id IS NULL"), batch_id)
-        warehouse.append("quote_ledger", clustered(entries, "month"), ["month"], batch_id)
+        warehouse.append("quote_ledger", entries, ["month"], batch_id)
         matches = completed_matches(warehouse.table("quote_ledger"), batch_id)
         warehouse.append("quote_outcomes", matches, batch_id=batch_id)
 
     return Flow("quote_outcomes", warehouse, arrivals, store)
 
 
+def keep_corrected_store(trips: DataFrame, corrections: DataFrame, network: Network, warehouse: Warehouse) -> Flow:
+    """Keep `scored_trips`, the corrected trips with their predictions, and its `monthly_stats` true.
+
+    A batch scores and appends only the trips that it adds or changes. The statistics then catch up with the table,
+    so they also recover from a stop between the two writes. A batch that comes again finds nothing to change.
+    """
+    name, derived = "scored_trips", {"predicted_fare": predicted_fare(network)}
+
+    def store(batch: DataFrame, _: int) -> None:
+        merge_records(warehouse, name, batch, derived, remembered=COUNTED_COLUMNS)
+        follow_records(warehouse, name, "monthly_stats")
+
+    return Flow("corrected_store", warehouse, trips.unionByName(corrections, allowMissingColumns=True), store)
+
+
 def track_best_trials(log: DataFrame, warehouse: Warehouse) -> Flow:
     """Keep each run's trial counts and best trial current in `best_trials`, upserting the runs that changed."""
     trials = first_deliveries(log.select("trial_id", "run_id", "status", finished_loss().alias("loss")), "trial_id")

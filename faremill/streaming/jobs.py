@@ -6,8 +6,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faremill.operators.monthly_stats import STATS_COLUMNS
 from faremill.plans.stages import prepared_rows
-from faremill.sources.models import newest_model
+from faremill.sources.models import required_model
 from faremill.sources.tables import read_table
 from faremill.sources.trip_csv import ingested_lines
 from faremill.sources.warehouse import Warehouse
@@ -19,7 +20,7 @@ from faremill.streaming.replay import Feed, replay
 def stream_ingest_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest trip exports as they land, each exactly once, and summarise per file what was stored."""
     warehouse, exports = Warehouse(spark, out_dir), Feed.of_exports(read_table(spark, data_dir, "trip_lines"))
-    replay(flows.ingest_exports(exports.stream, warehouse), exports)
+    replay(flows.ingest_exports(exports.stream, exports.inbox, warehouse), exports)
     return (
         ingested_lines(warehouse)
         .groupBy("file_name")
@@ -57,7 +58,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_error_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the newest model's errors over sliding seven-day windows current as paid fares arrive."""
     warehouse, trips = Warehouse(spark, out_dir), _trip_feed(spark, data_dir)
-    network = newest_model(read_table(spark, data_dir, "fare_models")).network
+    network = required_model(read_table(spark, data_dir, "fare_models")).network
     replay(flows.track_errors(trips.stream, network, warehouse), trips)
     return warehouse.table("error_windows")
 
@@ -70,6 +71,14 @@ def stream_quote_outcomes(spark: SparkSession, data_dir: str, out_dir: str | Non
     return warehouse.table("quote_outcomes")
 
 
+def stream_corrected_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the feature table, its predictions and monthly statistics true as trips and corrections arrive."""
+    warehouse, network = Warehouse(spark, out_dir), required_model(read_table(spark, data_dir, "fare_models")).network
+    trips, corrections = _trip_feed(spark, data_dir), Feed.of_rows(read_table(spark, data_dir, "trip_corrections"))
+    replay(flows.keep_corrected_store(trips.stream, corrections.stream, network, warehouse), trips, corrections)
+    return warehouse.table("monthly_stats").select(*STATS_COLUMNS)
+
+
 def stream_best_trials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every search's best trial current as trial reports arrive."""
     warehouse, reports = Warehouse(spark, out_dir), Feed.of_rows(read_table(spark, data_dir, "tuning_trials"))

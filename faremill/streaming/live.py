@@ -4,13 +4,20 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from faremill.sources.models import newest_model
+from faremill.sources.models import required_model
 from faremill.sources.tables import file_stream, read_table, stream_table
 from faremill.sources.warehouse import Warehouse
 from faremill.streaming import flows
 
 FlowName = Literal[
-    "ingest_exports", "prepare_trips", "feature_stats", "quotes", "error_windows", "quote_outcomes", "best_trials"
+    "ingest_exports",
+    "prepare_trips",
+    "feature_stats",
+    "quotes",
+    "error_windows",
+    "quote_outcomes",
+    "corrected_store",
+    "best_trials",
 ]
 
 
@@ -30,8 +37,8 @@ def live_flow(name: FlowName, data_dir: str, warehouse: Warehouse, files_per_bat
 
     match name:
         case "ingest_exports":
-            text = file_stream(spark, files_per_batch).text(f"{data_dir}/exports", lineSep="\n")
-            return flows.ingest_exports(text, warehouse)
+            root = f"{data_dir}/exports"
+            return flows.ingest_exports(file_stream(spark, files_per_batch).text(root, lineSep="\n"), root, warehouse)
         case "prepare_trips":
             return flows.prepare_trips(arriving("trips"), warehouse)
         case "feature_stats":
@@ -39,9 +46,12 @@ def live_flow(name: FlowName, data_dir: str, warehouse: Warehouse, files_per_bat
         case "quotes":
             return flows.quote_arrivals(arriving("fare_requests"), models(), warehouse)
         case "error_windows":
-            return flows.track_errors(arriving("trips"), newest_model(models()).network, warehouse)
+            return flows.track_errors(arriving("trips"), required_model(models()).network, warehouse)
         case "quote_outcomes":
             return flows.match_outcomes(arriving("fare_requests"), arriving("trips"), models(), warehouse)
+        case "corrected_store":
+            network = required_model(models()).network
+            return flows.keep_corrected_store(arriving("trips"), arriving("trip_corrections"), network, warehouse)
         case "best_trials":
             return flows.track_best_trials(arriving("tuning_trials"), warehouse)
     raise ValueError(f"Unknown stream: {name!r}.")

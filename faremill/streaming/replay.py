@@ -18,7 +18,7 @@ DELIVERIES = 3
 
 
 class Feed:
-    """A `stream` from a watched folder, and deliveries of files that wait beside it until `land` moves them in.
+    """A `stream` from the folder `inbox`, and deliveries of files that wait beside it until `land` moves them in.
 
     `write` lays the deliveries out in subfolders `delivery=<n>`, at least one file in all.
     `read` opens the watched folder with a reader that takes about one delivery per batch.
@@ -28,12 +28,12 @@ class Feed:
         self, spark: SparkSession, write: Callable[[str], None], read: Callable[[DataStreamReader, str], DataFrame]
     ):
         root = scratch_folder(spark, "feed")
-        self._files, self._waiting, self._inbox = Files(spark, root), f"{root}/waiting", f"{root}/inbox"
+        self._files, self._waiting, self.inbox = Files(spark, root), f"{root}/waiting", f"{root}/inbox"
         write(self._waiting)
-        self._files.write_text(f"{self._inbox}/_watched", "")
-        waiting_files = spark.read.format("binaryFile").load(self._waiting, recursiveFileLookup=True).inputFiles()
-        self.files_per_batch = math.ceil(len(waiting_files) / DELIVERIES)
-        self.stream = read(file_stream(spark, self.files_per_batch), self._inbox)
+        self._files.write_text(f"{self.inbox}/_watched", "")
+        waiting_files = spark.read.format("binaryFile").load(self._waiting, recursiveFileLookup=True).count()
+        self.files_per_batch = math.ceil(waiting_files / DELIVERIES)
+        self.stream = read(file_stream(spark, self.files_per_batch), self.inbox)
 
     @classmethod
     def of_rows(cls, rows: DataFrame) -> "Feed":
@@ -62,7 +62,7 @@ class Feed:
         """Move these deliveries into the watched folder."""
         for delivery in (f"delivery={number}" for number in deliveries):
             if self._files.exists(f"{self._waiting}/{delivery}"):
-                self._files.move(f"{self._waiting}/{delivery}", f"{self._inbox}/{delivery}")
+                self._files.move(f"{self._waiting}/{delivery}", f"{self.inbox}/{delivery}")
 
 
 def replay(flow: Flow, *feeds: Feed) -> None:
