@@ -112,6 +112,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     return {
         "trips": _trips(),
         "trip_lines": _lines(),
+        "ride_lines": _ride_lines(),
         "trip_corrections": _corrections(),
         "fare_requests": _requests(),
         "tuning_runs": _runs(),
@@ -182,6 +183,23 @@ def _lines() -> list[dict]:
     return random.Random(0).sample(rows, len(rows))
 
 
+def _ride_lines() -> list[dict]:
+    header = 'key,"Fare_Amount",pickup_datetime,tolls,never'
+    files = {
+        "north/rides.csv": [header, *(f"{n:03d},{n},2024-03-10 02:30:00 UTC,{n % 3}," for n in range(90))],
+        "south [old]/rides.csv": ["TOLLS,key,fare_amount", '1.5,"a, ""b""",7', '"",,8', "", "1,2", '1,"open,3'],
+        "east/rides.csv": [header, header, "k,9,2024-02-29T23:59:59Z,,", "k,9,,,k,9,,,"],
+        "odd names.csv": ['line_no,file_name,target,"a.b `c`, d",when', f"{2**63},x,-0,$5,2023-02-29 00:00:00 UTC"],
+        "header only.csv": ["key,meter_no"],
+    }
+    rows = [
+        {"file_name": name, "line_no": line_no, "line_text": text}
+        for name, file in files.items()
+        for line_no, text in enumerate(file, 1)
+    ]
+    return random.Random(0).sample(rows, len(rows))
+
+
 def _corrections() -> list[dict]:
     def correction(number: int, trip_id: int, day: int, voided: bool = False, **changes) -> dict:
         return trip(trip_id, correction_id=number, corrected_at=START + timedelta(days=day), voided=voided, **changes)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from faremill.model import robust_line
 from faremill.model.robust_line import best_lines, line_sums, lines_through
 from faremill.operators import fleet_lines as fits
 from faremill.plans import baselines
@@ -83,3 +84,9 @@ def test_groups_that_are_solved_together_get_the_lines_that_they_get_alone():
     together, _ = lines_through(x, y, sizes)
     for line, rows in zip(together, np.split(np.arange(len(x)), sizes.cumsum()[:-1]), strict=True):
         assert line == pytest.approx(lines_through(x[rows], y[rows], np.array([len(rows)]))[0][0], rel=1e-12)
+
+
+def test_a_line_that_has_not_converged_is_not_returned(monkeypatch):
+    monkeypatch.setattr(robust_line, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="still gain"):
+        lines_through(np.arange(-2.0, 3), np.array([1.0, 2, 3, 4, 90]), np.array([5]))

@@ -9,6 +9,7 @@ import pytest
 
 from faremill import cli
 from faremill.catalog import jobs
+from faremill.operators.corrections import corrected_trips
 from faremill.plans.stages import prepared_rows
 from faremill.sources.models import ModelStore
 from faremill.sources.tables import read_table
@@ -78,6 +79,23 @@ def test_updates_add_each_delivery_once(warehouse, data_dir_of):
     assert set(warehouse.table("current_stats").select("load_month", "n_rows").collect()) == {("2024-07", 6)}
 
 
+def test_two_deliveries_within_a_month_add_up_and_survive_a_compaction(warehouse, data_dir_of):
+    for trip_ids in (range(4), range(4, 7)):
+        data_dir = data_dir_of(trips=[made_up.trip(number, received_at=made_up.START) for number in trip_ids])
+        for table in ("corrected_trips", "current_stats"):
+            cli.main(["update", table, data_dir, warehouse.root])
+    cli.main(["compact", "corrected_trips", warehouse.root])
+    assert sorted(frame(corrected_trips(warehouse, "corrected_trips")).trip_id) == list(range(7))
+    assert warehouse.table("current_stats").select("n_rows").collect() == [(7,)] * 6
+
+
+def test_ingest_infers_the_columns_of_any_folder(warehouse, tmp_path, capsys):
+    (tmp_path / "rides.csv").write_text("Key,tolls\nx,1\ny,2.5\n")
+    cli.main(["ingest", str(tmp_path / "rides.csv"), warehouse.root, "--table", "tolls"])
+    assert sorted(warehouse.table("tolls").collect()) == [("rides.csv", 2, "x", 1.0), ("rides.csv", 3, "y", 2.5)]
+    assert "1.75" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("name", "job"),
     [

@@ -4,13 +4,35 @@ import pytest
 
 from faremill.catalog import jobs
 from faremill.result_sql import result_sql
+from tests import made_up
 from tests.expected import assert_same_rows, sql_table
 
 STATEMENTS = result_sql()
+# Jobs that store predictions, and so refuse to run without a model.
+NEED_A_MODEL = (
+    "score_trips",
+    "score_trip_csv",
+    "quote_fare_ranges",
+    "model_input_vectors",
+    "stream_error_windows",
+    "stream_corrected_store",
+)
+
+
+@pytest.fixture(scope="module")
+def model_only_dir(data_dir_of):
+    return data_dir_of(fare_models=[made_up.model(1, "net", 1, [8])])
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_returns_what_its_sql_states(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+    data_dir = request.getfixturevalue("model_only_dir" if tables == "empty_dir" and name in NEED_A_MODEL else tables)
     assert_same_rows(jobs()[name](spark, data_dir).toArrow(), sql_table(data_dir, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", NEED_A_MODEL)
+def test_a_job_without_a_model_fails_before_it_publishes(spark, empty_dir, tmp_path, name):
+    with pytest.raises(LookupError, match="no saved model"):
+        jobs()[name](spark, empty_dir, str(tmp_path))
+    assert not any(tmp_path.iterdir())

@@ -15,12 +15,14 @@ from faremill.operators.batching import deal_batches, shuffle_epochs
 from faremill.operators.cleaning import plausible
 from faremill.operators.evaluation import worst_per_fleet
 from faremill.operators.scoring import quote_requests, with_errors
+from faremill.operators.splitting import sample_about
 from faremill.plans import stages
 from faremill.plans.inputs import newest_saved_model, plausible_trips
 from faremill.session import overriding
 from faremill.sources.tables import read_table
 from faremill.sources.warehouse import Warehouse
 from tests.expected import assert_same_rows, stated
+from tests.shuffles import shuffled_rows
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -101,7 +103,7 @@ def test_a_flood_of_copies_of_the_worst_trip_takes_one_place(spark):
 def test_requests_that_share_one_trip_are_matched_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
-    monkeypatch.setattr(matching, "SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr(joins, "KEYS_PER_BROADCAST", 100)
     # Row 0 is the trip; all others are quotes for it, a second apart, of which the odd ones come a batch later.
     ledger = spark.range(0, 900, numPartitions=3).selectExpr(
         "nullif(id, 0) AS request_id",
@@ -115,6 +117,34 @@ def test_requests_that_share_one_trip_are_matched_without_a_broadcast(spark, mon
     assert sorted(found.collect()) == [(number, number) for number in range(1, 900, 2)]
 
 
+@pytest.mark.parametrize("keys_per_broadcast", [joins.KEYS_PER_BROADCAST, 60])
+def test_a_batch_of_quotes_shuffles_no_more_as_the_ledger_grows(spark, monkeypatch, keys_per_broadcast):
+    monkeypatch.setattr(joins, "KEYS_PER_BROADCAST", keys_per_broadcast)
+
+    def shuffled(trips: int) -> int:
+        # Every trip and one quote for it came in batch 0. Batch 1 has new quotes for a hundred of them, spread evenly.
+        old = spark.range(2 * trips, numPartitions=2).selectExpr("IF(id % 2 = 0, id, NULL)", "id div 2", "0L")
+        new = spark.range(0, trips, trips // 100, numPartitions=1).selectExpr("2 * id + 1", "id", "1L")
+        ledger = old.union(new).toDF("request_id", "trip_id", "batch_id")
+        ledger = ledger.selectExpr("*", "0L AS time", "9.5D AS fare", "'1970-01' AS month")
+        matches = []
+        rows = shuffled_rows(spark, lambda: matches.extend(matching.completed_matches(ledger, 1).collect()))
+        assert len(matches) == 100
+        return rows
+
+    assert shuffled(200_000) == shuffled(2_000) < 1000
+
+
+def test_a_sample_of_a_hundred_times_the_rows_shuffles_hardly_more(spark):
+    def shuffled(rows: int) -> int:
+        trips, drawn = spark.range(rows).selectExpr("IF(id % 3 = 0, -1, id div 2) AS trip_id"), []
+        moved = shuffled_rows(spark, lambda: drawn.extend(sample_about(trips, 300, rows).collect()))
+        assert 230 < len(drawn) < 370 and 60 < drawn.count((-1,)) < 140
+        return moved
+
+    assert shuffled(5_000_000) < 3 * shuffled(50_000) < 50_000
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt breaks off after a batch, as on a lost executor."""
 

@@ -6,7 +6,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from faremill.operators.corrections import compact_records, corrected_trips
+from faremill.operators.monthly_stats import STATS_COLUMNS
+from faremill.plans.stages import prepared_rows
+from faremill.sources.models import models_asked_for, required_model
 from faremill.sources.tables import read_table
+from faremill.sources.trip_csv import ingested_lines
+from faremill.sources.warehouse import Commit, Warehouse
 from faremill.streaming import flows, jobs
 from faremill.streaming.replay import DELIVERIES, Feed
 from tests import made_up
@@ -51,6 +57,64 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, awkward
     assert_same_rows(warehouse.table(flow.name).drop("bucket").toArrow(), stated(awkward_dir, job))
 
 
+def failing_once_before(warehouse: Warehouse, table: str, version: int) -> Warehouse:
+    """The same warehouse, but the first attempt to commit this version of the table fails."""
+    failures = [ConnectionError("made-up failure")]
+
+    def fail(name: str, commit: Commit) -> None:
+        if (name, commit.version) == (table, version) and failures:
+            raise failures.pop()
+
+    return Warehouse(warehouse.spark, warehouse.root, before_commit=fail)
+
+
+def crash_and_restart(flow: flows.Flow, *feeds: Feed, deliveries: int = DELIVERIES) -> None:
+    for feed in feeds:
+        feed.land(range(deliveries))
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        flow.catch_up()
+    flow.catch_up()
+
+
+def test_preparation_survives_a_crash_between_its_two_tables(spark, awkward_dir, warehouse):
+    feed = Feed.of_rows(read_table(spark, awkward_dir, "trips"))
+    crash_and_restart(flows.prepare_trips(feed.stream, failing_once_before(warehouse, "valid", 1)), feed)
+    expected = stated(awkward_dir, "stream_prepare_trips")
+    assert_same_rows(prepared_rows(warehouse).select(*expected.column_names).toArrow(), expected)
+
+
+def test_ingestion_survives_a_crash_between_its_two_tables(spark, small_dir, warehouse):
+    feed = Feed.of_exports(read_table(spark, small_dir, "trip_lines"))
+    failing = failing_once_before(warehouse, "malformed_lines", 0)
+    crash_and_restart(flows.ingest_exports(feed.stream, feed.inbox, failing), feed)
+    assert_same_rows(ingested_lines(warehouse).toArrow(), stated(small_dir, "ingest_trip_csv"))
+
+
+def test_monthly_statistics_follow_their_table_through_a_crash_and_a_compaction(spark, awkward_dir, warehouse):
+    feeds = [Feed.of_rows(read_table(spark, awkward_dir, name)) for name in ("trips", "trip_corrections")]
+    network = required_model(read_table(spark, awkward_dir, "fare_models")).network
+    failing = failing_once_before(warehouse, "monthly_stats", 1)
+    flow = flows.keep_corrected_store(feeds[0].stream, feeds[1].stream, network, failing)
+    crash_and_restart(flow, *feeds, deliveries=2)
+    assert [warehouse.next_version(name) for name in ("scored_trips", "monthly_stats")] == [2, 2]
+    counted = warehouse.table("monthly_stats").selectExpr("sum(n_trips)").first()[0]
+    assert counted == corrected_trips(warehouse, "scored_trips").count()
+
+    compact_records(warehouse, "scored_trips")
+    for feed in feeds:
+        feed.land([2])
+    flow.catch_up()
+    assert_same_rows(corrected_trips(warehouse, "scored_trips").toArrow(), stated(awkward_dir, "merge_trip_corrections"))
+    stats = warehouse.table("monthly_stats").select(*STATS_COLUMNS)
+    assert_same_rows(stats.toArrow(), stated(awkward_dir, "stream_corrected_store"))
+
+
+def test_a_batch_loads_only_the_models_it_asks_for_and_the_newest(spark, awkward_dir):
+    requests = read_table(spark, awkward_dir, "fare_requests").where("model_id IN (2, 77) OR model_id IS NULL")
+    models = models_asked_for(requests, read_table(spark, awkward_dir, "fare_models"))
+    assert sorted(models.select("model_id").collect()) == [(2,), (2**62 + 1,)]
+
+
 def test_either_side_of_a_match_waits_across_a_restart(spark, awkward_dir, warehouse, inbox):
     def trip(number: int) -> dict:
         # Both trips begin in the month after the one in which they were requested.

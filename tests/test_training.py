@@ -5,13 +5,15 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from faremill.operators import vectors
 from faremill.operators.scaling import TrainProfile, feature_stats
-from faremill.operators.training import FitPlan, Settings, fit, fit_history, fitted, new_network, stored_loads
-from faremill.plans import fare_job, recovery, training
+from faremill.operators.training import FitPlan, Pace, Settings, fit, fit_history, fitted, new_network, stored_loads
+from faremill.plans import fare_job, recovery, stages, training
 from faremill.plans.inputs import prepared_run
 from faremill.sources.models import ModelStore
+from faremill.sources.tables import read_table
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import CONTINUOUS
 from tests import made_up
@@ -51,6 +53,7 @@ def test_every_epoch_uses_every_train_row_and_reports_its_losses(spark, medium_d
     history = frame(training.training_history(spark, medium_dir)).sort_values("epoch")
     assert history.epoch.tolist() == [1, 2, 3]
     assert history.train_rows.tolist() == [len(sides[0])] * 3
+    assert history.steps.diff().dropna().between(55, 70).all()
     assert history.train_loss.is_monotonic_decreasing
     assert (history.valid_loss < history.rmse).all()
 
@@ -124,6 +127,45 @@ def test_loads_keep_the_budget_and_the_fit_ignores_layout_even_with_a_flood_of_c
     assert (fitted(trips.repartition(5), start, plan).parameters == first.parameters).all()
 
 
+def test_the_same_trips_in_one_file_and_in_three_give_one_model_and_other_rates_another(spark, awkward_dir):
+    def parameters(trips, rate: float) -> np.ndarray:
+        run = Warehouse(spark)
+        stages.prepare(run, trips)
+        profile = TrainProfile.from_stats(stages.describe(run))
+        plan = FitPlan.for_settings(profile.rows, replace(SETTINGS, lr=rate), epochs=1, budget_rows=10_000)
+        return fitted(run.table("train"), new_network(profile, SETTINGS), plan).parameters
+
+    trips = read_table(spark, awkward_dir, "trips")
+    first = parameters(trips, 0.001)
+    assert parameters(trips.repartition(3), 0.001) == pytest.approx(first, abs=1e-5)
+    assert parameters(trips, 0.0001) != pytest.approx(first, abs=1e-2)
+
+
+def test_full_batches_converge_at_a_high_rate_over_several_waves(spark, medium_dir):
+    run = prepared_run(spark, medium_dir, None)
+    # Made-up near copies, so that there are enough rows for full batches.
+    train = run.table("train").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(58))))
+    train = train.withColumn("pickup_latitude", F.expr("pickup_latitude + copy * 1e-7"))
+    profile, settings = TrainProfile.from_stats(feature_stats(train)), replace(SETTINGS, lr=0.0534)
+    plan = FitPlan.for_settings(profile.rows, settings, 3, 10**7, Pace(batch_size=32768, wave_width=2, local_steps=9))
+    assert (plan.waves, plan.loads, plan.schedule.peak_rate) == (2, 2, pytest.approx(0.4272))
+
+    result = fit(train, run.table("valid"), new_network(profile, settings), plan, run)
+    assert result.rmse < 0.6 * run.table("valid").selectExpr("stddev(fare_amount)").first()[0]
+    assert 48 <= max(row.steps for row in fit_history(run).collect()) <= 54
+
+
+def test_plans_grow_without_jumps_and_more_rows_buy_more_steps():
+    sizes = np.geomspace(10**4, 10**12, 2000).astype(np.int64)
+    plans = [FitPlan.for_settings(int(rows), SETTINGS, epochs=3, budget_rows=10**7) for rows in sizes]
+    batches, loads = np.array([(plan.schedule.batch_size, plan.loads) for plan in plans]).T
+    assert {plan.schedule.peak_rate for plan in plans} == {8 * SETTINGS.lr}
+    for series in (batches, loads):
+        assert (np.diff(series) >= 0).all() and (np.diff(series) <= 1 + series[1:] / 100).all()
+    steps = (sizes / (batches * loads))[sizes > 10**7]
+    assert (steps[250:] > 2.5 * steps[:-250]).all()
+
+
 def test_a_fit_that_diverges_leaves_no_checkpoint_to_resume_from(spark, awkward_dir):
     run = prepared_run(spark, awkward_dir, None)
     profile = TrainProfile.from_stats(feature_stats(run.table("train")))
@@ -151,7 +193,8 @@ def test_the_whole_job_goes_from_exports_to_a_model_that_beats_the_mean(spark, m
 
 
 @pytest.mark.parametrize(
-    "option", [{"train_fraction": 0}, {"utilisation": 1.5}, {"epochs": 0}, {"parallelism": -1}, {"split": "even"}]
+    "option",
+    [{"train_fraction": 0}, {"utilisation": 1.5}, {"epochs": 0}, {"parallelism": -1}, {"split": "even"}, {"batch_size": 1}],
 )
 def test_unusable_options_are_refused_before_any_work(option):
     with pytest.raises(ValueError, match=next(iter(option))):

@@ -8,9 +8,11 @@ import pytest
 from faremill.session import overriding
 from faremill.sources import text_lines
 from faremill.sources.tables import read_table
-from faremill.sources.text_lines import number_lines, numbered_lines, text_with_origin, write_lines
-from faremill.sources.trip_csv import has_export_header, ingest_exports, ingest_lines, read_by_header
-from tests.made_up import HEADER, line
+from faremill.sources.text_lines import TextFiles, text_files, text_with_origin, write_lines
+from faremill.sources.trip_csv import ingest_lines, ingest_trip_files, read_by_header
+from faremill.sources.untyped_csv import ingest_untyped
+from faremill.spec import TRIP_VALUES
+from tests.made_up import HEADER, line, trip
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}
 
@@ -20,27 +22,29 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     (tmp_path / "unix file+1.csv").write_text("\n".join(lines))
     (tmp_path / "windows.csv").write_bytes(("﻿" + "\r\n".join(lines) + "\r\n").encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    with overriding(spark, SMALL_SPLITS), numbered_lines(spark, str(tmp_path)) as numbered:
-        found = numbered.collect()
+    with overriding(spark, SMALL_SPLITS), text_files(spark, str(tmp_path)) as files:
+        found, headers = files.lines().collect(), files.headers().collect()
     names = sorted(path.name for path in tmp_path.iterdir())
     assert sorted(found) == [(name, number, text) for name in names for number, text in enumerate(lines, 1)]
+    assert sorted(headers) == [(name, HEADER) for name in names]
 
 
 @pytest.mark.parametrize("first_scan, second_scan", [(SMALL_SPLITS, {}), ({}, SMALL_SPLITS)])
 def test_lines_are_refused_rather_than_lost_if_the_splits_change(spark, warehouse, tmp_path, first_scan, second_scan):
-    (tmp_path / "trips.csv").write_text("\n".join(map(line, range(400))))
+    (tmp_path / "trips.csv").write_text("\n".join([HEADER, *map(line, range(400))]))
     with overriding(spark, first_scan):
-        numbered = number_lines(text_with_origin(spark.read.text(str(tmp_path / "trips.csv"))))
+        files = TextFiles.of(text_with_origin(spark.read.text(str(tmp_path))), str(tmp_path))
     with overriding(spark, second_scan), pytest.raises(Exception, match="split differently"):
-        ingest_lines(numbered, warehouse)
+        ingest_lines(files, warehouse)
 
 
 def test_exports_laid_out_in_pieces_read_back_line_for_line(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(text_lines, "MAX_PIECE_LINES", 40)
     lines = read_table(spark, awkward_dir, "trip_lines")
     write_lines(lines, str(tmp_path / "csv"), HEADER)
-    with numbered_lines(spark, str(tmp_path / "csv")) as found:
-        assert sorted(found.where("line_text != ''").collect()) == sorted(lines.where("line_text != ''").collect())
+    with text_files(spark, str(tmp_path / "csv")) as files:
+        found = files.lines().where("line_text != ''").collect()
+    assert sorted(found) == sorted(lines.where("line_text != ''").collect())
 
     pieces = [path.read_bytes().split(b"\r\n") for path in (tmp_path / "csv").glob("*/part-*")]
     assert len(pieces) > 10
@@ -50,7 +54,7 @@ def test_exports_laid_out_in_pieces_read_back_line_for_line(spark, awkward_dir,
 def test_malformed_lines_are_quarantined_with_their_text_and_origin(warehouse, tmp_path):
     unclosed = line(2, remark='"never closed')
     (tmp_path / "trips.csv").write_text("\n".join([HEADER, line(1), unclosed, line(3)]))
-    ingest_exports(str(tmp_path / "trips.csv"), warehouse)
+    ingest_trip_files(str(tmp_path / "trips.csv"), warehouse)
     assert warehouse.table("malformed_lines").collect() == [("trips.csv", 3, unclosed)]
     assert sorted(warehouse.table("typed_trips").select("line_no", "trip_id").collect()) == [(2, 1), (4, 3)]
 
@@ -61,7 +65,6 @@ def test_other_layouts_are_read_by_their_header(spark, tmp_path, infer_types, ti
     header = "key,passenger_count,pickup_datetime,fare_amount"
     header += ",pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude"
     (tmp_path / "trips.csv").write_text(f'{header}\n"a,1",2,{time},4.5,-73.8,40.7,-73.9,40.6\nb,two,,7,,,,\n')
-    assert not has_export_header(spark, str(tmp_path))
     good, damaged = read_by_header(spark, str(tmp_path), infer_types=infer_types).toArrow().to_pylist()
     assert list(good.values()) == ["a,1", 2, datetime(2024, 3, 10, 2, 30), 4.5, -73.8, 40.7, -73.9, 40.6]
     assert [value for value in damaged.values() if value is not None] == ["b", 7.0]
@@ -71,3 +74,58 @@ def test_a_header_without_the_trip_values_is_refused(spark, tmp_path):
     (tmp_path / "trips.csv").write_text("fare_amount,colour\n1,red\n")
     with pytest.raises(ValueError, match="pickup_datetime"):
         read_by_header(spark, str(tmp_path))
+
+
+def write_csv(path, columns: list[str], trip_ids: range) -> None:
+    rows = ([str(trip(number).get(name.lower(), "x")) for name in columns] for number in trip_ids)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join(map(",".join, [columns, *rows])))
+
+
+def test_every_file_of_a_folder_is_read_by_its_own_header(spark, warehouse, tmp_path):
+    root = tmp_path / "csv"
+    write_csv(root / "b" / "ends_exchanged.csv", ["trip_id", *sorted(TRIP_VALUES)], range(100, 200))
+    write_csv(root / "c.csv", ["key", *map(str.upper, TRIP_VALUES), "TRIP_ID"], range(200, 300))
+    (root / "a.csv").write_text("\n".join([HEADER, *map(line, range(100))]))
+    with overriding(spark, SMALL_SPLITS):
+        ingest_trip_files(str(root), warehouse)
+    found = warehouse.table("typed_trips").select("trip_id", *TRIP_VALUES).toArrow().sort_by("trip_id").to_pylist()
+    assert found == [{name: trip(number)[name] for name in ("trip_id", *TRIP_VALUES)} for number in range(300)]
+    assert warehouse.table("malformed_lines").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("columns", "fault"), [(TRIP_VALUES[1:], "lacks the columns fare_amount"), (TRIP_VALUES * 2, "does not name distinct")]
+)
+def test_a_file_with_an_unusable_header_is_refused_by_name(warehouse, tmp_path, columns, fault):
+    write_csv(tmp_path / "csv" / "a.csv", list(TRIP_VALUES), range(3))
+    write_csv(tmp_path / "csv" / "late" / "z.csv", list(columns), range(3))
+    with pytest.raises(ValueError, match=f"late/z.csv {fault}"):
+        ingest_trip_files(str(tmp_path / "csv"), warehouse)
+    assert not warehouse.exists("typed_trips")
+
+
+@pytest.mark.parametrize("root", ["csv", "csv/", "csv/day*"])
+def test_equal_names_in_subfolders_are_different_files(spark, tmp_path, root):
+    for day in ("day0", "day 1"):
+        write_csv(tmp_path / "csv" / day / "trips.csv", ["trip_id"], range(1))
+    with text_files(spark, f"{tmp_path}/{root}") as files:
+        found = sorted(files.lines().select("file_name", "line_no").collect())
+    assert found == [(f"{day}/trips.csv", line_no) for day in ("day 1", "day0") for line_no in (1, 2)]
+
+
+def test_untyped_files_in_pieces_become_one_typed_table_with_origins(spark, awkward_dir, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_lines, "MAX_PIECE_LINES", 40)
+    write_lines(read_table(spark, awkward_dir, "ride_lines"), str(tmp_path / "csv"))
+    ingest_untyped(str(tmp_path / "csv"), warehouse, "rides")
+
+    rows = warehouse.table("rides").toArrow().to_pylist()
+    filled = {(row.pop("_file_name"), row.pop("_line_no")): {k: v for k, v in row.items() if v is not None} for row in rows}
+    assert len(filled) == 94
+    late = {"key": "089", "fare_amount": 89, "pickup_datetime": datetime(2024, 3, 10, 2, 30), "tolls": 2.0}
+    assert filled["north/rides.csv", 91] == late
+    assert filled["south [old]/rides.csv", 2] == {"key": 'a, "b"', "fare_amount": 7, "tolls": 1.5}
+    assert filled["odd names.csv", 2]["a.b `c`, d"] == "$5"
+    broken = sorted(warehouse.table("rides_broken").collect())
+    assert [row[:2] for row in broken[:2]] == [("east/rides.csv", 2), ("east/rides.csv", 4)]
+    assert broken[2:] == [("south [old]/rides.csv", 5, "1,2"), ("south [old]/rides.csv", 6, '1,"open,3')]

@@ -81,12 +81,19 @@ def test_a_fold_without_rows_has_no_rmse(spark, data_dir_of):
     assert (folds.rmse.isna() == (folds.holdout_rows == 0)).all() and folds.holdout_rows.sum() == 3
 
 
-def test_trials_run_in_tasks_of_their_own_and_a_diverging_one_stops_nothing(spark, awkward_dir):
-    runner = stages.trial_runner(prepared_run(spark, awkward_dir, None), parallelism=3)
+def test_trials_run_in_tasks_of_their_own_and_one_that_diverges_or_fails_stops_nothing(spark, awkward_dir):
+    runner = stages.trial_runner(prepared_run(spark, awkward_dir, None), parallelism=4)
     trials = {number: Settings(rate, 0.1, 0.1, 2, 8, 8, 8) for number, rate in enumerate((0.01, 1e30, 0.02))}
+    trials[3] = Settings(0.01, 0.1, 0.1, 2, -8, 8, 8)
     found = frame(runner.run(trials).withColumn("task", F.spark_partition_id())).sort_values("trial_no")
     assert found.task.is_unique
-    assert found.rmse.isna().tolist() == found.failure.notna().tolist() == [False, True, False]
+    assert found.rmse.isna().tolist() == found.failure.notna().tolist() == [False, True, False, True]
+
+
+def test_another_seed_draws_other_settings(spark, small_dir):
+    runs = (prepared_run(spark, small_dir, None) for _ in range(2))
+    first, second = (stages.tune(run, max_evals=1, seed=seed).first() for seed, run in enumerate(runs))
+    assert first.lr != second.lr
 
 
 def test_a_sample_too_large_for_one_task_is_refused(spark, small_dir, monkeypatch):

@@ -1,11 +1,10 @@
 """Stored tables under changes that come in any order, in portions and more than once."""
 
-from pathlib import Path
-
 import pytest
 
 from faremill.operators import joins
-from faremill.operators.upkeep import add_loads, corrected_trips, merge_corrections, refresh_stats, store_correctable
+from faremill.operators.corrections import compact_records, corrected_trips, merge_records
+from faremill.operators.upkeep import add_loads, refresh_stats
 from faremill.sources.tables import read_table
 from tests.expected import assert_same_rows, frame, sql_frame, stated
 
@@ -16,30 +15,31 @@ def trips(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_corrections_merge_alike_when_the_latest_come_first(
+def test_corrections_merge_alike_when_the_latest_come_first_and_some_trips_last(
     spark, awkward_dir, trips, warehouse, monkeypatch, broadcast_bytes
 ):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     corrections = read_table(spark, awkward_dir, "trip_corrections")
-    store_correctable(warehouse, "features", trips)
-    for portion in ("day(corrected_at) > 2", "correction_id % 2 = 1", "day(corrected_at) <= 2"):
-        merge_corrections(warehouse, "features", corrections.where(portion))
+    merge_records(warehouse, "features", trips.where("trip_id % 2 = 0"))
+    for portion in ("day(corrected_at) > 2", "correction_id % 2 = 1"):
+        merge_records(warehouse, "features", corrections.where(portion))
+    compact_records(warehouse, "features")
+    assert warehouse.table("features").where("pending").isEmpty()
+    merge_records(warehouse, "features", corrections.where("day(corrected_at) <= 2"))
+    merge_records(warehouse, "features", trips)
     expected = stated(awkward_dir, "merge_trip_corrections")
     assert_same_rows(corrected_trips(warehouse, "features").toArrow(), expected)
 
 
-def test_a_merge_rewrites_only_the_months_it_touches_and_a_repeat_none(spark, awkward_dir, trips, warehouse):
-    moved_to_another_month = read_table(spark, awkward_dir, "trip_corrections").where("trip_id = 15")
-    store_correctable(warehouse, "features", trips)
+def test_corrections_in_all_months_write_one_row_each_and_a_repeat_none(spark, awkward_dir, trips, warehouse):
+    corrections = read_table(spark, awkward_dir, "trip_corrections")
+    merge_records(warehouse, "features", trips)
     files = [set(warehouse.table("features").inputFiles())]
     for _ in range(2):
-        merge_corrections(warehouse, "features", moved_to_another_month)
+        merge_records(warehouse, "features", corrections)
         files.append(set(warehouse.table("features").inputFiles()))
-
-    old_month = sql_frame(awkward_dir, "FROM raw_trips WHERE trip_id = 15").pickup_month[0]
-    changed_folders = {Path(path).parent.name for path in files[0] ^ files[1]}
-    assert changed_folders == {f"pickup_month={old_month}", "pickup_month=2021-06"}
-    assert files[2] == files[1]
+    assert files[0] < files[1] == files[2]
+    assert warehouse.table("features", since=1).count() == corrections.select("trip_id").distinct().count()
 
 
 def test_a_load_that_was_stored_in_part_is_completed_and_never_doubled(awkward_dir, trips, warehouse):
@@ -52,9 +52,10 @@ def test_a_load_that_was_stored_in_part_is_completed_and_never_doubled(awkward_d
     assert sorted(frame(warehouse.table("features")).trip_id) == sorted(expected.trip_id)
 
 
-def test_statistics_absorb_loads_in_any_order_and_publish_the_latest(awkward_dir, trips, warehouse):
-    for months in ("= 2", "!= 2", "= 2"):
-        stats = refresh_stats(warehouse, trips.where(f"month(received_at) {months}"))
+def test_statistics_absorb_parts_of_loads_in_any_order_and_publish_the_latest(awkward_dir, trips, warehouse):
+    early = "month(received_at) = 2 AND day(received_at) < 15"
+    for part in (early, f"NOT ({early})", early):
+        stats = refresh_stats(warehouse, trips.where(part))
     assert_same_rows(stats.toArrow(), stated(awkward_dir, "refresh_feature_stats"))
     latest = stats.where(stats.load_month == frame(stats).load_month.max())
     assert_same_rows(warehouse.table("current_stats").toArrow(), latest.toArrow())

@@ -132,3 +132,16 @@ def test_overridden_settings_are_put_back(spark):
         assert [spark.conf.get(name) for name in names] == ["3", "3"]
         raise ZeroDivisionError
     assert [spark.conf.get(name) for name in names] == before
+
+
+def test_a_compacted_table_keeps_its_rows_its_last_batch_and_takes_more(spark, warehouse):
+    def add(batch_id: int) -> None:
+        warehouse.append("log", spark.range(2).withColumn("batch", F.lit(batch_id)), ["id"], batch_id)
+
+    add(0)
+    add(1)
+    warehouse.compact("log")
+    assert {Path(path).parts[-3] for path in warehouse.table("log").inputFiles()} == {"version=000000002"}
+    add(1)
+    add(2)
+    assert sorted(warehouse.table("log").collect()) == [(batch, row) for batch in range(3) for row in range(2)]
