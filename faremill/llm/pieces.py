@@ -90,7 +90,10 @@ def pretokens(texts: pa.Array) -> Pieces:
     punctuation that ends a clause. A tokenizer may cut a piece further, but never needs to see its neighbours.
     """
     data, bounds = from_blobs(texts)
-    solid_next = ~_among(data[1:], _WHITE_SPACE_LEADS)
+    solid = np.append(~_among(data, _WHITE_SPACE_LEADS), False)
+    # What follows the last byte of a text belongs to another.
+    solid[bounds] = False
+    solid_next = solid[1:-1]
     line_ends = (data[:-1] == ord("\n")) & solid_next
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = line_ends | (data[:-1] == ord(" ")) & solid_next

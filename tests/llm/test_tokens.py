@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import regex
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -98,10 +98,11 @@ def test_token_files_give_back_every_row_in_order_of_id(spark, tokenizer, tmp_pa
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(texts)
-def test_pretokens_never_cut_through_a_word_of_the_split_pattern(text):
-    split = regex.compile(byte_bpe.SPLIT_PATTERN).findall
-    assert [word for piece in pretokens(pa.array([text])).strings().to_pylist() for word in split(piece)] == split(text)
+@given(st.lists(texts, max_size=4))
+@example(["gap at the end \n\n", "next text"])
+def test_pretokens_never_cut_through_a_word_of_the_split_pattern(batch):
+    split, pieces = regex.compile(byte_bpe.SPLIT_PATTERN).findall, pretokens(pa.array(batch, pa.string()))
+    assert sum(map(split, pieces.strings().to_pylist()), []) == sum(map(split, batch), [])
 
 
 def test_byte_level_ids_are_tiktokens_and_decode_to_the_text(spark, vocabulary):
