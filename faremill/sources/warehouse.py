@@ -118,14 +118,13 @@ class Warehouse:
         if commit is None:
             raise LookupError(f"No complete table '{name}' in {self.root}.")
         base = f"{self.root}/{name}"
-        schema = StructType.fromJson(commit.schema).add("version", "long")
-        reader = self.spark.read.schema(schema).option("basePath", base)
         if commit.appended:
-            rows = reader.parquet(base).where(f"version BETWEEN {max(since, commit.since)} AND {commit.version}")
+            versions = range(max(since, commit.since), commit.version + 1)
+            folders = [replace(commit, version=version).folder for version in versions]
         else:
             folders = self._partition_folders(name) if commit.kept else [commit.folder]
-            rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        return rows.drop("version")
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema)).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("version")
 
     def register(self, *names: str) -> None:
         """Expose tables to Spark SQL as temporary views of the same names."""
