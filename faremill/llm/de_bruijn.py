@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.llm.arrays import as_blobs, from_blobs, owners, window_hashes
-from faremill.llm.corpus import staged
+from faremill.llm.corpus import KEY, staged
 from faremill.llm.pieces import words
 from faremill.llm.tasks import Columns, map_texts
 
@@ -65,12 +65,12 @@ def compact(paths: DataFrame) -> DataFrame:
 
 def _deal_edges(block: pa.RecordBatch, k: int, hash_bits: int, buckets: int) -> Columns:
     """One row per bucket, with the block's first pass of each edge and a share of the paths that repeat within it."""
-    block = block.sort_by([("doc", "ascending"), ("tie", "ascending")])
+    block = block.sort_by([(name, "ascending") for name in KEY])
     pieces = words(block["text"])
     hashes, firsts = window_hashes(pieces.hashes(), pieces.offsets, k)
     hashes <<= 64 - hash_bits
     text_nos = owners(pieces.offsets)[firsts]
-    coordinates = block["doc"].to_numpy()[text_nos], block["tie"].to_numpy()[text_nos], firsts - pieces.offsets[text_nos]
+    coordinates = *(block[name].to_numpy()[text_nos] for name in KEY), firsts - pieces.offsets[text_nos]
 
     later, sources = _later_passes(hashes, [firsts])
     continues = (np.diff(firsts[later], prepend=-2) == 1) & (np.diff(firsts[sources], prepend=-2) == 1)

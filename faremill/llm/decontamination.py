@@ -96,12 +96,13 @@ def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
             templates = Templates.of(batch["text"])
+            item_terms = np.diff(templates.offsets)
             for verbatim in (False, True):
                 hashes, firsts = templates.windows(width, verbatim)
                 slots = templates.slots(firsts, width)[0].reshape(-1, width) * (not verbatim)
                 telling = (slots == 0).mean(axis=1) >= MIN_FIXED_SHARE
                 item_nos, places = templates.locate(firsts[telling])
-                item = batch["item"].take(item_nos), batch["item_id"].take(item_nos), np.diff(templates.offsets)[item_nos]
+                item = (column.take(item_nos) for column in (batch["item"], batch["item_id"], item_terms))
                 asked = as_blobs(slots[telling].ravel(), width * np.arange(len(places) + 1))
                 yield hashes[telling].view(np.int64), np.full(len(places), verbatim), *item, places, asked
 

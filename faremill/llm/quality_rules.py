@@ -17,7 +17,7 @@ from faremill.llm.expressions import let, literal, measures_of_text, words_of
 from faremill.llm.text_stats import base_counts
 
 BUCKETS = 2**16
-# Every bucket is taken to have been seen so many more times, as often as expected. This quietens the rare ones.
+# Every bucket is taken to have been seen so many more times in both corpora. This quietens the rare ones.
 PRIOR_COUNT = 5.0
 # In nats per n-gram. A rejected document's average n-gram is under 0.6 times as likely in trusted text.
 MIN_LOG_RATIO = -0.5
@@ -37,10 +37,15 @@ class NgramRatios:
         raw_counts, trusted_counts = _bucket_counts(raw), _bucket_counts(trusted)
         if not raw_counts or not trusted_counts:
             return cls([0.0] * BUCKETS)
-        scale = sum(trusted_counts.values()) / sum(raw_counts.values())
-        seen = (trusted_counts.get(bucket, 0) + PRIOR_COUNT for bucket in range(BUCKETS))
-        expected = (raw_counts.get(bucket, 0) * scale + PRIOR_COUNT for bucket in range(BUCKETS))
-        return cls([round(math.log(times / even), 6) for times, even in zip(seen, expected)])
+        # Both are scaled to the size of the smaller, whose counts are the less certain.
+        size = min(sum(counts.values()) for counts in (raw_counts, trusted_counts))
+
+        def smoothed(counts: dict[int, int]) -> list[float]:
+            scale = size / sum(counts.values())
+            return [counts.get(bucket, 0) * scale + PRIOR_COUNT for bucket in range(BUCKETS)]
+
+        pairs = zip(smoothed(trusted_counts), smoothed(raw_counts))
+        return cls([round(math.log(in_trusted / in_raw), 6) for in_trusted, in_raw in pairs])
 
     def log_ratio(self, words: Column) -> Column:
         """The mean log ratio of the n-grams of words that are bound with `let`; zero if there are none."""

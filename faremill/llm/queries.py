@@ -75,7 +75,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject each document by its form and by how like the documents of good quality its n-grams are."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return judge_quality(docs, NgramRatios.fit(docs, trusted_documents(spark, data_dir)))
+    return judge_quality(docs, NgramRatios.fit(docs, trusted_documents(docs, data_dir)))
 
 
 def token_files_round_trip(
@@ -109,11 +109,10 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
 
 
-def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored documents that are labelled as of good quality."""
-    docs = read_corpus_table(spark, data_dir, "documents").select(id_column(), "text")
-    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select(id_column())
-    return join_staged(docs, good, ["doc_id"], "text", "left_semi")
+def trusted_documents(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Those of the documents that the stored labels mark as of good quality."""
+    good = read_corpus_table(docs.sparkSession, data_dir, "labels").where("quality = 1").select(id_column())
+    return join_staged(docs.select(id_column(), "text"), good, ["doc_id"], "text", "left_semi")
 
 
 def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

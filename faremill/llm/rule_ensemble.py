@@ -23,6 +23,7 @@ from faremill.llm.text_stats import base_counts, characters_matching
 TREES = 16
 TREE_DEPTH = 3
 L1_PENALTY = 0.002
+LASSO_STEPS = 40
 # What rules may test, in terms of the counts of `_counts`.
 STATISTICS = {
     "words": "n_words",
@@ -63,8 +64,8 @@ class RuleEnsemble:
         rules = _forest_rules(sample) if good and bad else []
         if not rules:
             return cls(math.log((good + 1) / (bad + 1)), {})
-        lasso = LogisticRegression(regParam=l1_penalty, elasticNetParam=1.0, standardization=False, maxIter=40, tol=1e-5)
-        fitted = lasso.fit(_as_vectors(sample, rules))
+        lasso = LogisticRegression(regParam=l1_penalty, elasticNetParam=1.0, standardization=False)
+        fitted = lasso.setMaxIter(LASSO_STEPS).setTol(1e-5).fit(_as_vectors(sample, rules))
         weights = zip(rules, fitted.coefficients.toArray().tolist())
         return cls(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 

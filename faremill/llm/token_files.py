@@ -152,11 +152,12 @@ def _write_shard(batches: Iterator[pa.RecordBatch], streams: str) -> Iterator[Co
             control, control_offsets = from_blobs(batch["control"])
             data, data_offsets = from_blobs(batch["data"])
             token_offsets = tokens + offsets_of(batch["n_tokens"].to_numpy())
-            places = token_offsets[:-1], control_file.tell() + control_offsets[:-1], data_file.tell() + data_offsets[:-1]
+            starts = control_file.tell() + control_offsets[:-1], data_file.tell() + data_offsets[:-1]
             control_file.write(control)
             data_file.write(data)
             tokens = token_offsets[-1]
-            yield batch["doc_id"], pa.repeat(name, len(batch)), batch["n_tokens"], *places, np.diff(data_offsets)
+            names = pa.repeat(name, len(batch))
+            yield batch["doc_id"], names, batch["n_tokens"], token_offsets[:-1], *starts, np.diff(data_offsets)
 
 
 def _adjacent_documents(index: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

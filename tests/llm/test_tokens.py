@@ -106,7 +106,8 @@ def test_pretokens_never_cut_through_a_word_of_the_split_pattern(batch):
 
 
 def test_byte_level_ids_are_tiktokens_and_decode_to_the_text(spark, vocabulary):
-    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ids, special_tokens={})
+    ranks = vocabulary.ids
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     long_words = ("".join(random.Random(length).choices("acgtes", k=length)) for length in (254, 255, 256, 2000))
     rows = [*awkward_rows(), (200, " ".join(long_words))]
     encoded = byte_bpe.encode(documents(spark, rows), vocabulary, table_size=300)
