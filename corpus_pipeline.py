@@ -18,7 +18,7 @@ from faremill.sources.storage import scratch_folder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, among them all null and empty texts."""
-    return keep_quality(docs, NgramRatios.fit(docs, trusted_documents(spark, sf_dir)))
+    return keep_quality(docs, NgramRatios.fit(docs, trusted_documents(docs, sf_dir)))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
