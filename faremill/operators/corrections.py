@@ -86,7 +86,8 @@ def _deciding_records(arrivals: DataFrame) -> DataFrame:
 
 def _latest(records: DataFrame) -> DataFrame:
     values = F.struct(*(column for column in records.columns if column != "trip_id"))
-    return records.groupBy("trip_id").agg(F.max_by(values, F.struct(*_BOOKING)).alias("last")).select("trip_id", "last.*")
+    latest = records.groupBy("trip_id").agg(F.max_by(values, F.struct(*_BOOKING)).alias("last"))
+    return latest.select("trip_id", "last.*")
 
 
 def _filed(records: DataFrame) -> DataFrame:

@@ -119,7 +119,9 @@ def _fit_and_holdout(sample: np.ndarray, fold: int) -> tuple[np.ndarray, np.ndar
     return sample.take(np.delete(order, held_out), axis=1), sample.take(order[held_out], axis=1)
 
 
-def _run_trial(profile: TrainProfile, settings: Settings, batch_size: int, fit: np.ndarray, holdout: np.ndarray) -> dict:
+def _run_trial(
+    profile: TrainProfile, settings: Settings, batch_size: int, fit: np.ndarray, holdout: np.ndarray
+) -> dict:
     result = {"fit_rows": fit.shape[1], "holdout_rows": holdout.shape[1]}
     if not fit.size or not holdout.size:
         return {**result, "failure": "The sample has too few rows."}

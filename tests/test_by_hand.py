@@ -88,7 +88,8 @@ def test_a_route_gets_its_damped_surcharge(report):
         northward(VALID[1], 2, 12.0),
     ]
     rmse = math.sqrt((3**2 + 4**2) / 2)
-    assert_rows(report("route_fare_baseline", trips=trips), (VALID[0], 9.0, 5, 6.0, rmse), (VALID[1], 12.0, 0, 8.0, rmse))
+    found = report("route_fare_baseline", trips=trips)
+    assert_rows(found, (VALID[0], 9.0, 5, 6.0, rmse), (VALID[1], 12.0, 0, 8.0, rmse))
 
 
 def test_holdout_precision_counts_copies_as_one_trip(report):
@@ -108,7 +109,8 @@ def test_fleet_faults_are_counted_by_kind(report):
         northward(4, 1, -1.0),
         northward(5, 1, 5.0, fleet_id=2),
     ]
-    assert_rows(report("fleet_fault_report", trips=trips), (1, 4, 3, 1, 1, 0.75, "dropoff_longitude"), (2, 1, 0, 0, 0, 0.0, None))
+    found = report("fleet_fault_report", trips=trips)
+    assert_rows(found, (1, 4, 3, 1, 1, 0.75, "dropoff_longitude"), (2, 1, 0, 0, 0, 0.0, None))
 
 
 def test_scaling_vectors_come_from_the_train_rows_and_have_a_floor(report):
@@ -145,7 +147,8 @@ def test_split_balance_gives_means_and_the_widest_gap_between_distributions(repo
         for day, (n, fare) in enumerate(fares.items())
     ]
     found = [row for row in report("split_balance", trips=trips) if row.column_name == "fare_amount"]
-    assert_rows(found, ("chronological", "fare_amount", 4, 1, 6.5, 8.0, 3 / 4), ("keyed", "fare_amount", 3, 2, 6.0, 8.0, 2 / 3))
+    by_time = "chronological", "fare_amount", 4, 1, 6.5, 8.0, 3 / 4
+    assert_rows(found, by_time, ("keyed", "fare_amount", 3, 2, 6.0, 8.0, 2 / 3))
 
 
 def test_deciles_of_twenty_trips_hold_two_each(report):

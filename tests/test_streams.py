@@ -104,7 +104,8 @@ def test_monthly_statistics_follow_their_table_through_a_crash_and_a_compaction(
     for feed in feeds:
         feed.land([2])
     flow.catch_up()
-    assert_same_rows(corrected_trips(warehouse, "scored_trips").toArrow(), stated(awkward_dir, "merge_trip_corrections"))
+    stored = corrected_trips(warehouse, "scored_trips")
+    assert_same_rows(stored.toArrow(), stated(awkward_dir, "merge_trip_corrections"))
     stats = warehouse.table("monthly_stats").select(*STATS_COLUMNS)
     assert_same_rows(stats.toArrow(), stated(awkward_dir, "stream_corrected_store"))
 

@@ -194,7 +194,14 @@ def test_the_whole_job_goes_from_exports_to_a_model_that_beats_the_mean(spark, m
 
 @pytest.mark.parametrize(
     "option",
-    [{"train_fraction": 0}, {"utilisation": 1.5}, {"epochs": 0}, {"parallelism": -1}, {"split": "even"}, {"batch_size": 1}],
+    [
+        {"train_fraction": 0},
+        {"utilisation": 1.5},
+        {"epochs": 0},
+        {"parallelism": -1},
+        {"split": "even"},
+        {"batch_size": 1},
+    ],
 )
 def test_unusable_options_are_refused_before_any_work(option):
     with pytest.raises(ValueError, match=next(iter(option))):

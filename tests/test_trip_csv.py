@@ -95,7 +95,8 @@ def test_every_file_of_a_folder_is_read_by_its_own_header(spark, warehouse, tmp_
 
 
 @pytest.mark.parametrize(
-    ("columns", "fault"), [(TRIP_VALUES[1:], "lacks the columns fare_amount"), (TRIP_VALUES * 2, "does not name distinct")]
+    ("columns", "fault"),
+    [(TRIP_VALUES[1:], "lacks the columns fare_amount"), (TRIP_VALUES * 2, "does not name distinct")],
 )
 def test_a_file_with_an_unusable_header_is_refused_by_name(warehouse, tmp_path, columns, fault):
     write_csv(tmp_path / "csv" / "a.csv", list(TRIP_VALUES), range(3))
@@ -114,13 +115,14 @@ def test_equal_names_in_subfolders_are_different_files(spark, tmp_path, root):
     assert found == [(f"{day}/trips.csv", line_no) for day in ("day 1", "day0") for line_no in (1, 2)]
 
 
-def test_untyped_files_in_pieces_become_one_typed_table_with_origins(spark, awkward_dir, warehouse, tmp_path, monkeypatch):
+def test_untyped_files_in_pieces_become_one_typed_table(spark, awkward_dir, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(text_lines, "MAX_PIECE_LINES", 40)
     write_lines(read_table(spark, awkward_dir, "ride_lines"), str(tmp_path / "csv"))
     ingest_untyped(str(tmp_path / "csv"), warehouse, "rides")
 
     rows = warehouse.table("rides").toArrow().to_pylist()
-    filled = {(row.pop("_file_name"), row.pop("_line_no")): {k: v for k, v in row.items() if v is not None} for row in rows}
+    rows = ({name: value for name, value in row.items() if value is not None} for row in rows)
+    filled = {(row.pop("_file_name"), row.pop("_line_no")): row for row in rows}
     assert len(filled) == 94
     late = {"key": "089", "fare_amount": 89, "pickup_datetime": datetime(2024, 3, 10, 2, 30), "tolls": 2.0}
     assert filled["north/rides.csv", 91] == late
