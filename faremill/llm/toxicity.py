@@ -31,8 +31,8 @@ class FtrlSettings:
     """A weight's learning rate is `alpha / (beta + sqrt(its summed squared gradients))`."""
 
     alpha: float = 2.0
-    beta: float = 1.0
-    l1: float = 1.0
+    beta: float = 0.1
+    l1: float = 0.3
     l2: float = 0.0
 
 

@@ -58,7 +58,7 @@ def test_without_penalties_ftrl_takes_the_steps_of_adaptive_gradient_descent():
 
 
 def test_a_weight_stays_zero_until_its_pull_outgrows_the_penalty():
-    learner, history = Ftrl(1, FtrlSettings(l1=1.2)), []
+    learner, history = Ftrl(1, FtrlSettings(beta=1.0, l1=1.2)), []
     for _ in range(3):
         learner.learn(np.array([0]), np.array([1.0]), 1)
         history.append(learner.weights()[0] > 0)
