@@ -10,6 +10,7 @@ Edges are known by hashes here, so a path is only a claim until the words at its
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,21 @@ from pyspark.sql import functions as F
 from faremill.llm.arrays import as_blobs, from_blobs, owners, window_hashes
 from faremill.llm.corpus import KEY, staged
 from faremill.llm.pieces import words
-from faremill.llm.tasks import Columns, map_texts
+from faremill.llm.tasks import Columns, map_groups, map_texts
+from faremill.session import shuffle_partitions
 
 # The text whose edges are merged before the shuffle, and the text whose share of edges a task holds after it.
 BLOCK_BYTES = 2 * 2**20
 BUCKET_BYTES = 6 * 2**20
+# Edges travel in packs. With more buckets than this, a pack would hold hardly any, so they are dealt in steps.
+FAN_OUT = 4096
 # A path starts at word `at` of the document with the key `doc` and `tie`, and likewise in its source.
 PATH_COLUMNS = ("doc", "tie", "at", "source_doc", "source_tie", "source_at", "n_edges")
 _PATH = np.dtype([(name, "<i8") for name in PATH_COLUMNS])
 # A coordinate travels as a page, which neighbours share and the shuffle compresses away, and a place in that page.
 _PAGE = np.dtype([("doc", "<i8"), ("tie", "<i8"), ("page", "<i2")])
 _PAGE_BITS = 16
-_DEALT = "bucket int, hashes binary, pages binary, places binary, paths binary"
+_PACK = "bucket int, hashes binary, pages binary, places binary, paths binary"
 
 
 def repeated_paths(texts: DataFrame, k: int, hash_bits: int = 64, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -39,11 +43,24 @@ def repeated_paths(texts: DataFrame, k: int, hash_bits: int = 64, block_bytes: i
     `texts` has one `text` per key of a `KeyedCorpus`. An edge's source is a pass shortly before it, not the first
     of all, so that no document is the source of more edges than twice its length, however often it is copied.
     """
+    spark = texts.sparkSession
     ((text_bytes,),) = texts.agg(F.sum(F.octet_length("text"))).collect()
-    buckets = max(math.ceil((text_bytes or 0) / BUCKET_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
-    dealt = map_texts(texts, lambda block: _deal_edges(block, k, hash_bits, buckets), _DEALT, block_bytes)
-    schema = ", ".join(f"{name} long" for name in PATH_COLUMNS)
-    edges = dealt.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_repeated_edges, schema)
+    buckets = max(math.ceil((text_bytes or 0) / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+    stride = 1
+    while buckets > stride * FAN_OUT:
+        stride *= FAN_OUT
+
+    def deal(block: pa.RecordBatch, stride: int = stride) -> Columns:
+        return _packs(*_block_edges(block, k, hash_bits), buckets, stride)
+
+    packs = map_texts(texts, deal, _PACK, block_bytes)
+    while stride > 1:
+        portions = packs.groupBy("bucket", F.pmod(F.xxhash64("hashes", "pages", "paths"), stride))
+        stride //= FAN_OUT
+        packs = map_groups(portions, partial(_repacked, buckets, stride), _PACK)
+
+    gathered = packs.repartitionById(min(buckets, 8 * shuffle_partitions(spark)), "bucket").groupBy("bucket")
+    edges = map_groups(gathered, _repeated_edges, ", ".join(f"{name} long" for name in PATH_COLUMNS))
     return compact(staged(edges, "repeated-edges"))
 
 
@@ -63,8 +80,8 @@ def compact(paths: DataFrame) -> DataFrame:
     )
 
 
-def _deal_edges(block: pa.RecordBatch, k: int, hash_bits: int, buckets: int) -> Columns:
-    """One row per bucket, with the block's first pass of each edge and a share of the paths that repeat within it."""
+def _block_edges(block: pa.RecordBatch, k: int, hash_bits: int) -> tuple[np.ndarray, ...]:
+    """The hash, page and place of the block's first pass of each edge, and the paths that repeat within the block."""
     block = block.sort_by([(name, "ascending") for name in KEY])
     pieces = words(block["text"])
     hashes, firsts = window_hashes(pieces.hashes(), pieces.offsets, k)
@@ -76,31 +93,40 @@ def _deal_edges(block: pa.RecordBatch, k: int, hash_bits: int, buckets: int) ->
     continues = (np.diff(firsts[later], prepend=-2) == 1) & (np.diff(firsts[sources], prepend=-2) == 1)
     heads = np.flatnonzero(~continues)
     paths = _as_paths(coordinates, later[heads], sources[heads], np.diff(heads, append=len(later)))
-    path_buckets = np.sort(_bucket_of(hashes[later[heads]] + firsts[later[heads]].view(np.uint64), buckets))
 
     fresh = np.delete(np.arange(len(hashes)), later)
-    edge_buckets = _bucket_of(hashes[fresh], buckets)
-    order = np.argsort(edge_buckets, kind="stable")
-    doc, tie, at = (column[fresh[order]] for column in coordinates)
-    edges = hashes[fresh[order]], np.rec.fromarrays([doc, tie, at >> _PAGE_BITS], _PAGE), at.astype("<u2")
+    doc, tie, at = (column[fresh] for column in coordinates)
+    return hashes[fresh], np.asarray(np.rec.fromarrays([doc, tie, at >> _PAGE_BITS], _PAGE)), at.astype("<u2"), paths
 
-    used = np.union1d(edge_buckets, path_buckets)
-    edge_offsets = np.append(np.searchsorted(edge_buckets[order], used), len(order))
-    path_offsets = np.append(np.searchsorted(path_buckets, used), len(paths))
-    return used, *(as_blobs(np.asarray(column), edge_offsets) for column in edges), as_blobs(paths, path_offsets)
 
+def _packs(
+    hashes: np.ndarray, pages: np.ndarray, places: np.ndarray, paths: np.ndarray, buckets: int, stride: int
+) -> Columns:
+    """One row for each run of `stride` buckets, with its edges. Paths need no bucket and just ride along, evenly."""
+    targets = ((hashes ^ hashes >> 56) % np.uint64(buckets) // np.uint64(stride)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    starts = np.flatnonzero(np.diff(targets[order].astype(np.int64), prepend=-1))
+    edges = (as_blobs(column.take(order), np.append(starts, len(order))) for column in (hashes, pages, places))
+    shares = np.arange(len(starts) + 1) * len(paths) // max(len(starts), 1)
+    return targets[order[starts]], *edges, as_blobs(paths, shares)
 
-def _repeated_edges(bucket: pa.Table) -> pa.Table:
-    """The edges of a bucket that repeat one of another block, as paths of one edge, and the blocks' own paths."""
 
-    def items(column: str, dtype) -> np.ndarray:
-        return np.concatenate([from_blobs(chunk)[0] for chunk in bucket[column].chunks]).view(dtype)
+def _unpacked(packs: pa.Table) -> tuple[np.ndarray, ...]:
+    types = {"hashes": np.uint64, "pages": _PAGE, "places": "<u2", "paths": _PATH}
+    return tuple(from_blobs(packs[name].combine_chunks(), kind)[0] for name, kind in types.items())
+
 
-    pages = items("pages", _PAGE)
-    coordinates = pages["doc"], pages["tie"], pages["page"].astype(np.int64) << _PAGE_BITS | items("places", "<u2")
-    later, sources = _later_passes(items("hashes", np.uint64), coordinates)
-    paths = np.concatenate([_as_paths(coordinates, later, sources, np.ones_like(later)), items("paths", _PATH)])
-    return pa.table({name: paths[name].copy() for name in PATH_COLUMNS})
+def _repacked(buckets: int, stride: int, packs: pa.Table) -> Columns:
+    return _packs(*_unpacked(packs), buckets, stride)
+
+
+def _repeated_edges(bucket: pa.Table) -> Columns:
+    """The edges of a bucket that repeat one of another block, as paths of one edge, and the blocks' own paths."""
+    hashes, pages, places, own_paths = _unpacked(bucket)
+    coordinates = pages["doc"], pages["tie"], pages["page"].astype(np.int64) << _PAGE_BITS | places
+    later, sources = _later_passes(hashes, coordinates)
+    paths = np.concatenate([_as_paths(coordinates, later, sources, np.ones_like(later)), own_paths])
+    return [paths[name] for name in PATH_COLUMNS]
 
 
 def _later_passes(hashes: np.ndarray, order: list | tuple) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +145,3 @@ def _later_passes(hashes: np.ndarray, order: list | tuple) -> tuple[np.ndarray,
 def _as_paths(coordinates: tuple, starts: np.ndarray, sources: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     columns = [*(column[starts] for column in coordinates), *(column[sources] for column in coordinates), lengths]
     return np.column_stack(columns).astype("<i8").ravel().view(_PATH)
-
-
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes ^ hashes >> 56) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))

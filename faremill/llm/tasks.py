@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,17 +24,15 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns, in the order of the schema."""
     columns = StructType.fromDDL(schema)
-    large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-    fields = to_arrow_schema(columns, prefers_large_types=large)
+    fields = _arrow_fields(rows.sparkSession, columns)
+    return rows.mapInArrow(lambda batches: (_as_batch(made, fields) for made in work(batches)), columns)
 
-    def typed(column, kind: pa.DataType) -> pa.Array:
-        return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for made in work(batches):
-            yield pa.RecordBatch.from_arrays(list(map(typed, made, fields.types)), schema=fields)
 
-    return rows.mapInArrow(task, columns)
+def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """`applyInArrow` for a function that returns plain columns. Each group must be of bounded size."""
+    columns = StructType.fromDDL(schema)
+    fields = _arrow_fields(groups.session, columns)
+    return groups.applyInArrow(lambda group: pa.table(_as_batch(work(group), fields)), columns)
 
 
 def map_texts(
@@ -57,6 +55,18 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.
         yield batch.slice(start, end - start)
 
 
+def _arrow_fields(spark: SparkSession, columns: StructType) -> pa.Schema:
+    large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    return to_arrow_schema(columns, prefers_large_types=large)
+
+
+def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+    def typed(column, kind: pa.DataType) -> pa.Array:
+        return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
+
+    return pa.RecordBatch.from_arrays(list(map(typed, columns, fields.types)), schema=fields)
+
+
 class PerWorker:
     """An object of bounded size that is broadcast, unpacked once in each Python worker, and kept between tasks."""
 

@@ -33,6 +33,7 @@ from faremill.sources.storage import Files
 
 SHARD_TOKENS = 2**24
 _SLICE_TOKENS = 2**17
+_NULLS_LAST = f"IF(doc_id IS NULL, {LAST_ID}, least(doc_id, {LAST_ID - 1}))"
 _INDEX = """
     doc_id long, name string, n_tokens long, token_offset long, control_offset long, data_offset long, data_bytes long
 """
@@ -44,8 +45,8 @@ def write_token_files(
     """Encode every row's text, append `end_id`, and write the ids to a new folder in shards of about `shard_tokens`.
 
     A null or empty text is just the end id. Rows with a null id come last. Rows with one id are all written, in
-    the order of their coded bytes. An empty table gives a folder without shards. The folder must lie on a file
-    system that both Spark and PyArrow can reach from every executor.
+    the order of a checksum of their ids. An empty table gives a folder without shards. The folder must lie on a
+    file system that both Spark and PyArrow can reach from every executor.
     """
     spark = docs.sparkSession
     files = Files(spark, folder)
@@ -70,7 +71,7 @@ def write_token_files(
     ordered = (
         _packed(encoded, np.argsort(by_rank).astype(id_type), last_ids)
         .repartitionById(len(last_ids) + 1, "shard")
-        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "data", "control")
+        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "tie", "data", "control")
     )
     streams = files.uri(f"{folder}/streams")
     map_batches(ordered, lambda batches: _write_shard(batches, streams), _INDEX).write.parquet(f"{folder}/index")
@@ -115,8 +116,8 @@ def _last_ids(encoded: DataFrame, shards: int) -> np.ndarray:
     if shards <= 1:
         return np.empty(0, np.int64)
     shares = (np.arange(1, shards) / shards).tolist()
-    ((cuts,),) = encoded.agg(F.percentile_approx("doc_id", shares, 10 * shards)).collect()
-    return np.unique(np.array(cuts or [], np.int64))
+    ((cuts,),) = encoded.agg(F.percentile_approx(F.expr(_NULLS_LAST), shares, 10 * shards)).collect()
+    return np.array(cuts, np.int64)
 
 
 def _packed(encoded: DataFrame, rank_of_id: np.ndarray, last_ids: np.ndarray) -> DataFrame:
@@ -127,10 +128,13 @@ def _packed(encoded: DataFrame, rank_of_id: np.ndarray, last_ids: np.ndarray) ->
         for part in _token_slices(batches):
             ids, offsets = from_blobs(part["ids"], ranks.dtype)
             control, data = vbyte.pack(ranks.take(ids), offsets)
-            shard = np.searchsorted(cuts, part["doc_id"].fill_null(LAST_ID).to_numpy())
-            yield shard, part["doc_id"], part["n_tokens"], as_blobs(*control), as_blobs(*data)
+            # An id so common that it ends several shards is spread over all of them, in the order of its ties.
+            first, last = (np.searchsorted(cuts, part["place"].to_numpy(), side) for side in ("left", "right"))
+            shard = first + (part["tie"].to_numpy() * (last - first + 1)).astype(np.int64)
+            yield shard, part["doc_id"], part["tie"], part["n_tokens"], as_blobs(*control), as_blobs(*data)
 
-    return map_batches(encoded, pack, "shard int, doc_id long, n_tokens long, control binary, data binary")
+    tied = encoded.selectExpr("*", f"{_NULLS_LAST} AS place", f"crc32(ids) / {2**32} AS tie")
+    return map_batches(tied, pack, "shard int, doc_id long, tie double, n_tokens long, control binary, data binary")
 
 
 def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

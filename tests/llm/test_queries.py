@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from faremill.llm import queries
+from faremill.llm import cli, queries
+from faremill.llm.cli import QUERIES
 from tests.llm.corpora import CLASHING, ODD_TEXTS, listed, prose
 
 
@@ -37,9 +38,10 @@ def stored(folder, rows: list[tuple], trusted: list[int], items: list[str]) -> s
     ids, texts = pa.array([n for n, _ in rows], pa.int64()), pa.array([text for _, text in rows], pa.string())
     others = {name: pa.nulls(len(rows), pa.string()) for name in ("lang", "source", *CLASHING)}
     lengths = pa.array([text and len(text) or None for _, text in rows], pa.int64())
+    ones = pa.repeat(1, len(trusted))
     tables = {
         "documents": {"doc_id": ids, "text": texts, **others, "n_chars": lengths},
-        "labels": {"doc_id": pa.array(trusted, pa.int64()), "quality": pa.repeat(1, len(trusted))},
+        "labels": {"doc_id": pa.array(trusted, pa.int64()), "quality": ones, "toxic": ones},
         "benchmark": {"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())},
     }
     for name, columns in tables.items():
@@ -80,3 +82,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, stored(tmp_path, [], [], [])).collect() == []
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_a_table_without_any_word_gives_one_row_per_document(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    data_dir = stored(tmp_path, [(1, None), (2, ""), (2, ""), (None, None)], [1, 2], [""])
+    cli.main([name, data_dir, str(tmp_path / "result")])
+    assert listed(spark.read.parquet(str(tmp_path / "result")), "doc_id") == [(1,), (2,), (2,), (None,)]

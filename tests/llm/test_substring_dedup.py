@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from faremill.llm import de_bruijn
 from faremill.llm.corpus import KeyedCorpus
 from faremill.llm.de_bruijn import repeated_paths
 from faremill.llm.substring_dedup import find_repeats, remove_repeats, verified_windows
@@ -54,7 +55,9 @@ def test_a_copied_passage_becomes_one_path_until_the_walks_branch(spark):
     assert listed(paths, "doc", "at", "source_doc", "source_at", "n_edges") == [(2, 0, 1, 1, 101), (2, 121, 1, 122, 60)]
 
 
-def test_colliding_hashes_neither_add_nor_hide_a_repeat(spark):
+def test_colliding_hashes_neither_add_nor_hide_a_repeat_when_dealt_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(de_bruijn, "BUCKET_BYTES", 100)
+    monkeypatch.setattr(de_bruijn, "FAN_OUT", 3)
     draw = random.Random(0)
     rows = [(n, " ".join(draw.choices("abcd", k=30))) for n in range(20)]
     texts = KeyedCorpus.of(documents(spark, rows)).texts()

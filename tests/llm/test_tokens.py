@@ -1,6 +1,7 @@
 """Token counts, token files and byte-level BPE, against the tokenizer libraries."""
 
 import random
+import string
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from faremill.llm.token_counts import TwoTierEncoder, count_tokens
 from faremill.llm.token_files import read_token_files, write_token_files
 from faremill.llm.word_merges import WordMerges
 from faremill.sources.tables import small_table
-from tests.llm.corpora import awkward_rows, documents, in_order, listed
+from tests.llm.corpora import awkward_rows, documents, in_order, listed, prose
 
 FRAGMENTS = [*"aeinrstEI.,!' \n\t1éßñİΣж  ́\x1f\x85", "'ll", " the", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=40).map("".join)
@@ -97,6 +98,13 @@ def test_token_files_give_back_every_row_in_order_of_id(spark, tokenizer, tmp_pa
         write_token_files(docs, tokenizer_file(WORD_TOKENIZER), str(folder), end_id=2)
 
 
+def test_rows_that_share_one_id_are_spread_over_the_shards(spark, tmp_path):
+    docs = documents(spark, [(7, prose(seed, 20)) for seed in range(400)])
+    write_token_files(docs, tokenizer_file(WORD_TOKENIZER), str(tmp_path), end_id=2, shard_tokens=3000)
+    sizes = [path.stat().st_size for path in tmp_path.glob("streams/*.data")]
+    assert len(sizes) >= 4 and max(sizes) < 2 * min(sizes)
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(texts, max_size=4))
 @example(["gap at the end \n\n", "next text"])
@@ -109,7 +117,8 @@ def test_byte_level_ids_are_tiktokens_and_decode_to_the_text(spark, vocabulary):
     ranks = vocabulary.ids
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     long_words = ("".join(random.Random(length).choices("acgtes", k=length)) for length in (254, 255, 256, 2000))
-    rows = [*awkward_rows(), (200, " ".join(long_words))]
+    letter_soup = "".join(random.Random(0).choices(string.ascii_letters, k=50_000))
+    rows = [*awkward_rows(), (200, " ".join(long_words)), (201, letter_soup)]
     encoded = byte_bpe.encode(documents(spark, rows), vocabulary, table_size=300)
     found = listed(encoded.withColumn("decoded", byte_bpe.decode("ids", vocabulary)), "doc_id", "ids", "decoded")
     assert found == in_order((n, library.encode_ordinary(text or ""), (text or "").encode()) for n, text in rows)
