@@ -1,7 +1,7 @@
 """Mini-batch steps on the rows that one task holds.
 
 The optimiser is Adam (Kingma and Ba, 2014) with decoupled weight decay (Loshchilov and Hutter, 2017)
-under a one-cycle learning rate (Smith and Topin, 2017).
+under a one-cycle learning rate and momentum (Smith and Topin, 2017).
 """
 
 import math
@@ -13,8 +13,9 @@ from faremill.model.forward import DropoutMask, ForwardPass
 from faremill.model.network import EMBEDDINGS, FARE_ROW, Layout, Network, smooth_l1
 from faremill.spec import FIRST_RATE_SHARE, LAST_RATE_SHARE, WARM_UP_SHARE
 
-# How much of their past the running averages keep at each step.
-GRADIENT_DECAY = 0.9
+# How much of their past the running averages keep at each step. That of the gradients, the momentum, is
+# at its first value at both ends of a fit and at its second where the rate peaks.
+MOMENTUMS = (0.95, 0.85)
 SQUARE_DECAY = 0.99
 NORM_DECAY = 0.9
 ADAM_EPSILON = 1e-5
@@ -32,11 +33,19 @@ class Schedule:
 
     def rate(self, progress: float) -> float:
         """The learning rate once this share of all steps is done: up to the peak and down again, on cosine arcs."""
-        if progress < WARM_UP_SHARE:
-            start, end, along = FIRST_RATE_SHARE, 1.0, progress / WARM_UP_SHARE
-        else:
-            start, end, along = 1.0, LAST_RATE_SHARE, (progress - WARM_UP_SHARE) / (1 - WARM_UP_SHARE)
-        return self.peak_rate * (start + (end - start) * (1 - math.cos(math.pi * along)) / 2)
+        return self.peak_rate * _one_cycle(progress, FIRST_RATE_SHARE, 1.0, LAST_RATE_SHARE)
+
+    def momentum(self, progress: float) -> float:
+        """The momentum at that point, which falls as the rate rises."""
+        return _one_cycle(progress, *MOMENTUMS, MOMENTUMS[0])
+
+
+def _one_cycle(progress: float, first: float, peak: float, last: float) -> float:
+    if progress < WARM_UP_SHARE:
+        start, end, along = first, peak, progress / WARM_UP_SHARE
+    else:
+        start, end, along = peak, last, (progress - WARM_UP_SHARE) / (1 - WARM_UP_SHARE)
+    return start + (end - start) * (1 - math.cos(math.pi * along)) / 2
 
 
 def initial_parameters(layout: Layout, mean_fare: float, seed: int) -> np.ndarray:
@@ -61,16 +70,16 @@ class Optimizer:
     """A network under training, in single precision.
 
     Its whole `state` is one vector, so that states can be averaged and stored: the network's
-    parameters, Adam's two running averages, and the number of steps taken.
+    parameters, Adam's two running averages, the weight that the first has gathered, and the steps taken.
     """
 
     def __init__(self, network: Network, state: np.ndarray | None = None):
         size, trainable = network.layout.size, network.layout.trainable_size
         if state is None:
-            state = np.concatenate([network.parameters, np.zeros(2 * trainable + 1)])
+            state = np.concatenate([network.parameters, np.zeros(2 * trainable + 2)])
         self.state = state.astype(np.float32)
-        parameters, self._gradient_mean, self._square_mean, self._steps = np.split(
-            self.state, [size, size + trainable, size + 2 * trainable]
+        parameters, self._gradient_mean, self._square_mean, self._gathered, self._steps = np.split(
+            self.state, [size, size + trainable, -2, -1]
         )
         self._network = replace(network, parameters=parameters)
         self._weights = parameters[:trainable]
@@ -100,12 +109,12 @@ class Optimizer:
         dropout_mask = _random_mask(self._network.dropout, random)
         loss = 0.0
         for batch, progress in zip(batches, np.linspace(*span, len(batches), endpoint=False).tolist()):
-            share, rate = len(batch) / max(len(batches[0]), 1), schedule.rate(progress)
-            loss += self._step(trips.take(batch, axis=1), share, rate, schedule.weight_decay, dropout_mask)
+            share = len(batch) / max(len(batches[0]), 1)
+            loss += self._step(trips.take(batch, axis=1), share, schedule, progress, dropout_mask)
         return loss
 
     def _step(
-        self, batch: np.ndarray, share: float, rate: float, weight_decay: float, dropout_mask: DropoutMask
+        self, batch: np.ndarray, share: float, schedule: Schedule, progress: float, dropout_mask: DropoutMask
     ) -> float:
         trips = batch.shape[1]
         forward = ForwardPass(self._network, batch, batch_statistics=True, dropout_mask=dropout_mask)
@@ -113,11 +122,14 @@ class Optimizer:
         gradient = forward.gradient(slopes * (share / trips))
 
         self._steps += 1
-        self._gradient_mean += (1 - GRADIENT_DECAY) * (gradient - self._gradient_mean)
+        fresh = 1 - schedule.momentum(progress)
+        self._gathered += fresh * (1 - self._gathered)
+        self._gradient_mean += fresh * (gradient - self._gradient_mean)
         self._square_mean += (1 - SQUARE_DECAY) * (gradient * gradient - self._square_mean)
-        direction = self._gradient_mean / (1 - GRADIENT_DECAY**self._steps)
+        direction = self._gradient_mean / self._gathered
         spread = np.sqrt(self._square_mean / (1 - SQUARE_DECAY**self._steps)) + ADAM_EPSILON
-        self._weights -= rate * (direction / spread + weight_decay * self._is_decayed * self._weights)
+        decay = schedule.weight_decay * self._is_decayed * self._weights
+        self._weights -= schedule.rate(progress) * (direction / spread + decay)
 
         if trips > 1:
             tensors = self._network.tensors()

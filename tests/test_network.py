@@ -90,3 +90,16 @@ def test_a_single_row_leaves_the_state_finite():
     optimizer = Optimizer(random_network())
     optimizer.train_on(random_batch(1).astype(np.float32), Schedule(0.1, 0.1, 32), (0, 1), np.random.default_rng(1))
     assert np.isfinite(optimizer.state).all()
+
+
+def test_the_momentum_is_lowest_where_the_rate_peaks():
+    schedule = Schedule(0.1, 0.0, 32)
+    assert [schedule.momentum(progress) for progress in (0, 0.125, 0.25, 1)] == pytest.approx([0.95, 0.9, 0.85, 0.95])
+    assert schedule.rate(0.25) == 0.1
+
+
+@pytest.mark.parametrize(("rows", "steps"), [(64, 2), (65, 2), (66, 3)])
+def test_only_a_single_last_row_joins_the_batch_before_it(rows, steps):
+    optimizer = Optimizer(random_network())
+    optimizer.train_on(random_batch(rows).astype(np.float32), Schedule(0.1, 0.1, 32), (0, 1), np.random.default_rng(1))
+    assert optimizer.steps == steps
