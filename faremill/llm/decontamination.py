@@ -24,6 +24,8 @@ MIN_ALIGNED_TERMS = 13
 MIN_COVERAGE = 0.7
 # A window with a smaller share of fixed words would fit any table of numbers or list of names.
 MIN_FIXED_SHARE = 3 / 8
+# A window that the benchmark has more often than this, such as part of an instruction, points to no one item.
+MAX_TELLING_USES = 16
 MAX_FILTER_WORDS = 2**22
 _ITEM = ("item", "item_id", "item_terms")
 
@@ -31,10 +33,10 @@ _ITEM = ("item", "item_id", "item_terms")
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_TERMS) -> DataFrame:
     """Each row's `doc_id`, `contaminated`, `n_items` found in it, and the item that it covers most.
 
-    Of that item come `item_id` (the least among equals), `coverage`, the `changed_slots` of its best alignment and
-    the document's `first_term` in that; all four are null for a clean row. `benchmark` has an integer `item_id` and
-    a `text`; equal texts count once. A text shorter than the window, so also a null or empty one, matches nothing on
-    either side. Each row is judged by its own text, whether or not its id is null or repeated.
+    Of that item come `item_id`, `coverage`, the `changed_slots` of its best alignment and the document's `first_term`
+    in that; all four are null for a clean row. Ties go to fewer changes, then to the least id. `benchmark` has an
+    integer `item_id` and a `text`; equal texts count once. A text shorter than the window, so also a null or empty
+    one, matches nothing on either side. Each row is judged by its own text, even if its id is null or repeated.
     """
     corpus = KeyedCorpus.of(docs)
     return corpus.join(_findings(corpus, benchmark, window), "left").select(
@@ -75,8 +77,7 @@ def _findings(corpus: KeyedCorpus, benchmark: DataFrame, window: int) -> DataFra
     """The key, `n_items` and `best` item of each contaminated document."""
     asked = staged(_benchmark_windows(benchmark, window), "benchmark-windows")
     found = staged(_suspect_windows(corpus.texts(), _bloom_filter(asked), window), "suspect-windows")
-    matches = join_staged(found, asked, ["template"], "doc", row_bytes=LOOKUP_ROW_BYTES + 8 * window)
-    alignments = matches.groupBy(*KEY, *_ITEM, "verbatim", F.expr("at - item_at").alias("shift")).agg(
+    alignments = _matches(found, asked, window).groupBy(*KEY, *_ITEM, "verbatim", "shift").agg(
         F.sort_array(F.collect_list(F.struct("item_at", "asked", "found"))).alias("windows")
     )
     checked = _with_consistent_terms(alignments, window).where("size(covered) > 0")
@@ -88,10 +89,34 @@ def _findings(corpus: KeyedCorpus, benchmark: DataFrame, window: int) -> DataFra
         F.min_by(alignment, F.expr("struct(-size(covered), changed_slots, shift + covered[0])")).alias("alignment"),
     )
     held = items.where(f"aligned_terms >= {MIN_ALIGNED_TERMS} OR coverage >= {MIN_COVERAGE}")
-    best = F.expr("min_by(struct(item_id, coverage, alignment.*), struct(-coverage, item_id, item))")
+    order = "struct(-coverage, alignment.changed_slots, item_id, item)"
+    best = F.expr(f"min_by(struct(item_id, coverage, alignment.*), {order})")
     return staged(held.groupBy(*KEY).agg(F.count("*").alias("n_items"), best.alias("best")), "contamination")
 
 
+def _matches(found: DataFrame, asked: DataFrame, width: int) -> DataFrame:
+    """The documents' windows beside the items' windows of the same template, with the `shift` between them.
+
+    Joining a common window outright would pair every document that has it with every item that has it. So it
+    opens an alignment only with the shortest of those items, and then counts in every alignment that it fits.
+    """
+    row_bytes, shift = LOOKUP_ROW_BYTES + 8 * width, F.expr("at - item_at")
+    shortest = F.min(F.struct("item_terms", "item_id", "item", "verbatim", "item_at")).alias("shortest")
+    uses = asked.groupBy("template").agg(F.count("*").alias("uses"), shortest)
+    common = staged(uses.where(f"uses > {MAX_TELLING_USES}").select("template", "shortest.*"), "common-windows")
+    if common.isEmpty():
+        return join_staged(found, asked, ["template"], "doc", row_bytes=row_bytes).withColumn("shift", shift)
+
+    telling, shared = (join_staged(asked, common, ["template"], "item", how) for how in ("left_anti", "left_semi"))
+    direct = join_staged(found, telling, ["template"], "doc", row_bytes=row_bytes).withColumn("shift", shift)
+    opened = join_staged(found, common, ["template"], "doc").withColumn("shift", shift)
+    alignment = [*KEY, "item", "verbatim", "shift"]
+    alignments = direct.select(alignment).union(opened.select(alignment)).distinct()
+    expected = join_staged(alignments, shared, ["item", "verbatim"], "doc", row_bytes=row_bytes)
+    fitting = expected.withColumn("at", F.expr("item_at + shift")).join(found, [*KEY, "at", "template"])
+    return direct.unionByName(fitting)
+
+
 def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):

@@ -5,6 +5,7 @@ import pytest
 from faremill.llm.decontamination import drop_contaminated, find_contamination
 from faremill.sources.tables import small_table
 from tests.llm.corpora import assert_columns_handed_on, awkward_rows, documents, in_order, listed, prose
+from tests.shuffles import shuffled_rows
 
 RACE = "{0} runs {2} {4} before {1} starts. If {5} then runs {3} {6} and {7} rests, how far is {8} from {9} in {10}?"
 ASKED = RACE.format("Ana", "Ben", 12, 5, "km", "Ana", "km", "Ben", "Ana", "Ben", "km")
@@ -72,6 +73,17 @@ def test_dropping_goes_by_the_text_and_not_the_id(spark, benchmark):
     assert_columns_handed_on(kept, docs)
 
 
+def test_an_instruction_that_all_items_share_counts_but_pairs_no_document_with_each(spark):
+    instruction = prose(52, 22)
+    texts = [f"{instruction} {prose(1000 + n, 22 if n else 11).lower()}" for n in range(300)]
+    items = small_table(spark, list(enumerate(texts)), "item_id long, text string")
+    docs, found = documents(spark, [*enumerate(texts), (300, instruction)]), []
+    moved = shuffled_rows(spark, lambda: found.extend(find_contamination(docs, items).collect()))
+    expected = [*((n, n, 1.0) for n in range(300)), (300, 0, 22 / 33)]
+    assert sorted((row.doc_id, row.item_id, row.coverage) for row in found) == expected
+    assert moved < 300 * 300
+
+
 def test_empty_tables_hold_no_contamination(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).collect() == []
     assert listed(find_contamination(documents(spark, [(1, ASKED)]), benchmark.limit(0)), "contaminated") == [(False,)]
