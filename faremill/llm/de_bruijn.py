@@ -27,6 +27,7 @@ from faremill.session import shuffle_partitions
 BLOCK_BYTES = 2 * 2**20
 BUCKET_BYTES = 6 * 2**20
 # Edges travel in packs. With more buckets than this, a pack would hold hardly any, so they are dealt in steps.
+# Each step merges equal edges, so that a passage in every block of the corpus still floods no bucket.
 FAN_OUT = 4096
 # A path starts at word `at` of the document with the key `doc` and `tie`, and likewise in its source.
 PATH_COLUMNS = ("doc", "tie", "at", "source_doc", "source_tie", "source_at", "n_edges")
@@ -41,7 +42,7 @@ def repeated_paths(texts: DataFrame, k: int, hash_bits: int = 64, block_bytes: i
     """The `PATH_COLUMNS` of paths that cover, once each, every window whose hash also occurs earlier.
 
     `texts` has one `text` per key of a `KeyedCorpus`. An edge's source is a pass shortly before it, not the first
-    of all, so that no document is the source of more edges than twice its length, however often it is copied.
+    of all, so a pass is the source of one other per step of merging at most, however often it is copied.
     """
     spark = texts.sparkSession
     ((text_bytes,),) = texts.agg(F.sum(F.octet_length("text"))).collect()
@@ -50,10 +51,7 @@ def repeated_paths(texts: DataFrame, k: int, hash_bits: int = 64, block_bytes: i
     while buckets > stride * FAN_OUT:
         stride *= FAN_OUT
 
-    def deal(block: pa.RecordBatch, stride: int = stride) -> Columns:
-        return _packs(*_block_edges(block, k, hash_bits), buckets, stride)
-
-    packs = map_texts(texts, deal, _PACK, block_bytes)
+    packs = map_texts(texts, partial(_first_packs, k, hash_bits, buckets, stride), _PACK, block_bytes)
     while stride > 1:
         portions = packs.groupBy("bucket", F.pmod(F.xxhash64("hashes", "pages", "paths"), stride))
         stride //= FAN_OUT
@@ -111,21 +109,27 @@ def _packs(
     return targets[order[starts]], *edges, as_blobs(paths, shares)
 
 
-def _unpacked(packs: pa.Table) -> tuple[np.ndarray, ...]:
+def _merged_edges(packs: pa.Table) -> tuple[np.ndarray, ...]:
+    """As `_block_edges`, for packs. Each later pass is added to their paths as a path of one edge."""
     types = {"hashes": np.uint64, "pages": _PAGE, "places": "<u2", "paths": _PATH}
-    return tuple(from_blobs(packs[name].combine_chunks(), kind)[0] for name, kind in types.items())
+    hashes, pages, places, paths = (from_blobs(packs[name].combine_chunks(), kind)[0] for name, kind in types.items())
+    coordinates = pages["doc"], pages["tie"], pages["page"].astype(np.int64) << _PAGE_BITS | places
+    later, sources = _later_passes(hashes, coordinates)
+    paths = np.concatenate([paths, _as_paths(coordinates, later, sources, np.ones_like(later))])
+    fresh = np.delete(np.arange(len(hashes)), later)
+    return hashes[fresh], pages.take(fresh), places[fresh], paths
+
+
+def _first_packs(k: int, hash_bits: int, buckets: int, stride: int, block: pa.RecordBatch) -> Columns:
+    return _packs(*_block_edges(block, k, hash_bits), buckets, stride)
 
 
 def _repacked(buckets: int, stride: int, packs: pa.Table) -> Columns:
-    return _packs(*_unpacked(packs), buckets, stride)
+    return _packs(*_merged_edges(packs), buckets, stride)
 
 
 def _repeated_edges(bucket: pa.Table) -> Columns:
-    """The edges of a bucket that repeat one of another block, as paths of one edge, and the blocks' own paths."""
-    hashes, pages, places, own_paths = _unpacked(bucket)
-    coordinates = pages["doc"], pages["tie"], pages["page"].astype(np.int64) << _PAGE_BITS | places
-    later, sources = _later_passes(hashes, coordinates)
-    paths = np.concatenate([_as_paths(coordinates, later, sources, np.ones_like(later)), own_paths])
+    *_, paths = _merged_edges(bucket)
     return [paths[name] for name in PATH_COLUMNS]
 
 
