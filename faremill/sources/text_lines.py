@@ -13,7 +13,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faremill.operators.joins import join_lookup
+from faremill.operators.joins import join_lookup, join_measured
 from faremill.session import overriding
 from faremill.sources.storage import Files, materialize
 
@@ -123,9 +123,13 @@ class TextFiles:
 
     def lines(self, **of_header: Column) -> DataFrame:
         """Every line as (file_name, line_no, line_text), and further columns that are derived from its `header`."""
-        splits = self._splits.withColumns(of_header)
-        split_bytes = 64 + F.octet_length("file_name") + 8 * len(of_header) * F.octet_length("header")
-        joined = join_lookup(self._text, splits, ["split_id"], salt_by="serial", row_bytes=split_bytes, how="left")
+        splits = self._splits.withColumn("layout", F.xxhash64("header"))
+        ((split_bytes,),) = splits.agg(F.sum(64 + F.octet_length("file_name"))).collect()
+        joined = join_measured(self._text, splits.drop("header"), split_bytes or 0, ["split_id"], "serial", "left")
+        if of_header:
+            layouts = splits.select("layout", "header").distinct().withColumns(of_header)
+            layout_bytes = 64 + 8 * len(of_header) * F.octet_length("header")
+            joined = join_lookup(joined, layouts, ["layout"], salt_by="serial", row_bytes=layout_bytes, how="left")
         line_no = """
             IF(serial >= first_serial AND serial < first_serial + split_lines, first_line_no + serial - first_serial,
                 raise_error('The files changed, or were split differently, between two scans.'))

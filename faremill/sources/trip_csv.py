@@ -98,9 +98,12 @@ def ingest_lines(files: TextFiles, warehouse: Warehouse, batch_id: int | None =
     layouts = {row[0] for row in files.headers().select(is_export).distinct().collect()} or {True}
 
     def parsed(exports: bool) -> DataFrame:
-        lines = files.lines(header=F.col("header"), names=names, other_layout=is_export != exports)
-        parse = parse_export_lines if exports else parse_named_lines
-        return parse(lines.where("other_layout IS NOT TRUE")).selectExpr(
+        needed = {} if exports else {"header": F.col("header"), "names": names}
+        if len(layouts) > 1:
+            lines = files.lines(**needed, other_layout=is_export != exports).where("other_layout IS NOT TRUE")
+        else:
+            lines = files.lines(**needed)
+        return (parse_export_lines if exports else parse_named_lines)(lines).selectExpr(
             *ORIGIN,
             *(f"IF(ok, {name}, NULL) AS {name}" for name in EXPORT_SCHEMA),
             "IF(ok, NULL, line_text) AS line_text",

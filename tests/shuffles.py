@@ -1,15 +1,29 @@
-"""Counting the rows that Spark shuffles."""
+"""Counting the rows that Spark shuffles, from an event log that is kept for just that long."""
 
+import json
+import tempfile
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
-    """The rows that all stages started by some work write to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    work()
-    context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    """The rows that all tasks of some work write to shuffles."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        target = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("work", jvm.scala.Option.empty(), target, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.addSparkListener(log)
+        try:
+            work()
+        finally:
+            context.listenerBus().waitUntilEmpty(60_000)
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "work").read_bytes().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
