@@ -6,9 +6,10 @@ then lists its other distinct words, which are folded where the block lies, so n
 """
 
 import base64
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremill.llm.arrays import HashTable, as_lists, from_blobs, from_lists, offsets_of, ranges
+from faremill.llm.arrays import HashTable, as_lists, from_blobs, offsets_of, ranges
 from faremill.llm.corpus import sampled_texts, texts_of
 from faremill.llm.expressions import let, literal
 from faremill.llm.pieces import pretokens, whole
@@ -62,6 +63,14 @@ class Vocabulary:
         """A number above all ids whose bits are all set."""
         return 2 ** (max(self.ids.values()) + 1).bit_length() - 1
 
+    @cached_property
+    def joinable(self) -> np.ndarray:
+        """For two bytes, whether they stand side by side in any token. If not, no merge can ever join them."""
+        table = np.zeros((256, 256), bool)
+        for pair in {pair for piece in self.ids for pair in pairwise(piece)}:
+            table[pair] = True
+        return table
+
     @cached_property
     def rank_map(self) -> Column:
         """The rank of every pair of tokens that make a token together; `pair` reads it.
@@ -84,16 +93,37 @@ class Vocabulary:
         return F.coalesce(bucket[right], F.lit(_NO_MERGE)).bitwiseOR(left)
 
 
+@dataclass(frozen=True)
+class _FoldedAhead:
+    """The hashes of some pre-tokens and their ids, as small as they can travel. Each worker builds its own lookup."""
+
+    keys: np.ndarray
+    lengths: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def of(cls, encoded: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> "_FoldedAhead":
+        types = np.uint64, np.uint8, np.min_scalar_type(vocabulary.spare_id)
+        columns = [[np.empty(0, kind)] for kind in types]
+        for batch in encoded:
+            parts = batch["doc_id"], batch["ids"].value_lengths(), batch["ids"].flatten()
+            for column, part, kind in zip(columns, parts, types):
+                column.append(part.to_numpy().astype(kind))
+        return cls(*map(np.concatenate, columns))
+
+    @cached_property
+    def lookup(self) -> tuple[HashTable, np.ndarray, np.ndarray]:
+        return HashTable.of(self.keys), self.ids, offsets_of(self.lengths).astype(np.int32)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, table_size: int = TABLE_SIZE) -> DataFrame:
     """`doc_id` and `ids` of each row. Strings that look like special tokens are ordinary text.
 
     A null or empty text has no ids. Rows are encoded on their own, so null and repeated ids pass through. At most
     `table_size` short pre-tokens, the commonest of a sample, are folded ahead; that affects speed and memory only.
     """
-    no_table = HashTable(0), np.empty(0, np.int32), offsets_of([])
-    frequent = _encode_with(_frequent_pretokens(docs, table_size), no_table, vocabulary).toArrow()
-    keys = frequent["doc_id"].to_numpy().view(np.uint64)
-    return _encode_with(texts_of(docs), (HashTable.of(keys), *from_lists(frequent["ids"].combine_chunks())), vocabulary)
+    frequent = _encode_with(_frequent_pretokens(docs, table_size), _FoldedAhead.of([], vocabulary), vocabulary)
+    return _encode_with(texts_of(docs), _FoldedAhead.of(frequent.toArrow().to_batches(), vocabulary), vocabulary)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -118,9 +148,9 @@ def _frequent_pretokens(docs: DataFrame, most: int) -> DataFrame:
     return commonest.drop("times").repartition("doc_id")
 
 
-def _encode_with(texts: DataFrame, table: tuple, vocabulary: Vocabulary) -> DataFrame:
-    shared = PerWorker(texts.sparkSession, table)
-    blocks = map_texts(texts, lambda batch: _as_block(batch, *shared.get()), _BLOCK)
+def _encode_with(texts: DataFrame, table: _FoldedAhead, vocabulary: Vocabulary) -> DataFrame:
+    shared, joinable = PerWorker(texts.sparkSession, table), vocabulary.joinable
+    blocks = map_texts(texts, lambda batch: _as_block(batch, joinable, *shared.get().lookup), _BLOCK)
     byte_ids = literal([vocabulary.ids[bytes([byte])] for byte in range(256)], "array<long>")
 
     def rare_ids(rank_map: Column) -> Column:
@@ -138,30 +168,43 @@ def _encode_with(texts: DataFrame, table: tuple, vocabulary: Vocabulary) -> Data
         ids = F.flatten(F.zip_with(document["known_runs"], document["rare_nos"], with_next_rare))
         return F.struct(document["doc_id"].alias("doc_id"), ids.alias("ids"))
 
-    folded_rare = let(vocabulary.rank_map, rare_ids)
-    return blocks.select(F.inline(let(folded_rare, lambda rare: F.transform("documents", lambda d: assembled(rare, d)))))
+    def documents(rare: Column) -> Column:
+        return F.transform("documents", lambda document: assembled(rare, document))
+
+    return blocks.select(F.inline(let(let(vocabulary.rank_map, rare_ids), documents)))
 
 
-def _as_block(batch: pa.RecordBatch, table: HashTable, ids: np.ndarray, offsets: np.ndarray) -> Columns:
+def _as_block(
+    batch: pa.RecordBatch, joinable: np.ndarray, table: HashTable, ids: np.ndarray, offsets: np.ndarray
+) -> Columns:
     """One row with the distinct pre-tokens of some documents that the table lacks, and those documents."""
     pieces = pretokens(batch["text"])
     entries = table.find(pieces.hashes())
     missed = np.flatnonzero(entries < 0)
-
     rare = pieces.strings(missed).dictionary_encode()
-    words = list(map(regex.compile(SPLIT_PATTERN).findall, rare.dictionary.to_numpy(zero_copy_only=False)))
-    byte_arrays = as_lists(*from_blobs(pa.array(list(chain.from_iterable(words)), pa.string())))
-    rare_words = as_lists(byte_arrays, offsets_of(list(map(len, words))))
+    rare_words = _byte_arrays(rare.dictionary, joinable)
 
     starts = offsets[entries]
-    lengths = np.maximum(offsets[entries + 1] - starts, 0)
+    lengths = np.where(entries < 0, 0, offsets[entries + 1] - starts)
     runs = as_lists(ids[ranges(starts, lengths)], offsets_of(lengths)[np.sort(np.append(pieces.offsets, missed))])
     rare_offsets = np.searchsorted(missed, pieces.offsets)
-    known_runs, rare_nos = as_lists(runs, rare_offsets + np.arange(len(batch) + 1)), as_lists(rare.indices, rare_offsets)
-    documents = pa.StructArray.from_arrays([batch["doc_id"], known_runs, rare_nos], ["doc_id", "known_runs", "rare_nos"])
+    run_offsets = rare_offsets + np.arange(len(batch) + 1)
+    fields = batch["doc_id"], as_lists(runs, run_offsets), as_lists(rare.indices, rare_offsets)
+    documents = pa.StructArray.from_arrays(fields, ["doc_id", "known_runs", "rare_nos"])
     return as_lists(rare_words, [0, len(rare_words)]), as_lists(documents, [0, len(documents)])
 
 
+def _byte_arrays(texts: pa.Array, joinable: np.ndarray) -> pa.ListArray:
+    """The bytes of each text's words, cut further where no merge can cross, which keeps most long words short."""
+    words = list(map(regex.compile(SPLIT_PATTERN).findall, texts.to_numpy(zero_copy_only=False)))
+    data, bounds = from_blobs(pa.array(list(chain.from_iterable(words)), pa.string()))
+    cuts = np.ones(len(data) + 1, bool)
+    cuts[1:-1] = ~joinable[data[:-1], data[1:]]
+    cuts[bounds] = True
+    edges = np.flatnonzero(cuts)
+    return as_lists(as_lists(data, edges), np.searchsorted(edges, bounds[offsets_of(list(map(len, words)))]))
+
+
 def _merge_one_by_one(tokens: Column, rank_map: Column, vocabulary: Vocabulary) -> Column:
     """Make the leftmost merge of lowest rank until none is left. A step looks up only the two pairs that change."""
     edge = F.array(F.lit(vocabulary.spare_id).cast("long"))
