@@ -206,8 +206,8 @@ def test_one_train_row_is_scaled_by_the_smallest_divisor(spark, data_dir_of):
         evaluation.fleet_error_quantiles_approx,
     ],
 )
-def test_no_trips_give_no_rows(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+def test_no_trips_give_no_rows(spark, empty_dir, model_only_dir, job):
+    assert job(spark, model_only_dir if job is scoring.score_trip_csv else empty_dir).collect() == []
 
 
 def test_no_trips_give_no_limit_and_no_row_size(spark, empty_dir):

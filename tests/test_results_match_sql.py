@@ -4,7 +4,6 @@ import pytest
 
 from faremill.catalog import jobs
 from faremill.result_sql import result_sql
-from tests import made_up
 from tests.expected import assert_same_rows, sql_table
 
 STATEMENTS = result_sql()
@@ -19,11 +18,6 @@ NEED_A_MODEL = (
 )
 
 
-@pytest.fixture(scope="module")
-def model_only_dir(data_dir_of):
-    return data_dir_of(fare_models=[made_up.model(1, "net", 1, [8])])
-
-
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_returns_what_its_sql_states(spark, request, name, tables):
