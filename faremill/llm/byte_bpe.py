@@ -1,12 +1,12 @@
 """Byte-level BPE encoding and decoding as Spark expressions.
 
 Higher-order functions fold the ranked merges over the byte array of each distinct word, and look the ranks up in a
-literal map. The frequent words of the corpus are folded once, and their ids are broadcast. Each block of documents
-then lists its other distinct words, which are folded where the block lies, so no document is shuffled.
+literal map. The frequent words of the corpus are folded once, into a table that every worker reads. Each block of
+documents then lists its other distinct words, which are folded where the block lies, so no document is shuffled.
 """
 
 import base64
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, pairwise
@@ -14,15 +14,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.llm.arrays import HashTable, as_lists, from_blobs, offsets_of, ranges
-from faremill.llm.corpus import sampled_texts, texts_of
+from faremill.llm.corpus import sampled_texts, staged, texts_of
 from faremill.llm.expressions import let, literal
 from faremill.llm.pieces import pretokens, whole
-from faremill.llm.tasks import Columns, PerWorker, map_texts
+from faremill.llm.tasks import Columns, PerWorker, file_system, map_texts
 
 # How byte-level vocabularies split a text into words, each of which is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,25 +96,24 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class _FoldedAhead:
-    """The hashes of some pre-tokens and their ids, as small as they can travel. Each worker builds its own lookup."""
+    """Parquet files with the hashes of some pre-tokens, as `doc_id`, and their `ids`."""
 
-    keys: np.ndarray
-    lengths: np.ndarray
-    ids: np.ndarray
-
-    @classmethod
-    def of(cls, encoded: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> "_FoldedAhead":
-        types = np.uint64, np.uint8, np.min_scalar_type(vocabulary.spare_id)
-        columns = [[np.empty(0, kind)] for kind in types]
-        for batch in encoded:
-            parts = batch["doc_id"], batch["ids"].value_lengths(), batch["ids"].flatten()
-            for column, part, kind in zip(columns, parts, types):
-                column.append(part.to_numpy().astype(kind))
-        return cls(*map(np.concatenate, columns))
+    files: Sequence[str] = ()
 
     @cached_property
     def lookup(self) -> tuple[HashTable, np.ndarray, np.ndarray]:
-        return HashTable.of(self.keys), self.ids, offsets_of(self.lengths).astype(np.int32)
+        """A table that numbers the hashes, all ids, and each pre-token's offset among them."""
+        columns = [[np.empty(0, kind)] for kind in (np.int64, np.int32, np.int32)]
+        for batch in self._batches():
+            for column, part in zip(columns, (batch["doc_id"], batch["ids"].value_lengths(), batch["ids"].flatten())):
+                column.append(part.to_numpy())
+        keys, lengths, ids = map(np.concatenate, columns)
+        return HashTable.of(keys.view(np.uint64)), ids, offsets_of(lengths).astype(np.int32)
+
+    def _batches(self) -> Iterator[pa.RecordBatch]:
+        for system, path in map(file_system, self.files):
+            with pq.ParquetFile(path, filesystem=system) as file:
+                yield from file.iter_batches(use_threads=False)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, table_size: int = TABLE_SIZE) -> DataFrame:
@@ -122,8 +122,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_size: int = TABLE_SIZE
     A null or empty text has no ids. Rows are encoded on their own, so null and repeated ids pass through. At most
     `table_size` short pre-tokens, the commonest of a sample, are folded ahead; that affects speed and memory only.
     """
-    frequent = _encode_with(_frequent_pretokens(docs, table_size), _FoldedAhead.of([], vocabulary), vocabulary)
-    return _encode_with(texts_of(docs), _FoldedAhead.of(frequent.toArrow().to_batches(), vocabulary), vocabulary)
+    frequent = _encode_with(_frequent_pretokens(docs, table_size), _FoldedAhead(), vocabulary)
+    return _encode_with(texts_of(docs), _FoldedAhead(staged(frequent, "folded-words").inputFiles()), vocabulary)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -1,11 +1,13 @@
 """Running NumPy code on documents inside Spark tasks, a bounded amount of text at a time."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -55,6 +57,11 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.
         yield batch.slice(start, end - start)
 
 
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for one of Spark's addresses, and the path on it."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _arrow_fields(spark: SparkSession, columns: StructType) -> pa.Schema:
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     return to_arrow_schema(columns, prefers_large_types=large)

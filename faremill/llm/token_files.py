@@ -19,7 +19,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from faremill.llm import vbyte
 from faremill.llm.arrays import as_blobs, from_blobs, offsets_of
 from faremill.llm.corpus import LAST_ID, join_staged, staged, texts_of
-from faremill.llm.tasks import Columns, PerWorker, map_batches, map_texts, slices
+from faremill.llm.tasks import Columns, PerWorker, file_system, map_batches, map_texts, slices
 from faremill.llm.token_counts import shared_encoder
 from faremill.sources.storage import Files
 
@@ -144,7 +143,7 @@ def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _write_shard(batches: Iterator[pa.RecordBatch], streams: str) -> Iterator[Columns]:
     """Append a partition's documents to a new pair of streams, and yield their rows of the index."""
-    system, path = FileSystem.from_uri(streams)
+    system, path = file_system(streams)
     system.create_dir(path)
     name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}"
     tokens = 0
@@ -174,7 +173,7 @@ def _adjacent_documents(index: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _read_documents(run: pa.RecordBatch, streams: str, id_of_rank: np.ndarray) -> Iterator[Columns]:
-    system, path = FileSystem.from_uri(streams)
+    system, path = file_system(streams)
     (first,) = run.slice(0, 1).to_pylist()
     with (
         system.open_input_file(f"{path}/{first['name']}.control") as control_file,
