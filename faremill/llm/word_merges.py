@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 
 from faremill.llm.arrays import HashTable, from_blobs, from_lists, mix, offsets_of, ranges
 
-_LETTER_RANGES = ("AZ", "az", "ÀÖ", "Øö", "øž", "ΑΡ", "Σώ", "Ѐџ")
+# İ is left out, because its lower case ends in a combining mark.
+_LETTER_RANGES = ("AZ", "az", "ÀÖ", "Øö", "øį", "ıž", "ΑΡ", "Σώ", "Ѐџ")
 _LETTERS = "".join(chr(code) for first, last in _LETTER_RANGES for code in range(ord(first), ord(last) + 1))
 _PLAIN_WORD = "^ ?[" + "".join(map("-".join, _LETTER_RANGES)) + "]{1,32}$"
 _NO_MERGE = 2**30
