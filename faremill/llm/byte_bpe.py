@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.llm.arrays import HashTable, as_lists, from_blobs, offsets_of, ranges
@@ -72,21 +72,25 @@ class Vocabulary:
             table[pair] = True
         return table
 
-    @cached_property
-    def rank_map(self) -> Column:
-        """The rank of every pair of tokens that make a token together; `pair` reads it.
+    def rank_map(self, spark: SparkSession) -> Column:
+        """The rank of every pair of tokens that make a token together, as one constant; `pair` reads it.
 
         Spark searches a map from end to end, so this one is cut into an array of tiny maps. There are more of
-        them than ids, so within one the right token alone tells the pairs apart.
+        them than ids, so within one the right token alone tells the pairs apart. The literal stands in a subquery
+        of one row, because in the plan itself its megabytes would be printed and kept with every description.
         """
-        buckets = [None] * (self.spare_id + 1)
+        left, right, rank = np.fromiter(self._merges(), (np.int64, 3)).T
+        buckets = (left + right * _BUCKET_STRIDE) & self.spare_id
+        order = np.argsort(buckets)
+        offsets = offsets_of(np.bincount(buckets, minlength=self.spare_id + 1)).astype(np.int32)
+        maps = pa.MapArray.from_arrays(offsets, right[order], rank[order] << _ID_BITS)
+        return spark.createDataFrame(pa.table({"ranks": as_lists(maps, [0, len(maps)])})).scalar()
+
+    def _merges(self) -> Iterator[tuple[int, int, int]]:
         for piece, rank in self.ids.items():
             for cut in range(1, len(piece)):
-                left, right = self.ids.get(piece[:cut]), self.ids.get(piece[cut:])
-                if left is not None and right is not None:
-                    bucket = (left + right * _BUCKET_STRIDE) & self.spare_id
-                    buckets[bucket] = {**(buckets[bucket] or {}), right: rank << _ID_BITS}
-        return literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+                if piece[:cut] in self.ids and piece[cut:] in self.ids:
+                    yield self.ids[piece[:cut]], self.ids[piece[cut:]], rank
 
     def pair(self, rank_map: Column, left: Column, right: Column) -> Column:
         """The left id, below the rank of its merge with the right one."""
@@ -171,7 +175,8 @@ def _encode_with(texts: DataFrame, table: _FoldedAhead, vocabulary: Vocabulary)
     def documents(rare: Column) -> Column:
         return F.transform("documents", lambda document: assembled(rare, document))
 
-    return blocks.select(F.inline(let(let(vocabulary.rank_map, rare_ids), documents)))
+    ranked = blocks.withColumn("rank_map", vocabulary.rank_map(texts.sparkSession))
+    return ranked.select(F.inline(let(let(F.col("rank_map"), rare_ids), documents)))
 
 
 def _as_block(

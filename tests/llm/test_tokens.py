@@ -122,6 +122,7 @@ def test_byte_level_ids_are_tiktokens_and_decode_to_the_text(spark, vocabulary):
     encoded = byte_bpe.encode(documents(spark, rows), vocabulary, table_size=300)
     found = listed(encoded.withColumn("decoded", byte_bpe.decode("ids", vocabulary)), "doc_id", "ids", "decoded")
     assert found == in_order((n, library.encode_ordinary(text or ""), (text or "").encode()) for n, text in rows)
+    assert len(encoded._jdf.queryExecution().executedPlan().toString()) < 50_000
 
 
 def test_decoding_keeps_bytes_that_are_not_whole_characters(spark, vocabulary):
