@@ -37,9 +37,7 @@ class Pieces:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each piece, taken eight bytes at a time."""
-        padded = np.append(self.data, np.zeros(8, np.uint8))
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=1)
-        lengths = self.ends - self.starts
+        eight_bytes_at, lengths = self._eight_bytes_at(), self.ends - self.starts
         hashes = mix((eight_bytes_at[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + GOLDEN)
         hashes += lengths.view(np.uint64) * GOLDEN
         longer = np.flatnonzero(lengths > 8)
@@ -52,6 +50,14 @@ class Pieces:
             hashes[piece] = xxhash.xxh64_intdigest(self.data[self.starts[piece] : self.ends[piece]])
         return hashes
 
+    def heads(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the pieces that have `length` bytes, at most eight, and their first so many as a number."""
+        chosen = np.flatnonzero(self.ends - self.starts >= length)
+        return chosen, self._eight_bytes_at()[self.starts[chosen]] & _LOW_BYTES[length]
+
+    def _eight_bytes_at(self) -> np.ndarray:
+        return np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=1)
+
 
 def whole(texts: pa.Array) -> Pieces:
     """Each text, which must not be empty, as one piece."""

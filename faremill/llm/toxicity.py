@@ -1,6 +1,7 @@
 """A toxicity classifier: FTRL-proximal logistic regression (McMahan et al., 2013) on hashed n-grams and skip-grams.
 
-A feature is the presence of a word, of two or three adjacent words, or of two words with one or two between them.
+A feature is a word or its stem, two or three adjacent words, or two words with one or two between them. Its first
+few occurrences in a text have a weight each: a stem that harmless words share may tell little once, and much twice.
 Each weight has its own learning rate, so that rare insults are learned as fast as common ones, and the L1 penalty
 leaves most weights at exactly zero. The rest are broadcast, and scoring needs no shuffle.
 """
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faremill.llm.arrays import GOLDEN, HashTable, as_blobs, from_blobs, mix, owners
+from faremill.llm.arrays import GOLDEN, HashTable, as_blobs, from_blobs, mix, offsets_of, owners, ranges
 from faremill.llm.corpus import staged, texts_of
 from faremill.llm.labelled import MAX_TRAINING_ROWS, labelled_sample
 from faremill.llm.pieces import terms
@@ -22,6 +23,9 @@ from faremill.llm.tasks import Columns, PerWorker, map_batches, map_texts
 
 # The places of a feature's words, counted from its first.
 PATTERNS = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
+# Cutting words to these lengths is a stemmer that needs no knowledge of their language.
+STEM_BYTES = (4, 5, 6, 7, 8)
+WEIGHED_OCCURRENCES = 2
 MAX_FEATURES = 2**18 - 1
 EPOCHS = 4
 
@@ -59,7 +63,10 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of label 1 are the bias plus the `weights` of those `features`, 64-bit hashes, that a text has."""
+    """The log odds of label 1 are the bias plus the weights of a text's occurrences of `features`, 64-bit hashes.
+
+    `weights` has a row for each feature, and a column for each of its `WEIGHED_OCCURRENCES`.
+    """
 
     bias: float
     features: np.ndarray
@@ -76,7 +83,7 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the `labelled_sample` of at most `max_rows` documents.
 
-        A feature gets a weight if two toxic documents have it, the `max_features` most widespread first. The steps
+        A feature gets weights if two toxic documents have it, the `max_features` most widespread first. The steps
         depend on one another, so one task takes them, on examples that stream past it. Without labels, every
         score is one half.
         """
@@ -88,18 +95,20 @@ class ToxicityModel:
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(EPOCHS))))
             .sortWithinPartitions("epoch", F.xxhash64("epoch", "doc_id"))
         )
-        learned = map_batches(passes, lambda batches: [[train(batches, len(features), settings)]], "weight double")
-        weights = learned.toArrow()["weight"].to_numpy()
-        used = np.flatnonzero(weights[:-1])
-        return cls(float(weights[-1:].sum()), features[used], weights[used])
+        size = len(features) * WEIGHED_OCCURRENCES
+        learned = map_batches(passes, lambda batches: [[train(batches, size, settings)]], "weight double")
+        weights, bias = np.split(learned.toArrow()["weight"].to_numpy(), [size])
+        weights = weights.reshape(-1, WEIGHED_OCCURRENCES)
+        used = np.flatnonzero(weights.any(axis=1))
+        return cls(float(bias.sum()), features[used], weights[used])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id` and `score`, the probability of label 1, which depends on its text alone.
 
-        A null or empty text has no features and is scored by the bias. A feature counts once, so that a long text
-        neither dilutes nor inflates it. Null and repeated ids pass through.
+        A null or empty text has no features and is scored by the bias. Only a feature's first occurrences count,
+        so that a long text neither dilutes nor inflates it. Null and repeated ids pass through.
         """
-        shared = PerWorker(docs.sparkSession, (HashTable.of(self.features), self.weights, self.bias))
+        shared = PerWorker(docs.sparkSession, (HashTable.of(self.features), self.weights.ravel(), self.bias))
 
         def score(batch: pa.RecordBatch) -> Columns:
             table, weights, bias = shared.get()
@@ -110,7 +119,7 @@ class ToxicityModel:
 
 
 def feature_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the `PATTERNS`, the number of the text and the hash of every place where it fits."""
+    """For each of the `PATTERNS` and `STEM_BYTES`, the text's number and the hash at every place where it fits."""
     pieces = terms(pc.utf8_lower(texts))
     words, text_nos = pieces.hashes(), owners(pieces.offsets)
     for number, pattern in enumerate(PATTERNS):
@@ -121,21 +130,25 @@ def feature_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             hashes += words[place : place + count]
         inside = text_nos[:count] == text_nos[pattern[-1] :]
         yield text_nos[:count][inside], mix(hashes[inside])
+    for chosen, stems in map(pieces.heads, STEM_BYTES):
+        yield text_nos[chosen], mix(stems)
 
 
 def present_features(texts: pa.Array, table: HashTable) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in the table of each text's distinct features, and each text's offset among them."""
+    """The numbers of the weights that each text earns by a table of features, and each text's offset among them."""
     found = []
     for text_nos, hashes in feature_hashes(texts):
         numbers = table.find(hashes)
         found.append(text_nos[numbers >= 0] << 32 | numbers[numbers >= 0])
     pairs = np.sort(np.concatenate(found))
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    pairs, times = pairs[firsts], np.minimum(np.diff(firsts, append=len(pairs)), WEIGHED_OCCURRENCES)
+    numbers = ranges(pairs.astype(np.int32) * WEIGHED_OCCURRENCES, times).astype(np.int32)
+    return numbers, offsets_of(times)[np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))]
 
 
 def train(batches: Iterator[pa.RecordBatch], size: int, settings: FtrlSettings) -> np.ndarray:
-    """The weights of `size` features and then the bias, from examples in order of `epoch`. Epoch 0 only counts."""
+    """The `size` weights and then the bias, from examples in order of `epoch`. Epoch 0 only counts."""
     model, counts, values = Ftrl(size + 1, settings), np.zeros((2, size + 1)), None
     for batch in batches:
         numbers, offsets = from_blobs(batch["features"], np.int32)

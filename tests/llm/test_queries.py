@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,25 +14,32 @@ from faremill.llm.cli import QUERIES
 from tests.llm.corpora import CLASHING, ODD_TEXTS, listed, prose
 
 
-def held_out_hit_rates(scores, data_dir: str, label: str, fold: int, folds: int, threshold: float) -> list[float]:
-    """The shares of held-out documents with label 0 and with label 1 that are predicted right."""
+def held_out_rows(scores, data_dir: str, fold: int, folds: int, threshold: float) -> pd.DataFrame:
+    """The predictions for the held-out documents, beside their labels."""
     scores = scores.toArrow().to_pandas()
     assert len(scores) == pq.read_metadata(f"{data_dir}/documents.parquet").num_rows
     assert scores.held_out.tolist() == [zlib.crc32(str(n).encode()) % folds == fold for n in scores.doc_id]
     assert (scores.predicted == (scores.score >= threshold)).all()
-    held_out = scores[scores.held_out].merge(pq.read_table(f"{data_dir}/labels.parquet").to_pandas())
-    return (held_out.predicted == held_out[label]).groupby(held_out[label]).mean().tolist()
+    return scores[scores.held_out].merge(pq.read_table(f"{data_dir}/labels.parquet").to_pandas())
+
+
+def hit_rates(rows: pd.DataFrame, label: str) -> list[float]:
+    """The shares of documents with label 0 and with label 1 that are predicted right."""
+    return (rows.predicted == rows[label]).groupby(rows[label]).mean().tolist()
 
 
 def test_quality_is_predicted_on_held_out_documents(spark, large_dir):
-    assert min(held_out_hit_rates(queries.quality_scores(spark, large_dir), large_dir, "quality", 1, 3, 0.5)) > 0.95
+    rows = held_out_rows(queries.quality_scores(spark, large_dir), large_dir, 1, 3, 0.5)
+    assert min(hit_rates(rows, "quality")) > 0.95
 
 
 def test_toxicity_is_predicted_on_held_out_documents(spark, large_dir):
-    clean, toxic = held_out_hit_rates(queries.toxicity_scores(spark, large_dir), large_dir, "toxic", 2, 4, 0.3)
+    rows = held_out_rows(queries.toxicity_scores(spark, large_dir), large_dir, 2, 4, 0.3)
+    clean, toxic = hit_rates(rows, "toxic")
     assert clean > 0.99
-    # About a tenth of the toxic texts use only insults that hardly any of the training documents has.
+    # Some junk is labelled toxic although its text holds no insult, so more is asked on readable texts.
     assert toxic > 0.85
+    assert min(hit_rates(rows[rows.quality == 1], "toxic")) > 0.95
 
 
 def stored(folder, rows: list[tuple], trusted: list[int], items: list[str]) -> str:

@@ -32,6 +32,17 @@ def test_words_and_skip_grams_are_learned_with_few_weights(spark, model):
     assert 2 <= len(model.weights) <= 30
 
 
+def test_unseen_forms_of_a_stem_tell_when_it_recurs_but_not_once(spark):
+    def inflected(seed: int) -> tuple[int, str, int]:
+        forms = [f"zarq{word}" for word in prose(seed + 9000, {0: 2, 1: 1}.get(seed % 5, 0)).split()]
+        return seed, " ".join([prose(seed, 30), *forms[:1], prose(-seed - 5000, 30), *forms[1:]]), int(len(forms) > 1)
+
+    unseen = [inflected(seed) for seed in range(1000, 1100)]
+    model = fitted(spark, [inflected(seed) for seed in range(600)])
+    scores = dict(listed(model.score(documents(spark, [row[:2] for row in unseen])), "doc_id", "score"))
+    assert [int(scores[n] >= 0.3) for n, _, _ in unseen] == [label for _, _, label in unseen]
+
+
 def test_every_row_is_scored_and_an_insult_counts_at_the_end_of_a_long_text(spark, model):
     rows = [*awkward_rows(), (999, prose(0, 100_000) + " blorf")]
     scores = listed(model.score(documents(spark, rows)), "doc_id", "score")
