@@ -27,7 +27,12 @@ def map_batches(
     """`mapInArrow` for a function that yields plain columns, in the order of the schema."""
     columns = StructType.fromDDL(schema)
     fields = _arrow_fields(rows.sparkSession, columns)
-    return rows.mapInArrow(lambda batches: (_as_batch(made, fields) for made in work(batches)), columns)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
+        return (_as_batch(made, fields) for made in work(batches))
+
+    return rows.mapInArrow(task, columns)
 
 
 def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -62,6 +67,12 @@ def file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
+def release_freed_memory() -> None:
+    """Hand back what the allocators of Arrow and NumPy keep, which would pile up in a worker that many jobs reuse."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _arrow_fields(spark: SparkSession, columns: StructType) -> pa.Schema:
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     return to_arrow_schema(columns, prefers_large_types=large)
