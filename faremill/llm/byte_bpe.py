@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.llm.arrays import HashTable, as_lists, from_blobs, offsets_of, ranges
+from faremill.llm.arrays import HashTable, as_lists, from_blobs, from_lists, offsets_of, ranges
 from faremill.llm.corpus import sampled_texts, staged, texts_of
 from faremill.llm.expressions import let, literal
 from faremill.llm.pieces import pretokens, whole
@@ -100,19 +100,24 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class _FoldedAhead:
-    """Parquet files with the hashes of some pre-tokens, as `doc_id`, and their `ids`."""
+    """Parquet files with the hashes of `size` pre-tokens, as `doc_id`, and their `ids`."""
 
     files: Sequence[str] = ()
+    size: int = 0
 
     @cached_property
     def lookup(self) -> tuple[HashTable, np.ndarray, np.ndarray]:
-        """A table that numbers the hashes, all ids, and each pre-token's offset among them."""
-        columns = [[np.empty(0, kind)] for kind in (np.int64, np.int32, np.int32)]
+        """A table that numbers the hashes, all ids, and each pre-token's offset among them.
+
+        It is filled a batch at a time, because entering all keys at once takes several times its own memory.
+        """
+        table, ids, offsets = HashTable(self.size), [np.empty(0, np.uint8)], np.zeros(self.size + 1, np.int32)
         for batch in self._batches():
-            for column, part in zip(columns, (batch["doc_id"], batch["ids"].value_lengths(), batch["ids"].flatten())):
-                column.append(part.to_numpy())
-        keys, lengths, ids = map(np.concatenate, columns)
-        return HashTable.of(keys.view(np.uint64)), ids, offsets_of(lengths).astype(np.int32)
+            items, bounds = from_lists(batch["ids"])
+            ids.append(items.astype(np.min_scalar_type(items.max(initial=0))))
+            offsets[table.size : table.size + len(bounds)] = offsets[table.size] + bounds
+            table.add(batch["doc_id"].to_numpy().view(np.uint64))
+        return table, np.concatenate(ids), offsets
 
     def _batches(self) -> Iterator[pa.RecordBatch]:
         for system, path in map(file_system, self.files):
@@ -126,8 +131,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_size: int = TABLE_SIZE
     A null or empty text has no ids. Rows are encoded on their own, so null and repeated ids pass through. At most
     `table_size` short pre-tokens, the commonest of a sample, are folded ahead; that affects speed and memory only.
     """
-    frequent = _encode_with(_frequent_pretokens(docs, table_size), _FoldedAhead(), vocabulary)
-    return _encode_with(texts_of(docs), _FoldedAhead(staged(frequent, "folded-words").inputFiles()), vocabulary)
+    frequent = staged(_encode_with(_frequent_pretokens(docs, table_size), _FoldedAhead(), vocabulary), "folded-words")
+    return _encode_with(texts_of(docs), _FoldedAhead(frequent.inputFiles(), frequent.count()), vocabulary)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
