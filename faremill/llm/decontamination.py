@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.llm.arrays import as_blobs, from_blobs, offsets_of
@@ -25,9 +25,11 @@ MIN_COVERAGE = 0.7
 # A window with a smaller share of fixed words would fit any table of numbers or list of names.
 MIN_FIXED_SHARE = 3 / 8
 # A window that the benchmark has more often than this, such as part of an instruction, points to no one item.
+# It is aligned once for each family of items that share it. That changes the cost, but never the result.
 MAX_TELLING_USES = 16
 MAX_FILTER_WORDS = 2**22
 _ITEM = ("item", "item_id", "item_terms")
+_OVERLAP = ("aligned_terms", "covered_terms", "alignment")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_TERMS) -> DataFrame:
@@ -77,44 +79,96 @@ def _findings(corpus: KeyedCorpus, benchmark: DataFrame, window: int) -> DataFra
     """The key, `n_items` and `best` item of each contaminated document."""
     asked = staged(_benchmark_windows(benchmark, window), "benchmark-windows")
     found = staged(_suspect_windows(corpus.texts(), _bloom_filter(asked), window), "suspect-windows")
-    alignments = _matches(found, asked, window).groupBy(*KEY, *_ITEM, "verbatim", "shift").agg(
-        F.sort_array(F.collect_list(F.struct("item_at", "asked", "found"))).alias("windows")
-    )
-    checked = _with_consistent_terms(alignments, window).where("size(covered) > 0")
-
-    alignment = F.expr("struct(changed_slots, shift + covered[0] AS first_term)")
-    items = checked.groupBy(*KEY, *_ITEM).agg(
-        F.max(F.size("covered")).alias("aligned_terms"),
-        F.expr("size(array_distinct(flatten(collect_set(covered)))) / item_terms").alias("coverage"),
-        F.min_by(alignment, F.expr("struct(-size(covered), changed_slots, shift + covered[0])")).alias("alignment"),
-    )
-    held = items.where(f"aligned_terms >= {MIN_ALIGNED_TERMS} OR coverage >= {MIN_COVERAGE}")
+    held = _held_items(found, asked, window).withColumn("coverage", F.expr("covered_terms / item_terms"))
     order = "struct(-coverage, alignment.changed_slots, item_id, item)"
     best = F.expr(f"min_by(struct(item_id, coverage, alignment.*), {order})")
-    return staged(held.groupBy(*KEY).agg(F.count("*").alias("n_items"), best.alias("best")), "contamination")
+    return staged(held.groupBy(*KEY).agg(F.sum("n_items").alias("n_items"), best.alias("best")), "contamination")
 
 
-def _matches(found: DataFrame, asked: DataFrame, width: int) -> DataFrame:
-    """The documents' windows beside the items' windows of the same template, with the `shift` between them.
+def _held_items(found: DataFrame, asked: DataFrame, width: int) -> DataFrame:
+    """The items that each document holds, with their overlaps. A row stands for `n_items`, and names the best.
 
-    Joining a common window outright would pair every document that has it with every item that has it. So it
-    opens an alignment only with the shortest of those items, and then counts in every alignment that it fits.
+    Joining a common window outright would pair every document that has it with every item that has it. So an item
+    is aligned on its own only with the documents that have one of its other windows, and else through its family.
     """
-    row_bytes, shift = LOOKUP_ROW_BYTES + 8 * width, F.expr("at - item_at")
-    shortest = F.min(F.struct("item_terms", "item_id", "item", "verbatim", "item_at")).alias("shortest")
-    uses = asked.groupBy("template").agg(F.count("*").alias("uses"), shortest)
-    common = staged(uses.where(f"uses > {MAX_TELLING_USES}").select("template", "shortest.*"), "common-windows")
+
+    def one_by_one(matches: DataFrame) -> DataFrame:
+        return _overlaps(matches, width).where(_is_held(F.col("item_terms"))).withColumn("n_items", F.lit(1))
+
+    uses = asked.groupBy("template").count()
+    common = staged(uses.where(f"count > {MAX_TELLING_USES}").select("template"), "common-windows")
     if common.isEmpty():
-        return join_staged(found, asked, ["template"], "doc", row_bytes=row_bytes).withColumn("shift", shift)
+        return one_by_one(_join_windows(found, asked, "template", width))
 
     telling, shared = (join_staged(asked, common, ["template"], "item", how) for how in ("left_anti", "left_semi"))
-    direct = join_staged(found, telling, ["template"], "doc", row_bytes=row_bytes).withColumn("shift", shift)
-    opened = join_staged(found, common, ["template"], "doc").withColumn("shift", shift)
-    alignment = [*KEY, "item", "verbatim", "shift"]
-    alignments = direct.select(alignment).union(opened.select(alignment)).distinct()
-    expected = join_staged(alignments, shared, ["item", "verbatim"], "doc", row_bytes=row_bytes)
-    fitting = expected.withColumn("at", F.expr("item_at + shift")).join(found, [*KEY, "at", "template"])
-    return direct.unionByName(fitting)
+    shared = staged(shared, "shared-windows")
+    direct = _join_windows(found, telling, "template", width)
+    singled = staged(direct.select(*KEY, "item").distinct(), "singled-out-items")
+    fitting = _join_windows(singled, shared, "item", width).join(found, [*KEY, "template"])
+    return one_by_one(direct.unionByName(fitting)).unionByName(_held_in_families(found, shared, singled, width))
+
+
+def _held_in_families(found: DataFrame, shared: DataFrame, singled: DataFrame, width: int) -> DataFrame:
+    """For each document and family, the number and the best of the held members that are not `singled` out there.
+
+    All these have the same overlap, so the held ones are those up to some rank, and the first is covered most.
+    """
+    members = staged(_families(shared), "item-families")
+    heads = join_staged(shared, members.where("rank = 1").select("item"), ["item"], "template", "left_semi")
+    overlaps = _overlaps(_join_windows(found, heads, "template", width), width)
+    overlaps = overlaps.select(*KEY, F.col("item").alias("family"), *_OVERLAP)
+
+    lengths = members.groupBy("family", "item_terms").agg(F.max("rank").alias("rank"))
+    lengths = lengths.groupBy("family").agg(F.collect_list(F.struct("item_terms", "rank")).alias("lengths"))
+    last_held = F.array_max(F.filter("lengths", lambda length: _is_held(length["item_terms"]))["rank"])
+    held = join_staged(overlaps, lengths, ["family"], "doc", row_bytes=LOOKUP_ROW_BYTES + 32 * F.size("lengths"))
+    held = held.withColumn("last_held", last_held).drop("lengths")
+
+    taken = join_staged(singled, members, ["item"], "doc").groupBy(*KEY, "family")
+    held = held.join(taken.agg(F.collect_list("rank").alias("taken")), [*KEY, "family"], "left")
+    rest = held.withColumn("taken", F.coalesce("taken", F.array())).selectExpr(
+        *KEY,
+        *_OVERLAP,
+        "family",
+        "last_held - size(filter(taken, rank -> rank <= last_held)) AS n_items",
+        "array_min(array_except(sequence(1, size(taken) + 1), taken)) AS rank",
+    )
+    return join_staged(rest.where("n_items > 0"), members, ["family", "rank"], "doc").drop("family", "rank")
+
+
+def _families(shared: DataFrame) -> DataFrame:
+    """Each item's `family` and its `rank` there, by length and then id. A family is named after its first item.
+
+    The items of a family have the same common windows, at the same distances and with the same slot values.
+    """
+    windows = F.sort_array(F.collect_list(F.struct("item_at", "verbatim", "template", "asked"))).alias("windows")
+    part = "xxhash64(transform(windows, w -> struct(w.item_at - windows[0].item_at, w.verbatim, w.template, w.asked)))"
+    items = shared.groupBy(*_ITEM).agg(windows).select(*_ITEM, F.expr(part).alias("part"))
+    family = Window.partitionBy("part").orderBy("item_terms", "item_id", "item")
+    return items.select(*_ITEM, F.first("item").over(family).alias("family"), F.row_number().over(family).alias("rank"))
+
+
+def _join_windows(rows: DataFrame, windows: DataFrame, key: str, width: int) -> DataFrame:
+    return join_staged(rows, windows, [key], "doc", row_bytes=LOOKUP_ROW_BYTES + 8 * width)
+
+
+def _overlaps(matches: DataFrame, width: int) -> DataFrame:
+    """For each document and item, the best `alignment`, its `aligned_terms`, and the `covered_terms` of all."""
+    alignments = matches.groupBy(*KEY, *_ITEM, "verbatim", F.expr("at - item_at").alias("shift")).agg(
+        F.sort_array(F.collect_list(F.struct("item_at", "asked", "found"))).alias("windows")
+    )
+    checked = _with_consistent_terms(alignments, width).where("size(covered) > 0")
+
+    alignment = F.expr("struct(changed_slots, shift + covered[0] AS first_term)")
+    return checked.groupBy(*KEY, *_ITEM).agg(
+        F.max(F.size("covered")).alias("aligned_terms"),
+        F.expr("size(array_distinct(flatten(collect_set(covered))))").alias("covered_terms"),
+        F.min_by(alignment, F.expr("struct(-size(covered), changed_slots, shift + covered[0])")).alias("alignment"),
+    )
+
+
+def _is_held(item_terms: Column) -> Column:
+    return (F.col("aligned_terms") >= MIN_ALIGNED_TERMS) | (F.col("covered_terms") / item_terms >= MIN_COVERAGE)
 
 
 def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:

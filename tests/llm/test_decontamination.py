@@ -1,7 +1,10 @@
 """Finding benchmark items in documents. The questions are made up for these tests."""
 
+import random
+
 import pytest
 
+from faremill.llm import decontamination
 from faremill.llm.decontamination import drop_contaminated, find_contamination
 from faremill.sources.tables import small_table
 from tests.llm.corpora import assert_columns_handed_on, awkward_rows, documents, in_order, listed, prose
@@ -9,6 +12,7 @@ from tests.shuffles import shuffled_rows
 
 RACE = "{0} runs {2} {4} before {1} starts. If {5} then runs {3} {6} and {7} rests, how far is {8} from {9} in {10}?"
 ASKED = RACE.format("Ana", "Ben", 12, 5, "km", "Ana", "km", "Ben", "Ana", "Ben", "km")
+MARKET = "{} has {} apples and buys {} more pears at the old market today"
 PASSAGE = prose(50, 44)
 TABLE = " ".join(map(str, range(100, 130)))
 ITEMS = [(1, ASKED), (9, ASKED), (2, PASSAGE), (3, "Too short to tell."), (4, None), (5, TABLE), (None, prose(51, 20))]
@@ -82,6 +86,38 @@ def test_an_instruction_that_all_items_share_counts_but_pairs_no_document_with_e
     expected = [*((n, n, 1.0) for n in range(300)), (300, 0, 22 / 33)]
     assert sorted((row.doc_id, row.item_id, row.coverage) for row in found) == expected
     assert moved < 300 * 300
+    assert {row.n_items for row in found} == {300}
+
+
+@pytest.mark.parametrize("count", [16, 17])
+def test_a_copy_is_checked_against_every_variant_of_a_question(spark, count):
+    variants = [(n, MARKET.format("Tom", 5, 5 + n)) for n in range(count)]
+    items = small_table(spark, variants, "item_id long, text string")
+    docs = documents(spark, [(1, MARKET.format("Ola", 70, 80)), (2, MARKET.format("Ola", 70, 70))])
+    found = listed(find_contamination(docs, items), "doc_id", "contaminated", "n_items", "item_id")
+    assert found == [(1, True, count - 1, 1), (2, True, count, 0)]
+
+
+def test_aligning_by_families_gives_the_same_as_aligning_every_item(spark, monkeypatch):
+    draw = random.Random(0)
+
+    def passage() -> str:
+        question = MARKET.format(draw.choice(["Tom", "Ola"]), draw.randint(1, 3), draw.randint(1, 3))
+        return draw.choice([question, question, prose(70, 10), prose(71, 16)])
+
+    def filler() -> str:
+        return prose(draw.randrange(100, 140), draw.choice([0, 0, 1, 2, 4, 9])).lower()
+
+    def excerpt() -> str:
+        return " ".join(draw.choice(texts).split()[draw.randrange(5) :][: draw.randint(8, 30)])
+
+    texts = [f"{filler()} {passage()} {filler()}" for _ in range(200)]
+    items = small_table(spark, [(n or None, text) for n, text in enumerate(texts)], "item_id long, text string")
+    rows = [(n, " ".join(part() for part in draw.choices([passage, filler, excerpt], k=2))) for n in range(150)]
+    docs = documents(spark, rows)
+    by_families = find_contamination(docs, items)
+    monkeypatch.setattr(decontamination, "MAX_TELLING_USES", 10**6)
+    assert listed(by_families, "*") == listed(find_contamination(docs, items), "*")
 
 
 def test_empty_tables_hold_no_contamination(spark, benchmark):
