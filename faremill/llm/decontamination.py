@@ -37,8 +37,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
     Of that item come `item_id`, `coverage`, the `changed_slots` of its best alignment and the document's `first_term`
     in that; all four are null for a clean row. Ties go to fewer changes, then to the least id. `benchmark` has an
-    integer `item_id` and a `text`; equal texts count once. A text shorter than the window, so also a null or empty
-    one, matches nothing on either side. Each row is judged by its own text, even if its id is null or repeated.
+    integer `item_id` and a `text`; equal texts count once. An item shorter than the window must occur whole and
+    verbatim, but for case and punctuation. A text without terms, so also a null or empty one, matches nothing on
+    either side. Each row is judged by its own text, even if its id is null or repeated.
     """
     corpus = KeyedCorpus.of(docs)
     return corpus.join(_findings(corpus, benchmark, window), "left").select(
@@ -78,7 +79,9 @@ def consistent_terms(starts: np.ndarray, asked: np.ndarray, found: np.ndarray) -
 def _findings(corpus: KeyedCorpus, benchmark: DataFrame, window: int) -> DataFrame:
     """The key, `n_items` and `best` item of each contaminated document."""
     asked = staged(_benchmark_windows(benchmark, window), "benchmark-windows")
-    found = staged(_suspect_windows(corpus.texts(), _bloom_filter(asked), window), "suspect-windows")
+    short_items = asked.where(f"item_terms < {window}")
+    short_widths = [terms for (terms,) in short_items.select("item_terms").distinct().collect()]
+    found = staged(_suspect_windows(corpus.texts(), _bloom_filter(asked), window, short_widths), "suspect-windows")
     held = _held_items(found, asked, window).withColumn("coverage", F.expr("covered_terms / item_terms"))
     order = "struct(-coverage, alignment.changed_slots, item_id, item)"
     best = F.expr(f"min_by(struct(item_id, coverage, alignment.*), {order})")
@@ -184,12 +187,24 @@ def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
                 item = (column.take(item_nos) for column in (batch["item"], batch["item_id"], item_terms))
                 asked = as_blobs(slots[telling].ravel(), width * np.arange(len(places) + 1))
                 yield hashes[telling].view(np.int64), np.full(len(places), verbatim), *item, places, asked
+            for short_width in np.intersect1d(item_terms, np.arange(1, width)).tolist():
+                hashes, firsts = templates.windows(short_width, verbatim=True)
+                item_nos, places = templates.locate(firsts)
+                whole = np.flatnonzero(item_terms[item_nos] == short_width)
+                item = (column.take(item_nos[whole]) for column in (batch["item"], batch["item_id"], item_terms))
+                asked = _no_slots(len(whole), width)
+                yield hashes[whole].view(np.int64), np.full(len(whole), True), *item, places[whole], asked
 
     items = benchmark.groupBy(text_column()).agg(F.min("item_id").cast("long").alias("item_id"))
     schema = "template long, verbatim boolean, item long, item_id long, item_terms long, item_at long, asked binary"
     return map_batches(items.withColumn("item", F.xxhash64("text")), windows, schema)
 
 
+def _no_slots(count: int, width: int) -> pa.BinaryArray:
+    """The slot values of so many short verbatim windows, padded to the width of all others."""
+    return as_blobs(np.zeros(count * width, np.uint64), width * np.arange(count + 1))
+
+
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
     """Words of 64 bits in which each `template` sets two bits of one word. At most `MAX_FILTER_WORDS` are fetched."""
     words = np.zeros(min(2 << windows.count().bit_length(), MAX_FILTER_WORDS), np.int64)
@@ -199,21 +214,25 @@ def _bloom_filter(windows: DataFrame) -> np.ndarray:
     return words.view(np.uint64)
 
 
-def _suspect_windows(texts: DataFrame, bloom_filter: np.ndarray, width: int) -> DataFrame:
+def _suspect_windows(texts: DataFrame, bloom_filter: np.ndarray, width: int, short_widths: list[int]) -> DataFrame:
     shared = PerWorker(texts.sparkSession, bloom_filter)
+    readings = [(width, False), *((terms, True) for terms in (width, *short_widths))]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         words = shared.get()
         for batch in text_slices(batches):
             templates = Templates.of(batch["text"])
-            for verbatim in (False, True):
-                hashes, firsts = templates.windows(width, verbatim)
+            for terms, verbatim in readings:
+                hashes, firsts = templates.windows(terms, verbatim)
                 word = words.take(hashes.view(np.int64) & len(words) - 1)
                 passing = np.flatnonzero(word >> (hashes >> 58) & word >> (hashes >> 52 & 63) & 1)
                 if len(passing):
                     text_nos, places = templates.locate(firsts[passing])
                     key = batch["doc"].take(text_nos), batch["tie"].take(text_nos)
-                    found = as_blobs(*templates.slots(firsts[passing], width))
+                    if terms < width:
+                        found = _no_slots(len(passing), width)
+                    else:
+                        found = as_blobs(*templates.slots(firsts[passing], width))
                     yield hashes[passing].view(np.int64), *key, places, found
 
     return map_batches(texts, windows, "template long, doc long, tie long, at long, found binary")
@@ -231,4 +250,5 @@ def _with_consistent_terms(alignments: DataFrame, width: int) -> DataFrame:
             yield *(batch[name] for name in beside), list(covered), list(changed)
 
     schema = "".join(f"{name} long, " for name in beside) + "covered array<long>, changed_slots long"
-    return map_batches(alignments, check, schema)
+    # The padded window of a short item reaches beyond its end.
+    return map_batches(alignments, check, schema).withColumn("covered", F.expr("slice(covered, 1, int(item_terms))"))

@@ -27,6 +27,7 @@ CASES = {
     "two items": f"{PASSAGE} {ASKED} {PASSAGE}",
     "other numbers": " ".join(map(str, range(200, 230))),
     "short item": "Too short to tell.",
+    "most of a short item": "Too short to say.",
     "item without id": prose(51, 20),
 }
 
@@ -53,7 +54,7 @@ def test_a_question_is_found_in_any_case_and_with_any_consistent_values(findings
     assert finding(findings, case, *columns) == (True, 1, 1, 1.0, changed, 30)
 
 
-@pytest.mark.parametrize("case", ["mixed up", "one name for two", "a phrase", "other numbers", "short item"])
+@pytest.mark.parametrize("case", ["mixed up", "one name for two", "a phrase", "other numbers", "most of a short item"])
 def test_inconsistent_slots_and_slight_overlaps_are_clean(findings, case):
     assert finding(findings, case, "contaminated", "n_items", "item_id") == (False, 0, None)
 
@@ -64,6 +65,23 @@ def test_parts_of_items_several_items_and_items_without_id_count(findings):
     assert finding(findings, "item without id", "contaminated", "item_id") == (True, None)
 
 
+def test_a_short_item_is_found_among_longer_ones(findings):
+    columns = "contaminated", "n_items", "item_id", "coverage", "changed_slots", "first_term"
+    assert finding(findings, "short item", *columns) == (True, 1, 3, 1.0, 0, 30)
+
+
+def test_items_of_every_short_length_must_occur_whole_and_verbatim(spark):
+    words = "Who wrote the novel Moby Dick in 1851".split()
+    starts = [(n, " ".join(words[:n]) + "?") for n in range(9)]
+    items = small_table(spark, starts, "item_id long, text string")
+    others = [(10, "Quiz: WHO wrote the novel, MOBY DICK"), (11, "Who wrote the novel Jane Eyre?"), (12, "Moby Dick")]
+    docs = documents(spark, [*starts, *others])
+    found = listed(find_contamination(docs, items), "doc_id", "n_items", "item_id", "coverage", "first_term")
+    held = [*((n, n, 1, 1.0, 0) for n in range(1, 9)), (10, 6, 1, 1.0, 1), (11, 4, 1, 1.0, 0)]
+    assert found == in_order([*held, (0, 0, None, None, None), (12, 0, None, None, None)])
+    assert listed(drop_contaminated(docs, items), "doc_id") == [(0,), (12,)]
+
+
 def test_every_awkward_row_gets_a_clean_result(findings):
     others = [row for row in findings if not 1000 <= (row["doc_id"] or 0) < 2000]
     expected = in_order((doc_id, False) for doc_id, _ in awkward_rows())
