@@ -110,7 +110,8 @@ class Optimizer:
         loss = 0.0
         for batch, progress in zip(batches, np.linspace(*span, len(batches), endpoint=False).tolist()):
             share = len(batch) / max(len(batches[0]), 1)
-            loss += self._step(trips.take(batch, axis=1), share, schedule, progress, dropout_mask)
+            # Unlike `take`, indexing does not first copy all trips if they lie in memory trip after trip.
+            loss += self._step(np.ascontiguousarray(trips[:, batch]), share, schedule, progress, dropout_mask)
         return loss
 
     def _step(

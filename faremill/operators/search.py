@@ -75,7 +75,7 @@ class TrialRunner:
             raise ValueError(f"A trial holds its sample in memory; {rows} rows are more than {MAX_SAMPLE_ROWS}.")
 
         ordered = examples(sample, profile.means, profile.stddevs, key=F.xxhash64(*EXAMPLE_COLUMNS))
-        packed = ordered.repartition(1).mapInArrow(_pack_sample, "trips binary")
+        packed = ordered.repartition(1).sortWithinPartitions("key").mapInArrow(_pack_sample, "trips binary")
         copies = packed.selectExpr("trips", f"explode(sequence(0, {parallelism - 1})) AS slot")
         self._copies = materialize(copies.repartitionById(parallelism, "slot"))
         batch_size = batch_size or scaled_batch_size(rows, TUNING_BATCH_SIZE, FULL_BATCH_SAMPLE_ROWS)
@@ -97,17 +97,16 @@ class TrialRunner:
 
 
 def _pack_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    yield pa.record_batch({"trips": pack_examples(pa.Table.from_batches(batches)) if batches else [b""]})
+    yield pa.record_batch({"trips": pack_examples(batches)})
 
 
 def _run_slots(
     profile: TrainProfile, batch_size: int, by_slot: Sequence[Sequence[_Trial]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for slot, packed in zip(batch["slot"].to_pylist(), batch["trips"]):
+        for slot, sample in zip(batch["slot"].to_pylist(), unpack_examples(batch["trips"])):
             for trial in by_slot[slot]:
-                fit, holdout = _fit_and_holdout(unpack_examples(packed), trial.held_out_fold)
+                fit, holdout = _fit_and_holdout(sample, trial.held_out_fold)
                 result = _run_trial(profile, trial.settings, batch_size, fit, holdout)
                 row = {"trial_no": trial.number, **asdict(trial.settings), **result}
                 yield pa.RecordBatch.from_pylist([row], _TRIAL_RESULT)

@@ -10,9 +10,10 @@ so a lost task, a restarted job or another layout of the same rows arrives at th
 import json
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, fields
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from faremill.model.optimizer import Optimizer, Schedule, initial_parameters
 from faremill.operators.ordering import with_row_key
 from faremill.operators.scaling import TrainProfile, standardized
 from faremill.operators.scoring import with_errors
-from faremill.operators.vectors import pack, store_blocks, sum_vectors, to_matrix, unpack
-from faremill.session import overriding, shuffle_partitions
+from faremill.operators.vectors import store_blocks, sum_vectors, to_matrix
+from faremill.session import overriding
 from faremill.sources.models import Model, models_frame
 from faremill.sources.warehouse import Warehouse
 from faremill.spec import BATCH_SIZE, BATCH_SIZE_RATIO, FEATURES, SEED, TARGET
@@ -145,33 +146,46 @@ def examples(trips: DataFrame, means: Sequence[float], stddevs: Sequence[float],
     return scaled.selectExpr("key", *(f"float({name}) AS {name}" for name in EXAMPLE_COLUMNS))
 
 
-def pack_examples(rows: pa.Table) -> pa.Array:
-    """Rows of `examples` as one binary value, in an order that does not depend on their arrival."""
-    return pack(to_matrix(rows.sort_by("key").select(EXAMPLE_COLUMNS).columns, np.float32))
+def pack_examples(batches: Iterable[pa.RecordBatch]) -> pa.Array:
+    """Rows of `examples` as one binary value, trip after trip in the order of their arrival.
+
+    One Arrow batch at a time is appended to the memory that becomes the value, so the rows are held only once.
+    """
+    trips = bytearray()
+    for batch in batches:
+        trips += to_matrix(batch.select(EXAMPLE_COLUMNS).columns, np.float32).T.tobytes()
+    offsets = np.array([0, len(trips)], np.int32)
+    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(offsets), pa.py_buffer(trips)])
 
 
-def unpack_examples(value: pa.BinaryScalar) -> np.ndarray:
-    """The batch in a value made by `pack_examples`."""
-    return unpack(value, len(EXAMPLE_COLUMNS), np.float32)
+def unpack_examples(values: pa.Array) -> Iterator[np.ndarray]:
+    """The batch in each value made by `pack_examples`, as a view of the array. An Arrow scalar would be a copy."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64 if pa.types.is_large_binary(values.type) else np.int32)
+    for start, end in pairwise(bounds[values.offset :][: len(values) + 1].tolist()):
+        yield np.frombuffer(data[start:end], np.float32).reshape(-1, len(EXAMPLE_COLUMNS)).T
 
 
 def stored_loads(train: DataFrame, network: Network, plan: FitPlan) -> DataFrame:
     """One row, in a file of its own, per load. Waves then read just their loads, with no further shuffle.
 
     Rows are dealt by their values and their number among their copies, so even a flood of copies spreads evenly.
+    Each load is a partition that Spark sorts, so a worker needs no more memory to pack a load than to hold it.
     """
 
-    def packed(load_no: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        return pa.table({"load_no": [load_no[0].as_py()], "trips": pack_examples(rows)})
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            trips = pack_examples(chain([first], batches))
+            yield pa.record_batch({"load_no": [first["load_no"][0].as_py()], "trips": trips})
 
     all_loads = plan.waves * plan.loads
     keyed = with_row_key(train.select(*EXAMPLE_COLUMNS))
     loads = (
         examples(keyed, network.feature_mean, network.feature_stddev, random_bits(plan.seed, "row_key"))
         .withColumn("load_no", F.pmod("key", F.lit(all_loads)).cast("int"))
-        .repartitionById(min(all_loads, max(plan.loads, shuffle_partitions(train.sparkSession))), "load_no")
-        .groupBy("load_no")
-        .applyInArrow(packed, "load_no bigint, trips binary")
+        .repartitionById(all_loads, "load_no")
+        .sortWithinPartitions("key")
+        .mapInArrow(packed, "load_no bigint, trips binary")
         .selectExpr("*", f"load_no div {plan.loads} AS wave")
     )
     return store_blocks(loads, by="wave")
@@ -214,8 +228,8 @@ def _train_on_loads(
     """Per load: its rows, the sum of their losses, and the state after its steps times its rows."""
     all_waves = plan.epochs * plan.waves
     span = waves_done / all_waves, (waves_done + 1) / all_waves
-    for load_no, packed in zip(loads["load_no"].to_pylist(), loads["trips"]):
-        trips, optimizer = unpack_examples(packed), Optimizer(network, state)
+    for load_no, trips in zip(loads["load_no"].to_pylist(), unpack_examples(loads["trips"])):
+        optimizer = Optimizer(network, state)
         loss = optimizer.train_on(trips, plan.schedule, span, np.random.default_rng([plan.seed, waves_done, load_no]))
         yield np.concatenate([[trips.shape[1], loss], trips.shape[1] * optimizer.state.astype(np.float64)])
 
