@@ -77,3 +77,9 @@ def test_a_step_copies_only_its_own_batch_of_the_load():
 def test_the_learning_curve_packs_its_loads_batch_by_batch(spark, data_dir, small_copies_only):
     *_, whole = sorted(jobs.learning_curve(spark, data_dir).collect())
     assert whole.fit_rows > 5 * ARROW_ROWS and whole.mae <= whole.rmse
+
+
+def test_the_fare_model_is_the_same_for_any_size_of_arrow_batches(spark, data_dir, small_copies_only):
+    found = sorted(jobs.train_fare_model(spark, data_dir).collect())
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert found and found == sorted(jobs.train_fare_model(spark, data_dir).collect())
