@@ -75,7 +75,7 @@ class TrialRunner:
             raise ValueError(f"A trial holds its sample in memory; {rows} rows are more than {MAX_SAMPLE_ROWS}.")
 
         ordered = examples(sample, profile.means, profile.stddevs, key=F.xxhash64(*EXAMPLE_COLUMNS))
-        packed = ordered.repartition(1).sortWithinPartitions("key").mapInArrow(_pack_sample, "trips binary")
+        packed = ordered.repartition(1).mapInArrow(_pack_sample, "trips binary")
         copies = packed.selectExpr("trips", f"explode(sequence(0, {parallelism - 1})) AS slot")
         self._copies = materialize(copies.repartitionById(parallelism, "slot"))
         batch_size = batch_size or scaled_batch_size(rows, TUNING_BATCH_SIZE, FULL_BATCH_SAMPLE_ROWS)
@@ -97,6 +97,9 @@ class TrialRunner:
 
 
 def _pack_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sample is small and is sorted here. After a sort of its own, Spark would run no task for an empty one."""
+    if batches := list(batches):
+        batches = pa.Table.from_batches(batches).sort_by("key").to_batches(max_chunksize=len(batches[0]))
     yield pa.record_batch({"trips": pack_examples(batches)})
 
 

@@ -12,6 +12,7 @@ from faremill.model.optimizer import Optimizer, Schedule, initial_parameters
 from faremill.operators import training
 from faremill.operators.vectors import to_matrix
 from faremill.plans import training as jobs
+from faremill.plans.fare_job import run_fare_job
 from faremill.session import overriding
 from tests import made_up
 
@@ -83,3 +84,10 @@ def test_the_fare_model_is_the_same_for_any_size_of_arrow_batches(spark, data_di
     found = sorted(jobs.train_fare_model(spark, data_dir).collect())
     with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         assert found and found == sorted(jobs.train_fare_model(spark, data_dir).collect())
+
+
+def test_the_whole_job_packs_its_sample_and_its_loads_batch_by_batch(warehouse, tmp_path, small_copies_only):
+    (tmp_path / "trips.csv").write_text("\n".join([made_up.HEADER, *map(made_up.line, range(TRIPS))]))
+    assert np.isfinite(run_fare_job(warehouse, str(tmp_path / "trips.csv")).rmse)
+    rows, trials = warehouse.table("train").count(), warehouse.table(warehouse.run_table("trials")).collect()
+    assert rows > 5 * ARROW_ROWS and [trial.fit_rows + trial.holdout_rows for trial in trials] == [rows] * 3
