@@ -91,3 +91,8 @@ def test_the_whole_job_packs_its_sample_and_its_loads_batch_by_batch(warehouse,
     assert np.isfinite(run_fare_job(warehouse, str(tmp_path / "trips.csv")).rmse)
     rows, trials = warehouse.table("train").count(), warehouse.table(warehouse.run_table("trials")).collect()
     assert rows > 5 * ARROW_ROWS and [trial.fit_rows + trial.holdout_rows for trial in trials] == [rows] * 3
+
+
+def test_loads_packed_batch_by_batch_bring_every_row_to_every_epoch(spark, data_dir, warehouse, small_copies_only):
+    history = jobs.training_history(spark, data_dir, warehouse.root).collect()
+    assert [epoch.train_rows for epoch in history] == [warehouse.table("train").count()] * 3
