@@ -96,3 +96,8 @@ def test_the_whole_job_packs_its_sample_and_its_loads_batch_by_batch(warehouse,
 def test_loads_packed_batch_by_batch_bring_every_row_to_every_epoch(spark, data_dir, warehouse, small_copies_only):
     history = jobs.training_history(spark, data_dir, warehouse.root).collect()
     assert [epoch.train_rows for epoch in history] == [warehouse.table("train").count()] * 3
+
+
+def test_the_chronological_model_packs_its_loads_batch_by_batch(spark, data_dir, warehouse, small_copies_only):
+    fares = [row.predicted_fare for row in jobs.train_chronological_model(spark, data_dir, warehouse.root).collect()]
+    assert len(fares) == warehouse.table("valid").count() > 0 and np.isfinite(fares).all()
