@@ -20,11 +20,12 @@ DropoutMask = Callable[[tuple[int, int]], np.ndarray]
 
 
 class ForwardPass:
-    """The `fares` of a standardised batch, with what every layer saw and produced.
+    """The `fares` of a standardised batch, with what every layer saw.
 
-    Entry 0 of `norm_inputs`, `statistics` and `outputs` belongs to the input layer, the others to the
-    hidden layers. By default, layers normalise with their stored statistics and nothing is dropped.
-    Training asks for `batch_statistics` and supplies a `dropout_mask`.
+    Entry 0 of `norm_inputs` and `statistics` belongs to the input layer, the others to the hidden layers.
+    By default, layers normalise with their stored statistics and nothing is dropped. Training asks for
+    `batch_statistics` and supplies a `dropout_mask`. Its batches are large, so only one matrix of numbers
+    is kept per layer, from which the others are derived when they are needed.
     """
 
     def __init__(
@@ -36,41 +37,48 @@ class ForwardPass:
     ):
         self._network, self._tensors, self._batch = network, network.tensors(), batch
         self._batch_statistics, self._dropout_mask = batch_statistics, dropout_mask
-        self._centred: list[np.ndarray] = []
-        self._dropout_factors: list[np.ndarray] = []
+        self._kept: dict[int, np.ndarray] = {}
         self.norm_inputs: list[np.ndarray] = []
         self.statistics: list[tuple[np.ndarray, np.ndarray]] = []
 
-        embedded = self._drop(np.vstack(embeddings_of(batch, self._tensors)))
-        self.outputs = [np.vstack([embedded, self._normalise(0, batch[CONTINUOUS_ROWS])])]
-        for layer in range(1, len(network.layout.norm_widths)):
-            values = self._tensors["weight", layer] @ self.outputs[-1]
+        self._record(0, batch[CONTINUOUS_ROWS])
+        last = len(network.layout.widths)
+        for layer in range(1, last + 1):
+            values = self._tensors["weight", layer] @ self.output(layer - 1)
             values += self._tensors["bias", layer]
             np.maximum(values, 0, out=values)
-            self.outputs.append(self._drop(self._normalise(layer, values)))
-        self.fares = self._tensors["out_weight", 0][:, 0] @ self.outputs[-1] + self._tensors["out_bias", 0][0]
-
-    def _normalise(self, layer: int, values: np.ndarray) -> np.ndarray:
+            self._record(layer, values)
+        self.fares = self._tensors["out_weight", 0][:, 0] @ self.output(last) + self._tensors["out_bias", 0][0]
+
+    def output(self, layer: int) -> np.ndarray:
+        """What a layer hands to the next one. Layer 0 hands on the embeddings, then the normalised features."""
+        values, (_, variance) = self._centred(layer), self.statistics[layer]
+        values *= self._tensors["gamma", layer] / np.sqrt(variance + NORM_EPSILON)
+        values += self._tensors["beta", layer]
+        if layer > 0:
+            return self._drop(layer, values)
+        return np.vstack([self._drop(0, np.vstack(embeddings_of(self._batch, self._tensors))), values])
+
+    def _record(self, layer: int, values: np.ndarray) -> None:
         if self._batch_statistics:
             mean = _row_sums(values) / values.shape[1]
             centred = values - mean
             variance = _row_dots(centred, centred) / values.shape[1]
         else:
             mean, variance = self._tensors["running_mean", layer], self._tensors["running_var", layer]
-            centred = values - mean
         self.norm_inputs.append(values)
         self.statistics.append((mean, variance))
-        self._centred.append(centred)
-        normalised = centred * (self._tensors["gamma", layer] / np.sqrt(variance + NORM_EPSILON))
-        normalised += self._tensors["beta", layer]
-        return normalised
 
-    def _drop(self, values: np.ndarray) -> np.ndarray:
+    def _centred(self, layer: int) -> np.ndarray:
+        mean, _ = self.statistics[layer]
+        return self.norm_inputs[layer] - mean
+
+    def _drop(self, layer: int, values: np.ndarray) -> np.ndarray:
         if self._dropout_mask:
-            factors = self._dropout_mask(values.shape).astype(values.dtype)
-            factors *= 1 / (1 - self._network.dropout)
-            self._dropout_factors.append(factors)
-            values *= factors
+            if layer not in self._kept:
+                self._kept[layer] = self._dropout_mask(values.shape)
+            values *= self._kept[layer]
+            values *= values.dtype.type(1 / (1 - self._network.dropout))
         return values
 
     def gradient(self, slopes: np.ndarray) -> np.ndarray:
@@ -78,34 +86,30 @@ class ForwardPass:
         layout = self._network.layout
         gradient = np.zeros(layout.trainable_size, slopes.dtype)
         parts = layout.views(gradient)
-        parts["out_weight", 0][:, 0] = self.outputs[-1] @ slopes
+        parts["out_weight", 0][:, 0] = self.output(len(layout.widths)) @ slopes
         parts["out_bias", 0][:] = slopes.sum()
 
         # `flow` is the derivative by the values at the point that the way back has reached.
         flow = self._tensors["out_weight", 0] * slopes
         for layer in range(len(layout.widths), 0, -1):
-            self._back_through_dropout(layer, flow)
+            self._drop(layer, flow)
             self._back_through_norm(layer, flow, parts)
             flow *= self.norm_inputs[layer] > 0
-            parts["weight", layer][:] = flow @ self.outputs[layer - 1].T
+            parts["weight", layer][:] = flow @ self.output(layer - 1).T
             parts["bias", layer][:] = _row_sums(flow)
             flow = self._tensors["weight", layer].T @ flow
 
         embedded, continuous = np.vsplit(flow, [len(flow) - len(CONTINUOUS)])
         self._back_through_norm(0, continuous, parts)
-        self._back_through_dropout(0, embedded)
+        self._drop(0, embedded)
         for name, values, (count, width) in zip(EMBEDDINGS, self._batch[CATEGORY_ROWS], layout.embeddings):
             one_hot = np.arange(count, dtype=values.dtype)[:, None] == values
             parts[name, 0][:] = one_hot.astype(flow.dtype) @ embedded[:width].T
             embedded = embedded[width:]
         return gradient
 
-    def _back_through_dropout(self, layer: int, flow: np.ndarray) -> None:
-        if self._dropout_factors:
-            flow *= self._dropout_factors[layer]
-
     def _back_through_norm(self, layer: int, flow: np.ndarray, parts: dict[TensorKey, np.ndarray]) -> None:
-        centred, (_, variance) = self._centred[layer], self.statistics[layer]
+        centred, (_, variance) = self._centred(layer), self.statistics[layer]
         deviation = np.sqrt(variance + NORM_EPSILON)
         parts["gamma", layer][:] = _row_dots(flow, centred) / deviation
         parts["beta", layer][:] = _row_sums(flow)
@@ -113,7 +117,8 @@ class ForwardPass:
             # Every trip also moves the batch's mean and variance.
             trips = flow.shape[1]
             flow -= parts["beta", layer] / trips
-            flow -= centred * (parts["gamma", layer] / (deviation * trips))
+            centred *= parts["gamma", layer] / (deviation * trips)
+            flow -= centred
         flow *= self._tensors["gamma", layer] / deviation
 
 

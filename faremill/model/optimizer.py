@@ -5,6 +5,7 @@ under a one-cycle learning rate and momentum (Smith and Topin, 2017).
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -66,6 +67,13 @@ def initial_parameters(layout: Layout, mean_fare: float, seed: int) -> np.ndarra
     return parameters
 
 
+def shuffled_batches(rows: int, batch_size: int, random: np.random.Generator) -> list[np.ndarray]:
+    """The row numbers of each batch, in random order. A single row has no batch statistics, so it joins the last."""
+    order = np.arange(rows, dtype=np.min_scalar_type(rows))
+    random.shuffle(order)
+    return np.split(order, range(batch_size, rows - 1, batch_size))
+
+
 class Optimizer:
     """A network under training, in single precision.
 
@@ -99,19 +107,30 @@ class Optimizer:
     def train_on(
         self, trips: np.ndarray, schedule: Schedule, span: tuple[float, float], random: np.random.Generator
     ) -> float:
-        """Step once through standardised trips in random order, and return the sum of their losses.
+        """Step once through standardised trips in random order, and return the sum of their losses."""
+        batches = shuffled_batches(trips.shape[1], schedule.batch_size, random)
+        # Unlike `take`, indexing does not first copy all trips if they lie in memory trip after trip.
+        return self.train_on_batches((trips[:, rows] for rows in batches), len(batches), schedule, span, random)
+
+    def train_on_batches(
+        self,
+        batches: Iterable[np.ndarray],
+        count: int,
+        schedule: Schedule,
+        span: tuple[float, float],
+        random: np.random.Generator,
+    ) -> float:
+        """Take a step on each of `count` batches as it arrives, and return the sum of their trips' losses.
 
         `span` is the part of the whole fit, within 0..1, that these steps cover. The last batch may be
-        short and then weighs less. A single row has no batch statistics, so it joins the batch before it.
+        short and then weighs less.
         """
-        order = random.permutation(trips.shape[1])
-        batches = np.split(order, range(schedule.batch_size, len(order) - 1, schedule.batch_size))
         dropout_mask = _random_mask(self._network.dropout, random)
-        loss = 0.0
-        for batch, progress in zip(batches, np.linspace(*span, len(batches), endpoint=False).tolist()):
-            share = len(batch) / max(len(batches[0]), 1)
-            # Unlike `take`, indexing does not first copy all trips if they lie in memory trip after trip.
-            loss += self._step(np.ascontiguousarray(trips[:, batch]), share, schedule, progress, dropout_mask)
+        loss, first_size = 0.0, 0
+        for batch, progress in zip(batches, np.linspace(*span, count, endpoint=False).tolist(), strict=True):
+            first_size = first_size or max(batch.shape[1], 1)
+            share = batch.shape[1] / first_size
+            loss += self._step(np.ascontiguousarray(batch), share, schedule, progress, dropout_mask)
         return loss
 
     def _step(

@@ -97,7 +97,8 @@ def tune_output_layer(trips: DataFrame, network: Network, steps: int, rate: floa
 
     def hidden_outputs_and_fares(batch: pa.RecordBatch) -> np.ndarray:
         scaled = network.standardize(to_matrix(batch.columns))
-        outputs = np.hstack([ForwardPass(network, block).outputs[-1] for block in blocks(scaled)])
+        last = len(network.layout.widths)
+        outputs = np.hstack([ForwardPass(network, block).output(last) for block in blocks(scaled)])
         return np.vstack([outputs, scaled[FARE_ROW]])
 
     stored = StoredMatrices(_scorable(trips, network), hidden_outputs_and_fares)

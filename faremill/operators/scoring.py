@@ -63,7 +63,7 @@ def input_vector(network: Network) -> Column:
     def embed(*features: pa.Array) -> pa.Array:
         batch = to_matrix(features)
         scorable = network.scorable(batch)
-        vectors = ForwardPass(network, network.standardize(batch.compress(scorable, axis=1))).outputs[0]
+        vectors = ForwardPass(network, network.standardize(batch.compress(scorable, axis=1))).output(0)
         offsets = np.append(0, scorable.cumsum()) * len(vectors)
         return pa.ListArray.from_arrays(offsets, vectors.T.ravel(), mask=pa.array(~scorable))
 

@@ -3,6 +3,7 @@
 The train rows are standardised, dealt at random into *loads* that fit a worker's memory budget,
 and stored once. An epoch is one or more *waves*. In a wave, each task takes the current state, steps
 through one load in mini-batches, and Spark averages the resulting states by rows. Only states travel.
+Spark sorts a load into its batches and streams them to the worker, which holds the trips of one at a time.
 Loads and random numbers follow from the rows' values and the seed, not from the cluster or the files,
 so a lost task, a restarted job or another layout of the same rows arrives at the same network.
 """
@@ -10,10 +11,11 @@ so a lost task, a restarted job or another layout of the same rows arrives at th
 import json
 import logging
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 from functools import partial
-from itertools import chain, pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,11 @@ from pyspark.sql import functions as F
 from faremill.functions.draws import random_bits
 from faremill.functions.losses import error_metrics
 from faremill.model.network import Layout, Network, embedding_width
-from faremill.model.optimizer import Optimizer, Schedule, initial_parameters
+from faremill.model.optimizer import Optimizer, Schedule, initial_parameters, shuffled_batches
 from faremill.operators.ordering import with_row_key
 from faremill.operators.scaling import TrainProfile, standardized
 from faremill.operators.scoring import with_errors
-from faremill.operators.vectors import store_blocks, sum_vectors, to_matrix
+from faremill.operators.vectors import store_blocks, sum_task_vectors, to_matrix
 from faremill.session import overriding
 from faremill.sources.models import Model, models_frame
 from faremill.sources.warehouse import Warehouse
@@ -43,8 +45,16 @@ FULL_BATCH_ROWS = 10_000_000
 MIN_BATCH_SIZE = 32
 LOCAL_STEPS = 64
 
-# With files this costly to open, Spark gives each load a task of its own, however small it is.
-_ONE_TASK_PER_FILE = {"spark.sql.files.openCostInBytes": "1g"}
+_WAVE_SETTINGS = {
+    # A load's file is never split, and is so costly to open that it gets a task of its own, however small it is.
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    # A row holds thousands of trips, so only a few rows are read and sent at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": 4,
+    "spark.sql.execution.arrow.maxBytesPerBatch": "512k",
+    # Without generated code, the sort ends before the steps begin, so a task needs one Python worker instead of two.
+    "spark.sql.codegen.wholeStage": False,
+}
 
 
 @dataclass(frozen=True)
@@ -139,6 +149,10 @@ class FitPlan:
         """The plan as text, for a checkpoint."""
         return json.dumps(asdict(self))
 
+    def random(self, waves_done: int, load_no: int) -> np.random.Generator:
+        """The random numbers of a load in a wave. They first order its rows, then decide the dropout."""
+        return np.random.default_rng([self.seed, waves_done, load_no])
+
 
 def examples(trips: DataFrame, means: Sequence[float], stddevs: Sequence[float], key: Column) -> DataFrame:
     """The trips as a training loop needs them: standardised, in single precision, with a `key` to order them by."""
@@ -154,8 +168,12 @@ def pack_examples(batches: Iterable[pa.RecordBatch]) -> pa.Array:
     trips = bytearray()
     for batch in batches:
         trips += to_matrix(batch.select(EXAMPLE_COLUMNS).columns, np.float32).T.tobytes()
-    offsets = np.array([0, len(trips)], np.int32)
-    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(offsets), pa.py_buffer(trips)])
+    return _binary_values(trips, np.array([0, len(trips)]))
+
+
+def _binary_values(data: bytearray | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def unpack_examples(values: pa.Array) -> Iterator[np.ndarray]:
@@ -167,16 +185,18 @@ def unpack_examples(values: pa.Array) -> Iterator[np.ndarray]:
 
 
 def stored_loads(train: DataFrame, network: Network, plan: FitPlan) -> DataFrame:
-    """One row, in a file of its own, per load. Waves then read just their loads, with no further shuffle.
+    """Each load in a file of its own, as blocks of trips. Waves then read just their loads, with no further shuffle.
 
     Rows are dealt by their values and their number among their copies, so even a flood of copies spreads evenly.
-    Each load is a partition that Spark sorts, so a worker needs no more memory to pack a load than to hold it.
+    Each load is a partition that Spark sorts. A block is one Arrow batch of it: `n_rows` rows from `first_row` on.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            trips = pack_examples(chain([first], batches))
-            yield pa.record_batch({"load_no": [first["load_no"][0].as_py()], "trips": trips})
+        first_row = 0
+        for batch in batches:
+            block = {"load_no": [batch["load_no"][0].as_py()], "first_row": [first_row], "n_rows": [len(batch)]}
+            yield pa.record_batch({**block, "trips": pack_examples([batch])})
+            first_row += len(batch)
 
     all_loads = plan.waves * plan.loads
     keyed = with_row_key(train.select(*EXAMPLE_COLUMNS))
@@ -185,10 +205,10 @@ def stored_loads(train: DataFrame, network: Network, plan: FitPlan) -> DataFrame
         .withColumn("load_no", F.pmod("key", F.lit(all_loads)).cast("int"))
         .repartitionById(all_loads, "load_no")
         .sortWithinPartitions("key")
-        .mapInArrow(packed, "load_no bigint, trips binary")
+        .mapInArrow(packed, "load_no bigint, first_row bigint, n_rows bigint, trips binary")
         .selectExpr("*", f"load_no div {plan.loads} AS wave")
     )
-    return store_blocks(loads, by="wave")
+    return store_blocks(loads, by="wave", file_per_task=True)
 
 
 @dataclass(frozen=True)
@@ -207,12 +227,11 @@ def fit_epochs(train: DataFrame, plan: FitPlan, done: Epoch) -> Iterator[Epoch]:
         return
     network, state = done.optimizer.network(), done.optimizer.state
     loads = stored_loads(train, network, plan)
+    sizes = dict(loads.groupBy("load_no").sum("n_rows").collect())
     for epoch in range(done.number, plan.epochs):
         rows = loss = 0.0
         for wave in range(plan.waves):
-            train_on_loads = partial(_train_on_loads, network, state, plan, epoch * plan.waves + wave)
-            with overriding(train.sparkSession, _ONE_TASK_PER_FILE):
-                sums = sum_vectors(loads.where(F.col("wave") == wave), train_on_loads, tasks=plan.loads)
+            sums = _run_wave(loads.where(F.col("wave") == wave), network, state, plan, sizes, epoch * plan.waves + wave)
             if sums is None:
                 continue
             if not np.isfinite(sums).all():
@@ -222,16 +241,77 @@ def fit_epochs(train: DataFrame, plan: FitPlan, done: Epoch) -> Iterator[Epoch]:
         yield Epoch(epoch + 1, Optimizer(network, state), int(rows), float(loss / rows) if rows else None)
 
 
+def _run_wave(
+    loads: DataFrame, network: Network, state: np.ndarray, plan: FitPlan, sizes: Mapping[int, int], waves_done: int
+) -> np.ndarray | None:
+    """The sum of what `_train_on_loads` yields for the stored loads of a wave; None if it has no rows."""
+    cut_by_batch = partial(_cut_by_batch, plan, sizes, waves_done)
+    train_on_loads = partial(_train_on_loads, network, state, plan, sizes, waves_done)
+    with overriding(loads.sparkSession, _WAVE_SETTINGS):
+        pieces = loads.mapInArrow(cut_by_batch, "load_no bigint, batch_no bigint, places array<int>, trips binary")
+        return sum_task_vectors(pieces.sortWithinPartitions("load_no", "batch_no"), train_on_loads, tasks=plan.loads)
+
+
+def _cut_by_batch(
+    plan: FitPlan, sizes: Mapping[int, int], waves_done: int, stored: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each block in one piece per batch that draws on it, with the trips' `places` in their load's random order."""
+    batch_size = plan.schedule.batch_size
+    for load_no, blocks in groupby(_unpacked_rows(stored, "load_no", "first_row"), itemgetter(0)):
+        load_places, count = _random_places(sizes[load_no], batch_size, plan.random(waves_done, load_no))
+        for _, first_row, block in blocks:
+            order = np.argsort(load_places[first_row : first_row + block.shape[1]])
+            places, trips = load_places[first_row + order], block.T.take(order, axis=0)
+            batch_nos, starts = np.unique(np.minimum(places // np.int64(batch_size), count - 1), return_index=True)
+            bounds = np.append(starts, len(places))
+            yield pa.record_batch(
+                {
+                    "load_no": np.full(len(batch_nos), load_no),
+                    "batch_no": batch_nos,
+                    "places": pa.ListArray.from_arrays(bounds, places),
+                    "trips": _binary_values(trips, bounds * trips[0].nbytes),
+                }
+            )
+
+
+def _random_places(rows: int, batch_size: int, random: np.random.Generator) -> tuple[np.ndarray, int]:
+    """Each row's place in the order of the `shuffled_batches`, and the number of these batches."""
+    places, batches = np.empty(rows, np.int32), shuffled_batches(rows, batch_size, random)
+    for batch_no, batch in enumerate(batches):
+        places[batch] = batch_no * batch_size + np.arange(len(batch))
+    return places, len(batches)
+
+
 def _train_on_loads(
-    network: Network, state: np.ndarray, plan: FitPlan, waves_done: int, loads: pa.RecordBatch
+    network: Network,
+    state: np.ndarray,
+    plan: FitPlan,
+    sizes: Mapping[int, int],
+    waves_done: int,
+    sorted_pieces: Iterator[pa.RecordBatch],
 ) -> Iterator[np.ndarray]:
     """Per load: its rows, the sum of their losses, and the state after its steps times its rows."""
     all_waves = plan.epochs * plan.waves
     span = waves_done / all_waves, (waves_done + 1) / all_waves
-    for load_no, trips in zip(loads["load_no"].to_pylist(), unpack_examples(loads["trips"])):
-        optimizer = Optimizer(network, state)
-        loss = optimizer.train_on(trips, plan.schedule, span, np.random.default_rng([plan.seed, waves_done, load_no]))
-        yield np.concatenate([[trips.shape[1], loss], trips.shape[1] * optimizer.state.astype(np.float64)])
+    for load_no, pieces in groupby(_unpacked_rows(sorted_pieces, "load_no", "batch_no", "places"), itemgetter(0)):
+        optimizer, rows, random = Optimizer(network, state), sizes[load_no], plan.random(waves_done, load_no)
+        # Drawing the order again also brings the random numbers to where the dropout goes on.
+        count = len(shuffled_batches(rows, plan.schedule.batch_size, random))
+        batches = (_joined_batch(batch) for _, batch in groupby(pieces, itemgetter(1)))
+        loss = optimizer.train_on_batches(batches, count, plan.schedule, span, random)
+        yield np.concatenate([[rows, loss], rows * optimizer.state.astype(np.float64)])
+
+
+def _joined_batch(pieces: Iterable[tuple]) -> np.ndarray:
+    *_, places, trips = zip(*pieces)
+    return np.hstack(trips).take(np.argsort(np.concatenate(places)), axis=1)
+
+
+def _unpacked_rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    """Per row: its values in the columns, followed by its unpacked `trips`."""
+    for batch in batches:
+        values = (batch[name].to_numpy(zero_copy_only=False) for name in columns)
+        yield from zip(*values, unpack_examples(batch["trips"]))
 
 
 def fitted(train: DataFrame, start: Network, plan: FitPlan) -> Network:

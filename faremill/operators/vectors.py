@@ -1,6 +1,7 @@
 """Handing rows to NumPy inside tasks, and adding up the vectors that the tasks compute."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,24 +29,31 @@ def unpack(value: pa.BinaryScalar, height: int, dtype: type) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), dtype).reshape(height, -1)
 
 
-def store_blocks(packed: DataFrame, by: str) -> DataFrame:
-    """Rows of packed matrices as scratch files, one each, so that a filter on the column `by` reads no others."""
+def store_blocks(packed: DataFrame, by: str, file_per_task: bool = False) -> DataFrame:
+    """Packed matrices as scratch files, one per row or task, so that a filter on the column `by` reads no others."""
     folder = f"{scratch_folder(packed.sparkSession, 'blocks')}/blocks"
-    packed.write.option("maxRecordsPerFile", 1).parquet(folder, partitionBy=by)
+    packed.write.option("maxRecordsPerFile", 0 if file_per_task else 1).parquet(folder, partitionBy=by)
     return packed.sparkSession.read.schema(packed.schema).parquet(folder)
 
 
 def sum_vectors(
     rows: DataFrame, vectors_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], tasks: int | None = None
 ) -> np.ndarray | None:
-    """The sum of the equally long vectors that `vectors_of` yields for all Arrow batches; None without any.
+    """The sum of the equally long vectors that `vectors_of` yields for all Arrow batches; None without any."""
+    return sum_task_vectors(rows, lambda batches: chain.from_iterable(map(vectors_of, batches)), tasks)
+
+
+def sum_task_vectors(
+    rows: DataFrame, vectors_of: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], tasks: int | None = None
+) -> np.ndarray | None:
+    """As `sum_vectors`, for a function that goes through all Arrow batches of a task.
 
     Each task adds up its own vectors, and Spark adds up the tasks' sums place by place. A caller that
     knows the rows to fill only a few `tasks` saves that shuffle.
     """
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(vector.astype(np.float64) for batch in batches for vector in vectors_of(batch))
+        total = sum(vector.astype(np.float64) for vector in vectors_of(batches))
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"place": np.arange(len(total), dtype=np.int32), "total": total})
 

@@ -1,4 +1,4 @@
-"""A Python worker holds a load of train rows only once. All trips here are made up for the tests."""
+"""A Python worker holds only a small part of a load of train rows. All trips here are made up for the tests."""
 
 import tracemalloc
 from collections.abc import Callable
@@ -10,10 +10,12 @@ import pytest
 from faremill.model.network import Layout, Network
 from faremill.model.optimizer import Optimizer, Schedule, initial_parameters
 from faremill.operators import training
+from faremill.operators.training import FitPlan
 from faremill.operators.vectors import to_matrix
 from faremill.plans import training as jobs
 from faremill.plans.fare_job import run_fare_job
 from faremill.session import overriding
+from faremill.spec import CATEGORY_COUNTS, CONTINUOUS, TARGET
 from tests import made_up
 
 ARROW_ROWS = 50
@@ -33,6 +35,17 @@ def example_batch(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(dict(zip(training.EXAMPLE_COLUMNS, values.astype(np.float32))))
 
 
+def untrained(widths: tuple[int, ...]) -> Network:
+    layout = Layout(((24, 12), (2, 1), (7, 4)), widths)
+    return Network(layout, initial_parameters(layout, 10.0, 1), (0.0,) * 6, (1.0,) * 6, 0.1)
+
+
+def train_rows(spark, count: int):
+    values = (f"pmod(xxhash64(id, '{name}'), 1000) / 500 AS {name}" for name in (*CONTINUOUS, TARGET))
+    categories = (f"id % {size} AS {name}" for name, size in CATEGORY_COUNTS.items())
+    return spark.range(count).selectExpr(*categories, *values)
+
+
 @pytest.fixture(scope="module")
 def data_dir(data_dir_of):
     return data_dir_of(trips=[made_up.trip(number) for number in range(TRIPS)], tuning_trials=[made_up.trial(1, 1)])
@@ -53,6 +66,40 @@ def small_copies_only(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def limit_task_memory(spark, monkeypatch):
+    """Given bytes, fails every `mapInArrow` task whose allocations and current Arrow batch together exceed them."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def limit_to(limit: int) -> None:
+        def limited(rows, work, schema):
+            def task(batches):
+                sizes = [0]
+
+                def noted():
+                    for batch in batches:
+                        sizes.append(batch.nbytes)
+                        yield batch
+
+                # NumPy and Arrow load modules on first use, which are not the task's memory.
+                pa.array(np.random.default_rng(0).random(1))
+                tracemalloc.start()
+                try:
+                    yield from work(noted())
+                    peak = tracemalloc.get_traced_memory()[1] + max(sizes)
+                finally:
+                    tracemalloc.stop()
+                if peak > limit:
+                    raise MemoryError(f"A task held {peak} bytes.")
+
+            return map_in_arrow(rows, task, schema)
+
+        monkeypatch.setattr(frame, "mapInArrow", limited)
+
+    return limit_to
+
+
 def test_packing_needs_little_more_memory_than_the_load():
     batch = example_batch(np.zeros((10, 1000)))
     assert traced_peak(lambda: training.pack_examples([batch] * 200)) < 1.25 * 200 * batch.nbytes
@@ -101,3 +148,25 @@ def test_loads_packed_batch_by_batch_bring_every_row_to_every_epoch(spark, data_
 def test_the_chronological_model_packs_its_loads_batch_by_batch(spark, data_dir, warehouse, small_copies_only):
     fares = [row.predicted_fare for row in jobs.train_chronological_model(spark, data_dir, warehouse.root).collect()]
     assert len(fares) == warehouse.table("valid").count() > 0 and np.isfinite(fares).all()
+
+
+def test_a_step_keeps_few_matrices_per_layer():
+    optimizer, batch = Optimizer(untrained((64, 64, 64))), np.zeros((10, 8192), np.float32)
+    schedule, random, layer_bytes = Schedule(0.01, 0.0, 8192), np.random.default_rng(1), 64 * batch[0].nbytes
+    assert traced_peak(lambda: optimizer.train_on(batch, schedule, (0, 1), random)) < 7 * layer_bytes
+
+
+def test_no_task_of_a_fit_holds_even_half_of_its_load(spark, limit_task_memory):
+    rows = 400_000
+    limit_task_memory(rows * 40 // 2)
+    network = training.fitted(train_rows(spark, rows), untrained((8,)), FitPlan(1, 1, 1, Schedule(0.01, 0.0, 4096)))
+    assert np.isfinite(network.parameters).all()
+
+
+@pytest.mark.parametrize("rows", [1, 321, 322])
+def test_a_streamed_load_gives_the_network_of_one_held_whole(spark, rows, small_copies_only):
+    train, start, plan = train_rows(spark, rows), untrained((9, 8)), FitPlan(1, 1, 1, Schedule(0.01, 0.1, 32))
+    blocks = training.stored_loads(train, start, plan).orderBy("first_row").toArrow()["trips"].combine_chunks()
+    held = Optimizer(start)
+    held.train_on(np.hstack(list(training.unpack_examples(blocks))), plan.schedule, (0, 1), plan.random(0, 0))
+    assert (training.fitted(train, start, plan).parameters == held.network().parameters).all()
