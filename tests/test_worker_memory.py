@@ -170,3 +170,13 @@ def test_a_streamed_load_gives_the_network_of_one_held_whole(spark, rows, small_
     held = Optimizer(start)
     held.train_on(np.hstack(list(training.unpack_examples(blocks))), plan.schedule, (0, 1), plan.random(0, 0))
     assert (training.fitted(train, start, plan).parameters == held.network().parameters).all()
+
+
+def test_every_epoch_has_all_rows_and_steps_however_spark_splits_files(spark, warehouse, limit_task_memory):
+    rows, plan = 400_000, FitPlan(2, 1, 1, Schedule(0.01, 0.0, 4000))
+    limit_task_memory(rows * 40 // 2)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1m", "parquet.block.size": 2**20}):
+        with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000}):
+            training.fit(train_rows(spark, rows), train_rows(spark, 10), untrained((8,)), plan, warehouse)
+    history = sorted(training.fit_history(warehouse).collect())
+    assert [(epoch.train_rows, epoch.steps) for epoch in history] == [(rows, 100), (rows, 200)]
