@@ -12,9 +12,11 @@ from faremill.model.optimizer import Optimizer, Schedule, initial_parameters
 from faremill.operators import training
 from faremill.operators.training import FitPlan
 from faremill.operators.vectors import to_matrix
+from faremill.plans import stages
 from faremill.plans import training as jobs
 from faremill.plans.fare_job import run_fare_job
 from faremill.session import overriding
+from faremill.sources.tables import read_table
 from faremill.spec import CATEGORY_COUNTS, CONTINUOUS, TARGET
 from tests import made_up
 
@@ -180,3 +182,13 @@ def test_every_epoch_has_all_rows_and_steps_however_spark_splits_files(spark, wa
             training.fit(train_rows(spark, rows), train_rows(spark, 10), untrained((8,)), plan, warehouse)
     history = sorted(training.fit_history(warehouse).collect())
     assert [(epoch.train_rows, epoch.steps) for epoch in history] == [(rows, 100), (rows, 200)]
+
+
+def test_no_task_of_the_chronological_model_holds_half_of_its_load(spark, data_dir, warehouse, limit_task_memory):
+    trips = read_table(spark, data_dir, "trips").crossJoin(spark.range(1000)).drop("id")
+    stages.prepare(warehouse, trips, "chronological")
+    stages.adopt_best_trial(warehouse, read_table(spark, data_dir, "tuning_trials"))
+    limit_task_memory(warehouse.table("train").count() * 40 // 2)
+    result = stages.train(warehouse, epochs=1, pace=training.Pace(batch_size=1000, wave_width=1, local_steps=400))
+    fares = stages.valid_predictions(warehouse, stages.MODEL_NAME, result, ["trip_id"]).toArrow()["predicted_fare"]
+    assert len(fares) == warehouse.table("valid").count() > 0 and np.isfinite(fares).all()
