@@ -45,6 +45,8 @@ FULL_BATCH_ROWS = 10_000_000
 MIN_BATCH_SIZE = 32
 LOCAL_STEPS = 64
 
+# A session that allows large Arrow batches would otherwise hand a worker a whole load, or all valid rows of a task.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 _WAVE_SETTINGS = {
     # A load's file is never split, and is so costly to open that it gets a task of its own, however small it is.
     "spark.sql.files.maxPartitionBytes": "1t",
@@ -208,7 +210,8 @@ def stored_loads(train: DataFrame, network: Network, plan: FitPlan) -> DataFrame
         .mapInArrow(packed, "load_no bigint, first_row bigint, n_rows bigint, trips binary")
         .selectExpr("*", f"load_no div {plan.loads} AS wave")
     )
-    return store_blocks(loads, by="wave", file_per_task=True)
+    with overriding(train.sparkSession, _SMALL_BATCHES):
+        return store_blocks(loads, by="wave", file_per_task=True)
 
 
 @dataclass(frozen=True)
@@ -345,7 +348,8 @@ def fit(train: DataFrame, valid: DataFrame, start: Network, plan: FitPlan, wareh
     for epoch in fit_epochs(train, plan, done):
         network = epoch.optimizer.network()
         errors = with_errors(valid, network.covering_all_categories())
-        ((valid_loss, rmse),) = errors.agg(*error_metrics("smooth_l1", "rmse")).collect()
+        with overriding(valid.sparkSession, _SMALL_BATCHES):
+            ((valid_loss, rmse),) = errors.agg(*error_metrics("smooth_l1", "rmse")).collect()
         log.info("Epoch %d: train loss %s, valid loss %s, RMSE %s", epoch.number, epoch.train_loss, valid_loss, rmse)
         checkpoint = models_frame(warehouse.spark, Model(f"epoch {epoch.number}", network)).withColumns(
             {

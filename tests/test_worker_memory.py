@@ -9,7 +9,7 @@ import pytest
 
 from faremill.model.network import Layout, Network
 from faremill.model.optimizer import Optimizer, Schedule, initial_parameters
-from faremill.operators import training
+from faremill.operators import scoring, training
 from faremill.operators.training import FitPlan
 from faremill.operators.vectors import to_matrix
 from faremill.plans import stages
@@ -68,6 +68,13 @@ def small_copies_only(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def large_arrow_batches(spark):
+    """Lets Spark send all rows of a task to its worker at once."""
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10_000_000}):
+        yield
+
+
 @pytest.fixture
 def limit_task_memory(spark, monkeypatch):
     """Given bytes, fails every `mapInArrow` task whose allocations and current Arrow batch together exceed them."""
@@ -192,3 +199,22 @@ def test_no_task_of_the_chronological_model_holds_half_of_its_load(spark, data_d
     result = stages.train(warehouse, epochs=1, pace=training.Pace(batch_size=1000, wave_width=1, local_steps=400))
     fares = stages.valid_predictions(warehouse, stages.MODEL_NAME, result, ["trip_id"]).toArrow()["predicted_fare"]
     assert len(fares) == warehouse.table("valid").count() > 0 and np.isfinite(fares).all()
+
+
+def test_a_fit_streams_its_rows_even_if_the_session_allows_large_arrow_batches(
+    spark, warehouse, monkeypatch, large_arrow_batches, limit_task_memory
+):
+    rows, valid_rows = 400_000, 100_000
+
+    def checked(columns):
+        columns = list(columns)
+        if columns[0].get_total_buffer_size() > valid_rows * 8 // 2:
+            raise MemoryError("Half of the valid rows arrived at once.")
+        return to_matrix(columns)
+
+    monkeypatch.setattr(scoring, "to_matrix", checked)
+    limit_task_memory(rows * 40 // 2)
+    train, valid = train_rows(spark, rows), train_rows(spark, valid_rows).coalesce(1)
+    training.fit(train, valid, untrained((8,)), FitPlan(1, 1, 1, Schedule(0.01, 0.0, 4000)), warehouse)
+    (epoch,) = training.fit_history(warehouse).collect()
+    assert (epoch.train_rows, epoch.steps) == (rows, 100) and np.isfinite(epoch.rmse)
