@@ -19,6 +19,8 @@ from faremill.sources.tables import small_table
 from faremill.spec import CATEGORICAL, CATEGORY_COUNTS, FEATURES, TARGET
 
 QUOTE_COLUMNS = ("request_id", "used_model_id", "status", "predicted_fare")
+# The most trips that `predicted_fare` copies out of an Arrow batch at a time, however large the session makes those.
+SLICE_TRIPS = 16_384
 _MODEL_SUMS = """
     model_id bigint, n_rows bigint, unscored_rows bigint, prediction_sum double,
     error_sum double, absolute_sum double, square_sum double, smooth_l1_sum double
@@ -37,7 +39,11 @@ def predicted_fare(network: Network) -> Column:
 
     @F.arrow_udf("double")
     def predict(*features: pa.Array) -> pa.Array:
-        return pa.array(network.predict(to_matrix(features)), from_pandas=True)
+        fares = np.empty(len(features[0]))
+        for start in range(0, len(fares), SLICE_TRIPS):
+            trips = slice(start, start + SLICE_TRIPS)
+            fares[trips] = network.predict(to_matrix([feature[trips] for feature in features]))
+        return pa.array(fares, from_pandas=True)
 
     return predict(*FEATURES)
 

@@ -17,7 +17,7 @@ from faremill.plans import training as jobs
 from faremill.plans.fare_job import run_fare_job
 from faremill.session import overriding
 from faremill.sources.tables import read_table
-from faremill.spec import CATEGORY_COUNTS, CONTINUOUS, TARGET
+from faremill.spec import CATEGORY_COUNTS, CONTINUOUS, FEATURES, TARGET
 from tests import made_up
 
 ARROW_ROWS = 50
@@ -218,3 +218,19 @@ def test_a_fit_streams_its_rows_even_if_the_session_allows_large_arrow_batches(
     training.fit(train, valid, untrained((8,)), FitPlan(1, 1, 1, Schedule(0.01, 0.0, 4000)), warehouse)
     (epoch,) = training.fit_history(warehouse).collect()
     assert (epoch.train_rows, epoch.steps) == (rows, 100) and np.isfinite(epoch.rmse)
+
+
+def test_fares_are_predicted_without_copying_a_large_arrow_batch_whole(spark, monkeypatch, large_arrow_batches):
+    rows, network = 100_000, untrained((9, 8))
+
+    def checked(columns):
+        if len(columns[0]) > rows // 4:
+            raise MemoryError(f"{len(columns[0])} rows were copied at once.")
+        return to_matrix(columns)
+
+    monkeypatch.setattr(scoring, "to_matrix", checked)
+    trips = train_rows(spark, rows).replace(5, None, "hour").coalesce(1)
+    scored = trips.withColumn("predicted_fare", scoring.predicted_fare(network)).toArrow()
+    whole = network.predict(to_matrix(scored.select(FEATURES).columns))
+    assert len(scored) == rows and scored["predicted_fare"].null_count == scored["hour"].null_count > 0
+    assert np.array_equal(scored["predicted_fare"].to_numpy(), whole, equal_nan=True)
